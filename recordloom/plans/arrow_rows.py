@@ -1,0 +1,15 @@
+"""Reading Arrow batches row by row inside a task, for the folds that no built-in expresses."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+
+
+def python_values(column: pa.Array | pa.ChunkedArray) -> list:
+    """A column of integers, booleans or text as a list. Going through NumPy is many times faster, but loses nulls."""
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+
+
+def python_rows(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> Iterator[tuple]:
+    """The named columns as one tuple per row."""
+    return zip(*(python_values(batch.column(name)) for name in names))
