@@ -9,6 +9,10 @@ from recordloom.operators.validation import REJECT_REASON, accepted, rejected
 from recordloom.plans.lineage import materialize
 from recordloom.sources.outputs import Output
 from recordloom.sources.tables import read_table, read_tables
+from recordloom.streaming.feeds import DEFAULT_BATCHES, replay_table
+from recordloom.streaming.order_flow import OrderFlow
+
+_ORDER_SUMMARY = ["order_id", "customer_id", "currency", "order_status", "submitted_at", "line_count", "total"]
 
 
 def process_order_commands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,8 +30,22 @@ def process_order_commands(spark: SparkSession, data_dir: str, output_dir: str |
         draft.write("outbox", model.submission_events(applied, next_headers, next_lines))
         draft.write("quarantine", rejected(judged))
         draft.write("stray_lines", model.stray_lines(lines, applied))
-    summary = orders.summarize_orders(next_headers, next_lines)
-    return summary.select("order_id", "customer_id", "currency", "order_status", "submitted_at", "line_count", "total")
+    return orders.summarize_orders(next_headers, next_lines).select(*_ORDER_SUMMARY)
+
+
+def run_order_flow(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Stream the commands through orders, outbox, stock, sagas and the read model, and return all resulting orders.
+
+    An order that the flow submits but cannot get stock for is cancelled. Run it again with the same ``output_dir``
+    to resume after a stop or to take in new commands.
+    """
+    output = Output(spark, output_dir)
+    flow = OrderFlow(output, *read_tables(spark, data_dir, "order_headers", "order_lines", "products"))
+    columns = read_table(spark, data_dir, "order_commands").columns
+    flow.run(replay_table(output, data_dir, "order_commands", "command_id", columns, batches))
+    return flow.overview().select(*_ORDER_SUMMARY, "saga_state")
 
 
 def submit_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,7 +56,7 @@ def submit_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     headers, lines = read_tables(spark, data_dir, "order_headers", "order_lines")
     judged = materialize(model.judge_submissions(_commands(spark, data_dir, model.SUBMIT, "issued_at"), headers, lines))
     with Output(spark, output_dir).commit() as draft:
-        draft.write("orders", model.next_headers(headers, accepted(judged)))
+        draft.write("orders", model.updated_headers(headers, accepted(judged)))
         outbox = draft.write("outbox", model.submission_events(accepted(judged), headers, lines))
         quarantine = draft.write("quarantine", rejected(judged))
     return outbox.unionByName(quarantine, allowMissingColumns=True).select(

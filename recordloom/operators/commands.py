@@ -113,7 +113,7 @@ def judge_commands(
 
 
 def next_headers(headers: DataFrame, applied: DataFrame) -> DataFrame:
-    """The orders after the accepted commands ``applied``. Each of them raises its order's version by one."""
+    """The stored and the newly created orders after the accepted commands ``applied``."""
     created = of_kind(applied, CREATE).select(
         "order_id",
         "customer_id",
@@ -122,17 +122,20 @@ def next_headers(headers: DataFrame, applied: DataFrame) -> DataFrame:
         F.col("issued_at").alias("created_at"),
         F.lit(0).alias("row_version"),
     )
+    return updated_headers(headers.unionByName(created, allowMissingColumns=True), applied)
+
+
+def updated_headers(headers: DataFrame, applied: DataFrame) -> DataFrame:
+    """Existing orders after the accepted commands ``applied``, each of which raises its order's version by one."""
     effects = applied.groupBy("order_id").agg(
         F.count("*").alias("_commands"), F.max(F.when(F.col("kind") == SUBMIT, F.col("issued_at"))).alias("_submitted")
     )
-    orders = headers.unionByName(created, allowMissingColumns=True).join(effects, "order_id", "left")
-    return orders.withColumns(
-        {
-            "order_status": F.when(F.col("_submitted").isNotNull(), SUBMITTED).otherwise(F.col("order_status")),
-            "submitted_at": F.coalesce("_submitted", "submitted_at"),
-            "row_version": F.col("row_version") + F.coalesce("_commands", F.lit(0)),
-        }
-    ).select(*headers.columns)
+    updates = {
+        "order_status": F.when(F.col("_submitted").isNotNull(), SUBMITTED).otherwise(F.col("order_status")),
+        "submitted_at": F.coalesce("_submitted", "submitted_at"),
+        "row_version": F.col("row_version") + F.coalesce("_commands", F.lit(0)),
+    }
+    return headers.join(effects, "order_id", "left").withColumns(updates).select(*headers.columns)
 
 
 def next_lines(lines: DataFrame, applied: DataFrame, taken_ids: DataFrame | None = None) -> DataFrame:

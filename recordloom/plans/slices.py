@@ -107,7 +107,7 @@ def slice_rows(rows: DataFrame, keys: Sequence[str], order: Order, min_rows: int
         return Sliced(rows.withColumn(SLICE, F.lit(0)), keys, order, frozenset())
 
     cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema), _EXACT_JSON)
-    sliced = _count_cuts_before(hashed, position, cut_array, len(cuts)).drop(_KEY_HASH)
+    sliced = hashed.withColumn(SLICE, _cuts_before(position, cut_array, len(cuts))).drop(_KEY_HASH)
     return Sliced(sliced, keys, order, frozenset(json.loads(cut)[_KEY_HASH] for cut in cuts))
 
 
@@ -129,16 +129,15 @@ def _sample_cuts(positions: DataFrame, position: Sequence[SortKey], rows_per_sli
     return [cut for (cut,) in as_json.collect()]
 
 
-def _count_cuts_before(rows: DataFrame, position: Sequence[SortKey], cuts: Column, cut_count: int) -> DataFrame:
-    """Binary search, unrolled into one projection per halving so that it stays inside generated code."""
-    follows_cut = F.lit(False)
-    for key in reversed(position):
-        at_cut = F.col("_cut")[key.name]
-        follows_cut = key.follows(at_cut) | (F.col(key.name).eqNullSafe(at_cut) & follows_cut)
-    advance = F.col("_cut").isNotNull() & follows_cut
+def _cuts_before(position: Sequence[SortKey], cuts: Column, cut_count: int) -> Column:
+    """The number of cuts that sort before the row, by binary search."""
 
-    rows = rows.withColumn(SLICE, F.lit(0))
-    for step in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
-        probed = rows.withColumn("_cut", F.get(cuts, F.col(SLICE) + (step - 1)))
-        rows = probed.withColumn(SLICE, F.col(SLICE) + F.when(advance, step).otherwise(0))
-    return rows.drop("_cut")
+    def probe(passed: Column, step: Column) -> Column:
+        cut = F.get(cuts, passed + step - 1)
+        follows_cut = F.when(cut.isNull(), False)
+        for key in position:
+            follows_cut = follows_cut.when(~F.col(key.name).eqNullSafe(cut[key.name]), key.follows(cut[key.name]))
+        return F.when(follows_cut, passed + step).otherwise(passed)
+
+    halvings = [1 << bit for bit in reversed(range(cut_count.bit_length()))]
+    return F.aggregate(F.lit(halvings), F.lit(0), probe)

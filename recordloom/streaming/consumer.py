@@ -52,8 +52,9 @@ def track_arrivals(stream: DataFrame, key: str, arrival: str, *aggregates: Colum
     and reduces a flood of copies before the shuffle. The current timestamp is constant within a batch and across
     its retries, so it tells batches apart.
     """
-    is_new = (F.min(F.current_timestamp()) == F.max(F.current_timestamp())).alias("is_new")
-    return first_per_key(stream, [key], [arrival], is_new, *aggregates)
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    is_new = (F.min("_batch") == F.max("_batch")).alias("is_new")
+    return first_per_key(stamped, [key], [arrival], is_new, *aggregates).drop("_batch")
 
 
 def first_arrivals(stream: DataFrame, key: str, arrival: str) -> DataFrame:
