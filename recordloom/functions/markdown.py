@@ -5,6 +5,8 @@ that those patterns react to are swapped, inside code only, for escape pairs tha
 reversible for every text, linear in its length, and needs neither placeholders nor offsets.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,11 +15,11 @@ from recordloom.functions.text import ascii_lower, null_if_empty, replace, repla
 
 PAGE_SUFFIX = ".md"
 
-# The syntax of the sites' pages: inline links, link classes, fenced and inline code, and formulas.
+# The syntax of the sites' pages: inline links, link classes, code fences, inline code, and formulas.
 LINK = r"\]\(<?([^)\n]+?)>?\)"
 EXTERNAL_TARGET = r"(?i)\A(https?|mailto):"
 SOURCE_FILE = r"(?i)(\.(cs|csproj|slnx|sql|txt|ps1|sh|ya?ml|json|xml)|/(Dockerfile|apt-install-retry))\z"
-FENCED_CODE = r"(?<![^\n])([\x20\t]*)(`{3,}|~{3,})[^\n]*\n[\s\S]*?\n\1\2(?![^\n])"
+FENCE = r"\A[ \t]*(`{3,}|~{3,})\z"
 INLINE_CODE = r"(`+)[\s\S]*?\1"
 FORMULA = r"(^|[^\\])\$\$([\s\S]*?)\$\$|(^|[^\\])\$([^\n$]+?)\$"
 
@@ -27,6 +29,8 @@ TERM = r"[\u4e00-\u9fff]|[\p{L}\p{N}&&[^\u4e00-\u9fff]]+"
 _ESCAPE = "\x1a"
 _ESCAPED_ESCAPE = (_ESCAPE, f"{_ESCAPE}e")
 _MASKS = [("`", f"{_ESCAPE}t"), ("$", f"{_ESCAPE}d"), ("\n", f"{_ESCAPE}n")]
+_CLOSER_TAG = f"{_ESCAPE}<([^>]*)>"
+_TAGGED_BLOCK = rf"{_CLOSER_TAG}[^\n]*\n[\s\S]*?\n(?:{_CLOSER_TAG})?\1(?![^\n])"
 
 
 def link_targets(body: Column) -> Column:
@@ -61,14 +65,32 @@ def link_class(target: Column) -> Column:
     )
 
 
+def fenced_blocks(text: Column) -> Column:
+    """The fenced code blocks, from the start of their opening line to the end of their closing one.
+
+    A block opens at a line that starts with a fence, and closes at the first line that is exactly that fence, with
+    the same indent and at least one line between them. A fence that nothing closes may count as a shorter one.
+    """
+    blocks = F.regexp_extract_all(_tag_openers(text), F.lit(_TAGGED_BLOCK), 0)
+    return F.transform(blocks, lambda block: unmask(_untagged(block)))
+
+
 def mask_fenced_code(text: Column) -> Column:
     """The text with each fenced block turned into one inert line."""
-    return let(replace(text, _ESCAPED_ESCAPE), lambda escaped: _mask_matches(escaped, FENCED_CODE))
+
+    def masked(block: Column, _: Column) -> Column:
+        return replace(_untagged(block), *_MASKS)
+
+    return let(_tag_openers(text), lambda tagged: replace_matches(tagged, _TAGGED_BLOCK, masked))
 
 
 def mask_code(text: Column) -> Column:
     """The text with fenced blocks, and then inline spans, made inert."""
-    return let(mask_fenced_code(text), lambda masked: _mask_matches(masked, INLINE_CODE))
+
+    def masked(span: Column, _: Column) -> Column:
+        return replace(span, *_MASKS)
+
+    return let(mask_fenced_code(text), lambda unfenced: replace_matches(unfenced, INLINE_CODE, masked))
 
 
 def unmask(masked: Column) -> Column:
@@ -76,10 +98,6 @@ def unmask(masked: Column) -> Column:
     return replace(masked, *((mask, character) for character, mask in [*_MASKS, _ESCAPED_ESCAPE]))
 
 
-def _mask_matches(text: Column, pattern: str) -> Column:
-    return replace_matches(text, pattern, lambda code, _: replace(code, *_MASKS))
-
-
 def terms(text: Column) -> Column:
     """The search terms of a text, in order and in their original case."""
     return F.regexp_extract_all(text, F.lit(TERM), 0)
@@ -88,3 +106,29 @@ def terms(text: Column) -> Column:
 def fold_term(term: Column) -> Column:
     """A term as it is indexed. Most have no capital, and the test is much cheaper than the translation."""
     return F.when(term.rlike("[A-Z]"), ascii_lower(term)).otherwise(term)
+
+
+def _tag_openers(text: Column) -> Column:
+    """Escape the text, and tag each line that could open a block with the longest fence that would close it.
+
+    A pattern that had to find this out would scan to the end of the page for every fence that is never closed,
+    which takes minutes on a long page with CRLF line ends. From a tag, it always succeeds.
+    """
+
+    def tag_lines(lines: Column) -> Column:
+        def last_use(fence: Column) -> Column:
+            line_no = F.size(lines) - F.array_position(F.reverse(lines), fence)
+            return F.struct(fence.alias("fence"), line_no.alias("line_no"))
+
+        def tagged(closers: Column, line: Column, line_no: Column) -> Column:
+            usable = F.filter(closers, lambda last: (last["line_no"] > line_no + 1) & line.startswith(last["fence"]))
+            return F.concat_ws("", F.concat(F.lit(f"{_ESCAPE}<"), F.array_max(usable)["fence"], F.lit(">")), line)
+
+        fences = F.array_distinct(F.filter(lines, lambda line: line.rlike(FENCE)))
+        return let(F.transform(fences, last_use), lambda closers: F.transform(lines, partial(tagged, closers)))
+
+    return F.array_join(let(F.split(replace(text, _ESCAPED_ESCAPE), "\n"), tag_lines), "\n")
+
+
+def _untagged(block: Column) -> Column:
+    return F.regexp_replace(block, _CLOSER_TAG, "")

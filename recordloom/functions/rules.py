@@ -28,9 +28,14 @@ def is_not_true(condition: Column) -> Column:
     return ~F.coalesce(condition, F.lit(False))
 
 
+def as_map(entries: Mapping[object, object]) -> Column:
+    """A map column with constant keys, and values that are constants or columns."""
+    return F.create_map(*(F.lit(item) for entry in entries.items() for item in entry))
+
+
 def decode(code: Column, table: Mapping[object, object]) -> Column:
     """The value that a small code table gives to ``code``, or null."""
-    return F.try_element_at(F.create_map(*(F.lit(item) for entry in table.items() for item in entry)), code)
+    return F.try_element_at(as_map(table), code)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -33,7 +33,8 @@ def resolve_path(page_path: Column, link_path: Column) -> Column:
 
     def descend(kept: Column, segment: Column) -> Column:
         parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
-        return F.when(segment == "..", parent).when(segment.isin("", "."), kept).otherwise(F.array_append(kept, segment))
+        child = F.concat(kept, F.array(segment))
+        return F.when(segment == "..", parent).when(segment.isin("", "."), kept).otherwise(child)
 
     folder = F.when(link_path.startswith("/"), "").otherwise(F.regexp_extract(page_path, r"(?s)\A.*/", 0))
     segments = F.split(F.concat(folder, link_path), "/")

@@ -24,8 +24,7 @@ def save_entity_graphs(spark: SparkSession, data_dir: str, output_dir: str | Non
     nodes, lines, headers = read_tables(spark, data_dir, "entity_nodes", "order_lines", "order_headers")
     judged = materialize(changes.judge_saved_lines(nodes, lines, headers))
     with Output(spark, output_dir).commit() as draft:
-        draft.write("pending", changes.summarize_states(accepted(judged)))
-        draft.write("quarantine", rejected(judged))
+        draft.write_all({"pending": changes.summarize_states(accepted(judged)), "quarantine": rejected(judged)})
         saved = draft.write("lines", changes.save_lines(lines, accepted(judged)))
     stored_line_id = F.when(F.col("entity_state") != changes.ADDED, F.col("line_id")).alias("stored_line_id")
     return saved.select("line_id", stored_line_id, "order_id", *changes.LINE_VALUES, "entity_state")
@@ -35,8 +34,8 @@ def apply_changes(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Upsert committed line nodes into ``lines`` by key, with soft deletes, and ``quarantine`` unknown keys."""
     nodes, lines = read_tables(spark, data_dir, "entity_nodes", "order_lines")
     submitted = changes.line_nodes(nodes).where("is_committed")
-    tables = {"lines": changes.upsert_lines(lines, submitted), "quarantine": changes.with_unknown_keys(submitted, lines)}
-    return Output(spark, output_dir).publish(tables)["lines"]
+    merged, unknown = changes.upsert_lines(lines, submitted), changes.with_unknown_keys(submitted, lines)
+    return Output(spark, output_dir).publish({"lines": merged, "quarantine": unknown})["lines"]
 
 
 def apply_valid_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

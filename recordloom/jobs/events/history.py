@@ -9,7 +9,7 @@ from recordloom.operators import events, lifecycles, relational, replay
 from recordloom.operators.validation import REJECT_REASON, accepted, rejected
 from recordloom.plans.lineage import materialize
 from recordloom.sources.outputs import Output
-from recordloom.sources.tables import read_table, read_tables, spread
+from recordloom.sources.tables import read_table, spread
 from recordloom.streaming import projection
 
 RESERVATION_LIFECYCLE = lifecycles.Lifecycle(
@@ -54,7 +54,7 @@ def rebuild_projection(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def check_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each event that concerns an order's reservation job, and show the states around it."""
-    first = events.first_deliveries(read_table(spark, data_dir, "order_events"), "order_id", "event_type", "occurred_at")
+    first = _events(spark, data_dir, "order_id", "event_type", "occurred_at")
     checked = lifecycles.check_transitions(first, "order_id", ["occurred_at", "delivery_id"], RESERVATION_LIFECYCLE)
     return checked.select("event_id", "order_id", "accepted", "state_before", "state_after", "is_terminal")
 
@@ -72,7 +72,7 @@ def upcast_events(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def fold_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each customer's events into added and removed units and combined flag bits."""
-    first = events.first_deliveries(read_table(spark, data_dir, "order_events"), "customer_id", "quantity_delta", "flags")
+    first = _events(spark, data_dir, "customer_id", "quantity_delta", "flags")
     return events.fold_counters(first, ["customer_id"], "quantity_delta", "flags")
 
 
@@ -89,6 +89,9 @@ def delivery_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare stored orders with the log, and report lost, phantom, doubled and mistimed submission events."""
-    headers, deliveries = read_tables(spark, data_dir, "order_headers", "order_events")
-    first = events.first_deliveries(deliveries, "order_id", "event_type", "occurred_at")
-    return events.reconcile_submissions(headers, first)
+    first = _events(spark, data_dir, "order_id", "event_type", "occurred_at")
+    return events.reconcile_submissions(read_table(spark, data_dir, "order_headers"), first)
+
+
+def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return events.first_deliveries(read_table(spark, data_dir, "order_events"), *columns)

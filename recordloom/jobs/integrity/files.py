@@ -37,16 +37,21 @@ def verify_manifest(
     return verdicts
 
 
-def detect_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None, old: int = 1, new: int = 2) -> DataFrame:
+def detect_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, old: int = 1, new: int = 2
+) -> DataFrame:
     """Find the files whose text really changed between two snapshots, and publish the ``sites_to_refresh``."""
     files = read_table(spark, data_dir, "site_files")
+    changed = integrity.detect_drift(_snapshot(files, old), _snapshot(files, new), _FILE, "body")
     with Output(spark, output_dir).commit() as draft:
-        drift = draft.write("drift", integrity.detect_drift(_snapshot(files, old), _snapshot(files, new), _FILE, "body"))
+        drift = draft.write("drift", changed)
         draft.write("sites_to_refresh", drift.groupBy("site").agg(F.count("*").alias("changed_files")))
     return drift
 
 
-def content_address(spark: SparkSession, data_dir: str, output_dir: str | None = None, domain: str = "file.v1") -> DataFrame:
+def content_address(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, domain: str = "file.v1"
+) -> DataFrame:
     """Load all snapshots into a store that keeps each distinct content once, and return every file's address.
 
     A run adds to ``contents`` only what the store lacks, under the first snapshot that has it, and publishes the map
@@ -57,7 +62,8 @@ def content_address(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     store = Output(spark, output_dir)
     unseen = lookup(files, store.read_all("contents").select("address"), "address", "anti") if store.commits else files
-    contents = unseen.groupBy("address").agg(F.min("snapshot_no").alias("first_snapshot_no"), F.first("body").alias("body"))
+    first_snapshot = F.min("snapshot_no").alias("first_snapshot_no")
+    contents = unseen.groupBy("address", "body").agg(first_snapshot)
     paths = store.publish({"contents": contents, "paths": files.drop("body")})["paths"]
     located = lookup(paths, store.read_all("contents").drop("body"), "address")
     return located.select("file_id", "address", "size_bytes", "first_snapshot_no")

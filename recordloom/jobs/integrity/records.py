@@ -70,4 +70,5 @@ def truncation_collisions(spark: SparkSession, data_dir: str, widths: Sequence[i
 def estimate_collision_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate day by day how many event ids exist, and how many bits a shortened digest of them needs."""
     deliveries = read_table(spark, data_dir, "order_events").withColumn("received_date", utc_date(F.col("received_at")))
-    return integrity.collision_risk(deliveries, "received_date", "event_id").withColumnRenamed("row_count", "deliveries")
+    risks = integrity.collision_risk(deliveries, "received_date", "event_id")
+    return risks.withColumnRenamed("row_count", "deliveries")

@@ -25,12 +25,16 @@ def process_order_commands(spark: SparkSession, data_dir: str, output_dir: str |
     judged = materialize(model.judge_commands(commands.distinct(), headers, lines))
     applied = accepted(judged)
     with Output(spark, output_dir).commit() as draft:
-        next_headers = draft.write("orders", model.next_headers(headers, applied))
-        next_lines = draft.write("lines", model.next_lines(lines, applied))
-        draft.write("outbox", model.submission_events(applied, next_headers, next_lines))
-        draft.write("quarantine", rejected(judged))
-        draft.write("stray_lines", model.stray_lines(lines, applied))
-    return orders.summarize_orders(next_headers, next_lines).select(*_ORDER_SUMMARY)
+        stored = draft.write_all(
+            {
+                "orders": model.next_headers(headers, applied),
+                "lines": model.next_lines(lines, applied),
+                "quarantine": rejected(judged),
+                "stray_lines": model.stray_lines(lines, applied),
+            }
+        )
+        draft.write("outbox", model.submission_events(applied, stored["orders"], stored["lines"]))
+    return orders.summarize_orders(stored["orders"], stored["lines"]).select(*_ORDER_SUMMARY)
 
 
 def run_order_flow(
@@ -55,11 +59,15 @@ def submit_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     headers, lines = read_tables(spark, data_dir, "order_headers", "order_lines")
     judged = materialize(model.judge_submissions(_commands(spark, data_dir, model.SUBMIT, "issued_at"), headers, lines))
-    with Output(spark, output_dir).commit() as draft:
-        draft.write("orders", model.updated_headers(headers, accepted(judged)))
-        outbox = draft.write("outbox", model.submission_events(accepted(judged), headers, lines))
-        quarantine = draft.write("quarantine", rejected(judged))
-    return outbox.unionByName(quarantine, allowMissingColumns=True).select(
+    stored = Output(spark, output_dir).publish(
+        {
+            "orders": model.updated_headers(headers, accepted(judged)),
+            "outbox": model.submission_events(accepted(judged), headers, lines),
+            "quarantine": rejected(judged),
+        }
+    )
+    outcomes = stored["outbox"].unionByName(stored["quarantine"], allowMissingColumns=True)
+    return outcomes.select(
         "command_id", "order_id", REJECT_REASON, "event_id", "occurred_at", "customer_id", "currency", "total"
     )
 
@@ -94,8 +102,8 @@ def apply_versioned(spark: SparkSession, data_dir: str, output_dir: str | None =
     updates = commands.where(F.col("kind") != model.CREATE).select("command_id", "order_id", "expected_version")
     with Output(spark, output_dir).commit() as draft:
         outcomes = draft.write("outcomes", model.judge_versions(updates.distinct(), headers))
-        draft.write("orders", model.with_final_versions(headers, outcomes))
-        draft.write("conflicts", outcomes.where(F.col("outcome") == "conflict"))
+        conflicts = outcomes.where(F.col("outcome") == "conflict")
+        draft.write_all({"orders": model.with_final_versions(headers, outcomes), "conflicts": conflicts})
     return outcomes.drop("expected_version")
 
 

@@ -26,11 +26,11 @@ def gross_prices(spark: SparkSession, data_dir: str, rate: Decimal = Decimal("0.
 
 def nest_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each order with its lines as one ``nested`` record, and the ``orders`` and ``lines`` flattened back."""
+    headers, lines = read_tables(spark, data_dir, "order_headers", "order_lines")
     with Output(spark, output_dir).commit() as draft:
-        nested = draft.write("nested", orders.nest_orders(*read_tables(spark, data_dir, "order_headers", "order_lines")))
-        headers, lines = orders.flatten_orders(nested)
-        draft.write("orders", headers)
-        draft.write("lines", lines)
+        nested = draft.write("nested", orders.nest_orders(headers, lines))
+        flat_headers, flat_lines = orders.flatten_orders(nested)
+        draft.write_all({"orders": flat_headers, "lines": flat_lines})
     return nested.select("order_id", "customer_id", "currency", "order_status", "order_items")
 
 
@@ -40,8 +40,11 @@ def translate_records(
     """Translate an outside order feed into local ``orders``, and ``quarantine`` the rest with its original fields."""
     feed = read_table(spark, data_dir, "orders")
     translated = orders.translate_feed(feed, currency)
-    with Output(spark, output_dir).commit() as draft:
-        local = draft.write("orders", accepted(translated).select(*_LOCAL_ORDER))
-        quarantine = draft.write("quarantine", rejected(translated).select(*feed.columns, REJECT_REASON))
-    reasons = quarantine.select(F.col("o_orderkey").alias("order_id"), REJECT_REASON)
-    return local.unionByName(reasons, allowMissingColumns=True)
+    stored = Output(spark, output_dir).publish(
+        {
+            "orders": accepted(translated).select(*_LOCAL_ORDER),
+            "quarantine": rejected(translated).select(*feed.columns, REJECT_REASON),
+        }
+    )
+    reasons = stored["quarantine"].select(F.col("o_orderkey").alias("order_id"), REJECT_REASON)
+    return stored["orders"].unionByName(reasons, allowMissingColumns=True)

@@ -23,10 +23,15 @@ def fulfil_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     headers, lines, products = read_tables(spark, data_dir, "order_headers", "order_lines", "products")
     orders, stock = headers.where(F.col("order_status") == SUBMITTED), inventory.available_stock(products)
-    demand = inventory.order_demand(orders, lines, stock)
+    demand = inventory.order_demand(orders, lines, stock, priority="submitted_at")
     with Output(spark, output_dir).commit() as draft:
         results = draft.write("result_events", inventory.reserve_orders(orders, demand))
-        reserved = draft.write("reservations", inventory.reservations(demand, results))
-        draft.write("stock", inventory.remaining_stock(stock, reserved))
-        draft.write("compensations", inventory.compensation_requests(results))
+        reserved = inventory.reservations(demand, results)
+        draft.write_all(
+            {
+                "reservations": reserved,
+                "stock": inventory.remaining_stock(stock, reserved),
+                "compensations": inventory.compensation_requests(results),
+            }
+        )
     return results.select("order_id", "units", F.col("event_type").alias("outcome"))

@@ -65,7 +65,8 @@ def enrich_with_default(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order of every command, or show that it was not found."""
     commands, headers = read_tables(spark, data_dir, "order_commands", "order_headers")
-    return relational.enrich_with_default(commands.select("command_id", "order_id").distinct(), headers, "order_id", "found")
+    wanted = commands.select("command_id", "order_id").distinct()
+    return relational.enrich_with_default(wanted, headers, "order_id", "found")
 
 
 def split_by_existence(spark: SparkSession, data_dir: str) -> DataFrame:

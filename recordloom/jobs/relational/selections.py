@@ -16,8 +16,8 @@ def scan(spark: SparkSession, data_dir: str, table: str = "order_headers") -> Da
 
 def project(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the students' numbers, names and ages under readable column names, reading no other column."""
-    aliases = {"entry_id": "entry_id", "sid": "student_no", "sname": "student_name", "sage": "age"}
-    return read_table(spark, data_dir, "students").select(*(F.col(name).alias(alias) for name, alias in aliases.items()))
+    aliases = {"sid": "student_no", "sname": "student_name", "sage": "age"}
+    return read_table(spark, data_dir, "students").select("entry_id", *aliases).withColumnsRenamed(aliases)
 
 
 def filter_students(spark: SparkSession, data_dir: str) -> DataFrame:

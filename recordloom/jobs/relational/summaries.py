@@ -21,7 +21,8 @@ def class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     _create_school_total(students)
     measures = {"student_count": F.count("*"), "with_age": F.count("sage"), "age_sum": F.sum("sage")}
     sizes = students.groupBy("cid").agg(*(measure.alias(name) for name, measure in measures.items()))
-    return classes.join(sizes, "cid", "left").fillna(0, list(measures)).withColumn(SCHOOL_TOTAL, F.call_function(SCHOOL_TOTAL))
+    sized = classes.join(sizes, "cid", "left").fillna(0, list(measures))
+    return sized.withColumn(SCHOOL_TOTAL, F.call_function(SCHOOL_TOTAL))
 
 
 def stored_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_having(spark: SparkSession, data_dir: str, at_least: int = 2) -> DataFrame:
     """Find the student names that occur repeatedly, and count the classes in which they do."""
-    per_class = read_table(spark, data_dir, "students").where(F.col("sname").isNotNull()).groupBy("sname", "cid").count()
+    per_class = read_table(spark, data_dir, "students").dropna(subset="sname").groupBy("sname", "cid").count()
     per_name = per_class.groupBy("sname").agg(F.sum("count").alias("name_count"), F.count("cid").alias("class_count"))
     return per_name.where(F.col("name_count") >= at_least)
 

@@ -19,10 +19,11 @@ def deploy_releases(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     actions, packages = read_tables(spark, data_dir, "release_actions", "chart_versions")
     judged = materialize(releases.judge_actions(spread(actions, "action_id"), packages))
+    failed = rejected(judged).select("action_id", *releases.RELEASE, "kind", REJECT_REASON)
     with Output(spark, output_dir).commit() as draft:
         history = draft.write("history", releases.revision_values(accepted(judged)))
-        draft.write("current", releases.mark_current(history).where("is_current").drop("is_current"))
-        failed = draft.write("quarantine", rejected(judged).select("action_id", *releases.RELEASE, "kind", REJECT_REASON))
+        current = releases.mark_current(history).where("is_current").drop("is_current")
+        draft.write_all({"current": current, "quarantine": failed})
     return releases.describe_revisions(history).unionByName(failed.select("action_id"), allowMissingColumns=True)
 
 
@@ -38,7 +39,9 @@ def merge_layers(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return settings.setting_rows(accepted(merged))
 
 
-def validate_documents(spark: SparkSession, data_dir: str, schema: settings.Schema = settings.SETTINGS_SCHEMA) -> DataFrame:
+def validate_documents(
+    spark: SparkSession, data_dir: str, schema: settings.Schema = settings.SETTINGS_SCHEMA
+) -> DataFrame:
     """List every violation of the settings schema in the merged settings of deployments of known packages."""
     known = _deployments(spark, data_dir).where(F.col("package_id").isNotNull())
     merged = known.select("action_id", merged_document(settings.layers_over(F.col("default_values"))).alias("values"))

@@ -28,7 +28,11 @@ ROUTES = {
 
 
 def answer_catalog_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, default_page_size: int = 2, max_page_size: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    default_page_size: int = 2,
+    max_page_size: int = 50,
 ) -> DataFrame:
     """Answer all GET requests for a product or a first page of products, and publish the ``answers`` as JSON lines."""
     paging = relational.Paging(default_page_size, max_page_size)
@@ -84,7 +88,8 @@ def route_by_prefix(spark: SparkSession, data_dir: str, routes: Mapping[str, str
 
 def lookup_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate each request's logged outcome word into a status code, whatever its case."""
-    return relational.lookup_ignore_case(read_requests(spark, data_dir, "outcome"), "outcome", STATUS_CODES, "status_code")
+    log = read_requests(spark, data_dir, "outcome")
+    return relational.lookup_ignore_case(log, "outcome", STATUS_CODES, "status_code")
 
 
 def effective_grants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def merge_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the tags posted to /tags to their product's list, keeping order and repeats."""
     log = read_requests(spark, data_dir, "product_id", "body", where=posted_to("/tags"))
     tagged = lookup(log, read_table(spark, data_dir, "products").select("product_id", "tag_list"), "product_id")
-    return cleaning.merge_tags(tagged, "tag_list", "body").select("request_id", "merged_tags", "tags_text", REJECT_REASON)
+    merged = cleaning.merge_tags(tagged, "tag_list", "body")
+    return merged.select("request_id", "merged_tags", "tags_text", REJECT_REASON)
 
 
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +57,8 @@ def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each request's instants as round-trip ISO 8601 text in UTC."""
-    instants = ["received_at", "sent_at", "token_expires_at"]
-    return read_requests(spark, data_dir, *instants).withColumns({name: round_trip_text(F.col(name)) for name in instants})
+    texts = {name: round_trip_text(F.col(name)) for name in ("received_at", "sent_at", "token_expires_at")}
+    return read_requests(spark, data_dir, *texts).withColumns(texts)
 
 
 def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:

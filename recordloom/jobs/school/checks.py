@@ -11,7 +11,8 @@ from recordloom.sources.tables import read_table
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every broken column constraint and named check, one row per entry and constraint, in one scan."""
     checks = validation.column_conditions(STUDENT_CONSTRAINTS) | _named_checks()
-    return validation.check_conditions(read_table(spark, data_dir, "students"), checks).select("entry_id", "constraint_name")
+    broken = validation.check_conditions(read_table(spark, data_dir, "students"), checks)
+    return broken.select("entry_id", "constraint_name")
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordloom.functions.rules import as_map
 from recordloom.operators import enrolment
 from recordloom.operators.migration import Migration
 from recordloom.operators.validation import REJECT_REASON, accepted, rejected
@@ -43,8 +44,8 @@ def load_school_tables(
     with Output(spark, output_dir).commit() as draft:
         class_table = _reload(draft, namespace, "classes", classes)
         student_table = _reload(draft, namespace, "students", enrolment.with_student_numbers(accepted(judged)))
-        quarantine = draft.write("quarantine", rejected(judged))
-        draft.write("columns", catalog.describe_table(spark, class_table).union(catalog.describe_table(spark, student_table)))
+        columns = catalog.describe_table(spark, class_table).union(catalog.describe_table(spark, student_table))
+        quarantine = draft.write_all({"quarantine": rejected(judged), "columns": columns})["quarantine"]
     stored = spark.table(student_table).select("entry_id", "sid", "gender")
     return stored.unionByName(quarantine.select("entry_id", REJECT_REASON), allowMissingColumns=True)
 
@@ -75,13 +76,16 @@ def truncate_table(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def describe_table(spark: SparkSession, data_dir: str, table: str = "students") -> DataFrame:
     """List an input table's columns with their declared types, and count the rows that have a value in each."""
-    rows = catalog.create_view(f"described_{table}", read_table(spark, data_dir, table))
-    counts = F.create_map(*(part for name in rows.columns for part in (F.lit(name), F.count(name))))
+    view = f"described_{table}"
+    rows = catalog.create_view(view, read_table(spark, data_dir, table))
+    counts = as_map({name: F.count(name) for name in rows.columns})
     filled = rows.agg(counts.alias("counts")).select(F.explode("counts").alias("column_name", "filled_rows"))
-    return catalog.describe_table(spark, f"described_{table}").select("column_name", "data_type").join(filled, "column_name")
+    return catalog.describe_table(spark, view).select("column_name", "data_type").join(filled, "column_name")
 
 
-def evolve_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = "registry") -> DataFrame:
+def evolve_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = "registry"
+) -> DataFrame:
     """Migrate the enrolment records to their new schema in one rewrite, as the table ``students`` with its defaults."""
     migration = (
         Migration(read_table(spark, data_dir, "students"))

@@ -20,7 +20,9 @@ def publish_site_pages(
     return publish_folder(spark, sites.export_sites(stored), output_dir, base_url)
 
 
-def publish_folder(spark: SparkSession, root: str, output_dir: str | None = None, base_url: str = SOURCE_BROWSER) -> DataFrame:
+def publish_folder(
+    spark: SparkSession, root: str, output_dir: str | None = None, base_url: str = SOURCE_BROWSER
+) -> DataFrame:
     """Prepare the pages below a root folder of sites: point source links at ``base_url`` and lift out formulas.
 
     One commit publishes the folder tree ``site`` of prepared pages, and the table ``pages`` whose column ``math``

@@ -65,7 +65,8 @@ def refresh_search_index(
         versions = draft.write("pages", snapshot(new).select(*_PAGE, "sha256"))
         changed = materialize(changed_rows(stored("pages", old), versions, _PAGE).select(*_PAGE))
         kept = lookup(stored("index", old), changed, _PAGE, "anti")
-        draft.write("index", kept.unionByName(search.page_postings(lookup(snapshot(new), changed, _PAGE, "semi"), _PAGE)))
+        fresh = search.page_postings(lookup(snapshot(new), changed, _PAGE, "semi"), _PAGE)
+        draft.write("index", kept.unionByName(fresh))
     return search.term_changes(stored("index", old), stored("index", new), "site")
 
 

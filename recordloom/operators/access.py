@@ -48,6 +48,7 @@ def effective_grants(grants: DataFrame, memberships: DataFrame) -> DataFrame:
 
 def _log(requests: DataFrame, prefix: str, pattern: str, *segments: str) -> DataFrame:
     url, method = F.col("request_url"), F.col("http_method")
-    is_entry = F.col("tenant_id").isNotNull() & method.isin("PUT", "DELETE") & url.startswith(prefix) & url.rlike(pattern)
+    is_change = F.col("tenant_id").isNotNull() & method.isin("PUT", "DELETE")
+    entries = requests.where(is_change & url.startswith(prefix) & url.rlike(pattern))
     named = (F.get(F.split(url, "/"), position).alias(name) for position, name in enumerate(segments, start=2))
-    return requests.where(is_entry).select("request_id", "tenant_id", (method == "PUT").alias("is_given"), *named)
+    return entries.select("request_id", "tenant_id", (method == "PUT").alias("is_given"), *named)

@@ -81,8 +81,10 @@ def merge_tags(rows: DataFrame, existing: str, payload: str, separator: str = ",
     members = F.map_entries(strict_json.members(strict_json.parse_numbered(F.col(payload))))
     tag_members = F.filter(members, lambda entry: ascii_lower(strict_json.unnumbered(entry["key"])) == "tags")
     elements = F.flatten(F.transform(tag_members, lambda entry: strict_json.as_array(entry["value"])))
-    parsed = rows.withColumn("_tags", F.transform(elements, lambda tag: strict_json.unnumbered(strict_json.as_string(tag))))
+    tags = F.transform(elements, lambda tag: strict_json.unnumbered(strict_json.as_string(tag)))
 
-    judged = with_reject_reason(parsed, {"bad_payload": is_not_true(F.forall("_tags", lambda tag: tag.isNotNull()))})
-    merged = if_accepted(F.concat(F.coalesce(F.array_compact(existing), F.array()), "_tags"))
-    return judged.withColumn("merged_tags", merged).withColumn("tags_text", F.array_join("merged_tags", separator)).drop("_tags")
+    is_bad = is_not_true(F.forall("_tags", lambda tag: tag.isNotNull()))
+    judged = with_reject_reason(rows.withColumn("_tags", tags), {"bad_payload": is_bad})
+    all_tags = F.concat(F.coalesce(F.array_compact(existing), F.array()), "_tags")
+    merged = judged.withColumn("merged_tags", if_accepted(all_tags)).drop("_tags")
+    return merged.withColumn("tags_text", F.array_join("merged_tags", separator))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordloom.functions import digests
-from recordloom.functions.rules import first_that_applies
+from recordloom.functions.rules import as_map, first_that_applies
 from recordloom.functions.text import canonical_text
 from recordloom.operators.relational import sum_or_zero
 from recordloom.plans.joins import lookup
@@ -92,7 +92,7 @@ def truncation_collisions(rows: DataFrame, content: str, widths: Sequence[int])
     prefix = digests.leading_64_bits(digests.sha256_hex(F.col(content)))
     prefixes = rows.select(content).dropna().distinct().select(prefix.alias("prefix"))
     bucketed = prefixes.withColumn("bucket", F.shiftrightunsigned("prefix", 64 - min(widths))).repartition("bucket")
-    keys = F.create_map(*(part for width in widths for part in (F.lit(width), F.shiftrightunsigned("prefix", 64 - width))))
+    keys = as_map({width: F.shiftrightunsigned("prefix", 64 - width) for width in widths})
     holders = bucketed.select("bucket", F.explode(keys).alias("key_bits", "key")).groupBy("bucket", "key_bits", "key")
 
     def summary(width: int) -> Column:

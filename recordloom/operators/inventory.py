@@ -49,10 +49,13 @@ def reserve_lines(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
     return served.select("line_id", "product_id", outcome.alias("outcome"), stock_after.alias("stock_after"))
 
 
-def order_demand(orders: DataFrame, lines: DataFrame, stock: DataFrame) -> DataFrame:
-    """The ``units`` that each of ``orders`` needs of each product, beside that product's ``stock``."""
+def order_demand(orders: DataFrame, lines: DataFrame, stock: DataFrame, priority: str) -> DataFrame:
+    """The ``units`` that each of ``orders`` needs of each product, with that product's ``stock``.
+
+    ``priority`` is the column of ``orders`` by which competing orders are preferred, lowest first.
+    """
     wanted = lines.where(F.col("quantity") > 0).groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"))
-    placed = lookup(wanted, orders.select("order_id", "submitted_at"), "order_id", "inner")
+    placed = lookup(wanted, orders.select("order_id", F.col(priority).alias("priority")), "order_id", "inner")
     return materialize(lookup(placed, stock, "product_id").fillna({"stock": 0}))
 
 
@@ -89,7 +92,8 @@ def remaining_stock(stock: DataFrame, reserved: DataFrame) -> DataFrame:
 def compensation_requests(results: DataFrame) -> DataFrame:
     """One request to cancel each order that got no stock."""
     failed = results.where(F.col("event_type") == INVENTORY_FAILED)
-    return failed.select("order_id", "customer_id", F.lit("CancelOrder").alias("action"), F.col("event_id").alias("cause"))
+    request = F.lit("CancelOrder").alias("action"), F.col("event_id").alias("caused_by")
+    return failed.select("order_id", "customer_id", *request)
 
 
 def _failed_orders(demand: DataFrame, lines_per_shard: int) -> DataFrame:
@@ -97,7 +101,7 @@ def _failed_orders(demand: DataFrame, lines_per_shard: int) -> DataFrame:
 
     A pass first fails the orders that can no longer be met, and forgets the products that suffice for all the
     rest. It hashes the orders that still compete into shards, divides each scarce product's stock among the shards,
-    and lets each shard serve its orders by submission time. Unserved orders try again for what was not used. The
+    and lets each shard serve its orders by priority. Unserved orders try again for what was not used. The
     first shard may draw on the whole stock, so every pass settles some orders, and shards depend on the data
     alone, so the outcome is the same on any cluster.
     """
@@ -130,7 +134,7 @@ def _serve_from_escrow(contested: DataFrame, shards: int) -> DataFrame:
     kept = contested.columns
 
     def serve_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("submitted_at", "ascending"), ("order_id", "ascending")])
+        shard = shard.sort_by([("priority", "ascending"), ("order_id", "ascending")])
         left = dict(python_rows(shard, ["product_id", "quota"]))
         is_served = []
         for _, order in groupby(python_rows(shard, ["order_id", "product_id", "units"]), key=itemgetter(0)):

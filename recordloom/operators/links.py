@@ -77,34 +77,43 @@ def click_depths(pages: DataFrame) -> DataFrame:
     # A page has no more links than its text has room for, so the set is bounded.
     targets = edges.groupBy("file_id").agg(F.collect_set("to").alias("targets"))
     is_start = F.greatest(*(F.col("file_path").endswith(page) for page in START_PAGES))
-    nodes = pages.select("file_id", *SITE_VERSION, "file_path", is_start.alias("is_start")).join(targets, "file_id", "left")
-    return with_depths(materialize(nodes), SITE_VERSION, "file_id", "targets", "is_start")
+    nodes = pages.select("file_id", *SITE_VERSION, "file_path", is_start.alias("is_start"))
+    linked = materialize(nodes.join(targets, "file_id", "left"))
+    return with_depths(linked, SITE_VERSION, "file_id", "targets", "is_start")
 
 
 def menu_entries(menus: DataFrame) -> DataFrame:
     """The entries of each menu with their chapter and their neighbours. A menu is one row, so nothing is shuffled."""
+    lines = F.transform(F.split("body", "\n"), lambda line: trim(line, f" \t\r{BYTE_ORDER_MARK}"))
+    return menus.select("file_id", F.inline(let(let(lines, _entries), _with_neighbours)))
 
-    def entries_of(lines: Column) -> Column:
-        chapters = fill_forward(F.transform(lines, lambda line: null_if_empty(F.regexp_extract(line, _MENU_CHAPTER, 1))))
-        return F.filter(F.zip_with(lines, chapters, entry), lambda item: leads_to_page(item["target"]))
 
+def _entries(lines: Column) -> Column:
     def entry(line: Column, chapter: Column) -> Column:
         return F.struct(F.regexp_extract(line, _MENU_ENTRY, 1).alias("target"), chapter.alias("chapter"))
 
-    def leads_to_page(target: Column) -> Column:
+    def leads_to_page(item: Column) -> Column:
+        target = item["target"]
         return (target != "") & ~target.startswith("#") & ~target.rlike(markdown.EXTERNAL_TARGET)
 
-    def with_neighbours(entries: Column) -> Column:
-        def linked(item: Column, position: Column) -> Column:
-            sides = {"prev": F.get(entries, position - 1), "next": F.get(entries, position + 1)}
-            neighbours = (near[part].alias(f"{side}_{part}") for side, near in sides.items() for part in ("target", "chapter"))
-            own = (position + 1).alias("entry_no"), item["target"].alias("link_target"), item["chapter"].alias("chapter")
-            return F.struct(*own, *neighbours)
+    chapter_starts = F.transform(lines, lambda line: null_if_empty(F.regexp_extract(line, _MENU_CHAPTER, 1)))
+    return F.filter(F.zip_with(lines, fill_forward(chapter_starts), entry), leads_to_page)
 
-        return F.transform(entries, linked)
 
-    trimmed_lines = F.transform(F.split("body", "\n"), lambda line: trim(line, f" \t\r{BYTE_ORDER_MARK}"))
-    return menus.select("file_id", F.inline(let(let(trimmed_lines, entries_of), with_neighbours)))
+def _with_neighbours(entries: Column) -> Column:
+    def linked(item: Column, position: Column) -> Column:
+        before, after = F.get(entries, position - 1), F.get(entries, position + 1)
+        return F.struct(
+            (position + 1).alias("entry_no"),
+            item["target"].alias("link_target"),
+            item["chapter"].alias("chapter"),
+            before["target"].alias("prev_target"),
+            before["chapter"].alias("prev_chapter"),
+            after["target"].alias("next_target"),
+            after["chapter"].alias("next_chapter"),
+        )
+
+    return F.transform(entries, linked)
 
 
 def _internal_links(pages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.functions.rules import is_not_true
+from recordloom.functions.rules import as_map, is_not_true
 from recordloom.plans.joins import lookup
 
 
@@ -38,7 +38,8 @@ def cascade_delete(
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Delete parents together with their children. Children that never had a parent stay."""
     deleted = parent.where(condition).select(key)
-    return delete_where(parent, condition), {name: lookup(rows, deleted, key, "anti") for name, rows in children.items()}
+    remaining = {name: lookup(rows, deleted, key, "anti") for name, rows in children.items()}
+    return delete_where(parent, condition), remaining
 
 
 def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,7 +52,7 @@ def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Da
 
 def audit_trail(changes: DataFrame, statements: Sequence[str], audit_name: str) -> DataFrame:
     """Row records for ``changes``, plus one record per statement even if it changed nothing."""
-    counts = F.create_map(*(part for s in statements for part in (F.lit(s), F.count_if(F.col("operation") == s))))
+    counts = as_map({statement: F.count_if(F.col("operation") == statement) for statement in statements})
     per_statement = changes.agg(counts.alias("counts")).select(
         F.lit("statement").alias("audit_level"), F.explode("counts").alias("operation", "row_count")
     )

@@ -27,7 +27,7 @@ def extract_code(pages: DataFrame) -> DataFrame:
     def inline(span: Column) -> Column:
         return _code("inline", F.lit(None).cast("string"), markdown.unmask(span))
 
-    blocks = F.regexp_extract_all("body", F.lit(markdown.FENCED_CODE), 0)
+    blocks = markdown.fenced_blocks(F.col("body"))
     spans = F.regexp_extract_all(markdown.mask_fenced_code(F.col("body")), F.lit(markdown.INLINE_CODE), 0)
     pieces = F.posexplode(F.concat(F.transform(blocks, fenced), F.transform(spans, inline))).alias("code_no", "code")
     return pages.select("file_id", pieces).select("file_id", "code_no", "code.*")
@@ -35,7 +35,7 @@ def extract_code(pages: DataFrame) -> DataFrame:
 
 def extract_math(pages: DataFrame) -> DataFrame:
     """One row per formula outside code, numbered from 0."""
-    formulas = F.posexplode(_formulas(markdown.mask_code(F.col("body")))).alias("formula_no", "math")
+    formulas = F.posexplode(_formulas(_masked_for_formulas(F.col("body")))).alias("formula_no", "math")
     return pages.select("file_id", formulas).select(
         "file_id", "formula_no", "math.is_display", trim(F.col("math.source")).alias("formula")
     )
@@ -47,10 +47,11 @@ def lift_formulas(pages: DataFrame, text: str) -> DataFrame:
     def placeholder(match: Column, position: Column) -> Column:
         return F.concat(match["lead"], F.lit("MATH"), position.cast("string"), F.lit("TOKEN"))
 
-    masked = pages.withColumn("_masked", markdown.mask_code(F.col(text))).withColumn("math", _formulas(F.col("_masked")))
+    masked = pages.withColumn("_masked", _masked_for_formulas(F.col(text)))
+    masked = masked.withColumn("math", _formulas(F.col("_masked")))
     lifted = interleave(F.split("_masked", markdown.FORMULA), F.transform("math", placeholder))
     math = F.transform("math", lambda match: match.dropFields("lead"))
-    return masked.withColumns({text: markdown.unmask(lifted), "math": math}).drop("_masked")
+    return masked.withColumns({text: markdown.unmask(F.substr(lifted, F.lit(2))), "math": math}).drop("_masked")
 
 
 def restore_formulas(text: Column, math: Column) -> Column:
@@ -86,25 +87,27 @@ def outline(pages: DataFrame) -> DataFrame:
         return let(F.array(*map(latest_up_to, range(1, DEEPEST_HEADING))), adopt)
 
     parts = pages.select(*pages.drop("body").columns, F.inline(let(_sections(F.col("body")), with_parents)))
-    return _without_empty_preamble(parts).withColumn("in_outline", F.col("heading_level").between(1, DEEPEST_OUTLINE_LEVEL))
+    in_outline = F.col("heading_level").between(1, DEEPEST_OUTLINE_LEVEL)
+    return _without_empty_preamble(parts).withColumn("in_outline", in_outline)
 
 
 def _code(kind: str, language: Column, text: Column) -> Column:
     return F.struct(F.lit(kind).alias("code_kind"), language.alias("code_language"), text.alias("code_text"))
 
 
+def _masked_for_formulas(text: Column) -> Column:
+    """The text with its code masked, after one extra space so that every formula has a character before it."""
+    return F.concat(F.lit(" "), markdown.mask_code(text))
+
+
 def _formulas(masked: Column) -> Column:
-    """Each formula's ``lead`` (the character before it that the pattern consumes), its kind and its ``source``."""
+    """Each formula's ``lead`` (the character before it, which the pattern consumes), its kind and its ``source``."""
 
     def parsed(match: Column) -> Column:
-        def group(number: int) -> Column:
-            return F.regexp_extract(match, markdown.FORMULA, number)
-
-        return F.struct(
-            F.concat(group(1), group(3)).alias("lead"),
-            (group(4) == "").alias("is_display"),
-            markdown.unmask(F.concat(group(2), group(4))).alias("source"),
-        )
+        is_display = F.substring(match, 2, 2) == "$$"
+        dollars = F.when(is_display, 2).otherwise(1)
+        source = markdown.unmask(F.substr(match, 2 + dollars, F.length(match) - 1 - 2 * dollars))
+        return F.struct(F.substring(match, 1, 1).alias("lead"), is_display.alias("is_display"), source.alias("source"))
 
     return F.transform(F.regexp_extract_all(masked, F.lit(markdown.FORMULA), 0), parsed)
 

@@ -41,7 +41,8 @@ def number_revisions(actions: DataFrame) -> DataFrame:
 def mark_current(revisions: DataFrame) -> DataFrame:
     """Add ``is_current``, which is true for each release's last revision."""
     latest = revisions.groupBy(*RELEASE).agg(F.max("revision").alias("_latest"))
-    return lookup(revisions, latest, RELEASE).withColumn("is_current", F.col("revision") == F.col("_latest")).drop("_latest")
+    is_current = F.col("revision") == F.col("_latest")
+    return lookup(revisions, latest, RELEASE).withColumn("is_current", is_current).drop("_latest")
 
 
 def revision_history(actions: DataFrame) -> DataFrame:
@@ -51,10 +52,9 @@ def revision_history(actions: DataFrame) -> DataFrame:
     source = F.struct(
         F.col("action_id").alias("source_action_id"), rolls_back.cast("int").alias("hops"), "chart", "chart_version"
     )
-    linked = number_revisions(needed).where(F.col("revision").isNotNull())
-    linked = linked.select(
-        "action_id", *RELEASE, "revision", F.when(rolls_back, F.col("target_revision")).alias("parent"), source.alias("source")
-    )
+    parent = F.when(rolls_back, F.col("target_revision"))
+    revisions = number_revisions(needed).where(F.col("revision").isNotNull())
+    linked = revisions.select("action_id", *RELEASE, "revision", parent.alias("parent"), source.alias("source"))
 
     def restore(upper: Column, lower: Column) -> Column:
         return upper.withField("hops", upper["hops"] + lower["hops"])
@@ -164,15 +164,15 @@ def match_versions(needs: DataFrame, packages: DataFrame) -> DataFrame:
 
     Each question is answered once however many deployments ask it, so a popular chart makes no frequent key.
     """
-    questions = needs.select("chart", "version_range").distinct().withColumn("bounds", range_bounds(F.col("version_range")))
-    releases = packages.select(
-        F.col("chart").alias("released_chart"),
-        F.struct(release_number(F.col("chart_version")).alias("number"), "package_id", "chart_version").alias("release"),
-    )
+    questions = needs.select("chart", "version_range").distinct()
+    bounded = questions.withColumn("bounds", range_bounds(F.col("version_range")))
+    release = F.struct(release_number(F.col("chart_version")).alias("number"), "package_id", "chart_version")
+    published = packages.select(F.col("chart").alias("published_chart"), release.alias("release"))
     is_within = F.col("release.number").between(F.col("bounds.lowest"), F.col("bounds.highest"))
-    candidates = questions.join(releases, (F.col("chart") == F.col("released_chart")) & is_within, "left")
+    candidates = bounded.join(published, (F.col("chart") == F.col("published_chart")) & is_within, "left")
     return candidates.groupBy("chart", "version_range").agg(
-        F.bool_or(F.col("bounds").isNotNull()).alias("is_range"), F.max("release")["chart_version"].alias("best_version")
+        F.bool_or(F.col("bounds").isNotNull()).alias("is_range"),
+        F.max("release")["chart_version"].alias("best_version"),
     )
 
 

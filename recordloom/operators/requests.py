@@ -38,7 +38,8 @@ def answer_catalog_requests(requests: DataFrame, products: DataFrame, paging: Pa
     )
 
     # Every page is a prefix of the largest one, which has at most `paging.maximum` products.
-    largest_page = take_page(products, ["product_id"], paging.maximum, paging).agg(F.sort_array(F.collect_list(product)))
+    first_products = take_page(products, ["product_id"], paging.maximum, paging)
+    largest_page = first_products.agg(F.sort_array(F.collect_list(product)))
     take = query_parameter(url, "take")
     is_bad = (take != "") & parse_int32(take).isNull()
     page = F.slice(largest_page.scalar(), 1, paging.size_column(parse_int32(take)))
@@ -90,8 +91,8 @@ def route_by_prefix(requests: DataFrame, routes: Mapping[str, str]) -> DataFrame
 
 def request_message() -> Column:
     """The bytes that a sender signs. The counter, the nonce and the time are part of them, so none can be swapped."""
-    sent_at = F.unix_micros("sent_at")
-    return signed_message(F.col("sender"), F.col("seq_no"), F.col("nonce"), sent_at, F.col("request_url"), F.col("body"))
+    envelope = F.col("sender"), F.col("seq_no"), F.col("nonce"), F.unix_micros("sent_at")
+    return signed_message(*envelope, F.col("request_url"), F.col("body"))
 
 
 def authenticate(requests: DataFrame, key: bytes, max_age: timedelta) -> DataFrame:

@@ -32,10 +32,9 @@ def term_changes(old_postings: DataFrame, new_postings: DataFrame, scope: str) -
     """Per ``scope`` and term of either index: the pages that hold it now, its hits, and how those have changed."""
     now = new_postings.select(scope, "term", "hits", F.col("hits").alias("change"))
     before = old_postings.select(scope, "term", (-F.col("hits")).alias("change"))
-    return (
-        now.unionByName(before, allowMissingColumns=True)
-        .groupBy(scope, "term")
-        .agg(F.count("hits").alias("page_count"), sum_or_zero("hits").alias("hits"), F.sum("change").alias("hits_change"))
+    both = now.unionByName(before, allowMissingColumns=True)
+    return both.groupBy(scope, "term").agg(
+        F.count("hits").alias("page_count"), sum_or_zero("hits").alias("hits"), F.sum("change").alias("hits_change")
     )
 
 
@@ -50,6 +49,7 @@ def best_sections(postings: DataFrame, scope: str, searches: Sequence[str], hits
 
     Spark cuts each task's rows down to the best ``hits`` before the shuffle, so a large scope stays cheap.
     """
+
     def words_of(search: Column) -> Column:
         return terms(fold_term(search))
 

@@ -83,7 +83,8 @@ def setting_rows(merged: DataFrame) -> DataFrame:
     """One typed row per leaf, with the column whose document supplied it."""
     leaves = merged.select("action_id", "layer_count", F.inline("leaves"))
     value, kind, layer = F.col("value"), F.col("value_type"), F.col("layer_no")
-    typed = leaves.withColumn("value", F.parse_json("json_value")).withColumn("value_type", strict_json.json_type(value))
+    parsed = leaves.withColumn("value", F.parse_json("json_value"))
+    typed = parsed.withColumn("value_type", strict_json.json_type(value))
     number = F.when(kind == "number", value.cast("double")).when(kind == "array", F.json_array_length("json_value"))
     source = first_that_applies(
         {
@@ -132,7 +133,8 @@ def _checks(value: Column, schema: Schema, pointer: str) -> Iterator[Column]:
     keys, properties = F.map_keys(strict_json.members(value)), schema.get("properties", {})
 
     if schema.get("type") == "integer":
-        yield _violation(pointer, "type", value.isNotNull() & (number.isNull() | (number != F.rint(number))))
+        number = F.when(number == F.rint(number), number)
+        yield _violation(pointer, "type", value.isNotNull() & number.isNull())
     elif "type" in schema:
         yield _violation(pointer, "type", strict_json.json_type(value) != schema["type"])
     if "enum" in schema:
@@ -146,14 +148,16 @@ def _checks(value: Column, schema: Schema, pointer: str) -> Iterator[Column]:
     for key in schema.get("required", ()):
         yield _violation(pointer + pointer_step(key), "required", ~F.array_contains(keys, key))
     if schema.get("additionalProperties") is False:
-        yield F.transform(
-            F.array_except(keys, F.array(*map(F.lit, properties))),
-            lambda key: _entry(F.concat(F.lit(f"{pointer}/"), replace(key, ("~", "~0"), ("/", "~1"))), "additionalProperties"),
-        )
+        extra_keys = F.array_except(keys, F.array(*map(F.lit, properties)))
+        yield F.transform(extra_keys, lambda key: _entry(_pointer_to(pointer, key), "additionalProperties"))
     for key, below in properties.items():
         yield from _checks(strict_json.member(value, key), below, pointer + pointer_step(key))
 
 
+def _pointer_to(parent: str, key: Column) -> Column:
+    return F.concat(F.lit(f"{parent}/"), replace(key, ("~", "~0"), ("/", "~1")))
+
+
 def _violation(pointer: str, rule: str, is_broken: Column) -> Column:
     return F.when(is_broken, F.array(_entry(F.lit(pointer), rule)))
 

@@ -67,8 +67,8 @@ def _fold(rows: DataFrame, sliced: Sliced) -> DataFrame:
     def count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, counter = None, 0
         for batch in batches:
-            found = []
-            for owner, (start, step, at_least, at_most) in zip(python_rows(batch, identity), python_rows(batch, _TERMS)):
+            found, owners = [], python_rows(batch, identity)
+            for owner, (start, step, at_least, at_most) in zip(owners, python_rows(batch, _TERMS)):
                 if owner != current:
                     current, counter = owner, start
                 found.append(counter)

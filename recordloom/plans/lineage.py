@@ -1,7 +1,10 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from recordloom.session import side_by_side
 from recordloom.sources import folders
 
 
@@ -13,3 +16,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{folders.scratch_folder(rows.sparkSession, 'step')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize tables that do not depend on each other, side by side."""
+    return side_by_side(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])

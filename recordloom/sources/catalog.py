@@ -75,7 +75,7 @@ def insert_into(name: str, rows: DataFrame) -> None:
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """One row per column of a table or view, with its declared type and comment."""
     described = spark.sql(f"DESCRIBE TABLE {_identifier(name)}")
-    return described.select(F.lit(name).alias("table_name"), F.col("col_name").alias("column_name"), "data_type", "comment")
+    return described.withColumnRenamed("col_name", "column_name").select(F.lit(name).alias("table_name"), "*")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

@@ -13,11 +13,13 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from recordloom.session import side_by_side
 from recordloom.sources import folders
 
 
@@ -49,6 +51,11 @@ class Draft:
         self.commit.schemas[name] = rows.schema.jsonValue()
         return self._output.read_commits(name, [self.commit])
 
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write tables that do not depend on each other side by side, so that the small ones cost no extra time."""
+        writes = [partial(self.write, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, side_by_side(self._output.spark, writes)))
+
     def note(self, **notes: Any) -> None:
         """Keep a few JSON values in the marker."""
         self.commit.notes.update(notes)
@@ -85,7 +92,7 @@ class Output:
     def publish(self, tables: Mapping[str, DataFrame], label: str = "run") -> dict[str, DataFrame]:
         """Publish tables in one commit and return them as read back."""
         with self.commit(label) as draft:
-            return {name: draft.write(name, rows) for name, rows in tables.items()}
+            return draft.write_all(tables)
 
     def find(self, label: str) -> Commit | None:
         """The latest commit with this label, which tells a restarted job that a step is done."""

@@ -27,8 +27,8 @@ def admit_requests(requests: DataFrame, output: Output, key: bytes, max_age: tim
         earlier = rows_so_far(output, "checked", checked.schema)
         judged = reject_replays(checked.where(is_authentic), earlier.where(is_authentic))
         verdicts = materialize(judged).unionByName(checked.where(~is_authentic).select(*judged.columns))
-        draft.write("accepted", verdicts.where(F.col("verdict") == ACCEPTED))
-        draft.write("quarantine", verdicts.where(F.col("verdict") != ACCEPTED))
+        is_accepted = F.col("verdict") == ACCEPTED
+        draft.write_all({"accepted": verdicts.where(is_accepted), "quarantine": verdicts.where(~is_accepted)})
 
     consume(first_arrivals(authenticate(requests, key, max_age), "request_id", "request_id"), output, admit)
     return rows_so_far(output, "accepted", _VERDICTS).unionByName(rows_so_far(output, "quarantine", _VERDICTS))

@@ -37,7 +37,7 @@ def consume(stream: DataFrame, output: Output, apply_batch: Callable[[DataFrame,
     spark = output.spark
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(core_count(spark))}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_once).trigger(availableNow=True)
-    with temporary_settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
+    with temporary_settings(spark, {key: spark.conf.get(key, default) for key, default in defaults.items()}):
         query = writer.option("checkpointLocation", f"{output.folder}/checkpoint").start()
     try:
         query.awaitTermination()

@@ -34,5 +34,5 @@ def interval_counts(deliveries: DataFrame, width: timedelta, delay: timedelta) -
 def publish_aggregate(aggregate: DataFrame, output: Output, name: str, keys: Sequence[str]) -> DataFrame:
     """Run a streaming aggregate, upsert the groups that each batch changes into a table, and return that table."""
     table = KeyedTable(output, name, keys, no_rows(output.spark, aggregate.schema))
-    consume(aggregate, output, lambda batch, draft: table.upsert(draft, batch))
+    consume(aggregate, output, lambda batch, draft: draft.write_all(table.upsert(batch)))
     return table.read()

@@ -50,6 +50,7 @@ def _spool(rows: DataFrame, arrival: str, feed: str, files: int) -> None:
 
     draft = f"{feed}.drafts/{uuid.uuid4().hex}"
     rows.repartitionByRange(files, arrival).write.parquet(draft)
-    parts = (name for name in folders.list_names(spark, draft) if name.startswith("part-"))
-    folders.date_in_order(spark, [f"{draft}/{name}" for name in sorted(parts, key=lambda name: int(name.split("-")[1]))])
+    parts = [name for name in folders.list_names(spark, draft) if name.startswith("part-")]
+    parts.sort(key=lambda name: int(name.split("-")[1]))
+    folders.date_in_order(spark, [f"{draft}/{name}" for name in parts])
     folders.rename(spark, draft, f"{feed}/{len(segments):08d}")

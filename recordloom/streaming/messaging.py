@@ -12,7 +12,8 @@ from recordloom.streaming.upserts import rows_so_far
 
 def fill_inbox(deliveries: DataFrame, output: Output) -> DataFrame:
     """Add each event to the table ``inbox`` exactly once, as it was first delivered, and return that table."""
-    consume(first_arrivals(deliveries, "event_id", "delivery_id"), output, lambda batch, draft: draft.write("inbox", batch))
+    events = first_arrivals(deliveries, "event_id", "delivery_id")
+    consume(events, output, lambda batch, draft: draft.write("inbox", batch))
     return rows_so_far(output, "inbox", deliveries.schema)
 
 

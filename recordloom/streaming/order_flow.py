@@ -10,7 +10,7 @@ from recordloom.operators.maintenance import update_where
 from recordloom.operators.orders import CANCELLED, summarize_orders
 from recordloom.operators.validation import accepted, rejected
 from recordloom.plans.joins import flag_existing, lookup
-from recordloom.plans.lineage import materialize
+from recordloom.plans.lineage import materialize, materialize_all
 from recordloom.sources.outputs import Draft, Output
 from recordloom.streaming import sagas
 from recordloom.streaming.consumer import consume, first_arrivals
@@ -52,42 +52,47 @@ class OrderFlow:
     def _apply(self, batch: DataFrame, draft: Draft) -> None:
         commands = draft.write("commands", batch)
         named = commands.select("order_id")
-        headers, lines = materialize(self.orders.read(only=named)), materialize(self.lines.read(only=named))
+        headers, lines = materialize_all(self.orders.read(only=named), self.lines.read(only=named))
 
         # Clients cannot know the ids that the flow gives to new lines, so they can change stored lines only.
         judged = materialize(model.judge_commands(commands, headers, lines, self.lines.initial))
-        draft.write("quarantine", rejected(judged))
         applied = accepted(judged)
         taken_ids = rows_so_far(self.output, "lines", lines.schema).unionByName(self._stored_lines)
-        headers = materialize(model.next_headers(headers, applied))
-        lines = materialize(model.next_lines(lines, applied, taken_ids))
-        self.lines.upsert(draft, lines)
-
+        changed_lines = model.next_lines(lines, applied, taken_ids)
+        headers, lines = materialize_all(model.next_headers(headers, applied), changed_lines)
         submissions = materialize(model.submission_events(applied, headers, lines))
-        events = self._with_inventory_results(submissions, lines, draft)
-        decisions = draft.write("sagas", self._decide(events))
-        failed = decisions.where(F.col("saga_state") == sagas.COMPENSATE).select("order_id")
 
-        self.orders.upsert(draft, _cancel(headers, failed))
-        outbox = draft.write("outbox", events.unionByName(_cancellations(submissions, failed)))
-        total = F.struct(F.col("total").alias("amount"), "currency")
-        self.read_model.apply(outbox.withColumn("total", total), draft)
-
-    def _with_inventory_results(self, submissions: DataFrame, lines: DataFrame, draft: Draft) -> DataFrame:
-        """Reserve stock for the submissions, and return them together with their result events."""
-        orders, stock = submissions.withColumnRenamed("occurred_at", "submitted_at"), self.stock()
-        demand = inventory.order_demand(orders, lines, stock)
-        results = materialize(inventory.reserve_orders(orders, demand))
-        reserved = draft.write("reservations", inventory.reservations(demand, results))
-        draft.write("stock", inventory.remaining_stock(stock, reserved))
-        answers = submissions.drop("event_id", "event_type").join(results.drop("customer_id", "units"), "order_id")
-        return submissions.unionByName(answers)
-
-    @staticmethod
-    def _decide(events: DataFrame) -> DataFrame:
-        """Inventory answers within the batch, so no saga stays open and no clock is needed."""
-        correlated = sagas.correlate(events.withColumnRenamed("command_id", "delivery_id"), sagas.DEFAULT_TIMEOUT)
-        return sagas.decide(correlated, F.col("started_at"), sagas.DEFAULT_TIMEOUT)
+        stock = self.stock()
+        demand = inventory.order_demand(submissions, lines, stock, priority="command_id")
+        results = materialize(_as_answers(inventory.reserve_orders(submissions, demand), submissions))
+        reserved = inventory.reservations(demand, results)
+
+        decisions = draft.write("sagas", _decide(submissions.unionByName(results)))
+        failed = decisions.where(F.col("saga_state") == sagas.COMPENSATE).select("order_id")
+        billed = submissions.withColumn("total", F.struct(F.col("total").alias("amount"), "currency"))
+        draft.write_all(
+            {
+                "quarantine": rejected(judged),
+                "outbox": submissions.unionByName(results).unionByName(_cancellations(submissions, failed)),
+                "reservations": reserved,
+                "stock": inventory.remaining_stock(stock, reserved),
+                **self.orders.upsert(_cancel(headers, failed)),
+                **self.lines.upsert(lines),
+                **self.read_model.additions(billed),
+            }
+        )
+
+
+def _as_answers(results: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Inventory results as outbox records, with the time and the amount of the submission that they answer."""
+    answered = submissions.drop("event_id", "event_type")
+    return answered.join(results.select("order_id", "event_id", "event_type"), "order_id")
+
+
+def _decide(events: DataFrame) -> DataFrame:
+    """Inventory answers within the batch, so no saga stays open and no clock is needed."""
+    correlated = sagas.correlate(events.withColumnRenamed("command_id", "delivery_id"), sagas.DEFAULT_TIMEOUT)
+    return sagas.decide(correlated, F.col("started_at"), sagas.DEFAULT_TIMEOUT)
 
 
 def _cancel(headers: DataFrame, failed: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far
 MISSING_CURRENCY = "<missing>"
 EVENT_COLUMNS = ["event_type", "order_id", "customer_id", "occurred_at", "total"]
 
+_FACTS = "projected_events"
 _KEYS = ["customer_id", "currency"]
 _SCHEMA = """
     customer_id bigint, currency string, submitted_orders bigint, billed decimal(38,2), authorized decimal(38,2),
@@ -36,23 +37,29 @@ class CustomerProjection:
 
     def run(self, deliveries: DataFrame) -> DataFrame:
         """Work off the stream and return the stored read model."""
-        consume(first_arrivals(deliveries, "event_id", "delivery_id"), self.output, self.apply)
+
+        def project(batch: DataFrame, draft: Draft) -> None:
+            draft.write_all(self._upsert(draft.write(_FACTS, _facts(batch))))
+
+        consume(first_arrivals(deliveries, "event_id", "delivery_id"), self.output, project)
         return self.read()
 
     def read(self) -> DataFrame:
         """The read model as of the last committed batch."""
         return self._table().read()
 
-    def apply(self, events: DataFrame, draft: Draft) -> None:
-        """Add events that have not been seen before. An order that is submitted again is not counted again."""
-        facts = draft.write("projected_events", _facts(events))
-        counted = _submitted_orders(rows_so_far(self.output, "projected_events", facts.schema))
+    def additions(self, events: DataFrame) -> dict[str, DataFrame]:
+        """What the next commit must write to take in ``events``, for a job that raises each event only once."""
+        return {_FACTS: _facts(events), **self._upsert(_facts(events))}
+
+    def _upsert(self, facts: DataFrame) -> dict[str, DataFrame]:
+        """An order that an earlier batch has counted as submitted is not counted again."""
+        counted = _submitted_orders(rows_so_far(self.output, _FACTS, facts.schema))
         submitted = _submitted_orders(facts).distinct()
         repeated = lookup(counted, submitted, submitted.columns, "semi").distinct()
-        additions = _contributions(facts, submitted.join(repeated, submitted.columns, "anti"))
-
+        contributions = _contributions(facts, submitted.join(repeated, submitted.columns, "anti"))
         table = self._table()
-        table.upsert(draft, _add_up(table.read(only=facts.select(*_KEYS)).unionByName(additions)))
+        return table.upsert(_add_up(table.read(only=facts.select(*_KEYS)).unionByName(contributions)))
 
     def _table(self) -> KeyedTable:
         return KeyedTable(self.output, "read_model", _KEYS, no_rows(self.output.spark, _SCHEMA))

@@ -39,9 +39,7 @@ class EventReorderer:
         """Release all held events, because the stream has ended."""
         held = self._held()
         if not held.isEmpty():
-            with self.output.commit("flush") as draft:
-                self._release(held, draft)
-                draft.write("held", held.limit(0))
+            self.output.publish({"held": held.limit(0), **self._release(held)}, "flush")
 
     def read(self) -> DataFrame:
         """The released events with their ``event_no``, and those that came ``too_late`` without one."""
@@ -63,20 +61,18 @@ class EventReorderer:
 
         held = self._held()
         is_too_late = F.col("received_at") > shifted(F.col("occurred_at"), self.delay)
-        draft.write("too_late", flagged.where(is_too_late).select(*held.columns))
-
+        too_late = flagged.where(is_too_late).select(*held.columns)
         waiting = held.unionByName(flagged.where(~is_too_late).select(*held.columns))
         clock = arrivals.agg(F.max(F.unix_micros("received_at"))).first()[0]
         is_due = F.lit(False) if clock is None else F.unix_micros(shifted(F.col("occurred_at"), self.delay)) < clock
-        draft.write("held", waiting.where(~is_due))
-        self._release(waiting.where(is_due), draft)
+        draft.write_all({"too_late": too_late, "held": waiting.where(~is_due), **self._release(waiting.where(is_due))})
 
-    def _release(self, due: DataFrame, draft: Draft) -> None:
+    def _release(self, due: DataFrame) -> dict[str, DataFrame]:
         ordered = self._ordered()
         history = materialize(ordered.read(only=due.select("order_id")).unionByName(due, allowMissingColumns=True))
         numbered = number_rows(history, ["order_id"], ["occurred_at", "delivery_id"], "_number")
         changed = numbered.where(~F.col("_number").eqNullSafe(F.col("event_no")))
-        ordered.upsert(draft, changed.withColumn("event_no", F.col("_number")))
+        return ordered.upsert(changed.withColumn("event_no", F.col("_number")))
 
     def _held(self) -> DataFrame:
         return self.output.read("held") if self.output.holding("held") else no_rows(self.output.spark, _EVENT)

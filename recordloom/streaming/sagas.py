@@ -79,7 +79,7 @@ class SagaTracker:
         counts = F.col("is_new") & F.col("event_type").isin(*SAGA_EVENTS)
         touched = arrivals.where(counts).select("order_id").distinct()
         earlier = lookup(rows_so_far(self.output, "arrivals", arrivals.schema), touched, "order_id", "semi")
-        self._table().upsert(draft, correlate(earlier.unionByName(arrivals).where(counts), self.timeout))
+        draft.write_all(self._table().upsert(correlate(earlier.unionByName(arrivals).where(counts), self.timeout)))
 
     def _clock(self) -> int | None:
         batches = self.output.holding("arrivals")

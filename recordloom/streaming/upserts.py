@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
 from recordloom.plans.picking import last_per_key
-from recordloom.sources.outputs import Draft, Output
+from recordloom.sources.outputs import Output
 
 REWRITE_EVERY = 16
 
@@ -47,11 +47,11 @@ class KeyedTable:
             parts = [lookup(part, only.distinct(), only.columns, "semi") for part in parts]
         return self._latest(parts)
 
-    def upsert(self, draft: Draft, changes: DataFrame) -> None:
-        """Insert or replace rows, at most one per key."""
+    def upsert(self, changes: DataFrame) -> dict[str, DataFrame]:
+        """What the next commit must write to insert or replace ``changes``, which have one row per key at most."""
         changes = changes.select(*self.initial.columns)
         is_rewrite = (len(self.output.holding(self.name)) + 1) % REWRITE_EVERY == 0
-        draft.write(self.name, self._latest([*self._parts(), materialize(changes)]) if is_rewrite else changes)
+        return {self.name: self._latest([*self._parts(), materialize(changes)]) if is_rewrite else changes}
 
     def _parts(self) -> list[DataFrame]:
         commits = self.output.holding(self.name)
