@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
+from recordloom.functions.arrow_rows import python_values
+
 ALGORITHM = "sha256"
 DIGEST_BITS = 256
 
@@ -42,7 +44,7 @@ def record_digest(fields: Sequence[Column]) -> Column:
 
 def leading_64_bits(digest_hex: Column) -> Column:
     """The leftmost 64 bits of a digest, as the bit pattern of a bigint."""
-    return F.shiftleft(_word(digest_hex, 0), 32).bitwiseOR(_word(digest_hex, 1))
+    return F.conv(F.substring(digest_hex, 1, 16), 16, -10).cast("bigint")
 
 
 def hamming_distance(left_hex: Column, right_hex: Column, bits: int = DIGEST_BITS) -> Column:
@@ -78,7 +80,7 @@ def hmac_hex(message: Column, key: bytes, bits: int = DIGEST_BITS) -> Column:
 
     @F.arrow_udf(StringType())
     def tag(messages: pa.Array) -> pa.Array:
-        tags = (None if text is None else hmac.digest(key, text, ALGORITHM) for text in messages.to_pylist())
+        tags = (None if text is None else hmac.digest(key, text, ALGORITHM) for text in python_values(messages))
         return pa.array([full_tag and full_tag[:size].hex() for full_tag in tags], pa.string())
 
     return tag(message.cast("binary"))
@@ -92,7 +94,7 @@ def has_valid_tag(message: Column, tag: Column, key: bytes, bits: int = DIGEST_B
     def is_authentic(messages: pa.Array, tags: pa.Array) -> pa.Array:
         verdicts = [
             text is not None and hmac.compare_digest(hmac.digest(key, text, ALGORITHM)[:size], claimed or b"")
-            for text, claimed in zip(messages.to_pylist(), tags.to_pylist())
+            for text, claimed in zip(python_values(messages), python_values(tags))
         ]
         return pa.array(verdicts, pa.bool_())
 

@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from recordloom.functions.arrow_rows import python_values
+
 # The characters with the Unicode property White_Space.
 UNICODE_WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -101,4 +103,4 @@ def canonical_text(text: Column) -> Column:
 
 @F.arrow_udf(StringType())
 def _compose(texts: pa.Array) -> pa.Array:
-    return pa.array([text and unicodedata.normalize("NFC", text) for text in texts.to_pylist()], pa.string())
+    return pa.array([text and unicodedata.normalize("NFC", text) for text in python_values(texts)], pa.string())

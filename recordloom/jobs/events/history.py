@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.operators import events, lifecycles, relational, replay
-from recordloom.operators.validation import REJECT_REASON, accepted, rejected
-from recordloom.plans.lineage import materialize
+from recordloom.operators.validation import REJECT_REASON, quarantine_or
 from recordloom.sources.outputs import Output
 from recordloom.sources.tables import read_table, spread
 from recordloom.streaming import projection
@@ -62,12 +61,15 @@ def check_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def upcast_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the ``events`` with payloads of all versions read into the current fields; ``quarantine`` the rest."""
     deliveries = spread(read_table(spark, data_dir, "order_events"), "delivery_id")
-    judged = events.upcast_payloads(deliveries)
-    judged = materialize(judged.withColumn("payload", F.when(F.col(REJECT_REASON).isNotNull(), F.col("payload"))))
-    current = accepted(judged).drop("schema_version", "payload")
-    quarantine = rejected(judged).select(*deliveries.columns, REJECT_REASON)
-    Output(spark, output_dir).publish({"events": current, "quarantine": quarantine})
-    return judged.select("delivery_id", "channel", "city", "express", REJECT_REASON)
+    fields = ["channel", "city", "express"]
+    tables = {
+        "events": [*deliveries.drop("schema_version", "payload").columns, *fields],
+        "quarantine": [*deliveries.columns, REJECT_REASON],
+    }
+    with Output(spark, output_dir).commit() as draft:
+        stored = draft.write_routed(events.upcast_payloads(deliveries), quarantine_or("events"), tables)
+    both = stored["events"].unionByName(stored["quarantine"], allowMissingColumns=True)
+    return both.select("delivery_id", *fields, REJECT_REASON)
 
 
 def fold_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.operators import orders
-from recordloom.operators.validation import REJECT_REASON, accepted, rejected
+from recordloom.operators.validation import REJECT_REASON, quarantine_or
 from recordloom.sources.outputs import Output
 from recordloom.sources.tables import read_table, read_tables
 
@@ -31,7 +31,7 @@ def nest_orders(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         nested = draft.write("nested", orders.nest_orders(headers, lines))
         flat_headers, flat_lines = orders.flatten_orders(nested)
         draft.write_all({"orders": flat_headers, "lines": flat_lines})
-    return nested.select("order_id", "customer_id", "currency", "order_status", "order_items")
+    return orders.whole_orders(nested).select("order_id", "customer_id", "currency", "order_status", "order_items")
 
 
 def translate_records(
@@ -39,12 +39,8 @@ def translate_records(
 ) -> DataFrame:
     """Translate an outside order feed into local ``orders``, and ``quarantine`` the rest with its original fields."""
     feed = read_table(spark, data_dir, "orders")
-    translated = orders.translate_feed(feed, currency)
-    stored = Output(spark, output_dir).publish(
-        {
-            "orders": accepted(translated).select(*_LOCAL_ORDER),
-            "quarantine": rejected(translated).select(*feed.columns, REJECT_REASON),
-        }
-    )
+    tables = {"orders": _LOCAL_ORDER, "quarantine": [*feed.columns, REJECT_REASON]}
+    with Output(spark, output_dir).commit() as draft:
+        stored = draft.write_routed(orders.translate_feed(feed, currency), quarantine_or("orders"), tables)
     reasons = stored["quarantine"].select(F.col("o_orderkey").alias("order_id"), REJECT_REASON)
     return stored["orders"].unionByName(reasons, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from recordloom.functions.digests import SAMPLE_KEY
 from recordloom.functions.times import has_expired
 from recordloom.operators import access, relational, requests
-from recordloom.operators.validation import REJECT_REASON, accepted, rejected
+from recordloom.operators.validation import REJECT_REASON, accepted, quarantine_or
 from recordloom.plans.lineage import materialize
 from recordloom.sources import json_lines
 from recordloom.sources.outputs import Output
@@ -49,9 +49,12 @@ def filter_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     fields = ["received_at", "token_expires_at", "tenant_id", "product_id", "args"]
     log = read_requests(spark, data_dir, *fields, where=posted_to("/orders"))
     tenants = read_table(spark, data_dir, "order_headers").select(F.col("customer_id").alias("tenant_id"))
-    judged = materialize(requests.filter_order_requests(log, tenants))
-    Output(spark, output_dir).publish({"accepted": accepted(judged), "quarantine": rejected(judged)})
-    return judged.select("request_id", "tenant_id", "http_status", REJECT_REASON)
+    judged = requests.filter_order_requests(log, tenants)
+    tables = {"accepted": accepted(judged).columns, "quarantine": judged.columns}
+    with Output(spark, output_dir).commit() as draft:
+        stored = draft.write_routed(judged, quarantine_or("accepted"), tables)
+    both = stored["accepted"].unionByName(stored["quarantine"], allowMissingColumns=True)
+    return both.select("request_id", "tenant_id", "http_status", REJECT_REASON)
 
 
 def flag_expired(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +75,13 @@ def admit_signed_requests(
     output = Output(spark, output_dir)
     fields = ["received_at", "request_url", "body", "sender", "seq_no", "nonce", "sent_at", "auth_tag"]
     stream = replay_table(output, data_dir, "api_requests", "request_id", fields, batches)
-    return admit_requests(stream, output, key, MAX_REQUEST_AGE)
+    return admit_requests(stream, output, key, MAX_REQUEST_AGE).select("request_id", "sender", "verdict")
 
 
 def reject_replays(spark: SparkSession, data_dir: str, key: bytes = SAMPLE_KEY) -> DataFrame:
     """Audit the whole log at once: which authentic, fresh requests reused a nonce or an old sequence number."""
     checked = requests.authenticate(read_table(spark, data_dir, "api_requests"), key, MAX_REQUEST_AGE)
-    return requests.reject_replays(materialize(checked.where(F.col("verdict").isNull()).drop("verdict").distinct()))
+    return requests.reject_replays(materialize(requests.authentic_envelopes(checked).distinct()))
 
 
 def route_by_prefix(spark: SparkSession, data_dir: str, routes: Mapping[str, str] = ROUTES) -> DataFrame:

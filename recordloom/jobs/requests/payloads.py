@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from recordloom.functions.times import round_trip_text
 from recordloom.operators import cleaning, requests, validation
-from recordloom.operators.validation import REJECT_REASON, accepted, rejected
+from recordloom.operators.validation import REJECT_REASON, quarantine_or
 from recordloom.plans.joins import lookup
-from recordloom.plans.lineage import materialize
 from recordloom.sources.outputs import Output
 from recordloom.sources.request_log import posted_to, read_requests
 from recordloom.sources.tables import read_table
@@ -35,10 +34,10 @@ def parse_json_strict(spark: SparkSession, data_dir: str, output_dir: str | None
     """Parse the bodies posted to /users into the table ``users``, and ``quarantine`` all that are not exactly right."""
     log = read_requests(spark, data_dir, "body", where=posted_to("/users"))
     parsed = cleaning.parse_json_strict(log, "body", {"name": "string"}, "user")
-    judged = materialize(parsed.select("request_id", "body", F.col("user.name").alias("user_name"), REJECT_REASON))
-    tables = {"users": accepted(judged).drop("body"), "quarantine": rejected(judged).drop("user_name")}
-    Output(spark, output_dir).publish(tables)
-    return judged.drop("body")
+    tables = {"users": ["request_id", "user_name"], "quarantine": ["request_id", "body", REJECT_REASON]}
+    with Output(spark, output_dir).commit() as draft:
+        stored = draft.write_routed(parsed.withColumn("user_name", F.col("user.name")), quarantine_or("users"), tables)
+    return stored["users"].unionByName(stored["quarantine"].drop("body"), allowMissingColumns=True)
 
 
 def merge_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from recordloom.functions.arrow_rows import python_rows
 from recordloom.operators.events import INVENTORY_FAILED, INVENTORY_RESERVED, derived_event_id
-from recordloom.plans.arrow_rows import python_rows
 from recordloom.plans.counters import guarded_counter
 from recordloom.plans.joins import flag_existing, lookup
 from recordloom.plans.lineage import materialize
+from recordloom.session import shuffle_width
 
-LINES_PER_SHARD = 250_000
+LINES_PER_SHARD = 100_000
 
 
 def available_stock(products: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def _failed_orders(demand: DataFrame, lines_per_shard: int) -> DataFrame:
 
 
 def _serve_from_escrow(contested: DataFrame, shards: int) -> DataFrame:
-    sharded = contested.withColumn("shard", F.pmod(F.xxhash64("order_id"), F.lit(shards)))
+    sharded = contested.withColumn("shard", F.pmod(F.xxhash64("order_id"), F.lit(shards)).cast("int"))
     earlier_shards = Window.partitionBy("product_id").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     promised = (
         sharded.groupBy("product_id", "shard")
@@ -145,4 +146,5 @@ def _serve_from_escrow(contested: DataFrame, shards: int) -> DataFrame:
         return shard.select(kept).append_column("is_served", pa.array(is_served, pa.bool_()))
 
     schema = StructType([*contested.schema, StructField("is_served", BooleanType())])
-    return funded.groupBy("shard").applyInArrow(serve_shard, schema)
+    dealt_out = funded.repartitionById(min(shards, shuffle_width(funded.sparkSession)), "shard")
+    return dealt_out.groupBy("shard").applyInArrow(serve_shard, schema)

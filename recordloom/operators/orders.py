@@ -10,10 +10,13 @@ from recordloom.functions import money
 from recordloom.functions.rules import decode, is_not_true
 from recordloom.functions.times import read_as_utc
 from recordloom.operators.validation import REJECT_REASON, if_accepted, with_reject_reason
+from recordloom.plans.joins import lookup
+from recordloom.plans.scans import number_rows
 
 DRAFT, SUBMITTED, CANCELLED = "Draft", "Submitted", "Cancelled"
 FEED_STATUSES = {"O": DRAFT, "F": SUBMITTED, "P": CANCELLED}
 FEED_AMOUNT_LIMIT = 1e15
+LINES_PER_RECORD = 100_000
 
 
 def normalize_money(rows: DataFrame, amount: str, currency: str) -> DataFrame:
@@ -67,15 +70,31 @@ def gross_prices(lines: DataFrame, rate: Decimal) -> DataFrame:
     return lines.withColumns({"gross_unit": gross_unit, "gross_line": gross_line})
 
 
-def nest_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def nest_orders(headers: DataFrame, lines: DataFrame, lines_per_record: int = LINES_PER_RECORD) -> DataFrame:
     """One record per order, with its lines in ``order_items`` by ascending line id.
 
-    A record is one value, so it must fit in a task. Keep orders that are too large for that in the flat tables.
+    A record must fit in a task, so an order with more than ``lines_per_record`` lines goes on in further records.
+    They repeat its header and count up ``part_no`` from 0.
     """
     price = F.struct(F.col("unit_amount").alias("amount"), F.col("unit_currency").alias("currency"))
     item = F.struct("line_id", "product_id", "quantity", price.alias("unit_price"))
-    items = lines.groupBy("order_id").agg(F.sort_array(F.collect_list(item)).alias("order_items"))
-    return headers.join(items, "order_id", "left").withColumn("order_items", F.coalesce("order_items", F.array()))
+    part_no = F.floor((F.col("_position") - 1) / lines_per_record).alias("part_no")
+    parts = number_rows(lines, ["order_id"], ["line_id"], "_position").groupBy("order_id", part_no)
+    filled = lookup(parts.agg(F.sort_array(F.collect_list(item)).alias("order_items")), headers, "order_id", "inner")
+    empty = headers.join(lines.select("order_id").distinct(), "order_id", "anti")
+    return empty.withColumns({"part_no": F.lit(0), "order_items": F.array()}).unionByName(filled)
+
+
+def whole_orders(nested: DataFrame) -> DataFrame:
+    """Exactly one row per order, for readers that need that. It joins parts up, so a row can grow up to 2 GB."""
+    continued = nested.where(F.col("part_no") == 1).select("order_id")
+    if continued.isEmpty():
+        return nested.drop("part_no")
+    parts = F.sort_array(F.collect_list(F.struct("part_no", "order_items")))
+    header = nested.drop("part_no", "order_items").columns
+    long_orders = nested.join(continued, "order_id", "semi").groupBy(*header)
+    joined_up = long_orders.agg(F.flatten(parts["order_items"]).alias("order_items"))
+    return nested.join(continued, "order_id", "anti").drop("part_no").unionByName(joined_up)
 
 
 def flatten_orders(nested: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -88,7 +107,7 @@ def flatten_orders(nested: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("unit_price.amount").alias("unit_amount"),
         F.col("unit_price.currency").alias("unit_currency"),
     )
-    return nested.drop("order_items"), lines
+    return nested.where(F.col("part_no") == 0).drop("part_no", "order_items"), lines
 
 
 def translate_feed(feed: DataFrame, currency: str, statuses: Mapping[str, str] = FEED_STATUSES) -> DataFrame:

@@ -105,7 +105,12 @@ def authenticate(requests: DataFrame, key: bytes, max_age: timedelta) -> DataFra
             "stale": F.abs(micros_between(sent_at, F.col("received_at"))) > micros(max_age),
         }
     )
-    return requests.select("request_id", sender, seq_no, nonce, verdict.alias("verdict"))
+    return requests.withColumn("verdict", verdict)
+
+
+def authentic_envelopes(checked: DataFrame) -> DataFrame:
+    """What replay protection must know of the requests that passed ``authenticate``."""
+    return checked.where(F.col("verdict").isNull()).select("request_id", "sender", "seq_no", "nonce")
 
 
 def reject_replays(requests: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

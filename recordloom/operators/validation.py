@@ -26,6 +26,11 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col(REJECT_REASON).isNotNull())
 
 
+def quarantine_or(table: str) -> Column:
+    """The table that a judged row belongs in."""
+    return F.when(F.col(REJECT_REASON).isNull(), table).otherwise("quarantine")
+
+
 def if_accepted(value: Column) -> Column:
     """``value`` for accepted rows and null for rejected ones."""
     return F.when(F.col(REJECT_REASON).isNull(), value)

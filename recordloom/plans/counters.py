@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from recordloom.plans.arrow_rows import python_rows
+from recordloom.functions.arrow_rows import python_rows
 from recordloom.plans.slices import SLICE, Order, Sliced, slice_rows
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.session import prefer, shuffle_width
+from recordloom.plans.lineage import materialize
+from recordloom.session import SKEW_SETTINGS, prefer, shuffle_width
 
 TILE_ROWS = 1024
 
@@ -21,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     its shuffle and so pin the frequent key to one task. Joining on ``greatest(key, key)``, which has the same
     value but which the planner cannot match with the aggregate's partitioning, keeps the join splittable.
     """
-    prefer(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    prefer(rows.sparkSession, SKEW_SETTINGS)
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     keyed = table.select(
         *(F.greatest(key, key).alias(alias) for key, alias in aliases.items()),
@@ -44,22 +45,19 @@ def fan_out(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int
     of a frequent key are cut into tiles of about ``tile_rows`` by ``tile_rows``, which separate tasks produce.
     Ordinary keys are a single tile, and none of their rows is repeated.
     """
-    left_bands, right_bands = _band_counts(left, on, tile_rows), _band_counts(right, on, tile_rows)
-    left_tiles = _tiled(left, on, left_bands, right_bands).withColumnsRenamed({"_own": "_row", "_other": "_column"})
-    right_tiles = _tiled(right, on, right_bands, left_bands).withColumnsRenamed({"_own": "_column", "_other": "_row"})
-    tile = [*on, "_row", "_column"]
-    width = shuffle_width(left.sparkSession)
-    joined = left_tiles.repartition(width, *tile).join(right_tiles.repartition(width, *tile), tile)
-    return joined.drop("_row", "_column")
-
-
-def _band_counts(rows: DataFrame, on: Sequence[str], tile_rows: int) -> DataFrame:
-    return rows.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias("_bands")).where(F.col("_bands") > 1)
-
-
-def _tiled(rows: DataFrame, on: Sequence[str], own_bands: DataFrame, other_bands: DataFrame) -> DataFrame:
-    """Put each row into one band of its own side, and repeat it for every band of the other side."""
-    bands = F.coalesce("_bands", F.lit(1))
-    banded = lookup(rows, own_bands, on).withColumn("_own", F.pmod(F.xxhash64(*rows.columns), bands)).drop("_bands")
-    every_band = F.explode(F.sequence(F.lit(0), bands - 1))
-    return lookup(banded, other_bands, on).withColumn("_other", every_band).drop("_bands")
+    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+    left_bands, right_bands = (F.ceil(F.count_if(side) / tile_rows) for side in (F.col("is_left"), ~F.col("is_left")))
+    grids = sides.groupBy(*on).agg(left_bands.alias("_left"), right_bands.alias("_right"))
+    grids = materialize(grids.where(F.col("_left") * F.col("_right") > 1))
+    if grids.isEmpty():
+        return left.join(right, [*on])
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row into one band of its own side, and repeat it for every band of the other side."""
+        gridded = lookup(rows, grids, on).fillna(1, [own, other])
+        banded = gridded.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        repeated = banded.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return repeated.repartition(shuffle_width(rows.sparkSession), *grids.columns)
+
+    tiles = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), grids.columns)
+    return tiles.drop("_left", "_right")

@@ -2,20 +2,21 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from recordloom.session import side_by_side
 from recordloom.sources import folders
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once, as a table in the cluster's shared folder, and return that table.
 
     Unlike a checkpoint, a Parquet table lets each later reader prune columns and gives the planner its real size.
+    It is read back in ``spark`` if given, which takes a stream's batch out of the stream's own session.
     """
     path = f"{folders.scratch_folder(rows.sparkSession, 'step')}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

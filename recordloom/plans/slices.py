@@ -87,15 +87,14 @@ class Sliced:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.sort_columns())
 
 
-def slice_rows(rows: DataFrame, keys: Sequence[str], order: Order, min_rows: int | None = None) -> Sliced:
-    """Slice every key that has more than a fair share of the rows, and more than ``min_rows``.
+def slice_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> Sliced:
+    """Slice every key that has more than a fair share of the rows, and more than ``MIN_SLICE_ROWS_SETTING``.
 
     ``order`` must be unique within a key. ``rows`` is scanned twice here, so materialize it if it is costly.
     """
     spark = rows.sparkSession
     order = sort_keys(order)
-    if min_rows is None:
-        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     row_count = rows.count()
     rows_per_slice = max(min_rows, row_count // min(MAX_CUTS, 4 * shuffle_width(spark)))
 
@@ -103,7 +102,7 @@ def slice_rows(rows: DataFrame, keys: Sequence[str], order: Order, min_rows: int
     position = [SortKey(_KEY_HASH), *order]
     positions = hashed.select(*(key.name for key in position))
     cuts = _sample_cuts(positions, position, rows_per_slice) if row_count > rows_per_slice else []
-    if not cuts:
+    if keys and not cuts:
         return Sliced(rows.withColumn(SLICE, F.lit(0)), keys, order, frozenset())
 
     cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema), _EXACT_JSON)
@@ -139,5 +138,5 @@ def _cuts_before(position: Sequence[SortKey], cuts: Column, cut_count: int) -> C
             follows_cut = follows_cut.when(~F.col(key.name).eqNullSafe(cut[key.name]), key.follows(cut[key.name]))
         return F.when(follows_cut, passed + step).otherwise(passed)
 
-    halvings = [1 << bit for bit in reversed(range(cut_count.bit_length()))]
+    halvings = [1 << bit for bit in reversed(range(max(cut_count.bit_length(), 1)))]
     return F.aggregate(F.lit(halvings), F.lit(0), probe)

@@ -10,14 +10,18 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# When adaptive execution splits a join partition. With Spark's defaults, it gives up if that costs another shuffle.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 DEFAULT_SETTINGS = {
+    **SKEW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Recording the Python call site of every column expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and iterative jobs repeat the same few hundred generated classes, which are then compiled only once.
@@ -37,10 +41,11 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory, "spark.buffer.pageSize": "2m"}
 
 
-def prefer(spark: SparkSession, key: str, value: str) -> None:
-    """Apply a setting unless the session's owner has chosen a value for it."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply the settings for which the session's owner has chosen no value."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 @contextmanager
@@ -73,4 +78,4 @@ def core_count(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which a large shuffle is spread."""
-    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions", "1")))

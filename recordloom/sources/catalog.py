@@ -36,7 +36,9 @@ def create_namespace(spark: SparkSession, name: str, comment: str = "") -> None:
 
 
 def drop_namespace(spark: SparkSession, name: str) -> None:
-    """Drop a namespace if it exists. It must have no tables left."""
+    """Drop a namespace if it exists. It must have no tables left, and no files in its folder."""
+    if spark.catalog.databaseExists(name) and folders.list_names(spark, spark.catalog.getDatabase(name).locationUri):
+        raise ValueError(f"dropping the namespace {name} would delete the files in its folder")
     spark.sql(f"DROP NAMESPACE IF EXISTS {_identifier(name)} RESTRICT")
 
 
@@ -79,7 +81,9 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a table if it exists."""
+    """Drop an external table if it exists."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"dropping the managed table {name} would delete its files")
     spark.sql(f"DROP TABLE IF EXISTS {_identifier(name)}")
 
 

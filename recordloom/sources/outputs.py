@@ -14,9 +14,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordloom.session import side_by_side
@@ -30,6 +32,7 @@ class Commit:
     label: str
     attempt: str
     schemas: dict[str, dict] = field(default_factory=dict)
+    subfolders: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -56,6 +59,21 @@ class Draft:
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, side_by_side(self._output.spark, writes)))
 
+    def write_routed(self, rows: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+        """Compute ``rows`` once and write each to the table that ``route`` names, with that table's columns."""
+        values = []
+        for column in dict.fromkeys(chain(*tables.values())):
+            owners = [name for name, columns in tables.items() if column in columns]
+            values.append(F.when(route.isin(*owners), F.col(column)).alias(column))
+        shared = "+".join(tables)
+        rows.select(route.alias("table"), *values).write.partitionBy("table").parquet(self.path(shared))
+
+        for name, columns in tables.items():
+            self.commit.subfolders[name] = f"{shared}/table={name}"
+            self.commit.schemas[name] = rows.select(*columns).schema.jsonValue()
+            folders.make_folder(rows.sparkSession, self.path(name))
+        return {name: self._output.read_commits(name, [self.commit]) for name in tables}
+
     def note(self, **notes: Any) -> None:
         """Keep a few JSON values in the marker."""
         self.commit.notes.update(notes)
@@ -98,13 +116,18 @@ class Output:
         """The latest commit with this label, which tells a restarted job that a step is done."""
         return next((commit for commit in reversed(self.commits) if commit.label == label), None)
 
+    def latest_note(self, name: str) -> Any:
+        """The last value that any commit noted under ``name``, or None."""
+        return next((commit.notes[name] for commit in reversed(self.commits) if name in commit.notes), None)
+
     def holding(self, name: str) -> list[Commit]:
         """The commits that wrote the table ``name``, oldest first."""
         return [commit for commit in self.commits if name in commit.schemas]
 
     def path(self, name: str, commit: Commit | None = None) -> str:
         """The folder of ``name`` in a commit, by default the latest."""
-        return f"{self.folder}/data/{(commit or self.commits[-1]).attempt}/{name}"
+        commit = commit or self.commits[-1]
+        return f"{self.folder}/data/{commit.attempt}/{commit.subfolders.get(name, name)}"
 
     def read(self, name: str) -> DataFrame:
         """A table that each commit replaces: its latest state."""

@@ -5,30 +5,31 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.operators.requests import ACCEPTED, authenticate, reject_replays
+from recordloom.operators.requests import ACCEPTED, authentic_envelopes, authenticate, reject_replays
 from recordloom.plans.lineage import materialize
 from recordloom.sources.outputs import Draft, Output
-from recordloom.streaming.consumer import consume, first_arrivals
+from recordloom.streaming.consumer import consume, unseen_entries
 from recordloom.streaming.upserts import rows_so_far
 
-_VERDICTS = "request_id bigint, sender string, verdict string"
-
 
 def admit_requests(requests: DataFrame, output: Output, key: bytes, max_age: timedelta) -> DataFrame:
-    """Sort requests into the tables ``accepted`` and ``quarantine``, and return every request's verdict.
+    """Sort requests into the tables ``accepted`` and ``quarantine``, and return them all with their verdicts.
 
-    Tags are checked before anything is shuffled or remembered. The table ``checked`` holds the nonces and sequence
-    numbers against which later batches, and later runs, are compared.
+    Tags are checked before anything is remembered. The table ``envelopes`` holds the nonces and sequence numbers
+    against which later batches, and later runs, are compared.
     """
-    is_authentic = F.col("verdict").isNull()
+    checked_stream = authenticate(requests, key, max_age)
 
     def admit(batch: DataFrame, draft: Draft) -> None:
-        checked = draft.write("checked", batch)
-        earlier = rows_so_far(output, "checked", checked.schema)
-        judged = reject_replays(checked.where(is_authentic), earlier.where(is_authentic))
-        verdicts = materialize(judged).unionByName(checked.where(~is_authentic).select(*judged.columns))
-        is_accepted = F.col("verdict") == ACCEPTED
-        draft.write_all({"accepted": verdicts.where(is_accepted), "quarantine": verdicts.where(~is_accepted)})
-
-    consume(first_arrivals(authenticate(requests, key, max_age), "request_id", "request_id"), output, admit)
-    return rows_so_far(output, "accepted", _VERDICTS).unionByName(rows_so_far(output, "quarantine", _VERDICTS))
+        checked = unseen_entries(batch, "request_id", output, draft)
+        envelopes = draft.write("envelopes", authentic_envelopes(checked))
+        judged = reject_replays(envelopes, rows_so_far(output, "envelopes", envelopes.schema))
+        replays = judged.where(F.col("verdict") != ACCEPTED).select("request_id", F.col("verdict").alias("replay"))
+        verdict = F.coalesce("verdict", "replay", F.lit(ACCEPTED))
+        decided = checked.join(materialize(replays), "request_id", "left").withColumn("verdict", verdict)
+        route = F.when(F.col("verdict") == ACCEPTED, "accepted").otherwise("quarantine")
+        draft.write_routed(decided, route, {"accepted": checked.columns, "quarantine": checked.columns})
+
+    consume(checked_stream, output, admit)
+    admitted, refused = (rows_so_far(output, table, checked_stream.schema) for table in ("accepted", "quarantine"))
+    return admitted.unionByName(refused)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordloom.plans.lineage import materialize
 from recordloom.plans.picking import first_per_key
 from recordloom.session import core_count, temporary_settings
 from recordloom.sources.outputs import Draft, Output
@@ -60,3 +61,15 @@ def track_arrivals(stream: DataFrame, key: str, arrival: str, *aggregates: Colum
 def first_arrivals(stream: DataFrame, key: str, arrival: str) -> DataFrame:
     """Each key once, as its first row, however much later its copies come. Rows must arrive by rising ``arrival``."""
     return track_arrivals(stream, key, arrival).where("is_new").drop("is_new")
+
+
+def unseen_entries(batch: DataFrame, entry_id: str, output: Output, draft: Draft) -> DataFrame:
+    """The entries of a log that arrives by rising ``entry_id``, without the rows that were logged twice.
+
+    The highest id so far, kept in each commit, is all the memory that this takes.
+    """
+    seen_up_to = output.latest_note("seen_up_to")
+    fresh = batch if seen_up_to is None else batch.where(F.col(entry_id) > seen_up_to)
+    entries = materialize(fresh.distinct(), output.spark)
+    draft.note(seen_up_to=entries.agg(F.greatest(F.max(entry_id), F.lit(seen_up_to))).first()[0])
+    return entries

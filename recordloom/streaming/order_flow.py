@@ -13,7 +13,7 @@ from recordloom.plans.joins import flag_existing, lookup
 from recordloom.plans.lineage import materialize, materialize_all
 from recordloom.sources.outputs import Draft, Output
 from recordloom.streaming import sagas
-from recordloom.streaming.consumer import consume, first_arrivals
+from recordloom.streaming.consumer import consume, unseen_entries
 from recordloom.streaming.projection import CustomerProjection
 from recordloom.streaming.upserts import KeyedTable, rows_so_far
 
@@ -37,7 +37,7 @@ class OrderFlow:
 
     def run(self, commands: DataFrame) -> None:
         """Work off a stream of commands that arrive by rising id."""
-        consume(first_arrivals(commands, "command_id", "command_id"), self.output, self._apply)
+        consume(commands, self.output, self._apply)
 
     def stock(self) -> DataFrame:
         """What is left of each product."""
@@ -50,7 +50,7 @@ class OrderFlow:
         return orders.join(decisions.select("order_id", "saga_state"), "order_id", "left")
 
     def _apply(self, batch: DataFrame, draft: Draft) -> None:
-        commands = draft.write("commands", batch)
+        commands = unseen_entries(batch, "command_id", self.output, draft)
         named = commands.select("order_id")
         headers, lines = materialize_all(self.orders.read(only=named), self.lines.read(only=named))
 

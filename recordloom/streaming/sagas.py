@@ -82,8 +82,7 @@ class SagaTracker:
         draft.write_all(self._table().upsert(correlate(earlier.unionByName(arrivals).where(counts), self.timeout)))
 
     def _clock(self) -> int | None:
-        batches = self.output.holding("arrivals")
-        return batches[-1].notes["clock"] if batches else None
+        return self.output.latest_note("clock")
 
     def _table(self) -> KeyedTable:
         schema = "order_id bigint, started_at timestamp, result string, result_at timestamp"
