@@ -1,6 +1,6 @@
 """Links, code, formulas and search terms in Markdown text.
 
-Code must be invisible to the patterns for formulas and headings, and yet come back unchanged. So the characters
+Code must be invisible to the patterns for formulas, headings and links, and yet come back unchanged. So the characters
 that those patterns react to are swapped, inside code only, for escape pairs that read as ordinary letters. This is
 reversible for every text, linear in its length, and needs neither placeholders nor offsets.
 """
@@ -28,7 +28,7 @@ TERM = r"[\u4e00-\u9fff]|[\p{L}\p{N}&&[^\u4e00-\u9fff]]+"
 
 _ESCAPE = "\x1a"
 _ESCAPED_ESCAPE = (_ESCAPE, f"{_ESCAPE}e")
-_MASKS = [("`", f"{_ESCAPE}t"), ("$", f"{_ESCAPE}d"), ("\n", f"{_ESCAPE}n")]
+_MASKS = [("`", f"{_ESCAPE}t"), ("$", f"{_ESCAPE}d"), ("\n", f"{_ESCAPE}n"), ("]", f"{_ESCAPE}b")]
 _CLOSER_TAG = f"{_ESCAPE}<([^>]*)>"
 _TAGGED_BLOCK = rf"{_CLOSER_TAG}[^\n]*\n[\s\S]*?\n(?:{_CLOSER_TAG})?\1(?![^\n])"
 

@@ -18,7 +18,8 @@ def class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     ``catalog.drop_routine`` drops the routine again.
     """
     students, classes = read_tables(spark, data_dir, "students", "school_classes")
-    _create_school_total(students)
+    catalog.create_view("counted_students", students)
+    catalog.create_routine(spark, SCHOOL_TOTAL, "", "BIGINT", "(SELECT count(*) FROM counted_students)")
     measures = {"student_count": F.count("*"), "with_age": F.count("sage"), "age_sum": F.sum("sage")}
     sizes = students.groupBy("cid").agg(*(measure.alias(name) for name, measure in measures.items()))
     sized = classes.join(sizes, "cid", "left").fillna(0, list(measures))
@@ -26,10 +27,10 @@ def class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each age group's share of the school through a routine with a parameter, which calls another routine."""
-    students = read_table(spark, data_dir, "students")
-    _create_school_total(students)
-    catalog.create_routine(spark, "share_of_school", "students BIGINT", "DOUBLE", f"students / {SCHOOL_TOTAL}()")
+    """Give each age group's share of the school through the routine ``share_of_school(students)``."""
+    students = catalog.create_view("whole_school", read_table(spark, data_dir, "students"))
+    body = "students / (SELECT count(*) FROM whole_school)"
+    catalog.create_routine(spark, "share_of_school", "students BIGINT", "DOUBLE", body)
     ages = students.groupBy("sage").agg(F.count("*").alias("student_count"))
     return ages.withColumn("share", F.call_function("share_of_school", F.col("student_count")))
 
@@ -79,8 +80,3 @@ def union_class_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the class numbers of students and classes twice over: with and without their repeats."""
     with_repeats = union_all(spark, data_dir).select(F.lit("all").alias("union_kind"), "cid")
     return with_repeats.union(union_distinct(spark, data_dir).select(F.lit("distinct"), "cid"))
-
-
-def _create_school_total(students: DataFrame) -> None:
-    catalog.create_view("counted_students", students)
-    catalog.create_routine(students.sparkSession, SCHOOL_TOTAL, "", "BIGINT", "(SELECT count(*) FROM counted_students)")

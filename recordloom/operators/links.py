@@ -39,8 +39,14 @@ def extract_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def rewrite_source_links(pages: DataFrame, base_url: str) -> DataFrame:
-    """Add ``page_text``, in which links to source files point below ``base_url``, and the number ``rewritten``."""
+def rewrite_source_links(pages: DataFrame, base_url: str, skip_code: bool = False) -> DataFrame:
+    """Add ``page_text``, in which links to source files point below ``base_url``, and the number ``rewritten``.
+
+    Links inside code are rewritten too, unless ``skip_code``.
+    """
+
+    def original(text: Column) -> Column:
+        return markdown.unmask(text) if skip_code else text
 
     def source_link(target: Column) -> Column:
         path = let(percent_decode(markdown.target_path(target)), lambda link: resolve_path(F.col("file_path"), link))
@@ -49,16 +55,18 @@ def rewrite_source_links(pages: DataFrame, base_url: str) -> DataFrame:
         return F.when(markdown.link_class(target) == "source", link)
 
     def with_replacement(match: Column) -> Column:
-        target = markdown.clean_target(F.regexp_extract(match, markdown.LINK, 1))
+        target = markdown.clean_target(original(F.regexp_extract(match, markdown.LINK, 1)))
         return F.struct(match.alias("old"), let(target, source_link).alias("new"))
 
-    matches = F.regexp_extract_all("body", F.lit(markdown.LINK), 0)
+    searched = pages.withColumn("_text", markdown.mask_code(F.col("body")) if skip_code else F.col("body"))
+    matches = F.regexp_extract_all("_text", F.lit(markdown.LINK), 0)
+    found = searched.withColumn("_links", F.transform(matches, with_replacement))
     links = F.transform("_links", lambda link: F.coalesce(link["new"], link["old"]))
     results = {
-        "page_text": interleave(F.split("body", markdown.LINK), links),
+        "page_text": original(interleave(F.split("_text", markdown.LINK), links)),
         "rewritten": F.size(F.array_compact(F.col("_links.new"))),
     }
-    return pages.withColumn("_links", F.transform(matches, with_replacement)).withColumns(results).drop("_links")
+    return found.withColumns(results).drop("_text", "_links")
 
 
 def broken_links(pages: DataFrame, files: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from recordloom.functions.text import interleave, null_if_empty, replace, replac
 DEEPEST_HEADING = 5
 DEEPEST_OUTLINE_LEVEL = 4
 
-_HEADING_MARK = rf"#{{1,{DEEPEST_HEADING}}}(?=[ \t])"
 _PLACEHOLDER = r"MATH(0|[1-9][0-9]{0,8})TOKEN"
 _SECTION_PADDING = " \t\n"
 
@@ -65,9 +64,12 @@ def restore_formulas(text: Column, math: Column) -> Column:
     return replace_matches(text, _PLACEHOLDER, restored)
 
 
-def sections(pages: DataFrame) -> DataFrame:
-    """One row per section in place of the page's body, with its number, level, ``title`` and ``section_text``."""
-    return _without_empty_preamble(pages.select(*pages.drop("body").columns, F.inline(_sections(F.col("body")))))
+def sections(pages: DataFrame, depth: int = DEEPEST_HEADING) -> DataFrame:
+    """One row per section in place of the page's body, with its number, level, ``title`` and ``section_text``.
+
+    Headings below level ``depth`` are ordinary text.
+    """
+    return _without_empty_preamble(pages.select(*pages.drop("body").columns, F.inline(_sections(F.col("body"), depth))))
 
 
 def outline(pages: DataFrame) -> DataFrame:
@@ -86,7 +88,8 @@ def outline(pages: DataFrame) -> DataFrame:
 
         return let(F.array(*map(latest_up_to, range(1, DEEPEST_HEADING))), adopt)
 
-    parts = pages.select(*pages.drop("body").columns, F.inline(let(_sections(F.col("body")), with_parents)))
+    linked = let(_sections(F.col("body"), DEEPEST_HEADING), with_parents)
+    parts = pages.select(*pages.drop("body").columns, F.inline(linked))
     in_outline = F.col("heading_level").between(1, DEEPEST_OUTLINE_LEVEL)
     return _without_empty_preamble(parts).withColumn("in_outline", in_outline)
 
@@ -112,12 +115,12 @@ def _formulas(masked: Column) -> Column:
     return F.transform(F.regexp_extract_all(masked, F.lit(markdown.FORMULA), 0), parsed)
 
 
-def _sections(body: Column) -> Column:
+def _sections(body: Column, depth: int) -> Column:
     """The text before the first heading as section 0, then one section per heading outside fenced code."""
 
     def section(masked: Column, number: Column) -> Column:
         is_headed = number > 0
-        level = F.length(F.regexp_extract(F.substring(masked, 1, DEEPEST_HEADING), r"\A#*", 0))
+        level = F.length(F.regexp_extract(F.substring(masked, 1, depth), r"\A#*", 0))
         heading = F.substring_index(masked, "\n", 1)
         text = F.when(is_headed, F.substr(masked, F.length(heading) + 1)).otherwise(masked)
         return F.struct(
@@ -128,7 +131,7 @@ def _sections(body: Column) -> Column:
         )
 
     lines = F.concat(F.lit("\n"), replace(without_byte_order_mark(body), ("\r\n", "\n")))
-    return F.transform(F.split(markdown.mask_fenced_code(lines), rf"\n(?={_HEADING_MARK})"), section)
+    return F.transform(F.split(markdown.mask_fenced_code(lines), rf"\n(?=#{{1,{depth}}}[ \t])"), section)
 
 
 def _without_empty_preamble(parts: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ none of this deletes data and readers that have started keep the state that they
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from recordloom.sources import folders
 
@@ -75,9 +76,19 @@ def insert_into(name: str, rows: DataFrame) -> None:
 
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
-    """One row per column of a table or view, with its declared type and comment."""
-    described = spark.sql(f"DESCRIBE TABLE {_identifier(name)}")
-    return described.withColumnRenamed("col_name", "column_name").select(F.lit(name).alias("table_name"), "*")
+    """One row per column of a table or view, with its declared type, default and comment."""
+
+    def described(field: StructField) -> Column:
+        facts = {
+            "table_name": name,
+            "column_name": field.name,
+            "data_type": field.metadata.get("__CHAR_VARCHAR_TYPE_STRING", field.dataType.simpleString()),
+            "default_value": field.metadata.get("CURRENT_DEFAULT"),
+            "comment": field.metadata.get("comment"),
+        }
+        return F.struct(*(F.lit(fact).cast("string").alias(label) for label, fact in facts.items()))
+
+    return spark.tvf.inline(F.array(*map(described, spark.table(name).schema)))
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

@@ -43,6 +43,12 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made in this run, under a random name of its own."""
+    filesystem, path = _locate(spark, folder)
+    filesystem.delete(path, True)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its file system's scheme."""
     filesystem, path = _locate(spark, location)

@@ -79,8 +79,9 @@ class Draft:
         self.commit.notes.update(notes)
 
     def abandon(self) -> None:
-        """Roll back: whatever was written stays invisible."""
+        """Roll back, removing the folder that this draft made for what it wrote."""
         self.is_abandoned = True
+        folders.remove_own_folder(self._output.spark, self.path(""))
 
 
 class Output:

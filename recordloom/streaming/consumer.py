@@ -1,5 +1,6 @@
 """Running a stream so that every batch takes effect exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream copies the session's settings when it starts, so streams of one session start one at a time.
+_STARTING = threading.Lock()
 
 
 def consume(stream: DataFrame, output: Output, apply_batch: Callable[[DataFrame, Draft], object]) -> None:
@@ -38,7 +41,7 @@ def consume(stream: DataFrame, output: Output, apply_batch: Callable[[DataFrame,
     spark = output.spark
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(core_count(spark))}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_once).trigger(availableNow=True)
-    with temporary_settings(spark, {key: spark.conf.get(key, default) for key, default in defaults.items()}):
+    with _STARTING, temporary_settings(spark, {key: spark.conf.get(key, value) for key, value in defaults.items()}):
         query = writer.option("checkpointLocation", f"{output.folder}/checkpoint").start()
     try:
         query.awaitTermination()

@@ -3,10 +3,9 @@ import os
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
-from recordloom.plans.graphs import MAX_LOCAL_GRAPH_SETTING
-from recordloom.plans.slices import MIN_SLICE_ROWS_SETTING
 from recordloom.session import build_session, local_settings, temporary_settings
 from tests.support import awkward
+from tests.support.conditions import AS_IF_LARGE
 from tests.support.tables import write_tables
 
 # Every example runs Spark jobs, so there are few of them, each with many rows, and failures are not shrunk.
@@ -21,7 +20,7 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     warehouse = tmp_path_factory.mktemp("warehouse")
     quiet = {"spark.sql.warehouse.dir": str(warehouse), "spark.ui.showConsoleProgress": "false"}
@@ -41,16 +40,17 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths that large ones do: sliced keys, searches by joins, and no broadcasts."""
-    limits = {MIN_SLICE_ROWS_SETTING: "12", MAX_LOCAL_GRAPH_SETTING: "60", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with temporary_settings(spark, limits):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
-def far_from_utc(spark):
-    """A session time zone with a half-hour offset and a change to daylight saving time within the sample's month."""
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        yield
+def output_dir(tmp_path):
+    return str(tmp_path / "output")

@@ -4,7 +4,7 @@ import copy
 import json
 import operator
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from tests.models.common import strict_object
 from tests.support.tables import load, load_once
@@ -15,7 +15,20 @@ _COMPARISONS = {">=": operator.ge, ">": operator.gt, "<=": operator.le, "<": ope
 
 
 def deploy_releases(data_dir):
-    defaults, histories = _defaults(data_dir), defaultdict(list)
+    deployed, revisions = deployed_values(data_dir), Counter()
+    for action in _actions(data_dir):
+        if not (values := deployed.get(action.action_id)):
+            yield action.action_id, None, None, None, None
+            continue
+        release, image = (action.namespace_name, action.release_name), values["image"]
+        revisions[release] += 1
+        name = image["repository"] + (f"@{image['digest']}" if image.get("digest") else f":{image['tag']}")
+        yield action.action_id, revisions[release], name, values["service"]["port"], values.get("replicaCount")
+
+
+def deployed_values(data_dir):
+    """The values of every successful action, by its id."""
+    defaults, histories, deployed = _defaults(data_dir), defaultdict(list), {}
     for action in _actions(data_dir):
         history, values = histories[action.namespace_name, action.release_name], None
         if action.kind == "rollback" and 1 <= (action.target_revision or 0) <= len(history):
@@ -23,13 +36,10 @@ def deploy_releases(data_dir):
         elif action.kind in ("install", "upgrade") and (package := (action.chart, action.chart_version)) in defaults:
             base = json.dumps(history[-1]) if action.reuse_values and history else defaults[package]
             values = _merged(_layers(action, base))
-        if values is None or any(_violations(values)):
-            yield action.action_id, None, None, None, None
-            continue
-        history.append(values)
-        image = values["image"]
-        name = image["repository"] + (f"@{image['digest']}" if image.get("digest") else f":{image['tag']}")
-        yield action.action_id, len(history), name, values["service"]["port"], values.get("replicaCount")
+        if values is not None and not any(_violations(values)):
+            history.append(values)
+            deployed[action.action_id] = values
+    return deployed
 
 
 def revision_history(data_dir):

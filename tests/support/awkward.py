@@ -30,6 +30,11 @@ BROKEN_JSON = [
     *("{'name':'x'}", '{"name":"x",}', '{"name":NaN}', '{"name":01}', '{"name":"a\tb"}', "\ufeff{}", "{}\f"),
     *('{"name":"\\x"}', '{"name":"x"/**/}', '{"a":1,"a":2', '[{"a":1,"\\u0061":2}]', '{"x":{"k":1,"k":2}}'),
 ]
+FAULTY_SETTINGS = [
+    *({"replicaCount": count} for count in (0, 51, 50.5, "3", True)),
+    *({"image": image} for image in (None, "x", {"tag": ""}, {"tag": None}, {"digest": 1}, {"a/b~": {}})),
+    *({"service": service} for service in ([], {"type": "nodeport"}, {"type": 1}, {"port": 65536})),
+]
 PAGE_PIECES = [
     *("\n", "\n", "\n", "\r\n", " ", "\t", "\x1a", "\x1ad", "\\", "\u2028", "\U0001f9ed", "\xa0", "MATH0TOKEN"),
     *("Cache ", "cache", " retry ", "INDEX", "\u7f13\u5b58", "\u212a", "\xc9t\xe9", "x\xb2", "e\u0301", "a_b"),
@@ -273,7 +278,7 @@ def _call(draw):
     number = draw.choice(NUMBER_TEXTS)
     user, group = draw.of("ann", "bob", "cy", "PUBLIC", "@ops"), draw.of("@ops", "@dev", "ops", "PUBLIC")
     users = ['{"name":" A\\u00e9\\""}', '{"name":""}\n', '{"name":null}', '{"name":1}']
-    users += ['{"Name":"x"}', '{"n\\u0061me":"x"}']
+    users += ['{"name":"x","n\\u0061me":"y"}', '{"Name":"x"}', '{"n\\u0061me":"x"}']
     tags = ['{"tags":["b","a",""],"z":1,"TAGS":["\\"", "b"],"tags":[]}', '{"tags":"[\\"a\\"]"}', '{"tags":["a",null]}']
     tags += ['{"tags":null}', '{"tags":[["a"]]}', '{"t\\u0061gs":["\\ud83e\\udded"],"tag\u017f":1}', '{"x":{"tags":1}}']
     pair = number + draw.of(",", ",", ",", ";", "|", ",1,", "") + draw.of("", "5", "-2147483649")
@@ -340,6 +345,9 @@ def _releases(draw):
         }
         for position, action_id in enumerate(draw.ids(300))
     ]
+    packages.append({"package_id": 99, "chart": "sound", "chart_version": "1", "default_values": json.dumps(defaults)})
+    for action, fault in zip(actions[::15], FAULTY_SETTINGS):
+        action.update(kind="upgrade", chart="sound", chart_version="1", value_files=None, overrides=json.dumps(fault))
     return {"chart_versions": packages, "release_actions": actions}
 
 
@@ -351,10 +359,8 @@ def _patch(draw):
 
     sound = [{"replicaCount": 4.0}, {"replicaCount": None}, {"image": {"tag": "2"}}, {"image": {"digest": ""}}]
     sound += [{"image": {"digest": "sha256:0"}}, {"service": {"type": "NodePort", "port": 6.5535e4}}]
-    faulty = [{"replicaCount": count} for count in (0, 51, 50.5, "3", True)]
-    faulty += [{"image": image} for image in (None, "x", {"tag": ""}, {"tag": None}, {"digest": 1}, {"a/b~": {}})]
-    faulty += [{"service": service} for service in ([], {"type": "nodeport"}, {"type": 1}, {"port": 65536})]
-    return json.dumps({"a": tree(3)} | draw.mostly(draw.choice(sound), *faulty), ensure_ascii=draw.of(True, False))
+    known_part = draw.mostly(draw.choice(sound), *FAULTY_SETTINGS)
+    return json.dumps({"a": tree(3)} | known_part, ensure_ascii=draw.of(True, False))
 
 
 def _site_files(draw):
