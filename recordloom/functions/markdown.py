@@ -16,12 +16,13 @@ from recordloom.functions.text import ascii_lower, null_if_empty, replace, repla
 PAGE_SUFFIX = ".md"
 
 # The syntax of the sites' pages: inline links, link classes, code fences, inline code, and formulas.
+# Any character is written as a dot under (?s), which Java matches many times faster than a class of two halves.
 LINK = r"\]\(<?([^)\n]+?)>?\)"
 EXTERNAL_TARGET = r"(?i)\A(https?|mailto):"
 SOURCE_FILE = r"(?i)(\.(cs|csproj|slnx|sql|txt|ps1|sh|ya?ml|json|xml)|/(Dockerfile|apt-install-retry))\z"
 FENCE = r"\A[ \t]*(`{3,}|~{3,})\z"
-INLINE_CODE = r"(`+)[\s\S]*?\1"
-FORMULA = r"(^|[^\\])\$\$([\s\S]*?)\$\$|(^|[^\\])\$([^\n$]+?)\$"
+INLINE_CODE = r"(?s)(`+).*?\1"
+FORMULA = r"(?s)(^|[^\\])\$\$(.*?)\$\$|(^|[^\\])\$([^\n$]+?)\$"
 
 # One Chinese character, or a run of other letters and numbers.
 TERM = r"[\u4e00-\u9fff]|[\p{L}\p{N}&&[^\u4e00-\u9fff]]+"
@@ -30,7 +31,7 @@ _ESCAPE = "\x1a"
 _ESCAPED_ESCAPE = (_ESCAPE, f"{_ESCAPE}e")
 _MASKS = [("`", f"{_ESCAPE}t"), ("$", f"{_ESCAPE}d"), ("\n", f"{_ESCAPE}n"), ("]", f"{_ESCAPE}b")]
 _CLOSER_TAG = f"{_ESCAPE}<([^>]*)>"
-_TAGGED_BLOCK = rf"{_CLOSER_TAG}[^\n]*\n[\s\S]*?\n(?:{_CLOSER_TAG})?\1(?![^\n])"
+_TAGGED_BLOCK = rf"(?s){_CLOSER_TAG}[^\n]*\n.*?\n(?:{_CLOSER_TAG})?\1(?![^\n])"
 
 
 def link_targets(body: Column) -> Column:

@@ -6,11 +6,14 @@ from urllib.parse import quote, unquote
 
 import regex
 
-from recordloom.functions.markdown import FORMULA, INLINE_CODE, LINK
 from tests.models.common import ascii_lower, trim
 from tests.support.tables import load
 
+# The syntax of links, code and formulas.
+LINK = r"\]\(<?([^)\n]+?)>?\)"
 FENCED_CODE = r"(?<![^\n])([\x20\t]*)(`{3,}|~{3,})[^\n]*\n[\s\S]*?\n\1\2(?![^\n])"
+INLINE_CODE = r"(`+)[\s\S]*?\1"
+FORMULA = r"(^|[^\\])\$\$([\s\S]*?)\$\$|(^|[^\\])\$([^\n$]+?)\$"
 
 _SOURCE_ENDINGS = (".cs", ".csproj", ".slnx", ".sql", ".txt", ".ps1", ".sh", ".yml", ".yaml", ".json", ".xml")
 _SOURCE_ENDINGS += ("/dockerfile", "/apt-install-retry")
