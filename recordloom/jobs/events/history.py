@@ -11,17 +11,6 @@ from recordloom.sources.outputs import Output
 from recordloom.sources.tables import read_table, spread
 from recordloom.streaming import projection
 
-RESERVATION_LIFECYCLE = lifecycles.Lifecycle(
-    initial="Pending",
-    transitions={
-        ("Pending", events.ORDER_SUBMITTED): "Running",
-        ("Pending", events.ORDER_CANCELLED): "Failed",
-        ("Running", events.INVENTORY_RESERVED): "Completed",
-        ("Running", events.INVENTORY_FAILED): "Failed",
-        ("Running", events.ORDER_CANCELLED): "Failed",
-    },
-)
-
 
 def replay_events(
     spark: SparkSession,
@@ -54,7 +43,8 @@ def rebuild_projection(spark: SparkSession, data_dir: str, output_dir: str | Non
 def check_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each event that concerns an order's reservation job, and show the states around it."""
     first = _events(spark, data_dir, "order_id", "event_type", "occurred_at")
-    checked = lifecycles.check_transitions(first, "order_id", ["occurred_at", "delivery_id"], RESERVATION_LIFECYCLE)
+    by_event_time = ["occurred_at", "delivery_id"]
+    checked = lifecycles.check_transitions(first, "order_id", by_event_time, lifecycles.RESERVATION_LIFECYCLE)
     return checked.select("event_id", "order_id", "accepted", "state_before", "state_after", "is_terminal")
 
 

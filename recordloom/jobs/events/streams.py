@@ -1,15 +1,16 @@
 """The event log, consumed as a stream in order of delivery.
 
 Run any of these again with the same ``output_dir`` to resume after a stop or to take in deliveries that were added
-to the log since. ``batches`` is the least number of batches to cut the log into; it never changes a result.
+to the log since. ``batches`` is how many batches to cut the log into; it never changes a result.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordloom.operators.lifecycles import RESERVATION_LIFECYCLE
 from recordloom.sources.outputs import Output
-from recordloom.streaming import counters, messaging, projection
+from recordloom.streaming import counters, guards, messaging, projection
 from recordloom.streaming.feeds import DEFAULT_BATCHES, replay_table
 from recordloom.streaming.reordering import EventReorderer
 from recordloom.streaming.sagas import SagaTracker
@@ -22,8 +23,8 @@ def stream_running_sum(
 ) -> DataFrame:
     """Keep each customer's deliveries and net units in the table ``sums``, taking a bounded amount at a time."""
     output = Output(spark, output_dir)
-    sums = counters.running_sums(_deliveries(output, data_dir, batches, "customer_id", "quantity_delta"))
-    return counters.publish_aggregate(sums, output, "sums", ["customer_id"])
+    deliveries = _deliveries(output, data_dir, batches, "customer_id", "quantity_delta", in_order=False)
+    return counters.publish_aggregate(counters.running_sums(deliveries), output, "sums", ["customer_id"])
 
 
 def interval_counts(
@@ -31,7 +32,7 @@ def interval_counts(
 ) -> DataFrame:
     """Count deliveries per hour of event time and type in the table ``counts``, with the late ones apart."""
     output = Output(spark, output_dir)
-    deliveries = _deliveries(output, data_dir, batches, "event_type", "occurred_at", "received_at")
+    deliveries = _deliveries(output, data_dir, batches, "event_type", "occurred_at", "received_at", in_order=False)
     counts = counters.interval_counts(deliveries, width=_HOUR, delay=_HOUR)
     return counters.publish_aggregate(counts, output, "counts", ["interval_start", "event_type"])
 
@@ -83,5 +84,19 @@ def reorder_events(
     return reorderer.read().select("event_id", "order_id", "occurred_at", "event_no", "too_late", "overtaken")
 
 
-def _deliveries(output: Output, data_dir: str, batches: int, *columns: str) -> DataFrame:
-    return replay_table(output, data_dir, "order_events", "delivery_id", list(columns), batches)
+def guard_transitions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Accept or reject each event for an order's reservation job as it arrives, and keep every job's state.
+
+    ``check_transitions`` goes by event time instead; where the two differ, disorder has changed a decision.
+    """
+    output = Output(spark, output_dir)
+    deliveries = _deliveries(output, data_dir, batches, "event_id", "order_id", "event_type")
+    return guards.guard_transitions(deliveries, output, "order_id", RESERVATION_LIFECYCLE).select(
+        "event_id", "order_id", "accepted", "state_before", "state_after", "is_terminal"
+    )
+
+
+def _deliveries(output: Output, data_dir: str, batches: int, *columns: str, in_order: bool = True) -> DataFrame:
+    return replay_table(output, data_dir, "order_events", "delivery_id", columns, batches, in_order)

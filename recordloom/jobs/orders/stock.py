@@ -1,18 +1,39 @@
-"""Reserving stock for submitted orders."""
+"""Reserving stock."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.operators import inventory
+from recordloom.operators.commands import ADD_LINE, of_kind
 from recordloom.operators.orders import SUBMITTED
+from recordloom.plans.joins import lookup
 from recordloom.sources.outputs import Output
-from recordloom.sources.tables import read_tables
+from recordloom.sources.tables import read_table, read_tables
+from recordloom.streaming.feeds import DEFAULT_BATCHES, replay_table
+from recordloom.streaming.guards import guard_stock
 
 
 def reserve_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve each line of the submitted orders from its product's stock, first come first served."""
     headers, lines, products = read_tables(spark, data_dir, "order_headers", "order_lines", "products")
-    return inventory.reserve_lines(headers.where(F.col("order_status") == SUBMITTED), lines, products)
+    submitted = headers.where(F.col("order_status") == SUBMITTED)
+    requests = lookup(lines, submitted, "order_id", "inner").select("line_id", "product_id", "quantity", "submitted_at")
+    served = inventory.serve_requests(requests, inventory.available_stock(products), ["submitted_at", "line_id"])
+    return served.select("line_id", "product_id", "outcome", "stock_after")
+
+
+def hold_stock(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Hold stock for each AddLine command as it arrives in the stream, for as long as its product's stock lasts.
+
+    Run it again with the same ``output_dir`` to resume after a stop or to take in new commands.
+    """
+    output = Output(spark, output_dir)
+    columns = ["kind", "product_id", "quantity"]
+    commands = replay_table(output, data_dir, "order_commands", "command_id", columns, batches)
+    stock = inventory.available_stock(read_table(spark, data_dir, "products"))
+    return guard_stock(of_kind(commands, ADD_LINE).drop("kind"), output, "command_id", stock)
 
 
 def fulfil_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Parsing and checking what requests carry."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +56,11 @@ def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_rows(log, requests.argument_rules()).select("request_id", "args.*", REJECT_REASON)
 
 
-def standardize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each request's instants as round-trip ISO 8601 text in UTC."""
+def standardize_timestamps(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> DataFrame:
+    """Export each request's instants as round-trip ISO 8601 text in UTC, stamped with ``loaded_at`` if given."""
     texts = {name: round_trip_text(F.col(name)) for name in ("received_at", "sent_at", "token_expires_at")}
-    return read_requests(spark, data_dir, *texts).withColumns(texts)
+    stamp = {"loaded_at": round_trip_text(F.lit(loaded_at))} if loaded_at else {}
+    return read_requests(spark, data_dir, *texts).withColumns(texts | stamp)
 
 
 def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:

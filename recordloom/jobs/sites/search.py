@@ -15,8 +15,10 @@ from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
 from recordloom.sources.outputs import Output
 from recordloom.sources.sites import read_pages
+from recordloom.sources.tables import read_table
 
 INDEX_LIFETIME = timedelta(hours=24)
+SEARCHES = ("cache", "retry index")
 
 _PAGE = ["site", "file_path"]
 
@@ -71,15 +73,25 @@ def refresh_search_index(
 
 
 def search_documents(
-    spark: SparkSession,
-    data_dir: str,
-    searches: Sequence[str] = ("cache", "retry index"),
-    snapshot_no: int = 2,
-    hits: int = 10,
+    spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES, snapshot_no: int = 2, hits: int = 10
 ) -> DataFrame:
-    """Find each site's best sections for each search, counting a word in a heading three times."""
+    """Find each site's best sections for each search without an index, counting a word in a heading three times."""
     current = read_pages(spark, data_dir).where(F.col("snapshot_no") == snapshot_no)
     parts = sections(current.where(search.may_match(F.col("body"), searches)).select("site", "file_id", "body"))
     promising = parts.where(search.may_match(F.concat_ws("\n", "title", "section_text"), searches))
     postings = search.section_postings(promising, ["site", "file_id", "section_no"])
     return search.best_sections(postings, "site", searches, hits)
+
+
+def search_stored_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    searches: Sequence[str] = SEARCHES,
+    snapshot_no: int = 2,
+    hits: int = 10,
+) -> DataFrame:
+    """Answer the same searches from the index in ``output_dir``, which is built first if it is absent or stale."""
+    files = read_table(spark, data_dir, "site_files").where(F.col("snapshot_no") == snapshot_no)
+    postings = build_search_index(spark, data_dir, output_dir).join(files.select("file_id", "site"), "file_id")
+    return search.best_sections(postings, "site", searches, hits)

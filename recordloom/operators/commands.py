@@ -138,17 +138,23 @@ def updated_headers(headers: DataFrame, applied: DataFrame) -> DataFrame:
     return headers.join(effects, "order_id", "left").withColumns(updates).select(*headers.columns)
 
 
-def next_lines(lines: DataFrame, applied: DataFrame, taken_ids: DataFrame | None = None) -> DataFrame:
-    """The lines after the accepted commands ``applied``. New ids lie above all ``taken_ids``, by default the lines'.
+def next_lines(lines: DataFrame, applied: DataFrame) -> DataFrame:
+    """The lines after the accepted commands ``applied``. A new order starts empty, so ``stray_lines`` are left out."""
+    kept = lookup(lines, of_kind(applied, CREATE).select("order_id"), "order_id", "anti")
+    return with_quantities(kept, final_quantities(applied)).unionByName(added_lines(applied, taken_ids=lines))
 
-    A new order starts without lines, so ``stray_lines`` are left out.
-    """
+
+def added_lines(applied: DataFrame, taken_ids: DataFrame) -> DataFrame:
+    """The lines that accepted commands add, with ids that rise in command order from above all ``taken_ids``."""
     additions = normalize_money(of_kind(applied, ADD_LINE), "amount", "currency")
-    added = assign_serial(additions, lines if taken_ids is None else taken_ids, "line_id", ["command_id"])
-    changes = of_kind(applied, CHANGE_QUANTITY)
-    final_quantities = changes.groupBy("line_id").agg(F.max_by("quantity", "command_id").alias("new_quantity"))
-    kept = lookup(lines, of_kind(applied, CREATE).select("order_id"), "order_id", "anti")
-    return with_quantities(kept, final_quantities).unionByName(added.select(*lines.columns))
+    numbered = assign_serial(additions, taken_ids, "line_id", ["command_id"])
+    return numbered.select("line_id", "order_id", "product_id", "quantity", "unit_amount", "unit_currency")
+
+
+def final_quantities(applied: DataFrame) -> DataFrame:
+    """The ``new_quantity`` that the last accepted change gives to each changed line."""
+    last_quantity = F.max_by("quantity", "command_id").alias("new_quantity")
+    return of_kind(applied, CHANGE_QUANTITY).groupBy("line_id").agg(last_quantity)
 
 
 def stray_lines(lines: DataFrame, applied: DataFrame) -> DataFrame:
@@ -156,9 +162,9 @@ def stray_lines(lines: DataFrame, applied: DataFrame) -> DataFrame:
     return lookup(lines, of_kind(applied, CREATE).select("order_id"), "order_id", "semi")
 
 
-def with_quantities(lines: DataFrame, final_quantities: DataFrame) -> DataFrame:
-    """The lines with the ``new_quantity`` of those that have one."""
-    changed = lines.join(final_quantities.select("line_id", "new_quantity"), "line_id", "left")
+def with_quantities(lines: DataFrame, quantities: DataFrame, how: str = "left") -> DataFrame:
+    """The lines with the ``new_quantity`` of those that have one; only those if ``how`` is inner."""
+    changed = lines.join(quantities.select("line_id", "new_quantity"), "line_id", how)
     return changed.withColumn("quantity", F.coalesce("new_quantity", "quantity")).select(*lines.columns)
 
 

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from recordloom.functions.arrow_rows import python_rows
+from recordloom.functions.rules import first_that_applies, is_not_true
 from recordloom.operators.events import INVENTORY_FAILED, INVENTORY_RESERVED, derived_event_id
 from recordloom.plans.counters import guarded_counter
 from recordloom.plans.joins import flag_existing, lookup
 from recordloom.plans.lineage import materialize
+from recordloom.plans.slices import Order
 from recordloom.session import shuffle_width
 
+RESERVED = "reserved"
 LINES_PER_SHARD = 100_000
 
 
@@ -24,30 +27,30 @@ def available_stock(products: DataFrame) -> DataFrame:
     return products.select("product_id", F.greatest("stock", F.lit(0)).alias("stock"))
 
 
-def reserve_lines(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Serve the lines of ``orders`` from their products' stock, first come first served, each all or nothing.
+def serve_requests(requests: DataFrame, stock: DataFrame, order: Order) -> DataFrame:
+    """Serve requests for a ``quantity`` of a product one by one, and add each one's ``outcome`` and ``stock_after``.
 
-    A refusal consumes nothing, so a small request may succeed after a larger one was refused.
+    A request gets all or nothing. A refusal consumes nothing, so a small request may succeed after a larger one.
     """
-    requests = lookup(lines, orders.select("order_id", "submitted_at"), "order_id", "inner")
-    requests = requests.select("line_id", "product_id", "quantity", "submitted_at")
     quantity, is_known = F.col("quantity").cast("bigint"), F.col("stock").isNotNull()
     served = guarded_counter(
-        materialize(lookup(requests, available_stock(products), "product_id")),
+        materialize(lookup(requests, stock, "product_id")),
         ["product_id"],
-        ["submitted_at", "line_id"],
+        order,
         start=F.col("stock"),
         step=F.when(quantity.between(1, F.col("stock")), -quantity),
         at_least=quantity,
     )
-    outcome = (
-        F.when(~is_known, "unknown_product")
-        .when(quantity < 1, "bad_quantity")
-        .when(F.col("is_applied"), "reserved")
-        .otherwise("refused")
+    outcome = first_that_applies(
+        {
+            "unknown_product": ~is_known,
+            "bad_quantity": is_not_true(quantity >= 1),
+            RESERVED: F.col("is_applied"),
+            "refused": F.lit(True),
+        }
     )
     stock_after = F.when(is_known, F.col("counter_after"))
-    return served.select("line_id", "product_id", outcome.alias("outcome"), stock_after.alias("stock_after"))
+    return served.select(*requests.columns, outcome.alias("outcome"), stock_after.alias("stock_after"))
 
 
 def order_demand(orders: DataFrame, lines: DataFrame, stock: DataFrame, priority: str) -> DataFrame:

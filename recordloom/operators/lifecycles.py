@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordloom.operators.events import INVENTORY_FAILED, INVENTORY_RESERVED, ORDER_CANCELLED, ORDER_SUBMITTED
 from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
 
@@ -29,22 +30,41 @@ class Lifecycle:
                 return steps
         raise ValueError("a lifecycle cannot return to a state that it has left")
 
+    def concerns(self, event_type: Column) -> Column:
+        """Whether any state allows this type of event."""
+        return event_type.isin(sorted({on for _, on in self.transitions}))
+
     def next_state(self, state: Column, event_type: Column) -> Column:
         """The state after an event, or null if the event is not allowed."""
         moves = self.transitions.items()
         return F.coalesce(*(F.when((state == source) & (event_type == on), target) for (source, on), target in moves))
 
 
-def check_transitions(events: DataFrame, key: str, order: Sequence[str], lifecycle: Lifecycle) -> DataFrame:
+RESERVATION_LIFECYCLE = Lifecycle(
+    initial="Pending",
+    transitions={
+        ("Pending", ORDER_SUBMITTED): "Running",
+        ("Pending", ORDER_CANCELLED): "Failed",
+        ("Running", INVENTORY_RESERVED): "Completed",
+        ("Running", INVENTORY_FAILED): "Failed",
+        ("Running", ORDER_CANCELLED): "Failed",
+    },
+)
+
+
+def check_transitions(
+    events: DataFrame, key: str, order: Sequence[str], lifecycle: Lifecycle, start: Column | None = None
+) -> DataFrame:
     """Add ``accepted``, ``state_before``, ``state_after`` and ``is_terminal`` to the events that the lifecycle names.
 
     A subject's next accepted event is the earliest one after its last that its state allows. One aggregate per
-    step of the longest run finds them all, however many rejected events lie between.
+    step of the longest run finds them all, however many rejected events lie between. Subjects begin in the state
+    ``start``, or where that is absent in the lifecycle's initial one.
     """
     steps = lifecycle.longest_run()
     position = F.struct(*order)
-    traced = materialize(events.where(F.col("event_type").isin(*{on for _, on in lifecycle.transitions})))
-    before = after = state = F.lit(lifecycle.initial)
+    traced = materialize(events.where(lifecycle.concerns(F.col("event_type"))))
+    before = after = state = F.coalesce(F.lit(start), F.lit(lifecycle.initial))
     is_later = F.lit(True)
 
     for step in range(steps):

@@ -17,6 +17,7 @@ from recordloom.plans.chains import fold_from_roots
 from recordloom.plans.counters import guarded_counter
 from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
+from recordloom.plans.scans import preceding_max
 
 RELEASE = ["namespace_name", "release_name"]
 ROLLBACK = "rollback"
@@ -162,17 +163,24 @@ def enabled_dependencies(actions: DataFrame) -> DataFrame:
 def match_versions(needs: DataFrame, packages: DataFrame) -> DataFrame:
     """For each distinct chart and range of ``needs``: whether it ``is_range``, and the ``best_version`` within it.
 
-    Each question is answered once however many deployments ask it, so a popular chart makes no frequent key.
+    Each question is answered once however many deployments ask it. Questions are sorted in among their chart's
+    versions at their upper bound, so the answer is the version just before, and no pairs are formed.
     """
     questions = needs.select("chart", "version_range").distinct()
     bounded = questions.withColumn("bounds", range_bounds(F.col("version_range")))
-    release = F.struct(release_number(F.col("chart_version")).alias("number"), "package_id", "chart_version")
-    published = packages.select(F.col("chart").alias("published_chart"), release.alias("release"))
-    is_within = F.col("release.number").between(F.col("bounds.lowest"), F.col("bounds.highest"))
-    candidates = bounded.join(published, (F.col("chart") == F.col("published_chart")) & is_within, "left")
-    return candidates.groupBy("chart", "version_range").agg(
-        F.bool_or(F.col("bounds").isNotNull()).alias("is_range"),
-        F.max("release")["chart_version"].alias("best_version"),
+    asked = bounded.select("chart", "version_range", "bounds.lowest", F.col("bounds.highest").alias("number"))
+    published = packages.select("chart", "package_id", "chart_version")
+    published = published.withColumn("number", release_number(F.col("chart_version"))).dropna(subset="number")
+
+    is_question = F.col("package_id").isNull()
+    release = F.when(~is_question, F.struct("number", "package_id", "chart_version"))
+    mingled = materialize(asked.unionByName(published, allowMissingColumns=True))
+    answered = preceding_max(mingled, ["chart"], ["number", "package_id", "version_range"], release, "best")
+    return answered.where(is_question).select(
+        "chart",
+        "version_range",
+        F.col("lowest").isNotNull().alias("is_range"),
+        F.when(F.col("best.number") >= F.col("lowest"), F.col("best.chart_version")).alias("best_version"),
     )
 
 

@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordloom.functions.markdown import fold_term, terms
+from recordloom.functions.rules import all_that_apply
 from recordloom.operators.relational import sum_or_zero
 
 TITLE_WEIGHT = 3
 
+# A term, in the syntax of Python's patterns.
+_WORD = r"[\u4e00-\u9fff]|[^\W_\u4e00-\u9fff]+"
+
 
 def section_postings(sections: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per section and term, with its ``title_hits`` and ``body_hits``."""
@@ -38,10 +42,17 @@ def term_changes(old_postings: DataFrame, new_postings: DataFrame, scope: str) -
     )
 
 
+def search_words(*searches: str) -> list[str]:
+    """The distinct terms of some searches, as constants, so that a filter on them reaches a stored index's scan."""
+    words = sorted({word.encode().lower().decode() for search in searches for word in re.findall(_WORD, search)})
+    if not words:
+        raise ValueError("a search needs a letter or a number")
+    return words
+
+
 def may_match(text: Column, searches: Sequence[str]) -> Column:
     """A cheap test that no text with a search word in it fails, to spare the other texts from being indexed."""
-    words = {word for search in searches for word in re.findall(r"[\u4e00-\u9fff]|[^\W_\u4e00-\u9fff]+", search)}
-    return text.rlike(f"(?i){'|'.join(sorted(words))}")
+    return text.rlike(f"(?i){'|'.join(search_words(*searches))}")
 
 
 def best_sections(postings: DataFrame, scope: str, searches: Sequence[str], hits: int) -> DataFrame:
@@ -49,15 +60,11 @@ def best_sections(postings: DataFrame, scope: str, searches: Sequence[str], hits
 
     Spark cuts each task's rows down to the best ``hits`` before the shuffle, so a large scope stays cheap.
     """
-
-    def words_of(search: Column) -> Column:
-        return terms(fold_term(search))
-
-    texts = list(map(F.lit, dict.fromkeys(searches)))
-    matching = F.array(*(F.when(F.array_contains(words_of(text), F.col("term")), text) for text in texts))
-    relevant = postings.where(F.array_contains(words_of(F.lit(" ".join(searches))), F.col("term")))
+    term = F.col("term")
+    relevant = postings.where(term.isin(search_words(*searches)))
+    matching = all_that_apply({search: term.isin(search_words(search)) for search in searches})
     scores = (
-        relevant.withColumn("search_text", F.explode(F.array_compact(matching)))
+        relevant.withColumn("search_text", F.explode(matching))
         .groupBy(scope, "search_text", "file_id", "section_no")
         .agg(F.sum(TITLE_WEIGHT * F.col("title_hits") + F.col("body_hits")).alias("score"))
     )

@@ -3,13 +3,17 @@
 import tempfile
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a session on one machine may leave it unset."""
@@ -28,14 +32,30 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a fresh, empty folder for intermediate data. It is removed when the application ends."""
+    """Make a folder for intermediate data. It is removed with its scope, or when the application ends."""
     folder = fresh_folder(spark, purpose)
     filesystem, path = _locate(spark, folder)
     filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+    if (scope := _SCOPE.get()) is None:
+        filesystem.deleteOnExit(path)
+    else:
+        scope.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends. Nothing may read them afterwards."""
+    made: list[str] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            remove_own_folder(spark, folder)
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Make a folder if it is absent, and return its qualified location."""
     filesystem, path = _locate(spark, folder)

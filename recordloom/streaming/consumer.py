@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from recordloom.plans.lineage import materialize
 from recordloom.plans.picking import first_per_key
 from recordloom.session import core_count, temporary_settings
+from recordloom.sources.folders import scratch_scope
 from recordloom.sources.outputs import Draft, Output
 
 # Rows may be repeated or late without limit, so state never expires and must not live on the heap.
@@ -35,7 +36,7 @@ def consume(stream: DataFrame, output: Output, apply_batch: Callable[[DataFrame,
         if output.find(label):
             batch.write.format("noop").mode("append").save()
             return
-        with output.commit(label) as draft:
+        with scratch_scope(output.spark), output.commit(label) as draft:
             apply_batch(batch, draft)
 
     spark = output.spark

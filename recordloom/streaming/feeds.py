@@ -1,6 +1,7 @@
 """Replaying a stored log as a stream, in the order in which its rows arrived."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,29 +17,38 @@ _FILES_PER_CORE_AND_BATCH = 4
 
 
 def replay_table(
-    output: Output, data_dir: str, table: str, arrival: str, columns: list[str], batches: int = DEFAULT_BATCHES
+    output: Output,
+    data_dir: str,
+    table: str,
+    arrival: str,
+    columns: Sequence[str],
+    batches: int = DEFAULT_BATCHES,
+    in_order: bool = True,
 ) -> DataFrame:
     """Stream ``columns`` of a table by rising ``arrival``, in ``batches`` batches, or more if they would be too big.
 
     A table's files are in no order, while Spark's file source delivers files by age. So the rows are spooled into
     the output folder as dated files that each hold one range of ``arrival``. A later run spools only the rows that
     have arrived since, and the stream's checkpoint makes it carry on where it stopped.
+
+    A consumer that does not need them ``in_order`` gets the table's own files instead, if there are enough of them.
     """
     if batches < 1:
         raise ValueError(f"a stream has one batch or more, not {batches}")
-    spark = output.spark
+    spark, source, feed = output.spark, table_path(data_dir, table), f"{output.folder}/feed"
     rows = read_table(spark, data_dir, table).select(*dict.fromkeys([arrival, *columns]))
-    size, cores = folders.size_in_bytes(spark, table_path(data_dir, table)), core_count(spark)
-    files = max(size // TARGET_FILE_BYTES, batches * min(cores, 1 + size // batches // _SMALLEST_FILE_BYTES))
+    files, cores = len(rows.inputFiles()), core_count(spark)
 
-    feed = f"{output.folder}/feed"
-    _spool(rows, arrival, feed, files)
-    files_per_batch = min(files // batches, _FILES_PER_CORE_AND_BATCH * cores)
+    if in_order or files <= batches or folders.list_names(spark, feed):
+        size = folders.size_in_bytes(spark, source)
+        files = max(size // TARGET_FILE_BYTES, batches * min(cores, 1 + size // batches // _SMALLEST_FILE_BYTES))
+        source = _spool(rows, arrival, feed, files)
+    files_per_batch = min(-(-files // batches), _FILES_PER_CORE_AND_BATCH * cores)
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(feed, recursiveFileLookup=True)
+    return reader.parquet(source, recursiveFileLookup=True)
 
 
-def _spool(rows: DataFrame, arrival: str, feed: str, files: int) -> None:
+def _spool(rows: DataFrame, arrival: str, feed: str, files: int) -> str:
     spark = rows.sparkSession
     segments = folders.list_names(spark, feed)
     if segments:
@@ -46,7 +56,7 @@ def _spool(rows: DataFrame, arrival: str, feed: str, files: int) -> None:
         spooled = last_segment.agg(F.max(arrival)).first()[0]
         rows = rows if spooled is None else rows.where(F.col(arrival) > spooled)
         if rows.isEmpty():
-            return
+            return feed
 
     draft = f"{feed}.drafts/{uuid.uuid4().hex}"
     rows.repartitionByRange(files, arrival).write.parquet(draft)
@@ -54,3 +64,4 @@ def _spool(rows: DataFrame, arrival: str, feed: str, files: int) -> None:
     parts.sort(key=lambda name: int(name.split("-")[1]))
     folders.date_in_order(spark, [f"{draft}/{name}" for name in parts])
     folders.rename(spark, draft, f"{feed}/{len(segments):08d}")
+    return feed

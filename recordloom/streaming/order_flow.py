@@ -55,11 +55,14 @@ class OrderFlow:
         headers, lines = materialize_all(self.orders.read(only=named), self.lines.read(only=named))
 
         # Clients cannot know the ids that the flow gives to new lines, so they can change stored lines only.
-        judged = materialize(model.judge_commands(commands, headers, lines, self.lines.initial))
+        changeable = lines.where(F.col("line_id") <= self._stored_lines.agg(F.max("line_id")).scalar())
+        judged = materialize(model.judge_commands(commands, headers, lines, changeable))
         applied = accepted(judged)
         taken_ids = rows_so_far(self.output, "lines", lines.schema).unionByName(self._stored_lines)
-        changed_lines = model.next_lines(lines, applied, taken_ids)
-        headers, lines = materialize_all(model.next_headers(headers, applied), changed_lines)
+        requantified = model.with_quantities(lines, model.final_quantities(applied), "inner")
+        line_changes = requantified.unionByName(model.added_lines(applied, taken_ids))
+        headers, line_changes = materialize_all(model.next_headers(headers, applied), line_changes)
+        lines = lines.join(line_changes, "line_id", "anti").unionByName(line_changes)
         submissions = materialize(model.submission_events(applied, headers, lines))
 
         stock = self.stock()
@@ -77,7 +80,7 @@ class OrderFlow:
                 "reservations": reserved,
                 "stock": inventory.remaining_stock(stock, reserved),
                 **self.orders.upsert(_cancel(headers, failed)),
-                **self.lines.upsert(lines),
+                **self.lines.upsert(line_changes),
                 **self.read_model.additions(billed),
             }
         )

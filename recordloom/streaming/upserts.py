@@ -60,7 +60,11 @@ class KeyedTable:
         return written if rewritten else [self.initial, *written]
 
     def _latest(self, parts: Sequence[DataFrame]) -> DataFrame:
-        if len(parts) == 1:
-            return parts[0]
-        aged = reduce(DataFrame.unionByName, (part.withColumn("_part", F.lit(no)) for no, part in enumerate(parts)))
-        return last_per_key(aged, self.keys, ["_part"]).drop("_part")
+        """The first part is as a rule far larger than the rest, so it is only filtered by their keys."""
+        base, *updates = parts
+        if not updates:
+            return base
+        aged = reduce(DataFrame.unionByName, (part.withColumn("_part", F.lit(no)) for no, part in enumerate(updates)))
+        latest = updates[0] if len(updates) == 1 else last_per_key(aged, self.keys, ["_part"]).drop("_part")
+        key = F.struct(*self.keys)
+        return base.join(aged.select(key.alias("_updated")), key == F.col("_updated"), "anti").unionByName(latest)

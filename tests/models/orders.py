@@ -40,24 +40,19 @@ def apply_versioned(data_dir):
 
 
 def reserve_stock(data_dir):
-    stock = dict(stock_levels(data_dir))
     queue = [
         (order.submitted_at is None, order.submitted_at or START, line.line_id, line.product_id, line.quantity)
         for order in stored_orders(data_dir).values()
         if order.order_status == "Submitted"
         for line in order.lines
     ]
-    for _, _, line_id, product_id, quantity in sorted(queue):
-        if product_id not in stock:
-            outcome = "unknown_product"
-        elif quantity < 1:
-            outcome = "bad_quantity"
-        elif quantity > stock[product_id]:
-            outcome = "refused"
-        else:
-            outcome = "reserved"
-            stock[product_id] -= quantity
-        yield line_id, product_id, outcome, stock.get(product_id)
+    return _serve([request[2:] for request in sorted(queue)], stock_levels(data_dir))
+
+
+def hold_stock(data_dir):
+    commands = load_once(data_dir, "order_commands", "command_id")
+    queue = [(c.command_id, c.product_id, c.quantity) for c in commands if c.kind == "AddLine"]
+    return [(*request, *served[2:]) for request, served in zip(queue, _serve(queue, stock_levels(data_dir)))]
 
 
 def stock_levels(data_dir):
@@ -76,6 +71,20 @@ def stored_orders(data_dir):
     return orders
 
 
+def _serve(queue, stock):
+    for request_id, product_id, quantity in queue:
+        if product_id not in stock:
+            outcome = "unknown_product"
+        elif quantity is None or quantity < 1:
+            outcome = "bad_quantity"
+        elif quantity > stock[product_id]:
+            outcome = "refused"
+        else:
+            outcome = "reserved"
+            stock[product_id] -= quantity
+        yield request_id, product_id, outcome, stock.get(product_id)
+
+
 def _run_commands(data_dir, on_submit):
     orders = stored_orders(data_dir)
     for command in load_once(data_dir, "order_commands", "command_id"):

@@ -102,6 +102,10 @@ def search_documents(data_dir):
         yield from ((*key, hit_no, *section, sections[section]) for hit_no, section in enumerate(best, 1))
 
 
+def search_stored_index(data_dir):
+    return search_documents(data_dir)
+
+
 def _pages(data_dir):
     return [file for file in load(data_dir, "site_files") if file.file_path.endswith(".md")]
 

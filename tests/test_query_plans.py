@@ -10,7 +10,7 @@ from tests.support.results import TABLE_JOBS
 
 WITHOUT_SHUFFLE = ["gross_prices", "check_constraints", "classify_states", "clean_text", "filter_students", "prev_next"]
 PER_PAGE = ["extract_links", "extract_code", "extract_math", "rewrite_source_links", "split_sections"]
-WITH_JOINS = ["order_totals", "add_lines", "join_full", "join_cross", "broken_links", "merge_tags", "match_versions"]
+WITH_JOINS = ["order_totals", "add_lines", "join_full", "join_cross", "broken_links", "merge_tags", "derive_names"]
 
 
 @pytest.fixture
@@ -37,6 +37,7 @@ def test_filters_and_column_choices_reach_the_scan(plan):
     assert "GreaterThanOrEqual(cid,1001), LessThanOrEqual(cid,1010)" in plan("filter_between")
     assert "EqualTo(kind,AddLine)" in plan("add_lines")
     assert "EqualTo(snapshot_no,2)" in plan("search_documents")
+    assert "In(term, [cache,index,retry])" in plan("search_stored_index")
     assert "payload" not in plan("fold_counters")
 
 

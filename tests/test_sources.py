@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recordloom.plans.lineage import materialize
+from recordloom.plans.lineage import materialize, materialize_all
 from recordloom.sources import catalog, databases, file_trees, folders, json_lines
 from recordloom.sources.catalog import ColumnDefinition
 from recordloom.sources.outputs import Output
@@ -26,6 +26,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in materialize(numbers(1)).inputFiles())
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    outside = materialize(numbers(1))
+    with folders.scratch_scope(spark):
+        inside = [file for table in materialize_all(numbers(2), numbers(3)) for file in table.inputFiles()]
+    assert inside and not any(folders.list_names(spark, file) for file in inside)
+    assert tuples(outside) == [(1,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

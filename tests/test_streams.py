@@ -11,6 +11,7 @@ import pytest
 from recordloom.jobs.events import streams
 from recordloom.jobs.orders.commands import run_order_flow
 from recordloom.sources.outputs import Output
+from recordloom.sources.tables import read_table, table_path
 from recordloom.streaming import upserts
 from recordloom.streaming.feeds import replay_table
 from recordloom.streaming.projection import CustomerProjection
@@ -59,6 +60,12 @@ def test_a_later_run_takes_in_only_what_the_log_has_gained(spark, tmp_path, outp
     assert len(Output(spark, output_dir).commits) == 2
 
 
+def test_a_stream_that_needs_no_order_reads_a_table_of_many_files_in_place(spark, awkward_dir, tmp_path, output_dir):
+    read_table(spark, awkward_dir, "order_events").repartition(6).write.parquet(table_path(tmp_path, "order_events"))
+    assert_right_result("interval_counts", streams.interval_counts(spark, str(tmp_path), output_dir), awkward_dir)
+    assert len(Output(spark, output_dir).commits) == 3 and not Path(output_dir, "feed").exists()
+
+
 def test_events_are_marked_only_after_they_are_published(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path, order_events=deliveries(("OrderSubmitted", 1, 0, 0), ("LineAdded", 1, 0, 0)))
 
