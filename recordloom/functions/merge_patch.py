@@ -7,7 +7,7 @@ work on one row at a time and need no shuffle.
 import json
 import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 _LEAF = StructType().add("pointer", StringType()).add("json_value", StringType()).add("layer_no", IntegerType())
 _ARROW_LEAF = pa.struct([("pointer", pa.string()), ("json_value", pa.string()), ("layer_no", pa.int32())])
+_spell = json.JSONEncoder(sort_keys=True, separators=(",", ":")).encode
 
 
 @F.arrow_udf(StringType())
@@ -23,14 +24,14 @@ def merged_document(layers: pa.Array) -> pa.Array:
 
     Equal settings give equal text. The result is null if a patch is not a JSON object or repeats a key.
     """
-    stacks = map(_parse_all, layers.to_pylist())
+    stacks = _parsed(layers)
     return pa.array([None if stack is None else _spell(reduce(_merge, stack, {})) for stack in stacks], pa.string())
 
 
 @F.arrow_udf(ArrayType(_LEAF))
 def merged_leaves(layers: pa.Array) -> pa.Array:
     """The leaves of ``merged_document``, each with the position of the last patch that has its pointer."""
-    stacks = map(_parse_all, layers.to_pylist())
+    stacks = _parsed(layers)
     leaves = [None if stack is None else list(_leaves(reduce(_merge, stack, {}), stack, "")) for stack in stacks]
     return pa.array(leaves, pa.list_(_ARROW_LEAF))
 
@@ -41,7 +42,7 @@ def squashed_patches(layers: pa.Array) -> pa.Array:
 
     The first deletes whatever the patches replace or delete, and the second sets what they leave.
     """
-    stacks = map(_parse_all, layers.to_pylist())
+    stacks = _parsed(layers)
     pairs = [[_spell(reduce(_erase, stack, {})), _spell(reduce(_merge, stack, {}))] for stack in stacks]
     return pa.array(pairs, pa.list_(pa.string()))
 
@@ -75,22 +76,20 @@ def _leaves(merged: dict, patches: Sequence[object], pointer: str) -> Iterator[t
             yield (pointer + pointer_step(key)).encode(errors="replace"), _spell(value), layer_no
 
 
-def _spell(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"))
+def _parsed(layers: pa.Array) -> Iterator[list[dict] | None]:
+    """Each row's patches, or None unless all are objects. A text that many rows share is parsed once per batch."""
+    decoder = json.JSONDecoder(object_pairs_hook=_unique_members, parse_float=_fraction, parse_constant=_not_json)
 
+    @cache
+    def parse(text: str | None) -> object:
+        try:
+            return {} if text is None else decoder.decode(text)
+        except (ValueError, RecursionError):
+            return None
 
-def _parse_all(layers: Sequence[str | None] | None) -> list[dict] | None:
-    if layers is None:
-        return None
-    try:
-        stack = [{} if layer is None else _parse(layer) for layer in layers]
-    except (ValueError, RecursionError):
-        return None
-    return stack if all(isinstance(patch, dict) for patch in stack) else None
-
-
-def _parse(text: str) -> object:
-    return json.loads(text, object_pairs_hook=_unique_members, parse_float=_fraction, parse_constant=_not_json)
+    for texts in layers.to_pylist():
+        stack = [None] if texts is None else list(map(parse, texts))
+        yield stack if all(isinstance(patch, dict) for patch in stack) else None
 
 
 def _unique_members(pairs: list[tuple[str, object]]) -> dict:

@@ -13,7 +13,14 @@ from recordloom.functions.rules import first_that_applies, is_not_true
 from recordloom.operators.events import ORDER_SUBMITTED, derived_event_id
 from recordloom.operators.orders import DRAFT, SUBMITTED, normalize_money, summarize_orders
 from recordloom.operators.relational import assign_serial
-from recordloom.operators.validation import REJECT_REASON, accepted, if_accepted, rejected, with_reject_reason
+from recordloom.operators.validation import (
+    REJECT_REASON,
+    accepted,
+    if_accepted,
+    rejected,
+    with_reject_reason,
+    without_faults,
+)
 from recordloom.plans.counters import guarded_counter
 from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
@@ -73,29 +80,16 @@ def judge_commands(
 
     ChangeQuantity may name any of ``changeable_lines``, by default all stored lines.
     """
-    stored = summarize_orders(headers, lines).select(
-        "order_id", "currency", "order_status", "created_at", "line_count", "is_mixed"
-    )
-    sound_creations = of_kind(commands, CREATE).where(first_that_applies(_creation_faults()).isNull())
-    created = first_per_key(
-        sound_creations.select(
-            "order_id",
-            F.col("command_id").alias("created_by"),
-            money.currency_code(F.col("currency")).alias("currency"),
-            F.col("issued_at").alias("created_at"),
-        ),
-        ["order_id"],
-        ["created_by"],
-    ).join(headers, "order_id", "anti")
-    drafts = created.withColumns({"order_status": F.lit(DRAFT), "line_count": F.lit(0), "is_mixed": F.lit(False)})
-
-    staged = _with_order(commands, stored.unionByName(drafts, allowMissingColumns=True))
-    exists_already = is_not_true(F.col("command_id") <= F.col("_order.created_by"))
-    staged = staged.withColumn("_order", F.when(exists_already, F.col("_order")))
+    staged = _with_order(commands, _stored_and_created_orders(commands, headers, lines))
     staged = _with_line(staged, lines if changeable_lines is None else changeable_lines)
-    staged = materialize(staged.withColumn("_stored", F.when(F.col("_order.created_by").isNull(), F.col("_stored"))))
+    created_by = F.col("_order.created_by")
+    as_seen_by_command = {
+        "_order": F.when(is_not_true(F.col("command_id") <= created_by), F.col("_order")),
+        "_stored": F.when(created_by.isNull(), F.col("_stored")),
+    }
+    staged = materialize(staged.withColumns(as_seen_by_command))
 
-    sound_lines = of_kind(staged, ADD_LINE).where(first_that_applies(_add_line_faults()).isNull())
+    sound_lines = without_faults(of_kind(staged, ADD_LINE), _add_line_faults())
     first_lines = sound_lines.groupBy("order_id").agg(F.min("command_id").alias("_first_line"))
     has_lines = (F.col("_order.line_count") > 0) | (F.col("command_id") > F.col("_first_line"))
     staged = _closed_after_submission(lookup(staged, first_lines, "order_id"), has_lines)
@@ -174,7 +168,12 @@ def submission_events(applied: DataFrame, headers: DataFrame, lines: DataFrame)
     return submissions.join(summarize_orders(headers, lines), "order_id").select(
         derived_event_id(F.lit(ORDER_SUBMITTED), F.col("order_id"), F.col("command_id")).alias("event_id"),
         F.lit(ORDER_SUBMITTED).alias("event_type"),
-        *("command_id", "order_id", "occurred_at", "customer_id", "currency", "total"),
+        "command_id",
+        "order_id",
+        "occurred_at",
+        "customer_id",
+        "currency",
+        "total",
     )
 
 
@@ -203,6 +202,19 @@ def with_final_versions(headers: DataFrame, outcomes: DataFrame) -> DataFrame:
     return updated.drop("_final")
 
 
+def _stored_and_created_orders(commands: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored orders, and an empty draft for each absent order's first sound Create, whose id is ``created_by``."""
+    creations = without_faults(of_kind(commands, CREATE), _creation_faults()).select(
+        "order_id",
+        F.col("command_id").alias("created_by"),
+        money.currency_code(F.col("currency")).alias("currency"),
+        F.col("issued_at").alias("created_at"),
+    )
+    created = first_per_key(creations, ["order_id"], ["created_by"]).join(headers, "order_id", "anti")
+    drafts = created.withColumns({"order_status": F.lit(DRAFT), "line_count": F.lit(0), "is_mixed": F.lit(False)})
+    return summarize_orders(headers, lines).unionByName(drafts, allowMissingColumns=True)
+
+
 def _with_order(commands: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the command's order as the struct ``_order``, which is null if there is none."""
     facts = ["currency", "order_status", "created_at", "line_count", "is_mixed", "created_by"]
@@ -218,7 +230,7 @@ def _with_line(commands: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _closed_after_submission(staged: DataFrame, has_lines: Column) -> DataFrame:
     """Show the order as submitted to all commands after its first sound Submit."""
-    sound = of_kind(staged, SUBMIT).where(first_that_applies(_submit_faults(has_lines)).isNull())
+    sound = without_faults(of_kind(staged, SUBMIT), _submit_faults(has_lines))
     submissions = sound.groupBy("order_id").agg(F.min("command_id").alias("_submitted_by"))
     status = F.when(F.col("command_id") > F.col("_submitted_by"), SUBMITTED).otherwise(F.col("_order.order_status"))
     closed = F.col("_order").withField("order_status", status)

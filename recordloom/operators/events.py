@@ -43,7 +43,10 @@ def public_events(events: DataFrame) -> DataFrame:
     return due.select(
         "event_id",
         F.concat("event_type", F.lit(f".{PUBLIC_VERSION}")).alias("event_name"),
-        *("order_id", "customer_id", "total.amount", "total.currency"),
+        "order_id",
+        "customer_id",
+        "total.amount",
+        "total.currency",
         round_trip_text(F.col("occurred_at")).alias("occurred_utc"),
     )
 

@@ -82,7 +82,11 @@ def judge_actions(actions: DataFrame, packages: DataFrame) -> DataFrame:
         merged = settings.with_violations(merged, name, settings.SETTINGS_SCHEMA, f"{name}_violations")
     tried = materialize(
         merged.select(
-            *("action_id", *RELEASE, "kind", "target_revision", "fresh"),
+            "action_id",
+            *RELEASE,
+            "kind",
+            "target_revision",
+            "fresh",
             F.when(F.col("reuse_values"), settings.own_layers()).alias("own_layers"),
             *(_fault(name).alias(f"{name}_fault") for name in ("fresh", "reused")),
         )
@@ -92,7 +96,10 @@ def judge_actions(actions: DataFrame, packages: DataFrame) -> DataFrame:
     first_successes = sound.groupBy(*RELEASE).agg(F.min("action_id").alias("first_success"))
     inherits = settings.deploys() & F.col("own_layers").isNotNull() & (F.col("action_id") > F.col("first_success"))
     planned = lookup(tried, first_successes, RELEASE).select(
-        *("action_id", *RELEASE, "kind", "target_revision"),
+        "action_id",
+        *RELEASE,
+        "kind",
+        "target_revision",
         F.when(inherits, F.col("reused_fault")).otherwise(F.col("fresh_fault")).alias(REJECT_REASON),
         inherits.alias("inherits"),
         F.when(inherits, F.col("own_layers")).otherwise(F.array("fresh")).alias("patches"),
@@ -197,7 +204,9 @@ def lock_dependencies(needs: DataFrame, packages: DataFrame) -> DataFrame:
         }
     )
     return lookup(needs.select("*", question), answers, "question").select(
-        *("action_id", "dep_no", "chart"),
+        "action_id",
+        "dep_no",
+        "chart",
         F.coalesce("locked_version", "best_version").alias("resolved_version"),
         resolution.alias("resolution"),
     )

@@ -95,7 +95,9 @@ def setting_rows(merged: DataFrame) -> DataFrame:
         }
     )
     return typed.select(
-        *("action_id", "pointer", "value_type"),
+        "action_id",
+        "pointer",
+        "value_type",
         F.when(kind.isin("string", "boolean"), value.cast("string")).alias("text_value"),
         number.alias("number_value"),
         "json_value",

@@ -16,6 +16,11 @@ def with_reject_reason(rows: DataFrame, faults: Mapping[str, Column]) -> DataFra
     return rows.withColumn(REJECT_REASON, first_that_applies(faults))
 
 
+def without_faults(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """The rows that have none of the faults."""
+    return rows.where(first_that_applies(faults).isNull())
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     """The rows without a reject reason."""
     return judged.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)

@@ -6,6 +6,7 @@ deep they are. Larger graphs never meet in one task: they are searched by one jo
 
 from collections import deque
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -80,20 +81,20 @@ def _bundle_depths(bundle: pa.Table, graph: Sequence[str], node: str) -> pa.Arra
 
 
 def _search_by_joins(linked: DataFrame, graph: Sequence[str], node: str) -> DataFrame:
-    """Expand one level at a time. Each level is written once, and the folder of all levels is the visited set."""
-    spark = linked.sparkSession
-    identity = [*graph, node]
-    folder = folders.scratch_folder(spark, "levels")
+    """Expand one level at a time. Each level is written once, and the folder of all levels is the visited set.
+
+    A level and its neighbours are tables of known size, so when they are small the graph is scanned but not shuffled.
+    """
+    identity, folder = [*graph, node], folders.scratch_folder(linked.sparkSession, "levels")
     reached = linked.where("_is_start").select(*graph, F.col(node).cast("bigint"))
-    reader = spark.read.schema(StructType([*reached.schema, StructField("depth", IntegerType())]))
+    reader = linked.sparkSession.read.schema(reached.schema)
 
-    depth = 0
-    while True:
-        reached.write.parquet(f"{folder}/depth={depth}")
-        visited = reader.parquet(folder)
-        frontier = visited.where(F.col("depth") == depth)
+    for depth in count():
+        reached.write.parquet(level := f"{folder}/depth={depth}")
+        frontier, visited = reader.parquet(level), reader.parquet(folder)
         if frontier.isEmpty():
-            return linked.drop("_targets", "_is_start").join(visited, identity, "left")
-        neighbours = linked.join(frontier, identity, "semi").select(*graph, F.explode("_targets").alias(node))
-        reached = lookup(neighbours, visited, identity, "anti").distinct()
-        depth += 1
+            depths = visited.withColumn("depth", F.col("depth").cast("int"))
+            return linked.drop("_targets", "_is_start").join(depths, identity, "left")
+        links = linked.join(frontier, identity, "semi").select(*graph, F.explode("_targets").alias(node))
+        neighbours = materialize(links.distinct())
+        reached = neighbours.join(visited.join(neighbours, identity, "semi"), identity, "anti")

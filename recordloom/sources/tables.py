@@ -26,13 +26,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching their names from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan ahead of costly work per row.
 
     A table of many files is spread already and is not shuffled.
     """
     cores = core_count(rows.sparkSession)
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, key)
+    return rows if input_file_count(rows) >= cores else rows.repartition(cores, key)
 
 
 def file_count_for(spark: SparkSession, path: str) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from recordloom.session import core_count
 from recordloom.sources import folders
 from recordloom.sources.outputs import Output
-from recordloom.sources.tables import TARGET_FILE_BYTES, read_table, table_path
+from recordloom.sources.tables import TARGET_FILE_BYTES, input_file_count, read_table, table_path
 
 DEFAULT_BATCHES = 3
 _SMALLEST_FILE_BYTES = 1024 * 1024
@@ -37,7 +37,7 @@ def replay_table(
         raise ValueError(f"a stream has one batch or more, not {batches}")
     spark, source, feed = output.spark, table_path(data_dir, table), f"{output.folder}/feed"
     rows = read_table(spark, data_dir, table).select(*dict.fromkeys([arrival, *columns]))
-    files, cores = len(rows.inputFiles()), core_count(spark)
+    files, cores = input_file_count(rows), core_count(spark)
 
     if in_order or files <= batches or folders.list_names(spark, feed):
         size = folders.size_in_bytes(spark, source)

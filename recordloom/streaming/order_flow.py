@@ -22,8 +22,11 @@ class OrderFlow:
     """Keeps orders, lines, stock, the outbox, sagas and the customers' read model in one output folder.
 
     Each batch of commands runs through all of them and is published in one commit, so no reader ever sees a
-    submitted order without its event, or an order that got no stock and is not cancelled. A batch reads and writes
-    only the orders that it names. Orders that were submitted before the flow began hold no stock in it.
+    submitted order without its event, or an order that got no stock and is not cancelled. A batch writes only the
+    orders that it names and the lines that it changes.
+
+    Orders that were submitted before the flow began hold no stock in it. The others get it in command order, except
+    that in a batch too large for one shard of ``inventory.reserve_orders`` that order holds only within each shard.
     """
 
     def __init__(self, output: Output, headers: DataFrame, lines: DataFrame, products: DataFrame):
