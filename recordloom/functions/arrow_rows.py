@@ -1,8 +1,11 @@
-"""Reading Arrow batches row by row inside a task, for the work that no built-in expresses."""
+"""Arrow batches inside a task, for the work that no built-in expresses."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 
 def python_values(column: pa.Array | pa.ChunkedArray) -> list:
@@ -15,3 +18,20 @@ def python_values(column: pa.Array | pa.ChunkedArray) -> list:
 def python_rows(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> Iterator[tuple]:
     """The named columns as one tuple per row."""
     return zip(*(python_values(batch.column(name)) for name in names))
+
+
+def with_group_column(
+    groups: GroupedData, kept: StructType, added: StructField, compute: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
+    """Run ``compute``, which adds one column, on each group, and keep that and the ``kept`` columns.
+
+    A group is loaded whole, so the caller must have bounded its size.
+    """
+    schema = StructType([*kept, added])
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        # Instants arrive labelled with the session's zone, but are accepted back only when labelled UTC.
+        return compute(group).select(arrow_schema.names).cast(arrow_schema)
+
+    return groups.applyInArrow(apply, schema)

@@ -1,7 +1,8 @@
 WITH submitted AS (
     FROM entity_nodes WHERE entity_type = 'OrderLine' AND is_committed
 ), winners AS (
-    SELECT DISTINCT ON (entity_key) * FROM submitted WHERE entity_key <> 0 ORDER BY graph_id DESC, node_no DESC
+    SELECT * FROM submitted WHERE entity_key <> 0
+    QUALIFY row_number() OVER (PARTITION BY entity_key ORDER BY graph_id DESC, node_no DESC) = 1
 )
 SELECT l.*, w.graph_id IS NOT NULL AS is_deleted
 FROM order_lines l LEFT JOIN winners w ON w.entity_key = l.line_id

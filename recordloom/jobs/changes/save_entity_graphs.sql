@@ -14,7 +14,8 @@ WITH RECURSIVE edges AS (
            OR n.product_id IS NOT NULL AND n.quantity IS NOT NULL
               AND n.unit_amount IS NOT NULL AND n.unit_currency IS NOT NULL)
 ), winners AS (
-    SELECT DISTINCT ON (entity_key) * FROM changes WHERE NOT is_new ORDER BY graph_id DESC, node_no DESC
+    SELECT * FROM changes WHERE NOT is_new
+    QUALIFY row_number() OVER (PARTITION BY entity_key ORDER BY graph_id DESC, node_no DESC) = 1
 )
 SELECT l.line_id, l.line_id AS stored_line_id, l.order_id,
        coalesce(w.product_id, l.product_id) AS product_id, coalesce(w.quantity, l.quantity) AS quantity,

@@ -1,5 +1,5 @@
 WITH RECURSIVE firsts AS (
-    SELECT DISTINCT ON (event_id) * FROM order_events ORDER BY delivery_id
+    SELECT * FROM order_events WHERE delivery_id IN (SELECT min(delivery_id) FROM order_events GROUP BY event_id)
 ), moves(state, event_type, target) AS (
     VALUES ('Pending', 'OrderSubmitted', 'Running'), ('Pending', 'OrderCancelled', 'Failed'),
            ('Running', 'InventoryReserved', 'Completed'), ('Running', 'InventoryReservationFailed', 'Failed'),

@@ -1,3 +1,3 @@
-SELECT DISTINCT ON (event_id) event_id, delivery_id, event_type, order_id, customer_id, occurred_at, payload
+SELECT event_id, delivery_id, event_type, order_id, customer_id, occurred_at, payload
 FROM order_events
-ORDER BY delivery_id
+WHERE delivery_id IN (SELECT min(delivery_id) FROM order_events GROUP BY event_id)

@@ -1,4 +1,6 @@
-WITH firsts AS (SELECT DISTINCT ON (event_id) * FROM order_events ORDER BY delivery_id)
+WITH firsts AS (
+    SELECT * FROM order_events WHERE delivery_id IN (SELECT min(delivery_id) FROM order_events GROUP BY event_id)
+)
 SELECT customer_id,
        coalesce(sum(quantity_delta) FILTER (quantity_delta > 0), 0)::BIGINT AS increments,
        coalesce(-sum(quantity_delta) FILTER (quantity_delta < 0), 0)::BIGINT AS decrements,

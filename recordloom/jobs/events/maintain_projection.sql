@@ -1,4 +1,6 @@
-WITH firsts AS (SELECT DISTINCT ON (event_id) * FROM order_events ORDER BY delivery_id)
+WITH firsts AS (
+    SELECT * FROM order_events WHERE delivery_id IN (SELECT min(delivery_id) FROM order_events GROUP BY event_id)
+)
 SELECT customer_id, coalesce(total.currency, '<missing>') AS currency,
        count(DISTINCT order_id) FILTER (event_type = 'OrderSubmitted') AS submitted_orders,
        coalesce(sum(total.amount) FILTER (event_type = 'OrderSubmitted'), 0)::DECIMAL(38, 2) AS billed,

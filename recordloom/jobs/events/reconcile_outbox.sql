@@ -1,5 +1,5 @@
 WITH firsts AS (
-    SELECT DISTINCT ON (event_id) * FROM order_events ORDER BY delivery_id
+    SELECT * FROM order_events WHERE delivery_id IN (SELECT min(delivery_id) FROM order_events GROUP BY event_id)
 ), compared AS (
     SELECT order_id, order_status, submitted_at, count(event_id) AS event_count, min(occurred_at) AS first_event_at
     FROM order_headers FULL JOIN (FROM firsts WHERE event_type = 'OrderSubmitted') USING (order_id)

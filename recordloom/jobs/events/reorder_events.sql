@@ -1,6 +1,6 @@
 WITH firsts AS (
-    SELECT DISTINCT ON (event_id) *, received_at > occurred_at + INTERVAL 1 HOUR AS too_late
-    FROM order_events ORDER BY delivery_id
+    SELECT *, received_at > occurred_at + INTERVAL 1 HOUR AS too_late
+    FROM order_events WHERE delivery_id IN (SELECT min(delivery_id) FROM order_events GROUP BY event_id)
 )
 SELECT event_id, order_id, occurred_at,
        CASE WHEN NOT too_late

@@ -1,8 +1,8 @@
 WITH firsts AS (
-    SELECT DISTINCT ON (event_id) *,
+    SELECT *,
            CASE event_type WHEN 'OrderCreated' THEN 'Draft' WHEN 'OrderSubmitted' THEN 'Submitted'
                            WHEN 'OrderCancelled' THEN 'Cancelled' END AS status
-    FROM order_events ORDER BY delivery_id
+    FROM order_events WHERE delivery_id IN (SELECT min(delivery_id) FROM order_events GROUP BY event_id)
 )
 SELECT order_id,
        last(status ORDER BY occurred_at, delivery_id) FILTER (status IS NOT NULL) AS order_status,

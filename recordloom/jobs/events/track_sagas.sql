@@ -1,15 +1,15 @@
 WITH firsts AS (
-    SELECT DISTINCT ON (event_id) * FROM order_events ORDER BY delivery_id
+    SELECT * FROM order_events WHERE delivery_id IN (SELECT min(delivery_id) FROM order_events GROUP BY event_id)
 ), starts AS (
     SELECT order_id, min(occurred_at) AS started_at, started_at + INTERVAL 24 HOUR AS deadline
     FROM firsts WHERE event_type = 'OrderSubmitted' GROUP BY order_id
 ), sagas AS (
-    SELECT DISTINCT ON (s.order_id) s.*, r.event_type, r.occurred_at,
+    SELECT s.*, r.event_type, r.occurred_at,
            deadline <= (SELECT max(received_at) FROM order_events) AS is_overdue
     FROM starts s LEFT JOIN firsts r
       ON r.order_id = s.order_id AND r.event_type IN ('InventoryReserved', 'InventoryReservationFailed')
      AND r.occurred_at >= s.started_at AND r.occurred_at < s.deadline
-    ORDER BY r.occurred_at, r.delivery_id
+    QUALIFY row_number() OVER (PARTITION BY s.order_id ORDER BY r.occurred_at, r.delivery_id) = 1
 )
 SELECT order_id, started_at,
        CASE WHEN event_type = 'InventoryReserved' THEN 'completed'

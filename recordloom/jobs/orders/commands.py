@@ -9,7 +9,7 @@ from recordloom.operators.validation import REJECT_REASON, accepted, rejected
 from recordloom.plans.lineage import materialize
 from recordloom.sources.outputs import Output
 from recordloom.sources.tables import read_table, read_tables
-from recordloom.streaming.feeds import DEFAULT_BATCHES, replay_table
+from recordloom.streaming.feeds import replay_table
 from recordloom.streaming.order_flow import OrderFlow
 
 _ORDER_SUMMARY = ["order_id", "customer_id", "currency", "order_status", "submitted_at", "line_count", "total"]
@@ -37,9 +37,7 @@ def process_order_commands(spark: SparkSession, data_dir: str, output_dir: str |
     return orders.summarize_orders(stored["orders"], stored["lines"]).select(*_ORDER_SUMMARY)
 
 
-def run_order_flow(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def run_order_flow(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Stream the commands through orders, outbox, stock, sagas and the read model, and return all resulting orders.
 
     An order that the flow submits but cannot get stock for is cancelled. Run it again with the same ``output_dir``

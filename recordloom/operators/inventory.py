@@ -7,9 +7,9 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField
 
-from recordloom.functions.arrow_rows import python_rows
+from recordloom.functions.arrow_rows import python_rows, with_group_column
 from recordloom.functions.rules import first_that_applies, is_not_true
 from recordloom.operators.events import INVENTORY_FAILED, INVENTORY_RESERVED, derived_event_id
 from recordloom.plans.counters import guarded_counter
@@ -135,19 +135,17 @@ def _serve_from_escrow(contested: DataFrame, shards: int) -> DataFrame:
         .select("product_id", "shard", F.coalesce(F.sum("units").over(earlier_shards), F.lit(0)).alias("promised"))
     )
     funded = lookup(sharded, promised, ["product_id", "shard"]).withColumn("quota", F.col("stock") - F.col("promised"))
-    kept = contested.columns
-
-    def serve_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("priority", "ascending"), ("order_id", "ascending")])
-        left = dict(python_rows(shard, ["product_id", "quota"]))
-        is_served = []
-        for _, order in groupby(python_rows(shard, ["order_id", "product_id", "units"]), key=itemgetter(0)):
-            left_after = {product: left[product] - units for _, product, units in order}
-            if fits := min(left_after.values()) >= 0:
-                left.update(left_after)
-            is_served += [fits] * len(left_after)
-        return shard.select(kept).append_column("is_served", pa.array(is_served, pa.bool_()))
-
-    schema = StructType([*contested.schema, StructField("is_served", BooleanType())])
-    dealt_out = funded.repartitionById(min(shards, shuffle_width(funded.sparkSession)), "shard")
-    return dealt_out.groupBy("shard").applyInArrow(serve_shard, schema)
+    dealt_out = funded.repartitionById(min(shards, shuffle_width(funded.sparkSession)), "shard").groupBy("shard")
+    return with_group_column(dealt_out, contested.schema, StructField("is_served", BooleanType()), _serve_shard)
+
+
+def _serve_shard(shard: pa.Table) -> pa.Table:
+    shard = shard.sort_by([("priority", "ascending"), ("order_id", "ascending")])
+    left = dict(python_rows(shard, ["product_id", "quota"]))
+    is_served = []
+    for _, order in groupby(python_rows(shard, ["order_id", "product_id", "units"]), key=itemgetter(0)):
+        left_after = {product: left[product] - units for _, product, units in order}
+        if fits := min(left_after.values()) >= 0:
+            left.update(left_after)
+        is_served += [fits] * len(left_after)
+    return shard.append_column("is_served", pa.array(is_served, pa.bool_()))

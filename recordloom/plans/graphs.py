@@ -13,8 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField
 
+from recordloom.functions.arrow_rows import with_group_column
 from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
 from recordloom.session import core_count
@@ -48,13 +49,12 @@ def with_depths(nodes: DataFrame, graph: Sequence[str], node: str, targets: str,
 
 
 def _search_in_tasks(linked: DataFrame, graph: Sequence[str], node: str, bundles: int) -> DataFrame:
-    kept = linked.drop("_targets", "_is_start").schema
-
-    def search_bundle(bundle: pa.Table) -> pa.Table:
-        return bundle.select(kept.names).append_column("depth", _bundle_depths(bundle, graph, node))
+    def search(bundle: pa.Table) -> pa.Table:
+        return bundle.append_column("depth", _bundle_depths(bundle, graph, node))
 
     bundled = linked.groupBy(F.pmod(F.xxhash64(*graph), F.lit(bundles)))
-    return bundled.applyInArrow(search_bundle, StructType([*kept, StructField("depth", IntegerType())]))
+    kept = linked.drop("_targets", "_is_start").schema
+    return with_group_column(bundled, kept, StructField("depth", IntegerType()), search)
 
 
 def _bundle_depths(bundle: pa.Table, graph: Sequence[str], node: str) -> pa.Array:

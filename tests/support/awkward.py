@@ -24,6 +24,7 @@ NAMES = [
 CURRENCIES = ["CNY"] * 12 + ["USD", " cny\u3000", "cny", None, "", " \t", "CN", "C1Y", "\u017fEK", "CNY\n", "CNYY"]
 AMOUNTS = [None, *map(Decimal, ("2.345", "2.355", "0", "-0.001", "0.005", "19.99", "5", "99999999999999.9999"))]
 QUANTITIES = [None, 0, -1, 1, 1, 2, 2, 3, 5, 100, 101, INT_MAX]
+STOCK = {1: None, 2: -3, 3: 9, 4: 9, 5: LONG_MAX, 7: 20}
 NUMBER_TEXTS = ["", "0", "-1", "+007", "3", "99", "2147483648", "-2147483648", "1.0", "\u0663", " 3", "3\n", "0" * 30]
 BROKEN_JSON = [
     *(None, "", " ", "null", " null\n", "1", '"x"', "[]", "{}", "{", "{} x", "{}{}", "{}]", '{},"a":1', "{},{}"),
@@ -56,12 +57,12 @@ def tables(seed):
     """The rows of all input tables, by table name."""
     draw = _Draws(seed)
     made = {
-        **_shop(draw),
-        **_school(draw),
-        **_releases(draw),
-        "order_events": _events(draw),
-        "api_requests": _requests(draw),
-        "site_files": _site_files(draw),
+        **_shop(_Draws(seed)),
+        **_school(_Draws(seed)),
+        **_releases(_Draws(seed)),
+        "order_events": _events(_Draws(seed)),
+        "api_requests": _requests(_Draws(seed)),
+        "site_files": _site_files(_Draws(seed)),
         "orders": _feed(draw),
         "documents": [{"doc_id": doc_id, "text": draw.hot("copy", NAMES)} for doc_id in range(-5, 55)],
     }
@@ -94,7 +95,7 @@ def _shop(draw):
             "product_id": product_id,
             "product_name": draw.choice(NAMES),
             "price": Decimal(draw.of("0.00", "5.00", "19.99")),
-            "stock": 150 if product_id == 7 else draw.of(None, -3, 0, 4, 9, 30, 500, 500, LONG_MAX),
+            "stock": STOCK.get(product_id, 500),
             "tag_list": draw.of(None, [], [None], ["old", None, "old"]),
         }
         for product_id in [-1, *range(1, 12), INT_MAX + 1]

@@ -1,9 +1,11 @@
 """The awkward tables reach every rule, so that agreeing on them means something."""
 
+from collections import Counter
+
 import pytest
 
 from recordloom.jobs import equivalent_sql
-from tests.models import MODELS
+from tests.models import MODELS, orders
 from tests.support.results import TABLE_JOBS
 from tests.support.tables import run_sql
 
@@ -35,3 +37,10 @@ def test_every_outcome_occurs(awkward_dir, name):
     sql = equivalent_sql(TABLE_JOBS[name])
     rows = [row.values() for row in run_sql(sql, awkward_dir).to_pylist()] if sql else MODELS[name](awkward_dir)
     assert set(OUTCOMES[name].split()) <= {value for row in rows for value in row if isinstance(value, str)}
+
+
+def test_orders_that_could_each_be_served_compete_for_stock(awkward_dir):
+    stock = orders.stock_levels(awkward_dir)
+    submitted = (order for order in orders.stored_orders(awkward_dir).values() if order.order_status == "Submitted")
+    feasible = [demand for order in submitted if (demand := orders.demand(order.lines)) <= stock]
+    assert not sum(feasible, Counter()) <= stock
