@@ -1,12 +1,12 @@
 """Breadth-first search over a table that holds many graphs of very different sizes.
 
 Graphs that are measured to be small are searched inside tasks, many at a time, at the cost of one shuffle however
-deep they are. Larger graphs never meet in one task: they are searched by one join per level.
+deep they are. Larger graphs never meet in one task: they are searched by one join per level, until what is
+left of them is small.
 """
 
 from collections import deque
 from collections.abc import Sequence
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from recordloom.sources import folders
 MAX_LOCAL_GRAPH_SETTING = "spark.recordloom.maxLocalGraphSize"
 DEFAULT_MAX_LOCAL_GRAPH = 250_000
 
+_FIRST_LEVELS = 4
+
 
 def with_depths(nodes: DataFrame, graph: Sequence[str], node: str, targets: str, is_start: str) -> DataFrame:
     """Add ``depth``: the least number of links from a start node of the same graph, or null if there is no path.
@@ -31,12 +33,14 @@ def with_depths(nodes: DataFrame, graph: Sequence[str], node: str, targets: str,
     ``node`` is an integer that is unique within a graph, and ``targets`` an array of the nodes that it links to.
     Null and dangling links lead nowhere. The columns ``targets`` and ``is_start`` are dropped from the result.
     """
-    spark = nodes.sparkSession
-    limit = int(spark.conf.get(MAX_LOCAL_GRAPH_SETTING, str(DEFAULT_MAX_LOCAL_GRAPH)))
     links = F.coalesce(F.array_except(targets, F.array(F.lit(None))), F.array()).cast("array<bigint>")
     linked = nodes.withColumns({"_targets": links, "_is_start": F.coalesce(is_start, F.lit(False))})
-    linked = linked.drop(targets, is_start)
+    return _search(linked.drop(targets, is_start), graph, node, _FIRST_LEVELS)
+
 
+def _search(linked: DataFrame, graph: Sequence[str], node: str, levels: int) -> DataFrame:
+    spark = linked.sparkSession
+    limit = int(spark.conf.get(MAX_LOCAL_GRAPH_SETTING, str(DEFAULT_MAX_LOCAL_GRAPH)))
     sizes = linked.groupBy(*graph).agg(F.sum(F.size("_targets") + 1).alias("size"))
     total, largest = (size or 0 for size in sizes.agg(F.sum("size"), F.max("size")).first())
     bundles = max(2 * core_count(spark), total // DEFAULT_MAX_LOCAL_GRAPH)
@@ -45,7 +49,8 @@ def with_depths(nodes: DataFrame, graph: Sequence[str], node: str, targets: str,
 
     large = materialize(sizes.where(F.col("size") > limit).select(*graph))
     small_depths = _search_in_tasks(lookup(linked, large, graph, "anti"), graph, node, bundles)
-    return small_depths.unionByName(_search_by_joins(materialize(lookup(linked, large, graph, "semi")), graph, node))
+    large_depths = _search_by_joins(materialize(lookup(linked, large, graph, "semi")), graph, node, levels)
+    return small_depths.unionByName(large_depths)
 
 
 def _search_in_tasks(linked: DataFrame, graph: Sequence[str], node: str, bundles: int) -> DataFrame:
@@ -80,21 +85,33 @@ def _bundle_depths(bundle: pa.Table, graph: Sequence[str], node: str) -> pa.Arra
     return pa.array(depths, pa.int32())
 
 
-def _search_by_joins(linked: DataFrame, graph: Sequence[str], node: str) -> DataFrame:
-    """Expand one level at a time. Each level is written once, and the folder of all levels is the visited set.
+def _search_by_joins(linked: DataFrame, graph: Sequence[str], node: str, levels: int) -> DataFrame:
+    """Expand ``levels`` levels, then search the unvisited rest afresh from the last of them.
 
     A level and its neighbours are tables of known size, so when they are small the graph is scanned but not shuffled.
     """
     identity, folder = [*graph, node], folders.scratch_folder(linked.sparkSession, "levels")
-    reached = linked.where("_is_start").select(*graph, F.col(node).cast("bigint"))
-    reader = linked.sparkSession.read.schema(reached.schema)
+    starts = linked.where("_is_start").select(*graph, F.col(node).cast("bigint"))
+    reader = linked.sparkSession.read.schema(starts.schema)
 
-    for depth in count():
-        reached.write.parquet(level := f"{folder}/depth={depth}")
-        frontier, visited = reader.parquet(level), reader.parquet(folder)
-        if frontier.isEmpty():
-            depths = visited.withColumn("depth", F.col("depth").cast("int"))
-            return linked.drop("_targets", "_is_start").join(depths, identity, "left")
+    def record(depth: int, reached: DataFrame) -> DataFrame:
+        reached.write.parquet(f"{folder}/depth={depth}")
+        return reader.parquet(f"{folder}/depth={depth}")
+
+    def with_known_depths() -> DataFrame:
+        return linked.join(reader.parquet(folder), identity, "left").withColumn("depth", F.col("depth").cast("int"))
+
+    frontier = record(0, starts)
+    for depth in range(1, levels + 1):
         links = linked.join(frontier, identity, "semi").select(*graph, F.explode("_targets").alias(node))
         neighbours = materialize(links.distinct())
-        reached = neighbours.join(visited.join(neighbours, identity, "semi"), identity, "anti")
+        visited = reader.parquet(folder).join(neighbours, identity, "semi")
+        frontier = record(depth, neighbours.join(visited, identity, "anti"))
+        if frontier.isEmpty():
+            return with_known_depths().drop("_targets", "_is_start")
+
+    is_done = F.coalesce(F.col("depth") < levels, F.lit(False))
+    searched = materialize(with_known_depths())
+    rest = searched.where(~is_done).withColumn("_is_start", F.col("depth").isNotNull()).drop("depth")
+    deeper = _search(rest, graph, node, 2 * levels).withColumn("depth", F.col("depth") + levels)
+    return searched.where(is_done).drop("_targets", "_is_start").unionByName(deeper)

@@ -130,10 +130,12 @@ def test_search_takes_the_shortest_way_and_survives_cycles(spark, local_limit):
     assert_same_rows(tuples(depths), [(*node[:2], depth) for node, depth in zip(nodes, [0, 1, 2, 2, None, None, 0])])
 
 
-def test_search_has_no_depth_limit(spark):
-    chain = spark.range(20_000).select(F.lit(1).alias("g"), "id", F.array(F.col("id") + 1).alias("to"))
-    depths = with_depths(chain.withColumn("root", F.col("id") == 0), ["g"], "id", "to", "root")
-    assert depths.where(F.col("depth") == F.col("id")).count() == 20_000
+@pytest.mark.parametrize(("length", "local_limit"), [(20_000, "250000"), (20, "30")])
+def test_search_has_no_depth_limit(spark, length, local_limit):
+    chain = spark.range(length).selectExpr("1 AS g", "id", "array(id + 1, id - 1) AS to", "id = 0 AS root")
+    with temporary_settings(spark, {MAX_LOCAL_GRAPH_SETTING: local_limit}):
+        depths = with_depths(chain, ["g"], "id", "to", "root")
+    assert_same_rows(tuples(depths), [(1, depth, depth) for depth in range(length)])
 
 
 def test_values_are_folded_from_the_root_down():
