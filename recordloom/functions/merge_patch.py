@@ -1,11 +1,12 @@
 """JSON merge patches (RFC 7396) over arrays of documents.
 
-Documents nest to any depth and Spark's expressions cannot recurse, so these run in Python, batch by batch. They
+Documents nest deeply and Spark's expressions cannot recurse, so these run in Python, batch by batch. They
 work on one row at a time and need no shuffle.
 """
 
 import json
 import math
+import sys
 from collections.abc import Iterator, Sequence
 from functools import cache, reduce
 
@@ -13,6 +14,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
+# Deeper documents count as malformed, as RFC 8259 allows. Neither Python's stack nor Spark's parser goes much further.
+MAX_DEPTH = 900
+
 _LEAF = StructType().add("pointer", StringType()).add("json_value", StringType()).add("layer_no", IntegerType())
 _ARROW_LEAF = pa.struct([("pointer", pa.string()), ("json_value", pa.string()), ("layer_no", pa.int32())])
 _spell = json.JSONEncoder(sort_keys=True, separators=(",", ":")).encode
@@ -78,20 +82,34 @@ def _leaves(merged: dict, patches: Sequence[object], pointer: str) -> Iterator[t
 
 def _parsed(layers: pa.Array) -> Iterator[list[dict] | None]:
     """Each row's patches, or None unless all are objects. A text that many rows share is parsed once per batch."""
-    decoder = json.JSONDecoder(object_pairs_hook=_unique_members, parse_float=_fraction, parse_constant=_not_json)
+    hooks = {"parse_int": _integer, "parse_float": _fraction, "parse_constant": _not_json}
+    decoder = json.JSONDecoder(object_pairs_hook=_unique_members, **hooks)
 
     @cache
     def parse(text: str | None) -> object:
+        if text is None:
+            return {}
         try:
-            return {} if text is None else decoder.decode(text)
+            document = decoder.decode(text)
         except (ValueError, RecursionError):
             return None
+        return None if len(text) > 2 * MAX_DEPTH and _is_too_deep(document) else document
 
     for texts in layers.to_pylist():
         stack = [None] if texts is None else list(map(parse, texts))
         yield stack if all(isinstance(patch, dict) for patch in stack) else None
 
 
+def _is_too_deep(document: object) -> bool:
+    level = [document]
+    for _ in range(MAX_DEPTH):
+        containers = (value for value in level if isinstance(value, dict | list))
+        level = [item for value in containers for item in (value.values() if isinstance(value, dict) else value)]
+        if not level:
+            return False
+    return True
+
+
 def _unique_members(pairs: list[tuple[str, object]]) -> dict:
     unique = dict(pairs)
     if len(unique) < len(pairs):
@@ -99,6 +117,10 @@ def _unique_members(pairs: list[tuple[str, object]]) -> dict:
     return unique
 
 
+def _integer(text: str) -> int | float:
+    return int(text) if len(text) <= sys.float_info.max_10_exp else _fraction(text)
+
+
 def _fraction(text: str) -> int | float:
     """Read 4.0 as 4, so that equal numbers have one spelling, and keep overflowing numbers spellable."""
     number = float(text)

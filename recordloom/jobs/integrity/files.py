@@ -61,7 +61,9 @@ def content_address(
         {"address": digests.content_address(F.col("body"), domain), "size_bytes": F.octet_length("body").cast("bigint")}
     )
     store = Output(spark, output_dir)
-    unseen = lookup(files, store.read_all("contents").select("address"), "address", "anti") if store.commits else files
+    unseen = files
+    if store.holding("contents"):
+        unseen = lookup(files, store.read_all("contents").select("address"), "address", "anti")
     first_snapshot = F.min("snapshot_no").alias("first_snapshot_no")
     contents = unseen.groupBy("address", "body").agg(first_snapshot)
     paths = store.publish({"contents": contents, "paths": files.drop("body")})["paths"]

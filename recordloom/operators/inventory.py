@@ -7,16 +7,16 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from recordloom.functions.arrow_rows import python_rows, with_group_column
+from recordloom.functions.arrow_rows import python_rows
 from recordloom.functions.rules import first_that_applies, is_not_true
 from recordloom.operators.events import INVENTORY_FAILED, INVENTORY_RESERVED, derived_event_id
+from recordloom.plans.bundles import bundle_number, map_bundles
 from recordloom.plans.counters import guarded_counter
 from recordloom.plans.joins import flag_existing, lookup
 from recordloom.plans.lineage import materialize
 from recordloom.plans.slices import Order
-from recordloom.session import shuffle_width
 
 RESERVED = "reserved"
 LINES_PER_SHARD = 100_000
@@ -127,7 +127,7 @@ def _failed_orders(demand: DataFrame, lines_per_shard: int) -> DataFrame:
 
 
 def _serve_from_escrow(contested: DataFrame, shards: int) -> DataFrame:
-    sharded = contested.withColumn("shard", F.pmod(F.xxhash64("order_id"), F.lit(shards)).cast("int"))
+    sharded = contested.withColumn("shard", bundle_number(["order_id"], shards))
     earlier_shards = Window.partitionBy("product_id").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     promised = (
         sharded.groupBy("product_id", "shard")
@@ -135,8 +135,8 @@ def _serve_from_escrow(contested: DataFrame, shards: int) -> DataFrame:
         .select("product_id", "shard", F.coalesce(F.sum("units").over(earlier_shards), F.lit(0)).alias("promised"))
     )
     funded = lookup(sharded, promised, ["product_id", "shard"]).withColumn("quota", F.col("stock") - F.col("promised"))
-    dealt_out = funded.repartitionById(min(shards, shuffle_width(funded.sparkSession)), "shard").groupBy("shard")
-    return with_group_column(dealt_out, contested.schema, StructField("is_served", BooleanType()), _serve_shard)
+    schema = StructType([*contested.schema, StructField("is_served", BooleanType())])
+    return map_bundles(funded, ["order_id"], shards, _serve_shard, schema)
 
 
 def _serve_shard(shard: pa.Table) -> pa.Table:

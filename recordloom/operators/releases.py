@@ -12,7 +12,7 @@ from recordloom.functions.rules import first_that_applies, is_not_true
 from recordloom.functions.text import null_if_empty, replace
 from recordloom.functions.versions import range_bounds, release_number
 from recordloom.operators import settings
-from recordloom.operators.validation import REJECT_REASON, accepted, rejected
+from recordloom.operators.validation import REJECT_REASON, accepted, rejected, with_reject_reason
 from recordloom.plans.chains import fold_from_roots
 from recordloom.plans.counters import guarded_counter
 from recordloom.plans.joins import lookup
@@ -23,6 +23,8 @@ RELEASE = ["namespace_name", "release_name"]
 ROLLBACK = "rollback"
 NAME_LENGTH = 63
 
+_ACTION = ["action_id", *RELEASE, "kind", "target_revision"]
+
 
 def number_revisions(actions: DataFrame) -> DataFrame:
     """Give deployments, and rollbacks whose target exists by then, their release's next ``revision``; others null."""
@@ -48,7 +50,7 @@ def mark_current(revisions: DataFrame) -> DataFrame:
 
 def revision_history(actions: DataFrame) -> DataFrame:
     """Every revision with the deployment whose content it has, and the number of rollbacks that lead there."""
-    needed = actions.select("action_id", *RELEASE, "kind", "target_revision", "chart", "chart_version")
+    needed = actions.select(*_ACTION, "chart", "chart_version")
     rolls_back = F.col("kind") == ROLLBACK
     source = F.struct(
         F.col("action_id").alias("source_action_id"), rolls_back.cast("int").alias("hops"), "chart", "chart_version"
@@ -71,41 +73,20 @@ def judge_actions(actions: DataFrame, packages: DataFrame) -> DataFrame:
     judges every field by itself and each of its objects is required, so patches that keep one valid document valid
     keep any valid document valid. That lets all actions be judged in parallel, before any values are inherited.
     """
-    is_deployable = settings.deploys() & F.col("package_id").isNotNull()
-    stand_in = F.lit(json.dumps(settings.smallest_valid(settings.SETTINGS_SCHEMA)))
-    fresh_layers = F.when(is_deployable, settings.layers_over(F.col("default_values")))
-    reused_layers = F.when(is_deployable & F.col("reuse_values"), settings.layers_over(stand_in))
-    merged = settings.with_packages(actions, packages).withColumns(
-        {"fresh": merged_document(fresh_layers), "reused": merged_document(reused_layers)}
-    )
-    for name in ("fresh", "reused"):
-        merged = settings.with_violations(merged, name, settings.SETTINGS_SCHEMA, f"{name}_violations")
-    tried = materialize(
-        merged.select(
-            "action_id",
-            *RELEASE,
-            "kind",
-            "target_revision",
-            "fresh",
-            F.when(F.col("reuse_values"), settings.own_layers()).alias("own_layers"),
-            *(_fault(name).alias(f"{name}_fault") for name in ("fresh", "reused")),
-        )
-    )
-
+    tried = materialize(_try_on_both_bases(actions, packages))
     sound = tried.where(settings.deploys() & F.col("fresh_fault").isNull())
     first_successes = sound.groupBy(*RELEASE).agg(F.min("action_id").alias("first_success"))
+
     inherits = settings.deploys() & F.col("own_layers").isNotNull() & (F.col("action_id") > F.col("first_success"))
-    planned = lookup(tried, first_successes, RELEASE).select(
-        "action_id",
-        *RELEASE,
-        "kind",
-        "target_revision",
-        F.when(inherits, F.col("reused_fault")).otherwise(F.col("fresh_fault")).alias(REJECT_REASON),
-        inherits.alias("inherits"),
-        F.when(inherits, F.col("own_layers")).otherwise(F.array("fresh")).alias("patches"),
+    planned = materialize(
+        lookup(tried, first_successes, RELEASE).select(
+            *_ACTION,
+            F.when(inherits, F.col("reused_fault")).otherwise(F.col("fresh_fault")).alias(REJECT_REASON),
+            inherits.alias("inherits"),
+            F.when(inherits, F.col("own_layers")).otherwise(F.array("fresh")).alias("patches"),
+        )
     )
-    numbered = number_revisions(accepted(planned))
-    numbered = numbered.withColumn(REJECT_REASON, F.when(F.col("revision").isNull(), "unknown_revision"))
+    numbered = with_reject_reason(number_revisions(accepted(planned)), {"unknown_revision": F.col("revision").isNull()})
     return numbered.unionByName(rejected(planned), allowMissingColumns=True)
 
 
@@ -212,6 +193,21 @@ def lock_dependencies(needs: DataFrame, packages: DataFrame) -> DataFrame:
     )
 
 
+def _try_on_both_bases(actions: DataFrame, packages: DataFrame) -> DataFrame:
+    """Merge each action onto its package's defaults (``fresh``) and, if it would reuse values, onto valid ones."""
+    is_deployable = settings.deploys() & F.col("package_id").isNotNull()
+    stand_in = F.lit(json.dumps(settings.smallest_valid(settings.SETTINGS_SCHEMA)))
+    documents = {
+        "fresh": merged_document(F.when(is_deployable, settings.layers_over(F.col("default_values")))),
+        "reused": merged_document(F.when(is_deployable & F.col("reuse_values"), settings.layers_over(stand_in))),
+    }
+    merged = settings.with_packages(actions, packages).withColumns(documents)
+    for name in documents:
+        merged = settings.with_violations(merged, name, settings.SETTINGS_SCHEMA, f"{name}_violations")
+    own_layers = F.when(F.col("reuse_values"), settings.own_layers()).alias("own_layers")
+    return merged.select(*_ACTION, "fresh", own_layers, *(_fault(name).alias(f"{name}_fault") for name in documents))
+
+
 def _fault(document: str) -> Column:
     """Why an action fails if ``document`` is its merged values. Rollbacks are judged when they are numbered."""
     return first_that_applies(

@@ -83,7 +83,7 @@ def setting_rows(merged: DataFrame) -> DataFrame:
     """One typed row per leaf, with the column whose document supplied it."""
     leaves = merged.select("action_id", "layer_count", F.inline("leaves"))
     value, kind, layer = F.col("value"), F.col("value_type"), F.col("layer_no")
-    parsed = leaves.withColumn("value", F.parse_json("json_value"))
+    parsed = leaves.withColumn("value", F.try_parse_json("json_value"))
     typed = parsed.withColumn("value_type", strict_json.json_type(value))
     number = F.when(kind == "number", value.cast("double")).when(kind == "array", F.json_array_length("json_value"))
     source = first_that_applies(

@@ -13,9 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from recordloom.functions.arrow_rows import with_group_column
+from recordloom.plans.bundles import map_bundles
 from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
 from recordloom.session import core_count
@@ -43,7 +43,7 @@ def _search(linked: DataFrame, graph: Sequence[str], node: str, levels: int) ->
     limit = int(spark.conf.get(MAX_LOCAL_GRAPH_SETTING, str(DEFAULT_MAX_LOCAL_GRAPH)))
     sizes = linked.groupBy(*graph).agg(F.sum(F.size("_targets") + 1).alias("size"))
     total, largest = (size or 0 for size in sizes.agg(F.sum("size"), F.max("size")).first())
-    bundles = max(2 * core_count(spark), total // DEFAULT_MAX_LOCAL_GRAPH)
+    bundles = max(core_count(spark), total // DEFAULT_MAX_LOCAL_GRAPH)
     if largest <= limit:
         return _search_in_tasks(linked, graph, node, bundles)
 
@@ -57,9 +57,8 @@ def _search_in_tasks(linked: DataFrame, graph: Sequence[str], node: str, bundles
     def search(bundle: pa.Table) -> pa.Table:
         return bundle.append_column("depth", _bundle_depths(bundle, graph, node))
 
-    bundled = linked.groupBy(F.pmod(F.xxhash64(*graph), F.lit(bundles)))
-    kept = linked.drop("_targets", "_is_start").schema
-    return with_group_column(bundled, kept, StructField("depth", IntegerType()), search)
+    schema = StructType([*linked.drop("_targets", "_is_start").schema, StructField("depth", IntegerType())])
+    return map_bundles(linked, graph, bundles, search, schema)
 
 
 def _bundle_depths(bundle: pa.Table, graph: Sequence[str], node: str) -> pa.Array:

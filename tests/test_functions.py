@@ -3,6 +3,7 @@
 import hashlib
 import hmac
 import json
+import math
 import re
 import sys
 from decimal import Decimal
@@ -181,3 +182,12 @@ def test_squashed_patches_have_the_effect_of_all_patches(stacks):
 def test_equal_settings_are_spelled_alike():
     stacks = [['{"b": 4.0, "a": "\\u00e9"}'], ['{"a": "\xe9", "c": 1}', None, '{"c": null, "b": 0.4e1}']]
     assert len(set(evaluate(merge_patch.merged_document, stacks, "array<string>"))) == 1
+
+
+def test_extreme_settings_documents_never_fail_the_job():
+    deep, too_deep = ('{"a":' * depth + "1" + "}" * depth for depth in (merge_patch.MAX_DEPTH - 1, 5000))
+    huge_numbers = '{"a":1e999,"b":-' + "9" * 2000 + "}"
+    stacks = [[deep, deep], [too_deep], [huge_numbers]]
+    merged = evaluate(merge_patch.merged_document, stacks, "array<string>")
+    assert merged[:2] == [deep, None] and json.loads(merged[2], parse_int=float) == {"a": math.inf, "b": -math.inf}
+    assert evaluate(lambda layers: F.size(merge_patch.merged_leaves(layers)), stacks, "array<string>") == [1, None, 2]
