@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from recordloom.functions.rules import first_that_applies, let
-from recordloom.functions.text import ascii_lower, null_if_empty, replace, replace_matches, trim
+from recordloom.functions.text import null_if_empty, replace, replace_matches, trim
 
 PAGE_SUFFIX = ".md"
 
@@ -27,6 +27,7 @@ FORMULA = r"(?s)(^|[^\\])\$\$(.*?)\$\$|(^|[^\\])\$([^\n$]+?)\$"
 # One Chinese character, or a run of other letters and numbers.
 TERM = r"[\u4e00-\u9fff]|[\p{L}\p{N}&&[^\u4e00-\u9fff]]+"
 
+_BEFORE_FENCE = r"\n(?=[ \t]*+(?:```|~~~))"
 _ESCAPE = "\x1a"
 _ESCAPED_ESCAPE = (_ESCAPE, f"{_ESCAPE}e")
 _MASKS = [("`", f"{_ESCAPE}t"), ("$", f"{_ESCAPE}d"), ("\n", f"{_ESCAPE}n"), ("]", f"{_ESCAPE}b")]
@@ -104,31 +105,35 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TERM), 0)
 
 
-def fold_term(term: Column) -> Column:
-    """A term as it is indexed. Most have no capital, and the test is much cheaper than the translation."""
-    return F.when(term.rlike("[A-Z]"), ascii_lower(term)).otherwise(term)
-
-
 def _tag_openers(text: Column) -> Column:
     """Escape the text, and tag each line that could open a block with the longest fence that would close it.
 
     A pattern that had to find this out would scan to the end of the page for every fence that is never closed,
-    which takes minutes on a long page with CRLF line ends. From a tag, it always succeeds.
+    which takes minutes on a long page with CRLF line ends. From a tag, it always succeeds. The text is cut only
+    before lines that start like a fence, so all other lines cost nothing.
     """
 
-    def tag_lines(lines: Column) -> Column:
-        def last_use(fence: Column) -> Column:
-            line_no = F.size(lines) - F.array_position(F.reverse(lines), fence)
-            return F.struct(fence.alias("fence"), line_no.alias("line_no"))
+    def tag_pieces(pieces: Column) -> Column:
+        first_lines = F.transform(pieces, lambda piece: F.substring_index(piece, "\n", 1))
+        return let(let(first_lines, _last_uses), lambda closers: F.transform(pieces, partial(_tagged, closers)))
+
+    return F.array_join(let(F.split(replace(text, _ESCAPED_ESCAPE), _BEFORE_FENCE), tag_pieces), "\n")
+
+
+def _last_uses(lines: Column) -> Column:
+    """Each distinct line that is only a fence, with the position at which it stands for the last time."""
+
+    def last_use(fence: Column) -> Column:
+        position = F.size(lines) - F.array_position(F.reverse(lines), fence)
+        return F.struct(fence.alias("fence"), position.alias("position"))
 
-        def tagged(closers: Column, line: Column, line_no: Column) -> Column:
-            usable = F.filter(closers, lambda last: (last["line_no"] > line_no + 1) & line.startswith(last["fence"]))
-            return F.concat_ws("", F.concat(F.lit(f"{_ESCAPE}<"), F.array_max(usable)["fence"], F.lit(">")), line)
+    return F.transform(F.array_distinct(F.filter(lines, lambda line: line.rlike(FENCE))), last_use)
 
-        fences = F.array_distinct(F.filter(lines, lambda line: line.rlike(FENCE)))
-        return let(F.transform(fences, last_use), lambda closers: F.transform(lines, partial(tagged, closers)))
 
-    return F.array_join(let(F.split(replace(text, _ESCAPED_ESCAPE), "\n"), tag_lines), "\n")
+def _tagged(closers: Column, piece: Column, position: Column) -> Column:
+    earliest_closer = position + F.when(piece.contains("\n"), 1).otherwise(2)
+    usable = F.filter(closers, lambda last: piece.startswith(last["fence"]) & (last["position"] >= earliest_closer))
+    return F.concat_ws("", F.concat(F.lit(f"{_ESCAPE}<"), F.array_max(usable)["fence"], F.lit(">")), piece)
 
 
 def _untagged(block: Column) -> Column:

@@ -4,6 +4,8 @@
 types. These expressions accept exactly one RFC 8259 value and never coerce.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,17 +14,21 @@ from recordloom.functions.text import replace_matches
 
 _STRING_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?'
 _SERIAL_DIGITS = 10
+_END_MARK = uuid.uuid4().hex
 
 
 def parse_strict(text: Column) -> Column:
     """Text as a variant; null unless it is exactly one JSON value in which no object repeats a key.
 
-    Spark's parser stops after the first value and ignores the rest. Only a single value can stand both as an
-    element of an array and as a member of an object, so the text is parsed in both places.
+    Spark's parser stops after the first value and ignores the rest. So the text is parsed inside an array that ends
+    in a random mark, which becomes the second element only if the text is a single value.
     """
-    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"":'), text, F.lit("}")))
-    return F.when(as_member.isNotNull(), F.get(as_element.try_cast("array<variant>"), 0))
+
+    def first_if_marked(pair: Column) -> Column:
+        is_marked = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(is_marked, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), first_if_marked)
 
 
 def parse_numbered(text: Column) -> Column:
@@ -57,6 +63,9 @@ def members(value: Column) -> Column:
 
 def member(value: Column, *path: str) -> Column:
     """The value below a path of exact keys; null if it is absent."""
+    if all(key.isidentifier() for key in path):
+        return F.try_variant_get(value, ".".join(["$", *path]), "variant")
+    # Spark's paths cannot spell every key. A map takes any, but copies all members.
     for key in path:
         value = F.try_element_at(members(value), F.lit(key))
     return value

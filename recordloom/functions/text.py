@@ -44,9 +44,15 @@ def replace(text: Column, *replacements: tuple[str, str]) -> Column:
     return text
 
 
+def is_ascii(text: Column) -> Column:
+    """Whether every character takes one byte, for which Spark's case functions are fast and know no locale."""
+    return F.octet_length(text) == F.length(text)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else, so that the Kelvin sign does not become a k."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii(text), F.lower(text)).otherwise(translated)
 
 
 def ascii_upper(text: Column) -> Column:
@@ -98,7 +104,7 @@ def canonical_text(text: Column) -> Column:
     Spark has no normalization function, so text that is not pure ASCII takes a turn through Python.
     """
     plain = replace(without_byte_order_mark(text), ("\r\n", "\n"), ("\r", "\n"))
-    return F.coalesce(_compose(F.when(F.octet_length(text) != F.length(text), plain)), plain)
+    return F.coalesce(_compose(F.when(~is_ascii(text), plain)), plain)
 
 
 @F.arrow_udf(StringType())

@@ -1,6 +1,6 @@
 """The event log, analysed as a table."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,5 +85,19 @@ def reconcile_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.reconcile_submissions(read_table(spark, data_dir, "order_headers"), first)
 
 
+def outbox_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour how many public events entered and left the outbox, and how many were still waiting."""
+    first = _events(spark, data_dir, "event_type", "received_at", "published_at")
+    return events.outbox_backlog(first, timedelta(hours=1))
+
+
+def audit_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every delivery that an idempotent consumer drops, with its delay and the fields in which it differs.
+
+    A changed field means that a producer reused an event id, and that consumers have silently ignored the change.
+    """
+    return events.audit_redeliveries(read_table(spark, data_dir, "order_events"), events.EVENT_FIELDS)
+
+
 def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return events.first_deliveries(read_table(spark, data_dir, "order_events"), *columns)

@@ -25,6 +25,17 @@ def manifest_of_folder(spark: SparkSession, root: str, output_dir: str | None =
     return Output(spark, output_dir).publish({"manifest": manifest})["manifest"].drop("algorithm")
 
 
+def verify_folder(spark: SparkSession, root: str, manifest_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check the files below ``root`` against the manifest that ``manifest_of_folder`` published in ``manifest_dir``.
+
+    Publishes and returns the ``report`` of the files that are changed, missing or unexpected.
+    """
+    by_path = F.concat_ws("/", "site", "snapshot_no", "file_path").alias("path"), "sha256"
+    trusted, found = Output(spark, manifest_dir).read("manifest"), sites.digest_sites(spark, root)
+    verdicts = integrity.verify_manifest(trusted.select(*by_path), found.select(*by_path), ["path"])
+    return Output(spark, output_dir).publish({"report": verdicts.where(F.col("verdict") != "ok")})["report"]
+
+
 def verify_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trusted: int = 1, delivered: int = 2
 ) -> DataFrame:

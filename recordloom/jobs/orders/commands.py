@@ -105,6 +105,13 @@ def apply_versioned(spark: SparkSession, data_dir: str, output_dir: str | None =
     return outcomes.drop("expected_version")
 
 
+def retry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each update that lost a version conflict whether a retry would succeed, or which rule now forbids it."""
+    commands, headers, lines = read_tables(spark, data_dir, "order_commands", "order_headers", "order_lines")
+    outcomes = model.judge_versions(commands.where(F.col("kind") != model.CREATE).distinct(), headers)
+    return model.judge_retries(outcomes, headers, lines).select("command_id", "order_id", "kind", REJECT_REASON)
+
+
 def _commands(spark: SparkSession, data_dir: str, kind: str, *fields: str) -> DataFrame:
     """The commands of one kind. A retry repeats a whole row, and counts once."""
     commands = model.of_kind(read_table(spark, data_dir, "order_commands"), kind)

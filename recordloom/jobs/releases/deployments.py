@@ -17,8 +17,7 @@ def deploy_releases(spark: SparkSession, data_dir: str, output_dir: str | None =
     The ``history`` with each revision's values and their checksum, the ``current`` revisions and the ``quarantine``
     of failed actions are published together.
     """
-    actions, packages = read_tables(spark, data_dir, "release_actions", "chart_versions")
-    judged = materialize(releases.judge_actions(spread(actions, "action_id"), packages))
+    judged = _judged_actions(spark, data_dir)
     failed = rejected(judged).select("action_id", *releases.RELEASE, "kind", REJECT_REASON)
     with Output(spark, output_dir).commit() as draft:
         history = draft.write("history", releases.revision_values(accepted(judged)))
@@ -27,6 +26,12 @@ def deploy_releases(spark: SparkSession, data_dir: str, output_dir: str | None =
     return releases.describe_revisions(history).unionByName(failed.select("action_id"), allowMissingColumns=True)
 
 
+def diff_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the settings that each upgrade or rollback added, changed or removed, to find what broke a release."""
+    history = releases.revision_values(accepted(_judged_actions(spark, data_dir)))
+    return releases.changed_settings(materialize(history))
+
+
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each release's revisions, and trace every rollback to the deployment whose content it restores."""
     return releases.revision_history(read_table(spark, data_dir, "release_actions"))
@@ -68,6 +73,11 @@ def match_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.match_versions(releases.enabled_dependencies(actions), packages)
 
 
+def _judged_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    actions, packages = read_tables(spark, data_dir, "release_actions", "chart_versions")
+    return materialize(releases.judge_actions(spread(actions, "action_id"), packages))
+
+
 def _deployments(spark: SparkSession, data_dir: str) -> DataFrame:
     actions, packages = read_tables(spark, data_dir, "release_actions", "chart_versions")
     return settings.with_packages(spread(actions.where(settings.deploys()), "action_id"), packages)

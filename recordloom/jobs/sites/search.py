@@ -79,7 +79,7 @@ def search_documents(
     current = read_pages(spark, data_dir).where(F.col("snapshot_no") == snapshot_no)
     parts = sections(current.where(search.may_match(F.col("body"), searches)).select("site", "file_id", "body"))
     promising = parts.where(search.may_match(F.concat_ws("\n", "title", "section_text"), searches))
-    postings = search.section_postings(promising, ["site", "file_id", "section_no"])
+    postings = search.single_hits(promising, ["site", "file_id", "section_no"])
     return search.best_sections(postings, "site", searches, hits)
 
 

@@ -202,6 +202,17 @@ def with_final_versions(headers: DataFrame, outcomes: DataFrame) -> DataFrame:
     return updated.drop("_final")
 
 
+def judge_retries(outcomes: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Judge the conflicts of ``judge_versions`` as if they were sent again, in order, after the applied updates.
+
+    A retry meets an order that has moved on, so it must pass the business rules anew rather than overwrite it.
+    """
+    turn = F.struct((F.col("outcome") == "conflict").alias("is_retry"), F.col("command_id").alias("id"))
+    queue = outcomes.where(F.col("outcome") != "unknown_order").withColumn("command_id", turn)
+    retries = judge_commands(materialize(queue), headers, lines).where("command_id.is_retry")
+    return retries.withColumn("command_id", F.col("command_id.id"))
+
+
 def _stored_and_created_orders(commands: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The stored orders, and an empty draft for each absent order's first sound Create, whose id is ``created_by``."""
     creations = without_faults(of_kind(commands, CREATE), _creation_faults()).select(

@@ -1,17 +1,20 @@
 """The event log: deliveries, public events, payload versions, counters and reconciliation."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordloom.functions.digests import sha256_hex
-from recordloom.functions.rules import decode, first_that_applies
+from recordloom.functions.rules import all_that_apply, decode, first_that_applies
 from recordloom.functions.strict_json import as_boolean, as_string, member, members, parse_strict
-from recordloom.functions.times import micros_between, round_trip_text, utc_date
+from recordloom.functions.times import interval_start, micros_between, round_trip_text, utc_date
 from recordloom.operators.orders import DRAFT, SUBMITTED
 from recordloom.operators.relational import sum_or_zero
 from recordloom.operators.validation import if_accepted, with_reject_reason
+from recordloom.plans.joins import lookup
+from recordloom.plans.lineage import materialize
 from recordloom.plans.picking import first_per_key
 
 ORDER_CREATED = "OrderCreated"
@@ -23,6 +26,11 @@ PAYMENT_AUTHORIZED = "PaymentAuthorized"
 
 PUBLIC_TYPES = (ORDER_SUBMITTED, INVENTORY_RESERVED, INVENTORY_FAILED)
 PUBLIC_VERSION = "v1"
+# What an event says, as opposed to how and when it travelled.
+EVENT_FIELDS = [
+    *("event_type", "order_id", "customer_id", "occurred_at"),
+    *("quantity_delta", "total", "flags", "schema_version", "payload"),
+]
 LAG_QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 LAG_ACCURACY = 10_000
 
@@ -51,6 +59,46 @@ def public_events(events: DataFrame) -> DataFrame:
     )
 
 
+def outbox_backlog(events: DataFrame, width: timedelta) -> DataFrame:
+    """Per public event type and interval: the events ``recorded``, those ``sent``, and the ``backlog`` at its end.
+
+    An event is never sent before it is recorded, whatever the clocks say. The running sum sees one row per
+    interval in which something happened, however large the log is.
+    """
+    public = events.where(F.col("event_type").isin(*PUBLIC_TYPES))
+    recorded_at, sent_at = F.col("received_at"), F.greatest("published_at", "received_at")
+    entries = F.array(recorded_at, F.when(F.col("published_at").isNotNull(), sent_at))
+    moves = public.select("event_type", recorded_at, F.posexplode(entries).alias("step", "at")).dropna(subset="at")
+    is_sending = F.col("step") == 1
+    intervals = moves.groupBy("event_type", interval_start(F.col("at"), width).alias("interval_start")).agg(
+        F.count_if(~is_sending).alias("recorded"),
+        F.count_if(is_sending).alias("sent"),
+        F.max(F.when(is_sending, micros_between(recorded_at, F.col("at")))).alias("longest_wait_us"),
+    )
+    so_far = Window.partitionBy("event_type").orderBy("interval_start")
+    return intervals.withColumn("backlog", F.sum(F.col("recorded") - F.col("sent")).over(so_far))
+
+
+def audit_redeliveries(deliveries: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per delivery that repeats an event: how long after the first it came, and its ``changed_fields``.
+
+    Repeated events are found from their ids alone. Only their first deliveries are then grouped with all fields.
+    """
+    repeated = materialize(deliveries.groupBy("event_id").count().where(F.col("count") > 1).select("event_id"))
+    compared = ["delivery_id", "received_at", *fields]
+    copies = materialize(lookup(deliveries.select("event_id", *compared), repeated, "event_id", "semi"))
+    firsts = copies.groupBy("event_id").agg(F.min_by(F.struct(*compared), "delivery_id").alias("first"))
+    first = F.col("first")
+    later = lookup(copies, firsts, "event_id", "inner").where(F.col("delivery_id") > first["delivery_id"])
+    return later.select(
+        "delivery_id",
+        "event_id",
+        first["delivery_id"].alias("first_delivery_id"),
+        micros_between(first["received_at"], F.col("received_at")).alias("delay_us"),
+        all_that_apply({name: ~F.col(name).eqNullSafe(first[name]) for name in fields}).alias("changed_fields"),
+    )
+
+
 def upcast_payloads(deliveries: DataFrame) -> DataFrame:
     """Add ``channel``, ``city`` and ``express`` from payloads of any known version, or a reject reason."""
 

@@ -11,6 +11,7 @@ from recordloom.functions.rules import decode, is_not_true
 from recordloom.functions.times import read_as_utc
 from recordloom.operators.validation import REJECT_REASON, if_accepted, with_reject_reason
 from recordloom.plans.joins import lookup
+from recordloom.plans.lineage import materialize
 from recordloom.plans.scans import number_rows
 
 DRAFT, SUBMITTED, CANCELLED = "Draft", "Submitted", "Cancelled"
@@ -74,15 +75,23 @@ def nest_orders(headers: DataFrame, lines: DataFrame, lines_per_record: int = LI
     """One record per order, with its lines in ``order_items`` by ascending line id.
 
     A record must fit in a task, so an order with more than ``lines_per_record`` lines goes on in further records.
-    They repeat its header and count up ``part_no`` from 0.
+    They repeat its header and count up ``part_no`` from 0. The lines of all other orders are shuffled just once.
     """
     price = F.struct(F.col("unit_amount").alias("amount"), F.col("unit_currency").alias("currency"))
     item = F.struct("line_id", "product_id", "quantity", price.alias("unit_price"))
+    items = F.sort_array(F.collect_list(item)).alias("order_items")
+    long_orders = materialize(lines.groupBy("order_id").count().where(F.col("count") > lines_per_record))
+
+    short_lists = lookup(lines, long_orders, "order_id", "anti").groupBy("order_id").agg(items)
+    short_orders = headers.join(long_orders, "order_id", "anti").withColumn("part_no", F.lit(0).cast("bigint"))
+    whole = short_orders.join(short_lists, "order_id", "left")
+    whole = whole.withColumn("order_items", F.coalesce("order_items", F.array()))
+    if long_orders.isEmpty():
+        return whole
+
+    numbered = number_rows(lookup(lines, long_orders, "order_id", "semi"), ["order_id"], ["line_id"], "_position")
     part_no = F.floor((F.col("_position") - 1) / lines_per_record).alias("part_no")
-    parts = number_rows(lines, ["order_id"], ["line_id"], "_position").groupBy("order_id", part_no)
-    filled = lookup(parts.agg(F.sort_array(F.collect_list(item)).alias("order_items")), headers, "order_id", "inner")
-    empty = headers.join(lines.select("order_id").distinct(), "order_id", "anti")
-    return empty.withColumns({"part_no": F.lit(0), "order_items": F.array()}).unionByName(filled)
+    return whole.unionByName(lookup(numbered.groupBy("order_id", part_no).agg(items), headers, "order_id", "inner"))
 
 
 def whole_orders(nested: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordloom.functions import strict_json
 from recordloom.functions.digests import sha256_hex
-from recordloom.functions.merge_patch import merged_document, squashed_patches
+from recordloom.functions.merge_patch import merged_document, merged_leaves, squashed_patches
 from recordloom.functions.rules import first_that_applies, is_not_true
 from recordloom.functions.text import null_if_empty, replace
 from recordloom.functions.versions import range_bounds, release_number
@@ -118,6 +118,28 @@ def describe_revisions(history: DataFrame) -> DataFrame:
     )
 
 
+def changed_settings(history: DataFrame) -> DataFrame:
+    """One row per revision and setting that differs from the revision before, with both values as JSON.
+
+    A value is null where its revision lacks the setting. Revisions with equal checksums are not even parsed.
+    """
+
+    def by_pointer(document: str) -> Column:
+        leaves = merged_leaves(F.array(document))
+        return F.map_from_entries(F.transform(leaves, lambda leaf: F.struct(leaf["pointer"], leaf["json_value"])))
+
+    def both_values(_: Column, old: Column, new: Column) -> Column:
+        return F.struct(old.alias("old_value"), new.alias("new_value"))
+
+    successor = (F.col("revision") + 1).alias("revision")
+    previous = history.select(*RELEASE, successor, F.struct("checksum", "values").alias("previous"))
+    pairs = history.join(previous, [*RELEASE, "revision"]).where(F.col("checksum") != F.col("previous.checksum"))
+    compared = F.map_zip_with(by_pointer("previous.values"), by_pointer("values"), both_values)
+    changes = F.map_filter(compared, lambda _, pair: ~pair["old_value"].eqNullSafe(pair["new_value"]))
+    listed = pairs.select("action_id", *RELEASE, "revision", F.explode(changes).alias("pointer", "change"))
+    return listed.select("*", "change.*").drop("change")
+
+
 def derive_names(actions: DataFrame) -> DataFrame:
     """Resource names and the version label of each action, and whether another release gets the same name."""
 

@@ -1,35 +1,42 @@
 """Full-text indexes of pages, and keyword search over them."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from recordloom.functions.markdown import fold_term, terms
+from recordloom.functions.markdown import terms
 from recordloom.functions.rules import all_that_apply
+from recordloom.functions.text import ascii_lower
 from recordloom.operators.relational import sum_or_zero
 
 TITLE_WEIGHT = 3
 
 # A term, in the syntax of Python's patterns.
 _WORD = r"[\u4e00-\u9fff]|[^\W_\u4e00-\u9fff]+"
+_POSTINGS_PER_BATCH = 65_536
 
 
 def section_postings(sections: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per section and term, with its ``title_hits`` and ``body_hits``."""
-    in_title = F.col("part") == 0
-    parts = sections.select(*keys, F.posexplode(F.array("title", "section_text")).alias("part", "text"))
-    return (
-        _term_rows(parts, "text")
-        .groupBy(*keys, "term")
-        .agg(F.count_if(in_title).alias("title_hits"), F.count_if(~in_title).alias("body_hits"))
-    )
+    return _count_terms(sections, keys, {"title_hits": "title", "body_hits": "section_text"})
 
 
 def page_postings(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per page and term, with its ``hits``."""
-    return _term_rows(pages.select(*keys, "body"), "body").groupBy(*keys, "term").agg(F.count("*").alias("hits"))
+    return _count_terms(pages, keys, {"hits": "body"})
+
+
+def single_hits(sections: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``section_postings``, but with a row per occurrence, so that a search can drop other terms uncounted."""
+    parts = sections.select(*keys, F.posexplode(F.array("title", "section_text")).alias("part", "text"))
+    found = parts.select(*keys, (F.col("part") == 0).alias("in_title"), F.explode(terms(F.col("text"))).alias("term"))
+    hits = {"title_hits": F.col("in_title").cast("bigint"), "body_hits": (~F.col("in_title")).cast("bigint")}
+    return found.withColumns({"term": ascii_lower(F.col("term")), **hits}).drop("in_title")
 
 
 def term_changes(old_postings: DataFrame, new_postings: DataFrame, scope: str) -> DataFrame:
@@ -73,6 +80,26 @@ def best_sections(postings: DataFrame, scope: str, searches: Sequence[str], hits
     return best.select(scope, "search_text", "hit_no", "file_id", "section_no", "score")
 
 
-def _term_rows(rows: DataFrame, text: str) -> DataFrame:
-    found = rows.withColumn("term", F.explode(terms(F.col(text)))).drop(text)
-    return found.withColumn("term", fold_term(F.col("term")))
+def _count_terms(rows: DataFrame, keys: Sequence[str], texts: Mapping[str, str]) -> DataFrame:
+    """Count each row's terms. ``texts`` gives, for each column of counts, the column of text that it is taken from.
+
+    A row holds all of its terms, so they are counted in the task that reads it. Grouping would shuffle the whole
+    index, which is larger than the text.
+    """
+
+    def occurrences(batch: pa.RecordBatch, name: str) -> pa.Table:
+        owners = pc.list_parent_indices(batch[name])
+        return pa.table({"row": owners, "term": pc.ascii_lower(batch[name].flatten()), name: owners})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.concat_tables([occurrences(batch, name) for name in texts], promote_options="default")
+            counted = found.group_by(["row", "term"], use_threads=False).aggregate([(name, "count") for name in texts])
+            for part in counted.to_batches(_POSTINGS_PER_BATCH):
+                owners = {key: batch[key].take(part["row"]) for key in keys}
+                yield pa.record_batch(owners | {"term": part["term"]} | {name: part[f"{name}_count"] for name in texts})
+
+    counts = [StructField(name, LongType()) for name in texts]
+    schema = StructType([*rows.select(*keys).schema, StructField("term", StringType()), *counts])
+    listed = rows.select(*keys, *(terms(F.col(text)).alias(name) for name, text in texts.items()))
+    return listed.mapInArrow(count, schema)

@@ -18,29 +18,35 @@ def member_name(column: str) -> str:
 
 def write_records(rows: DataFrame, folder: str) -> None:
     """Write one line per row, with instants as round-trip UTC text."""
-
-    def member(field: StructField) -> Column:
-        value = F.col(field.name)
-        return (round_trip_text(value) if field.dataType == TimestampType() else value).alias(member_name(field.name))
-
-    rows.select(*map(member, rows.schema)).write.json(folder, lineSep="\n")
+    rows.select(*(_as_member(F.col(field.name), field) for field in rows.schema)).write.json(folder, lineSep="\n")
 
 
 def read_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read lines into the flat ``schema``, keeping each ``line`` and telling whether it ``fits``.
 
     A line fits if it is one JSON object whose members are null, absent, or exactly representable in their
-    declared type. Nothing is inferred or coerced.
+    declared type. Nothing is inferred or coerced. Spark's own parser is fast but lenient, so its record is trusted
+    only if writing that record gives the very same line. All other lines are checked member by member.
     """
     lines = spark.read.text(folder, lineSep="\n").withColumnRenamed("value", "line")
-    parsed = lines.withColumn("_members", strict_json.members(strict_json.parse_strict(F.col("line"))))
-    fits, values = F.col("_members").isNotNull(), []
+    declared = StructType([StructField(member_name(field.name), field.dataType) for field in schema])
+    guessed = lines.withColumn("_guess", F.from_json("line", declared))
+    guesses = {name: F.col("_guess")[member_name(name)] for name in schema.names}
+    rewritten = F.to_json(F.struct(*(_as_member(guesses[field.name], field) for field in schema)))
+    is_exact = F.col("_is_exact")
+    strict = F.when(~is_exact, strict_json.members(strict_json.parse_strict(F.col("line"))))
+    parsed = guessed.withColumn("_is_exact", rewritten == F.col("line")).withColumn("_members", strict)
+
+    values, all_fit = {}, F.col("_members").isNotNull()
     for field in schema:
         member = F.try_element_at("_members", F.lit(member_name(field.name)))
-        value = _typed(member, field.dataType)
-        fits &= member.isNull() | F.is_variant_null(member) | value.isNotNull()
-        values.append(value.alias(field.name))
-    return parsed.select(*values, "line", fits.alias("fits"))
+        values[field.name] = F.when(is_exact, guesses[field.name]).otherwise(_typed(member, field.dataType))
+        all_fit &= F.col(field.name).isNotNull() | member.isNull() | F.is_variant_null(member)
+    return parsed.withColumns(values).select(*schema.names, "line", (is_exact | all_fit).alias("fits"))
+
+
+def _as_member(value: Column, field: StructField) -> Column:
+    return (round_trip_text(value) if field.dataType == TimestampType() else value).alias(member_name(field.name))
 
 
 def _typed(member: Column, data_type: DataType) -> Column:

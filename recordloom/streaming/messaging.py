@@ -1,10 +1,9 @@
 """The two ends of at-least-once messaging: the outbox relay and the inbox."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordloom.operators.events import public_events
-from recordloom.plans.lineage import materialize
 from recordloom.sources import folders
 from recordloom.sources.outputs import Draft, Output
 from recordloom.streaming.consumer import consume, first_arrivals
@@ -14,18 +13,17 @@ from recordloom.streaming.upserts import rows_so_far
 def fill_inbox(deliveries: DataFrame, output: Output) -> DataFrame:
     """Add each event to the table ``inbox`` exactly once, as it was first delivered, and return that table.
 
-    Payloads may be large, so only ids pass through Spark's state. Each batch brings its deliveries along with the
-    ids of those that are the first of their event.
+    Payloads may be large, so only ids pass through Spark's state. Each batch brings its deliveries along with a
+    ticket for each one that is the first of its event, and one shuffle pairs them up.
     """
     first_ids = first_arrivals(deliveries.select("event_id", "delivery_id"), "event_id", "delivery_id")
-    first_ids = first_ids.select(F.col("delivery_id").alias("_first"))
+    tickets = first_ids.select("delivery_id", F.lit(True).alias("_ticket"))
 
     def admit(batch: DataFrame, draft: Draft) -> None:
-        both, first = materialize(batch, output.spark), F.col("_first")
-        delivered, wanted = both.where(first.isNull()).drop(first), both.select(first.alias("delivery_id")).dropna()
-        draft.write("inbox", delivered.join(wanted, "delivery_id", "semi"))
+        paired = batch.withColumn("_has_ticket", F.bool_or("_ticket").over(Window.partitionBy("delivery_id")))
+        draft.write("inbox", paired.where(F.col("_has_ticket") & F.col("_ticket").isNull()).select(*deliveries.columns))
 
-    consume(deliveries.unionByName(first_ids, allowMissingColumns=True), output, admit)
+    consume(deliveries.unionByName(tickets, allowMissingColumns=True), output, admit)
     return rows_so_far(output, "inbox", deliveries.schema)
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from recordloom.functions.money import total_or_zero
 from recordloom.operators.events import ORDER_SUBMITTED, PAYMENT_AUTHORIZED, first_deliveries
 from recordloom.operators.relational import sum_or_zero
-from recordloom.plans.joins import lookup
 from recordloom.sources.outputs import Draft, Output
 from recordloom.streaming.consumer import consume, first_arrivals
-from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far
+from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far, touched_by
 
 MISSING_CURRENCY = "<missing>"
 EVENT_COLUMNS = ["event_type", "order_id", "customer_id", "occurred_at", "total"]
@@ -56,7 +55,7 @@ class CustomerProjection:
         """An order that an earlier batch has counted as submitted is not counted again."""
         counted = _submitted_orders(rows_so_far(self.output, _FACTS, facts.schema))
         submitted = _submitted_orders(facts).distinct()
-        repeated = lookup(counted, submitted, submitted.columns, "semi").distinct()
+        repeated = touched_by(counted, submitted).distinct()
         contributions = _contributions(facts, submitted.join(repeated, submitted.columns, "anti"))
         table = self._table()
         return table.upsert(_add_up(table.read(only=facts.select(*_KEYS)).unionByName(contributions)))
@@ -72,7 +71,7 @@ def _facts(events: DataFrame) -> DataFrame:
 
 
 def _submitted_orders(facts: DataFrame) -> DataFrame:
-    return facts.where(F.col("event_type") == ORDER_SUBMITTED).select(*_KEYS, "order_id")
+    return facts.where(F.col("event_type") == ORDER_SUBMITTED).select("order_id", *_KEYS)
 
 
 def _contributions(facts: DataFrame, new_orders: DataFrame) -> DataFrame:

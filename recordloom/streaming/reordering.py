@@ -12,7 +12,7 @@ from recordloom.plans.lineage import materialize
 from recordloom.plans.scans import number_rows, preceding_max
 from recordloom.sources.outputs import Draft, Output
 from recordloom.streaming.consumer import consume, first_arrivals
-from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far
+from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far, touched_by
 
 DEFAULT_DELAY = timedelta(hours=1)
 
@@ -49,8 +49,7 @@ class EventReorderer:
 
     def _apply(self, batch: DataFrame, draft: Draft) -> None:
         arrivals = draft.write("arrivals", batch)
-        earlier = rows_so_far(self.output, "arrivals", arrivals.schema)
-        earlier = lookup(earlier, arrivals.select("order_id").distinct(), "order_id", "semi")
+        earlier = touched_by(rows_so_far(self.output, "arrivals", arrivals.schema), arrivals.select("order_id"))
         compared = lookup(
             preceding_max(arrivals, ["order_id"], ["delivery_id"], F.col("occurred_at"), "_latest_in_batch"),
             earlier.groupBy("order_id").agg(F.max("occurred_at").alias("_latest_before")),

@@ -12,7 +12,7 @@ from recordloom.operators.events import INVENTORY_FAILED, INVENTORY_RESERVED, OR
 from recordloom.plans.joins import lookup
 from recordloom.sources.outputs import Draft, Output
 from recordloom.streaming.consumer import consume, track_arrivals
-from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far
+from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far, touched_by
 
 COMPLETED, COMPENSATE, TIMED_OUT, PENDING = "completed", "compensate", "timed_out", "pending"
 DEFAULT_TIMEOUT = timedelta(hours=24)
@@ -77,8 +77,8 @@ class SagaTracker:
         draft.note(clock=arrivals.agg(F.greatest(F.max("latest_arrival"), F.lit(self._clock()))).first()[0])
 
         counts = F.col("is_new") & F.col("event_type").isin(*SAGA_EVENTS)
-        touched = arrivals.where(counts).select("order_id").distinct()
-        earlier = lookup(rows_so_far(self.output, "arrivals", arrivals.schema), touched, "order_id", "semi")
+        touched = arrivals.where(counts).select("order_id")
+        earlier = touched_by(rows_so_far(self.output, "arrivals", arrivals.schema), touched)
         draft.write_all(self._table().upsert(correlate(earlier.unionByName(arrivals).where(counts), self.timeout)))
 
     def _clock(self) -> int | None:

@@ -27,6 +27,17 @@ def rows_so_far(output: Output, name: str, schema: StructType | str) -> DataFram
     return output.read_all(name) if output.holding(name) else no_rows(output.spark, schema)
 
 
+def touched_by(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of earlier batches that have one of this batch's ``keys``.
+
+    The lowest value of the first key column is pushed into the scan. Ids tend to rise over time, so Parquet's
+    statistics then skip most of a long history. If they do not rise, that costs time but changes no result.
+    """
+    leading = keys.columns[0]
+    recent = history.where(F.col(leading) >= keys.agg(F.min(leading)).scalar())
+    return lookup(recent, keys.distinct(), keys.columns, "semi")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that starts as ``initial`` and to which each batch writes only the rows that it changes.
@@ -44,7 +55,7 @@ class KeyedTable:
         """The table as of the last commit; with ``only``, just the rows that match it on some of the keys."""
         parts = self._parts()
         if only is not None:
-            parts = [lookup(part, only.distinct(), only.columns, "semi") for part in parts]
+            parts = [touched_by(part, only) for part in parts]
         return self._latest(parts)
 
     def upsert(self, changes: DataFrame) -> dict[str, DataFrame]:

@@ -39,6 +39,20 @@ def apply_versioned(data_dir):
         yield command.command_id, command.order_id, outcome, versions.get(command.order_id)
 
 
+def retry_conflicts(data_dir):
+    orders = stored_orders(data_dir)
+    outcomes = {command_id: outcome for command_id, _, outcome, _ in apply_versioned(data_dir)}
+    commands = load_once(data_dir, "order_commands", "command_id")
+    for turn in ("applied", "conflict"):
+        for command in (command for command in commands if outcomes.get(command.command_id) == turn):
+            order = orders[command.order_id]
+            reason = next((name for name, is_broken in _rules(order, command) if is_broken), None)
+            if reason is None:
+                _change_draft(order, command, order.currency)
+            if turn == "conflict":
+                yield command.command_id, command.order_id, command.kind, reason
+
+
 def reserve_stock(data_dir):
     queue = [
         (order.submitted_at is None, order.submitted_at or START, line.line_id, line.product_id, line.quantity)
@@ -122,6 +136,27 @@ def _change_draft(order, command, currency):
         order.order_status, order.submitted_at = "Submitted", command.issued_at
 
 
+def _rules(order, command):
+    yield "unknown_kind", command.kind not in ("AddLine", "ChangeQuantity", "Submit")
+    typed = trim(command.currency or "")
+    if command.kind == "AddLine":
+        yield "bad_amount", command.amount is None or command.amount < 0
+        yield "blank_currency", not typed
+        yield "bad_currency", not re.fullmatch("[A-Za-z]{3}", typed)
+    yield "not_draft", order.order_status != "Draft"
+    if command.kind == "AddLine":
+        yield "currency_mismatch", typed.upper() != order.currency
+        yield "bad_quantity", (command.quantity or 0) < 1
+        yield "no_product", command.product_id is None
+    elif command.kind == "ChangeQuantity":
+        yield "unknown_line", all(line.line_id != command.line_id for line in order.lines)
+        yield "bad_quantity", (command.quantity or 0) < 1
+    else:
+        yield "no_lines", not order.lines
+        yield "before_creation", command.issued_at < order.created_at
+        yield "mixed_currency", _is_mixed(order)
+
+
 def _is_mixed(order):
     return any(line.unit_currency != order.currency for line in order.lines)
 

@@ -42,6 +42,18 @@ def deployed_values(data_dir):
     return deployed
 
 
+def diff_revisions(data_dir):
+    deployed, histories = deployed_values(data_dir), defaultdict(list)
+    for action in (action for action in _actions(data_dir) if action.action_id in deployed):
+        release = action.namespace_name, action.release_name
+        new = {_pointer(*path): _spelling(value) for path, value in _leaves(deployed[action.action_id], ())}
+        old = histories[release][-1] if histories[release] else new
+        histories[release].append(new)
+        for pointer in old | new:
+            if old.get(pointer) != new.get(pointer):
+                yield action.action_id, *release, len(histories[release]), pointer, old.get(pointer), new.get(pointer)
+
+
 def revision_history(data_dir):
     histories = defaultdict(list)
     for action in _actions(data_dir):
@@ -64,10 +76,8 @@ def merge_layers(data_dir):
             kind = kinds[type(value)]
             text = {"string": value, "boolean": json.dumps(value)}.get(kind)
             number = float(len(value) if kind == "array" else value) if kind in ("array", "number") else None
-            whole = int(value) if kind == "number" and value == int(value) else value
-            spelling = json.dumps(whole, sort_keys=True, separators=(",", ":"))
             source = [column for column, document in layers if _has_path(document, path)][-1]
-            yield action.action_id, _pointer(*path), kind, text, number, spelling, source
+            yield action.action_id, _pointer(*path), kind, text, number, _spelling(value), source
 
 
 def validate_documents(data_dir):
@@ -143,6 +153,11 @@ def _leaves(values, path):
         yield from _leaves(value, (*path, key)) if isinstance(value, dict) and value else [((*path, key), value)]
 
 
+def _spelling(value):
+    whole = int(value) if isinstance(value, float) and value.is_integer() else value
+    return json.dumps(whole, sort_keys=True, separators=(",", ":"))
+
+
 def _has_path(document, path):
     return not path or isinstance(document, dict) and path[0] in document and _has_path(document[path[0]], path[1:])
 

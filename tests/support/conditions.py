@@ -1,5 +1,7 @@
-"""Conditions to run jobs under: settings that stand in for a large cluster, and sudden stops."""
+"""Conditions to run jobs under: settings that stand in for a large cluster, sudden stops and lost executors."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest import mock
 
@@ -36,6 +38,31 @@ def stop_at_commit(number, *, after):
         yield
 
 
+@contextmanager
+def losing_executors(spark, every):
+    """Report the executor, and so all shuffle output, as lost whenever ``every`` more Spark jobs have started."""
+    context = spark.sparkContext
+    scheduler, executor = context._jsc.sc().dagScheduler(), context.getConf().get("spark.executor.id")
+    reason = context._jvm.org.apache.spark.scheduler.ExecutorLossReason("lost by the test")
+    is_over = threading.Event()
+
+    def lose_now_and_then():
+        losses, due = 0, scheduler.numTotalJobs() + every
+        while not is_over.wait(0.01):
+            if (started := scheduler.numTotalJobs()) >= due:
+                scheduler.executorLost(executor, reason)
+                losses, due = losses + 1, started + every
+        return losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_now_and_then)
+        try:
+            yield
+        finally:
+            is_over.set()
+    assert losses.result(), "the block ended before an executor was lost"
+
+
 def plan_of(rows):
     """A DataFrame's physical plan as text; the final one if it has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

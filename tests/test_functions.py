@@ -110,6 +110,10 @@ def test_white_space_is_what_unicode_says():
     assert text.UNICODE_WHITE_SPACE == "".join(regex.findall(r"\p{White_Space}", everything))
 
 
+def test_only_ascii_letters_are_lowered():
+    assert evaluate(text.ascii_lower, ["ID-9", "O\u212a", "\xc9A", None]) == ["id-9", "o\u212a", "\xc9a", None]
+
+
 def test_simple_upper_case_never_changes_the_length():
     assert evaluate(text.simple_upper, ["stra\xdfe", "\u1fb3\ufb01", "\u0131i"]) == ["STRA\xdfE", "\u1fbc\ufb01", "II"]
 
@@ -152,6 +156,20 @@ def test_exactly_the_texts_that_are_one_json_value_parse(candidates):
     assert parses == list(map(is_json, candidates))
 
 
+def test_text_that_breaks_out_of_an_enclosing_array_is_not_json():
+    escapes = ["", "1,2", "1]", '1,"x"]', '1,"x"] trailing', "[1", '"open', '{"a":1} {}', '{"a":1,"a":1}']
+    assert not any(evaluate(lambda candidate: strict_json.parse_strict(candidate).isNotNull(), escapes))
+
+
+@pytest.mark.parametrize("key", ["plain", "a.b", "a[0]", "'\"", ""])
+def test_members_are_found_by_their_exact_key(key):
+    def number(document):
+        return strict_json.as_number(strict_json.member(strict_json.parse_strict(document), "outer", key))
+
+    documents = [{"outer": {key: 1}}, {"outer": {f"{key} ": 1, "PLAIN": 1, "a": {"b": 1}}}, {"outer": [1]}, None]
+    assert evaluate(number, map(json.dumps, documents)) == [1, None, None, None]
+
+
 def test_json_values_are_never_coerced():
     def typed(document):
         value = strict_json.parse_strict(document)

@@ -182,6 +182,20 @@ def test_pages_of_a_folder_are_published_under_their_paths(spark, tmp_path, outp
     assert {(None, "README", "sha256"), ("handbook", "docs/_empty.md", "sha256")} < set(tuples(manifest))
 
 
+def test_a_folder_is_verified_against_its_earlier_manifest(spark, tmp_path, output_dir):
+    root = tmp_path / "sites"
+    (root / "s" / "1").mkdir(parents=True)
+    for path in ("README", "s/1/.same", "s/1/edited", "s/1/moved"):
+        (root / path).write_text("text")
+    files.manifest_of_folder(spark, str(root), output_dir)
+    assert files.verify_folder(spark, str(root), output_dir).isEmpty()
+
+    (root / "s/1/edited").write_text("text\n")
+    (root / "s/1/moved").rename(root / "moved")
+    report = files.verify_folder(spark, str(root), output_dir).select("path", "verdict")
+    assert dict(tuples(report)) == {"s/1/edited": "mismatch", "s/1/moved": "missing", "moved": "unexpected"}
+
+
 def test_an_index_is_reused_for_a_day_unless_its_pages_change(spark, tmp_path, output_dir):
     def builds_after(text, hours):
         data_dir = write_tables(tmp_path / text, site_files=site((1, "a.md", text)))

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from recordloom.operators import search
+from recordloom.operators.pages import sections
 from recordloom.session import temporary_settings
+from recordloom.sources.tables import read_table
 from tests.support.conditions import plan_of
 from tests.support.results import TABLE_JOBS
 
@@ -45,5 +48,11 @@ def test_search_cuts_each_task_down_to_its_best_hits_before_the_last_shuffle(pla
     assert re.search(r"WindowGroupLimit .*Partial", plan("search_documents"))
 
 
+def test_an_index_is_built_without_a_shuffle(spark, sample_dir):
+    files = read_table(spark, sample_dir, "site_files")
+    assert "Exchange" not in plan_of(search.section_postings(sections(files), ["file_id", "section_no"]))
+    assert "Exchange" not in plan_of(search.page_postings(files, ["file_id"]))
+
+
 def test_all_key_widths_share_one_shuffle(plan):
     assert plan("truncation_collisions").count("Exchange hashpartitioning") == 2

@@ -6,6 +6,8 @@ from fractions import Fraction
 from pathlib import Path
 from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from recordloom.jobs.events import streams
@@ -140,3 +142,18 @@ def test_a_keyed_table_is_rewritten_now_and_then(spark, output_dir):
         assert_same_rows(tuples(table.read()), [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4), (9, 9)])
         assert_same_rows(tuples(table.read(only=frame("k int", [(9,), (9,), (5,)]))), [(9, 9)])
         assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+
+
+def test_a_batch_does_not_read_history_below_its_lowest_key(spark, tmp_path):
+    for part, ids in enumerate([range(100), range(100, 200)]):
+        pq.write_table(pa.table({"k": list(ids)}), tmp_path / f"{part}.parquet")
+    # The older file's data is damaged on purpose, while its statistics stay, so reading it would fail.
+    with (tmp_path / "0.parquet").open("r+b") as older:
+        older.seek(4)
+        older.write(b"\xff" * 200)
+
+    history = spark.read.parquet(str(tmp_path))
+    touched = upserts.touched_by(history, frame("k bigint", [(150,), (150,), (None,), (199,), (999,)]))
+    assert_same_rows(tuples(touched), [(150,), (199,)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        upserts.touched_by(history, frame("k bigint", [(99,)])).collect()
