@@ -59,9 +59,13 @@ def pointer_step(key: str) -> str:
 def _merge(target: object, patch: object) -> object:
     if not isinstance(patch, dict):
         return patch
-    base = target if isinstance(target, dict) else {}
-    merged = base | {key: _merge(base.get(key), value) for key, value in patch.items()}
-    return {key: value for key, value in merged.items() if value is not None}
+    merged = dict(target) if isinstance(target, dict) else {}
+    for key, value in patch.items():
+        if value is None:
+            merged.pop(key, None)
+        else:
+            merged[key] = _merge(merged.get(key), value)
+    return merged
 
 
 def _erase(erasures: dict | None, patch: object) -> dict | None:

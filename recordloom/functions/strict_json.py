@@ -31,6 +31,11 @@ def parse_strict(text: Column) -> Column:
     return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), first_if_marked)
 
 
+def parse_object(text: Column) -> Column:
+    """Like ``parse_strict``, but null for any other value than an object."""
+    return F.when(text.rlike(r"\A\s*\{"), parse_strict(text))
+
+
 def parse_numbered(text: Column) -> Column:
     """Like ``parse_strict``, but with repeated keys allowed.
 

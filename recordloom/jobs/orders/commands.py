@@ -33,8 +33,9 @@ def process_order_commands(spark: SparkSession, data_dir: str, output_dir: str |
                 "stray_lines": model.stray_lines(lines, applied),
             }
         )
-        draft.write("outbox", model.submission_events(applied, stored["orders"], stored["lines"]))
-    return orders.summarize_orders(stored["orders"], stored["lines"]).select(*_ORDER_SUMMARY)
+        summaries = materialize(orders.summarize_orders(stored["orders"], stored["lines"]).select(*_ORDER_SUMMARY))
+        draft.write("outbox", model.submission_events(applied, summaries))
+    return summaries
 
 
 def run_order_flow(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:
@@ -56,11 +57,12 @@ def submit_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The next ``orders``, the ``outbox`` and the ``quarantine`` are published together.
     """
     headers, lines = read_tables(spark, data_dir, "order_headers", "order_lines")
-    judged = materialize(model.judge_submissions(_commands(spark, data_dir, model.SUBMIT, "issued_at"), headers, lines))
+    summaries = materialize(orders.summarize_orders(headers, lines))
+    judged = materialize(model.judge_submissions(_commands(spark, data_dir, model.SUBMIT, "issued_at"), summaries))
     stored = Output(spark, output_dir).publish(
         {
             "orders": model.updated_headers(headers, accepted(judged)),
-            "outbox": model.submission_events(accepted(judged), headers, lines),
+            "outbox": model.submission_events(accepted(judged), summaries),
             "quarantine": rejected(judged),
         }
     )

@@ -65,9 +65,9 @@ def judge_quantity_changes(commands: DataFrame, headers: DataFrame, lines: DataF
     return refused.unionByName(applied, allowMissingColumns=True).fillna({"is_final": False})
 
 
-def judge_submissions(commands: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Judge Submit commands. A rejection changes nothing, so an order's first sound command submits it."""
-    staged = _with_order(commands, summarize_orders(headers, lines))
+def judge_submissions(commands: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Judge Submit commands against ``summarize_orders``. An order's first sound command submits it."""
+    staged = _with_order(commands, summaries)
     has_lines = F.col("_order.line_count") > 0
     judged = with_reject_reason(_closed_after_submission(staged, has_lines), _submit_faults(has_lines))
     return judged.select(*commands.columns, REJECT_REASON)
@@ -162,10 +162,10 @@ def with_quantities(lines: DataFrame, quantities: DataFrame, how: str = "left")
     return changed.withColumn("quantity", F.coalesce("new_quantity", "quantity")).select(*lines.columns)
 
 
-def submission_events(applied: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+def submission_events(applied: DataFrame, summaries: DataFrame) -> DataFrame:
     """One outbox record per accepted Submit. A submitted order never changes, so its final total is the event's."""
     submissions = of_kind(applied, SUBMIT).select("command_id", "order_id", F.col("issued_at").alias("occurred_at"))
-    return submissions.join(summarize_orders(headers, lines), "order_id").select(
+    return submissions.join(summaries, "order_id").select(
         derived_event_id(F.lit(ORDER_SUBMITTED), F.col("order_id"), F.col("command_id")).alias("event_id"),
         F.lit(ORDER_SUBMITTED).alias("event_type"),
         "command_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recordloom.functions.digests import sha256_hex
 from recordloom.functions.rules import all_that_apply, decode, first_that_applies
-from recordloom.functions.strict_json import as_boolean, as_string, member, members, parse_strict
+from recordloom.functions.strict_json import as_boolean, as_string, member, parse_object
 from recordloom.functions.times import interval_start, micros_between, round_trip_text, utc_date
 from recordloom.operators.orders import DRAFT, SUBMITTED
 from recordloom.operators.relational import sum_or_zero
@@ -45,10 +45,14 @@ def first_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(deliveries.select("event_id", "delivery_id", *columns), ["event_id"], ["delivery_id"])
 
 
+def is_due() -> Column:
+    """Whether an event is one that other services may see, and has not been sent to them."""
+    return F.col("published_at").isNull() & F.col("event_type").isin(*PUBLIC_TYPES)
+
+
 def public_events(events: DataFrame) -> DataFrame:
-    """The unsent events that other services may see, cut down to a minimal, versioned form without the payload."""
-    due = events.where(F.col("published_at").isNull() & F.col("event_type").isin(*PUBLIC_TYPES))
-    return due.select(
+    """Events cut down to a minimal, versioned form without the payload."""
+    return events.select(
         "event_id",
         F.concat("event_type", F.lit(f".{PUBLIC_VERSION}")).alias("event_name"),
         "order_id",
@@ -102,23 +106,23 @@ def audit_redeliveries(deliveries: DataFrame, fields: Sequence[str]) -> DataFram
 def upcast_payloads(deliveries: DataFrame) -> DataFrame:
     """Add ``channel``, ``city`` and ``express`` from payloads of any known version, or a reject reason."""
 
-    def field(name: str) -> Column:
-        return F.try_element_at("_members", F.lit(name))
+    def field(*path: str) -> Column:
+        return member(F.col("_document"), *path)
 
     readers = {
         1: (field("src"), field("city"), F.lit(False)),
         2: (field("channel"), field("city"), decode(as_string(field("express")), {"Y": True, "N": False})),
-        3: (field("channel"), member(field("shipping"), "city"), as_boolean(member(field("shipping"), "express"))),
+        3: (field("channel"), field("shipping", "city"), as_boolean(field("shipping", "express"))),
     }
     version = F.col("schema_version")
     channel, city, express = (
         if_accepted(F.coalesce(*(F.when(version == known, value) for known, value in zip(readers, values))))
         for values in zip(*readers.values())
     )
-    parsed = deliveries.withColumn("_members", members(parse_strict(F.col("payload"))))
-    faults = {"unknown_version": ~version.isin(*readers), "bad_payload": F.col("_members").isNull()}
+    parsed = deliveries.withColumn("_document", parse_object(F.col("payload")))
+    faults = {"unknown_version": ~version.isin(*readers), "bad_payload": F.col("_document").isNull()}
     found = with_reject_reason(parsed, faults).withColumns({"channel": channel, "city": city, "express": express})
-    return found.withColumns({name: as_string(F.col(name)) for name in ("channel", "city")}).drop("_members")
+    return found.withColumns({name: as_string(F.col(name)) for name in ("channel", "city")}).drop("_document")
 
 
 def fold_counters(rows: DataFrame, keys: Sequence[str], delta: str, flags: str) -> DataFrame:

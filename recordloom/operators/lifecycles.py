@@ -61,18 +61,17 @@ def check_transitions(
     step of the longest run finds them all, however many rejected events lie between. Subjects begin in the state
     ``start``, or where that is absent in the lifecycle's initial one.
     """
-    steps = lifecycle.longest_run()
     position = F.struct(*order)
-    traced = materialize(events.where(lifecycle.concerns(F.col("event_type"))))
+    traced = relevant = materialize(events.where(lifecycle.concerns(F.col("event_type"))))
     before = after = state = F.coalesce(F.lit(start), F.lit(lifecycle.initial))
     is_later = F.lit(True)
 
-    for step in range(steps):
-        move = F.col(f"_move_{step}")
+    moves = [f"_move_{step}" for step in range(lifecycle.longest_run())]
+    for step, name in enumerate(moves):
         target = lifecycle.next_state(state, F.col("event_type"))
-        first_allowed = F.min(F.struct(position.alias("position"), target.alias("state")))
-        moves = traced.where(is_later & target.isNotNull()).groupBy(key).agg(first_allowed.alias(f"_move_{step}"))
-        traced = lookup(traced, moves if step == steps - 1 else materialize(moves), key)
+        allowed = F.when(is_later & target.isNotNull(), F.struct(position.alias("position"), target.alias("state")))
+        traced = lookup(relevant, traced.groupBy(key, *moves[:step]).agg(F.min(allowed).alias(name)), key)
+        move = F.col(name)
         before = F.when(position > move["position"], move["state"]).otherwise(before)
         after = F.when(position >= move["position"], move["state"]).otherwise(after)
         state, is_later = move["state"], position > move["position"]

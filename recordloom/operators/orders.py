@@ -82,7 +82,8 @@ def nest_orders(headers: DataFrame, lines: DataFrame, lines_per_record: int = LI
     items = F.sort_array(F.collect_list(item)).alias("order_items")
     long_orders = materialize(lines.groupBy("order_id").count().where(F.col("count") > lines_per_record))
 
-    short_lists = lookup(lines, long_orders, "order_id", "anti").groupBy("order_id").agg(items)
+    # Partial lists would be no smaller than their lines, so the lines are shuffled first.
+    short_lists = lookup(lines, long_orders, "order_id", "anti").repartition("order_id").groupBy("order_id").agg(items)
     short_orders = headers.join(long_orders, "order_id", "anti").withColumn("part_no", F.lit(0).cast("bigint"))
     whole = short_orders.join(short_lists, "order_id", "left")
     whole = whole.withColumn("order_items", F.coalesce("order_items", F.array()))

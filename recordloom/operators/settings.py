@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recordloom.functions import strict_json
 from recordloom.functions.merge_patch import merged_leaves, pointer_step
-from recordloom.functions.rules import first_that_applies
+from recordloom.functions.rules import first_that_applies, let
 from recordloom.functions.text import replace
 from recordloom.operators.validation import with_reject_reason
 from recordloom.plans.joins import lookup
@@ -110,10 +110,9 @@ def with_violations(rows: DataFrame, document: str, schema: Schema, name: str) -
 
     A null document has the single violation ``syntax``. A missing or wrongly typed value has no further ones.
     """
-    parsed = rows.withColumn("_parsed", F.try_parse_json(document))
-    nothing = F.array().cast(_VIOLATIONS)
-    found = [_violation("", "syntax", F.col("_parsed").isNull()), *_checks(F.col("_parsed"), schema, "")]
-    return parsed.withColumn(name, F.concat(*(F.coalesce(check, nothing) for check in found))).drop("_parsed")
+    parsed = F.col("_parsed")
+    found = F.coalesce(_violation("", "syntax", parsed.isNull()), _violations(parsed, schema, ""))
+    return rows.withColumn("_parsed", F.try_parse_json(document)).withColumn(name, found).drop("_parsed")
 
 
 def smallest_valid(schema: Schema) -> object:
@@ -127,6 +126,16 @@ def smallest_valid(schema: Schema) -> object:
     return (examples | {"array": [], "object": members})[schema.get("type", "object")]
 
 
+def _violations(value: Column, schema: Schema, pointer: str) -> Column:
+    """All violations in and below a value, which is extracted from its parent only once."""
+    nothing = F.array().cast(_VIOLATIONS)
+
+    def gather(bound: Column) -> Column:
+        return F.concat(nothing, *(F.coalesce(check, nothing) for check in _checks(bound, schema, pointer)))
+
+    return let(value, gather)
+
+
 def _checks(value: Column, schema: Schema, pointer: str) -> Iterator[Column]:
     """One nullable array of violations per keyword. Typed readers give null for other types, which breaks no rule."""
     if unsupported := set(schema) - _KEYWORDS:
@@ -137,6 +146,8 @@ def _checks(value: Column, schema: Schema, pointer: str) -> Iterator[Column]:
     if schema.get("type") == "integer":
         number = F.when(number == F.rint(number), number)
         yield _violation(pointer, "type", value.isNotNull() & number.isNull())
+    elif schema.get("type") == "object":
+        yield _violation(pointer, "type", value.isNotNull() & keys.isNull())
     elif "type" in schema:
         yield _violation(pointer, "type", strict_json.json_type(value) != schema["type"])
     if "enum" in schema:
@@ -147,17 +158,19 @@ def _checks(value: Column, schema: Schema, pointer: str) -> Iterator[Column]:
         yield _violation(pointer, "minimum", number < schema["minimum"])
     if "maximum" in schema:
         yield _violation(pointer, "maximum", number > schema["maximum"])
-    for key in schema.get("required", ()):
-        yield _violation(pointer + pointer_step(key), "required", ~F.array_contains(keys, key))
+    if "required" in schema:
+        yield _for_members(pointer, "required", F.array_except(F.lit(list(schema["required"])), keys))
     if schema.get("additionalProperties") is False:
-        extra_keys = F.array_except(keys, F.array(*map(F.lit, properties)))
-        yield F.transform(extra_keys, lambda key: _entry(_pointer_to(pointer, key), "additionalProperties"))
+        yield _for_members(pointer, "additionalProperties", F.array_except(keys, F.lit(list(properties))))
     for key, below in properties.items():
-        yield from _checks(strict_json.member(value, key), below, pointer + pointer_step(key))
+        yield _violations(strict_json.member(value, key), below, pointer + pointer_step(key))
+
 
+def _for_members(parent: str, rule: str, keys: Column) -> Column:
+    def entry(key: Column) -> Column:
+        return _entry(F.concat(F.lit(f"{parent}/"), replace(key, ("~", "~0"), ("/", "~1"))), rule)
 
-def _pointer_to(parent: str, key: Column) -> Column:
-    return F.concat(F.lit(f"{parent}/"), replace(key, ("~", "~0"), ("/", "~1")))
+    return F.transform(keys, entry)
 
 
 def _violation(pointer: str, rule: str, is_broken: Column) -> Column:

@@ -23,20 +23,21 @@ def fold_from_roots(
 
     ``parent`` names another ``node`` of the same key, or is null for a root; it is dropped from the result.
     ``combine(upper, lower)`` must be associative. In each pass an unfinished row absorbs what its parent has
-    gathered and takes over the parent's pointer, which doubles its reach.
+    gathered and takes over the parent's pointer, which doubles its reach. Pointers only ever move to rows that are
+    pointed at already, so a pass joins just the unfinished rows and their parents, and the passes shrink quickly.
     """
+    is_open = F.col(parent).isNotNull()
+    as_parent = [*keys, F.col(node).alias("_parent"), F.col(parent).alias("_next"), F.col(value).alias("_upper")]
+    jump = {value: combine(F.col("_upper"), F.col(value)), parent: F.col("_next")}
+
     table = materialize(rows)
-    finished, waiting = table.where(F.col(parent).isNull()), table.where(F.col(parent).isNotNull())
+    finished, parents = table.where(~is_open), table.select(*as_parent)
     for _ in range(_MAX_PASSES):
+        waiting = table.where(is_open).withColumn("_parent", F.col(parent))
         if waiting.isEmpty():
             return finished.drop(parent)
-        above = finished.unionByName(waiting).select(
-            *keys, F.col(node).alias(parent), F.col(parent).alias("_next"), F.col(value).alias("_upper")
-        )
-        jumped = lookup(waiting, above, [*keys, parent]).withColumns(
-            {value: combine(F.col("_upper"), F.col(value)), parent: F.col("_next")}
-        )
-        table = materialize(jumped.drop("_next", "_upper"))
-        finished = finished.unionByName(table.where(F.col(parent).isNull()))
-        waiting = table.where(F.col(parent).isNotNull())
+        jumped = materialize(lookup(waiting, parents, [*keys, "_parent"]).withColumns(jump))
+        table = jumped.select(*rows.columns)
+        finished = finished.unionByName(table.where(~is_open))
+        parents = table.select(*as_parent).union(jumped.where(~is_open).select(*parents.columns).distinct())
     raise ValueError(f"the pointers in {parent} form a cycle")

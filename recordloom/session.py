@@ -12,9 +12,10 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # When adaptive execution splits a join partition. With Spark's defaults, it gives up if that costs another shuffle.
+# The rows of one key compress well, so their partition looks smaller than it is and the factor must be low.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 DEFAULT_SETTINGS = {

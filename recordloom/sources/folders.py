@@ -4,8 +4,10 @@ import tempfile
 import time
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import count
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -122,13 +124,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def date_in_order(spark: SparkSession, locations: Sequence[str]) -> None:
-    """Give files rising modification times, one millisecond apart, starting now."""
-    for millis, location in enumerate(locations, start=time.time_ns() // 1_000_000):
+    """Give files rising modification times, one millisecond apart, starting now. Many are changed at a time."""
+
+    def set_time(location: str, millis: int) -> None:
         filesystem, path = _locate(spark, location)
         filesystem.setTimes(path, millis, -1)
-        if filesystem.getFileStatus(path).getModificationTime() != millis:
+        if location == locations[-1] and filesystem.getFileStatus(path).getModificationTime() != millis:
             raise OSError(f"the file system of {location} does not keep modification times")
 
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(set_time, locations, count(time.time_ns() // 1_000_000)))
+
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

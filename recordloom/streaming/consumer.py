@@ -3,15 +3,16 @@
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordloom.plans.lineage import materialize
-from recordloom.plans.picking import first_per_key
 from recordloom.session import core_count, temporary_settings
 from recordloom.sources.folders import scratch_scope
 from recordloom.sources.outputs import Draft, Output
 
+ApplyBatch = Callable[[DataFrame, Draft], object]
+
 # Rows may be repeated or late without limit, so state never expires and must not live on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,7 +26,7 @@ _STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-def consume(stream: DataFrame, output: Output, apply_batch: Callable[[DataFrame, Draft], object]) -> None:
+def consume(stream: DataFrame, output: Output, apply_batch: ApplyBatch) -> None:
     """Work off all that the stream holds, one commit per batch, then return. Call it again to carry on.
 
     ``apply_batch`` gets a batch and the draft to write to. It must evaluate the batch exactly once, best by writing
@@ -52,21 +53,35 @@ def consume(stream: DataFrame, output: Output, apply_batch: Callable[[DataFrame,
         query.stop()
 
 
-def track_arrivals(stream: DataFrame, key: str, arrival: str, *aggregates: Column) -> DataFrame:
-    """For each key in a batch: its row with the lowest ``arrival`` so far, and whether it ``is_new`` in this batch.
+def consume_deliveries(
+    deliveries: DataFrame, output: Output, apply_batch: ApplyBatch, relevant: Column | None = None
+) -> None:
+    """``consume`` the ``relevant`` deliveries, which arrive by rising id, telling of each if it ``is_first``.
 
-    ``dropDuplicates`` would keep an arbitrary one of the rows that share a batch. An aggregate keeps the first,
-    and reduces a flood of copies before the shuffle. The current timestamp is constant within a batch and across
-    its retries, so it tells batches apart.
+    ``dropDuplicates`` would keep an arbitrary one of the copies that share a batch. Here Spark's state holds just the
+    lowest delivery id of each event, and a flood of copies is reduced before the shuffle. That id joins the batch as
+    a ticket, which finds its delivery only in the batch that brought the event first, however late the copies come.
     """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    is_new = (F.min("_batch") == F.max("_batch")).alias("is_new")
-    return first_per_key(stamped, [key], [arrival], is_new, *aggregates).drop("_batch")
+    lowest = deliveries.groupBy("event_id").agg(F.min("delivery_id").alias("delivery_id"))
+    tickets = lowest.select("delivery_id", F.lit(True).alias("_is_ticket"))
+    candidates = (deliveries if relevant is None else deliveries.where(relevant)).withColumn("_is_ticket", F.lit(False))
+
+    def redeem(batch: DataFrame, draft: Draft) -> None:
+        paired = batch.withColumn("is_first", F.bool_or("_is_ticket").over(Window.partitionBy("delivery_id")))
+        apply_batch(paired.where(~F.col("_is_ticket")).drop("_is_ticket"), draft)
+
+    consume(candidates.unionByName(tickets, allowMissingColumns=True), output, redeem)
+
+
+def consume_events(
+    deliveries: DataFrame, output: Output, apply_batch: ApplyBatch, relevant: Column | None = None
+) -> None:
+    """``consume`` each event once, as it was first delivered, if that delivery is ``relevant``."""
 
+    def apply_to_firsts(batch: DataFrame, draft: Draft) -> None:
+        apply_batch(batch.where("is_first").drop("is_first"), draft)
 
-def first_arrivals(stream: DataFrame, key: str, arrival: str) -> DataFrame:
-    """Each key once, as its first row, however much later its copies come. Rows must arrive by rising ``arrival``."""
-    return track_arrivals(stream, key, arrival).where("is_new").drop("is_new")
+    consume_deliveries(deliveries, output, apply_to_firsts, relevant)
 
 
 def unseen_entries(batch: DataFrame, entry_id: str, output: Output, draft: Draft) -> DataFrame:

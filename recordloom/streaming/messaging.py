@@ -1,29 +1,18 @@
 """The two ends of at-least-once messaging: the outbox relay and the inbox."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.operators.events import public_events
+from recordloom.operators.events import is_due, public_events
 from recordloom.sources import folders
 from recordloom.sources.outputs import Draft, Output
-from recordloom.streaming.consumer import consume, first_arrivals
+from recordloom.streaming.consumer import consume_events
 from recordloom.streaming.upserts import rows_so_far
 
 
 def fill_inbox(deliveries: DataFrame, output: Output) -> DataFrame:
-    """Add each event to the table ``inbox`` exactly once, as it was first delivered, and return that table.
-
-    Payloads may be large, so only ids pass through Spark's state. Each batch brings its deliveries along with a
-    ticket for each one that is the first of its event, and one shuffle pairs them up.
-    """
-    first_ids = first_arrivals(deliveries.select("event_id", "delivery_id"), "event_id", "delivery_id")
-    tickets = first_ids.select("delivery_id", F.lit(True).alias("_ticket"))
-
-    def admit(batch: DataFrame, draft: Draft) -> None:
-        paired = batch.withColumn("_has_ticket", F.bool_or("_ticket").over(Window.partitionBy("delivery_id")))
-        draft.write("inbox", paired.where(F.col("_has_ticket") & F.col("_ticket").isNull()).select(*deliveries.columns))
-
-    consume(deliveries.unionByName(tickets, allowMissingColumns=True), output, admit)
+    """Add each event to the table ``inbox`` exactly once, as it was first delivered, and return that table."""
+    consume_events(deliveries, output, lambda events, draft: draft.write("inbox", events))
     return rows_so_far(output, "inbox", deliveries.schema)
 
 
@@ -34,11 +23,10 @@ def relay_outbox(deliveries: DataFrame, output: Output, public_folder: str) -> D
     subscriber may see an event twice but never misses one.
     """
 
-    def publish(batch: DataFrame, draft: Draft) -> None:
-        sent = draft.write("sent", batch.withColumn("sent_at", F.current_timestamp()))
+    def publish(events: DataFrame, draft: Draft) -> None:
+        sent = draft.write("sent", public_events(events).withColumn("sent_at", F.current_timestamp()))
         sent.drop("sent_at").write.mode("append").json(public_folder)
 
-    due = public_events(first_arrivals(deliveries, "event_id", "delivery_id"))
     folders.make_folder(output.spark, public_folder)
-    consume(due, output, publish)
-    return output.spark.read.schema(due.schema).json(public_folder, mode="FAILFAST").distinct()
+    consume_events(deliveries, output, publish, relevant=is_due())
+    return output.spark.read.schema(public_events(deliveries).schema).json(public_folder, mode="FAILFAST").distinct()

@@ -32,7 +32,9 @@ class OrderFlow:
     def __init__(self, output: Output, headers: DataFrame, lines: DataFrame, products: DataFrame):
         self.output = output
         self._stored_lines = lines
-        owned_lines = lookup(lines, headers.select("order_id"), "order_id", "semi")
+        # Orphans are few as a rule, so leaving them out costs a batch far less than matching all lines to headers.
+        orphaned = materialize(lines.select("order_id").distinct().join(headers, "order_id", "anti"))
+        owned_lines = lookup(lines, orphaned, "order_id", "anti")
         self.orders = KeyedTable(output, "orders", ["order_id"], headers)
         self.lines = KeyedTable(output, "lines", ["order_id", "line_id"], owned_lines)
         self.read_model = CustomerProjection(output)
@@ -66,7 +68,7 @@ class OrderFlow:
         line_changes = requantified.unionByName(model.added_lines(applied, taken_ids))
         headers, line_changes = materialize_all(model.next_headers(headers, applied), line_changes)
         lines = lines.join(line_changes, "line_id", "anti").unionByName(line_changes)
-        submissions = materialize(model.submission_events(applied, headers, lines))
+        submissions = materialize(model.submission_events(applied, summarize_orders(headers, lines)))
 
         stock = self.stock()
         demand = inventory.order_demand(submissions, lines, stock, priority="command_id")

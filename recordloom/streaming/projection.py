@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.functions.money import total_or_zero
 from recordloom.operators.events import ORDER_SUBMITTED, PAYMENT_AUTHORIZED, first_deliveries
 from recordloom.operators.relational import sum_or_zero
 from recordloom.sources.outputs import Draft, Output
-from recordloom.streaming.consumer import consume, first_arrivals
+from recordloom.streaming.consumer import consume_events
 from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far, touched_by
 
 MISSING_CURRENCY = "<missing>"
@@ -40,7 +40,7 @@ class CustomerProjection:
         def project(batch: DataFrame, draft: Draft) -> None:
             draft.write_all(self._upsert(draft.write(_FACTS, _facts(batch))))
 
-        consume(first_arrivals(deliveries, "event_id", "delivery_id"), self.output, project)
+        consume_events(deliveries, self.output, project, relevant=_is_projected())
         return self.read()
 
     def read(self) -> DataFrame:
@@ -64,9 +64,13 @@ class CustomerProjection:
         return KeyedTable(self.output, "read_model", _KEYS, no_rows(self.output.spark, _SCHEMA))
 
 
+def _is_projected() -> Column:
+    return F.col("event_type").isin(ORDER_SUBMITTED, PAYMENT_AUTHORIZED)
+
+
 def _facts(events: DataFrame) -> DataFrame:
     currency = F.coalesce("total.currency", F.lit(MISSING_CURRENCY)).alias("currency")
-    relevant = events.where(F.col("event_type").isin(ORDER_SUBMITTED, PAYMENT_AUTHORIZED))
+    relevant = events.where(_is_projected())
     return relevant.select("customer_id", currency, "order_id", "event_type", "total.amount", "occurred_at")
 
 

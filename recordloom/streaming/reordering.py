@@ -6,13 +6,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordloom.functions.rules import first_that_applies
 from recordloom.functions.times import shifted
 from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
 from recordloom.plans.scans import number_rows, preceding_max
 from recordloom.sources.outputs import Draft, Output
-from recordloom.streaming.consumer import consume, first_arrivals
-from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far, touched_by
+from recordloom.streaming.consumer import consume_events
+from recordloom.streaming.upserts import KeyedTable, from_lowest, no_rows, rows_so_far
 
 DEFAULT_DELAY = timedelta(hours=1)
 
@@ -33,7 +34,7 @@ class EventReorderer:
 
     def run(self, deliveries: DataFrame) -> None:
         """Work off the stream. Its last events stay held."""
-        consume(first_arrivals(deliveries, "event_id", "delivery_id"), self.output, self._apply)
+        consume_events(deliveries, self.output, self._apply)
 
     def flush(self) -> None:
         """Release all held events, because the stream has ended."""
@@ -48,30 +49,44 @@ class EventReorderer:
         return ordered.unionByName(late, allowMissingColumns=True)
 
     def _apply(self, batch: DataFrame, draft: Draft) -> None:
-        arrivals = draft.write("arrivals", batch)
-        earlier = touched_by(rows_so_far(self.output, "arrivals", arrivals.schema), arrivals.select("order_id"))
+        arrivals, held = draft.write("arrivals", batch), self._held()
+        clock = arrivals.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        last_chance = shifted(F.col("occurred_at"), self.delay)
+        route = first_that_applies(
+            {
+                "too_late": F.col("received_at") > last_chance,
+                "released": F.unix_micros(last_chance) < F.lit(clock),
+                "held": F.lit(True),
+            }
+        )
+        waiting = self._with_overtaken(arrivals).unionByName(held, allowMissingColumns=True)
+        routed = draft.write_routed(waiting, route, dict.fromkeys(["too_late", "released", "held"], held.columns))
+        draft.write_all(self._release(routed["released"]))
+
+    def _with_overtaken(self, arrivals: DataFrame) -> DataFrame:
+        earlier = from_lowest(rows_so_far(self.output, "arrivals", arrivals.schema), arrivals, "order_id")
         compared = lookup(
             preceding_max(arrivals, ["order_id"], ["delivery_id"], F.col("occurred_at"), "_latest_in_batch"),
             earlier.groupBy("order_id").agg(F.max("occurred_at").alias("_latest_before")),
             "order_id",
         )
         overtaken = F.col("occurred_at") < F.greatest("occurred_at", "_latest_in_batch", "_latest_before")
-        flagged = materialize(compared.select(*arrivals.columns, overtaken.alias("overtaken")))
-
-        held = self._held()
-        is_too_late = F.col("received_at") > shifted(F.col("occurred_at"), self.delay)
-        too_late = flagged.where(is_too_late).select(*held.columns)
-        waiting = held.unionByName(flagged.where(~is_too_late).select(*held.columns))
-        clock = arrivals.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        is_due = F.lit(False) if clock is None else F.unix_micros(shifted(F.col("occurred_at"), self.delay)) < clock
-        draft.write_all({"too_late": too_late, "held": waiting.where(~is_due), **self._release(waiting.where(is_due))})
+        return compared.select(*arrivals.columns, overtaken.alias("overtaken"))
 
     def _release(self, due: DataFrame) -> dict[str, DataFrame]:
+        """Number due events on from their order's last one. Only an order that they cut into is numbered afresh."""
         ordered = self._ordered()
-        history = materialize(ordered.read(only=due.select("order_id")).unionByName(due, allowMissingColumns=True))
-        numbered = number_rows(history, ["order_id"], ["occurred_at", "delivery_id"], "_number")
-        changed = numbered.where(~F.col("_number").eqNullSafe(F.col("event_no")))
-        return ordered.upsert(changed.withColumn("event_no", F.col("_number")))
+        released = from_lowest(rows_so_far(self.output, ordered.name, ordered.initial.schema), due, "order_id")
+        ends = released.groupBy("order_id").agg(F.max("event_no").alias("_count"), F.max("occurred_at").alias("_last"))
+        resumed = materialize(due.groupBy("order_id").agg(F.min("occurred_at").alias("_next")).join(ends, "order_id"))
+        cuts_in = F.col("_next") < F.col("_last")
+        disturbed = resumed.where(cuts_in).select("order_id")
+        if not disturbed.isEmpty():
+            due = materialize(due.unionByName(ordered.read(only=disturbed).drop("event_no")))
+
+        numbered = number_rows(due, ["order_id"], ["occurred_at", "delivery_id"], "event_no")
+        continued = lookup(numbered, resumed.where(~cuts_in), "order_id")
+        return ordered.upsert(continued.withColumn("event_no", F.col("event_no") + F.coalesce("_count", F.lit(0))))
 
     def _held(self) -> DataFrame:
         return self.output.read("held") if self.output.holding("held") else no_rows(self.output.spark, _EVENT)

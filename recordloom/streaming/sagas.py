@@ -11,7 +11,7 @@ from recordloom.functions.times import shifted
 from recordloom.operators.events import INVENTORY_FAILED, INVENTORY_RESERVED, ORDER_SUBMITTED
 from recordloom.plans.joins import lookup
 from recordloom.sources.outputs import Draft, Output
-from recordloom.streaming.consumer import consume, track_arrivals
+from recordloom.streaming.consumer import consume_deliveries
 from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far, touched_by
 
 COMPLETED, COMPENSATE, TIMED_OUT, PENDING = "completed", "compensate", "timed_out", "pending"
@@ -62,8 +62,7 @@ class SagaTracker:
 
     def run(self, deliveries: DataFrame) -> DataFrame:
         """Work off the stream, publish the orders that need attention as ``follow_ups``, and return all sagas."""
-        latest_arrival = F.max(F.unix_micros("received_at")).alias("latest_arrival")
-        consume(track_arrivals(deliveries, "event_id", "delivery_id", latest_arrival), self.output, self._apply)
+        consume_deliveries(deliveries, self.output, self._apply)
         if self.output.commits and "follow_ups" not in self.output.commits[-1].schemas:
             self.output.publish({"follow_ups": self.read().where(F.col("saga_state").isin(COMPENSATE, TIMED_OUT))})
         return self.read()
@@ -73,10 +72,11 @@ class SagaTracker:
         return decide(self._table().read(), F.timestamp_micros(F.lit(self._clock()).cast("bigint")), self.timeout)
 
     def _apply(self, batch: DataFrame, draft: Draft) -> None:
-        arrivals = draft.write("arrivals", batch.drop("event_id", "received_at"))
-        draft.note(clock=arrivals.agg(F.greatest(F.max("latest_arrival"), F.lit(self._clock()))).first()[0])
+        arrivals = draft.write("arrivals", batch.drop("event_id"))
+        latest_arrival = F.greatest(F.max(F.unix_micros("received_at")), F.lit(self._clock()))
+        draft.note(clock=arrivals.agg(latest_arrival).first()[0])
 
-        counts = F.col("is_new") & F.col("event_type").isin(*SAGA_EVENTS)
+        counts = F.col("is_first") & F.col("event_type").isin(*SAGA_EVENTS)
         touched = arrivals.where(counts).select("order_id")
         earlier = touched_by(rows_so_far(self.output, "arrivals", arrivals.schema), touched)
         draft.write_all(self._table().upsert(correlate(earlier.unionByName(arrivals).where(counts), self.timeout)))

@@ -27,15 +27,18 @@ def rows_so_far(output: Output, name: str, schema: StructType | str) -> DataFram
     return output.read_all(name) if output.holding(name) else no_rows(output.spark, schema)
 
 
-def touched_by(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of earlier batches that have one of this batch's ``keys``.
+def from_lowest(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of earlier batches whose ``key`` is not below all of this batch's.
 
-    The lowest value of the first key column is pushed into the scan. Ids tend to rise over time, so Parquet's
-    statistics then skip most of a long history. If they do not rise, that costs time but changes no result.
+    The bound is pushed into the scan. Ids tend to rise over time, so Parquet's statistics then skip most of a long
+    history. If they do not rise, that costs time but changes no result.
     """
-    leading = keys.columns[0]
-    recent = history.where(F.col(leading) >= keys.agg(F.min(leading)).scalar())
-    return lookup(recent, keys.distinct(), keys.columns, "semi")
+    return history.where(F.col(key) >= batch.agg(F.min(key)).scalar())
+
+
+def touched_by(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of earlier batches that have one of this batch's ``keys``."""
+    return lookup(from_lowest(history, keys, keys.columns[0]), keys.distinct(), keys.columns, "semi")
 
 
 @dataclass(frozen=True)
@@ -53,10 +56,8 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as of the last commit; with ``only``, just the rows that match it on some of the keys."""
-        parts = self._parts()
-        if only is not None:
-            parts = [touched_by(part, only) for part in parts]
-        return self._latest(parts)
+        rows = self._latest(self._parts())
+        return rows if only is None else touched_by(rows, only)
 
     def upsert(self, changes: DataFrame) -> dict[str, DataFrame]:
         """What the next commit must write to insert or replace ``changes``, which have one row per key at most."""

@@ -43,7 +43,7 @@ def test_the_life_of_an_order(spark, tmp_path):
     assert [row.reject_reason for row in records(judged.orderBy("command_id"))] == [reason for _, reason in script]
     applied = log.where(F.col("command_id").isin(2, 6, 9))
     next_state = commands.next_headers(headers, applied), commands.next_lines(lines, applied)
-    (event,) = records(commands.submission_events(applied, *next_state))
+    (event,) = records(commands.submission_events(applied, orders.summarize_orders(*next_state)))
     assert (event.customer_id, event.total, event.currency) == (7, 100, "CNY")
 
 

@@ -142,3 +142,13 @@ def test_values_are_folded_from_the_root_down():
     links = [(1, n, n - 1 if n else None, letter) for n, letter in enumerate("abcdefghij")] + [(1, 99, 3, "X")]
     folded = fold_from_roots(frame("k int, n int, up int, text string", links), ["k"], "n", "up", "text", F.concat)
     assert_same_rows(tuples(folded), [*((1, n, "abcdefghij"[: n + 1]) for n in range(10)), (1, 99, "abcdX")])
+
+
+def test_values_are_folded_through_a_random_forest():
+    draw, links, paths = random.Random(4), [], []
+    for node in range(300):
+        parent = draw.randrange(max(node - 4, 0), node) if node and draw.random() < 0.97 else None
+        links.append((1, node, parent, f"{node},"))
+        paths.append(("" if parent is None else paths[parent]) + f"{node},")
+    folded = fold_from_roots(frame("k int, n int, up int, text string", links), ["k"], "n", "up", "text", F.concat)
+    assert_same_rows(tuples(folded), [(1, node, path) for node, path in enumerate(paths)])

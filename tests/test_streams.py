@@ -107,6 +107,15 @@ def test_events_are_held_until_nothing_earlier_can_come(spark, tmp_path, output_
     assert {event.event_id: event.event_no for event in records(restarted.read())}["e3"] == 3
 
 
+def test_only_an_event_that_cuts_in_makes_its_order_be_numbered_afresh(spark, tmp_path, output_dir):
+    log = deliveries(("A", 1, 1, 1), ("A", 2, 1, 1), ("cuts in", 1, 0.5, 1), ("ties", 2, 1, 1))
+    streams.reorder_events(spark, write_tables(tmp_path / "early", order_events=log[:2]), output_dir, batches=1)
+    result = streams.reorder_events(spark, write_tables(tmp_path / "grown", order_events=log), output_dir, batches=1)
+    assert dict(tuples(result.select("event_id", "event_no"))) == {"e2": 1, "e0": 2, "e1": 1, "e3": 2}
+    written = [event.event_id for event in records(Output(spark, output_dir).read_all("ordered"))]
+    assert sorted(written) == ["e0", "e0", "e1", "e2", "e3"]
+
+
 def test_the_order_flow_keeps_all_its_tables_consistent_across_a_stop(spark, awkward_dir, output_dir):
     with stop_at_commit(1, after=True):
         run_order_flow(spark, awkward_dir, output_dir, batches=2)
