@@ -15,6 +15,8 @@ OUTCOMES = {
     "change_quantities": "unknown_order not_draft unknown_line bad_quantity",
     "submit_orders": "unknown_order not_draft no_lines before_creation mixed_currency",
     "apply_versioned": "applied conflict unknown_order",
+    "retry_conflicts": """unknown_kind bad_amount blank_currency bad_currency not_draft currency_mismatch bad_quantity
+        no_product unknown_line no_lines before_creation mixed_currency""",
     "reserve_stock": "reserved refused bad_quantity unknown_product",
     "run_order_flow": "completed compensate",
     "track_sagas": "completed compensate timed_out pending",

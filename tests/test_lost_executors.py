@@ -1,5 +1,7 @@
 """Jobs that work in several passes give the same result when shuffle output is lost and computed again."""
 
+import time
+
 import pytest
 
 from tests.support.conditions import losing_executors
@@ -12,6 +14,15 @@ JOBS = [
 ]
 
 
+def test_a_loss_makes_spark_compute_a_shuffle_again(spark):
+    stamped = spark.range(4).selectExpr("reflect('java.lang.System', 'nanoTime') AS stamp").repartition(2, "stamp")
+    stamps = set(stamped.collect())
+    assert set(stamped.collect()) == stamps
+    with losing_executors(spark, every=0):
+        time.sleep(1)
+    assert set(stamped.collect()).isdisjoint(stamps)
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", JOBS)
 def test_lost_executors_change_no_result(spark, awkward_dir, name):
