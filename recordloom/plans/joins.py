@@ -1,6 +1,6 @@
 """Joins that stay parallel under skew.
 
-Nothing here hints a broadcast. Spark broadcasts a side only when its measured size allows, and shuffles otherwise.
+A side is broadcast only when its measured size allows, and is shuffled otherwise.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,10 @@ from recordloom.plans.lineage import materialize
 from recordloom.session import SKEW_SETTINGS, prefer, shuffle_width
 
 TILE_ROWS = 1024
+MAX_ATTACHED_BYTES_SETTING = "spark.recordloom.maxAttachedBytes"
+DEFAULT_MAX_ATTACHED_BYTES = 32 * 1024 * 1024
+
+_HASHED_ROW_BYTES = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -32,6 +36,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(keyed, matches, how).drop(*aliases.values())
 
 
+def attach(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join narrow findings to ``rows`` that are costly to shuffle, such as whole documents.
+
+    ``table`` is stored and measured first. Up to ``MAX_ATTACHED_BYTES_SETTING`` it is broadcast, so that ``rows``
+    stay where they are. Beyond that both sides are shuffled.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_ATTACHED_BYTES_SETTING, str(DEFAULT_MAX_ATTACHED_BYTES)))
+    stored = materialize(table)
+    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _HASHED_ROW_BYTES)).first()
+    return rows.join(F.broadcast(stored) if (size or 0) <= limit else stored, on if isinstance(on, str) else [*on], how)
+
+
 def flag_existing(rows: DataFrame, known: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
     """Add a boolean that tells whether ``known`` has the row's key. Repeated keys never multiply rows."""
     keys = known.select(on).distinct().withColumn(flag, F.lit(True))

@@ -9,12 +9,9 @@ digest, beside a small file with its real names; the listing undoes that.
 
 import hashlib
 import json
-import posixpath
-import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -28,6 +25,7 @@ from recordloom.plans.joins import flag_existing
 from recordloom.plans.lineage import materialize
 from recordloom.session import core_count, shuffle_width
 from recordloom.sources import folders
+from recordloom.sources.task_files import open_folder, put_file
 
 ESCAPED_FOLDER = ".escaped-names"
 CHUNK_BYTES = 1024 * 1024
@@ -47,24 +45,15 @@ def write_tree(files: DataFrame, root: str) -> None:
     root = folders.make_folder(spark, root)
 
     def write_files(rows: Iterator[dict]) -> Iterable[dict]:
-        filesystem, base = _open(root)
-        filesystem.create_dir(drafts := f"{base}.drafts")
-
-        def put(location: str, content: bytes) -> None:
-            """A file appears whole, so a task that is lost or run twice does no harm."""
-            with filesystem.open_output_stream(draft := f"{drafts}/{uuid.uuid4().hex}", compression=None) as stream:
-                stream.write(content)
-            filesystem.create_dir(posixpath.dirname(f"{base}/{location}"))
-            filesystem.move(draft, f"{base}/{location}")
-
+        filesystem, base = open_folder(root)
         for row in rows:
             location = "/".join(row["names"])
             if row["is_escaped"]:
                 names = json.dumps(row["names"]).encode()
                 digest = hashlib.new(ALGORITHM, names + row["content"]).hexdigest()
                 location = f"{ESCAPED_FOLDER}/{digest[:2]}/{digest}"
-                put(location + _NAMES_SUFFIX, names)
-            put(location, row["content"])
+                put_file(filesystem, base, location + _NAMES_SUFFIX, names)
+            put_file(filesystem, base, location, row["content"])
         return ()
 
     flagged = flag_existing(files, _contested_paths(files), "names", "_is_contested")
@@ -97,7 +86,7 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     root = folders.qualified(listing.sparkSession, root)
 
     def read(rows: Iterator[dict]) -> Iterator[dict]:
-        filesystem, base = _open(root)
+        filesystem, base = open_folder(root)
         for row in rows:
             with filesystem.open_input_stream(f"{base}/{row['location']}", compression=None) as stream:
                 yield {"names": row["names"], "content": stream.read()}
@@ -112,7 +101,7 @@ def digest_files(listing: DataFrame, root: str, chunk_bytes: int = CHUNK_BYTES)
     root = folders.qualified(listing.sparkSession, root)
 
     def digest(rows: Iterator[dict]) -> Iterator[dict]:
-        filesystem, base = _open(root)
+        filesystem, base = open_folder(root)
         for row in rows:
             state, size = hashlib.new(ALGORITHM), 0
             with filesystem.open_input_stream(f"{base}/{row['location']}", compression=None) as stream:
@@ -128,7 +117,7 @@ def _list_folders(pending: DataFrame, root: str, budget: int) -> DataFrame:
     """Files with their names, and the folders that are still to be listed without."""
 
     def walk(rows: Iterator[dict]) -> Iterator[dict]:
-        filesystem, base = _open(root)
+        filesystem, base = open_folder(root)
         queue = deque(row["location"] for row in rows)
         for _ in range(budget):
             if not queue:
@@ -172,11 +161,6 @@ def _dealt_out(listing: DataFrame) -> DataFrame:
     return listing.select("location", "names").repartition(shuffle_width(listing.sparkSession), "location")
 
 
-def _open(root: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = root.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def _map_files(rows: DataFrame, visit: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
     """Run ``visit`` over each task's rows, sending its results back in batches of a bounded size."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
