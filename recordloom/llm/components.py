@@ -1,0 +1,55 @@
+"""Connected components by repeated local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from recordloom.plans.graphs import DEFAULT_MAX_LOCAL_GRAPH, MAX_LOCAL_GRAPH_SETTING
+from recordloom.plans.joins import lookup
+from recordloom.plans.lineage import materialize
+
+
+def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
+    """For each ``node`` in ``links`` (``node``, ``other``), the smallest node that it reaches, as ``component``.
+
+    Every node merges into whichever of itself and its neighbours has the lowest hash, which shrinks any graph by a
+    constant factor per level. Once the rest is measured to be within ``MAX_LOCAL_GRAPH_SETTING``, a task finishes it.
+    """
+    links = materialize(links.where("node != other"))
+    limit = int(links.sparkSession.conf.get(MAX_LOCAL_GRAPH_SETTING, str(DEFAULT_MAX_LOCAL_GRAPH)))
+    if links.count() <= limit:
+        return materialize(links.coalesce(1).mapInArrow(_finish, "node bigint, component bigint"))
+
+    ends = links.select(F.explode(F.array("node", "other")).alias("end"), "node", "other")
+    choices = (F.struct(F.xxhash64(F.lit(level), end).alias("draw"), F.col(end).alias("id")) for end in links.columns)
+    merged = materialize(ends.groupBy(F.col("end").alias("node")).agg(F.min(F.least(*choices))["id"].alias("into")))
+    moved = links.join(merged, "node").join(merged.toDF("other", "other_into"), "other")
+    rest = moved.select(F.least("into", "other_into").alias("node"), F.greatest("into", "other_into").alias("other"))
+    upper = connected_components(rest.distinct(), level + 1).toDF("into", "root")
+
+    rooted = merged.join(upper, "into", "left").select("node", F.coalesce("root", "into").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("node").alias("component"))
+    return materialize(lookup(rooted, smallest, "root").select("node", "component"))
+
+
+def smallest_reachable(nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ends of links that one task holds, and the smallest end that each of them reaches."""
+    ids, numbers = np.unique(np.concatenate([nodes, others]), return_inverse=True)
+    left, right = numbers.reshape(2, -1)
+    roots = np.arange(len(ids))
+    while (is_open := roots[left] != roots[right]).any():
+        left, right = roots[left[is_open]], roots[right[is_open]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return ids, ids[roots]
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        links = pa.Table.from_batches(held)
+        nodes, components = smallest_reachable(links["node"].to_numpy(), links["other"].to_numpy())
+        yield pa.record_batch({"node": nodes, "component": components})
