@@ -16,6 +16,8 @@ STEPS, BAGS_PER_STEP = 600, 64
 LEARNING_RATE, WEIGHT_DECAY = 0.01, 0.001
 
 _MIN_SPREAD = 0.05
+# Decay would keep the attention flat, so that a long bag would drown the one instance that decides it.
+_UNDECAYED = ("content", "gate", "attend")
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ def fit(features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, seed: int =
         gradients = model.gradients(features[ragged.ranges(starts[bags], sizes[bags])], sizes[bags], labels[bags])
         rate = LEARNING_RATE * (1 - step / STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for name, weight in model.weights.items():
-            gradient = gradients[name] + WEIGHT_DECAY * weight
+            gradient = gradients[name] + (0 if name in _UNDECAYED else WEIGHT_DECAY * weight)
             means[name] = 0.9 * means[name] + 0.1 * gradient
             squares[name] = 0.99 * squares[name] + 0.01 * gradient**2
             weight -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
