@@ -10,13 +10,13 @@ from pathlib import Path
 from types import UnionType
 from typing import Any, get_args, get_origin
 
-from recordloom.jobs import all_jobs
+from recordloom.jobs import Job, all_jobs
 from recordloom.session import build_session, local_settings
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and store or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, cores, result_dir, shown = (options.pop(name) for name in ("job", "local", "result_dir", "show"))
     spark = build_session(f"local[{cores}]", local_settings(cores)) if cores else build_session()
     result = job(spark, **options)
@@ -26,16 +26,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """One subcommand per job; by default, per job of ``recordloom.jobs``."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--local", type=int, nargs="?", const=os.cpu_count(), help="run here, on so many cores")
     common.add_argument("--result-dir", help="write the job's result to this new folder, as Parquet")
     common.add_argument("--show", type=int, default=20, help="rows to print if the result is not written")
 
-    parser = argparse.ArgumentParser(prog="recordloom", description="Run a Spark job on business records.")
+    parser = argparse.ArgumentParser(prog="recordloom", description="Run a Spark job.")
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         subcommand = subcommands.add_parser(name, parents=[common], help=summary, description=description)

@@ -9,7 +9,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -31,5 +31,5 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB query that lies beside a job and returns the same rows, if SQL can state them."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None

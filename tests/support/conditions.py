@@ -1,13 +1,14 @@
 """Conditions to run jobs under: settings that stand in for a large cluster, sudden stops and lost executors."""
 
 import threading
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from unittest import mock
 
 import pytest
 
 from recordloom.plans.graphs import MAX_LOCAL_GRAPH_SETTING
+from recordloom.plans.joins import MAX_ATTACHED_BYTES_SETTING
 from recordloom.plans.slices import MIN_SLICE_ROWS_SETTING
 from recordloom.sources import folders
 
@@ -15,6 +16,7 @@ from recordloom.sources import folders
 AS_IF_LARGE = {
     MIN_SLICE_ROWS_SETTING: "12",
     MAX_LOCAL_GRAPH_SETTING: "60",
+    MAX_ATTACHED_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -60,6 +62,9 @@ def losing_executors(spark, every):
             yield
         finally:
             is_over.set()
+            wait([losses])
+            # The executor lives on, but Spark has forgotten its blocks, through which large task results travel.
+            context._jsc.sc().env().blockManager().reregister()
     assert losses.result(), "the block ended before an executor was lost"
 
 
