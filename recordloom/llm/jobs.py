@@ -85,6 +85,20 @@ def export_token_ids(
     return store_token_ids(read_corpus_table(spark, data_dir, "documents"), output_dir, tokenizer_dir)
 
 
+JOBS = [
+    format_conversations,
+    score_quality,
+    count_document_tokens,
+    check_quality_rules,
+    find_contamination,
+    archive_pages,
+    dedupe_passages,
+    find_near_duplicates,
+    mix_sources,
+    export_token_ids,
+]
+
+
 def format_text_chats(messages: DataFrame) -> DataFrame:
     """Format messages whose content is a single ``text``."""
     return format_chats(messages.withColumn("parts", F.array(content_part("text", text=F.col("text")))))
