@@ -5,24 +5,28 @@ that a rollback takes only if its target exists are all this fold. No window can
 depends on the refusals before it.
 
 Ordinary keys are folded in one sorted pass. The slices of a frequent key are first tried in parallel from guessed
-counters. A trial reports how far the counter moved and the range of starting values for which every decision would
-have been the same, so one trial usually settles a slice even if its guess was off. Guesses affect only the number
-of passes: a few as a rule, and one per slice at worst.
+counters. A trial reports where the counter ends from every start in a band around the guess, and the whole range of
+starts for which every decision would be the same as for the guess. So one trial usually settles a slice even if its
+guess was off. Guesses affect only the number of passes, and a pass reads only the narrow rows of open slices.
 """
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from recordloom.functions.arrow_rows import python_rows
+from recordloom.plans.lineage import materialize
 from recordloom.plans.slices import SLICE, Order, Sliced, slice_rows
 
+_BAND = 48
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _TERMS = ["_start", "_step", "_at_least", "_at_most"]
 
@@ -49,7 +53,7 @@ def guarded_counter(
         F.lit(_HIGHEST) if at_most is None else F.coalesce(at_most, F.lit(_HIGHEST)),
     ]
     sliced = slice_rows(rows.withColumns({name: term.cast("bigint") for name, term in zip(_TERMS, terms)}), keys, order)
-    started = _with_starts(sliced, _settle(sliced), "left") if sliced.split_hashes else sliced.rows
+    started = _with_starts(sliced, _settle(sliced)) if sliced.split_hashes else sliced.rows
     is_applied = step.isNotNull() & _is_in_range()
     counter_after = F.col("_counter") + F.when(is_applied, F.col("_step")).otherwise(0)
     folded = _fold(started, sliced).withColumns({"is_applied": is_applied, "counter_after": counter_after})
@@ -82,13 +86,27 @@ def _fold(rows: DataFrame, sliced: Sliced) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Trial:
-    """A slice that started at ``start`` moved the counter by ``moved``, as it would from any start in the range."""
+    """Where a slice ``ends`` from each start within ``_BAND`` of ``start``.
+
+    From any start between ``lowest_start`` and ``highest_start``, it moves the counter as far as from ``start``.
+    """
 
     start: int
-    moved: int
+    ends: Sequence[int]
     lowest_start: int
     highest_start: int
 
+    @property
+    def moved(self) -> int:
+        """How far the counter moves from ``start``."""
+        return self.ends[_BAND] - self.start
+
+    def end_from(self, start: int) -> int | None:
+        """The counter after the slice, if this trial tells."""
+        if abs(start - self.start) <= _BAND:
+            return self.ends[start - self.start + _BAND]
+        return start + self.moved if self.lowest_start <= start <= self.highest_start else None
+
 
 @dataclass
 class _Slice:
@@ -99,7 +117,7 @@ class _Slice:
 
     def end_from(self, start: int) -> int | None:
         """The counter after this slice, if some trial holds for ``start``."""
-        return next((start + t.moved for t in self.trials if t.lowest_start <= start <= t.highest_start), None)
+        return next((end for trial in self.trials if (end := trial.end_from(start)) is not None), None)
 
     def likely_end(self) -> int | None:
         """Where the liveliest trial ended."""
@@ -112,13 +130,12 @@ _Start = tuple[str, int, int]
 
 def _settle(sliced: Sliced) -> list[_Start]:
     """The exact starting counter of every slice of the split keys. Only per-slice summaries are collected."""
-    asks_for = F.when(F.col("_at_least") > _LOWEST, F.struct(*(key.name for key in sliced.order), "_at_least"))
-    overview = (
-        sliced.rows.where(sliced.is_split())
-        .groupBy(*sliced.keys, SLICE)
-        .agg(F.min("_start").alias("_start"), F.min(asks_for)["_at_least"].alias("_guess"))
-        .select(sliced.key_text(), SLICE, "_start", F.coalesce("_guess", "_start"))
-    )
+    order = [key.name for key in sliced.order]
+    split_rows = sliced.rows.where(sliced.is_split())
+    moves = materialize(split_rows.select(sliced.key_text().alias("_key"), SLICE, *order, *_TERMS))
+    asks_for = F.when((F.col("_at_least") > _LOWEST) & (F.col("_step") != 0), F.struct(*order, "_at_least"))
+    guess = F.coalesce(F.min(asks_for)["_at_least"], F.min("_start"))
+    overview = moves.groupBy("_key", SLICE).agg(F.min("_start"), guess)
     chains: dict[tuple[str, int], list[_Slice]] = defaultdict(list)
     for key, number, start, first_guess in sorted(overview.collect()):
         chains[key, start].append(_Slice(key, number, first_guess))
@@ -129,7 +146,7 @@ def _settle(sliced: Sliced) -> list[_Start]:
         guesses = [guess for _, wanted in walks for guess in wanted]
         if not guesses:
             return [start for settled, _ in walks for start in settled]
-        _run_trials(sliced, guesses, slices)
+        _run_trials(moves, sliced.sort_columns(), guesses, slices)
 
 
 def _walk(chain: Sequence[_Slice], counter: int) -> tuple[list[_Start], set[_Start]]:
@@ -153,37 +170,48 @@ def _walk(chain: Sequence[_Slice], counter: int) -> tuple[list[_Start], set[_Sta
     return settled, guesses
 
 
-def _run_trials(sliced: Sliced, guesses: Sequence[_Start], slices: Mapping[tuple[str, int], _Slice]) -> None:
-    needed = [*sliced.keys, *(key.name for key in sliced.order), SLICE, *_TERMS]
-    tried = _fold(_with_starts(sliced, guesses, "inner").where("_step != 0").select(*needed), sliced)
-
-    counter = F.col("_counter").cast("decimal(20,0)")
-    to_floor, to_ceiling = F.col("_at_least") - counter, F.col("_at_most") - counter
-    least_shift = F.when(_is_in_range(), to_floor).when(to_ceiling < 0, to_ceiling + 1)
-    most_shift = F.when(_is_in_range(), to_ceiling).when(to_floor > 0, to_floor - 1)
-    summaries = (
-        tried.groupBy(*sliced.keys, SLICE, "_start")
-        .agg(
-            F.sum(F.when(_is_in_range(), F.col("_step")).otherwise(0)).alias("moved"),
-            F.coalesce(F.max(least_shift) + F.col("_start"), F.lit(_LOWEST)).alias("lowest"),
-            F.coalesce(F.min(most_shift) + F.col("_start"), F.lit(_HIGHEST)).alias("highest"),
-        )
-        .select(sliced.key_text(), SLICE, "_start", "moved", "lowest", "highest")
-    )
-    outcomes = {tuple(row[:3]): map(int, row[3:]) for row in summaries.collect()}
+def _run_trials(
+    moves: DataFrame, order: Sequence[Column], guesses: Sequence[_Start], slices: Mapping[tuple[str, int], _Slice]
+) -> None:
+    identity = ["_key", SLICE, "_given"]
+
+    def try_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in python_rows(batch, [*identity, *_TERMS[1:]]))
+        for (key, number, start), own in groupby(rows, lambda row: row[:3]):
+            trial = asdict(_try(start, (row[3:] for row in own)))
+            yield pa.record_batch({"summary": [json.dumps([key, number, trial])]})
+
+    is_open = (F.col(SLICE) >= min(number for _, number, _ in guesses)) & (F.col("_step") != 0)
+    tried = moves.where(is_open).join(_listed(moves.sparkSession, guesses), ["_key", SLICE]).repartition(*identity)
+    summaries = tried.sortWithinPartitions(*identity, *order).mapInArrow(try_slices, "summary string")
+    found = (json.loads(summary) for (summary,) in summaries.collect())
+    trials = {(key, number, trial["start"]): _Trial(**trial) for key, number, trial in found}
     for key, number, start in guesses:
-        outcome = outcomes.get((key, number, start), (0, _LOWEST, _HIGHEST))
-        slices[key, number].trials.append(_Trial(start, *outcome))
-
-
-def _with_starts(sliced: Sliced, starts: Sequence[_Start], how: str) -> DataFrame:
-    """Replace ``_start`` in the listed slices. There are two starts per slice at most, so they are broadcast."""
-    fields = ("_key", "_number", "_given")
-    listed = F.from_json(
-        F.lit(json.dumps([dict(zip(fields, start)) for start in starts])),
-        "array<struct<_key: string, _number: int, _given: bigint>>",
-    )
-    given = sliced.rows.sparkSession.tvf.inline(listed)
-    matches = [F.when(sliced.is_split(), sliced.key_text()) == F.col("_key"), F.col(SLICE) == F.col("_number")]
-    joined = sliced.rows.join(F.broadcast(given), matches, how)
-    return joined.withColumn("_start", F.coalesce("_given", "_start")).drop(*fields)
+        slices[key, number].trials.append(trials.get((key, number, start)) or _try(start, ()))
+
+
+def _try(start: int, moves: Iterable[tuple[int, int, int]]) -> _Trial:
+    band, moved, lowest, highest = start + np.arange(-_BAND, _BAND + 1), 0, _LOWEST, _HIGHEST
+    for step, at_least, at_most in moves:
+        band += step * ((at_least <= band) & (band <= at_most))
+        if start + moved < at_least:
+            highest = min(highest, at_least - moved - 1)
+        elif start + moved > at_most:
+            lowest = max(lowest, at_most - moved + 1)
+        else:
+            lowest, highest, moved = max(lowest, at_least - moved), min(highest, at_most - moved), moved + step
+    return _Trial(start, band.tolist(), lowest, highest)
+
+
+def _with_starts(sliced: Sliced, starts: Sequence[_Start]) -> DataFrame:
+    """Replace ``_start`` in the listed slices."""
+    keyed = sliced.rows.withColumn("_key", F.when(sliced.is_split(), sliced.key_text()))
+    joined = keyed.join(_listed(keyed.sparkSession, starts), ["_key", SLICE], "left")
+    return joined.withColumn("_start", F.coalesce("_given", "_start")).select(*sliced.rows.columns)
+
+
+def _listed(spark: SparkSession, starts: Sequence[_Start]) -> DataFrame:
+    """There are two starts per slice at most, so they are broadcast."""
+    entries = json.dumps([dict(zip(("_key", SLICE, "_given"), start)) for start in starts])
+    listed = F.from_json(F.lit(entries), f"array<struct<_key: string, {SLICE}: int, _given: bigint>>")
+    return F.broadcast(spark.tvf.inline(listed))

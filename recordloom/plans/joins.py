@@ -3,19 +3,21 @@
 A side is broadcast only when its measured size allows, and is shuffled otherwise.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.plans.lineage import materialize
-from recordloom.session import SKEW_SETTINGS, prefer, shuffle_width
+from recordloom.session import shuffle_width
 
 TILE_ROWS = 1024
 MAX_ATTACHED_BYTES_SETTING = "spark.recordloom.maxAttachedBytes"
 DEFAULT_MAX_ATTACHED_BYTES = 32 * 1024 * 1024
 
 _HASHED_ROW_BYTES = 64
+_SHUFFLING_STEP = re.compile(r"^[ :+-]*(Aggregate|Deduplicate|Join|Window|RepartitionByExpression) ", re.MULTILINE)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -24,12 +26,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     ``how`` is left, inner, semi or anti. Adaptive execution splits an oversized join partition over many tasks,
     but only if both sides come straight out of a shuffle. A table that was just aggregated by the key would skip
     its shuffle and so pin the frequent key to one task. Joining on ``greatest(key, key)``, which has the same
-    value but which the planner cannot match with the aggregate's partitioning, keeps the join splittable.
+    value but which the planner cannot match with the aggregate's partitioning, keeps the join splittable. A stored
+    table is joined on its plain key, so that filters on the key reach its scan.
     """
-    prefer(rows.sparkSession, SKEW_SETTINGS)
+    is_shuffled = _SHUFFLING_STEP.search(table._jdf.queryExecution().analyzed().treeString())
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     keyed = table.select(
-        *(F.greatest(key, key).alias(alias) for key, alias in aliases.items()),
+        *((F.greatest(key, key) if is_shuffled else F.col(key)).alias(alias) for key, alias in aliases.items()),
         *(name for name in table.columns if name not in aliases),
     )
     matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]

@@ -31,9 +31,11 @@ def preceding_max(rows: DataFrame, keys: Sequence[str], order: Order, value: Col
     return carried.withColumn(name, F.greatest(within_slice, _CARRY)).drop(SLICE, _CARRY)
 
 
-def preceding_sum(rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+def preceding_sum(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str, row_count: int | None = None
+) -> DataFrame:
     """The sum of the integer column ``value`` over the key's earlier rows, 0 for its first row."""
-    sliced = slice_rows(rows, keys, order)
+    sliced = slice_rows(rows, keys, order, row_count)
     within_slice = F.sum(value).over(sliced.window().rowsBetween(Window.unboundedPreceding, -1))
     total = F.coalesce(within_slice, F.lit(0)) + F.coalesce(_CARRY, F.lit(0))
     return _with_carry(sliced, F.sum(value), F.sum).withColumn(name, total).drop(SLICE, _CARRY)

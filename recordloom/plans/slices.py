@@ -87,15 +87,16 @@ class Sliced:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.sort_columns())
 
 
-def slice_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> Sliced:
+def slice_rows(rows: DataFrame, keys: Sequence[str], order: Order, row_count: int | None = None) -> Sliced:
     """Slice every key that has more than a fair share of the rows, and more than ``MIN_SLICE_ROWS_SETTING``.
 
-    ``order`` must be unique within a key. ``rows`` is scanned twice here, so materialize it if it is costly.
+    ``order`` must be unique within a key. ``rows`` is sampled here, and counted unless ``row_count`` is given, so
+    materialize it if it is costly.
     """
     spark = rows.sparkSession
     order = sort_keys(order)
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    row_count = rows.count()
+    row_count = rows.count() if row_count is None else row_count
     rows_per_slice = max(min_rows, row_count // min(MAX_CUTS, 4 * shuffle_width(spark)))
 
     hashed = rows.withColumn(_KEY_HASH, _key_hash(keys))

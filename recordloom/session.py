@@ -43,13 +43,6 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory, "spark.buffer.pageSize": "2m"}
 
 
-def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply the settings for which the session's owner has chosen no value."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a block, then restore what was there."""

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from recordloom.plans import counters
 from recordloom.plans.chains import fold_from_roots
 from recordloom.plans.graphs import MAX_LOCAL_GRAPH_SETTING, with_depths
-from recordloom.plans.joins import fan_out, flag_existing, lookup
+from recordloom.plans.joins import MAX_ATTACHED_BYTES_SETTING, attach, fan_out, flag_existing, lookup
 from recordloom.plans.picking import first_per_key, last_per_key
-from recordloom.plans.scans import number_rows, preceding_max
+from recordloom.plans.scans import number_rows, preceding_max, preceding_sum
 from recordloom.plans.slices import MIN_SLICE_ROWS_SETTING, SLICE, SortKey, slice_rows
 from recordloom.session import temporary_settings
+from recordloom.sources.tables import read_tables
 from tests.support.conditions import plan_of
 from tests.support.tables import assert_same_rows, frame, tuples
 
@@ -47,6 +48,8 @@ def test_scans_equal_plain_windows(keys, first_key):
     numbered, compared = number_rows(rows, keys, order, "n"), preceding_max(rows, keys, order, F.col("value"), "m")
     assert_same_rows(tuples(numbered), tuples(rows.select("*", F.row_number().over(window))))
     assert_same_rows(tuples(compared), tuples(rows.select("*", running)))
+    before = F.sum("id").over(window) - F.col("id")
+    assert_same_rows(tuples(preceding_sum(rows, keys, order, "id", "s")), tuples(rows.select("*", before)))
 
 
 def stock_requests(draw):
@@ -66,7 +69,18 @@ def revisions(draw):
     return 0, [(1, draw.choice([None, None, draw.randint(1, 90), 10**6]), None) for _ in range(3000)]
 
 
-@pytest.mark.parametrize("history", [stock_requests, version_chain, version_chain_that_breaks, revisions])
+def close_rollbacks(draw):
+    revision, moves = 0, []
+    for _ in range(8000):
+        target = draw.choice([None, revision + draw.randint(-3, 3)])
+        revision += target is None or target <= revision
+        moves.append((1, target, None))
+    return 0, moves
+
+
+@pytest.mark.parametrize(
+    "history", [stock_requests, version_chain, version_chain_that_breaks, revisions, close_rollbacks]
+)
 def test_one_long_history_is_folded_exactly_in_a_few_parallel_passes(spark, history):
     start, moves = history(random.Random(2))
     expected, counter = [], start
@@ -78,7 +92,7 @@ def test_one_long_history_is_folded_exactly_in_a_few_parallel_passes(spark, hist
     rows = frame("key int, id int, step int, low int, high int", [(None, i, *move) for i, move in enumerate(moves)])
     terms = {"start": F.lit(start), "step": F.col("step"), "at_least": F.col("low"), "at_most": F.col("high")}
     with (
-        temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: "100"}),
+        temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: "100", "spark.sql.shuffle.partitions": "20"}),
         mock.patch.object(counters, "_run_trials", wraps=counters._run_trials) as passes,
     ):
         folded = counters.guarded_counter(rows, ["key"], ["id"], **terms)
@@ -100,6 +114,22 @@ def test_a_lookup_in_an_aggregate_can_be_split_by_adaptive_execution(spark):
     assert "skew=true" in plan_of(regrouped)
 
 
+def test_a_key_filter_reaches_both_scans_of_a_lookup_that_leaves_the_session_alone(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    before = session.conf.getAll
+    joined = lookup(*read_tables(session, sample_dir, "order_lines", "order_headers"), "order_id")
+    assert plan_of(joined.where("order_id < 50")).count("LessThan(order_id,50)") == 2
+    assert session.conf.getAll == before
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("100000", True), ("1000", False)])
+def test_findings_are_broadcast_only_up_to_their_measured_size(spark, as_if_large, limit, is_broadcast):
+    with temporary_settings(spark, {MAX_ATTACHED_BYTES_SETTING: limit}):
+        joined = attach(spark.range(500), spark.range(100), "id", "anti")
+    assert ("Broadcast" in plan_of(joined), joined.count()) == (is_broadcast, 400)
+
+
 def test_flagging_keys_neither_multiplies_rows_nor_matches_nulls():
     flagged = flag_existing(frame("k int", [(1,), (2,), (None,)]), frame("k int", [(1,), (1,), (None,)]), "k", "found")
     assert_same_rows(tuples(flagged), [(1, True), (2, False), (None, False)])
