@@ -1,15 +1,19 @@
 """Exact money arithmetic. Amounts are decimals throughout."""
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordloom.functions.rules import is_not_true
+from recordloom.functions.rules import decode, is_not_true
 from recordloom.functions.text import ascii_upper, is_blank, trim
 
 TOTAL = "decimal(38,2)"
 MAX_RATE_PLACES = 7
+USUAL_PLACES, MAX_PLACES = 2, 8
+# The currencies whose smallest unit is not a hundredth.
+CURRENCY_PLACES = {"JPY": 0, "KWD": 3}
 
 
 def round_half_even(amount: Column, places: int = 2) -> Column:
@@ -17,6 +21,22 @@ def round_half_even(amount: Column, places: int = 2) -> Column:
     return F.bround(amount, places).cast(f"decimal({16 + places},{places})")
 
 
+def places_of(currency: Column, places: Mapping[str, int]) -> Column:
+    """The number of decimal places of a currency code, given those that do not have the usual two."""
+    if not all(0 <= count <= MAX_PLACES for count in places.values()):
+        raise ValueError(f"a currency has 0 to {MAX_PLACES} decimal places, not {dict(places)}")
+    return F.coalesce(decode(currency, places), F.lit(USUAL_PLACES)) if places else F.lit(USUAL_PLACES)
+
+
+def minor_units(amount: Column, currency: Column, places: Mapping[str, int]) -> Column:
+    """An amount as a whole number of its currency's smallest unit, rounded half to even."""
+    choices = (
+        F.when(places_of(currency, places) == count, (F.bround(amount, count) * 10**count).cast("decimal(26,0)"))
+        for count in sorted({USUAL_PLACES, *places.values()})
+    )
+    return F.coalesce(*choices)
+
+
 def currency_code(typed: Column) -> Column:
     """A currency as typed, trimmed and upper-cased; null unless it is three ASCII letters."""
     return F.when(trim(typed).rlike(r"\A[A-Za-z]{3}\z"), ascii_upper(trim(typed)))

@@ -1,10 +1,12 @@
 """Totals, prices and other forms of the stored orders."""
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordloom.functions.money import CURRENCY_PLACES
 from recordloom.operators import orders
 from recordloom.operators.validation import REJECT_REASON, quarantine_or
 from recordloom.sources.outputs import Output
@@ -24,6 +26,24 @@ def gross_prices(spark: SparkSession, data_dir: str, rate: Decimal = Decimal("0.
     return priced.select("line_id", "unit_currency", F.col("unit_amount").alias("net_unit"), "gross_unit", "gross_line")
 
 
+def restate_money(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, places: Mapping[str, int] = CURRENCY_PLACES
+) -> DataFrame:
+    """Migrate two-decimal prices to each currency's smallest unit, and show per order what the rounding changes.
+
+    ``places`` names the currencies that do not have two decimal places. The restated ``lines`` and the
+    ``quarantine`` of lines with a negative price, a bad currency or a quantity below 1 are published together.
+    """
+    lines = read_table(spark, data_dir, "order_lines")
+    tables = {
+        "lines": [*lines.drop("unit_currency").columns, "currency", "decimal_places", "unit_minor"],
+        "quarantine": [*lines.columns, REJECT_REASON],
+    }
+    with Output(spark, output_dir).commit() as draft:
+        stored = draft.write_routed(orders.restate_lines(lines, places), quarantine_or("lines"), tables)
+    return orders.restated_totals(stored["lines"])
+
+
 def nest_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each order with its lines as one ``nested`` record, and the ``orders`` and ``lines`` flattened back."""
     headers, lines = read_tables(spark, data_dir, "order_headers", "order_lines")

@@ -1,25 +1,27 @@
 """Reserving stock, for single lines and for whole orders."""
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from recordloom.functions.arrow_rows import python_rows
 from recordloom.functions.rules import first_that_applies, is_not_true
 from recordloom.operators.events import INVENTORY_FAILED, INVENTORY_RESERVED, derived_event_id
-from recordloom.plans.bundles import bundle_number, map_bundles
 from recordloom.plans.counters import guarded_counter
 from recordloom.plans.joins import flag_existing, lookup
 from recordloom.plans.lineage import materialize
-from recordloom.plans.slices import Order
+from recordloom.plans.scans import preceding_sum
+from recordloom.plans.slices import Order, sort_keys
 
 RESERVED = "reserved"
-LINES_PER_SHARD = 100_000
+HEAD_LINES = 200_000
+
+_QUEUE = ["priority", "order_id"]
 
 
 def available_stock(products: DataFrame) -> DataFrame:
@@ -63,13 +65,14 @@ def order_demand(orders: DataFrame, lines: DataFrame, stock: DataFrame, priority
     return materialize(lookup(placed, stock, "product_id").fillna({"stock": 0}))
 
 
-def reserve_orders(orders: DataFrame, demand: DataFrame, lines_per_shard: int = LINES_PER_SHARD) -> DataFrame:
-    """Give each order all of its demand or nothing, and return one result event per order.
+def reserve_orders(orders: DataFrame, demand: DataFrame) -> DataFrame:
+    """Serve orders by priority, then by id, and return one result event per order.
 
-    No product is oversold, and every failed order needs more of some product than is left in the end.
+    An order gets all of its demand if the orders served before it leave enough of every product, and else nothing.
+    So an outcome never depends on later orders, nor on how the orders are cut into batches.
     """
     units = demand.groupBy("order_id").agg(F.sum("units").alias("units"))
-    decided = flag_existing(orders, _failed_orders(demand, lines_per_shard), "order_id", "_has_failed")
+    decided = flag_existing(orders, _failed_orders(demand), "order_id", "_has_failed")
     event_type = F.when(F.col("_has_failed"), INVENTORY_FAILED).otherwise(INVENTORY_RESERVED)
     return decided.join(units, "order_id", "left").select(
         derived_event_id(event_type, F.col("order_id")).alias("event_id"),
@@ -100,52 +103,42 @@ def compensation_requests(results: DataFrame) -> DataFrame:
     return failed.select("order_id", "customer_id", *request)
 
 
-def _failed_orders(demand: DataFrame, lines_per_shard: int) -> DataFrame:
-    """Settle competing orders in parallel, by escrow.
+def _failed_orders(demand: DataFrame) -> DataFrame:
+    """Find in parallel rounds what serving the orders one by one would give.
 
-    A pass first fails the orders that can no longer be met, and forgets the products that suffice for all the
-    rest. It hashes the orders that still compete into shards, divides each scarce product's stock among the shards,
-    and lets each shard serve its orders by priority. Unserved orders try again for what was not used. The
-    first shard may draw on the whole stock, so every pass settles some orders, and shards depend on the data
-    alone, so the outcome is the same on any cluster.
+    An order fails as soon as it needs more than the winners so far have left. It wins as soon as each of its
+    products suffices for it and for all waiting orders ahead of it. The stock of a product that holds orders up
+    halves at least every second round, so there are few rounds, unless orders wait for each other in a long chain
+    across products. A round that settles little is therefore followed by a walk along the head of the queue.
     """
-    failures, waiting = [], demand
+    failures, waiting, previous_count = [], demand, float("inf")
     while True:
-        hopeless = waiting.where(F.col("units") > F.col("stock")).select("order_id").distinct()
-        failures.append(hopeless)
-        viable = lookup(waiting, hopeless, "order_id", "anti")
-        totals = viable.groupBy("product_id").agg((F.sum("units") > F.max("stock")).alias("is_scarce"))
-        contested = materialize(lookup(viable, totals.where("is_scarce").select("product_id"), "product_id", "semi"))
-
-        shards = -(-contested.count() // lines_per_shard)
-        if shards <= 1:
-            failures.append(_serve_from_escrow(contested, 1).where(~F.col("is_served")).select("order_id"))
+        failures.append(waiting.where(F.col("units") > F.col("stock")).select("order_id"))
+        viable = lookup(waiting, failures[-1], "order_id", "anti")
+        if not (count := viable.count()):
             return reduce(DataFrame.union, failures)
-        served = materialize(_serve_from_escrow(contested, shards))
-        unserved = served.where(~F.col("is_served")).drop("is_served")
-        waiting = materialize(remaining_stock(unserved, served.where("is_served")))
-
-
-def _serve_from_escrow(contested: DataFrame, shards: int) -> DataFrame:
-    sharded = contested.withColumn("shard", bundle_number(["order_id"], shards))
-    earlier_shards = Window.partitionBy("product_id").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    promised = (
-        sharded.groupBy("product_id", "shard")
-        .agg(F.sum("units").alias("units"))
-        .select("product_id", "shard", F.coalesce(F.sum("units").over(earlier_shards), F.lit(0)).alias("promised"))
-    )
-    funded = lookup(sharded, promised, ["product_id", "shard"]).withColumn("quota", F.col("stock") - F.col("promised"))
-    schema = StructType([*contested.schema, StructField("is_served", BooleanType())])
-    return map_bundles(funded, ["order_id"], shards, _serve_shard, schema)
-
-
-def _serve_shard(shard: pa.Table) -> pa.Table:
-    shard = shard.sort_by([("priority", "ascending"), ("order_id", "ascending")])
-    left = dict(python_rows(shard, ["product_id", "quota"]))
-    is_served = []
-    for _, order in groupby(python_rows(shard, ["order_id", "product_id", "units"]), key=itemgetter(0)):
-        left_after = {product: left[product] - units for _, product, units in order}
-        if fits := min(left_after.values()) >= 0:
-            left.update(left_after)
-        is_served += [fits] * len(left_after)
-    return shard.append_column("is_served", pa.array(is_served, pa.bool_()))
+        if count > 0.75 * previous_count:
+            judged = flag_existing(viable, _winners_at_head(viable, count), "order_id", "_wins")
+        else:
+            queued = preceding_sum(viable, ["product_id"], _QUEUE, "units", "_ahead", row_count=count)
+            held_up = queued.where(F.col("_ahead") + F.col("units") > F.col("stock"))
+            judged = flag_existing(viable, held_up, "order_id", "_wins").withColumn("_wins", ~F.col("_wins"))
+        left = remaining_stock(judged.where(~F.col("_wins")), judged.where("_wins"))
+        waiting, previous_count = materialize(left.drop("_wins")), count
+
+
+def _winners_at_head(lines: DataFrame, count: int) -> DataFrame:
+    """The winners among the whole orders in the first ``HEAD_LINES`` lines of the queue."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in python_rows(batch, ["order_id", "product_id", "units", "stock"]))
+        orders, left, winners = [list(order) for _, order in groupby(rows, itemgetter(0))], {}, []
+        for order in orders if count <= HEAD_LINES else orders[:-1]:
+            left_after = {product: left.get(product, stock) - units for _, product, units, stock in order}
+            if min(left_after.values()) >= 0:
+                left.update(left_after)
+                winners.append(order[0][0])
+        yield pa.record_batch({"order_id": pa.array(winners, pa.int64())})
+
+    head = lines.orderBy(*(key.column() for key in sort_keys(_QUEUE))).limit(HEAD_LINES)
+    return materialize(head.mapInArrow(walk, "order_id bigint"))

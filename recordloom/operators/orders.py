@@ -31,6 +31,28 @@ def normalize_money(rows: DataFrame, amount: str, currency: str) -> DataFrame:
     )
 
 
+def restate_lines(lines: DataFrame, places: Mapping[str, int]) -> DataFrame:
+    """Add each line's ``currency``, its ``decimal_places`` and the price in smallest units, or a reject reason."""
+    amount, currency = F.col("unit_amount"), F.col("currency")
+    faults = {**money.money_faults(amount, F.col("unit_currency")), "bad_quantity": is_not_true(F.col("quantity") >= 1)}
+    judged = with_reject_reason(lines, faults).withColumn("currency", money.currency_code(F.col("unit_currency")))
+    return judged.withColumns(
+        {"decimal_places": money.places_of(currency, places), "unit_minor": money.minor_units(amount, currency, places)}
+    )
+
+
+def restated_totals(restated: DataFrame) -> DataFrame:
+    """Per order and currency: the exact total in smallest units, and how far rounding has moved it."""
+    places, quantity = F.col("decimal_places"), F.col("quantity")
+    unit = decode(places, {0: Decimal("1.0"), 1: Decimal("0.1")})
+    difference = (F.col("unit_minor") * unit - F.col("unit_amount")).cast("decimal(3,2)")
+    return restated.groupBy("order_id", "currency", places).agg(
+        F.count("*").alias("line_count"),
+        F.sum(F.col("unit_minor") * quantity).cast("decimal(38,0)").alias("total_minor"),
+        money.total_or_zero(F.sum(difference * quantity)).alias("rounding_difference"),
+    )
+
+
 def summarize_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``line_count``, ``total``, ``is_mixed`` and ``has_bad_line`` to every header.
 

@@ -7,26 +7,9 @@ from itertools import pairwise
 
 import pytest
 
-from tests.models import orders
 from tests.support.tables import assert_same_rows, load
 
 
-def fulfil_orders(rows, data_dir):
-    submitted = (order for order in orders.stored_orders(data_dir).values() if order.order_status == "Submitted")
-    demands = {order.order_id: orders.demand(order.lines) for order in submitted}
-    assert_same_rows([row[:2] for row in rows], [(order_id, demand.total()) for order_id, demand in demands.items()])
-
-    left = orders.stock_levels(data_dir)
-    for order_id, _, outcome in rows:
-        if outcome == "InventoryReserved":
-            left.subtract(demands[order_id])
-    assert all(units >= 0 for units in left.values())
-    for order_id, _, outcome in rows:
-        if outcome != "InventoryReserved":
-            assert outcome == "InventoryReservationFailed"
-            assert any(units > left[product] for product, units in demands[order_id].items())
-
-
 def sample_and_shuffle(rows, data_dir):
     population = {(line.line_id, line.order_id) for line in load(data_dir, "order_lines")}
     size, picks = len(population), [row[1:] for row in sorted(rows)]
@@ -73,7 +56,5 @@ def write_clustered(rows, data_dir):
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
 
 
-LAWS = {
-    law.__name__: law
-    for law in (fulfil_orders, sample_and_shuffle, delivery_lag_percentiles, estimate_collision_risk, write_clustered)
-}
+_CHECKED = sample_and_shuffle, delivery_lag_percentiles, estimate_collision_risk, write_clustered
+LAWS = {law.__name__: law for law in _CHECKED}

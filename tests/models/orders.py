@@ -63,6 +63,16 @@ def reserve_stock(data_dir):
     return _serve([request[2:] for request in sorted(queue)], stock_levels(data_dir))
 
 
+def fulfil_orders(data_dir):
+    stock = stock_levels(data_dir)
+    queue = [order for order in stored_orders(data_dir).values() if order.order_status == "Submitted"]
+    for order in sorted(queue, key=lambda o: (o.submitted_at is None, o.submitted_at or START, o.order_id)):
+        wanted = demand(order.lines)
+        if fits := all(units <= stock[product] for product, units in wanted.items()):
+            stock.subtract(wanted)
+        yield order.order_id, wanted.total(), "InventoryReserved" if fits else "InventoryReservationFailed"
+
+
 def hold_stock(data_dir):
     commands = load_once(data_dir, "order_commands", "command_id")
     queue = [(c.command_id, c.product_id, c.quantity) for c in commands if c.kind == "AddLine"]
