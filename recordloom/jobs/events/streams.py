@@ -1,7 +1,8 @@
 """The event log, consumed as a stream in order of delivery.
 
 Run any of these again with the same ``output_dir`` to resume after a stop or to take in deliveries that were added
-to the log since. ``batches`` is how many batches to cut the log into; it never changes a result.
+to the log since. Those that depend on the order of delivery fail if an added delivery has a lower id than one that
+they have taken in. ``batches`` is how many batches to cut the log into, and does not change the result.
 """
 
 from datetime import timedelta
@@ -12,6 +13,7 @@ from recordloom.operators.lifecycles import RESERVATION_LIFECYCLE
 from recordloom.sources.outputs import Output
 from recordloom.streaming import counters, guards, messaging, projection
 from recordloom.streaming.feeds import DEFAULT_BATCHES, replay_table
+from recordloom.streaming.recovery import SagaRecovery
 from recordloom.streaming.reordering import EventReorderer
 from recordloom.streaming.sagas import SagaTracker
 
@@ -64,6 +66,22 @@ def track_sagas(
     return SagaTracker(output).run(_deliveries(output, data_dir, batches, *columns))
 
 
+def recover_sagas(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    timeout_hours: float = 24,
+) -> DataFrame:
+    """Time sagas out while the stream runs, settle them when their result comes, however late, and log each action.
+
+    ``SagaRecovery.needing_attention`` lists the sagas that have timed out and still wait for a result.
+    """
+    output = Output(spark, output_dir)
+    columns = ["event_id", "event_type", "order_id", "occurred_at", "received_at"]
+    return SagaRecovery(output, timeout_hours * _HOUR).run(_deliveries(output, data_dir, batches, *columns))
+
+
 def maintain_projection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:

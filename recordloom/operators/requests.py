@@ -22,6 +22,7 @@ LARGEST_QUANTITY = 100
 HTTP_OK, HTTP_BAD_REQUEST, HTTP_NOT_FOUND = 200, 400, 404
 ACCESS_STATUSES = {"unauthorized": 401, "unknown_tenant": 403}
 ACCEPTED = "accepted"
+NONCE = ["sender", "nonce"]
 
 
 def answer_catalog_requests(requests: DataFrame, products: DataFrame, paging: Paging) -> DataFrame:
@@ -113,25 +114,23 @@ def authentic_envelopes(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("verdict").isNull()).select("request_id", "sender", "seq_no", "nonce")
 
 
-def reject_replays(requests: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Give authentic requests the ``verdict`` reused_nonce, old_sequence or accepted.
+def reject_replays(requests: DataFrame) -> DataFrame:
+    """Give authentic requests their ``replay_verdict``, against all of their sender's requests with a lower id.
 
-    A request is compared with all of its sender's requests with a lower id, including the ``earlier`` ones that
-    were judged before. Forged requests must not be passed in, or they could lock a sender out.
+    Forged requests must not be passed in, or they could lock a sender out.
     """
-    nonce = ["sender", "nonce"]
-    uses = requests.select(*nonce, "request_id")
-    compared = preceding_max(requests, ["sender"], ["request_id"], F.col("seq_no"), "_highest")
-    if earlier is not None:
-        uses = uses.unionByName(lookup(earlier.select(*uses.columns), uses.select(*nonce).distinct(), nonce, "semi"))
-        compared = lookup(compared, earlier.groupBy("sender").agg(F.max("seq_no").alias("_remembered")), "sender")
-        compared = compared.withColumn("_highest", F.greatest("_highest", "_remembered"))
-    first_uses = uses.groupBy(*nonce).agg(F.min("request_id").alias("_first_use"))
-    verdict = first_that_applies(
-        {
-            "reused_nonce": F.col("request_id") > F.col("_first_use"),
-            "old_sequence": F.col("seq_no") <= F.col("_highest"),
-            ACCEPTED: F.lit(True),
-        }
-    )
-    return lookup(compared, first_uses, nonce).select("request_id", "sender", verdict.alias("verdict"))
+    first_uses = requests.groupBy(*NONCE).agg(F.min("request_id").alias("_first_use"))
+    compared = lookup(with_highest_sequence(requests), first_uses, NONCE)
+    verdict = replay_verdict(F.col("request_id") == F.col("_first_use"), F.col("highest_seq_no"))
+    return compared.select("request_id", "sender", verdict.alias("verdict"))
+
+
+def with_highest_sequence(requests: DataFrame) -> DataFrame:
+    """Add the ``highest_seq_no`` among the sender's earlier requests."""
+    return preceding_max(requests, ["sender"], ["request_id"], F.col("seq_no"), "highest_seq_no")
+
+
+def replay_verdict(is_first_use: Column, highest_seq_no: Column) -> Column:
+    """One of reused_nonce, old_sequence and accepted."""
+    faults = {"reused_nonce": ~is_first_use, "old_sequence": F.col("seq_no") <= highest_seq_no}
+    return first_that_applies({**faults, ACCEPTED: F.lit(True)})

@@ -1,13 +1,10 @@
 """Folders on the cluster's shared file system, and the few small files that jobs keep there."""
 
 import tempfile
-import time
 import uuid
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from itertools import count
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -22,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="recordloom-"))
     return spark.sparkContext.getCheckpointDir()
@@ -123,19 +120,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
 
 
-def date_in_order(spark: SparkSession, locations: Sequence[str]) -> None:
-    """Give files rising modification times, one millisecond apart, starting now. Many are changed at a time."""
-
-    def set_time(location: str, millis: int) -> None:
-        filesystem, path = _locate(spark, location)
-        filesystem.setTimes(path, millis, -1)
-        if location == locations[-1] and filesystem.getFileStatus(path).getModificationTime() != millis:
-            raise OSError(f"the file system of {location} does not keep modification times")
-
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(set_time, locations, count(time.time_ns() // 1_000_000)))
-
-
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -5,31 +5,37 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.operators.requests import ACCEPTED, authentic_envelopes, authenticate, reject_replays
-from recordloom.plans.lineage import materialize
+from recordloom.operators.requests import ACCEPTED, NONCE, authenticate, replay_verdict, with_highest_sequence
+from recordloom.plans.joins import attach, lookup
 from recordloom.sources.outputs import Draft, Output
-from recordloom.streaming.consumer import consume, unseen_entries
-from recordloom.streaming.upserts import rows_so_far
+from recordloom.streaming.consumer import consume_with_firsts, unseen_entries
+from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far
 
 
 def admit_requests(requests: DataFrame, output: Output, key: bytes, max_age: timedelta) -> DataFrame:
     """Sort requests into the tables ``accepted`` and ``quarantine``, and return them all with their verdicts.
 
-    Tags are checked before anything is remembered. The table ``envelopes`` holds the nonces and sequence numbers
-    against which later batches, and later runs, are compared.
+    Tags are checked before anything is remembered. Spark's state holds the first use of each nonce, and the table
+    ``senders`` each sender's highest sequence number, so a batch reads no earlier request.
     """
-    checked_stream = authenticate(requests, key, max_age)
+    checked_stream, is_authentic = authenticate(requests, key, max_age), F.col("verdict").isNull()
+    senders = KeyedTable(output, "senders", ["sender"], no_rows(output.spark, "sender string, seq_no bigint"))
 
     def admit(batch: DataFrame, draft: Draft) -> None:
         checked = unseen_entries(batch, "request_id", output, draft)
-        envelopes = draft.write("envelopes", authentic_envelopes(checked))
-        judged = reject_replays(envelopes, rows_so_far(output, "envelopes", envelopes.schema))
-        replays = judged.where(F.col("verdict") != ACCEPTED).select("request_id", F.col("verdict").alias("replay"))
+        envelopes = checked.where(is_authentic).select("request_id", "sender", "seq_no", "is_first")
+        known = senders.read(only=envelopes.select("sender"))
+        compared = lookup(with_highest_sequence(envelopes), known.withColumnRenamed("seq_no", "_known"), "sender")
+        replay = replay_verdict(F.col("is_first"), F.greatest("highest_seq_no", "_known"))
+        replays = compared.select("request_id", replay.alias("replay")).where(F.col("replay") != ACCEPTED)
+
         verdict = F.coalesce("verdict", "replay", F.lit(ACCEPTED))
-        decided = checked.join(materialize(replays), "request_id", "left").withColumn("verdict", verdict)
+        decided = attach(checked, replays, "request_id").withColumn("verdict", verdict)
         route = F.when(F.col("verdict") == ACCEPTED, "accepted").otherwise("quarantine")
-        draft.write_routed(decided, route, {"accepted": checked.columns, "quarantine": checked.columns})
+        draft.write_routed(decided, route, dict.fromkeys(["accepted", "quarantine"], checked_stream.columns))
+        numbers = known.unionByName(envelopes.select(*known.columns))
+        draft.write_all(senders.upsert(numbers.groupBy("sender").agg(F.max("seq_no").alias("seq_no"))))
 
-    consume(checked_stream, output, admit)
+    consume_with_firsts(checked_stream, checked_stream.where(is_authentic), NONCE, "request_id", output, admit)
     admitted, refused = (rows_so_far(output, table, checked_stream.schema) for table in ("accepted", "quarantine"))
     return admitted.unionByName(refused)

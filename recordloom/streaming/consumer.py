@@ -1,18 +1,22 @@
 """Running a stream so that every batch takes effect exactly once."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordloom.plans.lineage import materialize
-from recordloom.session import core_count, temporary_settings
+from recordloom.session import shuffle_width, temporary_settings
 from recordloom.sources.folders import scratch_scope
 from recordloom.sources.outputs import Draft, Output
+from recordloom.streaming.feeds import Spool
 
 ApplyBatch = Callable[[DataFrame, Draft], object]
 
+# The number of parts of a stream's state. Its checkpoint keeps the value of the first start, so plan for growth.
+STATE_PARTITIONS_SETTING = "spark.recordloom.statePartitions"
+
 # Rows may be repeated or late without limit, so state never expires and must not live on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,44 +37,58 @@ def consume(stream: DataFrame, output: Output, apply_batch: ApplyBatch) -> None:
     it. Spark repeats a batch if the job stopped before its checkpoint moved on; if that batch's commit exists
     already, it is only run through to rebuild Spark's state.
     """
+    spark, spool = output.spark, Spool(output)
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if output.find(label):
             batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(output.spark), output.commit(label) as draft:
-            apply_batch(batch, draft)
-
-    spark = output.spark
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(core_count(spark))}
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit_once).trigger(availableNow=True)
-    with _STARTING, temporary_settings(spark, {key: spark.conf.get(key, value) for key, value in defaults.items()}):
+        else:
+            with scratch_scope(spark), output.commit(label) as draft:
+                apply_batch(batch, draft)
+        # Spark does not look for files while a batch runs, so it will find the next batch whole.
+        spool.release_next(consumed=batch_id + 1)
+
+    spool.release_next(consumed=sum(commit.label.startswith("batch-") for commit in output.commits))
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+    settings["spark.sql.shuffle.partitions"] = spark.conf.get(STATE_PARTITIONS_SETTING, str(shuffle_width(spark)))
+    trigger = {"processingTime": "0 seconds"} if spool.is_used else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit_once).trigger(**trigger)
+    with _STARTING, temporary_settings(spark, settings):
         query = writer.option("checkpointLocation", f"{output.folder}/checkpoint").start()
     try:
-        query.awaitTermination()
+        if spool.is_used:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
     finally:
         query.stop()
 
 
-def consume_deliveries(
-    deliveries: DataFrame, output: Output, apply_batch: ApplyBatch, relevant: Column | None = None
+def consume_with_firsts(
+    rows: DataFrame, claims: DataFrame, keys: Sequence[str], arrival: str, output: Output, apply_batch: ApplyBatch
 ) -> None:
-    """``consume`` the ``relevant`` deliveries, which arrive by rising id, telling of each if it ``is_first``.
+    """``consume`` rows that come by rising ``arrival``, telling of each if it ``is_first`` of the claims to its key.
 
-    ``dropDuplicates`` would keep an arbitrary one of the copies that share a batch. Here Spark's state holds just the
-    lowest delivery id of each event, and a flood of copies is reduced before the shuffle. That id joins the batch as
-    a ticket, which finds its delivery only in the batch that brought the event first, however late the copies come.
+    ``dropDuplicates`` would keep an arbitrary one of the claims that share a batch. Here Spark's state holds just the
+    lowest arrival of each key, and a flood of claims is reduced before the shuffle. That id joins the batch as a
+    ticket, which finds its row only in the batch that brought the key first, however late the other claims come.
     """
-    lowest = deliveries.groupBy("event_id").agg(F.min("delivery_id").alias("delivery_id"))
-    tickets = lowest.select("delivery_id", F.lit(True).alias("_is_ticket"))
-    candidates = (deliveries if relevant is None else deliveries.where(relevant)).withColumn("_is_ticket", F.lit(False))
+    tickets = claims.groupBy(*keys).agg(F.min(arrival).alias(arrival)).select(arrival, F.lit(True).alias("_is_ticket"))
 
     def redeem(batch: DataFrame, draft: Draft) -> None:
-        paired = batch.withColumn("is_first", F.bool_or("_is_ticket").over(Window.partitionBy("delivery_id")))
+        paired = batch.withColumn("is_first", F.bool_or("_is_ticket").over(Window.partitionBy(arrival)))
         apply_batch(paired.where(~F.col("_is_ticket")).drop("_is_ticket"), draft)
 
-    consume(candidates.unionByName(tickets, allowMissingColumns=True), output, redeem)
+    consume(rows.withColumn("_is_ticket", F.lit(False)).unionByName(tickets, allowMissingColumns=True), output, redeem)
+
+
+def consume_deliveries(
+    deliveries: DataFrame, output: Output, apply_batch: ApplyBatch, relevant: Column | None = None
+) -> None:
+    """``consume`` the ``relevant`` deliveries, telling of each if it ``is_first`` of those of its event."""
+    rows = deliveries if relevant is None else deliveries.where(relevant)
+    consume_with_firsts(rows, deliveries, ["event_id"], "delivery_id", output, apply_batch)
 
 
 def consume_events(
@@ -87,10 +105,14 @@ def consume_events(
 def unseen_entries(batch: DataFrame, entry_id: str, output: Output, draft: Draft) -> DataFrame:
     """The entries of a log that arrives by rising ``entry_id``, without the rows that were logged twice.
 
-    The highest id so far, kept in each commit, is all the memory that this takes.
+    The highest id so far, kept in each commit, is all the memory that this takes. A row that is not above it is
+    a late copy or out of order; it is not applied, and goes to the table ``out_of_order`` for inspection.
     """
-    seen_up_to = output.latest_note("seen_up_to")
-    fresh = batch if seen_up_to is None else batch.where(F.col(entry_id) > seen_up_to)
-    entries = materialize(fresh.distinct(), output.spark)
-    draft.note(seen_up_to=entries.agg(F.greatest(F.max(entry_id), F.lit(seen_up_to))).first()[0])
-    return entries
+    seen_up_to, entries = output.latest_note("seen_up_to"), materialize(batch.distinct(), output.spark)
+    is_behind = F.col(entry_id) <= seen_up_to
+    behind_count, highest = entries.agg(F.count_if(is_behind), F.greatest(F.max(entry_id), F.lit(seen_up_to))).first()
+    draft.note(seen_up_to=highest)
+    if not behind_count:
+        return entries
+    draft.write("out_of_order", entries.where(is_behind))
+    return entries.where(~is_behind)

@@ -1,19 +1,22 @@
 """Replaying a stored log as a stream, in the order in which its rows arrived."""
 
 import uuid
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordloom.plans.lineage import materialize
 from recordloom.session import core_count
 from recordloom.sources import folders
 from recordloom.sources.outputs import Output
-from recordloom.sources.tables import TARGET_FILE_BYTES, input_file_count, read_table, table_path
+from recordloom.sources.tables import TARGET_FILE_BYTES, read_table, table_path
 
 DEFAULT_BATCHES = 3
 _SMALLEST_FILE_BYTES = 1024 * 1024
 _FILES_PER_CORE_AND_BATCH = 4
+_ANY_AGE = "36500d"
 
 
 def replay_table(
@@ -27,41 +30,76 @@ def replay_table(
 ) -> DataFrame:
     """Stream ``columns`` of a table by rising ``arrival``, in ``batches`` batches, or more if they would be too big.
 
-    A table's files are in no order, while Spark's file source delivers files by age. So the rows are spooled into
-    the output folder as dated files that each hold one range of ``arrival``. A later run spools only the rows that
-    have arrived since, and the stream's checkpoint makes it carry on where it stopped.
-
-    A consumer that does not need them ``in_order`` gets the table's own files instead, if there are enough of them.
+    The rows are copied to the output's ``Spool``. A later run adds those whose ``arrival`` the spool lacks, so it
+    does not matter how the table's files have changed in between. If one of them should have come before rows that
+    are spooled already, the run fails, unless the consumer does not need them ``in_order``.
     """
     if batches < 1:
         raise ValueError(f"a stream has one batch or more, not {batches}")
-    spark, source, feed = output.spark, table_path(data_dir, table), f"{output.folder}/feed"
+    spark, spool = output.spark, Spool(output)
     rows = read_table(spark, data_dir, table).select(*dict.fromkeys([arrival, *columns]))
-    files, cores = input_file_count(rows), core_count(spark)
-
-    if in_order or files <= batches or folders.list_names(spark, feed):
-        size = folders.size_in_bytes(spark, source)
-        files = max(size // TARGET_FILE_BYTES, batches * min(cores, 1 + size // batches // _SMALLEST_FILE_BYTES))
-        source = _spool(rows, arrival, feed, files)
-    files_per_batch = min(-(-files // batches), _FILES_PER_CORE_AND_BATCH * cores)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source, recursiveFileLookup=True)
-
-
-def _spool(rows: DataFrame, arrival: str, feed: str, files: int) -> str:
-    spark = rows.sparkSession
-    segments = folders.list_names(spark, feed)
-    if segments:
-        last_segment = spark.read.schema(rows.schema).parquet(f"{feed}/{segments[-1]}")
-        spooled = last_segment.agg(F.max(arrival)).first()[0]
-        rows = rows if spooled is None else rows.where(F.col(arrival) > spooled)
-        if rows.isEmpty():
-            return feed
-
-    draft = f"{feed}.drafts/{uuid.uuid4().hex}"
-    rows.repartitionByRange(files, arrival).write.parquet(draft)
-    parts = [name for name in folders.list_names(spark, draft) if name.startswith("part-")]
-    parts.sort(key=lambda name: int(name.split("-")[1]))
-    folders.date_in_order(spark, [f"{draft}/{name}" for name in parts])
-    folders.rename(spark, draft, f"{feed}/{len(segments):08d}")
-    return feed
+    size, cores = folders.size_in_bytes(spark, table_path(data_dir, table)), core_count(spark)
+
+    if spool.is_used:
+        spooled = spark.read.schema(rows.schema).parquet(spool.folder, recursiveFileLookup=True).select(arrival)
+        spooled_count, highest = spooled.agg(F.count("*"), F.max(arrival)).first()
+        rows = materialize(rows.join(spooled, arrival, "anti"))
+        new_count, late_count = rows.agg(F.count("*"), F.count_if(F.col(arrival) < highest)).first()
+        if late_count and in_order:
+            raise ValueError(
+                f"{late_count} new rows of {table} are out of order: their {arrival} is below {highest}, "
+                "which the stream has taken in already. Run it in a new folder to include them."
+            )
+        size = size * new_count // max(spooled_count + new_count, 1)
+
+    batches = max(batches, size // (TARGET_FILE_BYTES * _FILES_PER_CORE_AND_BATCH * cores))
+    if in_order:
+        files = max(size // batches // TARGET_FILE_BYTES, min(cores, 1 + size // batches // _SMALLEST_FILE_BYTES))
+        rows, batch = rows.repartitionByRange(batches * files, arrival), F.floor(F.spark_partition_id() / files)
+    else:
+        batch = F.pmod(F.spark_partition_id() + F.pmod(F.xxhash64(arrival), F.lit(min(batches, 16))), F.lit(batches))
+    spool.add(rows.withColumn("_batch", F.format_string("%08d", batch)))
+    reader = spark.readStream.schema(rows.schema).option("maxFileAge", _ANY_AGE)
+    return reader.parquet(spool.released_folder, recursiveFileLookup=True)
+
+
+class Spool:
+    """Batches that wait in an output folder, and are moved one by one to where the stream finds them.
+
+    Spark's file source orders files by modification time, which object stores do not let a job set. A stream that
+    sees only one new batch at a time needs no order of files.
+    """
+
+    def __init__(self, output: Output):
+        self._spark, self.folder = output.spark, f"{output.folder}/feed"
+        self.released_folder = f"{self.folder}/released"
+        self._runs = self._names("waiting")
+        waiting = ((run, name) for run in self._runs for name in self._names(f"waiting/{run}"))
+        self._waiting = deque((run, name) for run, name in waiting if name.startswith("_batch="))
+        self._released = set(self._names("released"))
+
+    @property
+    def is_used(self) -> bool:
+        """Whether any run has spooled a table here."""
+        return bool(self._runs)
+
+    def add(self, rows: DataFrame) -> None:
+        """Queue rows behind all earlier ones, in the order of their ``_batch``."""
+        draft = f"{self.folder}.drafts/{uuid.uuid4().hex}"
+        rows.write.partitionBy("_batch").parquet(draft)
+        folders.make_folder(self._spark, self.released_folder)
+        folders.rename(self._spark, draft, f"{self.folder}/waiting/{len(self._runs):08d}")
+
+    def release_next(self, consumed: int) -> None:
+        """Release a batch if all released ones are ``consumed``, or finish a release that a stop interrupted."""
+        if self._waiting:
+            run, batch = self._waiting[0]
+            name = f"{run}-{batch.partition('=')[2]}"
+            if name in self._released or len(self._released) <= consumed:
+                target = f"{self.released_folder}/{name}/{uuid.uuid4().hex}"
+                folders.rename(self._spark, f"{self.folder}/waiting/{run}/{batch}", target)
+                self._released.add(name)
+                self._waiting.popleft()
+
+    def _names(self, subfolder: str) -> list[str]:
+        return folders.list_names(self._spark, f"{self.folder}/{subfolder}")

@@ -25,13 +25,12 @@ class OrderFlow:
     submitted order without its event, or an order that got no stock and is not cancelled. A batch writes only the
     orders that it names and the lines that it changes.
 
-    Orders that were submitted before the flow began hold no stock in it. The others get it in command order, except
-    that in a batch too large for one shard of ``inventory.reserve_orders`` that order holds only within each shard.
+    Orders that were submitted before the flow began hold no stock in it. The others get it in command order.
     """
 
     def __init__(self, output: Output, headers: DataFrame, lines: DataFrame, products: DataFrame):
         self.output = output
-        self._stored_lines = lines
+        self._last_stored_line = lines.agg(F.max("line_id")).first()[0]
         # Orphans are few as a rule, so leaving them out costs a batch far less than matching all lines to headers.
         orphaned = materialize(lines.select("order_id").distinct().join(headers, "order_id", "anti"))
         owned_lines = lookup(lines, orphaned, "order_id", "anti")
@@ -60,13 +59,16 @@ class OrderFlow:
         headers, lines = materialize_all(self.orders.read(only=named), self.lines.read(only=named))
 
         # Clients cannot know the ids that the flow gives to new lines, so they can change stored lines only.
-        changeable = lines.where(F.col("line_id") <= self._stored_lines.agg(F.max("line_id")).scalar())
+        changeable = lines.where(F.col("line_id") <= self._last_stored_line)
         judged = materialize(model.judge_commands(commands, headers, lines, changeable))
         applied = accepted(judged)
-        taken_ids = rows_so_far(self.output, "lines", lines.schema).unionByName(self._stored_lines)
+        last_added = F.lit(self.output.latest_note("last_line_id")).cast("bigint")
+        last_line = F.greatest(last_added, F.lit(self._last_stored_line))
+        taken_ids = self.output.spark.range(1).select(last_line.alias("line_id"))
         requantified = model.with_quantities(lines, model.final_quantities(applied), "inner")
         line_changes = requantified.unionByName(model.added_lines(applied, taken_ids))
         headers, line_changes = materialize_all(model.next_headers(headers, applied), line_changes)
+        draft.note(last_line_id=line_changes.agg(F.greatest(F.max("line_id"), last_line)).first()[0])
         lines = lines.join(line_changes, "line_id", "anti").unionByName(line_changes)
         submissions = materialize(model.submission_events(applied, summarize_orders(headers, lines)))
 

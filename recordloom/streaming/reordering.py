@@ -13,11 +13,12 @@ from recordloom.plans.lineage import materialize
 from recordloom.plans.scans import number_rows, preceding_max
 from recordloom.sources.outputs import Draft, Output
 from recordloom.streaming.consumer import consume_events
-from recordloom.streaming.upserts import KeyedTable, from_lowest, no_rows, rows_so_far
+from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far
 
 DEFAULT_DELAY = timedelta(hours=1)
 
 _EVENT = "event_id string, order_id bigint, occurred_at timestamp, delivery_id bigint, overtaken boolean"
+_PROGRESS = "order_id bigint, latest_seen timestamp, released_count bigint, latest_released timestamp"
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,8 @@ class EventReorderer:
 
     An event is held until arrival time has moved ``delay`` past it, when nothing earlier can still come in time.
     Should the arrival clock ever jump back and deliver one all the same, the released events behind it are
-    renumbered, so the result does not depend on that clock or on batch cuts.
+    renumbered, so the result does not depend on that clock or on batch cuts. Otherwise a batch needs no earlier
+    events, only the one row of ``progress`` of each order that it touches.
     """
 
     output: Output
@@ -40,7 +42,9 @@ class EventReorderer:
         """Release all held events, because the stream has ended."""
         held = self._held()
         if not held.isEmpty():
-            self.output.publish({"held": held.limit(0), **self._release(held)}, "flush")
+            with self.output.commit("flush") as draft:
+                draft.write("held", held.limit(0))
+                self._release(held, held, self._progress_of(held), draft)
 
     def read(self) -> DataFrame:
         """The released events with their ``event_no``, and those that came ``too_late`` without one."""
@@ -49,7 +53,8 @@ class EventReorderer:
         return ordered.unionByName(late, allowMissingColumns=True)
 
     def _apply(self, batch: DataFrame, draft: Draft) -> None:
-        arrivals, held = draft.write("arrivals", batch), self._held()
+        arrivals, held = materialize(batch, self.output.spark), self._held()
+        progress = self._progress_of(arrivals.select("order_id").union(held.select("order_id")))
         clock = arrivals.agg(F.max(F.unix_micros("received_at"))).first()[0]
         last_chance = shifted(F.col("occurred_at"), self.delay)
         route = first_that_applies(
@@ -59,34 +64,35 @@ class EventReorderer:
                 "held": F.lit(True),
             }
         )
-        waiting = self._with_overtaken(arrivals).unionByName(held, allowMissingColumns=True)
+        waiting = _with_overtaken(arrivals, progress).unionByName(held, allowMissingColumns=True)
         routed = draft.write_routed(waiting, route, dict.fromkeys(["too_late", "released", "held"], held.columns))
-        draft.write_all(self._release(routed["released"]))
-
-    def _with_overtaken(self, arrivals: DataFrame) -> DataFrame:
-        earlier = from_lowest(rows_so_far(self.output, "arrivals", arrivals.schema), arrivals, "order_id")
-        compared = lookup(
-            preceding_max(arrivals, ["order_id"], ["delivery_id"], F.col("occurred_at"), "_latest_in_batch"),
-            earlier.groupBy("order_id").agg(F.max("occurred_at").alias("_latest_before")),
-            "order_id",
-        )
-        overtaken = F.col("occurred_at") < F.greatest("occurred_at", "_latest_in_batch", "_latest_before")
-        return compared.select(*arrivals.columns, overtaken.alias("overtaken"))
+        self._release(routed["released"], arrivals, progress, draft)
 
-    def _release(self, due: DataFrame) -> dict[str, DataFrame]:
+    def _release(self, due: DataFrame, seen: DataFrame, progress: DataFrame, draft: Draft) -> None:
         """Number due events on from their order's last one. Only an order that they cut into is numbered afresh."""
-        ordered = self._ordered()
-        released = from_lowest(rows_so_far(self.output, ordered.name, ordered.initial.schema), due, "order_id")
-        ends = released.groupBy("order_id").agg(F.max("event_no").alias("_count"), F.max("occurred_at").alias("_last"))
-        resumed = materialize(due.groupBy("order_id").agg(F.min("occurred_at").alias("_next")).join(ends, "order_id"))
-        cuts_in = F.col("_next") < F.col("_last")
-        disturbed = resumed.where(cuts_in).select("order_id")
-        if not disturbed.isEmpty():
+        ordered, resumed = self._ordered(), progress
+        cutting_in = lookup(due, progress, "order_id", "inner").where(F.col("occurred_at") < F.col("latest_released"))
+        if not cutting_in.isEmpty():
+            disturbed = materialize(cutting_in.select("order_id").distinct())
             due = materialize(due.unionByName(ordered.read(only=disturbed).drop("event_no")))
+            resumed = progress.join(disturbed, "order_id", "anti")
 
         numbered = number_rows(due, ["order_id"], ["occurred_at", "delivery_id"], "event_no")
-        continued = lookup(numbered, resumed.where(~cuts_in), "order_id")
-        return ordered.upsert(continued.withColumn("event_no", F.col("event_no") + F.coalesce("_count", F.lit(0))))
+        event_no = F.col("event_no") + F.coalesce("released_count", F.lit(0))
+        continued = lookup(numbered, resumed, "order_id").withColumn("event_no", event_no)
+        released = draft.write_all(ordered.upsert(continued))[ordered.name]
+
+        marks = released.selectExpr("order_id", "event_no AS released_count", "occurred_at AS latest_released")
+        for rows in (progress, seen.selectExpr("order_id", "occurred_at AS latest_seen")):
+            marks = marks.unionByName(rows, allowMissingColumns=True)
+        furthest = marks.groupBy("order_id").agg(*(F.max(name).alias(name) for name in progress.columns[1:]))
+        draft.write_all(self._progress().upsert(furthest))
+
+    def _progress_of(self, events: DataFrame) -> DataFrame:
+        return materialize(self._progress().read(only=events.select("order_id")))
+
+    def _progress(self) -> KeyedTable:
+        return KeyedTable(self.output, "progress", ["order_id"], no_rows(self.output.spark, _PROGRESS))
 
     def _held(self) -> DataFrame:
         return self.output.read("held") if self.output.holding("held") else no_rows(self.output.spark, _EVENT)
@@ -94,3 +100,9 @@ class EventReorderer:
     def _ordered(self) -> KeyedTable:
         empty = no_rows(self.output.spark, f"{_EVENT}, event_no bigint")
         return KeyedTable(self.output, "ordered", ["order_id", "event_id"], empty)
+
+
+def _with_overtaken(arrivals: DataFrame, progress: DataFrame) -> DataFrame:
+    in_batch = preceding_max(arrivals, ["order_id"], ["delivery_id"], F.col("occurred_at"), "_latest_in_batch")
+    overtaken = F.col("occurred_at") < F.greatest("occurred_at", "_latest_in_batch", "latest_seen")
+    return lookup(in_batch, progress, "order_id").select(*arrivals.columns, overtaken.alias("overtaken"))

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from recordloom.functions.rules import first_that_applies
@@ -72,14 +72,15 @@ class SagaTracker:
         return decide(self._table().read(), F.timestamp_micros(F.lit(self._clock()).cast("bigint")), self.timeout)
 
     def _apply(self, batch: DataFrame, draft: Draft) -> None:
-        arrivals = draft.write("arrivals", batch.drop("event_id"))
-        latest_arrival = F.greatest(F.max(F.unix_micros("received_at")), F.lit(self._clock()))
-        draft.note(clock=arrivals.agg(latest_arrival).first()[0])
-
-        counts = F.col("is_first") & F.col("event_type").isin(*SAGA_EVENTS)
-        touched = arrivals.where(counts).select("order_id")
-        earlier = touched_by(rows_so_far(self.output, "arrivals", arrivals.schema), touched)
-        draft.write_all(self._table().upsert(correlate(earlier.unionByName(arrivals).where(counts), self.timeout)))
+        clock, latest_arrival = Observation(), F.greatest(F.max(F.unix_micros("received_at")), F.lit(self._clock()))
+        timed = batch.observe(clock, latest_arrival.alias("clock"))
+        counted = timed.where(F.col("is_first") & F.col("event_type").isin(*SAGA_EVENTS))
+        events = counted.select("order_id", "delivery_id", "event_type", "occurred_at")
+        events = draft.write("saga_events", events.sortWithinPartitions("order_id"))
+        draft.note(**clock.get)
+
+        earlier = touched_by(rows_so_far(self.output, "saga_events", events.schema), events.select("order_id"))
+        draft.write_all(self._table().upsert(correlate(earlier.unionByName(events), self.timeout)))
 
     def _clock(self) -> int | None:
         return self.output.latest_note("clock")

@@ -3,17 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
 from recordloom.plans.picking import last_per_key
 from recordloom.sources.outputs import Output
+from recordloom.sources.tables import input_file_count
 
 REWRITE_EVERY = 16
+MAX_KEY_RANGES = 8
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -27,18 +31,27 @@ def rows_so_far(output: Output, name: str, schema: StructType | str) -> DataFram
     return output.read_all(name) if output.holding(name) else no_rows(output.spark, schema)
 
 
-def from_lowest(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of earlier batches whose ``key`` is not below all of this batch's.
+def among_ranges_of(batch: DataFrame, key: str) -> Column:
+    """A filter of at most ``MAX_KEY_RANGES`` ranges that covers all values of an integer key in a batch.
 
-    The bound is pushed into the scan. Ids tend to rise over time, so Parquet's statistics then skip most of a long
-    history. If they do not rise, that costs time but changes no result.
+    It is pushed into scans, where Parquet's statistics skip the rest of a long history. Keys are grouped by the
+    logarithm of their distance from the highest, so a few old keys do not drag in all that lies in between.
     """
-    return history.where(F.col(key) >= batch.agg(F.min(key)).scalar())
+    if not isinstance(batch.schema[key].dataType, IntegralType):
+        return F.lit(True)
+    distance = batch.agg(F.max(key)).scalar().cast("decimal(20,0)") - F.col(key)
+    groups = batch.dropna(subset=key).select(key, F.floor(8 * F.log1p(distance)).alias("_group")).groupBy("_group")
+    ranges = sorted(row[1:] for row in groups.agg(F.min(key), F.max(key)).collect())
+    by_gap = sorted(range(1, len(ranges)), key=lambda after: ranges[after - 1][1] - ranges[after][0])
+    cuts = sorted({0, *by_gap[: MAX_KEY_RANGES - 1], len(ranges)})
+    return reduce(or_, (F.col(key).between(ranges[a][0], ranges[b - 1][1]) for a, b in pairwise(cuts)), F.lit(False))
 
 
 def touched_by(history: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of earlier batches that have one of this batch's ``keys``."""
-    return lookup(from_lowest(history, keys, keys.columns[0]), keys.distinct(), keys.columns, "semi")
+    if input_file_count(history):
+        history = history.where(among_ranges_of(keys, keys.columns[0]))
+    return lookup(history, keys.distinct(), keys.columns, "semi")
 
 
 @dataclass(frozen=True)
@@ -63,7 +76,8 @@ class KeyedTable:
         """What the next commit must write to insert or replace ``changes``, which have one row per key at most."""
         changes = changes.select(*self.initial.columns)
         is_rewrite = (len(self.output.holding(self.name)) + 1) % REWRITE_EVERY == 0
-        return {self.name: self._latest([*self._parts(), materialize(changes)]) if is_rewrite else changes}
+        rows = self._latest([*self._parts(), materialize(changes)]) if is_rewrite else changes
+        return {self.name: rows.sortWithinPartitions(self.keys[0])}
 
     def _parts(self) -> list[DataFrame]:
         commits = self.output.holding(self.name)

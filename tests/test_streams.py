@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import os
 from fractions import Fraction
 from pathlib import Path
 from unittest import mock
@@ -15,15 +16,17 @@ from recordloom.jobs.orders.commands import run_order_flow
 from recordloom.sources.outputs import Output
 from recordloom.sources.tables import read_table, table_path
 from recordloom.streaming import upserts
+from recordloom.streaming.consumer import consume, unseen_entries
 from recordloom.streaming.feeds import replay_table
 from recordloom.streaming.projection import CustomerProjection
+from recordloom.streaming.recovery import SagaRecovery
 from recordloom.streaming.reordering import EventReorderer
 from recordloom.streaming.sagas import SagaTracker
 from tests.models.orders import stock_levels
 from tests.support import awkward
 from tests.support.conditions import stop_at_commit
 from tests.support.results import TABLE_JOBS, assert_right_result
-from tests.support.tables import assert_same_rows, at, frame, records, tuples, write_tables
+from tests.support.tables import assert_same_rows, at, frame, load, records, tuples, write_tables
 
 STREAMS = [name for name, job in TABLE_JOBS.items() if "batches" in inspect.signature(job).parameters]
 
@@ -50,8 +53,8 @@ def test_stops_on_either_side_of_a_commit_change_nothing(spark, awkward_dir, out
     with stop_at_commit(1, after=True):
         job(spark, awkward_dir, output_dir, batches=2)
     with stop_at_commit(2, after=False):
-        job(spark, awkward_dir, output_dir, batches=2)
-    assert_right_result(name, job(spark, awkward_dir, output_dir, batches=2), awkward_dir)
+        job(spark, awkward_dir, output_dir, batches=1)
+    assert_right_result(name, job(spark, awkward_dir, output_dir, batches=5), awkward_dir)
 
 
 def test_a_later_run_takes_in_only_what_the_log_has_gained(spark, tmp_path, output_dir):
@@ -62,10 +65,43 @@ def test_a_later_run_takes_in_only_what_the_log_has_gained(spark, tmp_path, outp
     assert len(Output(spark, output_dir).commits) == 2
 
 
-def test_a_stream_that_needs_no_order_reads_a_table_of_many_files_in_place(spark, awkward_dir, tmp_path, output_dir):
-    read_table(spark, awkward_dir, "order_events").repartition(6).write.parquet(table_path(tmp_path, "order_events"))
-    assert_right_result("interval_counts", streams.interval_counts(spark, str(tmp_path), output_dir), awkward_dir)
-    assert len(Output(spark, output_dir).commits) == 3 and not Path(output_dir, "feed").exists()
+def test_late_rows_in_new_files_are_counted_once_or_reported(spark, awkward_dir, tmp_path):
+    log, is_late = read_table(spark, awkward_dir, "order_events"), "pmod(delivery_id, 10) = 0"
+    data_dir, counts, inbox = (str(tmp_path / name) for name in ("tables", "counts", "inbox"))
+    log.where(f"NOT {is_late}").repartition(4).write.parquet(table_path(data_dir, "order_events"))
+    streams.interval_counts(spark, data_dir, counts, batches=3)
+    streams.dedupe_events(spark, data_dir, inbox, batches=1)
+
+    log.where(is_late).write.mode("append").parquet(table_path(data_dir, "order_events"))
+    assert_right_result("interval_counts", streams.interval_counts(spark, data_dir, counts, batches=4), awkward_dir)
+    with pytest.raises(ValueError, match=f"{log.where(is_late).count()} new rows of order_events are out of order"):
+        streams.dedupe_events(spark, data_dir, inbox)
+
+
+def test_the_order_of_batches_does_not_depend_on_file_times(spark, awkward_dir, output_dir):
+    output, batches = Output(spark, output_dir), []
+    stream = replay_table(output, awkward_dir, "order_events", "delivery_id", [], batches=4)
+    for age, file in enumerate(sorted(Path(output_dir).rglob("*.parquet"))):
+        os.utime(file, (0, file.stat().st_mtime - age * 30 * 86_400))
+    consume(stream, output, lambda batch, draft: batches.append(sorted(tuples(batch))))
+    assert len(batches) == 4
+    assert sum(batches, []) == sorted((event.delivery_id,) for event in load(awkward_dir, "order_events"))
+
+
+def test_entries_behind_the_highest_id_are_set_aside_and_not_lost(spark, output_dir):
+    output = Output(spark, output_dir)
+    for arriving, expected in (([5, 5], [(5,)]), ([3, 6], [(6,)])):
+        with output.commit() as draft:
+            assert tuples(unseen_entries(frame("id bigint", zip(arriving)), "id", output, draft)) == expected
+    assert tuples(output.read_all("out_of_order")) == [(3,)]
+
+
+def test_a_timed_out_saga_is_listed_until_its_result_comes(spark, tmp_path, output_dir):
+    log = deliveries(("OrderSubmitted", 1, 0, 0), ("LineAdded", 2, 3, 3), ("InventoryReserved", 1, 1, 9))
+    for known, listed in ((2, [(1, at(hours=2), at(hours=3))]), (3, [])):
+        data_dir = write_tables(tmp_path, order_events=log[:known])
+        streams.recover_sagas(spark, data_dir, output_dir, batches=1, timeout_hours=2)
+        assert tuples(SagaRecovery(Output(spark, output_dir)).needing_attention()) == listed
 
 
 def test_events_are_marked_only_after_they_are_published(spark, tmp_path, output_dir):
@@ -153,16 +189,17 @@ def test_a_keyed_table_is_rewritten_now_and_then(spark, output_dir):
         assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
 
 
-def test_a_batch_does_not_read_history_below_its_lowest_key(spark, tmp_path):
-    for part, ids in enumerate([range(100), range(100, 200)]):
-        pq.write_table(pa.table({"k": list(ids)}), tmp_path / f"{part}.parquet")
-    # The older file's data is damaged on purpose, while its statistics stay, so reading it would fail.
-    with (tmp_path / "0.parquet").open("r+b") as older:
-        older.seek(4)
-        older.write(b"\xff" * 200)
+def test_a_batch_with_one_old_key_does_not_read_the_history_in_between(spark, tmp_path):
+    for part in range(20):
+        pq.write_table(pa.table({"k": range(100 * part, 100 * part + 100)}), tmp_path / f"{part}.parquet")
+    # The data of the files in between is damaged on purpose, while their statistics stay, so reading them would fail.
+    for part in range(1, 19):
+        with (tmp_path / f"{part}.parquet").open("r+b") as file:
+            file.seek(4)
+            file.write(b"\xff" * 200)
 
-    history = spark.read.parquet(str(tmp_path))
-    touched = upserts.touched_by(history, frame("k bigint", [(150,), (150,), (None,), (199,), (999,)]))
-    assert_same_rows(tuples(touched), [(150,), (199,)])
+    history, touched = spark.read.parquet(str(tmp_path)), [(7,), *zip(range(1900, 2000, 3))]
+    found = upserts.touched_by(history, frame("k bigint", [*touched, (7,), (None,), *zip(range(2000, 2100))]))
+    assert_same_rows(tuples(found), touched)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        upserts.touched_by(history, frame("k bigint", [(99,)])).collect()
+        upserts.touched_by(history, frame("k bigint", [(150,)])).collect()
