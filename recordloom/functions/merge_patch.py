@@ -1,54 +1,78 @@
 """JSON merge patches (RFC 7396) over arrays of documents.
 
-Documents nest deeply and Spark's expressions cannot recurse, so these run in Python, batch by batch. They
-work on one row at a time and need no shuffle.
+Documents nest to any depth and Spark's expressions cannot recurse, so these run in Python, batch by batch. They
+work on one row at a time, need no shuffle, and return typed values, so that nothing is parsed twice.
 """
 
 import json
-import math
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql.pandas.types import from_arrow_type
 
-# Deeper documents count as malformed, as RFC 8259 allows. Neither Python's stack nor Spark's parser goes much further.
-MAX_DEPTH = 900
+from recordloom.functions.deep_json import any_depth, json_reader, spell
 
-_LEAF = StructType().add("pointer", StringType()).add("json_value", StringType()).add("layer_no", IntegerType())
-_ARROW_LEAF = pa.struct([("pointer", pa.string()), ("json_value", pa.string()), ("layer_no", pa.int32())])
-_spell = json.JSONEncoder(sort_keys=True, separators=(",", ":")).encode
+_TEXTS = pa.list_(pa.string())
+_VALUE = {"value_type": pa.string(), "text_value": pa.string(), "number_value": pa.float64(), "json_value": pa.string()}
+_LEAVES = pa.list_(pa.struct({"pointer": pa.string(), **_VALUE, "layer_no": pa.int32()}))
+_MEMBERS = pa.list_(pa.struct({**_VALUE, "keys": _TEXTS}))
+_SECTIONS = pa.list_(pa.struct({"name": pa.string(), "section": pa.string()}))
 
 
-@F.arrow_udf(StringType())
+@F.arrow_udf(from_arrow_type(pa.string()))
 def merged_document(layers: pa.Array) -> pa.Array:
     """Apply an array of patches onto ``{}``, skipping null elements.
 
     Equal settings give equal text. The result is null if a patch is not a JSON object or repeats a key.
     """
-    stacks = _parsed(layers)
-    return pa.array([None if stack is None else _spell(reduce(_merge, stack, {})) for stack in stacks], pa.string())
+    return _for_stacks(lambda stack: spell(_merged(stack)), pa.string(), layers)
 
 
-@F.arrow_udf(ArrayType(_LEAF))
+@F.arrow_udf(from_arrow_type(_LEAVES))
 def merged_leaves(layers: pa.Array) -> pa.Array:
-    """The leaves of ``merged_document``, each with the position of the last patch that has its pointer."""
-    stacks = _parsed(layers)
-    leaves = [None if stack is None else list(_leaves(reduce(_merge, stack, {}), stack, "")) for stack in stacks]
-    return pa.array(leaves, pa.list_(_ARROW_LEAF))
+    """The leaves of ``merged_document``, each with the position of the last patch that has its pointer.
 
+    ``text_value`` is a string or a boolean's word, and ``number_value`` a number or an array's length.
+    """
+    return _for_stacks(lambda stack: _add_leaves([], _merged(stack), stack, []), _LEAVES, layers)
+
+
+@F.arrow_udf(from_arrow_type(_MEMBERS))
+def merged_members(layers: pa.Array, paths: pa.Array) -> pa.Array:
+    """The values of ``merged_document`` below ``paths``, a JSON array of arrays of keys; null for those it lacks.
+
+    They are typed like leaves, and an object also has its ``keys``. The empty path gives the whole document.
+    """
+    read_paths = cache(json.loads)
+
+    def members(stack: list[dict], wanted: str) -> list[tuple | None]:
+        merged = _merged(stack)
+        found = (None if path is None else reduce(_below, path, merged) for path in read_paths(wanted))
+        return [None if value is None else (*_typed(value), _keys(value)) for value in found]
+
+    return _for_stacks(members, _MEMBERS, layers, paths.to_pylist())
+
+
+@F.arrow_udf(from_arrow_type(_SECTIONS))
+def patch_sections(layers: pa.Array) -> pa.Array:
+    """The top-level members of the patches that are objects, each a patch of its own; null if a patch is bad."""
 
-@F.arrow_udf(ArrayType(StringType()))
+    def sections(stack: list[dict]) -> list[tuple]:
+        members = (member for patch in stack for member in patch.items())
+        return [(_utf8(name), spell(value)) for name, value in members if isinstance(value, dict)]
+
+    return _for_stacks(sections, _SECTIONS, layers)
+
+
+@F.arrow_udf(from_arrow_type(_TEXTS))
 def squashed_patches(layers: pa.Array) -> pa.Array:
     """Two patches with the same effect on any document as any number of valid ones.
 
     The first deletes whatever the patches replace or delete, and the second sets what they leave.
     """
-    stacks = _parsed(layers)
-    pairs = [[_spell(reduce(_erase, stack, {})), _spell(reduce(_merge, stack, {}))] for stack in stacks]
-    return pa.array(pairs, pa.list_(pa.string()))
+    return _for_stacks(lambda stack: [spell(reduce(_erase, stack, {})), spell(_merged(stack))], _TEXTS, layers)
 
 
 def pointer_step(key: str) -> str:
@@ -56,6 +80,29 @@ def pointer_step(key: str) -> str:
     return "/" + key.replace("~", "~0").replace("/", "~1")
 
 
+def _for_stacks(compute: Callable, result_type: pa.DataType, layers: pa.Array, *arguments: Iterable) -> pa.Array:
+    """Compute a value from each row's patches, or null unless all are objects. Equal texts are parsed only once."""
+    read = json_reader(_unique_members)
+
+    @cache
+    def parse(text: str | None) -> object:
+        try:
+            return {} if text is None else read(text)
+        except ValueError:
+            return None
+
+    results = []
+    with any_depth():
+        for texts, *given in zip(layers.to_pylist(), *arguments):
+            stack = [None] if texts is None else list(map(parse, texts))
+            results.append(compute(stack, *given) if all(isinstance(patch, dict) for patch in stack) else None)
+    return pa.array(results, result_type)
+
+
+def _merged(stack: Sequence[dict]) -> dict:
+    return reduce(_merge, stack, {})
+
+
 def _merge(target: object, patch: object) -> object:
     if not isinstance(patch, dict):
         return patch
@@ -74,44 +121,43 @@ def _erase(erasures: dict | None, patch: object) -> dict | None:
     return erasures | {key: _erase(erasures.get(key, {}), value) for key, value in patch.items()}
 
 
-def _leaves(merged: dict, patches: Sequence[object], pointer: str) -> Iterator[tuple[bytes, str, int]]:
+def _add_leaves(leaves: list[tuple], merged: dict, patches: Sequence[object], steps: list[str]) -> list[tuple]:
     for key, value in merged.items():
-        below = [patch.get(key) if isinstance(patch, dict) else None for patch in patches]
+        below = [_below(patch, key) for patch in patches]
+        steps.append(pointer_step(key))
         if isinstance(value, dict) and value:
-            yield from _leaves(value, below, pointer + pointer_step(key))
+            _add_leaves(leaves, value, below, steps)
         else:
             layer_no = max(position for position, part in enumerate(below) if part is not None)
-            yield (pointer + pointer_step(key)).encode(errors="replace"), _spell(value), layer_no
+            leaves.append((_utf8("".join(steps)), *_typed(value), layer_no))
+        steps.pop()
+    return leaves
 
 
-def _parsed(layers: pa.Array) -> Iterator[list[dict] | None]:
-    """Each row's patches, or None unless all are objects. A text that many rows share is parsed once per batch."""
-    hooks = {"parse_int": _integer, "parse_float": _fraction, "parse_constant": _not_json}
-    decoder = json.JSONDecoder(object_pairs_hook=_unique_members, **hooks)
+def _below(value: object, key: str | None) -> object:
+    return value.get(key) if isinstance(value, dict) else None
 
-    @cache
-    def parse(text: str | None) -> object:
-        if text is None:
-            return {}
-        try:
-            document = decoder.decode(text)
-        except (ValueError, RecursionError):
-            return None
-        return None if len(text) > 2 * MAX_DEPTH and _is_too_deep(document) else document
 
-    for texts in layers.to_pylist():
-        stack = [None] if texts is None else list(map(parse, texts))
-        yield stack if all(isinstance(patch, dict) for patch in stack) else None
+def _typed(value: object) -> tuple:
+    spelled = spell(value)
+    if isinstance(value, str):
+        return "string", _utf8(value), None, spelled
+    if isinstance(value, bool):
+        return "boolean", spelled, None, spelled
+    if isinstance(value, dict):
+        return "object", None, None, spelled
+    if isinstance(value, list):
+        return "array", None, len(value), spelled
+    return "number", None, float(spelled), spelled
 
 
-def _is_too_deep(document: object) -> bool:
-    level = [document]
-    for _ in range(MAX_DEPTH):
-        containers = (value for value in level if isinstance(value, dict | list))
-        level = [item for value in containers for item in (value.values() if isinstance(value, dict) else value)]
-        if not level:
-            return False
-    return True
+def _keys(value: object) -> list[bytes] | None:
+    return list(map(_utf8, value)) if isinstance(value, dict) else None
+
+
+def _utf8(text: str) -> bytes:
+    """JSON can spell half of a surrogate pair, which becomes a question mark, as in Spark."""
+    return text.encode(errors="replace")
 
 
 def _unique_members(pairs: list[tuple[str, object]]) -> dict:
@@ -119,19 +165,3 @@ def _unique_members(pairs: list[tuple[str, object]]) -> dict:
     if len(unique) < len(pairs):
         raise ValueError("an object repeats a key")
     return unique
-
-
-def _integer(text: str) -> int | float:
-    return int(text) if len(text) <= sys.float_info.max_10_exp else _fraction(text)
-
-
-def _fraction(text: str) -> int | float:
-    """Read 4.0 as 4, so that equal numbers have one spelling, and keep overflowing numbers spellable."""
-    number = float(text)
-    if math.isinf(number):
-        return 10**309 if number > 0 else -(10**309)
-    return int(number) if number.is_integer() else number
-
-
-def _not_json(text: str) -> None:
-    raise ValueError(f"{text} is not JSON")

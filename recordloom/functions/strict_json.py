@@ -2,33 +2,34 @@
 
 ``from_json`` is lenient: it accepts single quotes and trailing text, keeps the last of repeated keys and coerces
 types. These expressions accept exactly one RFC 8259 value and never coerce.
+
+Spark's parser refuses valid JSON that is very deep or has a very long key or number. The few long texts that it
+refuses are therefore read once more in Python, and restated without those traits.
 """
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from recordloom.functions.deep_json import any_depth, json_reader, spell
 from recordloom.functions.rules import decode, let
 from recordloom.functions.text import replace_matches
 
 _STRING_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?'
 _SERIAL_DIGITS = 10
 _END_MARK = uuid.uuid4().hex
+# Well within what Spark's parser takes: 1,000 levels, 1,000 digits and keys of 50,000 characters.
+_SAFE_TEXT_BYTES, _SAFE_DEPTH, _SAFE_KEY_LENGTH = 900, 100, 20_000
 
 
 def parse_strict(text: Column) -> Column:
-    """Text as a variant; null unless it is exactly one JSON value in which no object repeats a key.
-
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed inside an array that ends
-    in a random mark, which becomes the second element only if the text is a single value.
-    """
-
-    def first_if_marked(pair: Column) -> Column:
-        is_marked = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(is_marked, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), first_if_marked)
+    """Text as a variant; null unless it is exactly one JSON value in which no object repeats a key."""
+    return _parse_any_shape(text, _parse_marked)
 
 
 def parse_object(text: Column) -> Column:
@@ -46,7 +47,7 @@ def parse_numbered(text: Column) -> Column:
     def numbered(token: Column, position: Column) -> Column:
         return F.concat(F.lit('"'), F.lpad(position.cast("string"), _SERIAL_DIGITS, "0"), F.substr(token, F.lit(2)))
 
-    return let(replace_matches(text, _STRING_TOKEN, numbered), parse_strict)
+    return _parse_any_shape(text, lambda given: let(replace_matches(given, _STRING_TOKEN, numbered), _parse_marked))
 
 
 def unnumbered(text: Column) -> Column:
@@ -94,3 +95,65 @@ def as_number(value: Column) -> Column:
 def as_array(value: Column) -> Column:
     """The elements of a JSON array; null for any other value."""
     return value.try_cast("array<variant>")
+
+
+def _parse_marked(text: Column) -> Column:
+    """Spark's parser stops after the first value and ignores the rest.
+
+    So the text is parsed inside an array that ends in a random mark, which becomes the second element only if the
+    text is a single value.
+    """
+
+    def first_if_marked(pair: Column) -> Column:
+        is_marked = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(is_marked, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), first_if_marked)
+
+
+def _parse_any_shape(text: Column, parse: Callable[[Column], Column]) -> Column:
+    refused = F.when((F.octet_length(text) > _SAFE_TEXT_BYTES) & parse(text).isNull(), text)
+    return parse(F.coalesce(_restated(refused), text))
+
+
+@F.arrow_udf(StringType())
+def _restated(texts: pa.Array) -> pa.Array:
+    if texts.null_count == len(texts):
+        return texts
+    read = json_reader(make_object=tuple)
+
+    def restate(text: str) -> str | None:
+        try:
+            return _restate(read(text), _SAFE_DEPTH)
+        except ValueError:
+            return None
+
+    with any_depth():
+        return pa.array([text and restate(text) for text in texts.to_pylist()], pa.string())
+
+
+def _restate(value: object, levels: int) -> str:
+    """Objects are tuples of pairs. Of what lies below ``levels``, all that is kept is whether it repeats a key."""
+    if not isinstance(value, tuple | list):
+        return spell(value)
+    if not levels:
+        return '{"":0,"":0}' if _repeats_a_key(value) else "{}"
+    if isinstance(value, list):
+        return "[" + ",".join(_restate(item, levels - 1) for item in value) + "]"
+    return "{" + ",".join(f"{_short_key(key)}:{_restate(item, levels - 1)}" for key, item in value) + "}"
+
+
+def _short_key(key: str) -> str:
+    return spell(key if len(key) <= _SAFE_KEY_LENGTH else _END_MARK + hashlib.sha256(spell(key).encode()).hexdigest())
+
+
+def _repeats_a_key(value: object) -> bool:
+    unvisited = [value]
+    while unvisited:
+        if isinstance(value := unvisited.pop(), tuple):
+            if len(by_key := dict(value)) < len(value):
+                return True
+            unvisited += by_key.values()
+        elif isinstance(value, list):
+            unvisited += value
+    return False

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordloom.functions.merge_patch import merged_document
-from recordloom.operators import releases, settings
+from recordloom.functions.rules import first_that_applies
+from recordloom.operators import dependencies, releases, settings
 from recordloom.operators.validation import REJECT_REASON, accepted, rejected
 from recordloom.plans.lineage import materialize
 from recordloom.sources.outputs import Output
@@ -49,8 +49,24 @@ def validate_documents(
 ) -> DataFrame:
     """List every violation of the settings schema in the merged settings of deployments of known packages."""
     known = _deployments(spark, data_dir).where(F.col("package_id").isNotNull())
-    merged = known.select("action_id", merged_document(settings.layers_over(F.col("default_values"))).alias("values"))
-    return settings.with_violations(merged, "values", schema, "violations").select("action_id", F.inline("violations"))
+    checked = settings.with_checked_document(known, settings.layers_over(F.col("default_values")), schema, "values")
+    return checked.select("action_id", F.inline("values_violations"))
+
+
+def configure_dependencies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the settings that each deployment hands down to those of its dependencies that it switches on.
+
+    Their full ``values``, the dependencies that are ``switched_off`` with what decided it, and the ``quarantine`` of
+    those with an unknown package or a bad document are published together.
+    """
+    subcharts, layers, packages = read_tables(spark, data_dir, "release_subcharts", "release_values", "chart_versions")
+    configured = dependencies.configure_dependencies(spread(subcharts, "subchart_id"), layers, packages)
+    telling_columns = {"quarantine": REJECT_REASON, "switched_off": "switched_off_by", "values": "values"}
+    route = first_that_applies({table: F.col(name).isNotNull() for table, name in telling_columns.items()})
+    identity = ["subchart_id", "action_id", "instance_name", "chart", "chart_version"]
+    with Output(spark, output_dir).commit() as draft:
+        stored = draft.write_routed(configured, route, {t: [*identity, name] for t, name in telling_columns.items()})
+    return dependencies.dependency_settings(stored["values"])
 
 
 def derive_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.functions import strict_json
 from recordloom.functions.digests import sha256_hex
-from recordloom.functions.merge_patch import merged_document, merged_leaves, squashed_patches
+from recordloom.functions.merge_patch import merged_document, merged_leaves, merged_members, squashed_patches
 from recordloom.functions.rules import first_that_applies, is_not_true
 from recordloom.functions.text import null_if_empty, replace
 from recordloom.functions.versions import range_bounds, release_number
@@ -103,18 +102,16 @@ def revision_values(revisions: DataFrame) -> DataFrame:
 
 def describe_revisions(history: DataFrame) -> DataFrame:
     """The image, port and replica count that each revision runs with. A digest pins the image in place of its tag."""
-
-    def setting(*path: str) -> Column:
-        return strict_json.member(F.col("settings"), *path)
-
-    repository, tag, digest = (setting("image", name).cast("string") for name in ("repository", "tag", "digest"))
+    paths = [["image", "repository"], ["image", "tag"], ["image", "digest"], ["service", "port"], ["replicaCount"]]
+    repository, tag, digest = (F.col("settings")[position]["text_value"] for position in (0, 1, 2))
+    port, replica_count = (F.col("settings")[position]["number_value"].cast("int") for position in (3, 4))
     version = F.when(digest != "", F.concat(F.lit("@"), digest)).otherwise(F.concat(F.lit(":"), tag))
-    return history.withColumn("settings", F.parse_json("values")).select(
+    return history.withColumn("settings", merged_members(F.array("values"), F.lit(json.dumps(paths)))).select(
         "action_id",
         "revision",
         F.concat(repository, version).alias("image"),
-        setting("service", "port").cast("int").alias("port"),
-        setting("replicaCount").cast("int").alias("replica_count"),
+        port.alias("port"),
+        replica_count.alias("replica_count"),
     )
 
 
@@ -220,12 +217,12 @@ def _try_on_both_bases(actions: DataFrame, packages: DataFrame) -> DataFrame:
     is_deployable = settings.deploys() & F.col("package_id").isNotNull()
     stand_in = F.lit(json.dumps(settings.smallest_valid(settings.SETTINGS_SCHEMA)))
     documents = {
-        "fresh": merged_document(F.when(is_deployable, settings.layers_over(F.col("default_values")))),
-        "reused": merged_document(F.when(is_deployable & F.col("reuse_values"), settings.layers_over(stand_in))),
+        "fresh": F.when(is_deployable, settings.layers_over(F.col("default_values"))),
+        "reused": F.when(is_deployable & F.col("reuse_values"), settings.layers_over(stand_in)),
     }
-    merged = settings.with_packages(actions, packages).withColumns(documents)
-    for name in documents:
-        merged = settings.with_violations(merged, name, settings.SETTINGS_SCHEMA, f"{name}_violations")
+    merged = settings.with_packages(actions, packages)
+    for name, layers in documents.items():
+        merged = settings.with_checked_document(merged, layers, settings.SETTINGS_SCHEMA, name)
     own_layers = F.when(F.col("reuse_values"), settings.own_layers()).alias("own_layers")
     return merged.select(*_ACTION, "fresh", own_layers, *(_fault(name).alias(f"{name}_fault") for name in documents))
 

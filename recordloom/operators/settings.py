@@ -1,14 +1,14 @@
 """Layered settings of deployments: merging the layers and checking the result against a schema."""
 
+import json
 from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.functions import strict_json
-from recordloom.functions.merge_patch import merged_leaves, pointer_step
-from recordloom.functions.rules import first_that_applies, let
+from recordloom.functions.merge_patch import merged_leaves, merged_members, pointer_step
+from recordloom.functions.rules import first_that_applies
 from recordloom.functions.text import replace
 from recordloom.operators.validation import with_reject_reason
 from recordloom.plans.joins import lookup
@@ -82,10 +82,7 @@ def merge_layers(deployments: DataFrame) -> DataFrame:
 def setting_rows(merged: DataFrame) -> DataFrame:
     """One typed row per leaf, with the column whose document supplied it."""
     leaves = merged.select("action_id", "layer_count", F.inline("leaves"))
-    value, kind, layer = F.col("value"), F.col("value_type"), F.col("layer_no")
-    parsed = leaves.withColumn("value", F.try_parse_json("json_value"))
-    typed = parsed.withColumn("value_type", strict_json.json_type(value))
-    number = F.when(kind == "number", value.cast("double")).when(kind == "array", F.json_array_length("json_value"))
+    layer = F.col("layer_no")
     source = first_that_applies(
         {
             "default_values": layer == 0,
@@ -94,25 +91,25 @@ def setting_rows(merged: DataFrame) -> DataFrame:
             "value_files": F.lit(True),
         }
     )
-    return typed.select(
-        "action_id",
-        "pointer",
-        "value_type",
-        F.when(kind.isin("string", "boolean"), value.cast("string")).alias("text_value"),
-        number.alias("number_value"),
-        "json_value",
-        source.alias("source_column"),
-    )
+    return leaves.withColumn("source_column", source).drop("layer_count", "layer_no")
 
 
-def with_violations(rows: DataFrame, document: str, schema: Schema, name: str) -> DataFrame:
-    """Add an array of the ``pointer`` and ``rule_name`` of all violations in the JSON text ``document``.
+def with_checked_document(rows: DataFrame, layers: Column, schema: Schema, name: str) -> DataFrame:
+    """Add the merged ``layers`` as the JSON text ``name``, and their violations as the array ``<name>_violations``.
 
-    A null document has the single violation ``syntax``. A missing or wrongly typed value has no further ones.
+    A violation has a ``pointer`` and a ``rule_name``. Layers that do not merge have the single violation ``syntax``.
+    A missing or wrongly typed value has no further ones.
     """
-    parsed = F.col("_parsed")
-    found = F.coalesce(_violation("", "syntax", parsed.isNull()), _violations(parsed, schema, ""))
-    return rows.withColumn("_parsed", F.try_parse_json(document)).withColumn(name, found).drop("_parsed")
+    described, members = dict(_described(schema, ())), F.col("_members")
+    nothing = F.array().cast(_VIOLATIONS)
+    checks = (
+        F.coalesce(check, nothing)
+        for position, (path, rules) in enumerate(described.items())
+        for check in _checks(members[position], rules, "".join(map(pointer_step, path)))
+    )
+    violations = F.coalesce(_violation("", "syntax", members.isNull()), F.concat(nothing, *checks))
+    found = rows.withColumn("_members", merged_members(layers, F.lit(json.dumps(list(described)))))
+    return found.withColumns({name: members[0]["json_value"], f"{name}_violations": violations}).drop("_members")
 
 
 def smallest_valid(schema: Schema) -> object:
@@ -126,30 +123,25 @@ def smallest_valid(schema: Schema) -> object:
     return (examples | {"array": [], "object": members})[schema.get("type", "object")]
 
 
-def _violations(value: Column, schema: Schema, pointer: str) -> Column:
-    """All violations in and below a value, which is extracted from its parent only once."""
-    nothing = F.array().cast(_VIOLATIONS)
-
-    def gather(bound: Column) -> Column:
-        return F.concat(nothing, *(F.coalesce(check, nothing) for check in _checks(bound, schema, pointer)))
-
-    return let(value, gather)
+def _described(schema: Schema, path: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], Schema]]:
+    """Every path that a schema has rules for, the root first."""
+    yield path, schema
+    for key, below in schema.get("properties", {}).items():
+        yield from _described(below, (*path, key))
 
 
 def _checks(value: Column, schema: Schema, pointer: str) -> Iterator[Column]:
-    """One nullable array of violations per keyword. Typed readers give null for other types, which breaks no rule."""
+    """One nullable array of violations per keyword. A value of another type reads as null, which breaks no rule."""
     if unsupported := set(schema) - _KEYWORDS:
         raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unsupported))}")
-    text, number = strict_json.as_string(value), strict_json.as_number(value)
-    keys, properties = F.map_keys(strict_json.members(value)), schema.get("properties", {})
+    kind, keys, properties = value["value_type"], value["keys"], schema.get("properties", {})
+    text, number = F.when(kind == "string", value["text_value"]), F.when(kind == "number", value["number_value"])
 
     if schema.get("type") == "integer":
         number = F.when(number == F.rint(number), number)
-        yield _violation(pointer, "type", value.isNotNull() & number.isNull())
-    elif schema.get("type") == "object":
-        yield _violation(pointer, "type", value.isNotNull() & keys.isNull())
+        yield _violation(pointer, "type", kind.isNotNull() & number.isNull())
     elif "type" in schema:
-        yield _violation(pointer, "type", strict_json.json_type(value) != schema["type"])
+        yield _violation(pointer, "type", kind != schema["type"])
     if "enum" in schema:
         yield _violation(pointer, "enum", ~text.isin(*schema["enum"]))
     if "minLength" in schema:
@@ -162,8 +154,6 @@ def _checks(value: Column, schema: Schema, pointer: str) -> Iterator[Column]:
         yield _for_members(pointer, "required", F.array_except(F.lit(list(schema["required"])), keys))
     if schema.get("additionalProperties") is False:
         yield _for_members(pointer, "additionalProperties", F.array_except(keys, F.lit(list(properties))))
-    for key, below in properties.items():
-        yield _violations(strict_json.member(value, key), below, pointer + pointer_step(key))
 
 
 def _for_members(parent: str, rule: str, keys: Column) -> Column:

@@ -36,6 +36,10 @@ TABLE_SCHEMAS = {
         value_files array<string>, overrides string, name_override string, fullname_override string,
         dependencies array<struct<
             chart: string, version_range: string, is_enabled: boolean, locked_version: string>>""",
+    "release_subcharts": """
+        subchart_id bigint, action_id bigint, chart string, chart_version string, alias_name string,
+        condition_path string, tag_list array<string>""",
+    "release_values": "layer_id bigint, action_id bigint, layer_values string",
     "site_files": "file_id bigint, site string, snapshot_no bigint, file_path string, body string",
     "orders": """
         o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz,

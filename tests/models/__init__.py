@@ -1,12 +1,13 @@
 """Plain, sequential Python versions of the jobs whose results SQL cannot state. Each yields the job's rows."""
 
-from tests.models import orders, payloads, releases, sites
+from tests.models import events, orders, payloads, releases, sites
 
 MODELS = {
     model.__name__: model
     for model in (
         *(orders.process_order_commands, orders.run_order_flow, orders.apply_versioned),
-        *(orders.retry_conflicts, orders.reserve_stock, orders.hold_stock),
+        *(orders.retry_conflicts, orders.reserve_stock, orders.hold_stock, orders.fulfil_orders),
+        *(events.recover_sagas, releases.configure_dependencies),
         *(payloads.upcast_events, payloads.parse_json_strict, payloads.merge_tags),
         *(payloads.sign_records, payloads.verify_records, payloads.reject_replays),
         *(releases.deploy_releases, releases.revision_history, releases.merge_layers, releases.validate_documents),

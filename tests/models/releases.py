@@ -87,6 +87,36 @@ def validate_documents(data_dir):
             yield action.action_id, *violation
 
 
+def configure_dependencies(data_dir):
+    defaults, layers = _defaults(data_dir), defaultdict(list)
+    for layer in load_once(data_dir, "release_values", "layer_id"):
+        layers[layer.action_id] += [] if layer.layer_values is None else [strict_object(layer.layer_values)]
+    for subchart in load(data_dir, "release_subcharts"):
+        text, patches = defaults.get((subchart.chart, subchart.chart_version), ""), layers[subchart.action_id]
+        base, parent, values = {} if text is None else strict_object(text), {}, {}
+        if base is None or None in patches:
+            continue
+        for patch in patches:
+            apply_patch(parent, patch)
+        if not _is_switched_on(subchart, parent):
+            continue
+        name = subchart.alias_name or subchart.chart
+        shared = {"global": parent["global"]} if isinstance(parent.get("global"), dict) else {}
+        for patch in (base, *(patch.get(name) for patch in patches), shared):
+            apply_patch(values, patch if isinstance(patch, dict) else {})
+        for path, value in _leaves(values, ()):
+            text = value if isinstance(value, str) else json.dumps(value) if isinstance(value, bool) else None
+            number = len(value) if isinstance(value, list) else float(value) if type(value) in (int, float) else None
+            yield subchart.subchart_id, subchart.action_id, name, _pointer(*path), text, number
+
+
+def _is_switched_on(subchart, parent):
+    booleans = {path: value for path, value in _leaves(parent, ()) if isinstance(value, bool)}
+    tags = {booleans.get(("tags", tag)) for tag in subchart.tag_list or ()}
+    condition = None if subchart.condition_path is None else tuple(subchart.condition_path.split("."))
+    return booleans.get(condition, True in tags or False not in tags)
+
+
 def lock_dependencies(data_dir):
     packages = load(data_dir, "chart_versions")
     for action_id, dep_no, need in _needs(data_dir):

@@ -60,6 +60,7 @@ def tables(seed):
         **_shop(_Draws(seed)),
         **_school(_Draws(seed)),
         **_releases(_Draws(seed)),
+        **_bundles(_Draws(seed)),
         "order_events": _events(_Draws(seed)),
         "api_requests": _requests(_Draws(seed)),
         "site_files": _site_files(_Draws(seed)),
@@ -352,6 +353,40 @@ def _releases(draw):
     return {"chart_versions": packages, "release_actions": actions}
 
 
+def _bundles(draw):
+    names = ["web", "sound", "Web", "a.b/c", "global", "tags", "\u7f13"]
+    switches = [True, False, False, None, "true", 0]
+
+    def section():
+        return draw.mostly(json.loads(_patch(draw)) | {"on": draw.choice(switches), "global": {"own": 1}}, None, [], 1)
+
+    def layer():
+        tags = {"tags": draw.mostly({draw.of("x", "y", ""): draw.choice(switches)}, None, [])}
+        return json.dumps(draw.of({}, tags) | {name: section() for name in draw.sample(names, 3)})
+
+    subcharts = [
+        {
+            "subchart_id": subchart_id,
+            "action_id": draw.hot(1, range(2, 40)),
+            "chart": draw.mostly("web", None, "db-", "none"),
+            "chart_version": draw.of("1.9.0", "1.10.0", "2.0.0", "0.0.0"),
+            "alias_name": draw.of(None, "", *names),
+            "condition_path": draw.of(None, "", "web.on", "sound.on", "web.on.x", "tags.", "a.b/c.on"),
+            "tag_list": draw.of(None, [], [None], ["x"], ["x", "y", "x"], ["on", ""]),
+        }
+        for subchart_id in draw.ids(250)
+    ]
+    layers = [
+        {
+            "layer_id": layer_id,
+            "action_id": (action_id := draw.of(1, 1, 2, 2, draw.randrange(3, 38))),
+            "layer_values": draw.choice(BROKEN_JSON) if action_id > 1 and draw.random() < 0.05 else layer(),
+        }
+        for layer_id in draw.ids(750)
+    ]
+    return {"release_subcharts": subcharts, "release_values": layers}
+
+
 def _patch(draw):
     def tree(depth):
         if depth == 0 or draw.random() < 0.4:

@@ -202,10 +202,11 @@ def test_equal_settings_are_spelled_alike():
     assert len(set(evaluate(merge_patch.merged_document, stacks, "array<string>"))) == 1
 
 
-def test_extreme_settings_documents_never_fail_the_job():
-    deep, too_deep = ('{"a":' * depth + "1" + "}" * depth for depth in (merge_patch.MAX_DEPTH - 1, 5000))
+def test_settings_documents_merge_whatever_their_depth_and_numbers():
+    deep, deep_patch = ('{"a":' * 60_000 + leaf + "}" * 60_000 for leaf in ("1", "[[2]]"))
     huge_numbers = '{"a":1e999,"b":-' + "9" * 2000 + "}"
-    stacks = [[deep, deep], [too_deep], [huge_numbers]]
+    stacks = [[deep, deep_patch], [deep[:-1]], [huge_numbers]]
     merged = evaluate(merge_patch.merged_document, stacks, "array<string>")
-    assert merged[:2] == [deep, None] and json.loads(merged[2], parse_int=float) == {"a": math.inf, "b": -math.inf}
+    assert merged[:2] == [deep_patch, None]
+    assert json.loads(merged[2], parse_int=float) == {"a": math.inf, "b": -math.inf}
     assert evaluate(lambda layers: F.size(merge_patch.merged_leaves(layers)), stacks, "array<string>") == [1, None, 2]

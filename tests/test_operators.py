@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordloom.functions import digests
+from recordloom.jobs.orders.stock import fulfil_orders
 from recordloom.operators import commands, integrity, inventory, links, maintenance, orders, pages, relational, settings
 from recordloom.operators.lifecycles import Lifecycle
 from recordloom.operators.migration import Migration
 from recordloom.operators.validation import Rule, validate_rows
 from recordloom.sources.sites import read_pages
 from recordloom.sources.tables import read_tables
-from tests.models import laws
+from tests.support.results import assert_right_result
 from tests.support.tables import assert_same_rows, at, frame, records, tuples, write_tables
 
 
@@ -47,25 +48,45 @@ def test_the_life_of_an_order(spark, tmp_path):
     assert (event.customer_id, event.total, event.currency) == (7, 100, "CNY")
 
 
-def test_stock_in_escrow_obeys_the_laws_whatever_the_row_order(spark, tmp_path):
-    draw = random.Random(3)
+def rounds_to_fulfil(spark, folder, stock, lines):
+    """Check ``fulfil_orders`` against serving the orders one by one, and count its rounds."""
+    headers = [{"order_id": order, "order_status": "Submitted"} for order in {line[0] for line in lines}]
     data_dir = write_tables(
-        tmp_path,
-        products=[{"product_id": product, "stock": 15 * product} for product in range(12)],
-        order_headers=[{"order_id": order, "order_status": "Submitted", "submitted_at": at()} for order in range(300)],
-        order_lines=[
-            {"order_id": draw.randrange(300), "product_id": draw.randrange(12), "quantity": draw.randint(1, 9)}
-            for _ in range(700)
-        ],
+        folder,
+        products=[{"product_id": product, "stock": units} for product, units in enumerate(stock)],
+        order_headers=headers,
+        order_lines=[dict(zip(("order_id", "product_id", "quantity"), line)) for line in lines],
     )
-    headers, lines, products = read_tables(spark, data_dir, "order_headers", "order_lines", "products")
-    demand = inventory.order_demand(headers, lines, inventory.available_stock(products), "submitted_at")
-    outcomes, shuffled_outcomes = (
-        tuples(inventory.reserve_orders(headers, rows, lines_per_shard=60).select("order_id", "units", "event_type"))
-        for rows in (demand, demand.repartition(5, "units"))
+    with mock.patch.object(inventory, "remaining_stock", wraps=inventory.remaining_stock) as updates:
+        assert_right_result("fulfil_orders", fulfil_orders(spark, data_dir), data_dir)
+    return updates.call_count - 1
+
+
+def test_a_hot_product_is_served_by_priority_in_a_few_parallel_rounds(spark, tmp_path, as_if_large):
+    draw = random.Random(3)
+    lines = [(order, product, draw.randint(1, 9)) for order in range(3000) for product in (0, draw.randint(1, 11))]
+    assert rounds_to_fulfil(spark, tmp_path, [7000, *range(300, 1400, 100)], lines) <= 8
+
+
+def test_a_chain_of_orders_that_wait_for_each_other_takes_few_rounds(spark, tmp_path):
+    lines = [(order, order + side, 1) for order in range(1000) for side in (0, 1)]
+    with mock.patch.object(inventory, "HEAD_LINES", 1001):
+        assert rounds_to_fulfil(spark, tmp_path, [1] * 1001, lines) <= 4
+
+
+def test_prices_are_rounded_to_each_currency_before_they_are_multiplied():
+    prices = [("2.50", "JPY"), ("3.50", " jpy\u3000"), ("1.25", "KWD"), ("1.25", "XTS"), ("9" * 16 + ".99", "USD")]
+    rows = [(1, 2**31 - 1 if code == "USD" else 10, Decimal(amount), code) for amount, code in prices]
+    lines = frame("order_id bigint, quantity int, unit_amount decimal(18,2), unit_currency string", rows)
+    assert_same_rows(
+        tuples(orders.restated_totals(orders.restate_lines(lines, {"JPY": 0, "KWD": 3, "XTS": 1}))),
+        [
+            (1, "JPY", 0, 2, 60, 0),
+            (1, "KWD", 3, 1, 12_500, 0),
+            (1, "XTS", 1, 1, 120, Decimal("-0.50")),
+            (1, "USD", 2, 1, (10**18 - 1) * (2**31 - 1), 0),
+        ],
     )
-    laws.fulfil_orders(outcomes, data_dir)
-    assert_same_rows(shuffled_outcomes, outcomes)
 
 
 def test_a_long_order_is_nested_in_bounded_records_that_flatten_and_join_up(spark, awkward_dir):
@@ -164,7 +185,8 @@ def test_a_lifecycle_with_a_loop_is_refused():
 
 def test_schema_keywords_that_would_be_ignored_are_refused():
     with pytest.raises(ValueError, match="pattern"):
-        settings.with_violations(frame("text string", []), "text", {"properties": {"a": {"pattern": "x"}}}, "found")
+        schema = {"properties": {"a": {"pattern": "x"}}}
+        settings.with_checked_document(frame("text string", []), F.array("text"), schema, "found")
 
 
 def test_lifted_formulas_can_be_put_back(spark, awkward_dir):

@@ -13,7 +13,7 @@ from tests.support.results import TABLE_JOBS
 
 WITHOUT_SHUFFLE = ["gross_prices", "check_constraints", "classify_states", "clean_text", "filter_students", "prev_next"]
 PER_PAGE = ["extract_links", "extract_code", "extract_math", "rewrite_source_links", "split_sections"]
-WITH_JOINS = ["order_totals", "add_lines", "join_full", "join_cross", "broken_links", "merge_tags", "derive_names"]
+WITH_JOINS = ["order_totals", "add_lines", "join_full", "join_cross", "broken_links", "derive_names"]
 
 
 @pytest.fixture
