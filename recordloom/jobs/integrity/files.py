@@ -7,7 +7,7 @@ from recordloom.functions import digests
 from recordloom.operators import integrity
 from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
-from recordloom.sources import sites
+from recordloom.sources import checksum_lists, file_trees, folders, sites
 from recordloom.sources.outputs import Output
 from recordloom.sources.tables import read_table
 
@@ -16,13 +16,19 @@ _FILE = ["site", "file_path"]
 
 def file_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the stored site files to a folder tree, and publish that tree's manifest."""
-    return manifest_of_folder(spark, sites.export_sites(read_table(spark, data_dir, "site_files")), output_dir)
+    root = sites.export_sites(read_table(spark, data_dir, "site_files"))
+    return sites.located(manifest_of_folder(spark, root, output_dir))
 
 
-def manifest_of_folder(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
-    """Publish a ``manifest`` with the path, size and SHA-256 digest of every file below a root folder of sites."""
-    manifest = sites.digest_sites(spark, root).withColumn("algorithm", F.lit(digests.ALGORITHM))
-    return Output(spark, output_dir).publish({"manifest": manifest})["manifest"].drop("algorithm")
+def manifest_of_folder(spark: SparkSession, root: str, output_dir: str | None = None, pattern: str = "*") -> DataFrame:
+    """Publish a ``manifest`` with the exact path, size and SHA-256 digest of every file below any folder.
+
+    With a wildcard ``pattern``, only the files that match it are listed, and later verified.
+    """
+    manifest = _digests(spark, root, pattern).withColumn("algorithm", F.lit(digests.ALGORITHM))
+    with Output(spark, output_dir).commit() as draft:
+        draft.note(pattern=pattern)
+        return draft.write("manifest", manifest).drop("algorithm")
 
 
 def verify_folder(spark: SparkSession, root: str, manifest_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,12 +36,51 @@ def verify_folder(spark: SparkSession, root: str, manifest_dir: str, output_dir:
 
     Publishes and returns the ``report`` of the files that are changed, missing or unexpected.
     """
-    by_path = F.concat_ws("/", "site", "snapshot_no", "file_path").alias("path"), "sha256"
-    trusted, found = Output(spark, manifest_dir).read("manifest"), sites.digest_sites(spark, root)
-    verdicts = integrity.verify_manifest(trusted.select(*by_path), found.select(*by_path), ["path"])
+    trusted = Output(spark, manifest_dir)
+    found = _digests(spark, root, trusted.latest_note("pattern") or "*")
+    verdicts = integrity.verify_manifest(trusted.read("manifest"), found, ["path"])
     return Output(spark, output_dir).publish({"report": verdicts.where(F.col("verdict") != "ok")})["report"]
 
 
+def exchange_checksum_lists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, listed: int = 1, delivered: int = 2
+) -> DataFrame:
+    """Publish a SHA256SUMS list of one snapshot of each site, and check another snapshot against each written line.
+
+    The folder ``lists`` and a ``report`` of the lines that are not ok are published together.
+    """
+    stored = read_table(spark, data_dir, "site_files").where(F.col("snapshot_no").isin(listed, delivered))
+    found = sites.located(_digests(spark, sites.export_sites(stored)))
+    files = materialize(found.withColumns({"folder": F.array("site"), "path": F.col("file_path")}))
+    with Output(spark, output_dir).commit() as draft:
+        checksum_lists.write_lists(_snapshot(files, listed), draft.path("lists"))
+        lines = checksum_lists.read_lists(spark, draft.path("lists"))
+        checked = checksum_lists.check_lines(lines, _snapshot(files, delivered))
+        by_site = checked.withColumn("folder", F.col("folder")[0])
+        verdicts = materialize(by_site.withColumnsRenamed({"folder": "site", "path": "file_path"}))
+        draft.write("report", verdicts.where(F.col("verdict") != "ok"))
+    return verdicts
+
+
+def write_checksum_list(spark: SparkSession, root: str, list_dir: str, pattern: str = "*") -> DataFrame:
+    """Write SHA256SUMS for the files below any folder that match a wildcard pattern, into the new ``list_dir``."""
+    files = materialize(_digests(spark, root, pattern).withColumn("folder", F.array().cast("array<string>")))
+    checksum_lists.write_lists(files, list_dir)
+    if files.isEmpty():
+        folders.create_text(spark, f"{list_dir}/{checksum_lists.LIST_NAME}", "")
+    return files.select("path", "sha256")
+
+
+def check_checksum_list(spark: SparkSession, root: str, list_dir: str) -> DataFrame:
+    """Check any folder against the SHA256SUMS in ``list_dir``: each line is ok, a mismatch, missing or malformed."""
+    if not any(name.startswith(checksum_lists.LIST_NAME) for name in folders.list_names(spark, list_dir)):
+        raise FileNotFoundError(f"{list_dir} holds no {checksum_lists.LIST_NAME}")
+    lines = checksum_lists.read_lists(spark, list_dir).where(F.size("folder") == 0)
+    relative = lines.withColumn("path", F.regexp_replace("path", r"\A\./", ""))
+    files = _digests(spark, root).withColumn("folder", F.array().cast("array<string>"))
+    return checksum_lists.check_lines(relative, files).drop("folder")
+
+
 def verify_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trusted: int = 1, delivered: int = 2
 ) -> DataFrame:
@@ -91,5 +136,10 @@ def digest_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.distance_distribution(pairs, "original", "flipped")
 
 
+def _digests(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    files = file_trees.digest_files(file_trees.list_tree(spark, root, pattern), root)
+    return files.select(file_trees.relative_path(), "*")
+
+
 def _snapshot(files: DataFrame, number: int) -> DataFrame:
     return files.where(F.col("snapshot_no") == number)

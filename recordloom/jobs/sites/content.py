@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from recordloom.functions.markdown import PAGE_SUFFIX
 from recordloom.operators import links, pages
-from recordloom.sources import sites
+from recordloom.sources import file_trees, sites
 from recordloom.sources.outputs import Output
 from recordloom.sources.tables import read_table
 
@@ -17,29 +17,35 @@ def publish_site_pages(
 ) -> DataFrame:
     """Export the stored pages to a folder tree, and prepare that tree for display."""
     stored = read_table(spark, data_dir, "site_files").where(F.col("file_path").endswith(PAGE_SUFFIX))
-    return publish_folder(spark, sites.export_sites(stored), output_dir, base_url)
+    return sites.located(publish_folder(spark, sites.export_sites(stored), output_dir, base_url, sites.SITE_DEPTH))
 
 
 def publish_folder(
-    spark: SparkSession, root: str, output_dir: str | None = None, base_url: str = SOURCE_BROWSER
+    spark: SparkSession, root: str, output_dir: str | None = None, base_url: str = SOURCE_BROWSER, site_depth: int = 0
 ) -> DataFrame:
-    """Prepare the pages below a root folder of sites: point source links at ``base_url`` and lift out formulas.
+    """Prepare the pages below any folder: point source links at ``base_url`` and lift out formulas.
 
-    One commit publishes the folder tree ``site`` of prepared pages, and the table ``pages`` whose column ``math``
-    holds the formula for each placeholder.
+    Links resolve within a site, which is the root itself or each folder ``site_depth`` levels below it. One commit
+    publishes the folder tree ``site``, with every page under its exact path, and the table ``pages``, whose column
+    ``math`` holds the formula for each placeholder.
     """
-    linked = links.rewrite_source_links(sites.read_sites(spark, root, PAGE_SUFFIX), base_url)
-    lifted = pages.lift_formulas(linked, "page_text").select("site", "snapshot_no", "file_path", "page_text", "math")
+    found = sites.read_texts(spark, root, f"*{PAGE_SUFFIX}").select("*", sites.path_below(site_depth))
+    lifted = pages.lift_formulas(links.rewrite_source_links(found, base_url), "page_text")
     with Output(spark, output_dir).commit() as draft:
-        prepared = draft.write("pages", lifted)
-        sites.write_sites(prepared, "page_text", draft.path("site"))
+        prepared = draft.write("pages", lifted.select(file_trees.relative_path(), "names", "page_text", "math"))
+        file_trees.write_tree(prepared.select("names", F.col("page_text").alias("content")), draft.path("site"))
     return prepared.withColumn("formulas", F.size("math")).drop("math")
 
 
-def read_corpus(spark: SparkSession, data_dir: str, suffix: str = "") -> DataFrame:
+def read_corpus(spark: SparkSession, data_dir: str, pattern: str = "*") -> DataFrame:
     """Export the stored site files to a folder tree, and load that tree as a table of paths, lengths and texts."""
-    corpus = sites.read_sites(spark, sites.export_sites(read_table(spark, data_dir, "site_files")), suffix)
-    return corpus.withColumn("size_bytes", F.octet_length("body").cast("bigint"))
+    return sites.located(read_folder(spark, sites.export_sites(read_table(spark, data_dir, "site_files")), pattern))
+
+
+def read_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """Load the files below any folder that match a wildcard pattern, with their exact paths, texts and lengths."""
+    size = F.octet_length("body").cast("bigint").alias("size_bytes")
+    return sites.read_texts(spark, root, pattern).select(file_trees.relative_path(), "*", size)
 
 
 def rewrite_source_links(spark: SparkSession, data_dir: str, base_url: str = SOURCE_BROWSER) -> DataFrame:

@@ -8,13 +8,16 @@ digest, beside a small file with its real names; the listing undoes that.
 """
 
 import hashlib
+import io
 import json
+import os
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from fnmatch import fnmatchcase
 from functools import reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -63,9 +66,10 @@ def write_tree(files: DataFrame, root: str) -> None:
     _map_files(spread, write_files, "names array<string>").write.format("noop").mode("append").save()
 
 
-def list_tree(spark: SparkSession, root: str) -> DataFrame:
+def list_tree(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """The ``location`` below ``root`` and the ``names`` of every file, hidden and empty ones included.
 
+    The wildcard ``pattern`` is matched against a file's own name, or against its whole path if it has a slash.
     A task lists a limited number of folders and hands back those that it did not get to. They are dealt out again
     in the next pass, so one large subtree ends up shared by all tasks.
     """
@@ -73,7 +77,7 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     pending, listings = spark.range(1, numPartitions=1).select(F.lit("").alias("location")), []
     while True:
         budget = _FOLDERS_PER_TASK[min(len(listings), len(_FOLDERS_PER_TASK) - 1)]
-        entries = materialize(_list_folders(pending, root, budget))
+        entries = materialize(_list_folders(pending, root, pattern, budget))
         listings.append(entries.where(F.col("names").isNotNull()))
         unlisted = entries.where(F.col("names").isNull()).select("location")
         if unlisted.isEmpty():
@@ -94,6 +98,26 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     return _map_files(_dealt_out(listing), read, "names array<string>, content binary")
 
 
+def read_lines(listing: DataFrame, root: str) -> DataFrame:
+    """Each ``line`` of the listed UTF-8 files without its line feed, with the file's ``names`` and a ``line_no``."""
+    root = folders.qualified(listing.sparkSession, root)
+
+    def read(rows: Iterator[dict]) -> Iterator[dict]:
+        filesystem, base = open_folder(root)
+        for row in rows:
+            with io.BufferedReader(filesystem.open_input_file(f"{base}/{row['location']}"), CHUNK_BYTES) as stream:
+                for line_no, line in enumerate(stream, 1):
+                    yield {"names": row["names"], "line_no": line_no, "content": line.removesuffix(b"\n")}
+
+    lines = _map_files(_dealt_out(listing), read, "names array<string>, line_no bigint, content binary")
+    return lines.withColumn("line", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
+
+
+def relative_path() -> Column:
+    """A file's exact ``path`` below the root."""
+    return F.array_join("names", "/").alias("path")
+
+
 def digest_files(listing: DataFrame, root: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The ``names``, ``size_bytes`` and ``sha256`` of the listed files, read in chunks so that any size will do."""
     if chunk_bytes < 1:
@@ -113,7 +137,7 @@ def digest_files(listing: DataFrame, root: str, chunk_bytes: int = CHUNK_BYTES)
     return _map_files(_dealt_out(listing), digest, "names array<string>, size_bytes bigint, sha256 string")
 
 
-def _list_folders(pending: DataFrame, root: str, budget: int) -> DataFrame:
+def _list_folders(pending: DataFrame, root: str, pattern: str, budget: int) -> DataFrame:
     """Files with their names, and the folders that are still to be listed without."""
 
     def walk(rows: Iterator[dict]) -> Iterator[dict]:
@@ -122,17 +146,33 @@ def _list_folders(pending: DataFrame, root: str, budget: int) -> DataFrame:
         for _ in range(budget):
             if not queue:
                 break
-            for entry in filesystem.get_file_info(FileSelector(f"{base}/{queue.popleft()}".rstrip("/"))):
-                location = entry.path[len(base) + 1 :]
-                if entry.type == FileType.Directory:
+            for path, is_folder in _entries(filesystem, f"{base}/{queue.popleft()}".rstrip("/")):
+                location = path[len(base) + 1 :]
+                if is_folder and len(queue) < budget:
                     queue.append(location)
-                elif entry.is_file and (names := _real_names(filesystem, base, location)):
+                elif is_folder:
+                    yield {"location": location}
+                elif (names := _real_names(filesystem, base, location)) and _matches(names, pattern):
                     yield {"location": location, "names": names}
         yield from ({"location": location} for location in queue)
 
     return _map_files(pending, walk, "location string, names array<string>")
 
 
+def _entries(filesystem: FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """The files and folders in a folder. A mounted one is read piece by piece; Arrow lists other stores whole."""
+    if isinstance(filesystem, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.path, entry.is_dir()) for entry in entries if entry.is_dir() or entry.is_file())
+    else:
+        entries = filesystem.get_file_info(FileSelector(folder))
+        yield from ((entry.path, entry.type == FileType.Directory) for entry in entries)
+
+
+def _matches(names: list[str], pattern: str) -> bool:
+    return fnmatchcase("/".join(names) if "/" in pattern else names[-1], pattern)
+
+
 def _real_names(filesystem: FileSystem, base: str, location: str) -> list[str] | None:
     if not location.startswith(f"{ESCAPED_FOLDER}/"):
         return location.split("/")

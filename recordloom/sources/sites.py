@@ -1,12 +1,14 @@
 """Documentation sites as a table, and on disk with one folder per site and in it one folder per snapshot."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.functions.markdown import PAGE_SUFFIX
 from recordloom.sources import file_trees, folders
 from recordloom.sources.tables import read_table, spread
 
+SITE_DEPTH = 2
+
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Markdown pages, spread over the cores since matching patterns in them is costly."""
@@ -26,26 +28,18 @@ def export_sites(files: DataFrame) -> str:
     return root
 
 
-def read_sites(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
-    """The files whose name ends in ``suffix``, with their UTF-8 text as ``body``."""
-    listing = file_trees.list_tree(spark, root).where(F.element_at("names", -1).endswith(suffix))
-    files = _located(file_trees.read_files(listing, root))
+def read_texts(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """The ``names`` of the files below any root that match a wildcard pattern, with their UTF-8 text as ``body``."""
+    files = file_trees.read_files(file_trees.list_tree(spark, root, pattern), root)
     return files.withColumn("body", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
 
 
-def digest_sites(spark: SparkSession, root: str, chunk_bytes: int = file_trees.CHUNK_BYTES) -> DataFrame:
-    """Every file with its ``size_bytes`` and ``sha256``."""
-    return _located(file_trees.digest_files(file_trees.list_tree(spark, root), root, chunk_bytes))
+def path_below(depth: int) -> Column:
+    """The ``file_path`` that ``names`` spell after their first ``depth`` folders."""
+    return F.array_join(F.slice("names", depth + 1, F.size("names")), "/").alias("file_path")
 
 
-def _located(files: DataFrame) -> DataFrame:
-    """Split ``names`` up. A file outside any snapshot folder keeps its whole path and has no site or snapshot."""
-    names = F.col("names")
-    snapshot_no = F.when(F.size(names) > 2, F.get(names, 1).try_cast("bigint"))
-    in_snapshot = snapshot_no.isNotNull()
-    return files.select(
-        F.when(in_snapshot, names[0]).alias("site"),
-        snapshot_no.alias("snapshot_no"),
-        F.array_join(F.when(in_snapshot, F.slice(names, 3, F.size(names))).otherwise(names), "/").alias("file_path"),
-        *files.drop("names").columns,
-    )
+def located(files: DataFrame) -> DataFrame:
+    """Turn the ``names`` of files in a tree that ``write_sites`` wrote back into site, snapshot and path."""
+    site, snapshot_no = F.col("names")[0].alias("site"), F.col("names")[1].cast("bigint").alias("snapshot_no")
+    return files.select(site, snapshot_no, path_below(SITE_DEPTH), *files.drop("names", "path").columns)
