@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.operators import events, lifecycles, relational, replay
+from recordloom.operators.integrity import table_checksum
 from recordloom.operators.validation import REJECT_REASON, quarantine_or
 from recordloom.sources.outputs import Output
 from recordloom.sources.tables import read_table, spread
@@ -21,11 +22,13 @@ def replay_events(
 ) -> DataFrame:
     """Rebuild every order's state at ``as_of`` from a snapshot of what was received before ``snapshot_at``.
 
-    The snapshot is stored, and a later run with the same output folder and times reads only the rest of the log.
+    The snapshot is stored under a checksum of the rows that it covers. While that still matches, a later run with
+    the same output folder and times folds only the rest of the log.
     """
     deliveries, output = read_table(spark, data_dir, "order_events"), Output(spark, output_dir)
     in_snapshot = F.col("received_at") < snapshot_at
-    label = f"snapshot of {data_dir} at {snapshot_at.isoformat()} as of {as_of.isoformat()}"
+    checksum = table_checksum(replay.needed_columns(deliveries.where(in_snapshot)))
+    label = f"snapshot of {checksum} at {snapshot_at.isoformat()} as of {as_of.isoformat()}"
     if not output.find(label):
         with output.commit(label) as draft:
             ledger = draft.write("ledger", replay.event_ledger(deliveries.where(in_snapshot)))

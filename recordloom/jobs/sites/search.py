@@ -48,8 +48,8 @@ def refresh_search_index(
 ) -> DataFrame:
     """Bring the page index of one snapshot up to the next, and return how each site's terms have changed.
 
-    The old snapshot is indexed first unless ``output_dir`` has its index. Of the new one, only the pages that were
-    added or whose bytes changed are indexed.
+    The old snapshot is indexed first unless ``output_dir`` has an index of exactly its pages. Of the new one, only
+    the pages that were added or whose bytes changed are indexed.
     """
     pages = read_pages(spark, data_dir).withColumn("sha256", sha256_hex(F.col("body")))
     output = Output(spark, output_dir)
@@ -60,9 +60,9 @@ def refresh_search_index(
     def stored(table: str, number: int) -> DataFrame:
         return output.read_commits(table, [output.find(f"snapshot {number}")])
 
-    if not output.find(f"snapshot {old}"):
-        tables = {"pages": snapshot(old).select(*_PAGE, "sha256"), "index": search.page_postings(snapshot(old), _PAGE)}
-        output.publish(tables, f"snapshot {old}")
+    old_versions = snapshot(old).select(*_PAGE, "sha256")
+    if not output.find(f"snapshot {old}") or table_checksum(stored("pages", old)) != table_checksum(old_versions):
+        output.publish({"pages": old_versions, "index": search.page_postings(snapshot(old), _PAGE)}, f"snapshot {old}")
     with output.commit(f"snapshot {new}") as draft:
         versions = draft.write("pages", snapshot(new).select(*_PAGE, "sha256"))
         changed = materialize(changed_rows(stored("pages", old), versions, _PAGE).select(*_PAGE))

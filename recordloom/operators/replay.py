@@ -19,6 +19,8 @@ from recordloom.plans.lineage import materialize
 
 STATUS_AFTER = {ORDER_CREATED: DRAFT, ORDER_SUBMITTED: SUBMITTED, ORDER_CANCELLED: CANCELLED}
 
+_FIELDS = ["order_id", "event_type", "occurred_at", "quantity_delta", "billed"]
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -28,10 +30,14 @@ class Snapshot:
     ledger: DataFrame
 
 
+def needed_columns(deliveries: DataFrame) -> DataFrame:
+    """All that replay reads of the log."""
+    return deliveries.withColumn("billed", F.col("total.amount")).select("event_id", "delivery_id", *_FIELDS)
+
+
 def event_ledger(deliveries: DataFrame) -> DataFrame:
     """Each event once, with just what replay needs."""
-    billed = deliveries.withColumn("billed", F.col("total.amount"))
-    return first_deliveries(billed, "order_id", "event_type", "occurred_at", "quantity_delta", "billed")
+    return first_deliveries(needed_columns(deliveries), *_FIELDS)
 
 
 def fold_events(ledger: DataFrame, as_of: datetime) -> DataFrame:

@@ -171,15 +171,15 @@ def test_pages_of_a_folder_are_published_under_their_paths(spark, tmp_path, outp
     for name, text in {"a.md": "$x$ `$y$` [s](s.sql)", "_empty.md": "", "s.sql": "$z$"}.items():
         (folder / name).write_text(text)
 
-    content.publish_folder(spark, str(tmp_path / "sites"), output_dir, "https://code.example")
+    content.publish_folder(spark, str(tmp_path / "sites"), output_dir, "https://code.example", site_depth=2)
     published = Path(Output(spark, output_dir).path("site"), "handbook/1/docs")
     prepared = {"a.md": "MATH0TOKEN `$y$` [s](https://code.example/docs/s.sql)", "_empty.md": ""}
     assert {file.name: file.read_text() for file in published.iterdir()} == prepared
 
     (tmp_path / "sites" / "README").write_text("")
     files.manifest_of_folder(spark, str(tmp_path / "sites"), output_dir)
-    manifest = Output(spark, output_dir).read("manifest").select("site", "file_path", "algorithm")
-    assert {(None, "README", "sha256"), ("handbook", "docs/_empty.md", "sha256")} < set(tuples(manifest))
+    manifest = Output(spark, output_dir).read("manifest").select("path", "algorithm")
+    assert {("README", "sha256"), ("handbook/1/docs/_empty.md", "sha256")} < set(tuples(manifest))
 
 
 def test_a_folder_is_verified_against_its_earlier_manifest(spark, tmp_path, output_dir):
@@ -219,3 +219,26 @@ def test_a_refresh_indexes_only_new_and_changed_pages(spark, tmp_path, output_di
     assert sorted(page.file_path for page in records(call.args[0])) == ["added.md", "edited.md"]
     terms = Output(spark, output_dir).read("index").select(F.sort_array(F.collect_list("term")))
     assert tuples(terms) == [(["after", "fresh", "kept"],)]
+
+
+def test_an_index_of_pages_that_have_changed_since_is_not_refreshed_but_rebuilt(spark, tmp_path, output_dir):
+    pages = [(1, "a.md", "word"), (2, "a.md", "word word"), (1, "late.md", "word other"), (2, "late.md", "other")]
+    for known in (pages[:2], pages):
+        changes = search.refresh_search_index(spark, write_tables(tmp_path, site_files=site(*known)), output_dir)
+    assert sorted(tuples(changes)) == [("s", "other", 1, 1, 0), ("s", "word", 1, 2, 0)]
+
+
+def test_a_snapshot_is_not_reused_after_rows_were_filled_in_behind_it(spark, awkward_dir, tmp_path, output_dir):
+    log = [vars(event) for event in load(awkward_dir, "order_events")]
+    history.replay_events(spark, write_tables(tmp_path, order_events=log[::2]), output_dir)
+    replayed = history.replay_events(spark, write_tables(tmp_path, order_events=log), output_dir)
+    assert_right_result("replay_events", replayed, awkward_dir)
+
+
+def test_every_dependency_is_configured_switched_off_or_quarantined(spark, awkward_dir, output_dir):
+    deployments.configure_dependencies(spark, awkward_dir, output_dir)
+    on, off, bad = (records(Output(spark, output_dir).read(name)) for name in ("values", "switched_off", "quarantine"))
+    ids = sorted(row.subchart_id for row in load(awkward_dir, "release_subcharts"))
+    assert sorted(row.subchart_id for row in on + off + bad) == ids
+    assert {row.switched_off_by for row in off} == {"condition", "tags"}
+    assert {row.reject_reason for row in bad} == {"unknown_package", "bad_document"}
