@@ -172,6 +172,7 @@ def test_configure_dependencies(run):
     )
     assert sorted(configured) == [
         (1, 1, "db", "/global/zone", "a", None),
+        (1, 1, "db", "/on", "false", None),
         (1, 1, "db", "/size", None, 2),
         (2, 1, "cache", "/global/zone", "a", None),
         (2, 1, "cache", "/on", "true", None),
