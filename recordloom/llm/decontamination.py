@@ -54,7 +54,7 @@ class LeakRules:
     reach: int = 24
     min_similarity: float = 0.5
     min_words: int = 8
-    sure_words: int = 20
+    sure_words: int = 13
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:

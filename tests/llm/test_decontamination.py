@@ -37,12 +37,12 @@ def test_batched_alignment_equals_the_textbook_recurrence(pairs):
 def test_seeding_finds_what_aligning_every_pair_finds(rng, as_if_large):
     items = [prose(rng, length) for length in (6, 14, 20, 30, 40, 55, 90)]
     copies = [edited(rng, item, len(item) * percent // 100) for item in items for percent in (0, 10, 20, 30)]
-    excerpts = [items[-1][30:60], items[-1][10:20], items[3][:7]]
+    excerpts = [items[-1][30:60], items[-1][70:83], items[-1][10:20], items[3][:7]]
     texts = [prose(rng, rng.randint(0, 60)) + middle + prose(rng, rng.randint(0, 60)) for middle in copies + excerpts]
     texts += [rng.sample(items[5], 55), items[2] + items[4], *(prose(rng, 100) for _ in range(20))]
 
     scores = [(d, i, smith_waterman(item, text)) for d, text in enumerate(texts) for i, item in enumerate(items)]
-    needed = [MATCH * max(min(len(item) / 2, 20), min(len(item), 8)) for item in items]
+    needed = [MATCH * max(min(len(item) / 2, 13), min(len(item), 8)) for item in items]
     expected = [(doc, item, score) for doc, item, score in scores if score >= needed[item]]
     assert len(expected) > len(copies)
     assert sorted(tuples(find_leaks(documents(texts), benchmark(items)).drop("similarity"))) == expected
