@@ -7,7 +7,8 @@ pair meets in some tree all but surely. How deep a region is searched adapts to
 1. Each set is compared with its neighbours of the longest common prefix in any tree, which lie deep where the
    forest is dense. That joins up even a huge group of copies in linear work.
 2. A region that is now one component has nothing more to give. Any other is opened up to the minimum depth: the
-   sets outside its largest component are screened by signature against all the rest, in tiles of bounded size.
+   sets outside its largest component are screened by signature against all the rest, in tiles of bounded size. From a
+   region larger than a tile, as a popular passage makes, the sets with too many shingles of their own go first.
 
 So no partner is lost to a cap. Every link is confirmed on the full sets, and pairs are never written out as rows.
 """
@@ -111,7 +112,8 @@ def _group(rows: DataFrame, forest: Forest) -> DataFrame:
     sets, neighbours = materialize_all(_full_sets(involved, forest), _closest_neighbours(members, forest))
 
     components = connected_components(_confirm(neighbours, sets, forest))
-    screened = materialize(_screen(_open_tiles(members, components, forest), forest))
+    tiles = _open_tiles(_without_loners(members, sets, forest), components, forest)
+    screened = materialize(_screen(tiles, forest))
     if not screened.isEmpty():
         components = connected_components(_confirm(screened, sets, forest).union(components))
 
@@ -164,9 +166,14 @@ def _region_members(nodes: DataFrame, forest: Forest) -> DataFrame:
     return lookup(leaves, regions.where("size > 1"), "region", "inner").join(nodes.drop("fingerprint"), "node")
 
 
+def _bands(count: Column, forest: Forest) -> Column:
+    """Into how many bands so many nodes are dealt. Powers of two let the trees' regions of one group share bands."""
+    return F.pow(2, F.ceil(F.log2(F.ceil(count / forest.tile_size)))).cast("bigint")
+
+
 def _band(count: Column, forest: Forest) -> Column:
-    """The node's band, when ``count`` nodes are dealt into bands of about ``tile_size``."""
-    return F.pmod(F.xxhash64("node"), F.ceil(count / forest.tile_size))
+    """The node's band. Those of a division into n are numbered from n, so a number tells the division too."""
+    return _bands(count, forest) + F.pmod(F.xxhash64("node"), _bands(count, forest))
 
 
 def _closest_neighbours(members: DataFrame, forest: Forest) -> DataFrame:
@@ -189,15 +196,46 @@ def _closest_neighbours(members: DataFrame, forest: Forest) -> DataFrame:
     ranked = by_node.agg(F.min("home").alias("home"), F.sort_array(F.collect_list("choice")).alias("choices"))
     closest = F.slice(F.array_distinct("choices.partner"), 1, forest.neighbours)
     partners = F.array_except(F.array_append(closest, F.col("home.anchor")), F.array("node"))
-    return ranked.select(F.xxhash64("home").alias("batch"), "node", partners.alias("partners"))
+    everyone = F.explode(F.array_append("partners", F.col("node")))
+    named = ranked.withColumn("partners", partners).withColumn("named", everyone)
+    own_partners = F.when(F.col("named") == F.col("node"), F.col("partners")).alias("partners")
+    return named.select(F.xxhash64("home").alias("batch"), F.col("named").alias("node"), own_partners)
+
+
+def _without_loners(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """Take out of crowded regions the sets that provably link with nothing in them.
+
+    A shingle that no other set of any crowd has is in no intersection. Without those, a set must still reach the
+    threshold with a partner that is at least as large as the smallest set of the region.
+    """
+    is_crowded = F.col("size") > forest.tile_size
+    crowds = members.where(is_crowded)
+    if crowds.isEmpty():
+        return members
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = raw_bytes(batch["shingles"])
+            shingles, firsts, counts = np.unique(np.frombuffer(data, np.int64), return_index=True, return_counts=True)
+            holder = batch["node"].take(np.searchsorted(bounds // 8, firsts, side="right") - 1)
+            yield pa.record_batch({"shingle": shingles, "node": holder, "sets": counts})
+
+    tallies = sets.join(crowds, "node", "semi").mapInArrow(tally, "shingle bigint, node bigint, sets bigint")
+    holders = tallies.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("sets").alias("sets"))
+    own = holders.where("sets = 1").groupBy("node").agg(F.count("*").alias("own"))
+    smallest = crowds.groupBy("region").agg(F.min("n_shingles").alias("smallest"))
+    bounded = lookup(crowds.join(own, "node", "left").fillna(0, "own"), smallest, "region")
+    shared = F.col("n_shingles") - F.col("own")
+    may_link = 100 * shared >= forest.min_percent * (F.col("own") + F.greatest("smallest", shared))
+    return members.where(~is_crowded).unionByName(materialize(bounded.where(may_link).select(*members.columns)))
 
 
 def _open_tiles(members: DataFrame, components: DataFrame, forest: Forest) -> DataFrame:
     """For regions of several components: bands of the nodes outside the largest one, against bands of all nodes."""
     labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    shares = labelled.groupBy("region", "size", "component").count().where("count < size")
-    largest = shares.groupBy("region").agg(F.max(F.struct("count", "component")).alias("largest"))
-    opened = lookup(labelled, largest, "region", "inner")
+    shares = labelled.groupBy("region", "component").count().groupBy("region")
+    regions = shares.agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
+    opened = lookup(labelled.drop("size"), regions.where("largest.count < size"), "region", "inner")
     opened = opened.withColumn("is_inside", F.col("component") == F.col("largest.component"))
 
     def seats(is_row: bool, own: Column, across: Column) -> Column:
@@ -205,7 +243,7 @@ def _open_tiles(members: DataFrame, components: DataFrame, forest: Forest) -> Da
             row, column = (_band(own, forest), other) if is_row else (other, _band(own, forest))
             return F.struct(row.alias("row"), column.alias("column"), F.lit(is_row).alias("is_row"))
 
-        return F.transform(F.sequence(F.lit(0), F.ceil(across / forest.tile_size) - 1), seat)
+        return F.transform(F.sequence(_bands(across, forest), 2 * _bands(across, forest) - 1), seat)
 
     everyone, outsiders = F.col("size"), F.col("size") - F.col("largest.count")
     as_column, as_row = seats(False, everyone, outsiders), seats(True, outsiders, everyone)
@@ -226,7 +264,7 @@ def _screen(tiles: DataFrame, forest: Forest) -> DataFrame:
             signature = np.frombuffer(raw_bytes(packed)[0], HASH_TYPE).reshape(-1, HASHES)
             bounds, found = ragged.bounds_of(pc.list_value_length(batch["members"]).to_numpy()), []
             for tree, key, (start, end) in zip(batch["tree"].to_pylist(), batch["batch"].to_pylist(), pairwise(bounds)):
-                columns = start + np.flatnonzero(~is_row[start:end])
+                columns, needed = start + np.flatnonzero(~is_row[start:end]), set()
                 for row in start + np.flatnonzero(is_row[start:end]):
                     is_new = is_inside[columns] | (component[columns] < component[row])
                     smaller, larger = np.minimum(size[columns], size[row]), np.maximum(size[columns], size[row])
@@ -236,6 +274,8 @@ def _screen(tiles: DataFrame, forest: Forest) -> DataFrame:
                     partners = node[others[(agrees.sum(axis=1) >= min_agreement) & ~met_before]]
                     if len(partners):
                         found.append({"batch": key, "node": node[row], "partners": partners})
+                        needed.update(partners.tolist())
+                found += ({"batch": key, "node": partner} for partner in needed)
             if found:
                 yield pa.RecordBatch.from_pylist(found)
 
@@ -245,8 +285,8 @@ def _screen(tiles: DataFrame, forest: Forest) -> DataFrame:
 def _confirm(candidates: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     """Compare nodes with their partners on the full sets, and return just enough links to connect the same nodes.
 
-    A set travels once to each batch that needs it. A batch is one tile or band of the regions that share an anchor,
-    so it has at most one from each tree.
+    Every partner has a row of its own in the batch, and a set travels once to each batch that needs it. A batch is
+    one tile or band of the regions that share an anchor, so it has at most one from each tree.
     """
 
     def confirm(batch: pa.Table) -> pa.Table:
@@ -263,7 +303,5 @@ def _confirm(candidates: DataFrame, sets: DataFrame, forest: Forest) -> DataFram
         is_link = 100 * shared >= forest.min_percent * (sizes[owners] + sizes[partners] - shared)
         return pa.table([*smallest_reachable(nodes[owners[is_link]], partner_ids[is_link])], ["node", "other"])
 
-    named = candidates.withColumn("named", F.explode(F.array_append("partners", F.col("node"))))
-    own_partners = F.collect_list(F.when(F.col("named") == F.col("node"), F.col("partners")))
-    needed = named.groupBy("batch", F.col("named").alias("node")).agg(F.flatten(own_partners).alias("partners"))
+    needed = candidates.groupBy("batch", "node").agg(F.flatten(F.collect_list("partners")).alias("partners"))
     return lookup(needed, sets, "node", "inner").groupBy("batch").applyInArrow(confirm, "node bigint, other bigint")

@@ -1,8 +1,10 @@
 import string
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
+from recordloom.llm import near_dedup
 from recordloom.llm.components import connected_components
 from recordloom.llm.near_dedup import Forest, drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
@@ -52,6 +54,14 @@ def test_the_paths_for_large_data_give_the_same_groups(rng, as_if_large):
     assert_exact([edited(rng, original, rng.randint(0, 5)) for _ in range(120)], Forest(3, 85, tile_size=32))
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_pairwise(rng):
+    passage = prose(rng, 100)
+    with mock.patch.object(near_dedup, "_screen", wraps=near_dedup._screen) as screen:
+        assert_exact([passage + prose(rng, 30) for _ in range(600)], Forest(tile_size=16))
+    tiles = screen.call_args.args[0]
+    assert tiles.where("size(members) > 32").isEmpty() and tiles.count() < 600
+
+
 def test_the_threshold_itself_links():
     at, below = ([f"{name}{i}" for i in range(100)] for name in "ab")
     grouped = group_near_duplicates(documents([at, at[:85], below, below[:84]]), Forest(1, 85))
