@@ -106,11 +106,25 @@ def slice_rows(rows: DataFrame, keys: Sequence[str], order: Order, row_count: in
     if keys and not cuts:
         return Sliced(rows.withColumn(SLICE, F.lit(0)), keys, order, frozenset())
 
-    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema), _EXACT_JSON)
-    sliced = hashed.withColumn(SLICE, _cuts_before(position, cut_array, len(cuts))).drop(_KEY_HASH)
+    sliced = hashed.withColumn(SLICE, _cuts_before(position, _as_array(cuts, positions), len(cuts))).drop(_KEY_HASH)
     return Sliced(sliced, keys, order, frozenset(json.loads(cut)[_KEY_HASH] for cut in cuts))
 
 
+def deal_in_ranges(rows: DataFrame, order: Order, partitions: int) -> DataFrame:
+    """Deal rows into partitions that hold rising ranges of ``order``.
+
+    ``repartitionByRange`` reads whole rows an extra time to sample them, whereas this samples only the order columns.
+    """
+    order, partitions = sort_keys(order), min(partitions, MAX_CUTS)
+    positions = rows.select(*(key.name for key in order))
+    cuts = _sample_cuts(positions, order, 1 + positions.count() // partitions)
+    return rows.repartitionById(len(cuts) + 1, _cuts_before(order, _as_array(cuts, positions), len(cuts)))
+
+
+def _as_array(cuts: Sequence[str], positions: DataFrame) -> Column:
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema), _EXACT_JSON)
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
@@ -123,7 +137,8 @@ def _sample_cuts(positions: DataFrame, position: Sequence[SortKey], rows_per_sli
     stride = min(SAMPLES_PER_SLICE, rows_per_slice)
     sort_columns = [key.column() for key in position]
     sample = positions.sample(fraction=stride / rows_per_slice, seed=0).repartition(1)
-    rank_in_key = F.row_number().over(Window.partitionBy(F.spark_partition_id(), _KEY_HASH).orderBy(*sort_columns))
+    key = {_KEY_HASH} & set(positions.columns)
+    rank_in_key = F.row_number().over(Window.partitionBy(F.spark_partition_id(), *key).orderBy(*sort_columns))
     cuts = sample.withColumn("_rank", rank_in_key).where(F.col("_rank") % stride == 0)
     as_json = cuts.sortWithinPartitions(*sort_columns).select(F.to_json(F.struct(*positions.columns), _EXACT_JSON))
     return [cut for (cut,) in as_json.collect()]
