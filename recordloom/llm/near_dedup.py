@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 from recordloom.llm import ragged
 from recordloom.llm.components import connected_components, smallest_reachable
 from recordloom.llm.shingles import HASH_TYPE, HASHES, overlaps, shingle_sets, signatures
-from recordloom.llm.words import in_portions, raw_bytes
+from recordloom.llm.words import in_portions, raw_bytes, text_portions
 from recordloom.plans.joins import attach, lookup
-from recordloom.plans.lineage import materialize, materialize_all
+from recordloom.plans.lineage import materialize
 from recordloom.plans.scans import preceding_max
 
 _MAX_DEPTH = 24
+_TALLY_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -104,16 +105,16 @@ def _one_row_per_id(rows: DataFrame) -> DataFrame:
 
 def _group(rows: DataFrame, forest: Forest) -> DataFrame:
     texts = rows.select("doc_id", "text").dropna(subset="doc_id")
-    signed = materialize(_sign(texts, forest))
-    by_set = signed.where("n_shingles > 0").groupBy("fingerprint", "n_shingles", "signature")
+    signed = materialize(_describe(texts, forest, with_shingles=False))
+    by_set = signed.where("n_shingles > 0").groupBy("fingerprint", "signature")
     nodes = materialize(by_set.agg(F.min("doc_id").alias("node")))
     members = materialize(_region_members(nodes, forest))
     involved = attach(texts, members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "semi")
-    sets, neighbours = materialize_all(_full_sets(involved, forest), _closest_neighbours(members, forest))
+    sets = materialize(_describe(involved, forest, with_shingles=True)).withColumnRenamed("doc_id", "node")
 
-    components = connected_components(_confirm(neighbours, sets, forest))
+    components = connected_components(_confirm(_closest_neighbours(members, sets, forest), sets, forest))
     tiles = _open_tiles(_without_loners(members, sets, forest), components, forest)
-    screened = materialize(_screen(tiles, forest))
+    screened = materialize(_screen(tiles, sets, forest))
     if not screened.isEmpty():
         components = connected_components(_confirm(screened, sets, forest).union(components))
 
@@ -124,30 +125,23 @@ def _group(rows: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _sign(texts: DataFrame, forest: Forest) -> DataFrame:
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(texts: DataFrame, forest: Forest, with_shingles: bool) -> DataFrame:
+    """Each text's set by its size and signature, and either in full or by a 128-bit fingerprint."""
+    name, condense = ("shingles", np.ndarray.tobytes) if with_shingles else ("fingerprint", xxhash.xxh3_128_digest)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
             shingles, bounds = shingle_sets(batch["text"], forest.shingle_words)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": np.diff(bounds),
-                    "fingerprint": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds)],
                     "signature": [signature.tobytes() for signature in signatures(shingles, bounds)],
+                    name: [condense(shingles[start:end]) for start, end in pairwise(bounds)],
                 }
             )
 
-    return texts.mapInArrow(sign, "doc_id bigint, n_shingles bigint, fingerprint binary, signature binary")
-
-
-def _full_sets(texts: DataFrame, forest: Forest) -> DataFrame:
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
-            shingles, bounds = shingle_sets(batch["text"], forest.shingle_words)
-            packed = [shingles[start:end].tobytes() for start, end in pairwise(bounds)]
-            yield pa.record_batch({"node": batch["doc_id"], "shingles": packed})
-
-    return texts.mapInArrow(spell_out, "node bigint, shingles binary")
+    return texts.mapInArrow(describe, f"doc_id bigint, n_shingles bigint, signature binary, {name} binary")
 
 
 def _prefix(tree: Column, depth: int, forest: Forest) -> Column:
@@ -163,7 +157,7 @@ def _region_members(nodes: DataFrame, forest: Forest) -> DataFrame:
     region = F.xxhash64("tree", _prefix(F.col("tree"), forest.depth, forest))
     leaves = placed.select(region.alias("region"), "tree", "node")
     regions = leaves.groupBy("region").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
-    return lookup(leaves, regions.where("size > 1"), "region", "inner").join(nodes.drop("fingerprint"), "node")
+    return lookup(leaves, regions.where("size > 1"), "region", "inner")
 
 
 def _bands(count: Column, forest: Forest) -> Column:
@@ -176,10 +170,11 @@ def _band(count: Column, forest: Forest) -> Column:
     return _bands(count, forest) + F.pmod(F.xxhash64("node"), _bands(count, forest))
 
 
-def _closest_neighbours(members: DataFrame, forest: Forest) -> DataFrame:
+def _closest_neighbours(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     """Each node's ``partners``: its neighbours of the longest common prefixes, and its smallest anchor."""
     home = F.struct("anchor", _band(F.col("size"), forest).alias("band")).alias("home")
-    leaves = members.select("region", "node", _prefix(F.col("tree"), _MAX_DEPTH, forest).alias("label"), home)
+    label = _prefix(F.col("tree"), _MAX_DEPTH, forest).alias("label")
+    leaves = materialize(members.join(sets, "node").select("region", "node", label, home))
     adjacent = preceding_max(leaves, ["region"], ["label", "node"], F.struct("label", "node", "home"), "before")
 
     def is_shared(depth: Column) -> Column:
@@ -209,18 +204,19 @@ def _without_loners(members: DataFrame, sets: DataFrame, forest: Forest) -> Data
     threshold with a partner that is at least as large as the smallest set of the region.
     """
     is_crowded = F.col("size") > forest.tile_size
-    crowds = members.where(is_crowded)
-    if crowds.isEmpty():
+    if members.where(is_crowded).isEmpty():
         return members
+    crowds = members.where(is_crowded).join(sets.select("node", "n_shingles"), "node")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole[rows] for whole in batches for rows in text_portions(whole["shingles"], _TALLY_BYTES)):
             data, bounds = raw_bytes(batch["shingles"])
             shingles, firsts, counts = np.unique(np.frombuffer(data, np.int64), return_index=True, return_counts=True)
             holder = batch["node"].take(np.searchsorted(bounds // 8, firsts, side="right") - 1)
             yield pa.record_batch({"shingle": shingles, "node": holder, "sets": counts})
 
-    tallies = sets.join(crowds, "node", "semi").mapInArrow(tally, "shingle bigint, node bigint, sets bigint")
+    crowded_sets = attach(sets, members.where(is_crowded).select("node").distinct(), "node", "semi")
+    tallies = crowded_sets.mapInArrow(tally, "shingle bigint, node bigint, sets bigint")
     holders = tallies.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("sets").alias("sets"))
     own = holders.where("sets = 1").groupBy("node").agg(F.count("*").alias("own"))
     smallest = crowds.groupBy("region").agg(F.min("n_shingles").alias("smallest"))
@@ -236,7 +232,6 @@ def _open_tiles(members: DataFrame, components: DataFrame, forest: Forest) -> Da
     shares = labelled.groupBy("region", "component").count().groupBy("region")
     regions = shares.agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
     opened = lookup(labelled.drop("size"), regions.where("largest.count < size"), "region", "inner")
-    opened = opened.withColumn("is_inside", F.col("component") == F.col("largest.component"))
 
     def seats(is_row: bool, own: Column, across: Column) -> Column:
         def seat(other: Column) -> Column:
@@ -247,31 +242,30 @@ def _open_tiles(members: DataFrame, components: DataFrame, forest: Forest) -> Da
 
     everyone, outsiders = F.col("size"), F.col("size") - F.col("largest.count")
     as_column, as_row = seats(False, everyone, outsiders), seats(True, outsiders, everyone)
-    seated = opened.select("*", F.inline(F.when(F.col("is_inside"), as_column).otherwise(F.concat(as_column, as_row))))
-    member = F.struct("is_row", "is_inside", "node", "component", "n_shingles", "signature")
-    tiles = seated.groupBy("region", "tree", F.xxhash64("anchor", "row", "column").alias("batch"))
-    return tiles.agg(F.collect_list(member).alias("members")).drop("region")
+    is_inside = F.col("component") == F.col("largest.component")
+    seated = opened.select("*", F.inline(F.when(is_inside, as_column).otherwise(F.concat(as_column, as_row))))
+    by_seat = seated.groupBy(F.xxhash64("anchor", "row", "column").alias("batch"), "node", "component")
+    return by_seat.agg(F.bool_or("is_row").alias("is_row"), F.bool_or(~F.col("is_row")).alias("is_column"))
 
 
-def _screen(tiles: DataFrame, forest: Forest) -> DataFrame:
-    """The partners in other components whose size and signature allow a link, in the first tree that they share."""
-    depth, min_agreement = forest.depth, forest.min_agreement
+def _screen(tiles: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """For each row of a batch, the columns in other components whose size and signature allow a link."""
+    min_agreement = forest.min_agreement
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *fields, packed = pc.list_flatten(batch["members"]).flatten()
-            is_row, is_inside, node, component, size = (field.to_numpy(zero_copy_only=False) for field in fields)
-            signature = np.frombuffer(raw_bytes(packed)[0], HASH_TYPE).reshape(-1, HASHES)
+            is_row, is_column, node, component, size = (field.to_numpy(zero_copy_only=False) for field in fields)
+            signature, is_both = np.frombuffer(raw_bytes(packed)[0], HASH_TYPE).reshape(-1, HASHES), is_row & is_column
             bounds, found = ragged.bounds_of(pc.list_value_length(batch["members"]).to_numpy()), []
-            for tree, key, (start, end) in zip(batch["tree"].to_pylist(), batch["batch"].to_pylist(), pairwise(bounds)):
-                columns, needed = start + np.flatnonzero(~is_row[start:end]), set()
+            for key, (start, end) in zip(batch["batch"].to_pylist(), pairwise(bounds)):
+                columns, needed = start + np.flatnonzero(is_column[start:end]), set()
                 for row in start + np.flatnonzero(is_row[start:end]):
-                    is_new = is_inside[columns] | (component[columns] < component[row])
+                    is_mirrored = is_both[row] & is_both[columns] & (columns < row)
+                    is_new = (component[columns] != component[row]) & ~is_mirrored
                     smaller, larger = np.minimum(size[columns], size[row]), np.maximum(size[columns], size[row])
                     others = columns[is_new & (100 * smaller >= forest.min_percent * larger)]
-                    agrees = signature[others] == signature[row]
-                    met_before = agrees[:, : tree * depth].reshape(len(others), tree, depth).all(axis=2).any(axis=1)
-                    partners = node[others[(agrees.sum(axis=1) >= min_agreement) & ~met_before]]
+                    partners = node[others[(signature[others] == signature[row]).sum(axis=1) >= min_agreement]]
                     if len(partners):
                         found.append({"batch": key, "node": node[row], "partners": partners})
                         needed.update(partners.tolist())
@@ -279,7 +273,9 @@ def _screen(tiles: DataFrame, forest: Forest) -> DataFrame:
             if found:
                 yield pa.RecordBatch.from_pylist(found)
 
-    return tiles.mapInArrow(screen, "batch bigint, node bigint, partners array<bigint>")
+    member = F.struct("is_row", "is_column", "node", "component", "n_shingles", "signature")
+    gathered = tiles.join(sets, "node").groupBy("batch").agg(F.collect_list(member).alias("members"))
+    return gathered.mapInArrow(screen, "batch bigint, node bigint, partners array<bigint>")
 
 
 def _confirm(candidates: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
@@ -304,4 +300,5 @@ def _confirm(candidates: DataFrame, sets: DataFrame, forest: Forest) -> DataFram
         return pa.table([*smallest_reachable(nodes[owners[is_link]], partner_ids[is_link])], ["node", "other"])
 
     needed = candidates.groupBy("batch", "node").agg(F.flatten(F.collect_list("partners")).alias("partners"))
-    return lookup(needed, sets, "node", "inner").groupBy("batch").applyInArrow(confirm, "node bigint, other bigint")
+    batches = attach(sets.select("node", "shingles"), needed, "node", "inner").groupBy("batch")
+    return batches.applyInArrow(confirm, "node bigint, other bigint")

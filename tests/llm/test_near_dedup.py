@@ -58,8 +58,8 @@ def test_a_crowd_that_only_shares_a_passage_is_not_compared_pairwise(rng):
     passage = prose(rng, 100)
     with mock.patch.object(near_dedup, "_screen", wraps=near_dedup._screen) as screen:
         assert_exact([passage + prose(rng, 30) for _ in range(600)], Forest(tile_size=16))
-    tiles = screen.call_args.args[0]
-    assert tiles.where("size(members) > 32").isEmpty() and tiles.count() < 600
+    tiles = screen.call_args.args[0].groupBy("batch").count()
+    assert tiles.where("count > 32").isEmpty() and tiles.count() < 600
 
 
 def test_the_threshold_itself_links():
