@@ -57,8 +57,8 @@ def submit_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The next ``orders``, the ``outbox`` and the ``quarantine`` are published together.
     """
     headers, lines = read_tables(spark, data_dir, "order_headers", "order_lines")
-    named = model.of_kind(read_table(spark, data_dir, "order_commands"), model.SUBMIT).select("order_id").distinct()
-    summaries = materialize(orders.summarize_orders(headers.join(named, "order_id", "semi"), lines))
+    submissions = model.of_kind(read_table(spark, data_dir, "order_commands"), model.SUBMIT)
+    summaries = materialize(model.summarize_named_orders(submissions, headers, lines))
     judged = materialize(model.judge_submissions(_commands(spark, data_dir, model.SUBMIT, "issued_at"), summaries))
     stored = Output(spark, output_dir).publish(
         {

@@ -35,6 +35,12 @@ def of_kind(commands: DataFrame, kind: str) -> DataFrame:
     return commands.where(F.col("kind") == kind)
 
 
+def summarize_named_orders(commands: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """``summarize_orders`` for just the orders that the commands name, which as a rule are few of all."""
+    named = commands.select("order_id").distinct()
+    return summarize_orders(*(lookup(table, named, "order_id", "semi") for table in (headers, lines)))
+
+
 def judge_added_lines(commands: DataFrame, headers: DataFrame) -> DataFrame:
     """Judge AddLine commands, each alone against the stored orders, and price the accepted ones."""
     priced = normalize_money(_with_order(commands, headers), "amount", "currency")
@@ -223,7 +229,7 @@ def _stored_and_created_orders(commands: DataFrame, headers: DataFrame, lines: D
     )
     created = first_per_key(creations, ["order_id"], ["created_by"]).join(headers, "order_id", "anti")
     drafts = created.withColumns({"order_status": F.lit(DRAFT), "line_count": F.lit(0), "is_mixed": F.lit(False)})
-    return summarize_orders(headers, lines).unionByName(drafts, allowMissingColumns=True)
+    return summarize_named_orders(commands, headers, lines).unionByName(drafts, allowMissingColumns=True)
 
 
 def _with_order(commands: DataFrame, orders: DataFrame) -> DataFrame:

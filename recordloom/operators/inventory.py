@@ -6,7 +6,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from recordloom.functions.arrow_rows import python_rows
@@ -111,34 +111,40 @@ def _failed_orders(demand: DataFrame) -> DataFrame:
     halves at least every second round, so there are few rounds, unless orders wait for each other in a long chain
     across products. A round that settles little is therefore followed by a walk along the head of the queue.
     """
-    failures, waiting, previous_count = [], demand, float("inf")
+    fits = F.col("units") <= F.col("stock")
+    failures, waiting, count, previous_count = [], demand, demand.count(), float("inf")
     while True:
-        failures.append(waiting.where(F.col("units") > F.col("stock")).select("order_id"))
-        viable = lookup(waiting, failures[-1], "order_id", "anti")
-        if not (count := viable.count()):
+        failures.append(waiting.where(~fits).select("order_id"))
+        if not count:
             return reduce(DataFrame.union, failures)
+        viable = lookup(waiting, failures[-1], "order_id", "anti")
         if count > 0.75 * previous_count:
-            judged = flag_existing(viable, _winners_at_head(viable, count), "order_id", "_wins")
+            head = _serve_head(viable)
+            failures.append(head.where("NOT wins").select("order_id"))
+            won = lookup(viable, head.where("wins"), "order_id", "semi")
+            unsettled = lookup(viable, head, "order_id", "anti")
         else:
             queued = preceding_sum(viable, ["product_id"], _QUEUE, "units", "_ahead", row_count=count)
-            held_up = queued.where(F.col("_ahead") + F.col("units") > F.col("stock"))
-            judged = flag_existing(viable, held_up, "order_id", "_wins").withColumn("_wins", ~F.col("_wins"))
-        left = remaining_stock(judged.where(~F.col("_wins")), judged.where("_wins"))
-        waiting, previous_count = materialize(left.drop("_wins")), count
+            held_up = queued.where(F.col("_ahead") + F.col("units") > F.col("stock")).select("order_id").distinct()
+            won, unsettled = (lookup(viable, held_up, "order_id", how) for how in ("anti", "semi"))
+        fitting = Observation()
+        waiting = materialize(remaining_stock(unsettled, won).observe(fitting, F.count_if(fits).alias("lines")))
+        count, previous_count = fitting.get["lines"], count
 
 
-def _winners_at_head(lines: DataFrame, count: int) -> DataFrame:
-    """The winners among the whole orders in the first ``HEAD_LINES`` lines of the queue."""
+def _serve_head(lines: DataFrame) -> DataFrame:
+    """Whether each whole order in the first ``HEAD_LINES`` lines ``wins``. The very first order always does."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in python_rows(batch, ["order_id", "product_id", "units", "stock"]))
-        orders, left, winners = [list(order) for _, order in groupby(rows, itemgetter(0))], {}, []
-        for order in orders if count <= HEAD_LINES else orders[:-1]:
+        orders, left, served = [list(order) for _, order in groupby(rows, itemgetter(0))], {}, []
+        for order in orders if sum(map(len, orders)) < HEAD_LINES else orders[:-1] or orders:
             left_after = {product: left.get(product, stock) - units for _, product, units, stock in order}
-            if min(left_after.values()) >= 0:
+            if wins := min(left_after.values()) >= 0:
                 left.update(left_after)
-                winners.append(order[0][0])
-        yield pa.record_batch({"order_id": pa.array(winners, pa.int64())})
+            served.append({"order_id": order[0][0], "wins": wins})
+        if served:
+            yield pa.RecordBatch.from_pylist(served)
 
     head = lines.orderBy(*(key.column() for key in sort_keys(_QUEUE))).limit(HEAD_LINES)
-    return materialize(head.mapInArrow(walk, "order_id bigint"))
+    return materialize(head.mapInArrow(walk, "order_id bigint, wins boolean"))

@@ -16,6 +16,7 @@ from recordloom.sources.tables import TARGET_FILE_BYTES, read_table, table_path
 DEFAULT_BATCHES = 3
 _SMALLEST_FILE_BYTES = 1024 * 1024
 _FILES_PER_CORE_AND_BATCH = 4
+_BATCHES_PER_TASK = 16
 _ANY_AGE = "36500d"
 
 
@@ -57,7 +58,8 @@ def replay_table(
         files = max(size // batches // TARGET_FILE_BYTES, min(cores, 1 + size // batches // _SMALLEST_FILE_BYTES))
         rows, batch = rows.repartitionByRange(batches * files, arrival), F.floor(F.spark_partition_id() / files)
     else:
-        batch = F.pmod(F.spark_partition_id() + F.pmod(F.xxhash64(arrival), F.lit(min(batches, 16))), F.lit(batches))
+        spread = F.pmod(F.xxhash64(arrival), F.lit(min(batches, _BATCHES_PER_TASK)))
+        batch = (F.spark_partition_id() + spread) % batches
     spool.add(rows.withColumn("_batch", F.format_string("%08d", batch)))
     reader = spark.readStream.schema(rows.schema).option("maxFileAge", _ANY_AGE)
     return reader.parquet(spool.released_folder, recursiveFileLookup=True)
