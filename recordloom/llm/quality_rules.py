@@ -1,6 +1,7 @@
 """Rule-based quality: measures of each text by itself, and removal of the lines that a host repeats across texts.
 
-Only built-in Spark functions are used. What is shuffled to count lines is one hash per line, never the line.
+Only built-in Spark functions are used. What is shuffled to count lines is one hash per line, never the line, and
+texts are shuffled only for a caller who asks for them cleaned.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recordloom.functions.rules import let
 from recordloom.llm.words import WORD_PATTERN
-from recordloom.plans.joins import attach, lookup
+from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
 
 SYMBOL_PATTERN = "[#*$%&|<>]"
@@ -48,37 +49,33 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     """
     rows = docs.select("doc_id", F.xxhash64(host).alias("host"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("document", F.struct("doc_id", F.xxhash64("host", "text").alias("content")))
-    judged = attach(rows, _boilerplate(rows, limits), "document").fillna(0, "n_removed_words")
-    judged = judged.withColumns({"words": _words(F.col("text")), "removed": F.coalesce("removed", F.array())})
-
     text, words = F.col("text"), F.col("words")
-    lines = F.split(text, "\n")
-    lines_with_words = F.filter(lines, lambda line: line.rlike(WORD_PATTERN))
-    counts = {
+    lines_with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
+    measures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"{SYMBOL_PATTERN}+", "")),
-        "n_dup_lines": let(lines_with_words, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_dup_lines": let(lines_with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
         "n_repeat_words": _repeat_words(words),
-        "n_removed_lines": F.size("removed"),
-        "n_removed_words": F.col("n_removed_words"),
     }
-    measured = judged.select(
-        "doc_id",
-        *(count.cast("bigint").alias(name) for name, count in counts.items()),
-        let(lines, lambda found: _without(found, F.col("removed"))).alias("clean_text"),
-    )
+    measured = rows.withColumn("words", _words(text))
+    measured = measured.withColumns({name: count.cast("bigint") for name, count in measures.items()})
+    judged = measured.join(_boilerplate(rows, limits), "document", "left").fillna(0, "n_removed_words")
 
     n_words = F.col("n_words")
     left = n_words - F.col("n_removed_words")
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
     depleted = (left < n_words) & ((left < limits.min_words_left) | (100 * left < limits.min_percent_left * n_words))
-    return measured.select(
-        *measured.columns[:6],
+    removed = F.coalesce("removed", F.array())
+    return judged.select(
+        "doc_id",
+        *measures,
         base_failed.alias("base_failed"),
         (~base_failed & ~depleted).alias("kept"),
         depleted.alias("depleted"),
-        *measured.columns[6:],
+        F.size(removed).cast("bigint").alias("n_removed_lines"),
+        F.col("n_removed_words").cast("bigint"),
+        let(F.split(text, "\n"), lambda lines: _without(lines, removed)).alias("clean_text"),
     )
 
 
@@ -93,10 +90,9 @@ def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
     host_sizes = lines.groupBy("host").agg(documents.alias("host_docs"))
     repeated = lines.groupBy("host", "line").agg(documents.alias("docs")).where(F.col("docs") > limits.max_line_docs)
     frequent = lookup(repeated, host_sizes, "host").where(F.col("docs") > limits.max_line_share * F.col("host_docs"))
-    removed = attach(lines, frequent.select("line"), "line", "semi").groupBy("document")
-    return removed.agg(
-        F.collect_set(F.struct("line_no", "n_words")).alias("lines"),
-    ).select(
+    by_document = lookup(lines, materialize(frequent.select("line")), "line", "semi").groupBy("document")
+    removed = by_document.agg(F.collect_set(F.struct("line_no", "n_words")).alias("lines"))
+    return removed.select(
         "document",
         F.col("lines.line_no").alias("removed"),
         F.aggregate("lines.n_words", F.lit(0), lambda total, count: total + count).alias("n_removed_words"),
