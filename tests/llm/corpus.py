@@ -24,11 +24,11 @@ ODD_TEXTS = [
     "Two  words",
     "two words ",
     "\n\nleading and trailing\n\n  ",
-    "a  b   c  d　 e \u0085 f\x1c g",
+    "a\u00a0 b\u00a0  c \u2003d\u3000 e \u0085 f\x1c g",
     "nul\0inside \0",
     "it's they'RE  's 'll'd ''s",
-    "ΟΔΟΣ Σίσυφος İstanbul straße ǅ é ́x K",
-    "汉字没有空格。😀👩‍👩‍👧 ١٢٣ ½ 12345.67",
+    "ΟΔΟΣ Σίσυφος İstanbul straße ǅ e\u0301 \u0301x \u212a",
+    "汉字没有空格。😀👩\u200d👩\u200d👧 ١٢٣ ½ 12345.67",
     "end<|endoftext|>start  <|endoftext|> <|startoftext|>x <|ENDOFTEXT|> <|endof",
     "a" * 1001 + " " + "ab" * 300 + "!" * 77 + " " * 50 + "z",
     "#*$%&|<> symbols\r\n#*$%&|<> symbols\r\n \n \n",

@@ -7,7 +7,7 @@ from recordloom.llm import ragged
 from recordloom.llm.words import find_words, text_portions
 from tests.llm.corpus import ODD_TEXTS, words_of
 
-TEXTS = st.lists(st.none() | st.text(" \t\nab\0é ", max_size=60) | st.sampled_from(ODD_TEXTS), max_size=8)
+TEXTS = st.lists(st.none() | st.text(" \t\nab\0é\u00a0", max_size=60) | st.sampled_from(ODD_TEXTS), max_size=8)
 
 
 @settings(max_examples=200)
