@@ -2,34 +2,29 @@
 
 import os
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice, product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from recordloom.functions.arrow_rows import python_values
-from recordloom.llm.words import cut_bytes, is_among, raw_bytes
+from recordloom.llm import ragged
+from recordloom.llm.words import cut_bytes, hash_ranges, is_among, raw_bytes
 
-PORTION_BYTES = 4 * 1024 * 1024
-MEMO_ENTRIES = 600_000
+PORTION_BYTES = 1024 * 1024
+MEMO_ENTRIES = 1_000_000
 
 # The bytes that white space or a control character can start with in UTF-8.
 _BLANK_OPENERS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE_ATOMS = ["The", "thing", "s", "'", " ", "  ", "\n", "\u00a0", ".", ",", "(", "12", "é", "中"]
-
-
-@dataclass(frozen=True)
-class Pieces:
-    """Texts as sequences of ``numbers`` of ``distinct`` pieces, from ``bounds[i]`` to ``bounds[i + 1]`` for text i."""
-
-    distinct: list[str]
-    numbers: np.ndarray
-    bounds: np.ndarray
+_TEXTS_PER_CALL = 256
+_BYTE_LEVEL_SPACE = "Ġ"
+_PROBE_ATOMS = ["The", "thing", "s", "'", " ", "  ", "\n", "\u00a0", ".", ",", "(", "12", "e\u0301", "中"]
 
 
 @dataclass(frozen=True)
@@ -39,8 +34,8 @@ class Cutter:
     word_openers: bytes = b""
     marks: bytes = b""
 
-    def cut(self, texts: pa.Array) -> Pieces:
-        """The pieces of each text. A null text has none."""
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts, and the bounds of each text's. A null text has none."""
         data, byte_bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = is_among(data, b" \n")[:-1] & is_among(data, self.word_openers)[1:]
@@ -48,8 +43,50 @@ class Cutter:
         is_cut[1:-1] |= is_among(data, string.ascii_letters.encode())[:-1] & is_among(data, self.marks)[1:]
         is_cut[byte_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        encoded = cut_bytes(data, cuts).dictionary_encode()
-        return Pieces(python_values(encoded.dictionary), encoded.indices.to_numpy(), np.searchsorted(cuts, byte_bounds))
+        return cut_bytes(data, cuts), np.searchsorted(cuts, byte_bounds)
+
+
+class Memo:
+    """Lists of 32-bit integers for the first pieces met, among which the frequent ones are.
+
+    Its arrays are allocated once. A hash leads to one entry, which counts only if its piece is the very same.
+    Entry 0 is the empty piece, which no text has.
+    """
+
+    def __init__(self, entries: int = MEMO_ENTRIES):
+        self._entry_of_slot, self._count = np.zeros(4 * entries, np.int32), 1
+        self._bytes, self._byte_bounds = np.zeros(16 * entries, np.uint8), np.zeros(entries + 1, np.int64)
+        self._values, self._value_bounds = np.zeros(6 * entries, np.uint32), np.zeros(entries + 1, np.int32)
+
+    def get(self, pieces: pa.Array, compute: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The list for each piece. Those that are not remembered are computed, once for each distinct piece."""
+        numbered = pieces.dictionary_encode()
+        distinct, filled = numbered.dictionary, slice(self._count + 1)
+        data, bounds = raw_bytes(distinct)
+        slots = (hash_ranges(data, bounds[:-1], bounds[1:]) % len(self._entry_of_slot)).view(np.int64)
+        entries = self._entry_of_slot[slots]
+        is_new = pc.not_equal(cut_bytes(self._bytes, self._byte_bounds[filled]).take(entries), distinct)
+        found = ragged.to_lists(self._values, self._value_bounds[filled]).take(entries)
+
+        new = np.flatnonzero(is_new.to_numpy(zero_copy_only=False))
+        computed = compute(distinct.take(new))
+        self._add(slots[new], distinct.take(new), computed)
+        rows = np.arange(len(entries), dtype=np.int32)
+        rows[new] = len(entries) + np.arange(len(new))
+        return pa.concat_arrays([found, computed]).take(rows[numbered.indices.to_numpy()])
+
+    def _add(self, slots: np.ndarray, pieces: pa.Array, lists: pa.ListArray) -> None:
+        is_free = self._entry_of_slot[slots] == 0
+        (data, bounds), (values, sizes) = raw_bytes(pieces.filter(is_free)), ragged.from_lists(lists.filter(is_free))
+        first, end = self._count, self._count + len(sizes)
+        byte_bounds = self._byte_bounds[first] + bounds
+        value_bounds = self._value_bounds[first] + ragged.bounds_of(sizes)
+        has_room = byte_bounds[-1] <= len(self._bytes) and value_bounds[-1] <= len(self._values)
+        if has_room and end < len(self._byte_bounds):
+            self._bytes[byte_bounds[0] : byte_bounds[-1]] = np.frombuffer(data, np.uint8)
+            self._values[value_bounds[0] : value_bounds[-1]] = values
+            self._byte_bounds[first : end + 1], self._value_bounds[first : end + 1] = byte_bounds, value_bounds
+            self._entry_of_slot[slots[is_free]], self._count = np.arange(first, end), end
 
 
 @dataclass(frozen=True)
@@ -62,20 +99,31 @@ class SharedTokenizer:
     @property
     def library(self) -> Tokenizer:
         """The tokenizer itself."""
-        return self.state.value[0]
-
-    def remembered(self, pieces: Sequence[str], compute: Callable[[list[str]], Sequence]) -> list:
-        """The result for each piece, computed only for those that are not among the first ``MEMO_ENTRIES`` met."""
-        memo = self.state.value[1]
-        results = list(map(memo.get, pieces))
-        positions = [position for position, result in enumerate(results) if result is None]
-        new = [pieces[position] for position in positions]
-        computed = compute(new)
-        for position, result in zip(positions, computed):
-            results[position] = result
-        short = ((piece, result) for piece, result in zip(new, computed) if len(piece) <= 32)
-        memo.update(islice(short, MEMO_ENTRIES - len(memo)))
-        return results
+        return self.state.value["library"]
+
+    def ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """The library's ids for each piece.
+
+        A call costs the library as much as a word does, so plain words are sent joined. Their ids are told apart by
+        the tokens that start with a space, if there is exactly one for each word.
+        """
+        is_word = pc.and_(pc.starts_with(pieces, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(pieces, 1)))
+        if self.cutter == Cutter() or not is_word.true_count:
+            return encode(self.library, pieces)
+        data, bounds = raw_bytes(pieces.filter(is_word))
+        ids = encode(self.library, cut_bytes(data, np.append(bounds[:-1:_TEXTS_PER_CALL], len(data))), 1).values
+        id_bounds = np.append(np.flatnonzero(self.state.value["opens_word"][ids.to_numpy()]), len(ids))
+        if len(id_bounds) != len(bounds) or id_bounds[0]:
+            return encode(self.library, pieces)
+        is_other = pc.invert(is_word)
+        words_first = pa.concat_arrays([ragged.to_lists(ids, id_bounds), encode(self.library, pieces.filter(is_other))])
+        return words_first.take(pc.sort_indices(pc.sort_indices(is_other)))
+
+    def remembered(self, pieces: pa.Array, compute: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The list for each piece, by way of the worker's ``Memo``."""
+        if "memo" not in self.state.value:
+            self.state.value["memo"] = Memo()
+        return self.state.value["memo"].get(pieces, compute)
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> SharedTokenizer:
@@ -93,17 +141,19 @@ def share_tokenizer(spark: SparkSession, path: str) -> SharedTokenizer:
         marks=bytes(set(string.punctuation.encode()) - set("".join(specials).encode())),
     )
     probe = "".join([*map("".join, product([*_PROBE_ATOMS, *specials[:1]], repeat=3)), "  ".join(specials)])
-    pieces = cutter.cut(pa.array([probe]))
-    whole, *by_piece = encode(tokenizer, [probe, *pieces.distinct])
-    is_sound = whole == [token for number in pieces.numbers for token in by_piece[number]]
-    return SharedTokenizer(cutter if is_sound else Cutter(), spark.sparkContext.broadcast((tokenizer, {})))
+    whole, by_piece = encode(tokenizer, pa.array([probe])), encode(tokenizer, cutter.cut(pa.array([probe]))[0])
+
+    vocabulary = tokenizer.get_vocab()
+    opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    opens_word[[number for token, number in vocabulary.items() if token.startswith(_BYTE_LEVEL_SPACE)]] = True
+    state = spark.sparkContext.broadcast({"library": tokenizer, "opens_word": opens_word})
+    return SharedTokenizer(cutter if whole.values == by_piece.values else Cutter(), state)
 
 
-def encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+def encode(tokenizer: Tokenizer, texts: pa.Array, texts_per_call: int = _TEXTS_PER_CALL) -> pa.ListArray:
     """The library's ids for each text, without added special tokens, computed on the caller's one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return [
-        encoding.ids
-        for start in range(0, len(texts), 1024)
-        for encoding in tokenizer.encode_batch_fast(texts[start : start + 1024], add_special_tokens=False)
-    ]
+    strings = python_values(texts)
+    calls = (strings[start : start + texts_per_call] for start in range(0, len(strings), texts_per_call))
+    lists = [encoding.ids for call in calls for encoding in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+    return ragged.to_lists(np.fromiter(chain.from_iterable(lists), np.uint32), ragged.bounds_of(list(map(len, lists))))

@@ -1,199 +1,202 @@
 """An adaptive context-mixing range coder for token ids.
 
-Ids are coded in blocks that share no state, so any block can be decoded or found damaged by itself. Coding is
-sequential within a block; speed comes from advancing many blocks in lockstep, one array lane each.
-
-A block starts with the CRC-32 of its remaining bytes, that of its ids, and the size of the list of its distinct ids.
-After that list, each id is coded under a mixture of three predictions:
+Ids are coded in blocks that share no state, so any block can be decoded or found damaged by itself. A block is cut
+into lanes, stretches that advance in lockstep as elements of arrays. Each lane has its own arithmetic coder and
+context, and all lanes train and use the block's one model, which mixes three predictions:
 
 * order 0: how often each id has occurred in the block so far;
 * orders 1 and 2: the id that usually followed the last id, or the last two, each with a confidence from 0 to 3.
 
 The two predicted ids get extra frequency. How much is learned, for each pair of confidences, from how often they
-have been right in the block. All arithmetic is on integers, so every machine decodes alike.
+have been right in the block. All arithmetic is exact, so every machine decodes alike. A block is laid out as::
+
+    CRC-32 of the rest, CRC-32 of the ids, number of ids, size of the alphabet    4 bytes each, little-endian
+    alphabet    the distinct ids, packed
+    lanes       for each, its number of digits (2 bytes); then all their digits (3 bytes each, big-endian)
 """
 
 import struct
 import zlib
-from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from recordloom.llm import ragged
 
-MAX_BLOCK_TOKENS = 1 << 15
-LANES = 1024
+MAX_BLOCK_TOKENS = 1 << 22
 
+_LANE_TOKENS = 500
+_STEPS_PER_UPDATE, _MAX_STEPS_PER_REFRESH = 4, 64
 _DIGIT_BITS = 24
 _DIGIT = 1 << _DIGIT_BITS
-_ORDER_2_SLOTS = 4096
-_ORDER_2_MULTIPLIER = 2531
-_FIRST_STRETCH, _LONGEST_STRETCH = 128, 1152
-_MAX_BONUS = 1 << 18
+_ORDER_0_TOTAL, _MAX_BONUS = 1 << 16, 1 << 21
+_ORDER_2_SLOTS, _ORDER_2_MULTIPLIER = 1 << 17, 81_007
 # Before any evidence, a prediction of confidence 0, 1, 2 or 3 is taken to be right so often for every 32 misses.
 _PRIOR_HITS, _PRIOR_MISSES, _EVIDENCE = np.array([1, 8, 32, 128]), 32, 8
 
 
-def encode_blocks(ids: np.ndarray, block_tokens: int) -> list[bytes]:
-    """Code ids as blocks of ``block_tokens``. The last block is filled up by repeating the last id."""
-    if not 1 <= block_tokens <= MAX_BLOCK_TOKENS:
-        raise ValueError(f"a block holds 1 to {MAX_BLOCK_TOKENS} tokens, not {block_tokens}")
-    filled = np.append(ids, np.repeat(ids[-1:], -len(ids) % block_tokens))
-    blocks = filled.astype("<u4", copy=False).reshape(-1, block_tokens)
-    return [coded for start in range(0, len(blocks), LANES) for coded in _encode(blocks[start : start + LANES])]
+def encode_block(ids: np.ndarray) -> bytes:
+    """Code ids as one block."""
+    if not 1 <= len(ids) <= MAX_BLOCK_TOKENS:
+        raise ValueError(f"a block holds 1 to {MAX_BLOCK_TOKENS} tokens, not {len(ids)}")
+    occurs, (lanes, steps) = np.bincount(ids) > 0, _shape(len(ids))
+    symbol_of_id = np.cumsum(occurs, dtype=np.int32) - 1
+    symbols = np.zeros((2 + steps, lanes), np.int32)
+    symbols[2:] = symbol_of_id.take(np.pad(ids, (0, lanes * steps - len(ids)), "edge")).reshape(lanes, steps).T
+
+    model, digits = _Model(np.count_nonzero(occurs)), np.empty(symbols.size, np.uint32)
+    cursor, low, width = np.arange(lanes), np.zeros(lanes, np.int64), np.full(lanes, _DIGIT**2)
+    for done in range(0, steps, _STEPS_PER_UPDATE):
+        recent = symbols[done : done + 2 + _STEPS_PER_UPDATE]
+        mixture = model.predict(recent[:-2], recent[1:-1])
+        for total, start, size in zip(mixture.total, *model.interval(mixture, recent[2:])):
+            unit = _quotient(width, total, np.int64)
+            low, width = low + start * unit, size * unit
+            (narrow,) = (width < _DIGIT).nonzero()
+            position, settled = cursor[narrow], low[narrow]
+            digits[position], cursor[narrow] = settled >> _DIGIT_BITS, position + lanes
+            low[narrow] = (settled & (_DIGIT - 1)) << _DIGIT_BITS
+            width[narrow] <<= _DIGIT_BITS
+        model.adapt(recent, mixture.entry)
+    # The last interval is at least a digit wide, so it holds a number that ends in a zero, which is not stored.
+    digits[cursor] = (low + _DIGIT - 1) >> _DIGIT_BITS
+
+    counts, alphabet = cursor // lanes + 1, ragged.pack_rising(np.flatnonzero(occurs))
+    by_lane = _with_carries(digits[ragged.ranges(0, counts) * lanes + ragged.owners(counts)])
+    header = struct.pack("<III", zlib.crc32(np.ascontiguousarray(ids, "<u4")), len(ids), len(alphabet))
+    body = b"".join([header, alphabet, counts.astype("<u2").tobytes(), by_lane])
+    return struct.pack("<I", zlib.crc32(body)) + body
+
+
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a block. Damage raises ``ValueError``."""
+    if block[:4] != struct.pack("<I", zlib.crc32(block[4:])):
+        raise ValueError("a block of tokens is damaged")
+    (checksum, length, alphabet_bytes), rest = struct.unpack("<III", block[4:16]), block[16:]
+    alphabet, (lanes, steps) = ragged.unpack_rising(rest[:alphabet_bytes]), _shape(length)
+    bounds = ragged.bounds_of(np.frombuffer(rest, "<u2", lanes, alphabet_bytes))
+    digits = np.ndarray(bounds[-1], ">u4", rest, alphabet_bytes + 2 * lanes - 1, strides=3) & (_DIGIT - 1)
+    digits, cursor = np.insert(digits, bounds[1:], 0), bounds[:-1] + np.arange(lanes) + 2
+
+    model, symbols = _Model(len(alphabet)), np.zeros((2 + steps, lanes), np.int32)
+    offset, width = digits[cursor - 2].astype(np.int64) << _DIGIT_BITS | digits[cursor - 1], np.full(lanes, _DIGIT**2)
+    for done in range(0, steps, _STEPS_PER_UPDATE):
+        recent, entries = symbols[done : done + 2 + _STEPS_PER_UPDATE], []
+        for before_last, last, symbol in zip(recent, recent[1:], recent[2:]):
+            mixture = model.predict(before_last, last)
+            unit = _quotient(width, mixture.total, np.int64)
+            symbol[:] = model.symbol_at(mixture, _quotient(offset, unit, np.int32))
+            start, size = model.interval(mixture, symbol)
+            offset, width = offset - start * unit, size * unit
+            (narrow,) = (width < _DIGIT).nonzero()
+            position = cursor[narrow]
+            offset[narrow], cursor[narrow] = offset[narrow] << _DIGIT_BITS | digits[position], position + 1
+            width[narrow] <<= _DIGIT_BITS
+            entries.append(mixture.entry)
+        model.adapt(recent, np.stack(entries, axis=1))
+
+    ids = alphabet.astype("<u4").take(symbols[2:].T.ravel()[:length])
+    if zlib.crc32(ids) != checksum:
+        raise ValueError("a block of tokens does not decode to the ids that were written")
+    return ids
+
 
+class _Mixture(NamedTuple):
+    """What orders 1 and 2, along the first axis, add to order 0. The last axis is the lanes."""
 
-def decode_blocks(blocks: Sequence[bytes], block_tokens: int) -> np.ndarray:
-    """The ids of any selection of blocks, one block after the other. Damage raises ``ValueError``."""
-    decoded = [_decode(blocks[start : start + LANES], block_tokens) for start in range(0, len(blocks), LANES)]
-    return np.concatenate([np.empty((0, block_tokens), "<u4"), *decoded]).ravel()
+    entry: np.ndarray
+    guess: np.ndarray
+    bonus: np.ndarray
+    total: np.ndarray
 
 
 class _Model:
-    """The adaptive state of many blocks. Symbols number the distinct ids of all blocks, block after block."""
-
-    def __init__(self, alphabet_sizes: np.ndarray):
-        lanes, bounds = len(alphabet_sizes), ragged.bounds_of(alphabet_sizes)
-        self.sizes, self.first_symbols = alphabet_sizes, bounds[:-1]
-        # An entry is four times the predicted symbol plus the confidence. Order 1 comes first, then order 2.
-        blank = (4 * self.first_symbols).astype(np.int32)
-        self.entries = np.concatenate([np.repeat(blank, alphabet_sizes), np.repeat(blank, _ORDER_2_SLOTS)])
-        self.order_2_starts = bounds[-1] + _ORDER_2_SLOTS * np.arange(lanes)
-        self.contexts = np.stack([self.first_symbols, self.first_symbols])
-        self._follow(self.first_symbols)
-        self.situation_starts = 16 * np.arange(lanes)
-        self.frequencies = np.ones(bounds[-1], np.int64)
-        self.outcomes = np.zeros((lanes, 4, 4, 4), np.int64)
-        self.seen_symbols, self.seen_outcomes = [], []
-        self.stretch = _FIRST_STRETCH
-        self._refresh()
+    """The adaptive state of a block. An entry of order 1 or 2 is four times the predicted symbol plus the confidence.
+
+    Entries adapt after every few steps. Frequencies and mixing weights are refreshed at growing intervals.
+    """
 
-    def predict(self) -> np.ndarray:
-        """Mix the predictions for the next symbol of each block, and return the total frequencies."""
-        if len(self.seen_symbols) == self.stretch:
-            self._learn()
-        self.entry = self.entries.take(self.contexts).astype(np.int64)
-        self.guess, self.confidence = self.entry >> 2, self.entry & 3
-        self.situation = self.situation_starts + 4 * self.confidence[0] + self.confidence[1]
-        self.bonus = self.bonuses.take(self.situation, axis=1)
-        return self.totals + self.bonus[0] + self.bonus[1]
-
-    def symbol_at(self, target: np.ndarray) -> np.ndarray:
-        """The symbol whose interval of the mixture holds ``target``."""
-        if self.symbol_of_slot is None:
-            self.symbol_of_slot = np.repeat(np.arange(len(self.frequencies), dtype=np.int32), self.frequencies)
-        past = target - (self.intervals.take(self.guess) >> 32)
-        is_in_order = self.guess[0] <= self.guess[1]
-        past[0] -= self.bonus[1] * ~is_in_order
-        past[1] -= self.bonus[0] * is_in_order
-        inside = np.minimum(np.maximum(past, 0), self.bonus)
-        return self.symbol_of_slot.take(self.first_slots + target - inside[0] - inside[1]).astype(np.int64)
-
-    def accept(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the start and the size of the symbol's interval, and adapt to the symbol."""
-        is_hit = self.guess == symbol
-        interval = self.intervals.take(symbol)
-        below, own = self.bonus * (self.guess < symbol), self.bonus * is_hit
-        weakened = np.where(self.confidence, self.entry - 1, symbol << 2)
-        self.entries.put(self.contexts, np.where(is_hit, np.minimum(self.entry + 1, self.entry | 3), weakened))
-        self.seen_symbols.append(symbol)
-        self.seen_outcomes.append(4 * self.situation + is_hit[0] + 2 * is_hit[1])
-        self._follow(symbol)
-        return (interval >> 32) + below[0] + below[1], (interval & 0xFFFFFFFF) + own[0] + own[1]
-
-    def _follow(self, symbol: np.ndarray) -> None:
-        slot = (self.contexts[0] * _ORDER_2_MULTIPLIER + symbol) & (_ORDER_2_SLOTS - 1)
-        self.contexts[0], self.contexts[1] = symbol, self.order_2_starts + slot
-
-    def _learn(self) -> None:
-        """Frequencies and mixing weights adapt after stretches of growing length, which spreads their cost."""
-        self.frequencies += np.bincount(np.concatenate(self.seen_symbols), minlength=len(self.frequencies))
-        outcomes = np.bincount(np.concatenate(self.seen_outcomes), minlength=self.outcomes.size)
-        self.outcomes += outcomes.reshape(self.outcomes.shape)
-        self.seen_symbols, self.seen_outcomes = [], []
-        self.stretch = min(2 * self.stretch, _LONGEST_STRETCH)
+    def __init__(self, alphabet_size: int):
+        self.order_1, self.order_2 = np.zeros(alphabet_size, np.int32), np.zeros(_ORDER_2_SLOTS, np.int32)
+        self.counts, self.outcomes = np.ones(alphabet_size, np.int64), np.zeros(64, np.int64)
+        self.steps, self.next_refresh = 0, 0
         self._refresh()
 
+    def predict(self, before_last: np.ndarray, last: np.ndarray) -> _Mixture:
+        """The mixture for the symbols that follow these two."""
+        entry = np.empty((2, *last.shape), np.int32)
+        self.order_1.take(last, out=entry[0], mode="clip")
+        self.order_2.take(_context(before_last, last), out=entry[1], mode="clip")
+        bonus = self.bonuses.take(_situation(entry), axis=1)
+        return _Mixture(entry, entry >> 2, bonus, self.total + bonus[0] + bonus[1])
+
+    def interval(self, mixture: _Mixture, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the size of a symbol's share of the mixture."""
+        below, own = mixture.bonus * (mixture.guess < symbol), mixture.bonus * (mixture.guess == symbol)
+        return self.starts.take(symbol) + below[0] + below[1], self.frequencies.take(symbol) + own[0] + own[1]
+
+    def symbol_at(self, mixture: _Mixture, target: np.ndarray) -> np.ndarray:
+        """The symbol whose interval holds ``target``: without the two bonuses, a place in the table of order 0."""
+        past = target - self.starts.take(mixture.guess)
+        is_in_order = mixture.guess[0] <= mixture.guess[1]
+        past[0] -= mixture.bonus[1] * ~is_in_order
+        past[1] -= mixture.bonus[0] * is_in_order
+        inside = np.minimum(past, mixture.bonus) * (past > 0)
+        return self.symbol_of_slot.take(target - inside[0] - inside[1])
+
+    def adapt(self, symbols: np.ndarray, entry: np.ndarray) -> None:
+        """Learn from some steps, given their symbols after the two before them, and the entries that they met."""
+        seen = symbols[2:]
+        is_hit = (entry >> 2 == seen).astype(np.int32)
+        moved = np.minimum(entry + 2 * is_hit - 1, entry | 3)
+        is_replaced = moved < entry & ~3
+        updated = moved + is_replaced * (4 * seen - moved)
+        self.order_1.put(symbols[1:-1], updated[0])
+        self.order_2.put(_context(symbols[:-2], symbols[1:-1]), updated[1])
+        self.counts += np.bincount(seen.ravel(), minlength=len(self.counts))
+        self.outcomes += np.bincount((4 * _situation(entry) + is_hit[0] + 2 * is_hit[1]).ravel(), minlength=64)
+        self.steps += len(seen)
+        if self.steps >= self.next_refresh:
+            self._refresh()
+
     def _refresh(self) -> None:
-        slots = ragged.bounds_of(self.frequencies)
-        self.first_slots = slots[self.first_symbols]
-        self.totals = np.diff(self.first_slots, append=slots[-1])
-        self.intervals = (slots[:-1] - np.repeat(self.first_slots, self.sizes)) << 32 | self.frequencies
-        self.symbol_of_slot = None
+        self.next_refresh = self.steps + min(self.steps // 2, _MAX_STEPS_PER_REFRESH)
+        self.frequencies = np.maximum(self.counts * _ORDER_0_TOTAL // self.counts.sum(), 1).astype(np.int32)
+        self.starts = np.cumsum(self.frequencies, dtype=np.int32) - self.frequencies
+        self.symbol_of_slot = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.frequencies)
+        self.total = len(self.symbol_of_slot)
 
-        neither, first, second, both = np.moveaxis(_EVIDENCE * self.outcomes, -1, 0)
+        neither, first, second, both = np.moveaxis(_EVIDENCE * self.outcomes.reshape(4, 4, 4), -1, 0)
         hits = np.stack([first + both // 2 + _PRIOR_HITS[:, None], second + both // 2 + _PRIOR_HITS])
-        bonuses = self.totals[:, None, None] * hits // (neither + _PRIOR_MISSES)
-        self.bonuses = np.minimum(bonuses, _MAX_BONUS).reshape(2, -1)
-
-
-def _encode(blocks: np.ndarray) -> list[bytes]:
-    lanes, steps = blocks.shape
-    alphabets = [ids[ragged.opens_group(ids)] for ids in np.sort(blocks)]
-    model = _Model(np.array([len(alphabet) for alphabet in alphabets]))
-    symbols, symbol_of_id = np.empty(blocks.shape, np.int32), np.empty(int(blocks.max()) + 1, np.int32)
-    for lane, alphabet in enumerate(alphabets):
-        symbol_of_id[alphabet] = model.first_symbols[lane] + np.arange(len(alphabet))
-        symbols[lane] = symbol_of_id.take(blocks[lane])
-
-    digits = np.zeros(lanes * (steps + 2), np.uint32)
-    first_digits = (steps + 2) * np.arange(lanes)
-    cursor, low, width = first_digits.copy(), np.zeros(lanes, np.int64), np.full(lanes, _DIGIT**2)
-    for symbol in np.ascontiguousarray(symbols.T):
-        unit = width // model.predict()
-        start, size = model.accept(symbol.astype(np.int64))
-        low, width = low + start * unit, size * unit
-        (narrow,) = (width < _DIGIT).nonzero()
-        position, settled = cursor[narrow], low[narrow]
-        digits[position], cursor[narrow] = settled >> _DIGIT_BITS, position + 1
-        low[narrow] = (settled & (_DIGIT - 1)) << _DIGIT_BITS
-        width[narrow] <<= _DIGIT_BITS
-    digits[cursor], digits[cursor + 1] = low >> _DIGIT_BITS, low & (_DIGIT - 1)
-
-    coded = []
-    for ids, alphabet, first, last in zip(blocks, alphabets, first_digits, cursor + 2):
-        listed = ragged.pack_rising(alphabet)
-        body = struct.pack("<II", zlib.crc32(ids), len(listed)) + listed + _with_carries(digits[first:last])
-        coded.append(struct.pack("<I", zlib.crc32(body)) + body)
-    return coded
+        bonuses = self.total * hits // (neither + _PRIOR_MISSES)
+        self.bonuses = np.minimum(bonuses, _MAX_BONUS).astype(np.int32).reshape(2, -1)
 
 
-def _with_carries(digits: np.ndarray) -> bytes:
-    """Digits are written before carries into them are known, so a digit may hold a carry for the one before it."""
-    octets = digits.astype(">u4").view(np.uint8).reshape(-1, 4)
-    carries = np.zeros((len(digits), 3), np.uint8)
-    carries[:-1, 2] = octets[1:, 0]
-    values = np.ndarray(len(digits), "V3", octets, offset=1, strides=4)
-    return (int.from_bytes(values.tobytes()) + int.from_bytes(carries)).to_bytes(3 * len(digits))
-
-
-def _decode(blocks: Sequence[bytes], steps: int) -> np.ndarray:
-    checksums, alphabets, codes = zip(*map(_open_block, blocks))
-    model = _Model(np.array([len(alphabet) for alphabet in alphabets]))
-    joined = b"".join([b"\0", *codes])
-    digits = (np.ndarray(len(joined) // 3, ">u4", joined, strides=3) & (_DIGIT - 1)).astype(np.int64)
-    cursor = ragged.bounds_of([len(code) // 3 for code in codes])[:-1] + 2
-    offset, width = digits[cursor - 2] << _DIGIT_BITS | digits[cursor - 1], np.full(len(blocks), _DIGIT**2)
-
-    symbols = np.empty((steps, len(blocks)), np.int32)
-    for step in range(steps):
-        unit = width // model.predict()
-        symbols[step] = symbol = model.symbol_at(offset // unit)
-        start, size = model.accept(symbol)
-        offset, width = offset - start * unit, size * unit
-        (narrow,) = (width < _DIGIT).nonzero()
-        position = cursor[narrow]
-        offset[narrow], cursor[narrow] = offset[narrow] << _DIGIT_BITS | digits[position], position + 1
-        width[narrow] <<= _DIGIT_BITS
-
-    ids = np.concatenate(alphabets).astype("<u4")[np.ascontiguousarray(symbols.T)]
-    if checksums != tuple(map(zlib.crc32, ids)):
-        raise ValueError("a block of tokens does not decode to the ids that were written")
-    return ids
+def _shape(length: int) -> tuple[int, int]:
+    """Lanes and steps of a block. Its last lane is filled up by repeating the last id."""
+    lanes = -(-length // _LANE_TOKENS)
+    return lanes, -(-length // lanes)
 
 
-def _open_block(block: bytes) -> tuple[int, np.ndarray, bytes]:
-    if block[:4] != struct.pack("<I", zlib.crc32(block[4:])):
-        raise ValueError("a block of tokens is damaged")
-    (checksum, listed_bytes), rest = struct.unpack("<II", block[4:12]), block[12:]
-    return checksum, ragged.unpack_rising(rest[:listed_bytes]), rest[listed_bytes:]
+def _context(before_last: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return (before_last * _ORDER_2_MULTIPLIER + last) & (_ORDER_2_SLOTS - 1)
+
+
+def _situation(entry: np.ndarray) -> np.ndarray:
+    confidence = entry & 3
+    return 4 * confidence[0] + confidence[1]
+
+
+def _quotient(dividend: np.ndarray, divisor: np.ndarray, result_type: type) -> np.ndarray:
+    """Whole division by way of doubles, which is faster and exact for dividends of 48 bits."""
+    return (dividend / divisor).astype(result_type)
+
+
+def _with_carries(digits: np.ndarray) -> bytes:
+    """Digits are written before carries into them are known, so a digit may hold a carry for the one before it."""
+    carrying = np.flatnonzero(digits >= _DIGIT)
+    while len(carrying):
+        digits[carrying] -= _DIGIT
+        digits[carrying - 1] += 1
+        carrying = carrying[digits[carrying - 1] >= _DIGIT] - 1
+    return np.ndarray(len(digits), "V3", digits.astype(">u4"), offset=1, strides=4).tobytes()

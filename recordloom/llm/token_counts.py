@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from recordloom.functions.arrow_rows import python_values
 from recordloom.llm import ragged
 from recordloom.llm.pieces import PORTION_BYTES, share_tokenizer
 from recordloom.llm.words import text_portions
@@ -47,9 +48,9 @@ def token_count(spark: SparkSession, text: Column, tokenizer_path: str) -> Colum
         for texts in columns:
             counts = np.zeros(len(texts), np.int64)
             for rows in text_portions(texts, PORTION_BYTES):
-                pieces = tokenizer.cutter.cut(texts[rows])
-                sizes = tokenizer.remembered(pieces.distinct, lambda new: _count(new, tokenizer.library, merges))
-                counts[rows] = ragged.sums(np.array(sizes, np.int64)[pieces.numbers], pieces.bounds)
+                pieces, bounds = tokenizer.cutter.cut(texts[rows])
+                sizes = tokenizer.remembered(pieces, lambda new: _count(new, tokenizer.library, merges))
+                counts[rows] = ragged.sums(sizes.values.to_numpy(), bounds)
             yield pa.array(counts)
 
     return count(text)
@@ -139,16 +140,18 @@ def _leftmost_first(positions: np.ndarray) -> np.ndarray:
     return positions[(positions - run_start) % 2 == 0]
 
 
-def _count(pieces: list[str], tokenizer: Tokenizer, merges: MergeTable) -> list[int]:
+def _count(pieces: pa.Array, tokenizer: Tokenizer, merges: MergeTable) -> pa.ListArray:
+    """Each piece's number of tokens, as a list of one."""
     specials = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
     split_at_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
     pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
 
     pre_tokens, bounds, special_counts = [], [0], []
-    for piece in pieces:
+    for piece in python_values(pieces):
         parts = split_at_specials(piece)
         pre_tokens += [pre_token for part in parts for pre_token, _ in pre_tokenize(normalize(part))]
         bounds.append(len(pre_tokens))
         special_counts.append(len(parts) - 1)
-    return (ragged.sums(merges.surviving_symbols(pre_tokens), np.array(bounds)) + special_counts).tolist()
+    counts = ragged.sums(merges.surviving_symbols(pre_tokens), np.array(bounds))
+    return ragged.to_lists((counts + special_counts).astype(np.uint32), np.arange(len(bounds)))

@@ -2,7 +2,7 @@
 
 A shard holds whole documents. All its numbers are little-endian::
 
-    header      magic, documents, blocks, tokens per block
+    header      magic, number of documents, number of blocks
     documents   for each: id (8 bytes), whether it has one (1), number of tokens (4)
     directory   for each block: its size in bytes (4)
     checksum    CRC-32 of all the above
@@ -13,9 +13,8 @@ The index has one row per shard, with the number of ids in all shards before it.
 
 import struct
 import zlib
-from array import array
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +24,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.llm import ragged, range_coder
-from recordloom.llm.pieces import PORTION_BYTES, SharedTokenizer, encode, share_tokenizer
+from recordloom.llm.pieces import PORTION_BYTES, SharedTokenizer, share_tokenizer
 from recordloom.llm.stored_files import files_folder, index_folder, open_file, store_file
 from recordloom.llm.words import in_portions
 from recordloom.plans.lineage import materialize
 from recordloom.plans.scans import preceding_sum
+from recordloom.plans.slices import deal_in_ranges
 from recordloom.session import shuffle_width
 
-BLOCK_TOKENS = 4096
-SHARD_TOKENS = BLOCK_TOKENS * range_coder.LANES
+BLOCK_TOKENS = 2_000_000
+SHARD_TOKENS = 64_000_000
 
+_PORTIONS_PER_SHARD = 16
 _MAGIC = b"RLTOKEN1"
-_HEADER = "<8sIII"
+_HEADER = "<8sII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
-_SHARD_COLUMNS = "part bigint, number bigint, file string, n_docs bigint, n_tokens bigint, n_bytes bigint"
+_SHARD_COLUMNS = "part bigint, number bigint, file string, n_tokens bigint"
 
 
 def write_token_files(
@@ -53,24 +54,29 @@ def write_token_files(
     """Encode every text, append ``end_id``, write the ids to a new ``folder``, and return its index.
 
     A null text counts as empty and yields the end id alone. Rows that repeat an id are all written, ordered by
-    text, and rows without an id come last. A document longer than ``shard_tokens`` gets a shard of its own. Other
-    columns are ignored, and an empty table gives an empty index.
+    text, and rows without an id come last. A shard is closed once it has ``shard_tokens``, but never within a
+    document. Other columns are ignored, and an empty table gives an empty index.
     """
     spark = docs.sparkSession
     tokenizer, root = share_tokenizer(spark, tokenizer_path), files_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = (_with_ids(batch, tokenizer, end_id) for batch in in_portions(batches, PORTION_BYTES))
-        for number, shard in enumerate(_shards(encoded, shard_tokens)):
-            ids, sizes = ragged.from_lists(shard["ids"])
-            content = _pack_shard(shard["doc_id"], sizes, ids, block_tokens)
+        portions = in_portions(batches, min(PORTION_BYTES, 1 + shard_tokens // _PORTIONS_PER_SHARD))
+        for number in count():
+            shard = _ShardWriter(block_tokens)
+            for portion in portions:
+                shard.add(portion["doc_id"], *_encode(portion["text"], tokenizer, end_id))
+                if shard.token_count >= shard_tokens:
+                    break
+            if not shard.token_count:
+                return
             place = {"part": TaskContext.get().partitionId(), "number": number}
-            counts = {"n_docs": len(sizes), "n_tokens": len(ids), "n_bytes": len(content)}
-            yield pa.RecordBatch.from_pylist([{**place, "file": store_file(root, content, ".tokens"), **counts}])
+            name = store_file(root, shard.finish(), ".tokens")
+            yield pa.RecordBatch.from_pylist([{**place, "file": name, "n_tokens": shard.token_count}])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    by_id = F.asc_nulls_last("doc_id")
-    in_order = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    in_ranges = deal_in_ranges(texts, ["doc_id"], shuffle_width(spark))
+    in_order = in_ranges.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
     shards = materialize(in_order.mapInArrow(write, _SHARD_COLUMNS))
     index = preceding_sum(shards, [], ["part", "number"], "n_tokens", "start").drop("part", "number")
     index.write.parquet(index_folder(folder))
@@ -87,65 +93,71 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (row for batch in batches for row in batch.to_pylist()):
             with open_file(root, shard["file"]) as file:
-                documents, ids = _unpack_shard(file.read())
-            bounds = ragged.bounds_of(documents["n_tokens"])
-            buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids)]
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]),
-                    "start": shard["start"] + bounds[:-1],
-                    "n_tokens": np.diff(bounds),
-                    "ids": pa.Array.from_buffers(pa.large_binary(), len(documents), buffers).cast(pa.binary()),
-                }
-            )
+                yield from _read_shard(file, shard["start"])
 
     shards = spark.read.parquet(index_folder(folder)).select("file", "start").repartition(shuffle_width(spark))
     return shards.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
-def _with_ids(batch: pa.RecordBatch, tokenizer: SharedTokenizer, end_id: int) -> pa.Table:
-    def encode_new(pieces: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in encode(tokenizer.library, pieces)]
-
-    pieces = tokenizer.cutter.cut(batch["text"])
-    codes = [*tokenizer.remembered(pieces.distinct, encode_new), array("I", [end_id]).tobytes()]
-    code_bounds = ragged.bounds_of(np.fromiter(map(len, codes), np.int64, len(codes)) // 4)
-    ids_of_piece = ragged.to_lists(np.frombuffer(b"".join(codes), np.uint32), code_bounds)
-    in_order = ids_of_piece.take(np.insert(pieces.numbers, pieces.bounds[1:], len(codes) - 1))
-    bounds = in_order.offsets.to_numpy()[pieces.bounds + np.arange(len(pieces.bounds))]
-    return pa.table({"doc_id": batch["doc_id"], "ids": ragged.to_lists(in_order.values, bounds)})
-
-
-def _shards(encoded: Iterator[pa.Table], shard_tokens: int) -> Iterator[pa.Table]:
-    waiting = None
-    for documents in encoded:
-        waiting = pa.concat_tables([waiting, documents]) if waiting else documents
-        while waiting and (ends := np.cumsum(pc.list_value_length(waiting["ids"]).to_numpy()))[-1] >= shard_tokens:
-            count = max(1, np.searchsorted(ends, shard_tokens, side="right"))
-            yield waiting[:count]
-            waiting = waiting[count:]
-    if waiting:
-        yield waiting
-
-
-def _pack_shard(doc_ids: pa.ChunkedArray, sizes: np.ndarray, ids: np.ndarray, block_tokens: int) -> bytes:
-    block_tokens = min(block_tokens, len(ids))
-    blocks = range_coder.encode_blocks(ids, block_tokens)
-    documents = np.empty(len(sizes), _DOCUMENT)
-    documents["doc_id"] = pc.fill_null(doc_ids, 0).to_numpy()
-    documents["has_id"], documents["n_tokens"] = doc_ids.is_valid().to_numpy(), sizes
-    directory = np.array([len(block) for block in blocks], "<u4")
-    header = struct.pack(_HEADER, _MAGIC, len(sizes), len(blocks), block_tokens)
-    head = header + documents.tobytes() + directory.tobytes()
-    return b"".join([head, zlib.crc32(head).to_bytes(4, "little"), *blocks])
-
-
-def _unpack_shard(content: bytes) -> tuple[np.ndarray, np.ndarray]:
-    magic, document_count, block_count, block_tokens = struct.unpack_from(_HEADER, content)
-    directory_start = _HEADER_BYTES + document_count * _DOCUMENT.itemsize
-    head_size = directory_start + 4 * block_count
-    if magic != _MAGIC or zlib.crc32(content[:head_size]).to_bytes(4, "little") != content[head_size : head_size + 4]:
+def _encode(texts: pa.Array, tokenizer: SharedTokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, and the number of each one's."""
+    pieces, piece_bounds = tokenizer.cutter.cut(texts)
+    by_piece = tokenizer.remembered(pieces, tokenizer.ids_of)
+    bounds = by_piece.offsets.to_numpy()[piece_bounds]
+    return np.insert(by_piece.values.to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
+
+
+class _ShardWriter:
+    """Codes each block as soon as it is full, so that no more than one is ever held uncompressed."""
+
+    def __init__(self, block_tokens: int):
+        self._open_block, self._blocks, self._documents = np.empty(block_tokens, np.uint32), [], []
+        self.token_count = 0
+
+    def add(self, doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Append documents of ``sizes`` ids each."""
+        fields = [pc.fill_null(doc_ids, 0).to_numpy(), doc_ids.is_valid().to_numpy(zero_copy_only=False), sizes]
+        self._documents.append(np.rec.fromarrays(fields, dtype=_DOCUMENT))
+        while len(ids):
+            room = self._open_block[self.token_count % len(self._open_block) :]
+            taken, ids = ids[: len(room)], ids[len(room) :]
+            room[: len(taken)] = taken
+            self.token_count += len(taken)
+            if len(taken) == len(room):
+                self._blocks.append(range_coder.encode_block(self._open_block))
+
+    def finish(self) -> bytes:
+        """The whole file."""
+        if rest := self.token_count % len(self._open_block):
+            self._blocks.append(range_coder.encode_block(self._open_block[:rest]))
+        documents, directory = np.concatenate(self._documents), np.array(list(map(len, self._blocks)), "<u4")
+        head = struct.pack(_HEADER, _MAGIC, len(documents), len(directory)) + documents.tobytes() + directory.tobytes()
+        return b"".join([head, struct.pack("<I", zlib.crc32(head)), *self._blocks])
+
+
+def _read_shard(file: pa.NativeFile, start: int) -> Iterator[pa.RecordBatch]:
+    """After each block, the documents that it completes."""
+    documents, directory = _read_head(file)
+    bounds, ids, done = ragged.bounds_of(documents["n_tokens"]), np.empty(0, "<u4"), 0
+    for block_bytes in directory:
+        ids = np.append(ids, range_coder.decode_block(file.read(block_bytes)))
+        end = np.searchsorted(bounds, bounds[done] + len(ids), side="right") - 1
+        complete, offsets = documents[done:end], bounds[done : end + 1] - bounds[done]
+        buffers = [None, pa.py_buffer(ids.itemsize * offsets), pa.py_buffer(ids)]
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(complete["doc_id"].copy(), mask=~complete["has_id"]),
+                "start": start + bounds[done:end],
+                "n_tokens": np.diff(offsets),
+                "ids": pa.Array.from_buffers(pa.large_binary(), len(complete), buffers).cast(pa.binary()),
+            }
+        )
+        ids, done = ids[offsets[-1] :], end
+
+
+def _read_head(file: pa.NativeFile) -> tuple[np.ndarray, np.ndarray]:
+    magic, document_count, block_count = struct.unpack(_HEADER, header := file.read(_HEADER_BYTES))
+    tables = file.read(min(document_count * _DOCUMENT.itemsize + 4 * block_count, file.size()))
+    if magic != _MAGIC or file.read(4) != struct.pack("<I", zlib.crc32(header + tables)):
         raise ValueError("the head of a token file is damaged")
-    bounds = head_size + 4 + ragged.bounds_of(np.frombuffer(content, "<u4", block_count, directory_start))
-    ids = range_coder.decode_blocks([content[start:end] for start, end in pairwise(bounds)], block_tokens)
-    return np.frombuffer(content, _DOCUMENT, document_count, _HEADER_BYTES), ids
+    return np.frombuffer(tables, _DOCUMENT, document_count), np.frombuffer(tables[-4 * block_count :], "<u4")

@@ -59,6 +59,21 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes. All short ranges take in their next eight bytes together."""
+    lengths = ends - starts
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
+    hashes, unfinished = lengths.astype(np.uint64) * MULTIPLIERS[0], np.arange(len(lengths))
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        rest = lengths[unfinished] - done
+        taken = eight_bytes[starts[unfinished] + done] & _LOW_BYTES[np.minimum(rest, 8)]
+        hashes[unfinished] = scramble(hashes[unfinished] ^ taken)
+        unfinished = unfinished[rest > 8]
+    for long in unfinished:
+        hashes[long] = xxhash.xxh3_64_intdigest(data[starts[long] : ends[long]])
+    return hashes
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts as ranges of ``data``. Text i has the words ``bounds[i]`` to ``bounds[i + 1]``."""
@@ -70,18 +85,8 @@ class Words:
     bounds: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word. All words take in their next eight bytes together."""
-        lengths = self.ends - self.starts
-        eight_bytes = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=1)
-        hashes, unfinished = lengths.astype(np.uint64) * MULTIPLIERS[0], np.arange(len(lengths))
-        for done in range(0, _LONG_WORD_BYTES, 8):
-            rest = lengths[unfinished] - done
-            taken = eight_bytes[self.starts[unfinished] + done] & _LOW_BYTES[np.minimum(rest, 8)]
-            hashes[unfinished] = scramble(hashes[unfinished] ^ taken)
-            unfinished = unfinished[rest > 8]
-        for word in unfinished:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+        """A 64-bit hash of each word."""
+        return hash_ranges(self.data, self.starts, self.ends)
 
     def joined(self, is_kept: np.ndarray) -> pa.Array:
         """For each text, its kept words with one space between them."""

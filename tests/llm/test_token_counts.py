@@ -1,15 +1,16 @@
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from recordloom.llm.jobs import COUNTING_TOKENIZER, TRAINING_TOKENIZER, count_document_tokens
-from recordloom.llm.pieces import Cutter, share_tokenizer
+from recordloom.llm.pieces import Cutter, Memo, share_tokenizer
 from recordloom.llm.token_counts import count_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_path, with_clashing_columns
 from tests.support.tables import assert_same_rows, frame, load, tuples
 
-ATOMS = st.sampled_from([" ", " ", "\n", "a", "The", "'s", ".", ",", " ", "́", "7", "<|endoftext|>", "<", "|"])
+ATOMS = st.sampled_from([*"  \na.,7<|\u00a0\u0301", "The", "'s", "<|endoftext|>"])
 TEXTS = st.lists(ATOMS | st.characters(codec="utf-8"), max_size=20).map("".join)
 
 
@@ -56,3 +57,16 @@ def test_other_kinds_of_tokenizer_are_refused(tmp_path):
     Tokenizer(models.WordLevel({"?": 0}, unk_token="?")).save(path := str(tmp_path / "words.json"))
     with pytest.raises(ValueError, match="byte-level BPE"):
         count_tokens(documents(["a"]), path)
+
+
+def test_a_memo_that_is_full_or_whose_slots_collide_still_answers_exactly(rng):
+    memo, asked = Memo(entries=50), []
+
+    def spell(pieces):
+        asked.extend(pieces.to_pylist())
+        return pa.array([list(piece.encode()) for piece in pieces.to_pylist()], pa.list_(pa.uint32()))
+
+    for _ in range(100):
+        words = ["first", *prose(rng, 10)]
+        assert memo.get(pa.array(words, pa.large_string()), spell).to_pylist() == [list(w.encode()) for w in words]
+    assert asked.count("first") == 1

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from recordloom.llm.jobs import TRAINING_TOKENIZER, export_token_ids
-from recordloom.llm.range_coder import LANES, decode_blocks, encode_blocks
+from recordloom.llm.range_coder import MAX_BLOCK_TOKENS, decode_block, encode_block
 from recordloom.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_files, tokenizer_path, with_clashing_columns
 from tests.support.conditions import losing_executors
@@ -25,16 +25,20 @@ def expected_rows(rows, end_id):
 
 
 def bits_per_token(ids):
-    blocks = encode_blocks(ids, 8192)
-    assert np.array_equal(decode_blocks(blocks, 8192)[: len(ids)], ids)
+    blocks = [encode_block(half) for half in np.split(ids, 2)]
+    assert np.array_equal(np.concatenate([decode_block(block) for block in blocks]), ids)
     return 8 * sum(map(len, blocks)) / len(ids)
 
 
 @settings(max_examples=60)
-@given(st.lists(st.integers(0, 3) | st.integers(0, 2**20), max_size=400), st.integers(1, 3), st.integers(1, 300))
-def test_any_ids_decode_exactly(values, repeats, block_tokens):
-    ids = np.array(values * repeats, np.uint32)
-    assert decode_blocks(encode_blocks(ids, block_tokens), block_tokens)[: len(ids)].tolist() == ids.tolist()
+@given(st.lists(st.integers(0, 3) | st.integers(0, 2**20), min_size=1, max_size=400), st.integers(1, 100))
+def test_any_ids_decode_exactly(values, repeats):
+    assert decode_block(encode_block(np.array(values * repeats, np.uint32))).tolist() == values * repeats
+
+
+def test_the_largest_block_decodes_even_if_no_id_repeats():
+    ids = np.random.default_rng(0).permutation(MAX_BLOCK_TOKENS)
+    assert np.array_equal(decode_block(encode_block(ids)), ids)
 
 
 def test_each_order_of_context_is_learned():
@@ -49,13 +53,13 @@ def test_each_order_of_context_is_learned():
 
 
 def test_blocks_decode_alone_and_damage_stays_within_one():
-    ids = np.random.default_rng(0).zipf(1.3, 200 * (LANES + 5)) % 50_000
-    blocks = encode_blocks(ids, 200)
+    ids = np.random.default_rng(0).zipf(1.3, (5, 20_000)) % 50_000
+    blocks = [encode_block(part) for part in ids]
     blocks[3] = blocks[3][:40] + bytes([blocks[3][40] ^ 4]) + blocks[3][41:]
-    for number in (0, 4, LANES + 4):
-        assert decode_blocks([blocks[number]], 200).tolist() == ids.reshape(-1, 200)[number].tolist()
+    for number in (4, 0, 2):
+        assert decode_block(blocks[number]).tolist() == ids[number].tolist()
     with pytest.raises(ValueError, match="damaged"):
-        decode_blocks(blocks, 200)
+        decode_block(blocks[3])
 
 
 def test_odd_rows_are_stored_in_order_across_many_shards(spark, rng, output_dir, as_if_large):
