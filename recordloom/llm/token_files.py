@@ -14,7 +14,6 @@ The index has one row per shard, with the number of ids in all shards before it.
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -54,22 +53,16 @@ def write_token_files(
     """Encode every text, append ``end_id``, write the ids to a new ``folder``, and return its index.
 
     A null text counts as empty and yields the end id alone. Rows that repeat an id are all written, ordered by
-    text, and rows without an id come last. A shard is closed once it has ``shard_tokens``, but never within a
-    document. Other columns are ignored, and an empty table gives an empty index.
+    text, and rows without an id come last. A shard passes ``shard_tokens`` only to keep a long document
+    whole. Other columns are ignored, and an empty table gives an empty index.
     """
     spark = docs.sparkSession
     tokenizer, root = share_tokenizer(spark, tokenizer_path), files_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portions = in_portions(batches, min(PORTION_BYTES, 1 + shard_tokens // _PORTIONS_PER_SHARD))
-        for number in count():
-            shard = _ShardWriter(block_tokens)
-            for portion in portions:
-                shard.add(portion["doc_id"], *_encode(portion["text"], tokenizer, end_id))
-                if shard.token_count >= shard_tokens:
-                    break
-            if not shard.token_count:
-                return
+        encoded = ((portion["doc_id"], *_encode(portion["text"], tokenizer, end_id)) for portion in portions)
+        for number, shard in enumerate(_fill_shards(encoded, block_tokens, shard_tokens)):
             place = {"part": TaskContext.get().partitionId(), "number": number}
             name = store_file(root, shard.finish(), ".tokens")
             yield pa.RecordBatch.from_pylist([{**place, "file": name, "n_tokens": shard.token_count}])
@@ -135,6 +128,17 @@ class _ShardWriter:
         return b"".join([head, struct.pack("<I", zlib.crc32(head)), *self._blocks])
 
 
+def _fill_shards(encoded: Iterator[tuple], block_tokens: int, shard_tokens: int) -> Iterator[_ShardWriter]:
+    shard = _ShardWriter(block_tokens)
+    for doc_ids, ids, sizes in encoded:
+        if shard.token_count and shard.token_count + len(ids) > shard_tokens:
+            yield shard
+            shard = _ShardWriter(block_tokens)
+        shard.add(doc_ids, ids, sizes)
+    if shard.token_count:
+        yield shard
+
+
 def _read_shard(file: pa.NativeFile, start: int) -> Iterator[pa.RecordBatch]:
     """After each block, the documents that it completes."""
     documents, directory = _read_head(file)
