@@ -36,6 +36,13 @@ def test_joins_are_on_keys_and_force_no_broadcast(plan, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan(name))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_tags_are_joined_on_keys_and_only_refused_payloads_go_to_python(plan):
+    merging = plan("merge_tags")
+    assert not re.search("Cartesian|NestedLoop|Broadcast", merging)
+    assert re.findall(r"Python \[(\w+)", merging) == ["_restated"]
+
+
 def test_filters_and_column_choices_reach_the_scan(plan):
     assert "GreaterThanOrEqual(cid,1001), LessThanOrEqual(cid,1010)" in plan("filter_between")
     assert "EqualTo(kind,AddLine)" in plan("add_lines")

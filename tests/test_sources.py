@@ -126,6 +126,14 @@ def test_a_table_with_uneven_keys_is_read_once_in_even_portions(spark):
     assert all(20 <= size <= 30 for _, size in tuples(copy.groupBy(F.spark_partition_id()).count()))
 
 
+def test_a_load_can_be_repeated_and_survives_a_task_that_ran_twice(spark):
+    database, schema = databases.embedded_database(spark, "repeated"), "id bigint, label string"
+    for rows in ([(1, "old"), (2, "kept")], [(1, "new"), (3, "added"), (3, "added")]):
+        databases.upsert_rows(frame(schema, rows), database, "things", "id", "id BIGINT NOT NULL, label CLOB")
+    copy = databases.scan_table(spark, database, "things", "id", schema, 2)
+    assert sorted(tuples(copy)) == [(1, "new"), (2, "kept"), (3, "added")]
+
+
 def test_the_life_of_a_table(spark, tmp_path):
     columns = [ColumnDefinition("n", "int", comment="it's a \\ number"), ColumnDefinition("kind", "string", "'plain'")]
     catalog.create_namespace(spark, "trial")
