@@ -29,6 +29,8 @@ DEFAULT_SETTINGS = {
     # Streams and iterative jobs repeat the same few hundred generated classes, which are then compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Building the ICU case tables takes every JVM several seconds at its first ``lower``, even of ASCII text.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
