@@ -1,8 +1,9 @@
-"""The event log, consumed as a stream in order of delivery.
+"""The event log, consumed as a stream.
 
-Run any of these again with the same ``output_dir`` to resume after a stop or to take in deliveries that were added
-to the log since. Those that depend on the order of delivery fail if an added delivery has a lower id than one that
-they have taken in. ``batches`` is how many batches to cut the log into, and does not change the result.
+Run any of these again with the same ``output_dir`` to resume after a stop or to take in files that were added to
+the log since. The log is read where it lies, a bounded amount at a time. Jobs that depend on the order of delivery
+first sort a table whose files are not in that order, or that is to be cut into a given number of ``batches``. They
+fail if an added delivery has a lower id than one that they have taken in. No batch size changes a result.
 """
 
 from datetime import timedelta
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from recordloom.operators.lifecycles import RESERVATION_LIFECYCLE
 from recordloom.sources.outputs import Output
 from recordloom.streaming import counters, guards, messaging, projection
-from recordloom.streaming.feeds import DEFAULT_BATCHES, replay_table
+from recordloom.streaming.feeds import follow_table, replay_table
+from recordloom.streaming.inbox import Inbox
 from recordloom.streaming.recovery import SagaRecovery
 from recordloom.streaming.reordering import EventReorderer
 from recordloom.streaming.sagas import SagaTracker
@@ -21,35 +23,48 @@ _HOUR = timedelta(hours=1)
 
 
 def stream_running_sum(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each customer's deliveries and net units in the table ``sums``, taking a bounded amount at a time."""
     output = Output(spark, output_dir)
-    deliveries = _deliveries(output, data_dir, batches, "customer_id", "quantity_delta", in_order=False)
+    deliveries = follow_table(output, data_dir, "order_events", files_per_batch)
     return counters.publish_aggregate(counters.running_sums(deliveries), output, "sums", ["customer_id"])
 
 
 def interval_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Count deliveries per hour of event time and type in the table ``counts``, with the late ones apart."""
+    """Count deliveries per hour of event time and type, with the late ones apart.
+
+    An hour's row in ``counts`` is final an hour after its end, and what comes later is added to ``corrections``.
+    """
     output = Output(spark, output_dir)
-    deliveries = _deliveries(output, data_dir, batches, "event_type", "occurred_at", "received_at", in_order=False)
-    counts = counters.interval_counts(deliveries, width=_HOUR, delay=_HOUR)
-    return counters.publish_aggregate(counts, output, "counts", ["interval_start", "event_type"])
+    deliveries = follow_table(output, data_dir, "order_events", files_per_batch)
+    return counters.IntervalCounter(output, width=_HOUR, delay=_HOUR).run(deliveries)
 
 
 def dedupe_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int | None = None,
+    delay_hours: int = 24,
+    scope: str | None = None,
 ) -> DataFrame:
-    """Put each event into the ``inbox`` exactly once, however often and however late it is delivered again."""
+    """Put each event into the ``inbox`` exactly once, however often and however late it is delivered again.
+
+    The stream's state holds the ids of the last ``delay_hours``, and older ones are looked up in a table. If all
+    deliveries of an event are known to agree in an integer column, such as order_id, name it as the ``scope``, and
+    a batch reads only its own ranges of that table.
+    """
     output = Output(spark, output_dir)
+    inbox = Inbox(output, [scope, "event_id"] if scope else ["event_id"], delay=delay_hours * _HOUR)
     columns = ["event_id", "delivery_id", "event_type", "order_id", "customer_id", "occurred_at", "payload"]
-    return messaging.fill_inbox(_deliveries(output, data_dir, batches, *columns), output).select(*columns)
+    return messaging.fill_inbox(_deliveries(output, data_dir, batches, *columns, *inbox.keys), inbox).select(*columns)
 
 
 def relay_outbox(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Publish unsent order and inventory events to the folder ``public``, at least once, and mark them as ``sent``."""
     output = Output(spark, output_dir)
@@ -58,11 +73,14 @@ def relay_outbox(
 
 
 def track_sagas(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
-    """Decide for each submitted order whether it is completed, to compensate, timed out after a day, or pending."""
+    """Decide for each submitted order whether it is completed, to compensate, timed out after a day, or pending.
+
+    ``SagaTracker.follow_ups`` lists the orders that need attention, also while the stream runs.
+    """
     output = Output(spark, output_dir)
-    columns = ["event_id", "event_type", "order_id", "occurred_at", "received_at"]
+    columns = ["event_id", "event_type", "order_id", "occurred_at"]
     return SagaTracker(output).run(_deliveries(output, data_dir, batches, *columns))
 
 
@@ -70,7 +88,7 @@ def recover_sagas(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batches: int = DEFAULT_BATCHES,
+    batches: int | None = None,
     timeout_hours: float = 24,
 ) -> DataFrame:
     """Time sagas out while the stream runs, settle them when their result comes, however late, and log each action.
@@ -78,12 +96,12 @@ def recover_sagas(
     ``SagaRecovery.needing_attention`` lists the sagas that have timed out and still wait for a result.
     """
     output = Output(spark, output_dir)
-    columns = ["event_id", "event_type", "order_id", "occurred_at", "received_at"]
+    columns = ["event_id", "event_type", "order_id", "occurred_at"]
     return SagaRecovery(output, timeout_hours * _HOUR).run(_deliveries(output, data_dir, batches, *columns))
 
 
 def maintain_projection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Keep the customers' ``read_model`` in step with the stream by upserts, and return the stored table."""
     output = Output(spark, output_dir)
@@ -92,18 +110,18 @@ def maintain_projection(
 
 
 def reorder_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Number each order's events by event time, and set aside those that took more than an hour to arrive."""
     output = Output(spark, output_dir)
     reorderer = EventReorderer(output)
-    reorderer.run(_deliveries(output, data_dir, batches, "event_id", "order_id", "occurred_at", "received_at"))
+    reorderer.run(_deliveries(output, data_dir, batches, "event_id", "order_id", "occurred_at"))
     reorderer.flush()
     return reorderer.read().select("event_id", "order_id", "occurred_at", "event_no", "too_late", "overtaken")
 
 
 def guard_transitions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Accept or reject each event for an order's reservation job as it arrives, and keep every job's state.
 
@@ -116,5 +134,5 @@ def guard_transitions(
     )
 
 
-def _deliveries(output: Output, data_dir: str, batches: int, *columns: str, in_order: bool = True) -> DataFrame:
-    return replay_table(output, data_dir, "order_events", "delivery_id", columns, batches, in_order)
+def _deliveries(output: Output, data_dir: str, batches: int | None, *columns: str) -> DataFrame:
+    return replay_table(output, data_dir, "order_events", "delivery_id", [*columns, "received_at"], batches)

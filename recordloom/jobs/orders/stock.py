@@ -9,7 +9,7 @@ from recordloom.operators.orders import SUBMITTED
 from recordloom.plans.joins import lookup
 from recordloom.sources.outputs import Output
 from recordloom.sources.tables import read_table, read_tables
-from recordloom.streaming.feeds import DEFAULT_BATCHES, replay_table
+from recordloom.streaming.feeds import replay_table
 from recordloom.streaming.guards import guard_stock
 
 
@@ -23,7 +23,7 @@ def reserve_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hold_stock(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Hold stock for each AddLine command as it arrives in the stream, for as long as its product's stock lasts.
 

@@ -16,7 +16,7 @@ from recordloom.sources.outputs import Output
 from recordloom.sources.request_log import posted_to, read_requests
 from recordloom.sources.tables import read_table
 from recordloom.streaming.admission import admit_requests
-from recordloom.streaming.feeds import DEFAULT_BATCHES, replay_table
+from recordloom.streaming.feeds import replay_table
 
 MAX_REQUEST_AGE = timedelta(minutes=5)
 STATUS_CODES = {"ok": 200, "not-found": 404}
@@ -69,7 +69,7 @@ def admit_signed_requests(
     data_dir: str,
     output_dir: str | None = None,
     key: bytes = SAMPLE_KEY,
-    batches: int = DEFAULT_BATCHES,
+    batches: int | None = None,
 ) -> DataFrame:
     """Authenticate the log as a stream, and turn away unsigned, forged, stale and replayed requests."""
     output = Output(spark, output_dir)

@@ -68,6 +68,11 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
         return [action.result() for action in running]
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def core_count(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

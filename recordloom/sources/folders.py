@@ -9,6 +9,8 @@ from contextvars import ContextVar
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from recordloom.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SCOPE: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="recordloom-"))
     return spark.sparkContext.getCheckpointDir()
@@ -74,6 +76,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a file, and neither a folder nor absent."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.isFile(path)
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything below a folder."""
     filesystem, path = _locate(spark, location)
@@ -98,9 +106,14 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def draft_of(location: str) -> str:
+    """An unused name beside a location, under which its content can be prepared."""
+    return f"{location}.{uuid.uuid4().hex}.draft"
+
+
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
-    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    draft = draft_of(location)
     filesystem, path = _locate(spark, draft)
     stream = filesystem.create(path, False)
     try:

@@ -1,13 +1,20 @@
-"""Typed records as JSON lines with camelCase member names, written and read back without loss."""
+"""Typed records as JSON lines, written and read back without loss."""
+
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StructField, StructType
 
 from recordloom.functions import strict_json
-from recordloom.functions.times import round_trip_text
+from recordloom.functions.times import ROUND_TRIP_FORMAT
 
-_INSTANT_TEXT = r"\A[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+_SPELLING = {"timestampFormat": ROUND_TRIP_FORMAT, "timeZone": "UTC"}
+_DATE, _TIME = r"[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}", r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+# The ISO 8601 forms of the types that JSON has to spell as strings.
+_TEXT_FORMS = {"date": _DATE, "timestamp_ntz": _DATE + _TIME, "timestamp": _DATE + _TIME + "(Z|[+-][0-9]{2}:[0-9]{2})"}
 
 
 def member_name(column: str) -> str:
@@ -17,49 +24,73 @@ def member_name(column: str) -> str:
 
 
 def write_records(rows: DataFrame, folder: str) -> None:
-    """Write one line per row, with instants as round-trip UTC text."""
-    rows.select(*(_as_member(F.col(field.name), field) for field in rows.schema)).write.json(folder, lineSep="\n")
+    """Write one line per row, with camelCase member names."""
+    rows.toDF(*map(member_name, rows.columns)).write.options(**_SPELLING).json(folder, lineSep="\n")
 
 
 def read_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read lines into the flat ``schema``, keeping each ``line`` and telling whether it ``fits``.
+    """``parse_lines`` for a folder of lines with camelCase member names. Other members are ignored."""
+    lines = spark.read.text(folder, lineSep="\n").withColumnRenamed("value", "line")
+    return parse_lines(lines, schema, member_name, allow_others=True)
+
+
+def as_line(record: Column) -> Column:
+    """A struct as one line of JSON, with instants as round-trip UTC text."""
+    return F.to_json(record, _SPELLING)
 
-    A line fits if it is one JSON object whose members are null, absent, or exactly representable in their
-    declared type. Nothing is inferred or coerced. Spark's own parser is fast but lenient, so its record is trusted
-    only if writing that record gives the very same line. All other lines are checked member by member.
+
+def parse_lines(
+    lines: DataFrame, schema: StructType, naming: Callable[[str], str] = str, allow_others: bool = False
+) -> DataFrame:
+    """Put the columns of ``schema`` before those of ``lines``, read from each ``line``, and tell whether it ``fits``.
+
+    A line fits if it is one JSON object whose members are declared, and are null, absent, or exactly representable
+    in their type; a field that is not nullable needs a value. Nothing is inferred or coerced. Spark's own parser is
+    fast but lenient, so its record is trusted only if writing that record gives the very same line. All other lines
+    are checked member by member.
     """
-    lines = spark.read.text(folder, lineSep="\n").withColumnRenamed("value", "line")
-    declared = StructType([StructField(member_name(field.name), field.dataType) for field in schema])
+    declared = StructType([StructField(naming(field.name), field.dataType) for field in schema])
     guessed = lines.withColumn("_guess", F.from_json("line", declared))
-    guesses = {name: F.col("_guess")[member_name(name)] for name in schema.names}
-    rewritten = F.to_json(F.struct(*(_as_member(guesses[field.name], field) for field in schema)))
     is_exact = F.col("_is_exact")
-    strict = F.when(~is_exact, strict_json.members(strict_json.parse_strict(F.col("line"))))
-    parsed = guessed.withColumn("_is_exact", rewritten == F.col("line")).withColumn("_members", strict)
+    parsed = guessed.withColumn("_is_exact", as_line(F.col("_guess")).eqNullSafe(F.col("line")))
+    parsed = parsed.withColumn("_value", strict_json.parse_strict(F.when(~is_exact, F.try_validate_utf8("line"))))
 
-    values, all_fit = {}, F.col("_members").isNotNull()
-    for field in schema:
-        member = F.try_element_at("_members", F.lit(member_name(field.name)))
-        values[field.name] = F.when(is_exact, guesses[field.name]).otherwise(_typed(member, field.dataType))
-        all_fit &= F.col(field.name).isNotNull() | member.isNull() | F.is_variant_null(member)
-    return parsed.withColumns(values).select(*schema.names, "line", (is_exact | all_fit).alias("fits"))
+    checked, fits = _typed(F.col("_value"), declared, allow_others)
+    records = parsed.withColumn("_record", F.when(is_exact, F.col("_guess")).otherwise(checked))
+    values = {name: F.col("_record")[naming(name)] for name in schema.names}
+    required = [F.col("_record"), *(values[field.name] for field in schema if not field.nullable)]
+    fits = reduce(and_, (value.isNotNull() for value in required), is_exact | fits)
+    return records.select(*(value.alias(name) for name, value in values.items()), *lines.columns, fits.alias("fits"))
 
 
-def _as_member(value: Column, field: StructField) -> Column:
-    return (round_trip_text(value) if field.dataType == TimestampType() else value).alias(member_name(field.name))
+def _typed(value: Column, data_type: DataType, allow_others: bool) -> tuple[Column, Column]:
+    """A JSON value in its declared type, and whether that loses nothing."""
+    if isinstance(data_type, StructType):
+        keys = F.map_keys(strict_json.members(value))
+        fields = [_typed(strict_json.member(value, field.name), field.dataType, allow_others) for field in data_type]
+        record = F.struct(*(field.alias(name) for name, (field, _) in zip(data_type.names, fields)))
+        has_no_others = F.lit(True) if allow_others else F.size(F.array_except(keys, F.lit(data_type.names))) == 0
+        typed, is_whole = F.when(keys.isNotNull(), record), reduce(and_, (fits for _, fits in fields), has_no_others)
+    elif isinstance(data_type, ArrayType):
+        items = strict_json.as_array(value)
+        typed = F.transform(items, lambda item: _typed(item, data_type.elementType, allow_others)[0])
+        is_whole = F.forall(items, lambda item: _typed(item, data_type.elementType, allow_others)[1])
+    else:
+        typed, is_whole = _scalar(value, data_type), F.lit(True)
+    return typed, value.isNull() | F.is_variant_null(value) | (typed.isNotNull() & is_whole)
 
 
-def _typed(member: Column, data_type: DataType) -> Column:
-    text = strict_json.as_string(member)
-    if isinstance(data_type, StringType):
+def _scalar(value: Column, data_type: DataType) -> Column:
+    text, name = strict_json.as_string(value), data_type.typeName()
+    if name == "string":
         return text
-    if isinstance(data_type, TimestampType):
-        return F.when(text.rlike(_INSTANT_TEXT), text.try_cast(data_type))
+    if name in _TEXT_FORMS:
+        return F.when(text.rlike(rf"\A{_TEXT_FORMS[name]}\z"), text.try_cast(data_type))
     if isinstance(data_type, IntegralType):
-        return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast(data_type))
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
     if isinstance(data_type, NumericType):
-        number = member.try_cast(data_type)
-        return F.when(number.cast("double") == strict_json.as_number(member), number)
-    if data_type.typeName() == "boolean":
-        return strict_json.as_boolean(member)
+        number = value.try_cast(data_type)
+        return F.when(number.cast("double") == strict_json.as_number(value), number)
+    if name == "boolean":
+        return strict_json.as_boolean(value)
     raise ValueError(f"JSON records cannot hold a {data_type.simpleString()}")

@@ -48,9 +48,12 @@ class Draft:
         """The folder for ``name``, for writers of other formats than Parquet."""
         return self._output.path(name, self.commit)
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table and return it as read back, so that later steps do not compute it again."""
-        rows.write.parquet(self.path(name))
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write a table and return it as read back, so that later steps do not compute it again.
+
+        Each value of ``partition_by`` gets a folder of its own, and filters on those columns skip the others.
+        """
+        rows.write.partitionBy(*partition_by).parquet(self.path(name))
         self.commit.schemas[name] = rows.schema.jsonValue()
         return self._output.read_commits(name, [self.commit])
 
@@ -143,4 +146,6 @@ class Output:
         if not commits:
             raise LookupError(f"{self.folder} has no committed table named {name}")
         schema = StructType.fromJson(commits[-1].schemas[name])
-        return self.spark.read.schema(schema).parquet(*(self.path(name, commit) for commit in commits))
+        # Spark takes partitioned folders below several roots for a mistake unless it is told otherwise.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(self.path(name, commit) for commit in commits))

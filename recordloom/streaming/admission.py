@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from recordloom.operators.requests import ACCEPTED, NONCE, authenticate, replay_verdict, with_highest_sequence
 from recordloom.plans.joins import attach, lookup
 from recordloom.sources.outputs import Draft, Output
-from recordloom.streaming.consumer import consume_with_firsts, unseen_entries
+from recordloom.streaming.consumer import unseen_entries
+from recordloom.streaming.inbox import Inbox
 from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far
 
 
 def admit_requests(requests: DataFrame, output: Output, key: bytes, max_age: timedelta) -> DataFrame:
     """Sort requests into the tables ``accepted`` and ``quarantine``, and return them all with their verdicts.
 
-    Tags are checked before anything is remembered. Spark's state holds the first use of each nonce, and the table
+    Tags are checked before anything is remembered. An ``Inbox`` knows the first use of each nonce, and the table
     ``senders`` each sender's highest sequence number, so a batch reads no earlier request.
     """
     checked_stream, is_authentic = authenticate(requests, key, max_age), F.col("verdict").isNull()
@@ -36,6 +37,6 @@ def admit_requests(requests: DataFrame, output: Output, key: bytes, max_age: tim
         numbers = known.unionByName(envelopes.select(*known.columns))
         draft.write_all(senders.upsert(numbers.groupBy("sender").agg(F.max("seq_no").alias("seq_no"))))
 
-    consume_with_firsts(checked_stream, checked_stream.where(is_authentic), NONCE, "request_id", output, admit)
+    Inbox(output, NONCE, "request_id").consume(checked_stream, admit, claiming=is_authentic)
     admitted, refused = (rows_so_far(output, table, checked_stream.schema) for table in ("accepted", "quarantine"))
     return admitted.unionByName(refused)

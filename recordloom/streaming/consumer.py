@@ -1,23 +1,26 @@
 """Running a stream so that every batch takes effect exactly once."""
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from recordloom.plans.lineage import materialize
-from recordloom.session import shuffle_width, temporary_settings
+from recordloom.session import is_local, shuffle_width, temporary_settings
 from recordloom.sources.folders import scratch_scope
-from recordloom.sources.outputs import Draft, Output
+from recordloom.sources.outputs import Commit, Draft, Output
 from recordloom.streaming.feeds import Spool
 
 ApplyBatch = Callable[[DataFrame, Draft], object]
+AfterCommit = Callable[[Commit], object]
 
 # The number of parts of a stream's state. Its checkpoint keeps the value of the first start, so plan for growth.
 STATE_PARTITIONS_SETTING = "spark.recordloom.statePartitions"
 
-# Rows may be repeated or late without limit, so state never expires and must not live on the heap.
+# A session's own values for these take precedence.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,36 +29,33 @@ _STATE_SETTINGS = {
     # Counting the rows of the state would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# An open store holds native memory and four threads until a sweep, a minute later, finds that its stream has ended.
+# A session on one machine would pile up all streams' stores in one process, so it closes each after every batch.
+_CLOSING_STORES = "spark.sql.streaming.stateStore.unloadOnCommit"
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+_BATCH_LABEL = "batch-"
 # A stream copies the session's settings when it starts, so streams of one session start one at a time.
 _STARTING = threading.Lock()
 
 
-def consume(stream: DataFrame, output: Output, apply_batch: ApplyBatch) -> None:
+def consume(stream: DataFrame, output: Output, apply_batch: ApplyBatch, after: AfterCommit | None = None) -> None:
     """Work off all that the stream holds, one commit per batch, then return. Call it again to carry on.
 
     ``apply_batch`` gets a batch and the draft to write to. It must evaluate the batch exactly once, best by writing
     it. Spark repeats a batch if the job stopped before its checkpoint moved on; if that batch's commit exists
-    already, it is only run through to rebuild Spark's state.
+    already, it is only run through to rebuild Spark's state. ``after`` is called for each commit at least once.
     """
-    spark, spool = output.spark, Spool(output)
+    spool = Spool(output)
 
-    def commit_once(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if output.find(label):
-            batch.write.format("noop").mode("append").save()
-        else:
-            with scratch_scope(spark), output.commit(label) as draft:
-                apply_batch(batch, draft)
+    def move_on(commit: Commit) -> None:
+        if after:
+            after(commit)
         # Spark does not look for files while a batch runs, so it will find the next batch whole.
-        spool.release_next(consumed=batch_id + 1)
+        spool.release_next(consumed=batch_number(commit) + 1)
 
-    spool.release_next(consumed=sum(commit.label.startswith("batch-") for commit in output.commits))
-    settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-    settings["spark.sql.shuffle.partitions"] = spark.conf.get(STATE_PARTITIONS_SETTING, str(shuffle_width(spark)))
+    spool.release_next(consumed=sum(commit.label.startswith(_BATCH_LABEL) for commit in output.commits))
     trigger = {"processingTime": "0 seconds"} if spool.is_used else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit_once).trigger(**trigger)
-    with _STARTING, temporary_settings(spark, settings):
-        query = writer.option("checkpointLocation", f"{output.folder}/checkpoint").start()
+    query = _start(stream, output, apply_batch, move_on, trigger, {_BATCHES_WITHOUT_DATA: "false"})
     try:
         if spool.is_used:
             query.processAllAvailable()
@@ -65,41 +65,21 @@ def consume(stream: DataFrame, output: Output, apply_batch: ApplyBatch) -> None:
         query.stop()
 
 
-def consume_with_firsts(
-    rows: DataFrame, claims: DataFrame, keys: Sequence[str], arrival: str, output: Output, apply_batch: ApplyBatch
-) -> None:
-    """``consume`` rows that come by rising ``arrival``, telling of each if it ``is_first`` of the claims to its key.
-
-    ``dropDuplicates`` would keep an arbitrary one of the claims that share a batch. Here Spark's state holds just the
-    lowest arrival of each key, and a flood of claims is reduced before the shuffle. That id joins the batch as a
-    ticket, which finds its row only in the batch that brought the key first, however late the other claims come.
-    """
-    tickets = claims.groupBy(*keys).agg(F.min(arrival).alias(arrival)).select(arrival, F.lit(True).alias("_is_ticket"))
-
-    def redeem(batch: DataFrame, draft: Draft) -> None:
-        paired = batch.withColumn("is_first", F.bool_or("_is_ticket").over(Window.partitionBy(arrival)))
-        apply_batch(paired.where(~F.col("_is_ticket")).drop("_is_ticket"), draft)
-
-    consume(rows.withColumn("_is_ticket", F.lit(False)).unionByName(tickets, allowMissingColumns=True), output, redeem)
-
-
-def consume_deliveries(
-    deliveries: DataFrame, output: Output, apply_batch: ApplyBatch, relevant: Column | None = None
-) -> None:
-    """``consume`` the ``relevant`` deliveries, telling of each if it ``is_first`` of those of its event."""
-    rows = deliveries if relevant is None else deliveries.where(relevant)
-    consume_with_firsts(rows, deliveries, ["event_id"], "delivery_id", output, apply_batch)
-
-
-def consume_events(
-    deliveries: DataFrame, output: Output, apply_batch: ApplyBatch, relevant: Column | None = None
-) -> None:
-    """``consume`` each event once, as it was first delivered, if that delivery is ``relevant``."""
+@contextmanager
+def consuming(stream: DataFrame, output: Output, apply_batch: ApplyBatch) -> Iterator[None]:
+    """``consume`` a stream while a block feeds it, and then until it is worked off and its due timers have fired."""
+    trigger = {"processingTime": "100 milliseconds"}
+    query = _start(stream, output, apply_batch, lambda commit: None, trigger, {_BATCHES_WITHOUT_DATA: "true"})
+    try:
+        yield
+        query.processAllAvailable()
+    finally:
+        query.stop()
 
-    def apply_to_firsts(batch: DataFrame, draft: Draft) -> None:
-        apply_batch(batch.where("is_first").drop("is_first"), draft)
 
-    consume_deliveries(deliveries, output, apply_to_firsts, relevant)
+def batch_number(commit: Commit) -> int:
+    """The number, from 0, of the batch that a stream's commit belongs to."""
+    return int(commit.label.removeprefix(_BATCH_LABEL))
 
 
 def unseen_entries(batch: DataFrame, entry_id: str, output: Output, draft: Draft) -> DataFrame:
@@ -116,3 +96,31 @@ def unseen_entries(batch: DataFrame, entry_id: str, output: Output, draft: Draft
         return entries
     draft.write("out_of_order", entries.where(is_behind))
     return entries.where(~is_behind)
+
+
+def _start(
+    stream: DataFrame,
+    output: Output,
+    apply_batch: ApplyBatch,
+    after: AfterCommit,
+    trigger: Mapping[str, object],
+    fixed_settings: Mapping[str, str],
+) -> StreamingQuery:
+    spark = output.spark
+
+    def commit_once(batch: DataFrame, batch_id: int) -> None:
+        label = f"{_BATCH_LABEL}{batch_id}"
+        if output.find(label):
+            batch.write.format("noop").mode("append").save()
+        else:
+            with scratch_scope(spark), output.commit(label) as draft:
+                apply_batch(batch, draft)
+        after(output.find(label))
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit_once).trigger(**trigger)
+    with _STARTING:
+        defaults = _STATE_SETTINGS | {_CLOSING_STORES: str(is_local(spark)).lower()}
+        settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+        settings["spark.sql.shuffle.partitions"] = spark.conf.get(STATE_PARTITIONS_SETTING, str(shuffle_width(spark)))
+        with temporary_settings(spark, settings | fixed_settings):
+            return writer.option("checkpointLocation", f"{output.folder}/checkpoint").start()

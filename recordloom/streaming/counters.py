@@ -1,16 +1,21 @@
 """Running sums and interval counts that drop no row, however late it is."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.functions.times import interval_start, shifted
+from recordloom.functions.times import interval_start, micros, shifted
 from recordloom.operators.relational import sum_or_zero
-from recordloom.sources.outputs import Output
+from recordloom.plans.lineage import materialize
+from recordloom.sources.outputs import Draft, Output
 from recordloom.streaming.consumer import consume
-from recordloom.streaming.upserts import KeyedTable, no_rows
+from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far
+
+_GROUP, _COUNTS = ["interval_start", "event_type"], ["on_time_count", "late_count"]
+_COUNT_SCHEMA = "interval_start timestamp, event_type string, on_time_count bigint, late_count bigint"
 
 
 def running_sums(deliveries: DataFrame) -> DataFrame:
@@ -19,20 +24,61 @@ def running_sums(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("customer_id").agg(*sums)
 
 
-def interval_counts(deliveries: DataFrame, width: timedelta, delay: timedelta) -> DataFrame:
-    """Deliveries per interval of event time and type, of a stream or of a table.
-
-    A delivery is late if it is received ``delay`` or more after its interval's end. That depends on the row alone,
-    where a watermark would depend on batch cuts and would drop the row.
-    """
-    start = interval_start(F.col("occurred_at"), width)
-    is_late = F.col("received_at") >= shifted(start, width + delay)
-    counts = F.count_if(~is_late).alias("on_time_count"), F.count_if(is_late).alias("late_count")
-    return deliveries.groupBy(start.alias("interval_start"), "event_type").agg(*counts)
-
-
 def publish_aggregate(aggregate: DataFrame, output: Output, name: str, keys: Sequence[str]) -> DataFrame:
     """Run a streaming aggregate, upsert the groups that each batch changes into a table, and return that table."""
     table = KeyedTable(output, name, keys, no_rows(output.spark, aggregate.schema))
     consume(aggregate, output, lambda batch, draft: draft.write_all(table.upsert(batch)))
     return table.read()
+
+
+@dataclass(frozen=True)
+class IntervalCounter:
+    """Counts deliveries per interval of event time and type, in the tables ``counts`` and ``corrections``.
+
+    An interval is a tumbling window in Spark's state. It closes and leaves the state once event time has moved
+    ``delay`` past its end, and its row in ``counts`` is then final. Rows for a closed window are appended to
+    ``corrections`` as increments. So are rows stamped more than ``delay`` after their arrival, which must not
+    move the watermark, or one fast clock would close all windows.
+
+    A delivery is late if it is received ``delay`` or more after its interval's end. That depends on the row alone,
+    so the sums of the two tables do not depend on batch cuts.
+    """
+
+    output: Output
+    width: timedelta
+    delay: timedelta
+
+    def run(self, deliveries: DataFrame) -> DataFrame:
+        """Work off the stream, in any order of rows, and return all counts."""
+        start = interval_start(F.col("occurred_at"), self.width)
+        is_late = F.col("received_at") >= shifted(start, self.width + self.delay)
+        is_plausible = F.col("occurred_at") <= shifted(F.col("received_at"), self.delay)
+        ones = dict(zip(_COUNTS, [(~is_late).cast("bigint"), is_late.cast("bigint")]))
+        rows = deliveries.withColumns({"interval_start": start, "is_plausible": is_plausible, **ones})
+
+        windows = (
+            rows.where("is_plausible")
+            .withWatermark("occurred_at", f"{micros(self.delay)} microseconds")
+            .groupBy(F.window("occurred_at", f"{micros(self.width)} microseconds"), "event_type")
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+            .select("window.start", "event_type", F.lit(True), *_COUNTS, F.lit(True))
+        )
+        arrivals = rows.select(*_GROUP, "is_plausible", *_COUNTS, F.lit(False).alias("is_window"))
+        consume(arrivals.union(windows), self.output, self._apply)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The counts as of the last committed batch, corrections included."""
+        parts = self._table().read().unionByName(rows_so_far(self.output, "corrections", _COUNT_SCHEMA))
+        return parts.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+    def _apply(self, batch: DataFrame, draft: Draft) -> None:
+        """A window takes all that a batch offers it or nothing, and it has closed if it reports no new totals."""
+        totals = (F.coalesce(F.max(F.when(F.col("is_window"), F.col(name))), F.sum(name)) for name in _COUNTS)
+        groups = batch.groupBy(*_GROUP, "is_plausible").agg(F.bool_or("is_window"), *totals).drop("is_plausible")
+        groups = materialize(groups.toDF(*_GROUP, "is_open", *_COUNTS), self.output.spark)
+        corrections = groups.where("NOT is_open").drop("is_open")
+        draft.write_all({"corrections": corrections, **self._table().upsert(groups.where("is_open"))})
+
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.output, "counts", _GROUP, no_rows(self.output.spark, _COUNT_SCHEMA))

@@ -1,75 +1,99 @@
-"""Replaying a stored log as a stream, in the order in which its rows arrived."""
+"""Reading a log of files as a stream, a bounded amount at a time."""
 
+import json
 import uuid
 from collections import deque
 from collections.abc import Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordloom.plans.lineage import materialize
 from recordloom.session import core_count
 from recordloom.sources import folders
 from recordloom.sources.outputs import Output
+from recordloom.sources.schemas import TABLE_SCHEMAS
 from recordloom.sources.tables import TARGET_FILE_BYTES, read_table, table_path
 
-DEFAULT_BATCHES = 3
+# How many bytes of files a batch takes, or one file if that is larger. By default, four well-sized files per core.
+MAX_BATCH_BYTES_SETTING = "spark.recordloom.maxBatchBytes"
+
 _SMALLEST_FILE_BYTES = 1024 * 1024
-_FILES_PER_CORE_AND_BATCH = 4
-_BATCHES_PER_TASK = 16
+# Spark would skip a file that is a week older than the newest.
 _ANY_AGE = "36500d"
 
 
-def replay_table(
-    output: Output,
-    data_dir: str,
-    table: str,
-    arrival: str,
-    columns: Sequence[str],
-    batches: int = DEFAULT_BATCHES,
-    in_order: bool = True,
+class _LogFile(NamedTuple):
+    modified: int
+    path: str
+    size: int
+    arrivals: Sequence[int] = ()
+
+
+def follow_files(
+    spark: SparkSession,
+    location: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    file_format: str = "parquet",
+    **options: str,
 ) -> DataFrame:
-    """Stream ``columns`` of a table by rising ``arrival``, in ``batches`` batches, or more if they would be too big.
+    """Stream a file, or all files that are or appear below a folder, oldest first and where they lie.
 
-    The rows are copied to the output's ``Spool``. A later run adds those whose ``arrival`` the spool lacks, so it
-    does not matter how the table's files have changed in between. If one of them should have come before rows that
-    are spooled already, the run fails, unless the consumer does not need them ``in_order``.
+    A batch takes ``files_per_batch`` files, or else what ``MAX_BATCH_BYTES_SETTING`` allows, and the others wait.
+    The limit may change between runs. Files must appear whole and never change.
     """
-    if batches < 1:
-        raise ValueError(f"a stream has one batch or more, not {batches}")
-    spark, spool = output.spark, Spool(output)
-    rows = read_table(spark, data_dir, table).select(*dict.fromkeys([arrival, *columns]))
-    size, cores = folders.size_in_bytes(spark, table_path(data_dir, table)), core_count(spark)
+    if files_per_batch is not None and files_per_batch < 1:
+        raise ValueError(f"a batch has one file or more, not {files_per_batch}")
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _batch_bytes(spark)}
+    if folders.is_file(spark, location):
+        # Spark follows a single file only if a pattern names it.
+        location = f"{location[:-1]}[{location[-1]}]"
+    reader = spark.readStream.format(file_format).schema(schema)
+    return reader.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True, **limit, **options).load(location)
 
-    if spool.is_used:
-        spooled = spark.read.schema(rows.schema).parquet(spool.folder, recursiveFileLookup=True).select(arrival)
-        spooled_count, highest = spooled.agg(F.count("*"), F.max(arrival)).first()
-        rows = materialize(rows.join(spooled, arrival, "anti"))
-        new_count, late_count = rows.agg(F.count("*"), F.count_if(F.col(arrival) < highest)).first()
-        if late_count and in_order:
-            raise ValueError(
-                f"{late_count} new rows of {table} are out of order: their {arrival} is below {highest}, "
-                "which the stream has taken in already. Run it in a new folder to include them."
-            )
-        size = size * new_count // max(spooled_count + new_count, 1)
 
-    batches = max(batches, size // (TARGET_FILE_BYTES * _FILES_PER_CORE_AND_BATCH * cores))
-    if in_order:
-        files = max(size // batches // TARGET_FILE_BYTES, min(cores, 1 + size // batches // _SMALLEST_FILE_BYTES))
-        rows, batch = rows.repartitionByRange(batches * files, arrival), F.floor(F.spark_partition_id() / files)
-    else:
-        spread = F.pmod(F.xxhash64(arrival), F.lit(min(batches, _BATCHES_PER_TASK)))
-        batch = (F.spark_partition_id() + spread) % batches
-    spool.add(rows.withColumn("_batch", F.format_string("%08d", batch)))
-    reader = spark.readStream.schema(rows.schema).option("maxFileAge", _ANY_AGE)
-    return reader.parquet(spool.released_folder, recursiveFileLookup=True)
+def follow_table(output: Output, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """``follow_files`` for an input table, in no order of rows.
+
+    The table may gain files between runs. A run fails if one has been rewritten, since rows would be lost or repeated.
+    """
+    location = table_path(data_dir, table)
+    stream = follow_files(output.spark, location, TABLE_SCHEMAS[table], files_per_batch)
+    _remember(output, _gained_files(output, location))
+    return stream
+
+
+def replay_table(
+    output: Output, data_dir: str, table: str, arrival: str, columns: Sequence[str], batches: int | None = None
+) -> DataFrame:
+    """Stream ``columns`` of a table in batches of rising ``arrival``.
+
+    A log whose files were written one after the other, each with later arrivals, is followed where it lies, and
+    must go on that way. Any other table is sorted into a ``Spool`` first, and so is one that is to be cut into a
+    given number of ``batches``. The first run in an output folder settles which it is.
+    """
+    if batches is not None and batches < 1:
+        raise ValueError(f"a stream has one batch or more, not {batches}")
+    spark, location, known = output.spark, table_path(data_dir, table), _known_files(output)
+    rows, columns = read_table(spark, data_dir, table), list(dict.fromkeys([arrival, *columns]))
+    if known or (batches is None and not Spool(output).is_used):
+        gained = _with_arrivals(_gained_files(output, location), rows, arrival)
+        if _are_in_order([*known, *gained]):
+            _remember(output, gained)
+            return follow_files(spark, location, rows.schema).select(*columns)
+        if known:
+            raise ValueError(f"the new files of {table} are out of order. Run it in a new folder to include them.")
+    return _sorted_copy(output, rows.select(*columns), table, folders.size_in_bytes(spark, location), batches or 1)
 
 
 class Spool:
-    """Batches that wait in an output folder, and are moved one by one to where the stream finds them.
+    """The sorted batches of a table that has no order of its own, shown to the stream one at a time.
 
-    Spark's file source orders files by modification time, which object stores do not let a job set. A stream that
-    sees only one new batch at a time needs no order of files.
+    Spark's file source orders files by modification time, which object stores do not let a job set.
     """
 
     def __init__(self, output: Output):
@@ -105,3 +129,73 @@ class Spool:
 
     def _names(self, subfolder: str) -> list[str]:
         return folders.list_names(self._spark, f"{self.folder}/{subfolder}")
+
+
+def _sorted_copy(output: Output, rows: DataFrame, table: str, size: int, batches: int) -> DataFrame:
+    """Spool the rows whose arrival, their first column, is new, so it does not matter how the files have changed."""
+    spark, spool, arrival = output.spark, Spool(output), rows.columns[0]
+    if spool.is_used:
+        spooled = spark.read.schema(rows.schema).parquet(spool.folder, recursiveFileLookup=True).select(arrival)
+        spooled_count, highest = spooled.agg(F.count("*"), F.max(arrival)).first()
+        rows = materialize(rows.join(spooled, arrival, "anti"))
+        new_count, late_count = rows.agg(F.count("*"), F.count_if(F.col(arrival) < highest)).first()
+        if late_count:
+            raise ValueError(
+                f"{late_count} new rows of {table} are out of order: their {arrival} is below {highest}, "
+                "which the stream has taken in already. Run it in a new folder to include them."
+            )
+        size = size * new_count // max(spooled_count + new_count, 1)
+
+    batches = max(batches, size // _batch_bytes(spark))
+    share = size // batches
+    files = max(share // TARGET_FILE_BYTES, min(core_count(spark), 1 + share // _SMALLEST_FILE_BYTES))
+    batch = F.format_string("%08d", F.floor(F.spark_partition_id() / files))
+    spool.add(rows.repartitionByRange(batches * files, arrival).withColumn("_batch", batch))
+    reader = spark.readStream.schema(rows.schema).option("maxFileAge", _ANY_AGE)
+    return reader.parquet(spool.released_folder, recursiveFileLookup=True)
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BATCH_BYTES_SETTING, str(4 * core_count(spark) * TARGET_FILE_BYTES)))
+
+
+def _known_files(output: Output) -> list[_LogFile]:
+    """The files that earlier runs have found. Like Spark's own list of them, this has one entry per file."""
+    folder = f"{output.folder}/followed"
+    lists = (folders.read_text(output.spark, f"{folder}/{name}") for name in _list_names(output))
+    return [_LogFile(*entry) for text in lists for entry in json.loads(text)]
+
+
+def _list_names(output: Output) -> list[str]:
+    return [name for name in folders.list_names(output.spark, f"{output.folder}/followed") if name.endswith(".list")]
+
+
+def _remember(output: Output, files: Sequence[_LogFile]) -> None:
+    if files:
+        location = f"{output.folder}/followed/{len(_list_names(output)):08d}.list"
+        folders.create_text(output.spark, location, json.dumps(files))
+
+
+def _gained_files(output: Output, location: str) -> list[_LogFile]:
+    listing = output.spark.read.format("binaryFile").load(location, recursiveFileLookup=True)
+    details = F.unix_micros("_metadata.file_modification_time"), "_metadata.file_path", "_metadata.file_size"
+    listed, known = set(map(tuple, listing.select(*details).collect())), {file[:3] for file in _known_files(output)}
+    if changed := known - listed:
+        raise ValueError(
+            f"{min(changed)[1]} has been rewritten or removed since the stream found it, but a log that is read "
+            "where it lies may only gain files. Run the stream in a new folder."
+        )
+    return [_LogFile(*entry) for entry in sorted(listed - known)]
+
+
+def _with_arrivals(files: Sequence[_LogFile], rows: DataFrame, arrival: str) -> list[_LogFile]:
+    """Add the lowest and highest arrival of each file that has rows, reading only that column of only these files."""
+    path = F.col("_metadata.file_path")
+    spans = rows.where(path.isin([file.path for file in files])).groupBy(path).agg(F.min(arrival), F.max(arrival))
+    by_path = {span[0]: span[1:] for span in spans.collect()}
+    return [file._replace(arrivals=by_path.get(file.path, ())) for file in files]
+
+
+def _are_in_order(files: Sequence[_LogFile]) -> bool:
+    pairs = pairwise(sorted(file for file in files if file.arrivals))
+    return all(one.modified < other.modified and one.arrivals[1] < other.arrivals[0] for one, other in pairs)

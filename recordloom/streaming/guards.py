@@ -11,7 +11,8 @@ from recordloom.operators.lifecycles import Lifecycle, check_transitions
 from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
 from recordloom.sources.outputs import Draft, Output
-from recordloom.streaming.consumer import consume, consume_events, unseen_entries
+from recordloom.streaming.consumer import consume, unseen_entries
+from recordloom.streaming.inbox import Inbox
 from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far
 
 _DECISION = "accepted boolean, state_before string, state_after string, is_terminal boolean"
@@ -43,5 +44,5 @@ def guard_transitions(deliveries: DataFrame, output: Output, key: str, lifecycle
         moves = draft.write("decisions", checked.drop("state")).where("accepted")
         draft.write_all(states.upsert(moves.groupBy(key).agg(F.max_by("state_after", "delivery_id").alias("state"))))
 
-    consume_events(deliveries, output, decide, relevant=lifecycle.concerns(F.col("event_type")))
+    Inbox(output).consume_firsts(deliveries, decide, relevant=lifecycle.concerns(F.col("event_type")))
     return rows_so_far(output, "decisions", f"{deliveries.schema.toDDL()}, {_DECISION}")

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from recordloom.operators.events import is_due, public_events
 from recordloom.sources import folders
 from recordloom.sources.outputs import Draft, Output
-from recordloom.streaming.consumer import consume_events
+from recordloom.streaming.inbox import Inbox
 from recordloom.streaming.upserts import rows_so_far
 
 
-def fill_inbox(deliveries: DataFrame, output: Output) -> DataFrame:
+def fill_inbox(deliveries: DataFrame, inbox: Inbox) -> DataFrame:
     """Add each event to the table ``inbox`` exactly once, as it was first delivered, and return that table."""
-    consume_events(deliveries, output, lambda events, draft: draft.write("inbox", events))
-    return rows_so_far(output, "inbox", deliveries.schema)
+    inbox.consume_firsts(deliveries, lambda events, draft: draft.write("inbox", events))
+    return rows_so_far(inbox.output, "inbox", deliveries.schema)
 
 
 def relay_outbox(deliveries: DataFrame, output: Output, public_folder: str) -> DataFrame:
@@ -28,5 +28,5 @@ def relay_outbox(deliveries: DataFrame, output: Output, public_folder: str) -> D
         sent.drop("sent_at").write.mode("append").json(public_folder)
 
     folders.make_folder(output.spark, public_folder)
-    consume_events(deliveries, output, publish, relevant=is_due())
+    Inbox(output).consume_firsts(deliveries, publish, relevant=is_due())
     return output.spark.read.schema(public_events(deliveries).schema).json(public_folder, mode="FAILFAST").distinct()

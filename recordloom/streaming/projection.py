@@ -9,7 +9,7 @@ from recordloom.functions.money import total_or_zero
 from recordloom.operators.events import ORDER_SUBMITTED, PAYMENT_AUTHORIZED, first_deliveries
 from recordloom.operators.relational import sum_or_zero
 from recordloom.sources.outputs import Draft, Output
-from recordloom.streaming.consumer import consume_events
+from recordloom.streaming.inbox import Inbox
 from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far, touched_by
 
 MISSING_CURRENCY = "<missing>"
@@ -40,7 +40,7 @@ class CustomerProjection:
         def project(batch: DataFrame, draft: Draft) -> None:
             draft.write_all(self._upsert(draft.write(_FACTS, _facts(batch))))
 
-        consume_events(deliveries, self.output, project, relevant=_is_projected())
+        Inbox(self.output).consume_firsts(deliveries, project, relevant=_is_projected())
         return self.read()
 
     def read(self) -> DataFrame:

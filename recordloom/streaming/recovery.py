@@ -13,7 +13,7 @@ from recordloom.plans.lineage import materialize
 from recordloom.plans.scans import preceding_max
 from recordloom.plans.slices import SortKey
 from recordloom.sources.outputs import Draft, Output
-from recordloom.streaming.consumer import consume_deliveries
+from recordloom.streaming.inbox import Inbox
 from recordloom.streaming.sagas import COMPENSATE, DEFAULT_TIMEOUT, SAGA_EVENTS
 from recordloom.streaming.upserts import no_rows, rows_so_far, touched_by
 
@@ -39,7 +39,7 @@ class SagaRecovery:
 
     def run(self, deliveries: DataFrame) -> DataFrame:
         """Work off the stream and return the whole log."""
-        consume_deliveries(deliveries, self.output, self._apply)
+        Inbox(self.output).consume(deliveries, self._apply)
         return rows_so_far(self.output, "actions", _ACTION)
 
     def needing_attention(self) -> DataFrame:

@@ -12,7 +12,7 @@ from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
 from recordloom.plans.scans import number_rows, preceding_max
 from recordloom.sources.outputs import Draft, Output
-from recordloom.streaming.consumer import consume_events
+from recordloom.streaming.inbox import Inbox
 from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far
 
 DEFAULT_DELAY = timedelta(hours=1)
@@ -36,7 +36,7 @@ class EventReorderer:
 
     def run(self, deliveries: DataFrame) -> None:
         """Work off the stream. Its last events stay held."""
-        consume_events(deliveries, self.output, self._apply)
+        Inbox(self.output).consume_firsts(deliveries, self._apply)
 
     def flush(self) -> None:
         """Release all held events, because the stream has ended."""

@@ -2,22 +2,30 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.functions.rules import first_that_applies
+from recordloom.functions.rules import first_that_applies, is_not_true
 from recordloom.functions.times import shifted
 from recordloom.operators.events import INVENTORY_FAILED, INVENTORY_RESERVED, ORDER_SUBMITTED
 from recordloom.plans.joins import lookup
-from recordloom.sources.outputs import Draft, Output
-from recordloom.streaming.consumer import consume_deliveries
-from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far, touched_by
+from recordloom.plans.lineage import materialize
+from recordloom.sources import folders
+from recordloom.sources.outputs import Commit, Draft, Output
+from recordloom.streaming import saga_timers
+from recordloom.streaming.consumer import consuming
+from recordloom.streaming.feeds import follow_files
+from recordloom.streaming.inbox import Inbox
+from recordloom.streaming.upserts import KeyedTable, no_rows, touched_by
 
 COMPLETED, COMPENSATE, TIMED_OUT, PENDING = "completed", "compensate", "timed_out", "pending"
 DEFAULT_TIMEOUT = timedelta(hours=24)
 SAGA_EVENTS = (ORDER_SUBMITTED, INVENTORY_RESERVED, INVENTORY_FAILED)
 
+_SAGA = "order_id bigint, started_at timestamp, saga_state string, decided_at timestamp"
+
 
 def correlate(events: DataFrame, timeout: timedelta) -> DataFrame:
     """Per submitted order: when it started, and the first result between then and its deadline."""
@@ -50,41 +58,88 @@ def decide(sagas: DataFrame, now: Column, timeout: timedelta) -> DataFrame:
 
 @dataclass(frozen=True)
 class SagaTracker:
-    """Keeps the saga table in an output folder.
+    """Keeps the tables ``sagas`` and ``follow_ups`` below an output folder, by two streams that run side by side.
 
-    A late event may move a saga's start and so change its result, so each batch correlates the orders that it
-    touches afresh from their stored events. Time-outs cost no write: they follow, on reading, from the clock, which
-    is the latest arrival time so far.
+    The first drops redeliveries, stores the saga events, and hands on one summary per order and batch, followed by
+    its clock, the latest arrival time so far. The second holds the open sagas in keyed state, with a timer at each
+    deadline. A saga leaves the state as soon as it is decided. Should a late event come for it, or its summary not
+    suffice, it is judged afresh from its stored events, and its follow-up is changed or withdrawn.
     """
 
     output: Output
     timeout: timedelta = DEFAULT_TIMEOUT
 
     def run(self, deliveries: DataFrame) -> DataFrame:
-        """Work off the stream, publish the orders that need attention as ``follow_ups``, and return all sagas."""
-        consume_deliveries(deliveries, self.output, self._apply)
-        if self.output.commits and "follow_ups" not in self.output.commits[-1].schemas:
-            self.output.publish({"follow_ups": self.read().where(F.col("saga_state").isin(COMPENSATE, TIMED_OUT))})
+        """Work off the stream and return all sagas."""
+        spark, decisions = self.output.spark, self.decisions()
+        handed_on = follow_files(spark, folders.make_folder(spark, self._handover()), saga_timers.SUMMARY_SCHEMA)
+        with consuming(saga_timers.follow(handed_on, self.timeout), decisions, partial(self._record, decisions)):
+            Inbox(self.output).consume(deliveries, self._store, after=self._hand_on)
         return self.read()
 
     def read(self) -> DataFrame:
-        """All sagas as of the last committed batch."""
-        return decide(self._table().read(), F.timestamp_micros(F.lit(self._clock()).cast("bigint")), self.timeout)
-
-    def _apply(self, batch: DataFrame, draft: Draft) -> None:
-        clock, latest_arrival = Observation(), F.greatest(F.max(F.unix_micros("received_at")), F.lit(self._clock()))
-        timed = batch.observe(clock, latest_arrival.alias("clock"))
-        counted = timed.where(F.col("is_first") & F.col("event_type").isin(*SAGA_EVENTS))
+        """All sagas as of the last committed batch. Timers go by milliseconds, so the exact clock has the last word."""
+        decisions = self.decisions()
+        deadline = shifted(F.col("started_at"), self.timeout)
+        is_due = (F.col("saga_state") == PENDING) & (F.unix_micros(deadline) <= F.lit(decisions.latest_note("clock")))
+        state = F.when(is_due, TIMED_OUT).otherwise(F.col("saga_state")).alias("saga_state")
+        decided_at = F.when(is_due, deadline).otherwise(F.col("decided_at")).alias("decided_at")
+        return _sagas(decisions).read().dropna(subset="started_at").select("order_id", "started_at", state, decided_at)
+
+    def follow_ups(self) -> DataFrame:
+        """The orders that need compensation or have timed out, as of the last committed batch."""
+        return _follow_ups(self.decisions()).read().where(_needs_follow_up("saga_state"))
+
+    def decisions(self) -> Output:
+        """The output of the second stream. Each commit's ``follow_ups`` are those that it raised or withdrew."""
+        return Output(self.output.spark, f"{self.output.folder}/decisions")
+
+    def _store(self, batch: DataFrame, draft: Draft) -> None:
+        latest_arrival = F.greatest(F.max(F.unix_micros("received_at")), F.lit(self.output.latest_note("clock")))
+        draft.note(clock=batch.agg(latest_arrival).first()[0])
+        counted = batch.where(F.col("is_first") & F.col("event_type").isin(*SAGA_EVENTS))
         events = counted.select("order_id", "delivery_id", "event_type", "occurred_at")
-        events = draft.write("saga_events", events.sortWithinPartitions("order_id"))
-        draft.note(**clock.get)
+        draft.write("saga_events", events.sortWithinPartitions("order_id"))
+
+    def _hand_on(self, commit: Commit) -> None:
+        if (clock := commit.notes["clock"]) is not None:
+            summaries = saga_timers.summarize(self.output.read_commits("saga_events", [commit]), clock)
+            for rows in (summaries, saga_timers.tick(self.output.spark, clock)):
+                rows.write.mode("append").parquet(self._handover())
+
+    def _record(self, decisions: Output, batch: DataFrame, draft: Draft) -> None:
+        reports, table = materialize(batch, self.output.spark), _sagas(decisions)
+        (clock,) = reports.agg(F.greatest(F.max("clock"), F.lit(decisions.latest_note("clock")))).first()
+        draft.note(clock=clock)
+
+        reports = reports.dropna(subset="order_id")
+        before = table.read(only=reports.select("order_id"))
+        before = before.selectExpr("order_id", "saga_state AS state_before", "has_left AS had_left")
+        reports = materialize(lookup(reports, before, "order_id"))
+        is_doubtful = F.col("had_left") | F.col("is_ambiguous")
+        correlated = reports.where(is_not_true(is_doubtful)).select("order_id", "started_at", "result", "result_at")
+        if not (doubtful := reports.where(is_doubtful).select("order_id")).isEmpty():
+            events = touched_by(self.output.read_all("saga_events"), doubtful)
+            correlated = correlated.unionByName(materialize(correlate(events, self.timeout)))
+
+        decided = decide(correlated, F.timestamp_micros(F.lit(clock).cast("bigint")), self.timeout)
+        flags = reports.select("order_id", "state_before", F.greatest("had_left", "has_left").alias("has_left"))
+        sagas = flags.join(decided, "order_id", "left")
+        follow_ups = sagas.where(_needs_follow_up("saga_state") | _needs_follow_up("state_before"))
+        draft.write_all(table.upsert(sagas) | _follow_ups(decisions).upsert(follow_ups))
+
+    def _handover(self) -> str:
+        return f"{self.output.folder}/handover"
+
+
+def _needs_follow_up(state: str) -> Column:
+    return F.col(state).isin(COMPENSATE, TIMED_OUT)
+
 
-        earlier = touched_by(rows_so_far(self.output, "saga_events", events.schema), events.select("order_id"))
-        draft.write_all(self._table().upsert(correlate(earlier.unionByName(events), self.timeout)))
+def _sagas(decisions: Output) -> KeyedTable:
+    """Every order that has had a saga event, and whether it has ever left the state."""
+    return KeyedTable(decisions, "sagas", ["order_id"], no_rows(decisions.spark, f"{_SAGA}, has_left boolean"))
 
-    def _clock(self) -> int | None:
-        return self.output.latest_note("clock")
 
-    def _table(self) -> KeyedTable:
-        schema = "order_id bigint, started_at timestamp, result string, result_at timestamp"
-        return KeyedTable(self.output, "sagas", ["order_id"], no_rows(self.output.spark, schema))
+def _follow_ups(decisions: Output) -> KeyedTable:
+    return KeyedTable(decisions, "follow_ups", ["order_id"], no_rows(decisions.spark, _SAGA))

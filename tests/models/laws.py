@@ -1,8 +1,8 @@
 """What must hold for the jobs whose results are estimates or leave a choice open. Each takes the job's rows."""
 
 import math
-from collections import defaultdict
-from datetime import timedelta
+from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import pairwise
 
 import pytest
@@ -56,5 +56,19 @@ def write_clustered(rows, data_dir):
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
 
 
-_CHECKED = sample_and_shuffle, delivery_lag_percentiles, estimate_collision_risk, write_clustered
+def ingest_event_feed(rows, data_dir):
+    expected = []
+    for e in load(data_dir, "order_events"):
+        day, total = e.received_at.date(), e.total or {"amount": None, "currency": None}
+        event = e.delivery_id, e.event_id, e.event_type, e.order_id, e.occurred_at, *total.values(), e.payload
+        expected.append((*event, day, 1 if day < date(2025, 3, 16) else 2))
+    assert_same_rows([row[:10] for row in rows], expected)
+    files = {row[8:] for row in rows}
+    assert len(files) == len({name for _, _, name, _ in files})
+    assert max(Counter(batch for *_, batch in files).values(), default=0) <= 4
+    runs = sorted({(batch, run) for _, run, _, batch in files})
+    assert all(one[0] < other[0] and one[1] <= other[1] for one, other in pairwise(runs))
+
+
+_CHECKED = sample_and_shuffle, delivery_lag_percentiles, estimate_collision_risk, write_clustered, ingest_event_feed
 LAWS = {law.__name__: law for law in _CHECKED}

@@ -8,6 +8,11 @@ from tests.models.laws import LAWS
 from tests.support.tables import assert_same_rows, run_sql, tuples
 
 TABLE_JOBS = {name: job for name, job in all_jobs().items() if "data_dir" in inspect.signature(job).parameters}
+ORDERED_STREAMS = [
+    name
+    for name, job in TABLE_JOBS.items()
+    if "batches" in inspect.signature(job).parameters and name != "run_order_flow"
+]
 
 
 def assert_right_result(name, result, data_dir):

@@ -1,6 +1,5 @@
 """Streams give the same result whatever their batch cuts, stops and restarts."""
 
-import inspect
 import json
 import os
 from fractions import Fraction
@@ -25,29 +24,12 @@ from recordloom.streaming.sagas import SagaTracker
 from tests.models.orders import stock_levels
 from tests.support import awkward
 from tests.support.conditions import stop_at_commit
-from tests.support.results import TABLE_JOBS, assert_right_result
+from tests.support.logs import deliveries
+from tests.support.results import ORDERED_STREAMS, TABLE_JOBS, assert_right_result
 from tests.support.tables import assert_same_rows, at, frame, load, records, tuples, write_tables
 
-STREAMS = [name for name, job in TABLE_JOBS.items() if "batches" in inspect.signature(job).parameters]
 
-
-def deliveries(*events):
-    """Rows of the event log from (type, order, hour of occurrence, hour of arrival)."""
-    return [
-        {
-            "delivery_id": number,
-            "event_id": f"e{number}",
-            "event_type": event_type,
-            "order_id": order_id,
-            "customer_id": 1,
-            "occurred_at": at(hours=occurred),
-            "received_at": at(hours=received),
-        }
-        for number, (event_type, order_id, occurred, received) in enumerate(events)
-    ]
-
-
-@pytest.mark.parametrize("name", [name for name in STREAMS if name != "run_order_flow"])
+@pytest.mark.parametrize("name", ORDERED_STREAMS)
 def test_stops_on_either_side_of_a_commit_change_nothing(spark, awkward_dir, output_dir, name):
     job = TABLE_JOBS[name]
     with stop_at_commit(1, after=True):
@@ -59,9 +41,9 @@ def test_stops_on_either_side_of_a_commit_change_nothing(spark, awkward_dir, out
 
 def test_a_later_run_takes_in_only_what_the_log_has_gained(spark, tmp_path, output_dir):
     log = sorted(awkward.tables(seed=2)["order_events"], key=lambda event: event["delivery_id"])
-    streams.stream_running_sum(spark, write_tables(tmp_path / "early", order_events=log[:300]), output_dir, batches=1)
+    streams.dedupe_events(spark, write_tables(tmp_path / "early", order_events=log[:300]), output_dir, batches=1)
     grown = write_tables(tmp_path / "grown", order_events=log)
-    assert_right_result("stream_running_sum", streams.stream_running_sum(spark, grown, output_dir, batches=1), grown)
+    assert_right_result("dedupe_events", streams.dedupe_events(spark, grown, output_dir, batches=1), grown)
     assert len(Output(spark, output_dir).commits) == 2
 
 
@@ -69,11 +51,11 @@ def test_late_rows_in_new_files_are_counted_once_or_reported(spark, awkward_dir,
     log, is_late = read_table(spark, awkward_dir, "order_events"), "pmod(delivery_id, 10) = 0"
     data_dir, counts, inbox = (str(tmp_path / name) for name in ("tables", "counts", "inbox"))
     log.where(f"NOT {is_late}").repartition(4).write.parquet(table_path(data_dir, "order_events"))
-    streams.interval_counts(spark, data_dir, counts, batches=3)
+    streams.interval_counts(spark, data_dir, counts, files_per_batch=1)
     streams.dedupe_events(spark, data_dir, inbox, batches=1)
 
     log.where(is_late).write.mode("append").parquet(table_path(data_dir, "order_events"))
-    assert_right_result("interval_counts", streams.interval_counts(spark, data_dir, counts, batches=4), awkward_dir)
+    assert_right_result("interval_counts", streams.interval_counts(spark, data_dir, counts), awkward_dir)
     with pytest.raises(ValueError, match=f"{log.where(is_late).count()} new rows of order_events are out of order"):
         streams.dedupe_events(spark, data_dir, inbox)
 
@@ -125,9 +107,9 @@ def test_a_saga_is_pending_then_timed_out_then_completed_by_a_late_result(spark,
     log = deliveries(("OrderSubmitted", 1, 0, 0), ("LineAdded", 2, 24, 24), ("InventoryReserved", 1, 23, 90))
     for known, (state, follow_ups) in enumerate([("pending", 0), ("timed_out", 1), ("completed", 0)], 1):
         streams.track_sagas(spark, write_tables(tmp_path / state, order_events=log[:known]), output_dir, batches=1)
-        output = Output(spark, output_dir)
-        assert [saga.saga_state for saga in records(SagaTracker(output).read())] == [state]
-        assert output.read("follow_ups").count() == follow_ups
+        tracker = SagaTracker(Output(spark, output_dir))
+        assert [saga.saga_state for saga in records(tracker.read())] == [state]
+        assert tracker.follow_ups().count() == follow_ups
 
 
 def test_events_are_held_until_nothing_earlier_can_come(spark, tmp_path, output_dir):
