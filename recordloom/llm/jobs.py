@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 
 from recordloom.llm import decontamination, mixing, near_dedup, quality_classifier, substring_dedup, token_files, warc
 from recordloom.llm.chat_format import content_part, format_chats
+from recordloom.llm.conversation_repair import repair_conversations, summarize_repairs
+from recordloom.llm.exact_dedup import ExactDeduplicator
+from recordloom.llm.hard_negatives import mine_hard_negatives
 from recordloom.llm.quality_rules import apply_quality_rules
 from recordloom.llm.tables import read_corpus_table, read_documents
 from recordloom.llm.token_counts import count_tokens
 from recordloom.sources import folders
+from recordloom.sources.outputs import Output
+from recordloom.sources.tables import table_path
 
 MIN_QUALITY_SCORE = 0.7
 END_OF_DOCUMENT_ID = 2
+ANCHOR_EVERY = 100
 COUNTING_TOKENIZER, TRAINING_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
@@ -85,6 +91,29 @@ def export_token_ids(
     return store_token_ids(read_corpus_table(spark, data_dir, "documents"), output_dir, tokenizer_dir)
 
 
+def repair_chats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the cheapest ``edits`` that make every conversation sound, with the repaired turns, and sum them up."""
+    edits = repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+    return summarize_repairs(Output(spark, output_dir).publish({"edits": edits})["edits"])
+
+
+def dedupe_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """For every document, the one with the largest id that has the very same text, and how many have it.
+
+    Run it again with the same ``output_dir`` to resume after a stop, or to take in only the files added since.
+    """
+    deduplicator = ExactDeduplicator(Output(spark, output_dir))
+    deduplicator.ingest(table_path(data_dir, "documents"), files_per_batch)
+    return deduplicator.decisions().drop("locator")
+
+
+def mine_negatives(spark: SparkSession, data_dir: str, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """Triples of an anchor, a positive and a hard negative, for all vectors whose id ``anchor_every`` divides."""
+    return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings"), is_anchor(anchor_every))
+
+
 JOBS = [
     format_conversations,
     score_quality,
@@ -96,9 +125,17 @@ JOBS = [
     find_near_duplicates,
     mix_sources,
     export_token_ids,
+    repair_chats,
+    dedupe_documents,
+    mine_negatives,
 ]
 
 
+def is_anchor(every: int = ANCHOR_EVERY) -> Column:
+    """True for the vectors that negatives are mined for."""
+    return F.col("vec_id") % every == 0
+
+
 def format_text_chats(messages: DataFrame) -> DataFrame:
     """Format messages whose content is a single ``text``."""
     return format_chats(messages.withColumn("parts", F.array(content_part("text", text=F.col("text")))))

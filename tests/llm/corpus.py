@@ -1,5 +1,6 @@
 """A small corpus with awkward rows. Every text, address and chat turn in it is made up for the tests."""
 
+import math
 import os
 import random
 import re
@@ -80,6 +81,14 @@ def with_clashing_columns(rows):
     return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in [*names.split(), "odd.name"]))
 
 
+def awkward_vectors(rng):
+    """Vectors of many norms with ties, copies, zeros and unusable ones among them."""
+    vectors = [[rng.randint(-8, 8) / rng.choice([8, 8, 32]) for _ in range(6)] for _ in range(500)]
+    vectors += [vectors[100]] * 200 + [[0.0] * 6] * 9 + [None]
+    vectors += [[*vectors[0][:5], odd] for odd in (None, math.nan, math.inf, -math.inf)]
+    return [{"vec_id": i, "embedding": v, "label": rng.choice([*[0, 1, 2] * 9, None])} for i, v in enumerate(vectors)]
+
+
 def awkward_tables(seed):
     rng = random.Random(seed)
     items = [prose(rng, rng.randint(20, 50)) for _ in range(8)]
@@ -105,6 +114,7 @@ def awkward_tables(seed):
             {"conv_id": i % 4, "turn": i, "role": ["user", "assistant"][i // 4 % 2], "text": text}
             for i, text in enumerate(ODD_TEXTS)
         ],
+        "embeddings": awkward_vectors(rng),
     }
 
 

@@ -11,7 +11,11 @@ from tests.llm.corpus import run_corpus_sql
 from tests.support.conditions import losing_executors, plan_of
 from tests.support.tables import assert_same_rows, load, tuples
 
-STATED_IN_SQL = [jobs.check_quality_rules, jobs.archive_pages, jobs.dedupe_passages, jobs.find_near_duplicates]
+OF_SEVERAL_PASSES = [
+    *(jobs.archive_pages, jobs.dedupe_passages, jobs.find_near_duplicates),
+    *(jobs.dedupe_documents, jobs.mine_negatives),
+]
+STATED_IN_SQL = [jobs.check_quality_rules, *OF_SEVERAL_PASSES]
 ROW_PER_DOCUMENT = [jobs.score_quality, jobs.count_document_tokens, jobs.find_contamination, jobs.export_token_ids]
 
 
@@ -39,7 +43,7 @@ def test_empty_tables_give_empty_results(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
-@pytest.mark.parametrize("job", [jobs.archive_pages, jobs.dedupe_passages, jobs.find_near_duplicates])
+@pytest.mark.parametrize("job", OF_SEVERAL_PASSES)
 def test_results_survive_lost_executors(spark, awkward_corpus, job):
     with losing_executors(spark, every=4):
         assert_equals_sql(job, job(spark, awkward_corpus), awkward_corpus)
