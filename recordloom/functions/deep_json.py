@@ -2,32 +2,47 @@
 
 Python's fast codec recurses on the machine's stack and gives up at some depth. Its plain twin takes over from there:
 calls between Python functions live on the heap, so only memory limits them once the interpreter's guard is lifted.
+
+Numbers keep their exact decimal values, and equal numbers have one spelling: 4.0 and 40e-1 are read as 4.
 """
 
 import json
 import json.scanner
-import math
+import re
 import sys
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 _fast_spelling = json.JSONEncoder(sort_keys=True, separators=(",", ":"), check_circular=False).encode
+_NUMBER = re.compile(r"(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?")
+_MAX_WRITTEN_DIGITS = 1000
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+
+
+@dataclass(frozen=True)
+class LongNumber:
+    """A number that no float spells and that is no integer short enough to write out."""
+
+    text: str
 
 
 @contextmanager
 def any_depth() -> Iterator[None]:
-    """Let Python functions recurse without limit for the length of a block."""
-    limit = sys.getrecursionlimit()
+    """Let Python functions recurse, and integers have digits, without limit for the length of a block."""
+    depth, digits = sys.getrecursionlimit(), sys.get_int_max_str_digits()
     sys.setrecursionlimit(2**31 - 1)
+    sys.set_int_max_str_digits(0)
     try:
         yield
     finally:
-        sys.setrecursionlimit(limit)
+        sys.setrecursionlimit(depth)
+        sys.set_int_max_str_digits(digits)
 
 
 def json_reader(make_object: Callable[[list[tuple[str, object]]], object]) -> Callable[[str], object]:
     """A function that parses exactly one RFC 8259 value or raises ``ValueError``. Call it under ``any_depth``."""
-    hooks = {"parse_int": _integer, "parse_float": _fraction, "parse_constant": _not_json}
+    hooks = {"parse_int": _integer, "parse_float": _number, "parse_constant": _not_json}
     fast, plain = (json.JSONDecoder(object_pairs_hook=make_object, **hooks) for _ in range(2))
     plain.scan_once = json.scanner.py_make_scanner(plain)
 
@@ -44,11 +59,31 @@ def spell(value: object) -> str:
     """Compact JSON with sorted keys, so that equal values give equal text. Call it under ``any_depth``."""
     try:
         return _fast_spelling(value)
-    except RecursionError:
+    except (RecursionError, TypeError):
         return _plain_spelling(value)
 
 
+def unique_members(pairs: list[tuple[str, object]]) -> dict:
+    """An object for ``json_reader`` that may not repeat a key."""
+    unique = dict(pairs)
+    if len(unique) < len(pairs):
+        raise ValueError("an object repeats a key")
+    return unique
+
+
+def type_name(value: object) -> str:
+    """One of object, array, string, boolean, null and number."""
+    return _TYPE_NAMES.get(type(value), "number")
+
+
+def utf8(text: str) -> bytes:
+    """JSON can spell half of a surrogate pair, which becomes a question mark, as in Spark."""
+    return text.encode(errors="replace")
+
+
 def _plain_spelling(value: object) -> str:
+    if isinstance(value, LongNumber):
+        return value.text
     if isinstance(value, dict):
         return "{" + ",".join([f"{_fast_spelling(key)}:{_plain_spelling(value[key])}" for key in sorted(value)]) + "}"
     if isinstance(value, list):
@@ -56,16 +91,28 @@ def _plain_spelling(value: object) -> str:
     return _fast_spelling(value)
 
 
-def _integer(text: str) -> int | float:
-    return int(text) if len(text) <= sys.float_info.max_10_exp and text.isascii() else _fraction(text)
+def _integer(text: str) -> int | LongNumber:
+    return int(text) if len(text) <= _MAX_WRITTEN_DIGITS and text.isascii() else _number(text)
+
+
+def _number(text: str) -> int | float | LongNumber:
+    sign, digits, exponent = parts = _decimal_parts(text) or _not_json(text)
+    if exponent >= 0 and len(digits) + exponent <= _MAX_WRITTEN_DIGITS:
+        return int(sign + digits) * 10**exponent
+    if exponent < 0 and _decimal_parts(repr(float(text))) == parts:
+        return float(text)
+    if 0 < -exponent < len(digits):
+        return LongNumber(f"{sign}{digits[:exponent]}.{digits[exponent:]}")
+    return LongNumber(f"{sign}{digits}e{exponent}" if exponent else sign + digits)
 
 
-def _fraction(text: str) -> int | float:
-    """Read 4.0 as 4, so that equal numbers have one spelling, and keep overflowing numbers spellable."""
-    number = float(text) if text.isascii() else _not_json(text)
-    if math.isinf(number):
-        return 10**309 if number > 0 else -(10**309)
-    return int(number) if number.is_integer() else number
+def _decimal_parts(text: str) -> tuple[str, str, int] | None:
+    """A number's sign, its digits without zeros at either end, and the power of ten that they are multiplied by."""
+    if match := _NUMBER.fullmatch(text):
+        sign, whole, fraction, exponent = match.groups("")
+        digits = (whole + fraction).rstrip("0")
+        return (sign, digits.lstrip("0"), int(exponent or 0) + len(whole) - len(digits)) if digits else ("", "0", 0)
+    return None
 
 
 def _not_json(text: str) -> None:

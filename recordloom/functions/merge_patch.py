@@ -5,19 +5,21 @@ work on one row at a time, need no shuffle, and return typed values, so that not
 """
 
 import json
+import math
 from collections.abc import Callable, Iterable, Sequence
+from decimal import Decimal
 from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from recordloom.functions.deep_json import any_depth, json_reader, spell
+from recordloom.functions.deep_json import any_depth, json_reader, spell, type_name, unique_members, utf8
 
 _TEXTS = pa.list_(pa.string())
 _VALUE = {"value_type": pa.string(), "text_value": pa.string(), "number_value": pa.float64(), "json_value": pa.string()}
 _LEAVES = pa.list_(pa.struct({"pointer": pa.string(), **_VALUE, "layer_no": pa.int32()}))
-_MEMBERS = pa.list_(pa.struct({**_VALUE, "keys": _TEXTS}))
+_MEMBERS = pa.list_(pa.struct({**_VALUE, "keys": _TEXTS, "rounded_off": pa.int8()}))
 _SECTIONS = pa.list_(pa.struct({"name": pa.string(), "section": pa.string()}))
 
 
@@ -44,13 +46,14 @@ def merged_members(layers: pa.Array, paths: pa.Array) -> pa.Array:
     """The values of ``merged_document`` below ``paths``, a JSON array of arrays of keys; null for those it lacks.
 
     They are typed like leaves, and an object also has its ``keys``. The empty path gives the whole document.
+    ``rounded_off`` is the sign of what a number has lost in becoming the double ``number_value``.
     """
     read_paths = cache(json.loads)
 
     def members(stack: list[dict], wanted: str) -> list[tuple | None]:
         merged = _merged(stack)
         found = (None if path is None else reduce(_below, path, merged) for path in read_paths(wanted))
-        return [None if value is None else (*_typed(value), _keys(value)) for value in found]
+        return [None if value is None else _member(value) for value in found]
 
     return _for_stacks(members, _MEMBERS, layers, paths.to_pylist())
 
@@ -61,7 +64,7 @@ def patch_sections(layers: pa.Array) -> pa.Array:
 
     def sections(stack: list[dict]) -> list[tuple]:
         members = (member for patch in stack for member in patch.items())
-        return [(_utf8(name), spell(value)) for name, value in members if isinstance(value, dict)]
+        return [(utf8(name), spell(value)) for name, value in members if isinstance(value, dict)]
 
     return _for_stacks(sections, _SECTIONS, layers)
 
@@ -80,9 +83,16 @@ def pointer_step(key: str) -> str:
     return "/" + key.replace("~", "~0").replace("/", "~1")
 
 
+def pointer_keys(pointer: str) -> list[str]:
+    """The keys that a JSON Pointer leads through."""
+    if pointer and not pointer.startswith("/"):
+        raise ValueError(f"a JSON Pointer starts with a slash, unlike {pointer!r}")
+    return [step.replace("~1", "/").replace("~0", "~") for step in pointer.split("/")[1:]]
+
+
 def _for_stacks(compute: Callable, result_type: pa.DataType, layers: pa.Array, *arguments: Iterable) -> pa.Array:
     """Compute a value from each row's patches, or null unless all are objects. Equal texts are parsed only once."""
-    read = json_reader(_unique_members)
+    read = json_reader(unique_members)
 
     @cache
     def parse(text: str | None) -> object:
@@ -129,7 +139,7 @@ def _add_leaves(leaves: list[tuple], merged: dict, patches: Sequence[object], st
             _add_leaves(leaves, value, below, steps)
         else:
             layer_no = max(position for position, part in enumerate(below) if part is not None)
-            leaves.append((_utf8("".join(steps)), *_typed(value), layer_no))
+            leaves.append((utf8("".join(steps)), *_typed(value), layer_no))
         steps.pop()
     return leaves
 
@@ -139,29 +149,14 @@ def _below(value: object, key: str | None) -> object:
 
 
 def _typed(value: object) -> tuple:
-    spelled = spell(value)
-    if isinstance(value, str):
-        return "string", _utf8(value), None, spelled
-    if isinstance(value, bool):
-        return "boolean", spelled, None, spelled
-    if isinstance(value, dict):
-        return "object", None, None, spelled
-    if isinstance(value, list):
-        return "array", None, len(value), spelled
-    return "number", None, float(spelled), spelled
-
-
-def _keys(value: object) -> list[bytes] | None:
-    return list(map(_utf8, value)) if isinstance(value, dict) else None
-
-
-def _utf8(text: str) -> bytes:
-    """JSON can spell half of a surrogate pair, which becomes a question mark, as in Spark."""
-    return text.encode(errors="replace")
+    kind, spelled = type_name(value), spell(value)
+    text = utf8(value) if kind == "string" else spelled if kind == "boolean" else None
+    return kind, text, float(spelled) if kind == "number" else len(value) if kind == "array" else None, spelled
 
 
-def _unique_members(pairs: list[tuple[str, object]]) -> dict:
-    unique = dict(pairs)
-    if len(unique) < len(pairs):
-        raise ValueError("an object repeats a key")
-    return unique
+def _member(value: object) -> tuple:
+    kind, _, number, spelled = typed = _typed(value)
+    rounded_off = 0
+    if kind == "number" and value != number and math.isfinite(number):
+        rounded_off = int(Decimal(spelled).compare(Decimal(repr(number))) if number else math.copysign(1, number))
+    return *typed, list(map(utf8, value)) if kind == "object" else None, rounded_off

@@ -3,33 +3,45 @@
 ``from_json`` is lenient: it accepts single quotes and trailing text, keeps the last of repeated keys and coerces
 types. These expressions accept exactly one RFC 8259 value and never coerce.
 
-Spark's parser refuses valid JSON that is very deep or has a very long key or number. The few long texts that it
-refuses are therefore read once more in Python, and restated without those traits.
+Spark's parser refuses valid JSON that is very deep or has a very long key, string or number. The few long texts that
+it refuses are therefore read once more in Python, and restated as variants there. They are checked whole, but keep
+only the ``MAX_DEPTH`` levels that ``member`` reaches, because Spark's functions on variants recurse.
 """
 
-import hashlib
+import struct
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from itertools import accumulate, count
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StructType, VariantType
 
-from recordloom.functions.deep_json import any_depth, json_reader, spell
+from recordloom.functions.deep_json import any_depth, json_reader, spell, unique_members, utf8
 from recordloom.functions.rules import decode, let
 from recordloom.functions.text import replace_matches
 
+MAX_DEPTH = 100
+
 _STRING_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?'
 _SERIAL_DIGITS = 10
 _END_MARK = uuid.uuid4().hex
-# Well within what Spark's parser takes: 1,000 levels, 1,000 digits and keys of 50,000 characters.
-_SAFE_TEXT_BYTES, _SAFE_DEPTH, _SAFE_KEY_LENGTH = 900, 100, 20_000
+# No shorter text can have the 1,000 levels or digits at which Spark's parser first gives up.
+_SAFE_TEXT_BYTES = 900
+_DATE, _TIME = r"[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}", r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+# The ISO 8601 forms of the types that JSON has to spell as strings.
+_TEXT_FORMS = {"date": _DATE, "timestamp_ntz": _DATE + _TIME, "timestamp": _DATE + _TIME + "(Z|[+-][0-9]{2}:[0-9]{2})"}
+# The first byte of each kind of value, and of the list of keys, in Parquet's variant format with 4-byte sizes.
+_NULL, _TRUE, _FALSE, _LONG, _DOUBLE, _STRING, _ARRAY, _OBJECT, _KEYS = b"\x00\x04\x08\x18\x1c\x40\x1f\x7e\xc1"
 
 
 def parse_strict(text: Column) -> Column:
     """Text as a variant; null unless it is exactly one JSON value in which no object repeats a key."""
-    return _parse_any_shape(text, _parse_marked)
+    return _or_restated(parse_within_limits(text), text, is_numbered=False)
 
 
 def parse_object(text: Column) -> Column:
@@ -47,7 +59,8 @@ def parse_numbered(text: Column) -> Column:
     def numbered(token: Column, position: Column) -> Column:
         return F.concat(F.lit('"'), F.lpad(position.cast("string"), _SERIAL_DIGITS, "0"), F.substr(token, F.lit(2)))
 
-    return _parse_any_shape(text, lambda given: let(replace_matches(given, _STRING_TOKEN, numbered), _parse_marked))
+    parsed = let(replace_matches(text, _STRING_TOKEN, numbered), parse_within_limits)
+    return _or_restated(parsed, text, is_numbered=True)
 
 
 def unnumbered(text: Column) -> Column:
@@ -97,11 +110,28 @@ def as_array(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def _parse_marked(text: Column) -> Column:
-    """Spark's parser stops after the first value and ignores the rest.
-
-    So the text is parsed inside an array that ends in a random mark, which becomes the second element only if the
-    text is a single value.
+def as_type(value: Column, data_type: DataType, allow_others: bool = True) -> tuple[Column, Column]:
+    """A JSON value in a declared type, null where it has another, and whether all of it has that type."""
+    if isinstance(data_type, StructType):
+        keys = F.map_keys(members(value))
+        fields = [as_type(member(value, field.name), field.dataType, allow_others) for field in data_type]
+        record = F.struct(*(field.alias(name) for name, (field, _) in zip(data_type.names, fields)))
+        has_no_others = F.lit(True) if allow_others else F.size(F.array_except(keys, F.lit(data_type.names))) == 0
+        typed, is_whole = F.when(keys.isNotNull(), record), reduce(and_, (fits for _, fits in fields), has_no_others)
+    elif isinstance(data_type, ArrayType):
+        items = as_array(value)
+        typed = F.transform(items, lambda item: as_type(item, data_type.elementType, allow_others)[0])
+        is_whole = F.forall(items, lambda item: as_type(item, data_type.elementType, allow_others)[1])
+    else:
+        typed, is_whole = _scalar(value, data_type), F.lit(True)
+    return typed, value.isNull() | F.is_variant_null(value) | (typed.isNotNull() & is_whole)
+
+
+def parse_within_limits(text: Column) -> Column:
+    """``parse_strict`` without Python, and so null also for valid JSON that is beyond the limits of Spark's parser.
+
+    That parser stops after the first value and ignores the rest. So the text is parsed inside an array that ends in
+    a random mark, which becomes the second element only if the text is a single value.
     """
 
     def first_if_marked(pair: Column) -> Column:
@@ -111,49 +141,68 @@ def _parse_marked(text: Column) -> Column:
     return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), first_if_marked)
 
 
-def _parse_any_shape(text: Column, parse: Callable[[Column], Column]) -> Column:
-    refused = F.when((F.octet_length(text) > _SAFE_TEXT_BYTES) & parse(text).isNull(), text)
-    return parse(F.coalesce(_restated(refused), text))
-
-
-@F.arrow_udf(StringType())
-def _restated(texts: pa.Array) -> pa.Array:
-    if texts.null_count == len(texts):
-        return texts
-    read = json_reader(make_object=tuple)
-
-    def restate(text: str) -> str | None:
-        try:
-            return _restate(read(text), _SAFE_DEPTH)
-        except ValueError:
-            return None
-
-    with any_depth():
-        return pa.array([text and restate(text) for text in texts.to_pylist()], pa.string())
-
-
-def _restate(value: object, levels: int) -> str:
-    """Objects are tuples of pairs. Of what lies below ``levels``, all that is kept is whether it repeats a key."""
-    if not isinstance(value, tuple | list):
-        return spell(value)
-    if not levels:
-        return '{"":0,"":0}' if _repeats_a_key(value) else "{}"
+def _scalar(value: Column, data_type: DataType) -> Column:
+    text, name = as_string(value), data_type.typeName()
+    if name == "string":
+        return text
+    if name in _TEXT_FORMS:
+        return F.when(text.rlike(rf"\A{_TEXT_FORMS[name]}\z"), text.try_cast(data_type))
+    if isinstance(data_type, IntegralType):
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
+    if isinstance(data_type, NumericType):
+        number = value.try_cast(data_type)
+        return F.when(number.cast("double") == as_number(value), number)
+    if name == "boolean":
+        return as_boolean(value)
+    raise ValueError(f"JSON records cannot hold a {data_type.simpleString()}")
+
+
+def _or_restated(parsed: Column, text: Column, is_numbered: bool) -> Column:
+    refused = F.when((F.octet_length(text) > _SAFE_TEXT_BYTES) & parsed.isNull(), text)
+    return F.coalesce(_restated(refused, F.lit(is_numbered)), parsed)
+
+
+@F.arrow_udf(VariantType())
+def _restated(texts: pa.Array, are_numbered: pa.Array) -> pa.Array:
+    variant = to_arrow_type(VariantType())
+    values, keys = pa.repeat(b"", len(texts)), pa.nulls(len(texts), pa.binary())
+    if texts.null_count < len(texts):
+        with any_depth():
+            restated = [_restate(text, are_numbered[0].as_py()) for text in texts.to_pylist()]
+        values, keys = (pa.array(column, pa.binary()) for column in zip(*restated))
+    return pa.StructArray.from_arrays([values, keys.fill_null(b"")], type=variant, mask=keys.is_null())
+
+
+def _restate(text: str | None, is_numbered: bool) -> tuple[bytes, bytes | None]:
+    """The two halves of a variant: the value, and the keys that it refers to, which are None for a bad text."""
+    if text is None:
+        return b"", None
+    try:
+        value = json_reader(tuple if is_numbered else lambda pairs: tuple(unique_members(pairs).items()))(text)
+    except ValueError:
+        return b"", None
+    serials, keys = count(), {}
+    encoded = _encode(value, MAX_DEPTH, keys, lambda: f"{next(serials):0{_SERIAL_DIGITS}}" if is_numbered else "")
+    return encoded, _container(_KEYS, [], list(map(utf8, keys)))
+
+
+def _encode(value: object, levels: int, keys: dict[str, int], prefix: Callable[[], str]) -> bytes:
+    """Objects are tuples of pairs. Spark looks members up by bisection, in the order of their keys in UTF-16."""
+    if isinstance(value, tuple):
+        fields = [(prefix() + key, _encode(item, levels - 1, keys, prefix)) for key, item in value if levels]
+        fields.sort(key=lambda field: utf8(field[0]).decode().encode("utf-16-be"))
+        return _container(_OBJECT, [keys.setdefault(key, len(keys)) for key, _ in fields], [item for _, item in fields])
     if isinstance(value, list):
-        return "[" + ",".join(_restate(item, levels - 1) for item in value) + "]"
-    return "{" + ",".join(f"{_short_key(key)}:{_restate(item, levels - 1)}" for key, item in value) + "}"
-
-
-def _short_key(key: str) -> str:
-    return spell(key if len(key) <= _SAFE_KEY_LENGTH else _END_MARK + hashlib.sha256(spell(key).encode()).hexdigest())
-
-
-def _repeats_a_key(value: object) -> bool:
-    unvisited = [value]
-    while unvisited:
-        if isinstance(value := unvisited.pop(), tuple):
-            if len(by_key := dict(value)) < len(value):
-                return True
-            unvisited += by_key.values()
-        elif isinstance(value, list):
-            unvisited += value
-    return False
+        return _container(_ARRAY, [], [_encode(item, levels - 1, keys, prefix) for item in value if levels])
+    if isinstance(value, str):
+        return struct.pack("<BI", _STRING, len(content := utf8(prefix() + value))) + content
+    if value is None or isinstance(value, bool):
+        return bytes([{None: _NULL, True: _TRUE, False: _FALSE}[value]])
+    if isinstance(value, int) and -(2**63) <= value < 2**63:
+        return struct.pack("<Bq", _LONG, value)
+    return struct.pack("<Bd", _DOUBLE, float(spell(value)))
+
+
+def _container(kind: int, key_numbers: list[int], items: list[bytes]) -> bytes:
+    numbers = [len(items), *key_numbers, *accumulate(map(len, items), initial=0)]
+    return struct.pack(f"<B{len(numbers)}I", kind, *numbers) + b"".join(items)

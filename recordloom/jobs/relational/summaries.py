@@ -6,11 +6,19 @@ from pyspark.sql import functions as F
 from recordloom.functions.money import total_or_zero
 from recordloom.operators.orders import DRAFT, order_totals
 from recordloom.operators.relational import sum_or_zero
-from recordloom.sources import catalog
+from recordloom.sources import catalog, procedures
 from recordloom.sources.tables import read_table, read_tables
 
 SCHOOL_TOTAL = "school_total"
 
+_TOTAL_RECORDS_BODY = """
+DECLARE total BIGINT;
+SET total = (SELECT count(*) FROM IDENTIFIER(counted));
+IF total > 0 THEN
+    SET result = total;
+END IF;
+"""
+
 
 def class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and sum the students of every class, empty ones included, beside the routine ``school_total()``.
@@ -27,12 +35,16 @@ def class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each age group's share of the school through the routine ``share_of_school(students)``."""
+    """Give each age group's share of the school, through the procedure ``total_records`` and the function ``share_of``.
+
+    The procedure counts the rows of any named table, and answers null for an empty one.
+    """
     students = catalog.create_view("whole_school", read_table(spark, data_dir, "students"))
-    body = "students / (SELECT count(*) FROM whole_school)"
-    catalog.create_routine(spark, "share_of_school", "students BIGINT", "DOUBLE", body)
+    procedures.create_procedure(spark, "total_records", "counted STRING", "BIGINT", _TOTAL_RECORDS_BODY)
+    catalog.create_routine(spark, "share_of", "part BIGINT, total BIGINT", "DOUBLE", "part / total")
+    total = F.lit(procedures.call_procedure(spark, "total_records", "whole_school"))
     ages = students.groupBy("sage").agg(F.count("*").alias("student_count"))
-    return ages.withColumn("share", F.call_function("share_of_school", F.col("student_count")))
+    return ages.withColumn("share", F.call_function("share_of", F.col("student_count"), total))
 
 
 def create_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from recordloom.functions.rules import first_that_applies
 from recordloom.operators import dependencies, releases, settings
-from recordloom.operators.validation import REJECT_REASON, accepted, rejected
+from recordloom.operators.validation import REJECT_REASON, accepted, quarantine_or, rejected
 from recordloom.plans.lineage import materialize
 from recordloom.sources.outputs import Output
 from recordloom.sources.tables import read_table, read_tables, spread
@@ -38,10 +38,11 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List every deployment's effective settings with the layer that supplied each; ``quarantine`` those without."""
-    merged = materialize(settings.merge_layers(_deployments(spark, data_dir)))
-    Output(spark, output_dir).publish({"quarantine": rejected(merged).select("action_id", REJECT_REASON)})
-    return settings.setting_rows(accepted(merged))
+    """Store every deployment's effective ``settings`` with the layer that supplied each; ``quarantine`` the rest."""
+    merged = settings.merge_layers(_deployments(spark, data_dir))
+    tables = {"settings": merged.drop(REJECT_REASON).columns, "quarantine": ["action_id", REJECT_REASON]}
+    with Output(spark, output_dir).commit() as draft:
+        return draft.write_routed(merged, quarantine_or("settings"), tables)["settings"]
 
 
 def validate_documents(

@@ -8,10 +8,10 @@ from recordloom.operators import enrolment
 from recordloom.operators.migration import Migration
 from recordloom.operators.validation import REJECT_REASON, accepted, rejected
 from recordloom.plans.lineage import materialize
-from recordloom.sources import catalog
+from recordloom.sources import catalog, dumps
 from recordloom.sources.catalog import ColumnDefinition
 from recordloom.sources.outputs import Draft, Output
-from recordloom.sources.tables import read_table, read_tables
+from recordloom.sources.tables import read_table, read_tables, table_path
 
 NAMESPACE = "school"
 TABLE_COMMENTS = {"classes": "The school's classes", "students": "The students who are enrolled"}
@@ -52,10 +52,7 @@ def load_school_tables(
 
 def drop_school_tables(spark: SparkSession, namespace: str = NAMESPACE) -> None:
     """Drop the school's tables and their namespace, if they exist. The tables' files stay."""
-    if namespace in catalog.list_namespaces(spark):
-        for table in catalog.list_tables(spark, namespace):
-            catalog.drop_table(spark, table)
-        catalog.drop_namespace(spark, namespace)
+    catalog.drop_everything(spark, namespace)
 
 
 def create_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,12 +72,18 @@ def truncate_table(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def describe_table(spark: SparkSession, data_dir: str, table: str = "students") -> DataFrame:
-    """List an input table's columns with their declared types, and count the rows that have a value in each."""
-    view = f"described_{table}"
-    rows = catalog.create_view(view, read_table(spark, data_dir, table))
+    """Enter an input table in the catalog, and list its columns with their types and the rows that fill each.
+
+    Every row also has the table's ``definition``, the statement that creates one like it.
+    """
+    rows, name = read_table(spark, data_dir, table), f"inputs.{table}"
+    catalog.create_namespace(spark, "inputs")
+    catalog.drop_table(spark, name)
+    catalog.create_table(spark, name, catalog.columns_of(rows), table_path(data_dir, table))
     counts = as_map({name: F.count(name) for name in rows.columns})
     filled = rows.agg(counts.alias("counts")).select(F.explode("counts").alias("column_name", "filled_rows"))
-    return catalog.describe_table(spark, view).select("column_name", "data_type").join(filled, "column_name")
+    columns = catalog.describe_table(spark, name).select("column_name", "data_type").join(filled, "column_name")
+    return columns.withColumn("definition", F.lit(dumps.definition(spark, name)))
 
 
 def evolve_schema(

@@ -1,4 +1,4 @@
-"""The event log: deliveries, public events, payload versions, counters and reconciliation."""
+"""The event log: deliveries, public events, counters and reconciliation."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,12 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordloom.functions.digests import sha256_hex
-from recordloom.functions.rules import all_that_apply, decode, first_that_applies
-from recordloom.functions.strict_json import as_boolean, as_string, member, parse_object
+from recordloom.functions.rules import all_that_apply, first_that_applies
 from recordloom.functions.times import interval_start, micros_between, round_trip_text, utc_date
 from recordloom.operators.orders import DRAFT, SUBMITTED
 from recordloom.operators.relational import sum_or_zero
-from recordloom.operators.validation import if_accepted, with_reject_reason
 from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
 from recordloom.plans.picking import first_per_key
@@ -103,28 +101,6 @@ def audit_redeliveries(deliveries: DataFrame, fields: Sequence[str]) -> DataFram
     )
 
 
-def upcast_payloads(deliveries: DataFrame) -> DataFrame:
-    """Add ``channel``, ``city`` and ``express`` from payloads of any known version, or a reject reason."""
-
-    def field(*path: str) -> Column:
-        return member(F.col("_document"), *path)
-
-    readers = {
-        1: (field("src"), field("city"), F.lit(False)),
-        2: (field("channel"), field("city"), decode(as_string(field("express")), {"Y": True, "N": False})),
-        3: (field("channel"), field("shipping", "city"), as_boolean(field("shipping", "express"))),
-    }
-    version = F.col("schema_version")
-    channel, city, express = (
-        if_accepted(F.coalesce(*(F.when(version == known, value) for known, value in zip(readers, values))))
-        for values in zip(*readers.values())
-    )
-    parsed = deliveries.withColumn("_document", parse_object(F.col("payload")))
-    faults = {"unknown_version": ~version.isin(*readers), "bad_payload": F.col("_document").isNull()}
-    found = with_reject_reason(parsed, faults).withColumns({"channel": channel, "city": city, "express": express})
-    return found.withColumns({name: as_string(F.col(name)) for name in ("channel", "city")}).drop("_document")
-
-
 def fold_counters(rows: DataFrame, keys: Sequence[str], delta: str, flags: str) -> DataFrame:
     """One counter record per key: what was added and taken, and the flag bits set in any and in all rows."""
     change = F.col(delta).cast("bigint")

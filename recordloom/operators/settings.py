@@ -7,7 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.functions.merge_patch import merged_leaves, merged_members, pointer_step
+from recordloom.functions.leaf_rows import leaf_rows
+from recordloom.functions.merge_patch import merged_members, pointer_step
 from recordloom.functions.rules import first_that_applies
 from recordloom.functions.text import replace
 from recordloom.operators.validation import with_reject_reason
@@ -72,16 +73,14 @@ def layers_over(base: Column) -> Column:
 
 
 def merge_layers(deployments: DataFrame) -> DataFrame:
-    """Each action's merged ``leaves`` and the number of its layers, or the reason why it has none."""
-    is_known, layers = F.col("package_id").isNotNull(), layers_over(F.col("default_values"))
-    merged = deployments.withColumns({"layer_count": F.size(layers), "leaves": merged_leaves(F.when(is_known, layers))})
-    judged = with_reject_reason(merged, {"unknown_package": ~is_known, "bad_document": F.col("leaves").isNull()})
-    return judged.select("action_id", "layer_count", "leaves", "reject_reason")
+    """One typed row per leaf of each action's settings, with the column whose document supplied it.
 
-
-def setting_rows(merged: DataFrame) -> DataFrame:
-    """One typed row per leaf, with the column whose document supplied it."""
-    leaves = merged.select("action_id", "layer_count", F.inline("leaves"))
+    An action that has no settings gets one row with the reason.
+    """
+    layers = F.when(F.col("package_id").isNotNull(), layers_over(F.col("default_values"))).otherwise(F.lit([""]))
+    stacks = deployments.select("action_id", "package_id", layers.alias("layers"), F.size(layers).alias("layer_count"))
+    faults = {"unknown_package": F.col("package_id").isNull(), "bad_document": F.col("pointer").isNull()}
+    leaves = with_reject_reason(leaf_rows(stacks, F.col("layers")), faults)
     layer = F.col("layer_no")
     source = first_that_applies(
         {
@@ -91,7 +90,7 @@ def setting_rows(merged: DataFrame) -> DataFrame:
             "value_files": F.lit(True),
         }
     )
-    return leaves.withColumn("source_column", source).drop("layer_count", "layer_no")
+    return leaves.withColumn("source_column", source).drop("package_id", "layers", "layer_count", "layer_no")
 
 
 def with_checked_document(rows: DataFrame, layers: Column, schema: Schema, name: str) -> DataFrame:
@@ -138,7 +137,8 @@ def _checks(value: Column, schema: Schema, pointer: str) -> Iterator[Column]:
     text, number = F.when(kind == "string", value["text_value"]), F.when(kind == "number", value["number_value"])
 
     if schema.get("type") == "integer":
-        number = F.when(number == F.rint(number), number)
+        # A whole number is spelled with neither a point nor a negative exponent, whatever it rounds to as a double.
+        number = F.when(~value["json_value"].rlike(r"\.|e-"), number)
         yield _violation(pointer, "type", kind.isNotNull() & number.isNull())
     elif "type" in schema:
         yield _violation(pointer, "type", kind != schema["type"])
@@ -146,10 +146,11 @@ def _checks(value: Column, schema: Schema, pointer: str) -> Iterator[Column]:
         yield _violation(pointer, "enum", ~text.isin(*schema["enum"]))
     if "minLength" in schema:
         yield _violation(pointer, "minLength", F.length(text) < schema["minLength"])
+    lost = F.when(number.isNotNull(), value["rounded_off"])
     if "minimum" in schema:
-        yield _violation(pointer, "minimum", number < schema["minimum"])
+        yield _violation(pointer, "minimum", F.coalesce(F.nullifzero(number - schema["minimum"]), lost) < 0)
     if "maximum" in schema:
-        yield _violation(pointer, "maximum", number > schema["maximum"])
+        yield _violation(pointer, "maximum", F.coalesce(F.nullifzero(number - schema["maximum"]), lost) > 0)
     if "required" in schema:
         yield _for_members(pointer, "required", F.array_except(F.lit(list(schema["required"])), keys))
     if schema.get("additionalProperties") is False:

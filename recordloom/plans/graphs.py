@@ -1,8 +1,8 @@
 """Breadth-first search over a table that holds many graphs of very different sizes.
 
 Graphs that are measured to be small are searched inside tasks, many at a time, at the cost of one shuffle however
-deep they are. Larger graphs never meet in one task: they are searched by one join per level, until what is
-left of them is small.
+deep they are. Larger graphs never meet in one task. Their first levels, which as a rule hold nearly all
+nodes, are searched by one join each. If what is left is still large, it is contracted.
 """
 
 from collections import deque
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from recordloom.plans import contraction
 from recordloom.plans.bundles import map_bundles
 from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
@@ -24,7 +25,7 @@ from recordloom.sources import folders
 MAX_LOCAL_GRAPH_SETTING = "spark.recordloom.maxLocalGraphSize"
 DEFAULT_MAX_LOCAL_GRAPH = 250_000
 
-_FIRST_LEVELS = 4
+_FIRST_LEVELS, _MOST_LEVELS = 4, 8
 
 
 def with_depths(nodes: DataFrame, graph: Sequence[str], node: str, targets: str, is_start: str) -> DataFrame:
@@ -49,8 +50,21 @@ def _search(linked: DataFrame, graph: Sequence[str], node: str, levels: int) ->
 
     large = materialize(sizes.where(F.col("size") > limit).select(*graph))
     small_depths = _search_in_tasks(lookup(linked, large, graph, "anti"), graph, node, bundles)
-    large_depths = _search_by_joins(materialize(lookup(linked, large, graph, "semi")), graph, node, levels)
-    return small_depths.unionByName(large_depths)
+    rest = lookup(linked, large, graph, "semi")
+    if levels > _MOST_LEVELS:
+        return small_depths.unionByName(_search_by_contraction(rest, graph, node, limit))
+    return small_depths.unionByName(_search_by_joins(materialize(rest), graph, node, levels))
+
+
+def _search_by_contraction(linked: DataFrame, graph: Sequence[str], node: str, limit: int) -> DataFrame:
+    """All graphs become one, in which a common source leads to every start at no cost."""
+    numbered = materialize(linked.withColumn("_number", F.monotonically_increasing_id()))
+    tails = numbered.select(*graph, F.explode("_targets").alias(node), F.col("_number").alias("_tail"))
+    links = tails.join(numbered.select(*graph, node, "_number"), [*graph, node]).select("_tail", "_number", F.lit(1))
+    starts = numbered.where("_is_start").select(F.lit(contraction.SOURCE), "_number", F.lit(0))
+    depths = contraction.distances(links.union(starts).toDF("tail", "head", "length"), limit).toDF("_number", "depth")
+    found = numbered.join(depths, "_number", "left").withColumn("depth", F.col("depth").cast("int"))
+    return found.drop("_number", "_targets", "_is_start")
 
 
 def _search_in_tasks(linked: DataFrame, graph: Sequence[str], node: str, bundles: int) -> DataFrame:

@@ -4,7 +4,7 @@ Tables are external. Emptying or reloading one points it at a new folder, and dr
 none of this deletes data and readers that have started keep the state that they started with.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,21 +26,37 @@ class ColumnDefinition:
     def ddl(self) -> str:
         """The column as it stands in CREATE TABLE."""
         default = "" if self.default is None else f" DEFAULT {self.default}"
-        comment = "" if self.comment is None else f" COMMENT {_literal(self.comment)}"
-        return f"{_identifier(self.name)} {self.data_type}{default}{comment}"
+        comment = "" if self.comment is None else f" COMMENT {literal(self.comment)}"
+        return f"{identifier(self.name)} {self.data_type}{default}{comment}"
+
+
+def columns_of(
+    rows: DataFrame, defaults: Mapping[str, str] | None = None, comments: Mapping[str, str] | None = None
+) -> list[ColumnDefinition]:
+    """The columns of a table for these rows, with the given defaults and comments."""
+    defaults, comments = defaults or {}, comments or {}
+    return [ColumnDefinition(name, kind, defaults.get(name), comments.get(name)) for name, kind in rows.dtypes]
 
 
 def create_namespace(spark: SparkSession, name: str, comment: str = "") -> None:
     """Create a namespace if it is absent. It gets an empty folder of its own, since Spark deletes that on a drop."""
-    location = _literal(folders.qualified(spark, folders.fresh_folder(spark, "namespace")))
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(name)} COMMENT {_literal(comment)} LOCATION {location}")
+    location = literal(folders.qualified(spark, folders.fresh_folder(spark, "namespace")))
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {identifier(name)} COMMENT {literal(comment)} LOCATION {location}")
 
 
 def drop_namespace(spark: SparkSession, name: str) -> None:
     """Drop a namespace if it exists. It must have no tables left, and no files in its folder."""
     if spark.catalog.databaseExists(name) and folders.list_names(spark, spark.catalog.getDatabase(name).locationUri):
         raise ValueError(f"dropping the namespace {name} would delete the files in its folder")
-    spark.sql(f"DROP NAMESPACE IF EXISTS {_identifier(name)} RESTRICT")
+    spark.sql(f"DROP NAMESPACE IF EXISTS {identifier(name)} RESTRICT")
+
+
+def drop_everything(spark: SparkSession, namespace: str) -> None:
+    """Drop a namespace, if it exists, with its views and external tables. The tables' files stay."""
+    if spark.catalog.databaseExists(namespace):
+        for name in list_tables(spark, namespace):
+            (drop_view if spark.catalog.getTable(name).tableType == "VIEW" else drop_table)(spark, name)
+        drop_namespace(spark, namespace)
 
 
 def list_namespaces(spark: SparkSession) -> list[str]:
@@ -49,17 +65,26 @@ def list_namespaces(spark: SparkSession) -> list[str]:
 
 
 def list_tables(spark: SparkSession, namespace: str) -> list[str]:
-    """The qualified names of a namespace's tables."""
-    return sorted(f"{namespace}.{table.name}" for table in spark.catalog.listTables(namespace) if not table.isTemporary)
+    """The qualified names of a namespace's tables and views."""
+    listed = spark.sql(f"SHOW TABLES IN {identifier(namespace)}").collect()
+    return sorted(f"{namespace}.{table.tableName}" for table in listed if not table.isTemporary)
 
 
 def create_table(
-    spark: SparkSession, name: str, columns: Sequence[ColumnDefinition], location: str, comment: str = ""
+    spark: SparkSession,
+    name: str,
+    columns: Sequence[ColumnDefinition],
+    location: str,
+    comment: str = "",
+    partition_by: Sequence[str] = (),
 ) -> None:
-    """Create a typed Parquet table at ``location`` if it is absent."""
+    """Create a typed Parquet table, if it is absent, over the file or folder at ``location``."""
+    locate = folders.qualified if folders.is_file(spark, location) else folders.make_folder
+    partitioning = f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})" if partition_by else ""
+    commenting = f"COMMENT {literal(comment)}" if comment else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({', '.join(column.ddl() for column in columns)}) "
-        f"USING parquet COMMENT {_literal(comment)} LOCATION {_literal(folders.make_folder(spark, location))}"
+        f"CREATE TABLE IF NOT EXISTS {identifier(name)} ({', '.join(column.ddl() for column in columns)}) "
+        f"USING parquet {partitioning} {commenting} LOCATION {literal(locate(spark, location))}"
     )
 
 
@@ -67,12 +92,12 @@ def truncate_table(spark: SparkSession, name: str, new_location: str) -> None:
     """Empty a table without a scan, keeping its schema, by pointing it at a new folder."""
     if folders.list_names(spark, new_location):
         raise FileExistsError(f"{new_location} is not empty")
-    spark.sql(f"ALTER TABLE {_identifier(name)} SET LOCATION {_literal(folders.make_folder(spark, new_location))}")
+    spark.sql(f"ALTER TABLE {identifier(name)} SET LOCATION {literal(folders.make_folder(spark, new_location))}")
 
 
 def insert_into(name: str, rows: DataFrame) -> None:
     """Append rows by column name. The columns that they omit take the table's defaults."""
-    rows.sparkSession.sql(f"INSERT INTO {_identifier(name)} BY NAME SELECT * FROM {{rows}}", rows=rows)
+    rows.sparkSession.sql(f"INSERT INTO {identifier(name)} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
@@ -95,7 +120,7 @@ def drop_table(spark: SparkSession, name: str) -> None:
     """Drop an external table if it exists."""
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
         raise ValueError(f"dropping the managed table {name} would delete its files")
-    spark.sql(f"DROP TABLE IF EXISTS {_identifier(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {identifier(name)}")
 
 
 def create_view(name: str, rows: DataFrame) -> DataFrame:
@@ -106,22 +131,24 @@ def create_view(name: str, rows: DataFrame) -> DataFrame:
 
 def drop_view(spark: SparkSession, name: str) -> None:
     """Drop a view if it exists."""
-    spark.sql(f"DROP VIEW IF EXISTS {_identifier(name)}")
+    spark.sql(f"DROP VIEW IF EXISTS {identifier(name)}")
 
 
 def create_routine(spark: SparkSession, name: str, parameters: str, returns: str, body: str) -> None:
     """Create or replace a SQL function for this session. Spark inlines its body into the queries that call it."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {_identifier(name)}({parameters}) RETURNS {returns} RETURN {body}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {identifier(name)}({parameters}) RETURNS {returns} RETURN {body}")
 
 
 def drop_routine(spark: SparkSession, name: str) -> None:
     """Drop a routine if it exists."""
-    spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {_identifier(name)}")
+    spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {identifier(name)}")
 
 
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
+    """A dotted name, quoted for SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """A text, quoted for SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,15 +6,12 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from recordloom.functions import strict_json
 from recordloom.functions.times import ROUND_TRIP_FORMAT
 
 _SPELLING = {"timestampFormat": ROUND_TRIP_FORMAT, "timeZone": "UTC"}
-_DATE, _TIME = r"[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}", r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-# The ISO 8601 forms of the types that JSON has to spell as strings.
-_TEXT_FORMS = {"date": _DATE, "timestamp_ntz": _DATE + _TIME, "timestamp": _DATE + _TIME + "(Z|[+-][0-9]{2}:[0-9]{2})"}
 
 
 def member_name(column: str) -> str:
@@ -55,42 +52,9 @@ def parse_lines(
     parsed = guessed.withColumn("_is_exact", as_line(F.col("_guess")).eqNullSafe(F.col("line")))
     parsed = parsed.withColumn("_value", strict_json.parse_strict(F.when(~is_exact, F.try_validate_utf8("line"))))
 
-    checked, fits = _typed(F.col("_value"), declared, allow_others)
+    checked, fits = strict_json.as_type(F.col("_value"), declared, allow_others)
     records = parsed.withColumn("_record", F.when(is_exact, F.col("_guess")).otherwise(checked))
     values = {name: F.col("_record")[naming(name)] for name in schema.names}
     required = [F.col("_record"), *(values[field.name] for field in schema if not field.nullable)]
     fits = reduce(and_, (value.isNotNull() for value in required), is_exact | fits)
     return records.select(*(value.alias(name) for name, value in values.items()), *lines.columns, fits.alias("fits"))
-
-
-def _typed(value: Column, data_type: DataType, allow_others: bool) -> tuple[Column, Column]:
-    """A JSON value in its declared type, and whether that loses nothing."""
-    if isinstance(data_type, StructType):
-        keys = F.map_keys(strict_json.members(value))
-        fields = [_typed(strict_json.member(value, field.name), field.dataType, allow_others) for field in data_type]
-        record = F.struct(*(field.alias(name) for name, (field, _) in zip(data_type.names, fields)))
-        has_no_others = F.lit(True) if allow_others else F.size(F.array_except(keys, F.lit(data_type.names))) == 0
-        typed, is_whole = F.when(keys.isNotNull(), record), reduce(and_, (fits for _, fits in fields), has_no_others)
-    elif isinstance(data_type, ArrayType):
-        items = strict_json.as_array(value)
-        typed = F.transform(items, lambda item: _typed(item, data_type.elementType, allow_others)[0])
-        is_whole = F.forall(items, lambda item: _typed(item, data_type.elementType, allow_others)[1])
-    else:
-        typed, is_whole = _scalar(value, data_type), F.lit(True)
-    return typed, value.isNull() | F.is_variant_null(value) | (typed.isNotNull() & is_whole)
-
-
-def _scalar(value: Column, data_type: DataType) -> Column:
-    text, name = strict_json.as_string(value), data_type.typeName()
-    if name == "string":
-        return text
-    if name in _TEXT_FORMS:
-        return F.when(text.rlike(rf"\A{_TEXT_FORMS[name]}\z"), text.try_cast(data_type))
-    if isinstance(data_type, IntegralType):
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
-    if isinstance(data_type, NumericType):
-        number = value.try_cast(data_type)
-        return F.when(number.cast("double") == strict_json.as_number(value), number)
-    if name == "boolean":
-        return strict_json.as_boolean(value)
-    raise ValueError(f"JSON records cannot hold a {data_type.simpleString()}")

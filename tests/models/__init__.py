@@ -8,7 +8,7 @@ MODELS = {
         *(orders.process_order_commands, orders.run_order_flow, orders.apply_versioned),
         *(orders.retry_conflicts, orders.reserve_stock, orders.hold_stock, orders.fulfil_orders),
         *(events.recover_sagas, releases.configure_dependencies),
-        *(payloads.upcast_events, payloads.parse_json_strict, payloads.merge_tags),
+        *(payloads.upcast_events, payloads.parse_json_strict, payloads.merge_tags, payloads.profile_event_schemas),
         *(payloads.sign_records, payloads.verify_records, payloads.reject_replays),
         *(releases.deploy_releases, releases.revision_history, releases.merge_layers, releases.validate_documents),
         *(releases.diff_revisions, releases.lock_dependencies, releases.match_versions),

@@ -9,6 +9,9 @@ from tests.models.common import ascii_lower, parse_json, strict_object, unique_k
 from tests.support.awkward import request_message
 from tests.support.tables import load, load_once
 
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+_JSON_TYPES |= dict.fromkeys([int, float], "number")
+
 
 def upcast_events(data_dir):
     for event in load(data_dir, "order_events"):
@@ -28,6 +31,33 @@ def upcast_events(data_dir):
             yield event.delivery_id, _typed(channel, str), _typed(city, str), _typed(express, bool), None
 
 
+def profile_event_schemas(data_dir):
+    def fields(value, pointer=""):
+        for key, below in value.items() if isinstance(value, dict) else ():
+            step = pointer + "/" + key.replace("~", "~0").replace("/", "~1")
+            yield step, _JSON_TYPES[type(below)]
+            yield from fields(below, step)
+
+    firsts = {event.event_id: event for event in reversed(load_once(data_dir, "order_events", "delivery_id"))}
+    payloads = defaultdict(list)
+    for event in firsts.values():
+        if (payload := strict_object(event.payload)) is not None:
+            payloads[event.schema_version].append(dict(fields(payload)))
+    before = {}
+    for version, found in sorted(payloads.items()):
+        now = {}
+        for pointer in set(before).union(*found):
+            kinds = [payload[pointer] for payload in found if pointer in payload]
+            values = sorted(kind for kind in kinds if kind != "null")
+            kind, is_usual = max(values, key=values.count, default=None), 2 * len(kinds) > len(found)
+            old_kind, was_usual = before.get(pointer, (None, False))
+            kept = "retyped" if kind and old_kind and kind != old_kind else "unchanged"
+            change = [["stray", "removed"], ["added", kept]][is_usual][was_usual]
+            yield version, pointer, kind, len(kinds), kinds.count("null"), len(values) - values.count(kind), change
+            now |= {pointer: (kind, is_usual)} if kinds else {}
+        before = now
+
+
 def parse_json_strict(data_dir):
     for request in _posted(data_dir, "/users"):
         reason = _user_fault(request.body)

@@ -1,6 +1,7 @@
 """Checking any job's result against its independent statement."""
 
 import inspect
+import json
 
 from recordloom.jobs import all_jobs, equivalent_sql
 from tests.models import MODELS
@@ -22,6 +23,13 @@ def assert_right_result(name, result, data_dir):
         assert result.columns == expected.column_names
         assert_same_rows(tuples(result), expected.to_pylist())
     elif name in MODELS:
-        assert_same_rows(tuples(result), MODELS[name](data_dir))
+        assert_same_rows(*(_in_any_spelling(rows, result.columns) for rows in (tuples(result), MODELS[name](data_dir))))
     else:
         LAWS[name](tuples(result), data_dir)
+
+
+def _in_any_spelling(rows, columns):
+    def respelled(name, value):
+        return json.dumps(json.loads(value), sort_keys=True) if name == "json_value" and value else value
+
+    return [[respelled(*cell) for cell in zip(columns, row, strict=True)] for row in rows]

@@ -3,8 +3,12 @@
 All payloads and settings here are made up for the tests.
 """
 
+import json
+from decimal import Decimal
+
 import pytest
 
+from recordloom.sources.outputs import Output
 from tests.support.results import TABLE_JOBS
 from tests.support.tables import assert_same_rows, tuples, write_tables
 
@@ -66,3 +70,45 @@ def test_revisions(result):
     assert [row[1:] for row in deployed] == [(1, "r:1"), (2, "r:1"), (3, "r:1")] + [(None, None)] * 3
     changed = [(2, "/x" + "/a" * 5000), (2, "/x"), (3, "/x"), (3, f"/x/{LONG_KEY}"), (3, f"/x/{LONG_KEY}2")]
     assert_same_rows(result("diff_revisions", "revision", "pointer"), changed)
+
+
+def test_a_string_of_21_million_characters_is_read_whole(spark, tmp_path):
+    text, request = "é" + "x" * 21_000_000, {"http_method": "POST", "request_id": 1}
+    event = {"schema_version": 3, "payload": json.dumps({"shipping": {"city": text, "express": True}})}
+    posts = [
+        {**request, "request_url": "/users", "body": json.dumps({"name": text})},
+        {**request, "request_id": 2, "request_url": "/tags", "body": json.dumps({"tags": ["a", text]})},
+    ]
+    data_dir = write_tables(tmp_path, order_events=[event], api_requests=posts)
+    wanted = {"upcast_events": "city", "parse_json_strict": "user_name", "merge_tags": "merged_tags[1]"}
+    for name, value in wanted.items():
+        lengths = TABLE_JOBS[name](spark, data_dir).selectExpr(f"length({value})", "reject_reason")
+        assert tuples(lengths) == [(len(text), None)]
+
+
+def test_numbers_keep_their_exact_values(spark, tmp_path, output_dir):
+    numbers = ["7" * 400, "1e-400", "9007199254740993.0", "1e23", "9007199254740992", "0." + "3" * 50, "-1.5E+9999"]
+    action = {"namespace_name": "n", "release_name": "r", "kind": "upgrade", "chart": "c", "chart_version": "1"}
+    counts = ["4.00000000000000000001", "40e-1", "1e400", "50.0"]
+    overrides = [f'{{"x":{number}}}' for number in numbers] + [f'{{"replicaCount":{count}}}' for count in counts]
+    data_dir = write_tables(
+        tmp_path,
+        chart_versions=[{"package_id": 1, "chart": "c", "chart_version": "1", "default_values": BASE}],
+        release_actions=[
+            {**action, "action_id": no, "reuse_values": False, "overrides": text} for no, text in enumerate(overrides)
+        ],
+    )
+    leaves = TABLE_JOBS["merge_layers"](spark, data_dir).where("pointer = '/x'").orderBy("action_id")
+    found = [(Decimal(spelled), number) for spelled, number in tuples(leaves.select("json_value", "number_value"))]
+    assert found == [(Decimal(number), float(number)) for number in numbers]
+
+    TABLE_JOBS["deploy_releases"](spark, data_dir, output_dir)
+    history = tuples(Output(spark, output_dir).read("history").orderBy("action_id").select("values"))
+    assert [json.loads(values, parse_float=Decimal)["x"] for (values,) in history[:7]] == list(map(Decimal, numbers))
+    assert TABLE_JOBS["diff_revisions"](spark, data_dir).where("pointer = '/x'").count() == 7
+
+    violations = tuples(TABLE_JOBS["validate_documents"](spark, data_dir).select("action_id", "rule_name"))
+    assert sorted(violations) == [(7, "type"), (9, "maximum")]
+    schema = {"properties": {"replicaCount": {"maximum": 4}, "x": {"maximum": 0}}}
+    too_high = tuples(TABLE_JOBS["validate_documents"](spark, data_dir, schema).select("action_id"))
+    assert {action_id for (action_id,) in too_high} == set(range(11)) - {6, 8}

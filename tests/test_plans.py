@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from itertools import product
 from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from recordloom.plans import counters
+from recordloom.plans import contraction, counters
 from recordloom.plans.chains import fold_from_roots
 from recordloom.plans.graphs import MAX_LOCAL_GRAPH_SETTING, with_depths
 from recordloom.plans.joins import MAX_ATTACHED_BYTES_SETTING, attach, fan_out, flag_existing, lookup
@@ -168,6 +169,30 @@ def test_search_has_no_depth_limit(spark, length, local_limit):
     assert_same_rows(tuples(depths), [(1, depth, depth) for depth in range(length)])
 
 
+def test_a_long_chain_above_the_local_limit_takes_logarithmically_many_passes(spark):
+    order = random.Random(1).sample(range(10_000), 10_000)
+    neighbours = [order[max(level - 1, 0) : level + 2] for level in range(10_000)]
+    chain = frame("g int, id int, to array<int>", [(1, *row) for row in zip(order, neighbours)])
+    passes = mock.patch.object(contraction, "materialize", wraps=contraction.materialize)
+    with temporary_settings(spark, {MAX_LOCAL_GRAPH_SETTING: "500"}), passes as stored:
+        depths = with_depths(chain.withColumn("root", F.col("id") == order[0]), ["g"], "id", "to", "root")
+    assert_same_rows(tuples(depths), [(1, node, depth) for depth, node in enumerate(order)])
+    assert 0 < stored.call_count <= 25
+
+
+def test_contraction_is_exact_with_cycles_ladders_a_hub_and_a_dense_core():
+    draw = random.Random(2)
+    links = [(contraction.SOURCE, 0, 0), (5000, 5001, 1), (5001, 3, 1), *((node, 7, 1) for node in range(0, 100, 4))]
+    links += [(node, node + step, draw.randint(0, 9)) for node in range(2, 100) for step in (-1, 1, draw.randint(0, 2))]
+    links += [(0, 2, 1), *((one, other, draw.randint(1, 9)) for one in range(100, 110) for other in range(100, 110))]
+    expected = {contraction.SOURCE: 0}
+    for _, (tail, head, length) in product(range(110), links):
+        if tail in expected:
+            expected[head] = min(expected.get(head, 10**9), expected[tail] + length)
+    found = contraction.distances(frame("tail bigint, head bigint, length int", links), local_limit=10)
+    assert_same_rows(tuples(found), [pair for pair in expected.items() if pair[0] != contraction.SOURCE])
+
+
 def test_values_are_folded_from_the_root_down():
     links = [(1, n, n - 1 if n else None, letter) for n, letter in enumerate("abcdefghij")] + [(1, 99, 3, "X")]
     folded = fold_from_roots(frame("k int, n int, up int, text string", links), ["k"], "n", "up", "text", F.concat)

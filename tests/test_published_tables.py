@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordloom.jobs.changes import saves
-from recordloom.jobs.events import history
+from recordloom.jobs.events import history, versions
 from recordloom.jobs.integrity import files
 from recordloom.jobs.orders import commands, stock
 from recordloom.jobs.releases import deployments
@@ -89,7 +89,7 @@ def test_refused_nodes_and_batches_are_reported_with_reasons(spark, awkward_dir,
 
 def test_quarantined_payloads_are_kept_as_they_came(spark, awkward_dir, output_dir):
     cases = [
-        (history.upcast_events, "order_events", "delivery_id", "payload"),
+        (versions.upcast_events, "order_events", "delivery_id", "payload"),
         (payloads.parse_json_strict, "api_requests", "request_id", "body"),
     ]
     for job, table, key, text in cases:

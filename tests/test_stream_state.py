@@ -121,7 +121,7 @@ def test_windows_close_and_rows_for_closed_ones_become_corrections(spark, tmp_pa
 
 def test_timers_raise_follow_ups_and_decided_sagas_leave_the_state(spark, tmp_path, output_dir):
     steps = [
-        ([(SUBMITTED, order, order // 5 * 2, 2) for order in (1, 2, 3, 5)] + [(RESERVED, 4, 2, 2)], {1, 2, 3, 4, 5}, {}),
+        ([(SUBMITTED, no, no // 5 * 2, 2) for no in (1, 2, 3, 5)] + [(RESERVED, 4, 2, 2)], {1, 2, 3, 4, 5}, {}),
         ([(RESERVED, 1, 3, 3), (FAILED, 2, 3, 3), (SUBMITTED, 4, 1, 4)], {3, 5}, {2: "compensate"}),
         ([("LineAdded", 9, 24, 24)], {5}, {2: "compensate", 3: "timed_out"}),
         # Late events: a result in time, a result before the one that counted, and a much earlier submission.
