@@ -1,8 +1,8 @@
 """The leaves of merged JSON documents (RFC 7396) as rows, worked out in Spark's own process.
 
-Each step takes every object one level down: it gathers the members that the object's patches have, in linear time,
-and explodes them. Nothing is shuffled. Only rows with a document that a variant would not hold exactly, or that is
-nested more deeply than there are steps, are merged in Python.
+Every layer is exploded into one row per path. Sorted by path, each value comes right before all that lies below it,
+so running windows can tell which values a later layer has replaced or deleted. Only the documents are shuffled. A row
+is merged in Python only if a variant would not hold one of its documents exactly, or one has more than ``LEVELS``.
 """
 
 from functools import reduce
@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.functions.merge_patch import merged_leaves
-from recordloom.functions.rules import decode
-from recordloom.functions.strict_json import members, parse_within_limits
-from recordloom.functions.text import replace
+from recordloom.functions.strict_json import parse_within_limits
+from recordloom.session import shuffle_width
 
 LEVELS = 8
 
@@ -26,18 +25,29 @@ _FLAT = rf'{_EXACT_STRING}|[^"{{}}0-9.]++|{_EXACT_NUMBER}'
 _EXACT_AND_SHALLOW = reduce(lambda inner, _: rf"(?:{_FLAT}|\{{{inner}\}})*+", range(LEVELS), f"(?:{_FLAT})*+")
 _WITH_SHORT_KEYS = rf'(?:[^"]++|"(?:[^"\\]|\\.){{0,{_MAX_KEY_LENGTH}}}+"|"(?:[^"\\]++|\\.)*+"(?!\s*+:))*+'
 
-_PATCHES = "array<struct<layer_no: int, value: variant>>"
+_STEP = "concat(path, replace(replace(key, '~', '~0'), '/', '~1'), '/')"
+_TYPED = [
+    "if(depth > 0, left(path, length(path) - 1), NULL) AS pointer",
+    "CASE WHEN depth = 0 THEN NULL WHEN is_object THEN '{}' ELSE to_json(value) END AS json_value",
+    """decode(left(json_value, 1), NULL, NULL, '"', 'string', 't', 'boolean', 'f', 'boolean', '[', 'array',
+        '{', 'object', 'number') AS value_type""",
+    "if(value_type IN ('string', 'boolean'), try_cast(value AS string), NULL) AS text_value",
+    """CASE value_type WHEN 'number' THEN try_cast(json_value AS double)
+        WHEN 'array' THEN json_array_length(json_value) END AS number_value""",
+    "if(depth > 0, layer_no, NULL) AS layer_no",
+]
 
 
-def leaf_rows(rows: DataFrame, layers: Column) -> DataFrame:
-    """Each row once per leaf of its merged array of ``layers``, with the fields that ``merged_leaves`` gives.
+def leaf_rows(rows: DataFrame, layers: str) -> DataFrame:
+    """Each row once per leaf of its merged array of ``layers``, which the fields of ``merged_leaves`` replace.
 
-    A row whose layers are not all JSON objects without repeated keys comes once, with a null ``pointer``.
+    A row whose layers are not all JSON objects without repeated keys comes once, with a null ``pointer``. The other
+    columns must tell the rows apart.
     """
-    given = rows.withColumn("_layers", layers)
-    is_ordinary = F.coalesce(F.forall("_layers", lambda text: text.isNull() | _is_ordinary(text)), F.lit(False))
-    in_python = given.where(~is_ordinary).select(*rows.columns, F.inline_outer(merged_leaves("_layers")))
-    return _merged_in_spark(given.where(is_ordinary)).select(*in_python.columns).union(in_python)
+    kept = [name for name in rows.columns if name != layers]
+    is_ordinary = F.coalesce(F.forall(layers, lambda text: text.isNull() | _is_ordinary(text)), F.lit(False))
+    in_python = rows.where(~is_ordinary).select(*kept, F.inline_outer(merged_leaves(layers)))
+    return _merged_in_spark(rows.where(is_ordinary), layers, kept).select(*in_python.columns).union(in_python)
 
 
 def _is_ordinary(text: Column) -> Column:
@@ -47,56 +57,44 @@ def _is_ordinary(text: Column) -> Column:
     return (size <= _MAX_BYTES) & has_few_arrays & has_short_keys & text.rlike(rf"\A{_EXACT_AND_SHALLOW}\z")
 
 
-def _merged_in_spark(rows: DataFrame) -> DataFrame:
-    """A node is the last value given at a pointer and, if that is an object, all ``patches`` that make it up."""
+def _merged_in_spark(rows: DataFrame, layers: str, kept: list[str]) -> DataFrame:
+    documents = rows.repartition(shuffle_width(rows.sparkSession), *kept).select(*kept, F.posexplode(layers))
+    nodes = _path_rows(documents.toDF(*kept, "layer_no", "text").dropna(subset="text"), [*kept, "layer_no"])
+    in_order = f"OVER (PARTITION BY {', '.join(kept)} ORDER BY path, layer_no)"
+    running = f"{in_order[:-1]} ROWS UNBOUNDED PRECEDING)"
 
-    def parsed(text: Column, layer_no: Column) -> Column:
-        return F.struct(layer_no.alias("layer_no"), parse_within_limits(F.coalesce(text, F.lit("{}"))).alias("value"))
+    # A value that is no object cuts off all that earlier layers have below its path, and a bad document everything.
+    cut = f"CASE WHEN NOT is_object THEN layer_no WHEN path != lag(path) {in_order} THEN -1 END AS cut"
+    nodes = nodes.selectExpr("*", cut, f"path IS DISTINCT FROM lead(path) {in_order} AS is_last")
+    cuts_above = (f"if(depth > {n}, last(if(depth = {n}, cut, NULL), true) {running}, -1)" for n in range(1, LEVELS))
+    is_sound = f"bool_and(is_object OR depth > 0) {running}"
+    survives = f"{is_sound} AND layer_no > greatest({', '.join(cuts_above)}) AND NOT is_variant_null(value)"
+    nodes = nodes.selectExpr("*", f"is_last AND if(depth = 0, NOT {is_sound}, {survives}) AS counts").where("counts")
 
-    # Exploding one element keeps the planner from copying the parser to every use of its result.
-    patches = rows.withColumn("_layers", F.explode(F.array(F.transform("_layers", parsed))))
-    is_valid = F.forall("_layers", lambda patch: _is_object(patch["value"]))
-    root = F.when(is_valid, F.get("_layers", 0).withField("patches", F.col("_layers")))
-    nodes = patches.withColumns({"pointer": F.when(is_valid, ""), "_node": root}).drop("_layers")
+    leaves = nodes.selectExpr("*", f"lead(depth, 1, 0) {in_order} <= depth AS is_leaf").where("is_leaf")
+    return leaves.selectExpr(*kept, *_TYPED)
 
-    children = F.explode_outer(_children(F.col("_node.patches"))).alias("_key", "_child")
-    below = F.concat("pointer", F.lit("/"), replace(F.col("_key"), ("~", "~0"), ("/", "~1")))
-    finished = F.col("_node").withField("patches", F.lit(None).cast(_PATCHES))
-    step = {"pointer": F.coalesce(below, "pointer"), "_node": F.coalesce("_child", finished)}
-    for _ in range(LEVELS):
-        nodes = nodes.select("*", children).withColumns(step).drop("_key", "_child")
-    return _typed(nodes.where(~F.col("pointer").eqNullSafe("")))
 
+def _path_rows(documents: DataFrame, kept: list[str]) -> DataFrame:
+    """Every value outside arrays, the root included, with its ``depth`` and its ``path``, a pointer and a slash.
 
-def _children(patches: Column) -> Column:
-    """The members of a merged object as nodes by key. A value that is no object ends all earlier patches of its key."""
-
-    def with_patch(nodes: Column, patch: Column) -> Column:
-        def updated(key: Column, node: Column, value: Column) -> Column:
-            own = patch["layer_no"].alias("layer_no"), value.alias("value")
-            all_patches = F.concat(F.coalesce(node["patches"], F.array()), F.array(F.struct(*own)))
-            newer = F.struct(*own, F.when(_is_object(value), all_patches).alias("patches"))
-            return F.when(value.isNull(), node).otherwise(newer)
-
-        return F.map_zip_with(nodes, members(patch["value"]), updated)
-
-    nothing = F.create_map().cast(f"map<string, struct<layer_no: int, value: variant, patches: {_PATCHES}>>")
-    return F.map_filter(F.aggregate(patches, nothing, with_patch), lambda _, node: ~F.is_variant_null(node["value"]))
-
-
-def _is_object(value: Column) -> Column:
-    return value.try_cast("struct<any: boolean>").isNotNull()
-
-
-def _typed(leaves: DataFrame) -> DataFrame:
-    """An object that is a leaf has lost all its members."""
-    value, spelled, kind = F.col("_node.value"), F.col("json_value"), F.col("value_type")
-    kinds = {'"': "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
-    kinds |= dict.fromkeys("-0123456789", "number")
-    number = F.when(kind == "number", spelled.try_cast("double")).when(kind == "array", F.json_array_length(spelled))
-    text = F.when(kind.isin("string", "boolean"), value.try_cast("string"))
-    return (
-        leaves.withColumn("json_value", F.when(_is_object(value), "{}").otherwise(F.to_json(value)))
-        .withColumn("value_type", decode(F.substring(spelled, 1, 1), kinds))
-        .withColumns({"text_value": text, "number_value": number, "layer_no": F.col("_node.layer_no")})
+    The explosions follow each branch to its end. An object is listed by the first branch that leads through it.
+    """
+    branches = documents.withColumn("value", F.explode(F.array(parse_within_limits(F.col("text")))))
+    branches = branches.selectExpr(*kept, "'/' AS path", "0 AS depth", "0 AS fork", "value")
+    for level in range(1, LEVELS + 1):
+        members = "posexplode_outer(try_cast(value AS map<string, variant>)) AS (place, key, member)"
+        branches = branches.selectExpr("*", members).selectExpr(
+            *kept,
+            f"if(key IS NULL, path, {_STEP}) AS path",
+            f"if(key IS NULL, depth, {level}) AS depth",
+            f"if(place > 0, {level}, fork) AS fork",
+            "coalesce(member, value) AS value",
+        )
+    return branches.selectExpr("*", "explode(sequence(fork, depth)) AS level").selectExpr(
+        *kept,
+        "if(level = depth, path, concat(substring_index(path, '/', level + 1), '/')) AS path",
+        "level AS depth",
+        "level < depth OR try_cast(value AS map<string, variant>) IS NOT NULL AS is_object",
+        "if(level = depth, value, NULL) AS value",
     )

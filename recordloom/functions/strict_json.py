@@ -159,7 +159,8 @@ def _scalar(value: Column, data_type: DataType) -> Column:
 
 def _or_restated(parsed: Column, text: Column, is_numbered: bool) -> Column:
     refused = F.when((F.octet_length(text) > _SAFE_TEXT_BYTES) & parsed.isNull(), text)
-    return F.coalesce(_restated(refused, F.lit(is_numbered)), parsed)
+    # The planner copies a deterministic expression, with all its inputs, to every use of its result.
+    return F.coalesce(_restated.asNondeterministic()(refused, F.lit(is_numbered)), parsed)
 
 
 @F.arrow_udf(VariantType())

@@ -64,7 +64,7 @@ def parse_json_strict(rows: DataFrame, payload: str, fields: Mapping[str, str],
     present, declared = F.map_keys(strict_json.members(document)), F.array(*map(F.lit, fields))
     values = {field: _JSON_READERS[kind](strict_json.member(document, field)) for field, kind in fields.items()}
     faults = {
-        "malformed": document.isNull() & strict_json.parse_numbered(F.col(payload)).isNull(),
+        "malformed": document.isNull() & strict_json.parse_numbered(F.when(document.isNull(), F.col(payload))).isNull(),
         "duplicate_key": document.isNull(),
         "null_document": F.is_variant_null(document),
         "not_object": present.isNull(),

@@ -80,7 +80,7 @@ def merge_layers(deployments: DataFrame) -> DataFrame:
     layers = F.when(F.col("package_id").isNotNull(), layers_over(F.col("default_values"))).otherwise(F.lit([""]))
     stacks = deployments.select("action_id", "package_id", layers.alias("layers"), F.size(layers).alias("layer_count"))
     faults = {"unknown_package": F.col("package_id").isNull(), "bad_document": F.col("pointer").isNull()}
-    leaves = with_reject_reason(leaf_rows(stacks, F.col("layers")), faults)
+    leaves = with_reject_reason(leaf_rows(stacks, "layers"), faults)
     layer = F.col("layer_no")
     source = first_that_applies(
         {
@@ -90,7 +90,7 @@ def merge_layers(deployments: DataFrame) -> DataFrame:
             "value_files": F.lit(True),
         }
     )
-    return leaves.withColumn("source_column", source).drop("package_id", "layers", "layer_count", "layer_no")
+    return leaves.withColumn("source_column", source).drop("package_id", "layer_count", "layer_no")
 
 
 def with_checked_document(rows: DataFrame, layers: Column, schema: Schema, name: str) -> DataFrame:

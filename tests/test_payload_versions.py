@@ -46,14 +46,14 @@ def test_ordinary_documents_merge_without_python_as_they_do_with_it():
         return F.raise_error("merged in Python").cast(merge_patch.merged_leaves.returnType)
 
     with mock.patch.object(leaf_rows, "merged_leaves", no_python):
-        assert_same_rows(leaves(leaf_rows.leaf_rows(rows, F.col("layers")).drop("layers")), expected)
+        assert_same_rows(leaves(leaf_rows.leaf_rows(rows, "layers")), expected)
 
 
 def test_bad_and_unusual_documents_get_the_same_answer_on_either_path():
     deep = '{"a":' * (leaf_rows.LEVELS + 1) + "1" + "}" * (leaf_rows.LEVELS + 1)
     texts = ["[]", "null", "", '{"a":1,"a":1}', "{} x", '{"a":', deep, '{"a":1e23}', r'{"a":"\ud800"}', "{}"]
     rows = frame("no int, layers array<string>", enumerate(['{"b":1}', text] for text in texts))
-    found = leaf_rows.leaf_rows(rows, F.col("layers")).drop("layers")
+    found = leaf_rows.leaf_rows(rows, "layers")
     assert_same_rows(leaves(found), leaves(rows.select("no", F.inline_outer(merge_patch.merged_leaves("layers")))))
 
 
