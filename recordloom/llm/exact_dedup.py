@@ -61,9 +61,9 @@ class ExactDeduplicator:
         """
         spark = self.output.spark
         docs = follow_files(spark, location, _DOCUMENT, files_per_batch)
-        digested = docs.select("doc_id", _locator(docs), F.unhex(F.sha2(_text(), 256)).alias("digest"))
+        arrival = F.struct("doc_id", _locator(docs), F.unhex(F.sha2(_text(), 256)).alias("digest")).alias("arrival")
         # Both branches below read this one narrow shuffle, so the texts are read and hashed once.
-        arrivals = digested.repartition(shuffle_width(spark), "locator")
+        arrivals = docs.select(arrival).repartition(shuffle_width(spark), "arrival").select("arrival.*")
         # In a stream, the current time is that of the batch, so a later batch does not replace a first document.
         dated = arrivals.withColumn("seen_at", F.current_timestamp())
         states = dated.groupBy(self._key()).agg(

@@ -62,7 +62,8 @@ def _edits(row, fault):
     if fault in ("blank", "duplicate"):
         return [("D", 2, None)]
     penalty = 5 * (fault == "truncated")
-    return [("D", 2, None), ("K", penalty, row), *(("R", 1 + penalty, (role, row[1])) for role in ("user", "assistant"))]
+    reroles = [("R", 1 + penalty, (role, row[1])) for role in ("user", "assistant")]
+    return [("D", 2, None), ("K", penalty, row), *reroles]
 
 
 def _outcome(script):
