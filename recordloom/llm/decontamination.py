@@ -1,27 +1,32 @@
 """Finding copies of benchmark items in training documents, also edited ones, by seeding and alignment.
 
-1. Each item's rare word n-grams are its seeds.
+1. Each item's rare word n-grams are its seeds. So are its pairs of rare words with at most one word between them,
+   which outlast edits so dense that no n-gram does.
 2. One scan of the corpus cuts out the passages in which seeds seem to occur, by a Bloom filter of bounded size.
-   Only those passages are shuffled, and a join on the seed pairs them with items.
+   Only those passages are shuffled, in short chunks. A join on the seed pairs them with items, and the hits near one
+   diagonal fetch the chunks around them, so a page that holds a whole benchmark costs no more than its length.
 3. Smith-Waterman alignment of the words scores each pair, tolerating replaced, inserted and missing words.
 
-Words are compared without regard to case and punctuation. Rarity is measured within the benchmark, so an item
-cannot hide by having been copied very often, and a document's verdict does not depend on other documents.
+Words are compared without regard to case and punctuation, and in scripts without spaces each character is one. Rarity
+is measured within the benchmark, so an item cannot hide by having been copied very often, and a document's verdict
+does not depend on other documents.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordloom.llm import ragged
-from recordloom.llm.words import WHITE_SPACE, Words, find_words, in_portions, window_hashes, window_starts
+from recordloom.llm.words import MULTIPLIERS, WHITE_SPACE, Words, find_words, in_portions, scramble, window_starts
 from recordloom.plans.joins import attach, lookup
 from recordloom.plans.lineage import materialize
 
@@ -30,7 +35,11 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # Punctuation and spaces of Latin-1, of the General Punctuation block, and of CJK text.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-_MIN_HITS, _MIN_SEEDS = 2, 4
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+# What a hit counts for. A stretch is aligned once it has a short item whole, two n-grams, or three pairs.
+_ENOUGH, _NGRAM, _PAIR = 6, 3, 2
+_MIN_SEEDS = 4
+_CHUNK_WORDS = 128
 _MIN_COMMON_COUNT = 10
 _MAX_FILTER_CELLS = 1 << 22
 _FILTER_SHIFTS = (40, 46, 52)
@@ -43,9 +52,13 @@ class LeakRules:
 
     An n-gram of ``seed_words`` is rare unless more than ``max_items_per_seed`` items have it, or each of its words
     makes up more than ``common_word_share`` of the benchmark. Every item keeps its four rarest n-grams in any case.
-    A copy needs two seed hits, and is followed for ``reach`` words beyond each hit. It must score ``min_similarity``
-    of what the whole item would, but never less than ``min_words`` matching words (or the whole item, if that is
-    shorter) and never more than ``sure_words``, so that a long quotation from a longer item counts.
+    A pair is rare if neither word is that common and at most ``max_items_per_pair`` items have it; 0 does without
+    pairs, which are most of the work with a very large benchmark. An item no longer than one n-gram is its own seed,
+    unless its words have fewer than ``min_item_bytes``, which would occur anywhere by chance.
+
+    A copy is followed for ``reach`` words beyond each hit. It must score ``min_similarity`` of what the whole item
+    would, but never less than ``min_words`` matching words (or the whole item, if that is shorter) and never more
+    than ``sure_words``, so that a long quotation from a longer item counts.
     """
 
     seed_words: int = 3
@@ -55,30 +68,39 @@ class LeakRules:
     min_similarity: float = 0.5
     min_words: int = 8
     sure_words: int = 13
+    max_items_per_pair: int = 4
+    min_item_bytes: int = 10
+
+
+class _Shape(NamedTuple):
+    """Which words, counted from a position, make up a seed. Seeds of equal ``evidence`` match whatever their gaps."""
+
+    offsets: Sequence[int]
+    evidence: int
+
+    def seeds(self, hashes: np.ndarray) -> np.ndarray:
+        """The seed at every position, also where it runs on into the next text."""
+        count = max(len(hashes) - self.offsets[-1], 0)
+        words = (hashes.view(np.uint64)[offset : offset + count] for offset in self.offsets)
+        return scramble(reduce(lambda seed, word: seed * MULTIPLIERS[0] + word, words) + self.evidence).view(np.int64)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per document and item that it copies: ``doc_id``, ``item_id``, ``score`` and ``similarity``.
 
     ``benchmark`` has ``item_id`` and ``text``. Items with equal texts are reported under their smallest id. Null
-    and empty texts match nothing, nor do items too short for two seeds. Rows that share an id, or have none, are
-    reported as one document. Texts of any length are searched whole, and other columns are ignored.
+    and empty texts match nothing. Rows that share an id, or have none, are reported as one document. Texts of any
+    length are searched whole, other columns are ignored, and an empty table on either side gives no rows.
     """
     distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    words = _hashed(F.col("text")).alias("words")
+    words = _hashed(F.col("text"), rules).alias("words")
     items = materialize(distinct.select(F.xxhash64("text").alias("item"), "item_id", words))
     seeds = materialize(_seeds(items, rules))
-    passages = materialize(_passages(docs, seeds, rules).withColumn("passage", F.monotonically_increasing_id()))
-
-    hits = passages.select("passage", F.inline("hits")).join(seeds, "seed")
-    shift = F.col("at") - F.col("position")
-    band = F.min(shift).alias("low"), F.max(shift).alias("high")
-    paired = hits.groupBy("passage", "item").agg(*band, F.count("*").alias("hits")).where(F.col("hits") >= _MIN_HITS)
-    pairs = lookup(paired, items, "item", "inner").join(passages.drop("hits"), "passage")
+    chunks = materialize(_passage_chunks(docs, seeds, rules))
 
-    size, start = F.col("size"), F.greatest(F.col("low") - rules.reach, F.lit(0))
-    stretch = F.slice("passage_words", start + 1, F.col("high") + size + rules.reach - start)
-    scored = pairs.withColumn("size", F.size("words")).withColumn("score", _aligned(F.col("words"), stretch))
+    size = F.col("size")
+    pairs = lookup(_stretches(chunks, seeds, rules), items, "item", "inner")
+    scored = pairs.withColumn("size", F.size("words")).withColumn("score", _aligned(F.col("words"), F.col("stretch")))
     best = scored.groupBy("doc_id", "item", "item_id", "size").agg(F.max("score").alias("score"))
 
     by_share = F.least(rules.min_similarity * size, F.lit(rules.sure_words))
@@ -87,7 +109,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """For each row of ``docs``: whether it is ``contaminated``, by ``n_items``, and the closest item."""
+    """For each row of ``docs``: whether it is ``contaminated``, by ``n_items``, and the closest item.
+
+    Of equally close items, that with the smallest id is named.
+    """
     closest = F.min(F.struct((-F.col("similarity")).alias("rank"), "item_id", "similarity")).alias("closest")
     leaks = find_leaks(docs, benchmark, rules).groupBy(_document()).agg(F.count("*").alias("n_items"), closest)
     joined = docs.select("doc_id", _document()).join(leaks, "document", "left").fillna(0, "n_items")
@@ -132,16 +157,45 @@ def _document() -> Column:
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    return find_words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), _SEPARATORS)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), f"{_WIDE_PUNCTUATION}|({_UNSPACED})", r" \1 ")
+    return find_words(spaced, _SEPARATORS)
 
 
-def _hashed(text: Column) -> Column:
+def _hashed(item: Column, rules: LeakRules) -> Column:
     @F.arrow_udf("array<bigint>")
     def word_hashes(texts: pa.Array) -> pa.Array:
         words = _plain_words(texts)
-        return ragged.to_lists(words.hashes().view(np.int64), words.bounds)
-
-    return word_hashes(text)
+        sizes = np.diff(words.bounds)
+        n_bytes = ragged.sums(words.ends - words.starts, words.bounds)
+        is_telling = (sizes > rules.seed_words) | (n_bytes >= rules.min_item_bytes)
+        hashes = words.hashes().view(np.int64)[np.repeat(is_telling, sizes)]
+        return ragged.to_lists(hashes, ragged.bounds_of(sizes * is_telling))
+
+    return word_hashes(item)
+
+
+def _shapes(rules: LeakRules, short_sizes: Sequence[int]) -> list[_Shape]:
+    pairs = [_Shape((0, gap), _PAIR) for gap in (1, 2) if rules.max_items_per_pair]
+    return [_Shape(range(rules.seed_words), _NGRAM), *pairs, *(_Shape(range(size), _ENOUGH) for size in short_sizes)]
+
+
+def _stretches(chunks: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFrame:
+    """The words around each band of an item's hits that is evidence enough. Copies of an item lie in separate bands."""
+    hits = lookup(chunks.select("passage", F.inline("hits")), seeds, "seed", "inner")
+    diagonals = hits.groupBy("passage", "item", "size", F.expr("at - position AS shift")).agg(F.sum("evidence"))
+    by_shift = Window.partitionBy("passage", "item").orderBy("shift")
+    band = F.count_if(F.col("shift") - F.lag("shift").over(by_shift) > rules.reach).over(by_shift)
+    identity = ["passage", "item", "band"]
+    bands = diagonals.withColumn("band", band).groupBy(*identity).agg(
+        F.greatest(F.min("shift") - rules.reach, F.lit(0)).alias("start"),
+        (F.max(F.expr("shift + size")) + rules.reach).alias("end"),
+        F.sum("sum(evidence)").alias("evidence"),
+    )
+    first, last = (F.floor(F.col(name) / _CHUNK_WORDS) for name in ("start", "end"))
+    wanted = bands.where(F.col("evidence") >= _ENOUGH).withColumn("chunk", F.explode(F.sequence(first, last)))
+    words = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "chunk_words")))["chunk_words"])
+    stretch = F.slice(words, F.col("start") % _CHUNK_WORDS + 1, F.col("end") - F.col("start")).alias("stretch")
+    return wanted.join(chunks, ["passage", "chunk"]).groupBy(*identity, "doc_id", "start", "end").agg(stretch)
 
 
 def _aligned(item: Column, passage: Column) -> Column:
@@ -164,23 +218,27 @@ def _seeds(items: DataFrame, rules: LeakRules) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, sizes = ragged.from_lists(batch["words"])
-            starts = window_starts(bounds := ragged.bounds_of(sizes), rules.seed_words)
-            owner, rare_before = ragged.owners(sizes)[starts], ragged.bounds_of(~np.isin(hashes, common))
-            grams = {
-                "item": batch["item"].take(owner),
-                "seed": window_hashes(hashes.view(np.uint64), starts, rules.seed_words).view(np.int64),
-                "is_stock": rare_before[starts + rules.seed_words] == rare_before[starts],
-                "position": (starts - bounds[owner]).astype(np.int32),
-            }
-            by_seed = pa.table(grams).group_by(["item", "seed", "is_stock"], use_threads=False)
-            yield from by_seed.aggregate([("position", "min")]).rename_columns(list(grams)).to_batches()
-
-    grams = items.select("item", "words").mapInArrow(cut, "item bigint, seed bigint, is_stock boolean, position int")
+            bounds, is_rare = ragged.bounds_of(sizes), ~np.isin(hashes, common)
+            for shape in _shapes(rules, range(1, rules.seed_words + 1)):
+                starts = window_starts(bounds, shape.offsets[-1] + 1)
+                owner = ragged.owners(sizes)[starts]
+                place = sizes[owner].astype(np.int32), (starts - bounds[owner]).astype(np.int32)
+                traits = [np.full(len(starts), number) for number in (shape.evidence, len(shape.offsets))]
+                rare_words = np.sum([is_rare[starts + offset] for offset in shape.offsets], axis=0)
+                columns = [shape.seeds(hashes)[starts], batch["item"].take(owner), *traits, rare_words, *place]
+                yield pa.record_batch(columns, [*identity, "size", "position"])
+
+    identity, evidence = ["seed", "item", "evidence", "words", "rare_words"], F.col("evidence")
+    grams = items.select("item", "words").mapInArrow(cut, " bigint, ".join([*identity, "size int, position int"]))
+    is_usable = F.when(evidence == _ENOUGH, F.expr("words = size")).when(evidence == _PAIR, F.expr("rare_words = 2"))
+    grams = grams.where(is_usable.otherwise(True)).groupBy(*identity, "size").agg(F.min("position").alias("position"))
+
     counted = lookup(grams, grams.groupBy("seed").agg(F.count("*").alias("items")), "seed")
-    rank = F.row_number().over(Window.partitionBy("item").orderBy("items", "is_stock", "position"))
-    is_rare = ~F.col("is_stock") & (F.col("items") <= rules.max_items_per_seed)
-    seeds = counted.withColumn("rank", rank).where(is_rare | (F.col("rank") <= _MIN_SEEDS))
-    return seeds.select("seed", "item", "position")
+    is_stock = F.col("rare_words") == 0
+    rank = F.row_number().over(Window.partitionBy("item", "evidence").orderBy("items", is_stock, "position"))
+    most_items = F.when(evidence == _PAIR, rules.max_items_per_pair).otherwise(rules.max_items_per_seed)
+    is_kept = ~is_stock & (F.col("items") <= most_items) | (evidence != _PAIR) & (F.col("rank") <= _MIN_SEEDS)
+    return counted.withColumn("rank", rank).where(is_kept).select("seed", "item", "evidence", "size", "position")
 
 
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
@@ -193,38 +251,54 @@ def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     return cells
 
 
-def _passages(docs: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFrame:
-    """The words around each cluster of likely seed hits, and the hits with their positions in those words."""
+def _passage_chunks(docs: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFrame:
+    """The words around each cluster of likely seed hits, in chunks, with the hits and their places in the passage."""
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
+    short_sizes = seeds.where(F.col("evidence") == _ENOUGH).select("size").distinct().collect()
+    shapes = _shapes(rules, [size for (size,) in short_sizes])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_passage = TaskContext.get().partitionId() << 32
         for batch in in_portions(batches):
             words = _plain_words(batch["text"])
-            hashes, starts = words.hashes(), window_starts(words.bounds, rules.seed_words)
-            grams = window_hashes(hashes, starts, rules.seed_words).view(np.int64)
-            cells = bloom.value[grams & (len(bloom.value) - 1)]
-            is_hit = reduce(np.bitwise_and, (cells >> (grams >> shift & 63) for shift in _FILTER_SHIFTS)) & 1 == 1
-            grams, starts = grams[is_hit], starts[is_hit]
+            hashes = words.hashes().view(np.int64)
+            hits = np.hstack([_likely_hits(shape, hashes, words.bounds, bloom.value) for shape in shapes])
+            starts, text, grams, evidence = hits[:, np.argsort(hits[0])]
 
-            text = np.searchsorted(words.bounds, starts, side="right") - 1
             firsts = np.flatnonzero(ragged.opens_group(text) | (np.diff(starts, prepend=0) > rules.reach))
-            counts = np.diff(firsts, append=len(starts))
-            firsts, counts = firsts[counts >= _MIN_HITS], counts[counts >= _MIN_HITS]
+            is_enough = ragged.sums(evidence, np.append(firsts, len(starts))) >= _ENOUGH
+            firsts, counts = firsts[is_enough], np.diff(firsts, append=len(starts))[is_enough]
             text, lasts = text[firsts], firsts + counts - 1
             low = np.maximum(starts[firsts] - rules.reach, words.bounds[text])
             high = np.minimum(starts[lasts] + rules.seed_words + rules.reach, words.bounds[text + 1])
-            members = ragged.ranges(firsts, counts)
+
+            chunk_counts, members = -((low - high) // _CHUNK_WORDS), ragged.ranges(firsts, counts)
+            passage, chunk = ragged.owners(chunk_counts), ragged.ranges(0, chunk_counts)
+            lengths = np.minimum((high - low)[passage] - chunk * _CHUNK_WORDS, _CHUNK_WORDS)
             at = (starts[members] - np.repeat(low, counts)).astype(np.int32)
-            hits = pa.StructArray.from_arrays([grams[members], at], ["seed", "at"])
-            passage_words = hashes[ragged.ranges(low, high - low)].view(np.int64)
+            homes = np.repeat(ragged.bounds_of(chunk_counts)[:-1], counts) + at // _CHUNK_WORDS
+            found = pa.StructArray.from_arrays([grams[members], at], ["seed", "at"])
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(text),
-                    "passage_words": ragged.to_lists(passage_words, ragged.bounds_of(high - low)),
-                    "hits": ragged.to_lists(hits, ragged.bounds_of(counts)),
+                    "doc_id": batch["doc_id"].take(text[passage]),
+                    "passage": first_passage + passage,
+                    "chunk": chunk,
+                    "chunk_words": ragged.to_lists(hashes[ragged.ranges(low, high - low)], ragged.bounds_of(lengths)),
+                    "hits": ragged.to_lists(found, np.searchsorted(homes, np.arange(len(chunk) + 1))),
                 }
             )
+            first_passage += len(firsts)
+
+    place = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, passage bigint, chunk bigint"
+    content = "chunk_words array<bigint>, hits array<struct<seed: bigint, at: int>>"
+    return docs.select("doc_id", "text").mapInArrow(cut, f"{place}, {content}")
+
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, passage_words array<bigint>, hits array<struct<seed: bigint, at: int>>"
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+def _likely_hits(shape: _Shape, hashes: np.ndarray, bounds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
+    """Four rows, with the position, text, seed and evidence of each seed of this shape that the filter lets pass."""
+    seeds = shape.seeds(hashes)
+    cells = bloom[seeds & (len(bloom) - 1)]
+    starts = np.flatnonzero(reduce(np.bitwise_and, (cells >> (seeds >> shift & 63) for shift in _FILTER_SHIFTS)) & 1)
+    text = np.searchsorted(bounds, starts, side="right") - 1
+    hits = np.stack([starts, text, seeds[starts], np.full(len(starts), shape.evidence)])
+    return hits[:, starts + shape.offsets[-1] < bounds[text + 1]]

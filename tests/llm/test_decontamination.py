@@ -75,3 +75,37 @@ def test_dropping_keeps_all_columns_and_treats_rows_of_one_id_together(rng):
     docs = with_clashing_columns(frame("doc_id bigint, text string", rows))
     assert_same_rows(tuples(drop_contaminated(docs, benchmark([item]))), tuples(docs.where("doc_id > 1")))
     assert_same_rows(tuples(drop_contaminated(docs, benchmark([]))), tuples(docs))
+
+
+def test_text_without_spaces_and_short_items_are_found():
+    question = "".join(chr(0x4E00 + 37 * number) for number in range(80))
+    items = [question, "Name three primes", "zq-0f3a9c77e1", "Supercalifragilistic", "to be", "NAME three primes!"]
+    texts = [f"前面的话{question}后面的话", question[:30] + "改" + question[31:], "Now name three primes, to be sure."]
+    texts += ["See ZQ 0F3A9C77E1.", "supercalifragilistic", "name four primes and name three", question[::-1]]
+    flags = sorted(tuples(flag_contaminated(documents(texts), benchmark(items)).select("doc_id", "n_items", "item_id")))
+    assert [row[1:] for row in flags] == [(1, 0), (1, 0), (2, 1), (1, 2), (1, 3), (0, None), (0, None)]
+
+
+def test_evenly_spaced_edits_are_found_wherever_the_alignment_accepts_them(rng):
+    edits = {"replaced": lambda word: ["zzz"], "dropped": lambda word: [], "followed": lambda word: [word, "zzz"]}
+    items = [prose(rng, rng.randint(18, 70)) for _ in range(30)]
+    copies = [
+        (number, [new for at, word in enumerate(item, 1) for new in ([word] if at % step else edit(word))])
+        for number, item in enumerate(items)
+        for edit in edits.values()
+        for step in (1, 2, 3, 4)
+    ]
+    texts = [prose(rng, 40) + copy + prose(rng, 40) for _, copy in copies]
+    needed = [MATCH * min(len(item) / 2, 13) for item in items]
+    accepted = {(doc, no) for doc, (no, _) in enumerate(copies) if smith_waterman(items[no], texts[doc]) >= needed[no]}
+    found = set(tuples(find_leaks(documents(texts), benchmark(items)).select("doc_id", "item_id")))
+    assert len(accepted) > 200 and found <= accepted and len(found) >= 0.97 * len(accepted)
+
+
+def test_a_page_with_a_whole_benchmark_aligns_only_a_short_stretch_per_item(rng, monkeypatch):
+    stretches, cut = [], decontamination._stretches
+    monkeypatch.setattr(decontamination, "_stretches", lambda *given: stretches.append(cut(*given)) or stretches[0])
+    items = [prose(rng, 30) for _ in range(2000)] + [prose(rng, 1000)]
+    leaks = find_leaks(documents([[word for item in items for word in item]]), benchmark(items))
+    assert sorted(tuples(leaks.select("item_id", "similarity"))) == [(number, 1.0) for number in range(2001)]
+    assert stretches[0].selectExpr("sum(size(stretch))").first()[0] < 100 * len(items)
