@@ -16,7 +16,7 @@ from recordloom.llm.exact_dedup import ExactDeduplicator
 from recordloom.llm.hard_negatives import mine_hard_negatives
 from recordloom.llm.quality_rules import apply_quality_rules
 from recordloom.llm.tables import read_corpus_table, read_documents
-from recordloom.llm.token_counts import count_tokens
+from recordloom.llm.token_counts import count_tokens, token_count
 from recordloom.sources import folders
 from recordloom.sources.outputs import Output
 from recordloom.sources.tables import table_path
@@ -24,6 +24,7 @@ from recordloom.sources.tables import table_path
 MIN_QUALITY_SCORE = 0.7
 END_OF_DOCUMENT_ID = 2
 ANCHOR_EVERY = 100
+MIX_TARGET = mixing.MixTarget(gap_closed=0.75)
 COUNTING_TOKENIZER, TRAINING_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
@@ -79,9 +80,20 @@ def find_near_duplicates(
     return near_dedup.group_near_duplicates(read_documents(spark, data_dir), forest)
 
 
-def mix_sources(spark: SparkSession, data_dir: str, entropy: float = 0.95, max_epochs: float = 4.0) -> DataFrame:
-    """Every use of a document in a mixture of the corpus's size whose sources are evened out to ``entropy``."""
-    return mixing.mixing_schedule(read_documents(spark, data_dir), mixing.MixTarget(entropy, max_epochs))
+def mix_sources(
+    spark: SparkSession,
+    data_dir: str,
+    entropy: float = MIX_TARGET.entropy,
+    gap_closed: float = MIX_TARGET.gap_closed,
+    max_epochs: float = MIX_TARGET.max_epochs,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Every use of a document in a mixture with as many tokens as the corpus, whose sources are evened out.
+
+    The weights reach ``entropy``, and make up at least ``gap_closed`` of what the corpus lacks of equal weights.
+    """
+    target = mixing.MixTarget(entropy, max_epochs, gap_closed=gap_closed)
+    return mixing.mixing_schedule(read_documents(spark, data_dir), target, training_tokens(spark, tokenizer_dir))
 
 
 def export_token_ids(
@@ -153,10 +165,18 @@ def learned_quality(docs: DataFrame, data_dir: str) -> Column:
     return quality_classifier.quality_score(model, F.col("text"))
 
 
-def store_token_ids(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def training_tokens(spark: SparkSession, tokenizer_dir: str | None = None) -> Column:
+    """How many ids ``text`` takes up in the token files, the one that ends it included."""
+    return token_count(spark, F.coalesce("text", F.lit("")), _tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir)) + 1
+
+
+def store_token_ids(
+    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None, keep_order: bool = False
+) -> DataFrame:
     """Write token files, and return ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` from reading them."""
     folder = output_dir or folders.fresh_folder(docs.sparkSession, "tokens")
-    token_files.write_token_files(docs, folder, _tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT_ID)
+    tokenizer = _tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir)
+    token_files.write_token_files(docs, folder, tokenizer, END_OF_DOCUMENT_ID, keep_order=keep_order)
     stored = token_files.read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -2,21 +2,23 @@
 
 A source's weight is its share of all tokens raised to an exponent: 1 keeps the natural shares and 0 makes all
 sources equal. The weight gives the source a budget of tokens. Its documents are hashed into blocks, every epoch goes
-through the blocks in a new order, and documents are taken until the next one would pass the budget. Only ids and
-sizes are shuffled to plan this, in groups of one block, so a source may be of any size.
+through the blocks in a new order, and a document is taken if that brings the source nearer to its budget. One that is
+too long for that is passed over. Only ids and sizes are shuffled to plan this, and a source may be of any size.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.llm.words import WORD_PATTERN
-from recordloom.plans.joins import attach
+from recordloom.plans.joins import attach, lookup
 from recordloom.plans.lineage import materialize
 from recordloom.plans.scans import preceding_sum
+from recordloom.session import shuffle_width
 
 _BISECTIONS = 50
 
@@ -25,9 +27,10 @@ _BISECTIONS = 50
 class MixTarget:
     """What a mixture should be like.
 
-    Shares are flattened just enough for the weights to reach ``entropy``, a fraction of that of equal weights, but
-    only as far as no source is repeated more than ``max_epochs`` times. ``total_tokens`` is the size of the mixture,
-    by default that of the corpus.
+    Shares are flattened just enough for the weights to reach ``entropy``, a fraction of that of equal weights, and to
+    make up ``gap_closed`` of what the corpus lacks of that, but only as far as no source is repeated more than
+    ``max_epochs`` times. ``total_tokens`` is the size of the mixture, by default that of the corpus. A source that
+    is within ``tolerance`` of its budget stops at the first document that is too long.
     """
 
     entropy: float = 0.95
@@ -35,10 +38,13 @@ class MixTarget:
     total_tokens: int | None = None
     block_tokens: int = 65_536
     seed: int = 0
+    gap_closed: float = 0.0
+    tolerance: float = 0.01
 
     def __post_init__(self) -> None:
-        if not 0 <= self.entropy <= 1 or self.max_epochs <= 0 or self.block_tokens < 1:
-            raise ValueError(f"{self} needs an entropy from 0 to 1, and positive max_epochs and block_tokens")
+        are_fractions = all(0 <= share <= 1 for share in (self.entropy, self.gap_closed, self.tolerance))
+        if not are_fractions or self.max_epochs <= 0 or self.block_tokens < 1:
+            raise ValueError(f"{self} needs fractions from 0 to 1, and positive max_epochs and block_tokens")
 
 
 def word_tokens() -> Column:
@@ -47,28 +53,28 @@ def word_tokens() -> Column:
 
 
 def mixing_schedule(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None) -> DataFrame:
-    """One row per use of a document: ``doc_id``, ``source``, ``epoch``, ``n_tokens``, ``weight`` and ``position``.
+    """One row per use of a document: ``doc_id``, ``source``, ``epoch``, ``n_tokens`` and ``position``.
 
-    ``tokens`` is a document's size, by default ``word_tokens``; a null or smaller size counts as 1. ``position``
-    rises to 1 through each source's budget, so reading in its order keeps to the weights all along. A document
-    larger than what is left of the budget ends its source. Null sources form one source. Rows of a source that
-    share an id, or have none, all count, and are taken or left together. Other columns are ignored, and an empty
-    table gives an empty schedule.
+    ``position`` rises to 1 through each source's uses, so reading in its order keeps to the mixture all along. Each
+    row also has its source's target ``weight``, the ``share`` that it really got, and its ``shortfall`` in tokens,
+    which is negative if it got more than its budget.
+
+    ``tokens`` is a document's size, by default ``word_tokens``; a null or smaller size counts as 1. A very long
+    document is taken whole or not at all. Null sources form one source. Rows that are equal in source, id and text
+    all count, and are taken or left together. Other columns are ignored, and an empty table gives an empty schedule.
     """
-    uses = _plan(docs, target, tokens)
-    position = (F.col("end") / F.col("budget")).alias("position")
-    return uses.select("doc_id", "origin.source", "epoch", "n_tokens", "weight", position)
+    uses = _plan(docs, target, tokens).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return uses.select("doc_id", "origin.source", "epoch", "n_tokens", "position", "weight", "share", "shortfall")
 
 
 def mix_documents(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as often as ``mixing_schedule`` uses it.
-
-    A row can work out its own places in its source's order, so it only needs to learn where that order is cut off.
-    """
-    cuts = _plan(docs, target, tokens).groupBy("origin", "blocks").agg(F.max(_place(target)).alias("last"))
-    rows = attach(docs.select("doc_id", _origin(), F.struct("*").alias("row")), cuts, "origin", "inner")
-    uses = rows.withColumn("block", _block(target)).withColumn("epoch", F.explode(F.sequence(F.lit(0), "last.epoch")))
-    return uses.where(_place(target) <= F.col("last")).select("row.*")
+    """The rows of ``docs`` with all their columns, as often as ``mixing_schedule`` uses them and in its order."""
+    identity, parts = ["origin", "draw"], shuffle_width(docs.sparkSession)
+    rows = docs.select(_origin(), _draw(target), F.struct("*").alias("row"))
+    uses = attach(rows, _plan(docs, target, tokens).select(*identity, "position"), identity, "inner")
+    # Tokens are spread evenly over the positions, so equal ranges of them need no sample.
+    part = F.least(F.floor(F.col("position") * parts), F.lit(parts - 1)).cast("int")
+    return uses.repartitionById(parts, part).sortWithinPartitions("position", "origin").select("row.*")
 
 
 def choose_exponent(sizes: np.ndarray, counts: np.ndarray, total_tokens: int, target: MixTarget) -> float:
@@ -77,9 +83,12 @@ def choose_exponent(sizes: np.ndarray, counts: np.ndarray, total_tokens: int, ta
     def weights(exponent: float) -> np.ndarray:
         return sizes**exponent / (counts @ sizes**exponent)
 
+    def entropy(exponent: float) -> float:
+        return -counts @ (weights(exponent) * np.log(weights(exponent)))
+
     def is_flat_enough(exponent: float) -> bool:
-        entropy = -counts @ (weights(exponent) * np.log(weights(exponent)))
-        return entropy >= target.entropy * np.log(counts.sum())
+        natural, highest = entropy(1.0), np.log(counts.sum())
+        return entropy(exponent) >= max(target.entropy * highest, natural + target.gap_closed * (highest - natural))
 
     def repeats_too_often(exponent: float) -> bool:
         return (weights(exponent) * total_tokens / sizes).max() > target.max_epochs * (1 + 1e-12)
@@ -99,19 +108,41 @@ def _turning_point(holds: Callable[[float], bool]) -> tuple[float, float]:
 
 
 def _plan(docs: DataFrame, target: MixTarget, tokens: Column | None) -> DataFrame:
-    """Every use of a document, with the number of its source's tokens at which it ends."""
-    size = F.greatest((word_tokens() if tokens is None else tokens).cast("bigint"), F.lit(1))
-    sized = materialize(docs.select("doc_id", _origin(), size.alias("n_tokens")))
-    placed = attach(sized, _budgets(sized, target), "origin", "inner").withColumn("block", _block(target))
-
-    blocks = placed.groupBy("origin", "block", "epochs").agg(F.sum("n_tokens").alias("block_tokens"))
-    visits = blocks.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
-    visits = materialize(visits.select("origin", "block", "epoch", "block_tokens", _block_rank(target)))
-    visits = preceding_sum(visits, ["origin"], ["epoch", "block_rank"], "block_tokens", "block_start")
+    """Every use of a document, with its position and with how its source has fared."""
+    n_tokens = F.greatest((word_tokens() if tokens is None else tokens).cast("bigint"), F.lit(1))
+    equal_rows = docs.select("doc_id", _origin(), _draw(target), n_tokens.alias("n_tokens")).groupBy("origin", "draw")
+    sized = equal_rows.agg(F.min("doc_id"), F.max("n_tokens"), F.count("*"))
+    sized = sized.toDF("origin", "draw", "doc_id", "n_tokens", "copies").withColumn("size", F.expr("n_tokens * copies"))
+    sized = materialize(sized)
+    offers = attach(sized, _budgets(sized, target), "origin", "inner")
+    offers = offers.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
+    block_rank = F.xxhash64(F.lit(target.seed), "origin", "epoch", F.pmod("draw", "blocks"))
+    uses = _fill_budgets(offers.withColumn("block_rank", block_rank).drop("tokens", "epochs", "blocks"), target)
+
+    totals = materialize(uses.groupBy("origin").agg(F.max("end").alias("taken")))
+    shares = totals.withColumn("share", F.col("taken") / totals.agg(F.sum("taken")).scalar())
+    outcome = {"position": F.col("end") / F.col("taken"), "shortfall": F.col("budget") - F.col("taken")}
+    return attach(uses, shares, "origin", "inner").withColumns(outcome)
+
+
+def _fill_budgets(offers: DataFrame, target: MixTarget) -> DataFrame:
+    """The offers that are taken, each with the number of its source's tokens at which it ends.
+
+    A pass takes each source's offers up to the first that is too long. The next looks only at the sources that are
+    still far from their budgets, and at their later offers that are short enough.
+    """
+    waiting, taken = materialize(offers.withColumn("room", F.col("budget"))), []
+    is_nearer = F.expr("2 * before + size < 2 * room")
+    while (row_count := waiting.count()) or not taken:
+        order = ["epoch", "block_rank", "draw"]
+        summed = materialize(preceding_sum(waiting, ["origin"], order, "size", "before", row_count))
+        taken.append(summed.where(is_nearer).withColumn("end", F.expr("budget - room + before + size")))
 
-    in_block = Window.partitionBy("origin", "block").orderBy(_draw(target))
-    uses = placed.withColumn("end", F.sum("n_tokens").over(in_block)).join(visits, ["origin", "block"])
-    return uses.withColumn("end", F.col("block_start") + F.col("end")).where("end <= budget")
+        rest = summed.where(~is_nearer)
+        rooms = rest.groupBy("origin", "budget").agg(F.max(F.expr("room - before")).alias("room"))
+        rooms = rooms.where(F.col("room") > target.tolerance * F.col("budget")).drop("budget")
+        waiting = materialize(lookup(rest.drop("room", "before"), rooms, "origin", "inner").where("size < 2 * room"))
+    return reduce(DataFrame.unionByName, taken)
 
 
 def _budgets(sized: DataFrame, target: MixTarget) -> DataFrame:
@@ -119,7 +150,7 @@ def _budgets(sized: DataFrame, target: MixTarget) -> DataFrame:
 
     Only the distinct sizes of sources are collected. There are fewer than the square root of twice all tokens.
     """
-    sources = sized.groupBy("origin").agg(F.sum("n_tokens").alias("tokens"))
+    sources = sized.groupBy("origin").agg(F.sum("size").alias("tokens"))
     histogram = sources.groupBy("tokens").count().toArrow().sort_by("tokens")
     sizes, counts = histogram["tokens"].to_numpy(), histogram["count"].to_numpy()
     total = int(sizes @ counts) if target.total_tokens is None else target.total_tokens
@@ -138,16 +169,4 @@ def _origin() -> Column:
 
 
 def _draw(target: MixTarget) -> Column:
-    return F.xxhash64(F.lit(target.seed), "doc_id")
-
-
-def _block(target: MixTarget) -> Column:
-    return F.pmod(_draw(target), "blocks")
-
-
-def _block_rank(target: MixTarget) -> Column:
-    return F.xxhash64(F.lit(target.seed), "origin", "epoch", "block").alias("block_rank")
-
-
-def _place(target: MixTarget) -> Column:
-    return F.struct("epoch", _block_rank(target), _draw(target).alias("draw"))
+    return F.xxhash64(F.lit(target.seed), "doc_id", "text").alias("draw")

@@ -1,4 +1,4 @@
-"""Token ids of a corpus in range-coded shard files, in ascending order of ``doc_id``.
+"""Token ids of a corpus in range-coded shard files, in ascending order of ``doc_id`` or in a given order.
 
 A shard holds whole documents. All its numbers are little-endian::
 
@@ -14,11 +14,11 @@ The index has one row per shard, with the number of ids in all shards before it.
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +39,7 @@ _MAGIC = b"RLTOKEN1"
 _HEADER = "<8sII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
-_SHARD_COLUMNS = "part bigint, number bigint, file string, n_tokens bigint"
+_SHARD_COLUMNS = "part string, number bigint, file string, n_tokens bigint"
 
 
 def write_token_files(
@@ -49,28 +49,35 @@ def write_token_files(
     end_id: int,
     block_tokens: int = BLOCK_TOKENS,
     shard_tokens: int = SHARD_TOKENS,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Encode every text, append ``end_id``, write the ids to a new ``folder``, and return its index.
 
     A null text counts as empty and yields the end id alone. Rows that repeat an id are all written, ordered by
     text, and rows without an id come last. A shard passes ``shard_tokens`` only to keep a long document
     whole. Other columns are ignored, and an empty table gives an empty index.
+
+    With ``keep_order``, rows are written as they stand instead: by the name of their file, if they are read straight
+    from one, and then by their place in it. No text is shuffled then.
     """
     spark = docs.sparkSession
     tokenizer, root = share_tokenizer(spark, tokenizer_path), files_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        portions = in_portions(batches, min(PORTION_BYTES, 1 + shard_tokens // _PORTIONS_PER_SHARD))
-        encoded = ((portion["doc_id"], *_encode(portion["text"], tokenizer, end_id)) for portion in portions)
-        for number, shard in enumerate(_fill_shards(encoded, block_tokens, shard_tokens)):
-            place = {"part": TaskContext.get().partitionId(), "number": number}
-            name = store_file(root, shard.finish(), ".tokens")
-            yield pa.RecordBatch.from_pylist([{**place, "file": name, "n_tokens": shard.token_count}])
+        limit = min(PORTION_BYTES, 1 + shard_tokens // _PORTIONS_PER_SHARD)
+        portions = (run for portion in in_portions(batches, limit) for run in _runs_of_one_part(portion))
+        for part, own in groupby(portions, lambda portion: portion["part"][0].as_py()):
+            encoded = ((portion["doc_id"], *_encode(portion["text"], tokenizer, end_id)) for portion in own)
+            for number, shard in enumerate(_fill_shards(encoded, block_tokens, shard_tokens)):
+                place, name = {"part": part, "number": number}, store_file(root, shard.finish(), ".tokens")
+                yield pa.RecordBatch.from_pylist([{**place, "file": name, "n_tokens": shard.token_count}])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    in_ranges = deal_in_ranges(texts, ["doc_id"], shuffle_width(spark))
-    in_order = in_ranges.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
-    shards = materialize(in_order.mapInArrow(write, _SHARD_COLUMNS))
+    if not keep_order:
+        in_ranges = deal_in_ranges(texts, ["doc_id"], shuffle_width(spark))
+        texts = in_ranges.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
+    part = F.format_string("%s %019d %010d", F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
+    shards = materialize(texts.withColumn("part", part).mapInArrow(write, _SHARD_COLUMNS))
     index = preceding_sum(shards, [], ["part", "number"], "n_tokens", "start").drop("part", "number")
     index.write.parquet(index_folder(folder))
     return spark.read.parquet(index_folder(folder))
@@ -92,6 +99,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return shards.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
+def _runs_of_one_part(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (rows[start:end] for start, end in pairwise([0, *pc.run_end_encode(rows["part"]).run_ends.to_pylist()]))
+
+
 def _encode(texts: pa.Array, tokenizer: SharedTokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, and the number of each one's."""
     pieces, piece_bounds = tokenizer.cutter.cut(texts)

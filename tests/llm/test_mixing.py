@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from recordloom.llm import jobs
 from recordloom.llm.mixing import MixTarget, choose_exponent, mix_documents, mixing_schedule
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
-from tests.support.tables import assert_same_rows, frame, records, tuples
+from tests.support.tables import assert_same_rows, frame, load, records, tuples
 
 DOCS = "doc_id bigint, source string, text string"
 SIZES, ONCE = np.array([9000, 900, 100]), np.ones(3, np.int64)
@@ -41,7 +42,7 @@ def test_budgets_are_filled_by_whole_epochs_and_one_part_in_new_orders(skewed, a
     uses = sorted(records(mixing_schedule(skewed, target)), key=lambda use: use.position)
     for source, size, weight in zip(["big", "small", None], SIZES, weights(target)):
         own = [use for use in uses if use.source == source]
-        assert 0 <= round(weight * 10_000) - sum(use.n_tokens for use in own) < 10
+        assert -5 < round(weight * 10_000) - sum(use.n_tokens for use in own) <= 5
         whole_epochs = int(weight * 10_000 // size)
         assert set(Counter(use.doc_id for use in own).values()) <= {whole_epochs, whole_epochs + 1}
         assert [use.epoch for use in own] == [number * 10 // size for number in range(len(own))]
@@ -68,3 +69,43 @@ def test_mixed_rows_follow_the_schedule_also_with_odd_rows(skewed):
     mixed = mix_documents(docs, *arguments)
     assert mixed.columns == docs.columns
     assert_same_rows([row[:2] for row in tuples(mixed)], [row[:2] for row in tuples(mixing_schedule(docs, *arguments))])
+
+
+def test_the_schedule_equals_filling_each_budget_one_document_at_a_time(rng, as_if_large):
+    sizes = [(f"s{int(rng.random() ** 2 * 16)}", int(3 * rng.paretovariate(0.7))) for _ in range(400)]
+    docs = frame(DOCS, [(i, source, str(size)) for i, (source, size) in enumerate(sizes)])
+    target, corpus = MixTarget(entropy=0.7, max_epochs=6, block_tokens=200, tolerance=0.001), Counter()
+    for source, size in sizes:
+        corpus[source] += size
+    raised = np.array([*corpus.values()])
+    raised = raised ** choose_exponent(raised, np.ones(len(corpus), np.int64), corpus.total(), target)
+
+    expected, passed_over = [], 0
+    for source, weight in zip(corpus, raised / raised.sum()):
+        budget = room = round(weight * corpus.total())
+        draw, blocks = "xxhash64(0, doc_id, text)", -(-corpus[source] // target.block_tokens)
+        epochs = f"explode(sequence(0, {-(-budget // corpus[source]) - 1})) AS epoch"
+        order = F.expr(f"struct(epoch, xxhash64(0, source, epoch, pmod({draw}, {blocks})), {draw})")
+        own = []
+        for doc_id, _, size, epoch in tuples(docs.where(docs.source == source).selectExpr("*", epochs).orderBy(order)):
+            if abs(room - int(size)) < room:
+                own.append((doc_id, source, epoch, int(size), budget - (room := room - int(size))))
+            elif room <= target.tolerance * budget:
+                break
+            else:
+                passed_over += 1
+        expected += [(*use[:4], use[4] / (budget - room), weight, room) for use in own]
+    assert_same_rows(tuples(mixing_schedule(docs, target, F.col("text").cast("int")).drop("share")), expected)
+    assert passed_over
+
+
+@pytest.mark.parametrize(("giant", "total", "share"), [(900_000, None, 0.7), (10**9, 100_000, 0.5)])
+def test_one_long_document_does_not_starve_its_source(giant, total, share):
+    docs = frame(DOCS, [(i, "ab"[i % 2], "100") for i in range(2000)] + [(-1, "a", str(giant))])
+    schedule = mixing_schedule(docs, MixTarget(entropy=1, total_tokens=total), F.col("text").cast("int"))
+    assert schedule.where("source = 'a'").first()["share"] == pytest.approx(share, abs=0.02)
+
+
+def test_the_job_changes_even_a_nearly_even_corpus(spark, sample_dir):
+    uses = Counter(use.doc_id for use in records(jobs.mix_sources(spark, sample_dir)))
+    assert {uses[doc.doc_id] for doc in load(sample_dir, "documents")} >= {0, 1, 2}
