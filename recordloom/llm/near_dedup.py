@@ -11,8 +11,11 @@ pair meets in some tree all but surely. How deep a region is searched adapts to
    region larger than a tile, as a popular passage makes, the sets with too many shingles of their own go first.
 
 So no partner is lost to a cap. Every link is confirmed on the full sets, and pairs are never written out as rows.
+The members of those sets are hashed under a key that each run draws afresh, so no text can be crafted to pass for
+another. Signatures use fixed hashes, so every run finds the same candidates.
 """
 
+import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -27,11 +30,11 @@ from pyspark.sql import functions as F
 
 from recordloom.llm import ragged
 from recordloom.llm.components import connected_components, smallest_reachable
-from recordloom.llm.shingles import HASH_TYPE, HASHES, overlaps, shingle_sets, signatures
-from recordloom.llm.words import in_portions, raw_bytes, text_portions
+from recordloom.llm.shingles import HASH_TYPE, HASHES, as_sets, overlaps, shingle_hashes, signatures
+from recordloom.llm.words import find_words, in_portions, raw_bytes, text_portions
 from recordloom.plans.joins import attach, lookup
 from recordloom.plans.lineage import materialize
-from recordloom.plans.scans import preceding_max
+from recordloom.plans.scans import number_rows, preceding_max
 
 _MAX_DEPTH = 24
 _TALLY_BYTES = 8 * 1024 * 1024
@@ -79,38 +82,49 @@ def group_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFra
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links lead to, and that document is kept. A null or blank text has no
-    shingles and no links. Rows that share an id are one document, whose text is the greatest of theirs. Rows
-    without an id cannot be named by a link and get no result. Other columns are ignored.
+    shingles and no links, and texts of any length count whole. Every row is a document, also one with a repeated id
+    or none; null ids come last, and only one row of a group is kept. Other columns are ignored, and an empty table
+    gives no rows.
     """
-    texts = _one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
-    return _group(texts, forest)
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    if _has_distinct_ids(texts):
+        return _group(texts, forest)
+    ranked = _with_ranks_as_ids(texts)
+    named = _group(ranked, forest)
+    for name in ("doc_id", "component_id"):
+        ids = ranked.select(F.col("doc_id").alias(name), "given_id")
+        named = lookup(named, ids, name, "inner").withColumn(name, F.col("given_id")).drop("given_id")
+    return named
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """One row of each group that ``group_near_duplicates`` finds, with all its columns. Rows without an id stay."""
-    rows = _one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text", F.struct("*").alias("row")))
+    """The rows that ``group_near_duplicates`` keeps, with all their columns."""
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.struct("*").alias("row"))
+    rows = rows if _has_distinct_ids(rows) else _with_ranks_as_ids(rows)
     copies = _group(rows, forest).where(~F.col("kept")).select("doc_id")
     return attach(rows, copies, "doc_id", "anti").select("row.*")
 
 
-def _one_row_per_id(rows: DataFrame) -> DataFrame:
-    """Only ids are shuffled to look for repeats, and only the repeated rows to remove them."""
-    repeated = materialize(rows.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
-    if repeated.isEmpty():
-        return rows
-    by_id = rows.join(repeated, "doc_id", "semi").groupBy("doc_id")
-    chosen = by_id.agg(F.max_by(F.struct(*rows.columns), F.coalesce("text", F.lit(""))).alias("chosen"))
-    return attach(rows, repeated, "doc_id", "anti").unionByName(chosen.select("chosen.*"))
+def _has_distinct_ids(rows: DataFrame) -> bool:
+    return rows.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]
+
+
+def _with_ranks_as_ids(rows: DataFrame) -> DataFrame:
+    """Links need a number for each row, in the order of the ids. Only a stored copy can tell equal rows apart."""
+    stored = materialize(rows.withColumns({"tie": F.xxhash64("text"), "row_id": F.monotonically_increasing_id()}))
+    order = ["doc_id", "tie", "row_id"]
+    ranks = number_rows(stored.select(order), [], order, "rank").select("row_id", "rank")
+    return attach(stored, ranks, "row_id", "inner").withColumns({"given_id": F.col("doc_id"), "doc_id": F.col("rank")})
 
 
 def _group(rows: DataFrame, forest: Forest) -> DataFrame:
-    texts = rows.select("doc_id", "text").dropna(subset="doc_id")
-    signed = materialize(_describe(texts, forest, with_shingles=False))
+    texts, key = rows.select("doc_id", "text"), secrets.token_bytes(32)
+    signed = materialize(_describe(texts, forest, key, with_shingles=False))
     by_set = signed.where("n_shingles > 0").groupBy("fingerprint", "signature")
     nodes = materialize(by_set.agg(F.min("doc_id").alias("node")))
     members = materialize(_region_members(nodes, forest))
     involved = attach(texts, members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "semi")
-    sets = materialize(_describe(involved, forest, with_shingles=True)).withColumnRenamed("doc_id", "node")
+    sets = materialize(_describe(involved, forest, key, with_shingles=True)).withColumnRenamed("doc_id", "node")
 
     components = connected_components(_confirm(_closest_neighbours(members, sets, forest), sets, forest))
     tiles = _open_tiles(_without_loners(members, sets, forest), components, forest)
@@ -125,18 +139,20 @@ def _group(rows: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _describe(texts: DataFrame, forest: Forest, with_shingles: bool) -> DataFrame:
+def _describe(texts: DataFrame, forest: Forest, key: bytes, with_shingles: bool) -> DataFrame:
     """Each text's set by its size and signature, and either in full or by a 128-bit fingerprint."""
     name, condense = ("shingles", np.ndarray.tobytes) if with_shingles else ("fingerprint", xxhash.xxh3_128_digest)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
-            shingles, bounds = shingle_sets(batch["text"], forest.shingle_words)
+            words = find_words(pc.ascii_lower(batch["text"]))
+            shingles, bounds = as_sets(*shingle_hashes(words.keyed_hashes(key), words.bounds, forest.shingle_words))
+            signed = signatures(*shingle_hashes(words.hashes(), words.bounds, forest.shingle_words))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": np.diff(bounds),
-                    "signature": [signature.tobytes() for signature in signatures(shingles, bounds)],
+                    "signature": [signature.tobytes() for signature in signed],
                     name: [condense(shingles[start:end]) for start, end in pairwise(bounds)],
                 }
             )

@@ -3,11 +3,9 @@
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from recordloom.llm import ragged
-from recordloom.llm.words import find_words, scramble, window_hashes, window_starts
+from recordloom.llm.words import scramble, window_hashes, window_starts
 
 HASHES = 128
 HASH_TYPE = np.dtype("<u2")
@@ -15,22 +13,25 @@ HASH_TYPE = np.dtype("<u2")
 _PERMUTATIONS = (scramble(np.arange(1, HASHES + 1, dtype=np.uint64)) | 1).astype(np.uint32)
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct 64-bit hashes of each text's shingles, and their bounds.
+def shingle_hashes(word_hashes: np.ndarray, word_bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's shingles of ``width`` words, and their bounds.
 
-    A to Z count as lower case. A text with fewer words than a shingle is one shingle, and one without words has none.
+    A text with fewer words than that is one shingle, and one without words has none.
     """
-    words = find_words(pc.ascii_lower(texts))
-    counts = np.diff(words.bounds)
-    missing = np.where(counts > 0, np.maximum(shingle_words - counts, 0), 0)
-    padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], missing), 0)
-    word_bounds = ragged.bounds_of(counts + missing)
-    starts = window_starts(word_bounds, shingle_words)
-    shingles, bounds = window_hashes(padded, starts, shingle_words), np.searchsorted(starts, word_bounds)
+    counts = np.diff(word_bounds)
+    missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
+    padded = np.insert(word_hashes, word_bounds[1:].repeat(missing), 0)
+    padded_bounds = ragged.bounds_of(counts + missing)
+    starts = window_starts(padded_bounds, width)
+    return window_hashes(padded, starts, width), np.searchsorted(starts, padded_bounds)
+
+
+def as_sets(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort each text's shingles in place, and return the distinct ones with their bounds."""
     for start, end in pairwise(bounds.tolist()):
         shingles[start:end].sort()
     is_new = ragged.opens_group(shingles)
-    is_new[bounds[:-1][counts > 0]] = True
+    is_new[bounds[:-1][np.diff(bounds) > 0]] = True
     return shingles[is_new], ragged.bounds_of(is_new)[bounds]
 
 

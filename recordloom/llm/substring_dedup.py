@@ -6,7 +6,7 @@ exchange packed arrays through two rounds of shuffles:
 1. Each block sketches its windows. Each shard adds up its part of all sketches, and tells every block which of
    that block's counters reached two. A sketch never counts too low, so no repeated window is lost.
 2. Each block sends only the windows estimated as repeated, each distinct one once. The shards group them by a
-   fingerprint of more than 96 bits and send back all but the first occurrences.
+   cryptographic 128-bit digest of their words and send back all but the first occurrences.
 
 The merged sketch grows with the corpus and is never held in one place. A passage that a third of all documents
 share costs a shard one entry per block.
@@ -34,7 +34,7 @@ SKETCH_ROWS = 2
 
 _ROW_BYTES = 16
 _MIN_MESSAGE_TEXT_BYTES = 1024
-_FINGERPRINT = np.dtype([("wide", "<u8"), ("narrow", "<u4")])
+_FINGERPRINT = np.dtype([("high", "<u8"), ("low", "<u8")])
 _ROUTE = {"block": pa.int32(), "shard": pa.int32()}
 _MESSAGES = pa.schema({**_ROUTE, "body": pa.binary()})
 _SUSPECTS = pa.schema({**_ROUTE, **dict.fromkeys(["fingerprints", "doc_ids", "starts", "later_starts"], pa.binary())})
@@ -60,7 +60,8 @@ def remove_repeated_passages(
     ``kept_text``, the remaining words with one space between them.
 
     A null text has no words. Rows that share an id count as separate documents in the order of their texts, so the
-    second of two equal rows loses its windows, and rows without an id come last. Other columns are ignored.
+    second of two equal rows loses its windows, and rows without an id come last. Other columns are ignored, and an
+    empty table gives no rows.
 
     The other arguments change the cost and never the result. ``counters_per_byte`` of text is the width of the
     sketch. A task holds one block of about ``block_bytes``, or one longer document. In very large corpora, blocks
@@ -98,7 +99,7 @@ class _Steps:
 
     def sketch(self, block: pa.Table) -> pa.Table:
         """The block's sketch in sparse form: for each shard, twice each counter's number, plus 1 if it passed 1."""
-        _, (hashes,), _ = self._windows(_in_order(block), variants=1)
+        _, hashes, _ = self._windows(_in_order(block))
         cells = np.sort(self._cells(hashes), axis=None)
         firsts = np.flatnonzero(ragged.opens_group(cells))
         shards, counters = np.divmod(cells[firsts], SKETCH_ROWS * self.width)
@@ -117,11 +118,11 @@ class _Steps:
     def pick_suspects(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """For each shard, the first occurrence in the block of each window estimated as repeated, and later ones."""
         block = _in_order(block)
-        starts, (hashes, wide), bounds = self._windows(block, variants=2)
+        starts, hashes, bounds = self._windows(block)
         is_suspect = self._is_estimated_repeated(hashes, answers)
-        starts, hashes, wide = starts[is_suspect], hashes[is_suspect], wide[is_suspect]
-        fingerprints = np.rec.fromarrays([wide, hashes.astype(np.uint32)], dtype=_FINGERPRINT)
-        is_later = _is_later(wide, hashes, starts)
+        starts, hashes = starts[is_suspect], hashes[is_suspect]
+        fingerprints = self._fingerprints(block, starts, bounds)
+        is_later = _is_later(fingerprints, starts)
         ids = pc.fill_null(block["doc_id"], np.iinfo(np.int64).max).to_numpy()
         doc_ids = ids[np.searchsorted(bounds, starts, side="right") - 1]
 
@@ -151,16 +152,23 @@ class _Steps:
         columns = [block["doc_id"], *counts, ragged.to_lists(spans, span_bounds), words.joined(~is_removed)]
         return pa.table(columns, schema=_RESULT)
 
-    def _windows(self, block: pa.Table, variants: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first word of each window, its hashes, and the first word of each text."""
+    def _windows(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word of each window, its hash, and the first word of each text."""
         hashes, counts = [], []
         for rows in text_portions(block["text"]):
             words = find_words(block["text"][rows])
-            word_hashes, starts = words.hashes(), window_starts(words.bounds, self.window_words)
-            hashes.append([window_hashes(word_hashes, starts, self.window_words, k) for k in range(variants)])
+            starts = window_starts(words.bounds, self.window_words)
+            hashes.append(window_hashes(words.hashes(), starts, self.window_words))
             counts.append(np.diff(words.bounds))
         bounds = ragged.bounds_of(np.concatenate(counts))
-        return window_starts(bounds, self.window_words), np.concatenate(hashes, axis=1), bounds
+        return window_starts(bounds, self.window_words), np.concatenate(hashes), bounds
+
+    def _fingerprints(self, block: pa.Table, starts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        digests = []
+        for rows in text_portions(block["text"]):
+            own = starts[slice(*np.searchsorted(starts, bounds[[rows.start, rows.stop]]))] - bounds[rows.start]
+            digests.append(find_words(block["text"][rows]).window_digests(own, self.window_words))
+        return np.frombuffer(b"".join(digests), _FINGERPRINT)
 
     def _shard_of(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> 32) * self.shards >> 32).view(np.int64)
@@ -192,17 +200,17 @@ def _find_repeats(suspects: pa.Table) -> pa.Table:
         for name in ("doc_ids", "starts", "later_starts")
     )
     fingerprints = np.frombuffer(b"".join(python_values(suspects["fingerprints"])), _FINGERPRINT)
-    is_later = _is_later(fingerprints["wide"], fingerprints["narrow"], np.concatenate(doc_ids))
+    is_later = _is_later(fingerprints, np.concatenate(doc_ids))
     verdicts = np.split(is_later, np.cumsum([len(part) for part in starts])[:-1])
     repeats = (np.append(own[is_lost], later) for own, is_lost, later in zip(starts, verdicts, later_starts))
     return _answers(suspects, (ragged.pack_rising(np.sort(part)) for part in repeats))
 
 
-def _is_later(wide: np.ndarray, narrow: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Whether another entry with the same two hashes has a lower rank."""
-    order = np.lexsort((ranks, narrow, wide))
+def _is_later(fingerprints: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Whether another entry with the same fingerprint has a lower rank."""
+    order = np.lexsort((ranks, fingerprints["low"], fingerprints["high"]))
     is_later = np.empty(len(order), bool)
-    is_later[order] = ~ragged.opens_group(wide[order], narrow[order])
+    is_later[order] = ~ragged.opens_group(fingerprints["high"][order], fingerprints["low"][order])
     return is_later
 
 

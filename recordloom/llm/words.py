@@ -1,7 +1,8 @@
 """Finding and hashing the words of many texts at once, on the bytes of an Arrow column."""
 
+import hashlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +86,35 @@ class Words:
     bounds: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
+        """A 64-bit hash of each word. Collisions can be crafted, so it serves only to find candidates."""
         return hash_ranges(self.data, self.starts, self.ends)
 
+    def keyed_hashes(self, key: bytes) -> np.ndarray:
+        """A 64-bit hash of each word, for which no collision can be crafted without the ``key``.
+
+        It is the multilinear universal hash: the sum of a word's length and 32-bit pieces, each times a secret factor.
+        """
+        factors = np.frombuffer(hashlib.shake_128(key).digest(2 * _LONG_WORD_BYTES + 8), "<u8")
+        eight_bytes = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=1)
+        lengths = self.ends - self.starts
+        hashes, unfinished = lengths.astype(np.uint64) * factors[-1], np.arange(len(lengths))
+        for done, low, high in zip(range(0, _LONG_WORD_BYTES, 8), factors[::2], factors[1::2]):
+            rest = lengths[unfinished] - done
+            taken = eight_bytes[self.starts[unfinished] + done] & _LOW_BYTES[np.minimum(rest, 8)]
+            hashes[unfinished] += (taken & 0xFFFFFFFF) * low + (taken >> 32) * high
+            unfinished = unfinished[rest > 8]
+        for long in unfinished:
+            word = self.data[self.starts[long] : self.ends[long]]
+            hashes[long] = int.from_bytes(hashlib.blake2b(word, digest_size=8, key=key).digest())
+        return scramble(hashes)
+
+    def window_digests(self, starts: np.ndarray, width: int) -> bytes:
+        """The 16-byte BLAKE2 digests of the ``width`` words from each start, with one space between them."""
+        spaced, _ = raw_bytes(replace(self, bounds=self.bounds[[0, -1]]).joined(np.ones(len(self.starts), bool)))
+        offsets = ragged.bounds_of(self.ends - self.starts + 1)
+        spans = zip(offsets[starts].tolist(), (offsets[starts + width] - 1).tolist())
+        return b"".join([hashlib.blake2b(spaced[start:end], digest_size=16).digest() for start, end in spans])
+
     def joined(self, is_kept: np.ndarray) -> pa.Array:
         """For each text, its kept words with one space between them."""
         words_and_gaps = cut_bytes(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
@@ -107,11 +134,11 @@ def window_starts(bounds: np.ndarray, width: int) -> np.ndarray:
     return ragged.ranges(bounds[:-1], np.maximum(np.diff(bounds) - width + 1, 0))
 
 
-def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, width: int, variant: int = 0) -> np.ndarray:
-    """A 64-bit hash of the ``width`` words from each start. Variants 0, 1 and 2 are independent of each other."""
+def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of the ``width`` words from each start."""
     count = max(len(word_hashes) - width + 1, 0)
     hashes = word_hashes[:count].copy()
     for shift in range(1, width):
-        hashes *= MULTIPLIERS[variant]
+        hashes *= MULTIPLIERS[0]
         hashes += word_hashes[shift : shift + count]
     return scramble(hashes[starts])

@@ -35,6 +35,9 @@ ODD_TEXTS = [
     "#*$%&|<> symbols\r\n#*$%&|<> symbols\r\n \n \n",
 ]
 
+# Crafted for the tests, to have the same fast hash.
+COLLIDING_WORDS = ["misunderstanding", "kpobbclzzym]y0~<"]
+
 _SYLLABLES = "ba ko mi ru te sa lo ne di fu ga ve é ü th on".split()
 _COMMON_WORDS = "the of and to in is".split()
 

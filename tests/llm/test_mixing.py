@@ -74,7 +74,7 @@ def test_mixed_rows_follow_the_schedule_also_with_odd_rows(skewed):
 def test_the_schedule_equals_filling_each_budget_one_document_at_a_time(rng, as_if_large):
     sizes = [(f"s{int(rng.random() ** 2 * 16)}", int(3 * rng.paretovariate(0.7))) for _ in range(400)]
     docs = frame(DOCS, [(i, source, str(size)) for i, (source, size) in enumerate(sizes)])
-    target, corpus = MixTarget(entropy=0.7, max_epochs=6, block_tokens=200, tolerance=0.001), Counter()
+    target, corpus = MixTarget(entropy=0.97, max_epochs=6, block_tokens=200, tolerance=0.001), Counter()
     for source, size in sizes:
         corpus[source] += size
     raised = np.array([*corpus.values()])

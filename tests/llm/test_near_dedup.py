@@ -7,7 +7,7 @@ import pytest
 from recordloom.llm import near_dedup
 from recordloom.llm.components import connected_components
 from recordloom.llm.near_dedup import Forest, drop_near_duplicates, group_near_duplicates
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
+from tests.llm.corpus import COLLIDING_WORDS, ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
 from tests.support.tables import assert_same_rows, frame, tuples
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -70,11 +70,17 @@ def test_the_threshold_itself_links():
 
 def test_one_row_of_each_group_stays_with_all_its_columns():
     rows = [(4, "same text"), (2, "SAME  text"), (2, "SAME  text"), (7, "a"), (7, "b"), (8, None), (8, None), (9, None)]
-    docs = with_clashing_columns(frame("doc_id bigint, text string", [*rows, (None, "same text")]))
+    docs = with_clashing_columns(frame("doc_id bigint, text string", [*rows, (None, "same text"), (None, "alone")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    expected = [(2, "SAME  text"), (7, "b"), (8, None), (9, None), (None, "same text")]
-    assert_same_rows([row[:2] for row in tuples(kept)], expected)
+    assert_same_rows([row[:2] for row in tuples(kept)], [*rows[2:], (None, "alone")])
+    copies = [(4, 2, False), (2, 2, False), (None, 2, False)]
+    originals = [(doc_id, doc_id, True) for doc_id in (2, 7, 7, 8, 8, 9, None)]
+    assert_same_rows(tuples(group_near_duplicates(docs).drop("n_shingles")), copies + originals)
+
+
+def test_texts_crafted_to_hash_alike_stay_apart():
+    assert_exact([[word] * 20 for word in COLLIDING_WORDS], Forest())
 
 
 def test_contraction_finds_the_components_of_paths_stars_and_pairs(rng, as_if_large):

@@ -1,9 +1,11 @@
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from recordloom.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
+from recordloom.llm.words import find_words
+from tests.llm.corpus import COLLIDING_WORDS, ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
 from tests.support.tables import assert_same_rows, frame, tuples
 
 
@@ -57,3 +59,8 @@ def test_repeated_rows_come_second_and_null_ids_last():
     )
     twice = remove_repeated_passages(frame("doc_id bigint, text string", [(1, "a b")] * 2), 2)
     assert_same_rows(tuples(twice.select("kept_text")), [("a b",), ("",)])
+
+
+def test_passages_crafted_to_hash_alike_stay_apart():
+    assert len(set(find_words(pa.array(COLLIDING_WORDS)).hashes())) == 1
+    assert_exact([f"{word} " * 20 for word in COLLIDING_WORDS], 20)
