@@ -120,8 +120,9 @@ def format_chats(
     and ``length`` of each assistant turn's content), ``attachments`` (``turn``, ``kind``, ``uri``, ``start`` of the
     placeholder, expanded ``tokens``) and ``attachment_tokens``. Positions count code points from 0.
 
-    Turns go by ``turn``, nulls last, then by role and content. Repeated rows are all written. A null role, text or
-    list of parts is empty, and messages without ``conv_id`` form one conversation. Other columns are ignored.
+    Turns go by ``turn``, nulls last, then by role, by their first 64 characters and by a hash of their content.
+    Repeated rows are all written. A null role, text or list of parts is empty, and messages without ``conv_id`` form
+    one conversation. Other columns are ignored, and an empty table gives no rows.
     """
     rendered = messages.select(
         "conv_id",

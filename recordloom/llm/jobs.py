@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.llm import decontamination, mixing, near_dedup, quality_classifier, substring_dedup, token_files, warc
-from recordloom.llm.chat_format import content_part, format_chats
+from recordloom.llm.chat_format import SEGMENT_TURNS, content_part, format_chats
 from recordloom.llm.conversation_repair import repair_conversations, summarize_repairs
 from recordloom.llm.exact_dedup import ExactDeduplicator
 from recordloom.llm.hard_negatives import mine_hard_negatives
@@ -28,9 +28,12 @@ MIX_TARGET = mixing.MixTarget(gap_closed=0.75)
 COUNTING_TOKENIZER, TRAINING_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
-def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation as training text, with the spans that the loss is computed on."""
-    return format_text_chats(read_corpus_table(spark, data_dir, "conversations"))
+def format_conversations(spark: SparkSession, data_dir: str, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """Every conversation as training text, with the spans that the loss is computed on.
+
+    A conversation of more than ``segment_turns`` turns becomes several rows, numbered by ``segment``.
+    """
+    return format_text_chats(read_corpus_table(spark, data_dir, "conversations"), segment_turns)
 
 
 def score_quality(spark: SparkSession, data_dir: str, min_score: float = MIN_QUALITY_SCORE) -> DataFrame:
@@ -148,9 +151,10 @@ def is_anchor(every: int = ANCHOR_EVERY) -> Column:
     return F.col("vec_id") % every == 0
 
 
-def format_text_chats(messages: DataFrame) -> DataFrame:
+def format_text_chats(messages: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """Format messages whose content is a single ``text``."""
-    return format_chats(messages.withColumn("parts", F.array(content_part("text", text=F.col("text")))))
+    parts = F.array(content_part("text", text=F.col("text")))
+    return format_chats(messages.withColumn("parts", parts), segment_turns=segment_turns)
 
 
 def is_held_out() -> Column:

@@ -45,7 +45,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
 
     A null text counts as empty, and fails. Null hosts form one host. Repeated rows count as one document, and each
     gets its result; rows that share an id, or have none, but differ in text are different documents. Texts of any
-    length are read whole, and other columns are ignored.
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select("doc_id", F.xxhash64(host).alias("host"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("document", F.struct("doc_id", F.xxhash64("host", "text").alias("content")))

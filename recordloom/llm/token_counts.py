@@ -29,7 +29,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     """One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_tokens`` and whether that is ``over_limit``.
 
     A null text counts as empty. Null ids and repeated rows are counted like any other row, and other columns are
-    ignored. Texts of any length are counted whole, and nothing is shuffled.
+    ignored. Texts of any length are counted whole, an empty table gives no rows, and nothing is shuffled.
     """
     text = F.coalesce("text", F.lit(""))
     tokens = token_count(docs.sparkSession, text, tokenizer_path)

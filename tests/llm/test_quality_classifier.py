@@ -26,6 +26,23 @@ def test_gradients_match_finite_differences():
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
+def test_scores_equal_gated_attention_worked_out_one_passage_at_a_time(rng):
+    texts = [*ODD_TEXTS, *(" ".join(prose(rng, length)) for length in (1, 64, 65, 1000))]
+    width, random = describe_passages(pa.array(["a"]))[0].shape[1], np.random.default_rng(1)
+    model = attention.untrained(np.zeros(width), np.ones(width), random)
+    model.weights["score"] += random.normal(size=attention.ENCODING_SIZE)
+    weights, expected = model.weights, []
+    for text in texts:
+        total, pooled = 0, 0
+        for passage in describe_passages(pa.array([text], pa.string()))[0]:
+            encoded = np.tanh(passage @ weights["encode"] + weights["encode_bias"])
+            gated = np.tanh(encoded @ weights["content"]) / (1 + np.exp(-encoded @ weights["gate"]))
+            share = np.exp(gated @ weights["attend"])
+            total, pooled = total + share, pooled + share * encoded
+        expected.append(1 / (1 + np.exp(-(pooled / total @ weights["score"] + weights["score_bias"])).item()))
+    assert evaluate(lambda text: quality_score(model, text), texts) == pytest.approx(expected, abs=1e-6)
+
+
 def test_attention_finds_one_bad_passage_at_any_depth_from_document_labels_alone(rng):
     def spoiled(before, after):
         return prose(rng, 64 * before) + junk(rng, 66)[:64] + prose(rng, 64 * after)

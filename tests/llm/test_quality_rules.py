@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 from hypothesis import given
@@ -66,3 +67,24 @@ def test_windows_of_a_very_long_text_that_only_share_a_hash_are_no_repeats(rng):
     words = prose(rng, 400_000)
     (doc,) = records(apply_quality_rules(frame(DOCS, [(1, "a", " ".join(words))])))
     assert (doc.n_words, doc.n_repeat_words) == (len(words), repeat_words(words))
+
+
+def test_line_removal_equals_counting_every_line_of_every_host(rng):
+    def forms(text):
+        return [tuple(words_of(re.sub("[0-9]+", "0", line.lower()))) for line in text.split("\n")]
+
+    def line():
+        words = [*stock[int(len(stock) * rng.random() ** 3)], str(rng.randrange(99))]
+        return rng.choice([" ".join(words), "\t".join(words).upper() + " ", ""])
+
+    stock, limits = [prose(rng, 3) for _ in range(80)], QualityLimits(2, 50, 2, 0.05, 5, 40)
+    docs = [(i, rng.choice(["a", "a", "a", "b", None]), "\n".join(line() for _ in range(6))) for i in range(200)]
+    holders = Counter((host, form) for _, host, text in docs for form in set(forms(text)) if form)
+    host_sizes, expected = Counter(host for _, host, text in docs if text.strip()), []
+    for doc_id, host, text in docs:
+        limit = max(limits.max_line_docs, limits.max_line_share * host_sizes[host])
+        clean = "\n".join(line for line, form in zip(text.split("\n"), forms(text)) if holders[host, form] <= limit)
+        left, before = len(words_of(clean)), len(words_of(text))
+        expected.append((doc_id, clean, left < before and (left < 5 or 100 * left < 40 * before)))
+    judged = apply_quality_rules(frame(DOCS, docs), limits=limits).select("doc_id", "clean_text", "depleted")
+    assert sorted(tuples(judged)) == expected and {row[2] for row in expected} == {True, False}

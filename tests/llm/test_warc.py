@@ -1,5 +1,8 @@
 """All pages and addresses here are made up, and files are damaged on purpose, for the tests."""
 
+import base64
+import hashlib
+
 import pyarrow as pa
 import pytest
 import zstandard
@@ -77,3 +80,15 @@ def test_revisits_nulls_and_repeated_rows(spark, output_dir, as_if_large):
         ],
     )
     assert {r.refers_to_record for r in stored} == {None, *(r.record_id for r in stored if r.page_id == 9)}
+
+
+def test_records_equal_hashing_and_grouping_all_pages_in_plain_python(spark, rng, output_dir):
+    pages = [(page_id, "https://example.org/", rng.choice(ODD_TEXTS)) for page_id in rng.sample(range(999), 60)]
+    expected = []
+    for page_id, _, html in pages:
+        payload, response = (html or "").encode(), max(i for i, _, other in pages if (other or "") == (html or ""))
+        record = ("response", None) if page_id == response else ("revisit", response)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *record))
+    warc.write_archive(frame(PAGES, pages), output_dir)
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    assert_same_rows(tuples(warc.read_archive(spark, output_dir).select(*columns)), expected)
