@@ -73,7 +73,7 @@ def write_checksum_list(spark: SparkSession, root: str, list_dir: str, pattern:
 
 def check_checksum_list(spark: SparkSession, root: str, list_dir: str) -> DataFrame:
     """Check any folder against the SHA256SUMS in ``list_dir``: each line is ok, a mismatch, missing or malformed."""
-    if not any(name.startswith(checksum_lists.LIST_NAME) for name in folders.list_names(spark, list_dir)):
+    if checksum_lists.LIST_NAME not in folders.list_names(spark, list_dir):
         raise FileNotFoundError(f"{list_dir} holds no {checksum_lists.LIST_NAME}")
     lines = checksum_lists.read_lists(spark, list_dir).where(F.size("folder") == 0)
     relative = lines.withColumn("path", F.regexp_replace("path", r"\A\./", ""))

@@ -44,11 +44,17 @@ def restate_money(
     return orders.restated_totals(stored["lines"])
 
 
-def nest_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish each order with its lines as one ``nested`` record, and the ``orders`` and ``lines`` flattened back."""
+def nest_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lines_per_record: int | None = None
+) -> DataFrame:
+    """Publish each order with its lines as one ``nested`` record, and the ``orders`` and ``lines`` flattened back.
+
+    A record must fit in a task. With ``lines_per_record``, a longer order is stored as several, numbered by
+    ``part_no``; the returned rows are the same.
+    """
     headers, lines = read_tables(spark, data_dir, "order_headers", "order_lines")
     with Output(spark, output_dir).commit() as draft:
-        nested = draft.write("nested", orders.nest_orders(headers, lines))
+        nested = draft.write("nested", orders.nest_orders(headers, lines, lines_per_record))
         flat_headers, flat_lines = orders.flatten_orders(nested)
         draft.write_all({"orders": flat_headers, "lines": flat_lines})
     return orders.whole_orders(nested).select("order_id", "customer_id", "currency", "order_status", "order_items")

@@ -17,7 +17,6 @@ from recordloom.plans.scans import number_rows
 DRAFT, SUBMITTED, CANCELLED = "Draft", "Submitted", "Cancelled"
 FEED_STATUSES = {"O": DRAFT, "F": SUBMITTED, "P": CANCELLED}
 FEED_AMOUNT_LIMIT = 1e15
-LINES_PER_RECORD = 100_000
 
 
 def normalize_money(rows: DataFrame, amount: str, currency: str) -> DataFrame:
@@ -93,16 +92,17 @@ def gross_prices(lines: DataFrame, rate: Decimal) -> DataFrame:
     return lines.withColumns({"gross_unit": gross_unit, "gross_line": gross_line})
 
 
-def nest_orders(headers: DataFrame, lines: DataFrame, lines_per_record: int = LINES_PER_RECORD) -> DataFrame:
+def nest_orders(headers: DataFrame, lines: DataFrame, lines_per_record: int | None = None) -> DataFrame:
     """One record per order, with its lines in ``order_items`` by ascending line id.
 
-    A record must fit in a task, so an order with more than ``lines_per_record`` lines goes on in further records.
+    If ``lines_per_record`` is given, an order with more lines than that goes on in further records.
     They repeat its header and count up ``part_no`` from 0. The lines of all other orders are shuffled just once.
     """
     price = F.struct(F.col("unit_amount").alias("amount"), F.col("unit_currency").alias("currency"))
     item = F.struct("line_id", "product_id", "quantity", price.alias("unit_price"))
     items = F.sort_array(F.collect_list(item)).alias("order_items")
-    long_orders = materialize(lines.groupBy("order_id").count().where(F.col("count") > lines_per_record))
+    sizes = lines.groupBy("order_id").count()
+    long_orders = materialize(sizes.where(F.col("count") > lines_per_record)) if lines_per_record else sizes.limit(0)
 
     # Partial lists would be no smaller than their lines, so the lines are shuffled first.
     short_lists = lookup(lines, long_orders, "order_id", "anti").repartition("order_id").groupBy("order_id").agg(items)

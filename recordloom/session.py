@@ -21,6 +21,10 @@ SKEW_SETTINGS = {
 DEFAULT_SETTINGS = {
     **SKEW_SETTINGS,
     "spark.ui.enabled": "false",
+    # Even without its web page, Spark would keep the plans and metrics of the last thousand queries on the heap.
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.ui.retainedJobs": "100",
+    "spark.ui.retainedStages": "100",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,8 +1,8 @@
 """SHA256SUMS text, as the common checksum tools write and check it.
 
 A line is a digest, two spaces and a path. If the path holds a backslash, a line feed or a carriage return, these
-are escaped and the line starts with a backslash. A list of more than ``LINES_PER_FILE`` lines is written by several
-tasks as ``SHA256SUMS.00000001`` and so on, which joined in that order are the whole list.
+are escaped and the line starts with a backslash. A list of any length is one file. Many tasks sort and spell its
+lines, and the one that writes it only strings their parts together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from recordloom.plans.scans import number_rows
 from recordloom.sources import file_trees
 
 LIST_NAME = "SHA256SUMS"
-LINES_PER_FILE = 500_000
+LINES_PER_PART = 1000
 
 _LINE = r"(?s)\A\\?([0-9a-fA-F]{64}) [ *](.*)\z"
 _SOUND_ESCAPES = r"(?s)\A(?:[^\\]++|\\[\\nr])*+\z"
@@ -32,12 +32,10 @@ def write_lists(files: DataFrame, root: str) -> None:
     line = F.concat(F.when(escaped != path, "\\").otherwise(""), "sha256", F.lit("  "), escaped, F.lit("\n"))
     numbered = number_rows(files, ["folder"], ["path", "sha256"], "line_no")
     lines = F.sort_array(F.collect_list(F.struct("line_no", line.alias("line"))))["line"]
-    part = F.ceil(F.col("line_no") / LINES_PER_FILE).alias("part")
+    part = F.ceil(F.col("line_no") / LINES_PER_PART).alias("part")
     parts = numbered.groupBy("folder", part).agg(F.array_join(lines, "").alias("content"))
-
-    sized = lookup(parts, files.groupBy("folder").count(), "folder")
-    name = F.when(F.col("count") > LINES_PER_FILE, F.format_string(f"{LIST_NAME}.%08d", "part")).otherwise(LIST_NAME)
-    file_trees.write_tree(materialize(sized.select(F.array_append("folder", name).alias("names"), "content")), root)
+    names = F.array_append("folder", LIST_NAME).alias("names")
+    file_trees.write_tree(materialize(parts.select(names, "part", "content")), root)
 
 
 def read_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -45,11 +43,8 @@ def read_lists(spark: SparkSession, root: str) -> DataFrame:
 
     Either case of hex digits, a ``*`` before the path and CRLF are accepted. A malformed line has no path or digest.
     """
-    listing = file_trees.list_tree(spark, root, f"{LIST_NAME}*")
-    name = F.element_at("names", -1)
-    lines = file_trees.read_lines(listing.where(name.rlike(rf"\A{LIST_NAME}(\.[0-9]{{8}})?\z")), root)
-    placed = lines.withColumns({"folder": F.slice("names", 1, F.size("names") - 1), "part": name}).drop("names")
-    numbered = number_rows(materialize(placed), ["folder"], ["part", "line_no"], "line_no")
+    lines = file_trees.read_lines(file_trees.list_tree(spark, root, LIST_NAME), root)
+    numbered = materialize(lines.withColumn("folder", F.slice("names", 1, F.size("names") - 1)).drop("names"))
 
     text = F.regexp_replace("line", r"\r\z", "")
     written, is_escaped = F.regexp_extract(text, _LINE, 2), text.startswith("\\")

@@ -15,6 +15,8 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from fnmatch import fnmatchcase
 from functools import reduce
+from itertools import accumulate, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
@@ -41,28 +43,33 @@ _ROW_BYTES = 1024
 
 
 def write_tree(files: DataFrame, root: str) -> None:
-    """Write each row's ``content`` to the file that its ``names`` spell, below a new or empty ``root``."""
-    spark = files.sparkSession
+    """Write each row's ``content`` to the file that its ``names`` spell, below a new or empty ``root``.
+
+    With a column ``part``, a file is the rows of its name from part 1 on, which one task streams into it.
+    """
+    spark, files = files.sparkSession, files if "part" in files.columns else files.withColumn("part", F.lit(1))
     if folders.list_names(spark, root):
         raise FileExistsError(f"{root} is not empty")
     root = folders.make_folder(spark, root)
 
     def write_files(rows: Iterator[dict]) -> Iterable[dict]:
         filesystem, base = open_folder(root)
-        for row in rows:
+        numbered = accumulate(rows, lambda before, row: (before[0] + (row["part"] == 1), row), initial=(0, None))
+        for _, parts in groupby(islice(numbered, 1, None), itemgetter(0)):
+            _, row = next(parts)
             location = "/".join(row["names"])
             if row["is_escaped"]:
                 names = json.dumps(row["names"]).encode()
                 digest = hashlib.new(ALGORITHM, names + row["content"]).hexdigest()
                 location = f"{ESCAPED_FOLDER}/{digest[:2]}/{digest}"
                 put_file(filesystem, base, location + _NAMES_SUFFIX, names)
-            put_file(filesystem, base, location, row["content"])
+            put_file(filesystem, base, location, row["content"], (later["content"] for _, later in parts))
         return ()
 
-    flagged = flag_existing(files, _contested_paths(files), "names", "_is_contested")
+    flagged = flag_existing(files, _contested_paths(files.where("part = 1")), "names", "_is_contested")
     is_escaped = F.col("_is_contested") | ~_is_holdable(F.col("names"))
-    placed = flagged.select("names", F.col("content").cast("binary"), is_escaped.alias("is_escaped"))
-    spread = placed.repartition(shuffle_width(spark), "names")
+    placed = flagged.select("names", "part", F.col("content").cast("binary"), is_escaped.alias("is_escaped"))
+    spread = placed.repartition(shuffle_width(spark), "names").sortWithinPartitions("names", "part")
     _map_files(spread, write_files, "names array<string>").write.format("noop").mode("append").save()
 
 

@@ -2,6 +2,8 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterable
+from itertools import chain
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -13,11 +15,11 @@ def open_folder(root: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
-def put_file(filesystem: FileSystem, base: str, location: str, content: bytes) -> None:
+def put_file(filesystem: FileSystem, base: str, location: str, content: bytes, rest: Iterable[bytes] = ()) -> None:
     """Write a file below ``base``. It appears whole, so a task that is lost or run twice does no harm."""
     draft, target = f"{base}.drafts/{uuid.uuid4().hex}", f"{base}/{location}"
     for path in (draft, target):
         filesystem.create_dir(posixpath.dirname(path))
     with filesystem.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+        stream.writelines(chain([content], rest))
     filesystem.move(draft, target)

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from recordloom.session import build_session, local_settings, temporary_settings
+from recordloom.streaming.consumer import STATE_PARTITIONS_SETTING
 from tests.support import awkward
 from tests.support.conditions import AS_IF_LARGE
 from tests.support.tables import write_tables
@@ -26,7 +27,8 @@ def spark(tmp_path_factory):
     quiet = {"spark.sql.warehouse.dir": str(warehouse), "spark.ui.showConsoleProgress": "false"}
     # Once a test has reported the executor as lost, large task results can no longer travel through its blocks.
     direct = {"spark.task.maxDirectResultSize": "64m"}
-    session = build_session("local[*]", local_settings(cores=8, memory="2g") | quiet | direct)
+    few_stores = {STATE_PARTITIONS_SETTING: "2"}
+    session = build_session("local[*]", local_settings(cores=8, memory="2g") | quiet | direct | few_stores)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

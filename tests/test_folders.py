@@ -49,14 +49,13 @@ def test_a_pattern_with_a_slash_matches_whole_paths(spark, root):
     assert tuples(content.read_folder(spark, root, "blog/0?/*").select("path", "body")) == [("blog/01/a.md", "$x$")]
 
 
-@pytest.mark.parametrize(("lines_per_file", "file_count"), [(5, 1), (2, 3)])
-def test_a_checksum_list_is_sorted_escaped_and_checks_out(spark, root, output_dir, lines_per_file, file_count):
-    with mock.patch.object(checksum_lists, "LINES_PER_FILE", lines_per_file):
+@pytest.mark.parametrize("lines_per_part", [5, 2])
+def test_a_checksum_list_is_sorted_escaped_and_checks_out(spark, root, output_dir, lines_per_part):
+    with mock.patch.object(checksum_lists, "LINES_PER_PART", lines_per_part):
         files.write_checksum_list(spark, root, output_dir)
     lines = [f"{digest(path)}  {path}\n" for path in sorted(TEXTS)]
     lines[2] = "\\" + digest("a\\b\n.txt") + "  a\\\\b\\n.txt\n"
-    parts = sorted(Path(output_dir).glob("SHA256SUMS*"))
-    assert (len(parts), "".join(part.read_text() for part in parts)) == (file_count, "".join(lines))
+    assert {file.name: file.read_text() for file in Path(output_dir).iterdir()} == {"SHA256SUMS": "".join(lines)}
     checked = files.check_checksum_list(spark, root, output_dir).select("line_no", "path", "verdict")
     assert sorted(tuples(checked)) == [(no, path, "ok") for no, path in enumerate(sorted(TEXTS), 1)]
 

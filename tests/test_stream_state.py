@@ -14,7 +14,7 @@ from recordloom.session import temporary_settings
 from recordloom.sources.outputs import Output
 from recordloom.streaming import saga_timers
 from recordloom.streaming.archive import FeedArchive
-from recordloom.streaming.consumer import STATE_PARTITIONS_SETTING, consume
+from recordloom.streaming.consumer import consume
 from recordloom.streaming.counters import running_sums
 from recordloom.streaming.feeds import MAX_BATCH_BYTES_SETTING, follow_table
 from recordloom.streaming.sagas import SagaTracker
@@ -29,7 +29,7 @@ SUBMITTED, RESERVED, FAILED = "OrderSubmitted", "InventoryReserved", "InventoryR
 
 @pytest.fixture(autouse=True)
 def one_file_per_batch(spark):
-    with temporary_settings(spark, {MAX_BATCH_BYTES_SETTING: "1", STATE_PARTITIONS_SETTING: "2"}):
+    with temporary_settings(spark, {MAX_BATCH_BYTES_SETTING: "1"}):
         yield
 
 
