@@ -62,6 +62,12 @@ def losing_executors(spark, every):
             yield
         finally:
             is_over.set()
+            losses.result()
+            # A real executor is replaced, but this one lives on. Unless it signs in again, once a job has shown that
+            # the last report is dealt with, it is never told to free a broadcast, and they fill the heap.
+            spark.range(1).collect()
+            context._jsc.sc().env().blockManager().reregister()
+    assert context._jsc.sc().getExecutorMemoryStatus().size() == 1
     assert losses.result(), "the block ended before an executor was lost"
 
 
