@@ -25,10 +25,8 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     warehouse = tmp_path_factory.mktemp("warehouse")
     quiet = {"spark.sql.warehouse.dir": str(warehouse), "spark.ui.showConsoleProgress": "false"}
-    # Once a test has reported the executor as lost, large task results can no longer travel through its blocks.
-    direct = {"spark.task.maxDirectResultSize": "64m"}
     few_stores = {STATE_PARTITIONS_SETTING: "2"}
-    session = build_session("local[*]", local_settings(cores=8, memory="2g") | quiet | direct | few_stores)
+    session = build_session("local[*]", local_settings(cores=8, memory="2g") | quiet | few_stores)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -42,17 +42,21 @@ def stop_at_commit(number, *, after):
 
 @contextmanager
 def losing_executors(spark, every):
-    """Report the executor, and so all shuffle output, as lost whenever ``every`` more Spark jobs have started."""
+    """Lose all shuffle output, as with the executor, whenever ``every`` more Spark jobs have started.
+
+    The executor itself is not reported as lost. It would live on without ever being told to free a broadcast, and
+    those would fill the heap.
+    """
     context = spark.sparkContext
     scheduler, executor = context._jsc.sc().dagScheduler(), context.getConf().get("spark.executor.id")
-    reason = context._jvm.org.apache.spark.scheduler.ExecutorLossReason("lost by the test")
+    shuffles = context._jsc.sc().env().mapOutputTracker()
     is_over = threading.Event()
 
     def lose_now_and_then():
         losses, due = 0, scheduler.numTotalJobs() + every
         while not is_over.wait(0.01):
             if (started := scheduler.numTotalJobs()) >= due:
-                scheduler.executorLost(executor, reason)
+                shuffles.removeOutputsOnExecutor(executor)
                 losses, due = losses + 1, started + every
         return losses
 
@@ -62,12 +66,6 @@ def losing_executors(spark, every):
             yield
         finally:
             is_over.set()
-            losses.result()
-            # A real executor is replaced, but this one lives on. Unless it signs in again, once a job has shown that
-            # the last report is dealt with, it is never told to free a broadcast, and they fill the heap.
-            spark.range(1).collect()
-            context._jsc.sc().env().blockManager().reregister()
-    assert context._jsc.sc().getExecutorMemoryStatus().size() == 1
     assert losses.result(), "the block ended before an executor was lost"
 
 
