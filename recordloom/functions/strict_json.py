@@ -82,6 +82,8 @@ def members(value: Column) -> Column:
 
 def member(value: Column, *path: str) -> Column:
     """The value below a path of exact keys; null if it is absent."""
+    if len(path) > MAX_DEPTH:
+        raise ValueError(f"a path has at most {MAX_DEPTH} keys, not {len(path)}")
     if all(key.isidentifier() for key in path):
         return F.try_variant_get(value, ".".join(["$", *path]), "variant")
     # Spark's paths cannot spell every key. A map takes any, but copies all members.
