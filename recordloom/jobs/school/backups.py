@@ -25,7 +25,7 @@ def dump_namespace(spark: SparkSession, namespace: str, output_dir: str) -> Data
 def restore_namespace(spark: SparkSession, dump_dir: str, namespace: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild an export as a new namespace whose rows lie in ``output_dir``, and list its tables and views."""
     dumps.restore_namespace(Output(spark, dump_dir), namespace, output_dir or folders.fresh_folder(spark, "output"))
-    return spark.sql(f"SHOW TABLES IN {catalog.identifier(namespace)}").where("NOT isTemporary").drop("isTemporary")
+    return spark.sql(f"SHOW TABLES IN {catalog.identifier(namespace)}").where("namespace != ''").drop("isTemporary")
 
 
 def dump_and_restore_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -67,7 +67,8 @@ def list_namespaces(spark: SparkSession) -> list[str]:
 def list_tables(spark: SparkSession, namespace: str) -> list[str]:
     """The qualified names of a namespace's tables and views."""
     listed = spark.sql(f"SHOW TABLES IN {identifier(namespace)}").collect()
-    return sorted(f"{namespace}.{table.tableName}" for table in listed if not table.isTemporary)
+    # A temporary view that another thread drops just now is listed as permanent, but still without a namespace.
+    return sorted(f"{namespace}.{table.tableName}" for table in listed if table.namespace)
 
 
 def create_table(

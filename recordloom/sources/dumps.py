@@ -41,8 +41,8 @@ def definition(spark: SparkSession, name: str) -> str:
 def dump_namespace(output: Output, namespace: str) -> None:
     """Export all tables and views of a namespace, together or not at all."""
     spark = output.spark
-    found = [table for table in spark.catalog.listTables(namespace) if not table.isTemporary]
-    tables = sorted(table.name for table in found if table.tableType != "VIEW")
+    found = list(map(spark.catalog.getTable, catalog.list_tables(spark, namespace)))
+    tables = [table.name for table in found if table.tableType != "VIEW"]
     views = sorted((_nesting(spark, f"{namespace}.{one.name}"), one.name) for one in found if one.name not in tables)
     with output.commit("dump") as draft:
         for number, name in enumerate([*tables, *(name for _, name in views)], 1):
