@@ -10,7 +10,7 @@ digest, beside a small file with its real names; the listing undoes that.
 import hashlib
 import io
 import json
-import os
+import posixpath
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from fnmatch import fnmatchcase
@@ -19,7 +19,7 @@ from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,6 +30,7 @@ from recordloom.plans.joins import flag_existing
 from recordloom.plans.lineage import materialize
 from recordloom.session import core_count, shuffle_width
 from recordloom.sources import folders
+from recordloom.sources.listings import NameRange, OpenPager, list_range, list_unordered, names_per_range, pager_for
 from recordloom.sources.task_files import open_folder, put_file
 
 ESCAPED_FOLDER = ".escaped-names"
@@ -73,23 +74,26 @@ def write_tree(files: DataFrame, root: str) -> None:
     _map_files(spread, write_files, "names array<string>").write.format("noop").mode("append").save()
 
 
-def list_tree(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+def list_tree(spark: SparkSession, root: str, pattern: str = "*", open_pager: OpenPager | None = None) -> DataFrame:
     """The ``location`` below ``root`` and the ``names`` of every file, hidden and empty ones included.
 
     The wildcard ``pattern`` is matched against a file's own name, or against its whole path if it has a slash.
     A task lists a limited number of folders and hands back those that it did not get to. They are dealt out again
-    in the next pass, so one large subtree ends up shared by all tasks.
+    in the next pass, so one large subtree ends up shared by all tasks. So does one flat folder, in ranges of names,
+    if its store has a pager. Those of S3 and HDFS are built in; pass ``open_pager`` for any other.
     """
     root = folders.qualified(spark, root)
-    pending, listings = spark.range(1, numPartitions=1).select(F.lit("").alias("location")), []
+    open_pager = open_pager or pager_for(spark, root)
+    whole_root = (F.lit(value).cast("string").alias(name) for name, value in NameRange("")._asdict().items())
+    pending, found = spark.range(1, numPartitions=1).select(*whole_root), []
     while True:
-        budget = _FOLDERS_PER_TASK[min(len(listings), len(_FOLDERS_PER_TASK) - 1)]
-        entries = materialize(_list_folders(pending, root, pattern, budget))
-        listings.append(entries.where(F.col("names").isNotNull()))
-        unlisted = entries.where(F.col("names").isNull()).select("location")
+        budget = _FOLDERS_PER_TASK[min(len(found), len(_FOLDERS_PER_TASK) - 1)]
+        entries = materialize(_list_ranges(pending, root, pattern, budget, open_pager))
+        found.append(entries.where(F.col("names").isNotNull()).select("location", "names"))
+        unlisted = entries.where(F.col("names").isNull()).select(*NameRange._fields)
         if unlisted.isEmpty():
-            return reduce(DataFrame.union, listings)
-        pending = unlisted.repartition(core_count(spark), "location")
+            return reduce(DataFrame.union, found)
+        pending = unlisted.repartition(core_count(spark), "location", "after")
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
@@ -144,36 +148,33 @@ def digest_files(listing: DataFrame, root: str, chunk_bytes: int = CHUNK_BYTES)
     return _map_files(_dealt_out(listing), digest, "names array<string>, size_bytes bigint, sha256 string")
 
 
-def _list_folders(pending: DataFrame, root: str, pattern: str, budget: int) -> DataFrame:
-    """Files with their names, and the folders that are still to be listed without."""
+def _list_ranges(pending: DataFrame, root: str, pattern: str, budget: int, open_pager: OpenPager | None) -> DataFrame:
+    """Files with their names, and the ranges that are still to be listed without."""
+    limit = names_per_range(pending.sparkSession)
 
     def walk(rows: Iterator[dict]) -> Iterator[dict]:
-        filesystem, base = open_folder(root)
-        queue = deque(row["location"] for row in rows)
+        (filesystem, base), pager = open_folder(root), open_pager and open_pager()
+        queue = deque(NameRange(**row) for row in rows)
         for _ in range(budget):
             if not queue:
                 break
-            for path, is_folder in _entries(filesystem, f"{base}/{queue.popleft()}".rstrip("/")):
-                location = path[len(base) + 1 :]
+            part = queue.popleft()
+            folder = f"{base}/{part.location}".rstrip("/")
+            for entry in list_range(pager, folder, part, limit) if pager else list_unordered(filesystem, folder):
+                if isinstance(entry, NameRange):
+                    yield entry._asdict()
+                    continue
+                name, is_folder = entry
+                location = posixpath.join(part.location, name.removesuffix("/"))
                 if is_folder and len(queue) < budget:
-                    queue.append(location)
+                    queue.append(NameRange(location))
                 elif is_folder:
-                    yield {"location": location}
+                    yield NameRange(location)._asdict()
                 elif (names := _real_names(filesystem, base, location)) and _matches(names, pattern):
                     yield {"location": location, "names": names}
-        yield from ({"location": location} for location in queue)
-
-    return _map_files(pending, walk, "location string, names array<string>")
-
+        yield from (part._asdict() for part in queue)
 
-def _entries(filesystem: FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
-    """The files and folders in a folder. A mounted one is read piece by piece; Arrow lists other stores whole."""
-    if isinstance(filesystem, LocalFileSystem):
-        with os.scandir(folder) as entries:
-            yield from ((entry.path, entry.is_dir()) for entry in entries if entry.is_dir() or entry.is_file())
-    else:
-        entries = filesystem.get_file_info(FileSelector(folder))
-        yield from ((entry.path, entry.type == FileType.Directory) for entry in entries)
+    return _map_files(pending, walk, "location string, after string, up_to string, names array<string>")
 
 
 def _matches(names: list[str], pattern: str) -> bool:
