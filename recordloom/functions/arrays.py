@@ -1,5 +1,7 @@
 """Order-dependent work inside one row's array, which spares a window and its shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,20 @@ def fill_forward(values: Column) -> Column:
     return let(values, filled)
 
 
+def in_chunks(values: Column, size: int) -> Column:
+    """Cut an array that is not empty into arrays of ``size`` elements, of which the last may be shorter."""
+    return F.transform(F.sequence(F.lit(1), F.size(values), F.lit(size)), lambda first: F.slice(values, first, size))
+
+
+def running_states(values: Column, start: Column, advance: Callable[[Column, Column], Column]) -> Column:
+    """The state before each element, and after the last. Each step copies the states so far, so keep arrays short."""
+
+    def extended(states: Column, value: Column) -> Column:
+        return F.concat(states, F.array(advance(F.element_at(states, -1), value)))
+
+    return F.aggregate(values, F.array(start), extended)
+
+
 def _run_of(items: Column, starts: Column):
     def run(start: Column, position: Column) -> Column:
         end = F.coalesce(F.get(starts, position + 1), F.size(items))

@@ -4,10 +4,13 @@ Stock that is reserved while it lasts, versions that rise only if the expected o
 that a rollback takes only if its target exists are all this fold. No window can express it, since every decision
 depends on the refusals before it.
 
-Ordinary keys are folded in one sorted pass. The slices of a frequent key are first tried in parallel from guessed
-counters. A trial reports where the counter ends from every start in a band around the guess, and the whole range of
-starts for which every decision would be the same as for the guess. So one trial usually settles a slice even if its
-guess was off. Guesses affect only the number of passes, and a pass reads only the narrow rows of open slices.
+A key's rows are gathered into an array and folded by Spark's own functions. Only a history that is measured to be too
+long for one array streams through Python instead.
+
+The slices of a frequent key are first tried in parallel from guessed counters. A trial reports where the counter ends
+from every start in a band around the guess, and the whole range of starts for which every decision would be the same
+as for the guess. So one trial usually settles a slice even if its guess was off. Guesses affect only the number of
+passes, and a pass reads only the narrow rows of open slices.
 """
 
 import json
@@ -18,15 +21,20 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from recordloom.functions.arrays import in_chunks, running_states
 from recordloom.functions.arrow_rows import python_rows
 from recordloom.plans.lineage import materialize
 from recordloom.plans.slices import SLICE, Order, Sliced, slice_rows
 
+MAX_FOLDED_ROWS_SETTING = "spark.recordloom.maxFoldedRows"
+DEFAULT_MAX_FOLDED_ROWS = 65_536
+
 _BAND = 48
+_CHUNK_ROWS = 64
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _TERMS = ["_start", "_step", "_at_least", "_at_most"]
 
@@ -52,11 +60,12 @@ def guarded_counter(
         F.coalesce(at_least, F.lit(_LOWEST)),
         F.lit(_HIGHEST) if at_most is None else F.coalesce(at_most, F.lit(_HIGHEST)),
     ]
-    sliced = slice_rows(rows.withColumns({name: term.cast("bigint") for name, term in zip(_TERMS, terms)}), keys, order)
+    moves, row_count = rows.withColumns({name: term.cast("bigint") for name, term in zip(_TERMS, terms)}), rows.count()
+    sliced = slice_rows(moves, keys, order, row_count)
     started = _with_starts(sliced, _settle(sliced)) if sliced.split_hashes else sliced.rows
     is_applied = step.isNotNull() & _is_in_range()
     counter_after = F.col("_counter") + F.when(is_applied, F.col("_step")).otherwise(0)
-    folded = _fold(started, sliced).withColumns({"is_applied": is_applied, "counter_after": counter_after})
+    folded = _fold(started, sliced, row_count).withColumns({"is_applied": is_applied, "counter_after": counter_after})
     return folded.drop(SLICE, "_counter", *_TERMS)
 
 
@@ -64,9 +73,39 @@ def _is_in_range() -> Column:
     return F.col("_counter").between(F.col("_at_least"), F.col("_at_most"))
 
 
-def _fold(rows: DataFrame, sliced: Sliced) -> DataFrame:
-    """Add the counter as each row finds it. Slices stream through the task, so memory does not grow with them."""
-    identity = [*sliced.keys, SLICE, "_start"]
+def _fold(rows: DataFrame, sliced: Sliced, row_count: int) -> DataFrame:
+    """Add the ``_counter`` as each row finds it."""
+    identity, order = [*sliced.keys, SLICE, "_start"], sliced.sort_columns()
+    limit = int(rows.sparkSession.conf.get(MAX_FOLDED_ROWS_SETTING, str(DEFAULT_MAX_FOLDED_ROWS)))
+    if row_count <= limit or rows.groupBy(*identity).agg(F.count("*").alias("_n")).where(F.col("_n") > limit).isEmpty():
+        return _fold_arrays(rows, identity, order)
+    measured = rows.withColumn("_is_long", F.count("*").over(Window.partitionBy(*identity)) > limit)
+    short, long = (measured.where(F.col("_is_long") == is_long).drop("_is_long") for is_long in (False, True))
+    return _fold_arrays(short, identity, order).unionByName(_fold_streaming(long, identity, order))
+
+
+def _fold_arrays(rows: DataFrame, identity: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Find the counter at the start of each chunk of a history, then within the chunks. All share one shuffle."""
+
+    def after_row(counter: Column, row: Column) -> Column:
+        return F.when(counter.between(row["_at_least"], row["_at_most"]), counter + row["_step"]).otherwise(counter)
+
+    def after_chunk(counter: Column, chunk: Column) -> Column:
+        return F.aggregate(chunk, counter, after_row)
+
+    carried = [name for name in rows.columns if name not in identity]
+    numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*identity).orderBy(*order)))
+    history = F.array_sort(F.collect_list(F.struct("_place", *carried)), lambda a, b: a["_place"] - b["_place"])
+    parts = numbered.groupBy(*identity).agg(history.alias("_part"))
+    parts = parts.withColumns({"_part": in_chunks(F.col("_part"), _CHUNK_ROWS), "_counter": F.col("_start")})
+    for advance in (after_chunk, after_row):
+        counters = F.slice(running_states(F.col("_part"), F.col("_counter"), advance), 1, F.size("_part"))
+        parts = parts.select(*identity, F.inline(F.arrays_zip("_part", counters)).alias("_part", "_counter"))
+    return parts.select(*identity, "_part.*", "_counter").select(*rows.columns, "_counter")
+
+
+def _fold_streaming(rows: DataFrame, identity: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Histories stream through the task, so memory does not grow with them."""
 
     def count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, counter = None, 0
@@ -80,7 +119,7 @@ def _fold(rows: DataFrame, sliced: Sliced) -> DataFrame:
                     counter += step
             yield batch.append_column("_counter", pa.array(found, pa.int64()))
 
-    ordered = rows.repartition(*identity).sortWithinPartitions(*identity, *sliced.sort_columns())
+    ordered = rows.repartition(*identity).sortWithinPartitions(*identity, *order)
     return ordered.mapInArrow(count_along, StructType([*rows.schema, StructField("_counter", LongType())]))
 
 

@@ -7,6 +7,7 @@ from unittest import mock
 
 import pytest
 
+from recordloom.plans.counters import MAX_FOLDED_ROWS_SETTING
 from recordloom.plans.graphs import MAX_LOCAL_GRAPH_SETTING
 from recordloom.plans.joins import MAX_ATTACHED_BYTES_SETTING
 from recordloom.plans.slices import MIN_SLICE_ROWS_SETTING
@@ -15,6 +16,7 @@ from recordloom.sources import folders
 # Small tables take the paths that large ones do: sliced keys, searches by joins, and no broadcasts.
 AS_IF_LARGE = {
     MIN_SLICE_ROWS_SETTING: "12",
+    MAX_FOLDED_ROWS_SETTING: "10",
     MAX_LOCAL_GRAPH_SETTING: "60",
     MAX_ATTACHED_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

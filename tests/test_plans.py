@@ -101,6 +101,28 @@ def test_one_long_history_is_folded_exactly_in_a_few_parallel_passes(spark, hist
     assert 1 <= passes.call_count <= 6
 
 
+@pytest.mark.parametrize(("limit", "needs_python"), [("65536", False), ("700", False), ("64", True)])
+def test_only_histories_too_long_for_an_array_are_folded_in_python(spark, limit, needs_python):
+    draw, moves, expected = random.Random(5), [], []
+    for key, length in [(None, 2), (1, 1), (2, 63), (3, 64), (4, 65), (5, 128), (6, 700)]:
+        counter = 5
+        for position in range(length):
+            step, low, high = draw.choice([None, -3, -1, 2]), draw.choice([None, 0, 4]), draw.choice([None, 9])
+            is_applied = step is not None and (low is None or low <= counter) and (high is None or counter <= high)
+            counter += step if is_applied else 0
+            moves.append((key, -position, step, low, high))
+            expected.append((key, -position, is_applied, counter))
+
+    rows = frame("key int, id int, step int, low int, high int", draw.sample(moves, len(moves)))
+    rows = rows.withColumn("unsortable", F.create_map(F.lit("id"), "id"))
+    terms = {"start": F.lit(5), "step": F.col("step"), "at_least": F.col("low"), "at_most": F.col("high")}
+    with temporary_settings(spark, {counters.MAX_FOLDED_ROWS_SETTING: limit}):
+        folded = counters.guarded_counter(rows, ["key"], [SortKey("id", descending=True)], **terms)
+    assert ("Arrow" in plan_of(folded)) == needs_python
+    assert needs_python or plan_of(folded).count("Exchange") == 1
+    assert_same_rows(tuples(folded.select("key", "unsortable.id", "is_applied", "counter_after")), expected)
+
+
 def test_a_lookup_in_an_aggregate_can_be_split_by_adaptive_execution(spark):
     rows = skewed(spark, 90_000)
     tiny_limits = {
