@@ -46,7 +46,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
     """Further settings for a session on one machine, where Spark's defaults are sized for far more data."""
-    return {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory, "spark.buffer.pageSize": "2m"}
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.buffer.pageSize": "2m",
+        # These pools start a thread for every stage, even while others are idle, until they have 1,024 each.
+        "spark.sql.shuffleExchange.maxThreadThreshold": "64",
+        "spark.sql.resultQueryStage.maxThreadThreshold": "64",
+    }
 
 
 @contextmanager
