@@ -1,6 +1,5 @@
 """Reserving stock, for single lines and for whole orders."""
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
@@ -12,11 +11,13 @@ from pyspark.sql import functions as F
 from recordloom.functions.arrow_rows import python_rows
 from recordloom.functions.rules import first_that_applies, is_not_true
 from recordloom.operators.events import INVENTORY_FAILED, INVENTORY_RESERVED, derived_event_id
+from recordloom.plans.components import connected_components
 from recordloom.plans.counters import guarded_counter
 from recordloom.plans.joins import flag_existing, lookup
 from recordloom.plans.lineage import materialize
-from recordloom.plans.scans import preceding_sum
-from recordloom.plans.slices import Order, sort_keys
+from recordloom.plans.scans import number_rows, preceding_sum
+from recordloom.plans.slices import Order, min_slice_rows
+from recordloom.session import shuffle_width
 
 RESERVED = "reserved"
 HEAD_LINES = 200_000
@@ -109,42 +110,58 @@ def _failed_orders(demand: DataFrame) -> DataFrame:
     An order fails as soon as it needs more than the winners so far have left. It wins as soon as each of its
     products suffices for it and for all waiting orders ahead of it. The stock of a product that holds orders up
     halves at least every second round, so there are few rounds, unless orders wait for each other in a long chain
-    across products. A round that settles little is therefore followed by a walk along the head of the queue.
+    across products. A round that settles little is therefore followed by a walk along the heads of all queues that
+    share no product. A rest that is too small to be worth sharing between tasks is walked as one queue.
     """
-    fits = F.col("units") <= F.col("stock")
-    failures, waiting, count, previous_count = [], demand, demand.count(), float("inf")
+    failures, waiting, previous_count = [], demand, float("inf")
     while True:
-        failures.append(waiting.where(~fits).select("order_id"))
-        if not count:
-            return reduce(DataFrame.union, failures)
-        viable = lookup(waiting, failures[-1], "order_id", "anti")
-        if count > 0.75 * previous_count:
-            head = _serve_head(viable)
-            failures.append(head.where("NOT wins").select("order_id"))
-            won = lookup(viable, head.where("wins"), "order_id", "semi")
-            unsettled = lookup(viable, head, "order_id", "anti")
+        failures.append(waiting.where(F.col("units") > F.col("stock")).select("order_id"))
+        lines, count = _contested(lookup(waiting, failures[-1], "order_id", "anti"))
+        is_small = count <= min_slice_rows(demand.sparkSession)
+        if is_small or count > 0.75 * previous_count:
+            heads = _serve_heads(lines.withColumn("lane", F.lit(0)) if is_small else _in_lanes(lines), count)
+            failures.append(heads.where("NOT wins").select("order_id"))
+            if count <= HEAD_LINES:
+                return reduce(DataFrame.union, failures)
+            won = lookup(lines, heads.where("wins"), "order_id", "semi")
+            unsettled = lookup(lines, heads, "order_id", "anti")
         else:
-            queued = preceding_sum(viable, ["product_id"], _QUEUE, "units", "_ahead", row_count=count)
+            queued = preceding_sum(lines, ["product_id"], _QUEUE, "units", "_ahead", row_count=count)
             held_up = queued.where(F.col("_ahead") + F.col("units") > F.col("stock")).select("order_id").distinct()
-            won, unsettled = (lookup(viable, held_up, "order_id", how) for how in ("anti", "semi"))
-        fitting = Observation()
-        waiting = materialize(remaining_stock(unsettled, won).observe(fitting, F.count_if(fits).alias("lines")))
-        count, previous_count = fitting.get["lines"], count
+            won, unsettled = (lookup(lines, held_up, "order_id", how) for how in ("anti", "semi"))
+        waiting, previous_count = materialize(remaining_stock(unsettled, won)), count
 
 
-def _serve_head(lines: DataFrame) -> DataFrame:
-    """Whether each whole order in the first ``HEAD_LINES`` lines ``wins``. The very first order always does."""
+def _contested(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count the lines of the products that do not suffice for all. No other line can hold an order up."""
+    totals = lines.groupBy("product_id").agg((F.sum("units") > F.min("stock")).alias("is_scarce"))
+    contested, size = lookup(lines, totals.where("is_scarce"), "product_id", "semi"), Observation()
+    return materialize(contested.observe(size, F.count("*").alias("lines"))), size.get["lines"]
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in python_rows(batch, ["order_id", "product_id", "units", "stock"]))
+
+def _in_lanes(lines: DataFrame) -> DataFrame:
+    """Add a ``lane`` such that no order and no product is in two of them."""
+    anchors = lines.groupBy("order_id").agg(F.min("product_id").alias("other"))
+    links = lookup(lines, anchors, "order_id").select(F.col("product_id").alias("node"), "other").distinct()
+    grouped = lookup(lines, connected_components(links).toDF("product_id", "_group"), "product_id")
+    lane = F.pmod(F.xxhash64(F.coalesce("_group", "product_id")), F.lit(4 * shuffle_width(lines.sparkSession)))
+    return grouped.select(*lines.columns, lane.alias("lane"))
+
+
+def _serve_heads(lines: DataFrame, count: int) -> DataFrame:
+    """Whether each whole order in the first ``HEAD_LINES`` lines of its lane ``wins``. A lane's first always does."""
+    limit = HEAD_LINES
+
+    def walk(head: pa.Table) -> pa.Table:
+        rows = python_rows(head.sort_by("place"), ["order_id", "product_id", "units", "stock"])
         orders, left, served = [list(order) for _, order in groupby(rows, itemgetter(0))], {}, []
-        for order in orders if sum(map(len, orders)) < HEAD_LINES else orders[:-1] or orders:
+        for order in orders if len(head) <= limit else orders[:-1] or orders:
             left_after = {product: left.get(product, stock) - units for _, product, units, stock in order}
             if wins := min(left_after.values()) >= 0:
                 left.update(left_after)
             served.append({"order_id": order[0][0], "wins": wins})
-        if served:
-            yield pa.RecordBatch.from_pylist(served)
+        return pa.Table.from_pylist(served)
 
-    head = lines.orderBy(*(key.column() for key in sort_keys(_QUEUE))).limit(HEAD_LINES)
-    return materialize(head.mapInArrow(walk, "order_id bigint, wins boolean"))
+    # The one line beyond the limit tells that the last order may be incomplete.
+    heads = number_rows(lines, ["lane"], [*_QUEUE, "product_id"], "place", count).where(F.col("place") <= limit + 1)
+    return materialize(heads.groupBy("lane").applyInArrow(walk, "order_id bigint, wins boolean"))

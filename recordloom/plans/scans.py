@@ -13,9 +13,11 @@ from recordloom.plans.slices import SLICE, Order, Sliced, slice_rows
 _CARRY = "_carry"
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, row_count: int | None = None
+) -> DataFrame:
     """Number each key's rows from 1 without gaps. Without keys, the whole table is numbered."""
-    sliced = slice_rows(rows, keys, order)
+    sliced = slice_rows(rows, keys, order, row_count)
     position = F.row_number().over(sliced.window()) + F.coalesce(_CARRY, F.lit(0)).cast("bigint")
     return _with_carry(sliced, F.count("*"), F.sum).withColumn(name, position).drop(SLICE, _CARRY)
 

@@ -9,7 +9,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -87,6 +87,11 @@ class Sliced:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.sort_columns())
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The number of rows that are too few to be worth sharing between tasks."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
 def slice_rows(rows: DataFrame, keys: Sequence[str], order: Order, row_count: int | None = None) -> Sliced:
     """Slice every key that has more than a fair share of the rows, and more than ``MIN_SLICE_ROWS_SETTING``.
 
@@ -95,9 +100,8 @@ def slice_rows(rows: DataFrame, keys: Sequence[str], order: Order, row_count: in
     """
     spark = rows.sparkSession
     order = sort_keys(order)
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     row_count = rows.count() if row_count is None else row_count
-    rows_per_slice = max(min_rows, row_count // min(MAX_CUTS, 4 * shuffle_width(spark)))
+    rows_per_slice = max(min_slice_rows(spark), row_count // min(MAX_CUTS, 4 * shuffle_width(spark)))
 
     hashed = rows.withColumn(_KEY_HASH, _key_hash(keys))
     position = [SortKey(_KEY_HASH), *order]

@@ -14,6 +14,8 @@ from recordloom.operators import commands, integrity, inventory, links, maintena
 from recordloom.operators.lifecycles import Lifecycle
 from recordloom.operators.migration import Migration
 from recordloom.operators.validation import Rule, validate_rows
+from recordloom.plans.slices import MIN_SLICE_ROWS_SETTING
+from recordloom.session import temporary_settings
 from recordloom.sources.sites import read_pages
 from recordloom.sources.tables import read_tables
 from tests.support.results import assert_right_result
@@ -74,6 +76,24 @@ def test_a_chain_of_orders_that_wait_for_each_other_takes_few_rounds(spark, tmp_
         assert rounds_to_fulfil(spark, tmp_path, [1] * 1001, lines) <= 4
 
 
+def test_chains_that_share_only_a_plentiful_product_are_walked_side_by_side(spark, tmp_path):
+    chains, length, plentiful = 60, 20, 0
+    lines = [
+        (order, product, 1)
+        for order in range(chains * length)
+        for product in (plentiful, 1 + order, 1 + order + chains)
+    ]
+    stock = [chains * length, *[1] * (chains * (length + 1))]
+    with mock.patch.object(inventory, "HEAD_LINES", 201), temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: "200"}):
+        assert rounds_to_fulfil(spark, tmp_path, stock, lines) <= 2
+
+
+def test_an_order_longer_than_the_head_of_its_queue_is_served_whole(spark, tmp_path):
+    lines = [(order, product, 1) for order in range(3) for product in range(order, order + 5)]
+    with mock.patch.object(inventory, "HEAD_LINES", 2):
+        assert rounds_to_fulfil(spark, tmp_path, [2] * 7, lines) == 2
+
+
 def test_prices_are_rounded_to_each_currency_before_they_are_multiplied():
     prices = [("2.50", "JPY"), ("3.50", " jpy\u3000"), ("1.25", "KWD"), ("1.25", "XTS"), ("9" * 16 + ".99", "USD")]
     rows = [(1, 2**31 - 1 if code == "USD" else 10, Decimal(amount), code) for amount, code in prices]
