@@ -29,9 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.llm import ragged
-from recordloom.llm.components import connected_components, smallest_reachable
 from recordloom.llm.shingles import HASH_TYPE, HASHES, as_sets, overlaps, shingle_hashes, signatures
 from recordloom.llm.words import find_words, in_portions, raw_bytes, text_portions
+from recordloom.plans.components import connected_components, smallest_reachable
 from recordloom.plans.joins import attach, lookup
 from recordloom.plans.lineage import materialize
 from recordloom.plans.scans import number_rows, preceding_max
