@@ -5,7 +5,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.functions.arrow_rows import python_rows
@@ -14,7 +14,7 @@ from recordloom.operators.events import INVENTORY_FAILED, INVENTORY_RESERVED, de
 from recordloom.plans.components import connected_components
 from recordloom.plans.counters import guarded_counter
 from recordloom.plans.joins import flag_existing, lookup
-from recordloom.plans.lineage import materialize
+from recordloom.plans.lineage import materialize, materialize_counting
 from recordloom.plans.scans import number_rows, preceding_sum
 from recordloom.plans.slices import Order, min_slice_rows
 from recordloom.session import shuffle_width
@@ -135,8 +135,7 @@ def _failed_orders(demand: DataFrame) -> DataFrame:
 def _contested(lines: DataFrame) -> tuple[DataFrame, int]:
     """Store and count the lines of the products that do not suffice for all. No other line can hold an order up."""
     totals = lines.groupBy("product_id").agg((F.sum("units") > F.min("stock")).alias("is_scarce"))
-    contested, size = lookup(lines, totals.where("is_scarce"), "product_id", "semi"), Observation()
-    return materialize(contested.observe(size, F.count("*").alias("lines"))), size.get["lines"]
+    return materialize_counting(lookup(lines, totals.where("is_scarce"), "product_id", "semi"))
 
 
 def _in_lanes(lines: DataFrame) -> DataFrame:

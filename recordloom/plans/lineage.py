@@ -2,7 +2,8 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from recordloom.session import side_by_side
 from recordloom.sources import folders
@@ -19,6 +20,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+def materialize_counting(rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
+    """Materialize rows, and count in the same pass those that meet a condition."""
+    counted = Observation()
+    return materialize(rows.observe(counted, F.count_if(F.lit(condition)).alias("rows"))), counted.get["rows"]
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize tables that do not depend on each other, side by side."""
     return side_by_side(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])

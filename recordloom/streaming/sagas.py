@@ -1,5 +1,6 @@
 """Following each submitted order to its inventory result."""
 
+import uuid
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -11,7 +12,7 @@ from recordloom.functions.rules import first_that_applies, is_not_true
 from recordloom.functions.times import shifted
 from recordloom.operators.events import INVENTORY_FAILED, INVENTORY_RESERVED, ORDER_SUBMITTED
 from recordloom.plans.joins import lookup
-from recordloom.plans.lineage import materialize
+from recordloom.plans.lineage import materialize, materialize_counting
 from recordloom.sources import folders
 from recordloom.sources.outputs import Commit, Draft, Output
 from recordloom.streaming import saga_timers
@@ -41,8 +42,8 @@ def correlate(events: DataFrame, timeout: timedelta) -> DataFrame:
     )
 
 
-def decide(sagas: DataFrame, now: Column, timeout: timedelta) -> DataFrame:
-    """Each correlated saga's ``saga_state`` at the time ``now``, and when that was decided."""
+def decide(sagas: DataFrame, now: Column, timeout: timedelta, *kept: str | Column) -> DataFrame:
+    """Each correlated saga's ``saga_state`` at the time ``now``, when that was decided, and the ``kept`` columns."""
     deadline = shifted(F.col("started_at"), timeout)
     state = first_that_applies(
         {
@@ -53,7 +54,7 @@ def decide(sagas: DataFrame, now: Column, timeout: timedelta) -> DataFrame:
         }
     )
     decided_at = F.coalesce("result_at", F.when(deadline <= now, deadline))
-    return sagas.select("order_id", "started_at", state.alias("saga_state"), decided_at.alias("decided_at"))
+    return sagas.select("order_id", "started_at", state.alias("saga_state"), decided_at.alias("decided_at"), *kept)
 
 
 @dataclass(frozen=True)
@@ -102,29 +103,38 @@ class SagaTracker:
         draft.write("saga_events", events.sortWithinPartitions("order_id"))
 
     def _hand_on(self, commit: Commit) -> None:
-        if (clock := commit.notes["clock"]) is not None:
-            summaries = saga_timers.summarize(self.output.read_commits("saga_events", [commit]), clock)
-            for rows in (summaries, saga_timers.tick(self.output.spark, clock)):
-                rows.write.mode("append").parquet(self._handover())
+        """The tick is younger than the summaries and appears right after them, so as a rule one batch takes both."""
+        if (clock := commit.notes["clock"]) is None:
+            return
+        spark, drafts = self.output.spark, f"{self._handover()}.drafts"
+        summaries = saga_timers.summarize(self.output.read_commits("saga_events", [commit]), clock)
+        parts = {uuid.uuid4().hex: rows for rows in (summaries, saga_timers.tick(spark, clock))}
+        for name, rows in parts.items():
+            rows.write.parquet(f"{drafts}/{name}")
+        for name in parts:
+            folders.rename(spark, f"{drafts}/{name}", f"{self._handover()}/{name}")
 
     def _record(self, decisions: Output, batch: DataFrame, draft: Draft) -> None:
         reports, table = materialize(batch, self.output.spark), _sagas(decisions)
-        (clock,) = reports.agg(F.greatest(F.max("clock"), F.lit(decisions.latest_note("clock")))).first()
+        latest_tick = F.greatest(F.max("clock"), F.lit(decisions.latest_note("clock")))
+        clock, report_count = reports.agg(latest_tick, F.count("order_id")).first()
         draft.note(clock=clock)
+        if not report_count:
+            return
 
         reports = reports.dropna(subset="order_id")
         before = table.read(only=reports.select("order_id"))
         before = before.selectExpr("order_id", "saga_state AS state_before", "has_left AS had_left")
-        reports = materialize(lookup(reports, before, "order_id"))
         is_doubtful = F.col("had_left") | F.col("is_ambiguous")
-        correlated = reports.where(is_not_true(is_doubtful)).select("order_id", "started_at", "result", "result_at")
-        if not (doubtful := reports.where(is_doubtful).select("order_id")).isEmpty():
-            events = touched_by(self.output.read_all("saga_events"), doubtful)
-            correlated = correlated.unionByName(materialize(correlate(events, self.timeout)))
-
-        decided = decide(correlated, F.timestamp_micros(F.lit(clock).cast("bigint")), self.timeout)
-        flags = reports.select("order_id", "state_before", F.greatest("had_left", "has_left").alias("has_left"))
-        sagas = flags.join(decided, "order_id", "left")
+        reports, doubtful_count = materialize_counting(lookup(reports, before, "order_id"), is_doubtful)
+        if doubtful_count:
+            doubtful = reports.where(is_doubtful).drop("started_at", "result", "result_at")
+            events = touched_by(self.output.read_all("saga_events"), doubtful.select("order_id"))
+            judged_afresh = materialize(doubtful.join(correlate(events, self.timeout), "order_id", "left"))
+            reports = reports.where(is_not_true(is_doubtful)).unionByName(judged_afresh)
+
+        now, has_left = F.timestamp_micros(F.lit(clock).cast("bigint")), F.greatest("had_left", "has_left")
+        sagas = decide(reports, now, self.timeout, "state_before", has_left.alias("has_left"))
         follow_ups = sagas.where(_needs_follow_up("saga_state") | _needs_follow_up("state_before"))
         draft.write_all(table.upsert(sagas) | _follow_ups(decisions).upsert(follow_ups))
 
