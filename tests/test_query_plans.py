@@ -43,6 +43,10 @@ def test_tags_are_joined_on_keys_and_only_refused_payloads_go_to_python(plan):
     assert re.findall(r"Python \[(\w+)", merging) == ["_restated"]
 
 
+def test_stock_is_reserved_without_python(plan):
+    assert not re.search("Python|Arrow", plan("reserve_stock"))
+
+
 def test_filters_and_column_choices_reach_the_scan(plan):
     assert "GreaterThanOrEqual(cid,1001), LessThanOrEqual(cid,1010)" in plan("filter_between")
     assert "EqualTo(kind,AddLine)" in plan("add_lines")

@@ -177,3 +177,97 @@ def test_configure_dependencies(run):
         (2, 1, "cache", "/global/zone", "a", None),
         (2, 1, "cache", "/on", "true", None),
     ]
+
+
+def test_order_totals(run):
+    headers = rows("order_id", (1,), (2,), (3,), (4,), customer_id=7, currency="CNY")
+    lines = rows(
+        "order_id quantity unit_currency",
+        *((1, 2, "CNY"), (1, 2_000_000_000, "CNY"), (3, 0, "cny"), (4, 0, "CNY"), (4, 1, "CNY"), (9, 1, "CNY")),
+        unit_amount=Decimal("0.35"),
+    )
+    assert sorted(run("order_totals", order_headers=headers, order_lines=lines)) == [
+        (1, 7, "CNY", 2, Decimal("700000000.70"), None),
+        (2, 7, "CNY", 0, 0, None),
+        (3, 7, "CNY", 1, None, "mixed_currency"),
+        (4, 7, "CNY", 2, None, "bad_line"),
+    ]
+
+
+def test_change_quantities(run):
+    headers = rows("order_id order_status", (1, "Draft"), (2, "Submitted"))
+    lines = rows("line_id order_id quantity", (10, 1, 3), (20, 2, 3))
+    commands = rows(
+        "command_id order_id line_id quantity",
+        *((1, 1, 10, 5), (1, 1, 10, 5), (2, 1, 20, 0), (3, 2, 20, 0), (4, 1, 10, 8), (5, 1, 10, 0), (6, 9, 10, 1)),
+        kind="ChangeQuantity",
+    )
+    assert sorted(run("change_quantities", order_commands=commands, order_headers=headers, order_lines=lines)) == [
+        (1, 1, 10, None, 3, 5, False),
+        (2, 1, 20, "unknown_line", None, None, False),
+        (3, 2, 20, "not_draft", None, None, False),
+        (4, 1, 10, None, 5, 8, True),
+        (5, 1, 10, "bad_quantity", None, None, False),
+        (6, 9, 10, "unknown_order", None, None, False),
+    ]
+
+
+def test_reconcile_outbox(run):
+    statuses = [(1, "Submitted"), (2, "Submitted"), (3, "Draft"), (4, "Cancelled"), (5, "Submitted")]
+    submissions = [("a", 1, 1), ("a", 1, 1), ("b", 3, 1), ("c", 4, 3), ("d", 4, 2), ("e", 5, 2), ("f", 6, 1)]
+    log = events(*((event, order, "OrderSubmitted", hour, 9) for event, order, hour in submissions))
+    headers = rows("order_id order_status", *statuses, submitted_at=at(hours=1))
+    assert sorted(run("reconcile_outbox", order_headers=headers, order_events=log)) == [
+        (2, "lost_event", "Submitted", 0, None),
+        (3, "phantom_event", "Draft", 1, at(hours=1)),
+        (4, "double_event", "Cancelled", 2, at(hours=2)),
+        (5, "time_mismatch", "Submitted", 1, at(hours=2)),
+        (6, "unknown_order", None, 1, at(hours=1)),
+    ]
+
+
+def test_fold_counters(run):
+    log = rows(
+        "delivery_id event_id customer_id quantity_delta flags",
+        *((1, "a", 1, 2**31 - 1, 0b110), (2, "b", 1, 3, 0b011), (3, "c", 1, -2, None), (4, "a", 2, 9, 1)),
+        (5, "d", 2, None, None),
+    )
+    assert sorted(run("fold_counters", order_events=log)) == [
+        (1, 2**31 + 2, 2, 2**31, True, 0b111, 0b010),
+        (2, 0, 0, 0, False, None, None),
+    ]
+
+
+def test_diff_children(run):
+    lines = rows("line_id order_id", (10, 1), (11, 1), (20, 2))
+    nodes = rows(
+        "graph_id node_no entity_type entity_key order_id",
+        *((1, 1, "Order", 1, 1), (1, 2, "Order", 1, 1), (1, 3, "OrderLine", 10, 2)),
+        *((2, 1, "Order", 1, 1), (2, 2, "OrderLine", 11, 1), (3, 1, "OrderLine", 20, 2)),
+    )
+    assert sorted(run("diff_children", order_lines=lines, entity_nodes=nodes)) == [
+        (1, 10, 1, "Kept"),
+        (1, 11, 1, "Deleted"),
+        (2, 10, 1, "Deleted"),
+        (2, 11, 1, "Kept"),
+    ]
+
+
+def test_route_by_prefix(run):
+    urls = ["/proxy/a/proxy/?q=1", "/proxy/legacy/b", "/static/", "/proxy", "/Proxy/a"]
+    assert sorted(run("route_by_prefix", api_requests=rows("request_id request_url", *enumerate(urls)))) == [
+        (0, "/proxy/", "http://app.example/a/proxy/?q=1"),
+        (1, "/proxy/legacy/", "http://old.example/proxy/legacy/b"),
+        (2, "/static/", "http://cdn.example/assets/"),
+        (3, None, None),
+        (4, None, None),
+    ]
+
+
+def test_check_unique(run):
+    entries = [(1, 0, "Ann", 9), (2, 0, "ann", 9), (3, None, "Ann", 9), (4, 5, "Bo", None), (5, 6, "Bo", None)]
+    assert sorted(run("check_unique", students=rows("entry_id sid sname sage", *entries))) == [
+        ("primary_sid", 1, 0, None, None, 2),
+        ("primary_sid", 3, None, None, None, 1),
+        ("unique_name_age", 1, None, "Ann", 9, 2),
+    ]
