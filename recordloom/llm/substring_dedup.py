@@ -10,9 +10,13 @@ exchange packed arrays through two rounds of shuffles:
 
 The merged sketch grows with the corpus and is never held in one place. A passage that a third of all documents
 share costs a shard one entry per block.
+
+Blocks and shards have a fixed size. Where there are so many that a message from each to each would be tiny, a block
+addresses whole groups of shards. A relay combines what some blocks have for one group, asks that group's shards as
+if it were a block itself, and hands their answers back.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from math import isqrt
 
@@ -64,76 +68,100 @@ def remove_repeated_passages(
     empty table gives no rows.
 
     The other arguments change the cost and never the result. ``counters_per_byte`` of text is the width of the
-    sketch. A task holds one block of about ``block_bytes``, or one longer document. In very large corpora, blocks
-    grow with the square root of the size, to 320 MB at 100 TB, so that their messages to shards do not get tiny.
+    sketch. Whatever the size of the corpus, a task holds one block of about ``block_bytes`` or the messages about
+    as much text. Only a longer document, or more text under one id, makes a larger block.
     """
     if window_words < 1:
         raise ValueError(f"a window has one word or more, not {window_words}")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    wanted = max(-(-size // block_bytes), 3 * core_count(docs.sparkSession))
-    count = max(1, min(wanted, isqrt(size // _MIN_MESSAGE_TEXT_BYTES)))
-    steps = _Steps(window_words, shards=count, width=1 + int(counters_per_byte * size / count))
+    needed, most_direct = -(-size // block_bytes), max(1, isqrt(size // _MIN_MESSAGE_TEXT_BYTES))
+    count = max(needed, min(3 * core_count(docs.sparkSession), most_direct))
+    group = 1 if count <= most_direct else isqrt(count)
+    steps = _Steps(window_words, shards=count, width=1 + int(counters_per_byte * size / count), group=group)
 
     # All three passes read the same shuffle of the texts.
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")).groupBy("block")
-    messages = from_arrow_schema(_MESSAGES)
-    sketches = blocks.applyInArrow(lambda block: steps.sketch(block), messages)
-    estimates = sketches.groupBy("shard").applyInArrow(lambda shard: steps.merge(shard), messages)
+    sketches = blocks.applyInArrow(lambda block: steps.sketch(block), from_arrow_schema(_MESSAGES))
+    estimates = _ask_shards(sketches, group, steps.merge, steps.relay_sketches, steps.relay_estimates)
     suspects = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
         lambda block, replies: steps.pick_suspects(block, replies), from_arrow_schema(_SUSPECTS)
     )
-    repeats = suspects.groupBy("shard").applyInArrow(_find_repeats, messages)
+    repeats = _ask_shards(suspects, group, _find_repeats, steps.relay_suspects, _relay_repeats)
     return blocks.cogroup(repeats.groupBy("block")).applyInArrow(
         lambda block, replies: steps.remove(block, replies), from_arrow_schema(_RESULT)
     )
 
 
+def _ask_shards(messages: DataFrame, group: int, answer: Callable, pass_on: Callable, pass_back: Callable) -> DataFrame:
+    """One answer per message. Its ``shard`` is a shard itself or, by way of relays, a ``group`` of so many."""
+    schema = from_arrow_schema(_MESSAGES)
+    if group == 1:
+        return messages.groupBy("shard").applyInArrow(lambda shard: answer(shard), schema)
+    relays = messages.withColumn("relay", F.col("shard") * group + F.col("block") % group).groupBy("relay")
+    combined = relays.applyInArrow(lambda relay: pass_on(relay.sort_by("block")), messages.schema)
+    answers = _ask_shards(combined, 1, answer, pass_on, pass_back).groupBy("block")
+    return relays.cogroup(answers).applyInArrow(lambda relay, got: pass_back(relay.sort_by("block"), got), schema)
+
+
 @dataclass(frozen=True)
 class _Steps:
-    """What blocks and shards do. A shard owns ``width`` counters in each row of the sketch."""
+    """What blocks, relays and shards do. A shard owns ``width`` counters in each row of the sketch."""
 
     window_words: int
     shards: int
     width: int
+    group: int
+
+    @property
+    def shard_cells(self) -> int:
+        """The number of counters that one shard owns."""
+        return SKETCH_ROWS * self.width
 
     def sketch(self, block: pa.Table) -> pa.Table:
-        """The block's sketch in sparse form: for each shard, twice each counter's number, plus 1 if it passed 1."""
+        """The block's sketch, in one part for each group of shards."""
         _, hashes, _ = self._windows(_in_order(block))
-        cells = np.sort(self._cells(hashes), axis=None)
-        firsts = np.flatnonzero(ragged.opens_group(cells))
-        shards, counters = np.divmod(cells[firsts], SKETCH_ROWS * self.width)
-        entries = 2 * counters + (np.diff(firsts, append=len(cells)) > 1)
-        number, parts = block["block"][0].as_py(), ragged.groups(shards)
-        return _table(_MESSAGES, ((number, shard, ragged.pack_rising(entries[part])) for shard, part in parts))
+        return _sparse_sketch(block["block"][0].as_py(), self._cells(hashes), self.group * self.shard_cells)
+
+    def relay_sketches(self, sketches: pa.Table) -> pa.Table:
+        """The sum of some blocks' sketches for one group, in one part for each of its shards."""
+        cells, passed_one, _ = self._relayed_cells(sketches)
+        return _sparse_sketch(sketches["relay"][0].as_py(), np.append(cells, cells[passed_one]), self.shard_cells)
+
+    def relay_estimates(self, sketches: pa.Table, answers: pa.Table) -> pa.Table:
+        """Answer each block as ``merge`` would, from the shards' answers to the sum."""
+        cells, _, splits = self._relayed_cells(sketches)
+        by_block = np.split(_reached_two(cells, answers, self.shard_cells), splits)
+        return _answers(sketches, (np.packbits(bits).tobytes() for bits in by_block))
 
     def merge(self, sketches: pa.Table) -> pa.Table:
         """Add up one shard of all sketches, and answer each with one bit per entry: did the sum reach two?"""
-        merged = np.zeros(SKETCH_ROWS * self.width, np.uint8)
+        merged = np.zeros(self.shard_cells, np.uint8)
         parts = [ragged.unpack_rising(body) for body in python_values(sketches["body"])]
         for entries in parts:
             merged[entries >> 1] = np.minimum(merged[entries >> 1] + 1 + (entries & 1), 2)
         return _answers(sketches, (np.packbits(merged[entries >> 1] == 2).tobytes() for entries in parts))
 
     def pick_suspects(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """For each shard, the first occurrence in the block of each window estimated as repeated, and later ones."""
+        """For each group, the first occurrence in the block of each window estimated as repeated, and later ones."""
         block = _in_order(block)
         starts, hashes, bounds = self._windows(block)
-        is_suspect = self._is_estimated_repeated(hashes, answers)
+        reached_two = _reached_two(self._cells(hashes).ravel(), answers, self.group * self.shard_cells)
+        is_suspect = reached_two.reshape(SKETCH_ROWS, -1).all(axis=0)
         starts, hashes = starts[is_suspect], hashes[is_suspect]
         fingerprints = self._fingerprints(block, starts, bounds)
-        is_later = _is_later(fingerprints, starts)
         ids = pc.fill_null(block["doc_id"], np.iinfo(np.int64).max).to_numpy()
         doc_ids = ids[np.searchsorted(bounds, starts, side="right") - 1]
+        groups = self._shard_of(hashes) // self.group
+        return _address_suspects(block["block"][0].as_py(), groups, fingerprints, doc_ids, starts)
 
-        shards = self._shard_of(hashes)
-        by_shard, number, messages = np.argsort(shards, kind="stable"), block["block"][0].as_py(), []
-        for shard, part in ragged.groups(shards[by_shard]):
-            windows = by_shard[part]
-            first, later = windows[~is_later[windows]], windows[is_later[windows]]
-            packed = map(ragged.pack_rising, (doc_ids[first], starts[first], starts[later]))
-            messages.append((number, shard, fingerprints[first].tobytes(), *packed))
-        return _table(_SUSPECTS, messages)
+    def relay_suspects(self, suspects: pa.Table) -> pa.Table:
+        """Deal some blocks' suspects out to the shards of their group. Their ranks by id stand in for their starts."""
+        fingerprints, doc_ids = _unpack_suspects(suspects)
+        order = np.argsort(doc_ids, kind="stable")
+        fingerprints, doc_ids, ranks = fingerprints[order], doc_ids[order], np.arange(len(order))
+        shards = suspects["shard"][0].as_py() * self.group + (fingerprints["low"] % self.group).astype(np.int64)
+        return _address_suspects(suspects["relay"][0].as_py(), shards, fingerprints, doc_ids, ranks)
 
     def remove(self, block: pa.Table, repeats: pa.Table) -> pa.Table:
         """Cut the repeated windows out of the block's texts."""
@@ -179,28 +207,72 @@ class _Steps:
         columns = ((scramble(hashes + MULTIPLIERS[row]) >> 32) * self.width >> 32 for row in range(SKETCH_ROWS))
         return np.stack([(first_row + row) * self.width + column.view(np.int64) for row, column in enumerate(columns)])
 
-    def _is_estimated_repeated(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
-        cells = self._cells(hashes).ravel()
-        order = np.argsort(cells)
-        cells = cells[order]
-        is_entry = ragged.opens_group(cells)
-        reached_two = np.zeros(np.count_nonzero(is_entry), bool)
-        bodies = dict(zip(python_values(answers["shard"]), python_values(answers["body"])))
-        for shard, part in ragged.groups(cells[is_entry] // (SKETCH_ROWS * self.width)):
-            reached_two[part] = np.unpackbits(np.frombuffer(bodies[shard], np.uint8), count=part.stop - part.start)
-        by_row = np.empty(len(cells), bool)
-        by_row[order] = reached_two[np.cumsum(is_entry) - 1]
-        return by_row.reshape(SKETCH_ROWS, -1).all(axis=0)
+    def _relayed_cells(self, sketches: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The counters of all entries, whether each passed 1, and where the second and later blocks' entries begin."""
+        parts = [ragged.unpack_rising(body) for body in python_values(sketches["body"])]
+        entries, first_cell = np.concatenate(parts), sketches["shard"][0].as_py() * self.group * self.shard_cells
+        return first_cell + (entries >> 1), entries & 1 == 1, np.cumsum([len(part) for part in parts])[:-1]
+
+
+def _sparse_sketch(sender: int, cells: np.ndarray, span: int) -> pa.Table:
+    """For each ``span`` of counters, twice the number of each that ``cells`` name, plus 1 if they do so repeatedly."""
+    cells = np.sort(cells, axis=None)
+    firsts = np.flatnonzero(ragged.opens_group(cells))
+    shards, counters = np.divmod(cells[firsts], span)
+    entries, parts = 2 * counters + (np.diff(firsts, append=len(cells)) > 1), ragged.groups(shards)
+    return _table(_MESSAGES, ((sender, shard, ragged.pack_rising(entries[part])) for shard, part in parts))
+
+
+def _reached_two(cells: np.ndarray, answers: pa.Table, span: int) -> np.ndarray:
+    """Whether each of ``cells`` reached two in the merged sketch, by the answers to their ``_sparse_sketch``."""
+    order = np.argsort(cells)
+    cells = cells[order]
+    is_entry = ragged.opens_group(cells)
+    by_entry = np.zeros(np.count_nonzero(is_entry), bool)
+    bodies = dict(zip(python_values(answers["shard"]), python_values(answers["body"])))
+    for shard, part in ragged.groups(cells[is_entry] // span):
+        by_entry[part] = np.unpackbits(np.frombuffer(bodies[shard], np.uint8), count=part.stop - part.start)
+    by_cell = np.empty(len(cells), bool)
+    by_cell[order] = by_entry[np.cumsum(is_entry) - 1]
+    return by_cell
+
+
+def _address_suspects(
+    sender: int, shards: np.ndarray, fingerprints: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray
+) -> pa.Table:
+    """One message per shard, for windows in rising order. Of a later equal window, only the start travels."""
+    is_later, by_shard, messages = _is_later(fingerprints, starts), np.argsort(shards, kind="stable"), []
+    for shard, part in ragged.groups(shards[by_shard]):
+        windows = by_shard[part]
+        first, later = windows[~is_later[windows]], windows[is_later[windows]]
+        packed = map(ragged.pack_rising, (doc_ids[first], starts[first], starts[later]))
+        messages.append((sender, shard, fingerprints[first].tobytes(), *packed))
+    return _table(_SUSPECTS, messages)
+
+
+def _unpack_suspects(suspects: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    fingerprints = np.frombuffer(b"".join(python_values(suspects["fingerprints"])), _FINGERPRINT)
+    return fingerprints, np.concatenate([ragged.unpack_rising(packed) for packed in python_values(suspects["doc_ids"])])
 
 
 def _find_repeats(suspects: pa.Table) -> pa.Table:
-    """Group one shard's suspects exactly, and tell each block where its repeated windows start."""
-    doc_ids, starts, later_starts = (
-        [ragged.unpack_rising(packed) for packed in python_values(suspects[name])]
-        for name in ("doc_ids", "starts", "later_starts")
+    """Group one shard's suspects exactly, and tell each sender where its repeated windows start."""
+    return _report_repeats(suspects, _is_later(*_unpack_suspects(suspects)))
+
+
+def _relay_repeats(suspects: pa.Table, answers: pa.Table) -> pa.Table:
+    """Answer each block as ``_find_repeats`` would, from the ranks that the shards report as repeated."""
+    order = np.argsort(_unpack_suspects(suspects)[1], kind="stable")
+    is_later = np.zeros(len(order), bool)
+    for ranks in map(ragged.unpack_rising, python_values(answers["body"])):
+        is_later[order[ranks]] = True
+    return _report_repeats(suspects, is_later)
+
+
+def _report_repeats(suspects: pa.Table, is_later: np.ndarray) -> pa.Table:
+    starts, later_starts = (
+        list(map(ragged.unpack_rising, python_values(suspects[name]))) for name in ("starts", "later_starts")
     )
-    fingerprints = np.frombuffer(b"".join(python_values(suspects["fingerprints"])), _FINGERPRINT)
-    is_later = _is_later(fingerprints, np.concatenate(doc_ids))
     verdicts = np.split(is_later, np.cumsum([len(part) for part in starts])[:-1])
     repeats = (np.append(own[is_lost], later) for own, is_lost, later in zip(starts, verdicts, later_starts))
     return _answers(suspects, (ragged.pack_rising(np.sort(part)) for part in repeats))

@@ -1,11 +1,15 @@
+from unittest import mock
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from recordloom.llm import substring_dedup
 from recordloom.llm.substring_dedup import remove_repeated_passages
 from recordloom.llm.words import find_words
 from tests.llm.corpus import COLLIDING_WORDS, ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
+from tests.support.conditions import plan_of
 from tests.support.tables import assert_same_rows, frame, tuples
 
 
@@ -44,6 +48,17 @@ def test_any_texts_equal_a_sequential_pass(texts, width):
     assert_exact(texts, width)
 
 
+def test_many_blocks_keep_their_size_and_talk_through_relays(rng):
+    texts = [None, "", *(" ".join(rng.choices("abcdef", k=rng.randint(0, 60))) for _ in range(400))]
+    with mock.patch.object(substring_dedup, "_ask_shards", wraps=substring_dedup._ask_shards) as asked:
+        cleaned = remove_repeated_passages(documents(texts), 5, block_bytes=250).drop("removed_spans")
+    steps = asked.call_args_list[0].args[2].__self__
+    assert steps.width <= 251 and steps.shards > 100 and steps.group >= 10
+    assert sorted(map(tuple, cleaned.collect())) == list(one_by_one(texts, 5))
+    # The texts, and in each round the messages to relays and shards and back.
+    assert plan_of(cleaned).count("- Exchange ") == 9
+
+
 def test_repeated_rows_come_second_and_null_ids_last():
     rows = [(None, "x a b c"), (5, "a b c d"), (5, "a b c d"), (-3, "c\td e  a b f"), (8, None)]
     cleaned = remove_repeated_passages(with_clashing_columns(frame("doc_id bigint, text string", rows)), 2)
