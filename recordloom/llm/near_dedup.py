@@ -7,8 +7,8 @@ pair meets in some tree all but surely. How deep a region is searched adapts to
 1. Each set is compared with its neighbours of the longest common prefix in any tree, which lie deep where the
    forest is dense. That joins up even a huge group of copies in linear work.
 2. A region that is now one component has nothing more to give. Any other is opened up to the minimum depth: the
-   sets outside its largest component are screened by signature against all the rest, in tiles of bounded size. From a
-   region larger than a tile, as a popular passage makes, the sets with too many shingles of their own go first.
+   sets outside its largest component are screened by signature against all the rest, in tiles of bounded size. In a
+   region larger than a tile, as a popular passage or template makes, the bounds of ``crowds`` rule out pairs first.
 
 So no partner is lost to a cap. Every link is confirmed on the full sets, and pairs are never written out as rows.
 The members of those sets are hashed under a key that each run draws afresh, so no text can be crafted to pass for
@@ -25,19 +25,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordloom.llm import ragged
-from recordloom.llm.shingles import HASH_TYPE, HASHES, as_sets, overlaps, shingle_hashes, signatures
-from recordloom.llm.words import find_words, in_portions, raw_bytes, text_portions
+from recordloom.llm.crowds import judge_crowds
+from recordloom.llm.shingles import HASH_TYPE, HASHES, SHINGLE_BYTES, as_sets, overlaps, shingle_hashes, signatures
+from recordloom.llm.words import find_words, in_portions, raw_bytes
 from recordloom.plans.components import connected_components, smallest_reachable
 from recordloom.plans.joins import attach, lookup
-from recordloom.plans.lineage import materialize
+from recordloom.plans.lineage import materialize, materialize_counting
 from recordloom.plans.scans import number_rows, preceding_max
 
 _MAX_DEPTH = 24
-_TALLY_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Forest:
     """Documents are linked if their sets of ``shingle_words``-word shingles have ``min_percent`` Jaccard similarity.
 
     A pair exactly at that threshold is missed by the trees, and again by the screening, with a probability of at
-    most ``max_miss``. ``neighbours`` and ``tile_size`` change only the cost.
+    most ``max_miss``. ``neighbours``, ``tile_size`` and ``batch_bytes`` change only the cost.
     """
 
     shingle_words: int = 5
@@ -53,6 +53,7 @@ class Forest:
     max_miss: float = 1e-6
     neighbours: int = 3
     tile_size: int = 256
+    batch_bytes: int = 64 * 1024 * 1024
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_percent <= 100 or not self.depth:
@@ -127,7 +128,7 @@ def _group(rows: DataFrame, forest: Forest) -> DataFrame:
     sets = materialize(_describe(involved, forest, key, with_shingles=True)).withColumnRenamed("doc_id", "node")
 
     components = connected_components(_confirm(_closest_neighbours(members, sets, forest), sets, forest))
-    tiles = _open_tiles(_without_loners(members, sets, forest), components, forest)
+    tiles = _open_tiles(_contenders(members, components, sets, forest), forest)
     screened = materialize(_screen(tiles, sets, forest))
     if not screened.isEmpty():
         components = connected_components(_confirm(screened, sets, forest).union(components))
@@ -213,41 +214,33 @@ def _closest_neighbours(members: DataFrame, sets: DataFrame, forest: Forest) ->
     return named.select(F.xxhash64("home").alias("batch"), F.col("named").alias("node"), own_partners)
 
 
-def _without_loners(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
-    """Take out of crowded regions the sets that provably link with nothing in them.
-
-    A shingle that no other set of any crowd has is in no intersection. Without those, a set must still reach the
-    threshold with a partner that is at least as large as the smallest set of the region.
-    """
+def _contenders(members: DataFrame, components: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """The members that may link with another ``component`` of their region, and whether each ``is_settled``."""
+    labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     is_crowded = F.col("size") > forest.tile_size
+    sparse = labelled.where(~is_crowded).withColumn("is_settled", F.lit(False))
     if members.where(is_crowded).isEmpty():
-        return members
-    crowds = members.where(is_crowded).join(sets.select("node", "n_shingles"), "node")
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[rows] for whole in batches for rows in text_portions(whole["shingles"], _TALLY_BYTES)):
-            data, bounds = raw_bytes(batch["shingles"])
-            shingles, firsts, counts = np.unique(np.frombuffer(data, np.int64), return_index=True, return_counts=True)
-            holder = batch["node"].take(np.searchsorted(bounds // 8, firsts, side="right") - 1)
-            yield pa.record_batch({"shingle": shingles, "node": holder, "sets": counts})
-
-    crowded_sets = attach(sets, members.where(is_crowded).select("node").distinct(), "node", "semi")
-    tallies = crowded_sets.mapInArrow(tally, "shingle bigint, node bigint, sets bigint")
-    holders = tallies.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("sets").alias("sets"))
-    own = holders.where("sets = 1").groupBy("node").agg(F.count("*").alias("own"))
-    smallest = crowds.groupBy("region").agg(F.min("n_shingles").alias("smallest"))
-    bounded = lookup(crowds.join(own, "node", "left").fillna(0, "own"), smallest, "region")
-    shared = F.col("n_shingles") - F.col("own")
-    may_link = 100 * shared >= forest.min_percent * (F.col("own") + F.greatest("smallest", shared))
-    return members.where(~is_crowded).unionByName(materialize(bounded.where(may_link).select(*members.columns)))
-
-
-def _open_tiles(members: DataFrame, components: DataFrame, forest: Forest) -> DataFrame:
-    """For regions of several components: bands of the nodes outside the largest one, against bands of all nodes."""
-    labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    shares = labelled.groupBy("region", "component").count().groupBy("region")
-    regions = shares.agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
-    opened = lookup(labelled.drop("size"), regions.where("largest.count < size"), "region", "inner")
+        return sparse
+    regions = labelled.where(is_crowded).groupBy("region").agg((F.min("component") < F.max("component")).alias("split"))
+    crowds, count = materialize_counting(lookup(labelled.where(is_crowded), regions.where("split"), "region", "semi"))
+    return sparse.unionByName(judge_crowds(crowds, sets, forest.min_percent)) if count else sparse
+
+
+def _open_tiles(contenders: DataFrame, forest: Forest) -> DataFrame:
+    """For regions of several components: bands of rows, against bands of all nodes as columns.
+
+    Every missing link has an end outside the largest component, and an unsettled end. The fewer of those are the rows.
+    """
+    unsettled = F.count_if(~F.col("is_settled")).alias("unsettled")
+    shares = contenders.groupBy("region", "component").agg(F.count("*").alias("count"), unsettled)
+    regions = shares.groupBy("region").agg(
+        F.max(F.struct("count", "component")).alias("largest"),
+        F.sum("count").alias("size"),
+        F.sum("unsettled").alias("unsettled"),
+    )
+    everyone, outsiders = F.col("size"), F.col("size") - F.col("largest.count")
+    rows = F.least(outsiders, "unsettled")
+    opened = lookup(contenders.drop("size"), regions.where(rows > 0), "region", "inner")
 
     def seats(is_row: bool, own: Column, across: Column) -> Column:
         def seat(other: Column) -> Column:
@@ -256,10 +249,10 @@ def _open_tiles(members: DataFrame, components: DataFrame, forest: Forest) -> Da
 
         return F.transform(F.sequence(_bands(across, forest), 2 * _bands(across, forest) - 1), seat)
 
-    everyone, outsiders = F.col("size"), F.col("size") - F.col("largest.count")
-    as_column, as_row = seats(False, everyone, outsiders), seats(True, outsiders, everyone)
-    is_inside = F.col("component") == F.col("largest.component")
-    seated = opened.select("*", F.inline(F.when(is_inside, as_column).otherwise(F.concat(as_column, as_row))))
+    as_column, as_row = seats(False, everyone, rows), seats(True, rows, everyone)
+    is_outsider = F.col("component") != F.col("largest.component")
+    has_row = F.when(rows == outsiders, is_outsider).otherwise(~F.col("is_settled"))
+    seated = opened.select("*", F.inline(F.when(has_row, F.concat(as_column, as_row)).otherwise(as_column)))
     by_seat = seated.groupBy(F.xxhash64("anchor", "row", "column").alias("batch"), "node", "component")
     return by_seat.agg(F.bool_or("is_row").alias("is_row"), F.bool_or(~F.col("is_row")).alias("is_column"))
 
@@ -304,7 +297,8 @@ def _confirm(candidates: DataFrame, sets: DataFrame, forest: Forest) -> DataFram
     def confirm(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by("node")
         nodes, (data, byte_bounds) = batch["node"].to_numpy(), raw_bytes(batch["shingles"])
-        shingles, starts, sizes = np.frombuffer(data, np.uint64), byte_bounds // 8, np.diff(byte_bounds) // 8
+        shingles, starts = np.frombuffer(data, np.uint64), byte_bounds // SHINGLE_BYTES
+        sizes = np.diff(starts)
         partner_ids, partner_counts = ragged.from_lists(batch["partners"])
         owners, partners = ragged.owners(partner_counts), np.searchsorted(nodes, partner_ids)
         shared = np.zeros(len(partners), np.int64)
@@ -316,5 +310,22 @@ def _confirm(candidates: DataFrame, sets: DataFrame, forest: Forest) -> DataFram
         return pa.table([*smallest_reachable(nodes[owners[is_link]], partner_ids[is_link])], ["node", "other"])
 
     needed = candidates.groupBy("batch", "node").agg(F.flatten(F.collect_list("partners")).alias("partners"))
-    batches = attach(sets.select("node", "shingles"), needed, "node", "inner").groupBy("batch")
-    return batches.applyInArrow(confirm, "node bigint, other bigint")
+    batches = attach(sets.select("node", "shingles"), _cut_by_bytes(needed, sets, forest), "node", "inner")
+    return batches.groupBy("batch").applyInArrow(confirm, "node bigint, other bigint")
+
+
+def _cut_by_bytes(needed: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """Deal the nodes of a heavy batch into parts of about ``batch_bytes``, and make a batch of every two parts."""
+    weight = SHINGLE_BYTES * F.sum("n_shingles").over(Window.partitionBy("batch"))
+    sized = lookup(needed, sets.select("node", "n_shingles"), "node")
+    weighed = sized.withColumn("parts", F.ceil(weight / forest.batch_bytes))
+
+    def part(node: Column) -> Column:
+        # Bands go by the plain hash of the node, so parts need another one.
+        return F.pmod(F.xxhash64("batch", node), "parts")
+
+    own, other = part(F.col("node")), F.col("other")
+    seated = weighed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    paired = seated.withColumn("partners", F.filter("partners", lambda partner: part(partner) == other))
+    batch = F.xxhash64("batch", F.least(own, other), F.greatest(own, other))
+    return paired.select(batch.alias("batch"), "node", "partners")

@@ -9,6 +9,7 @@ from recordloom.llm.words import scramble, window_hashes, window_starts
 
 HASHES = 128
 HASH_TYPE = np.dtype("<u2")
+SHINGLE_BYTES = 8
 
 _PERMUTATIONS = (scramble(np.arange(1, HASHES + 1, dtype=np.uint64)) | 1).astype(np.uint32)
 

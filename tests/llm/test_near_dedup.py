@@ -62,6 +62,40 @@ def test_a_crowd_that_only_shares_a_passage_is_not_compared_pairwise(rng):
     assert tiles.where("count > 32").isEmpty() and tiles.count() < 600
 
 
+def family(template, name, size):
+    return [[*template, f"{name}-{number}"] for number in range(size)]
+
+
+def numbered(name, count):
+    return [f"{name}{number}" for number in range(count)]
+
+
+@pytest.mark.parametrize("sizes", [(400, 400), (1000, 100)])
+def test_two_families_just_below_the_threshold_are_not_compared_pairwise(sizes):
+    shared, own = numbered("shared", 88), {name: numbered(name, 11) for name in "ab"}
+    families = [text for name, size in zip(own, sizes) for text in family(shared + own[name], name, size)]
+    quoting = [shared + words + numbered(f"beside-{name}", 30) for name, words in own.items()]
+    with mock.patch.object(near_dedup, "_screen", wraps=near_dedup._screen) as screen:
+        assert_exact([*families, *quoting, shared[:75]], Forest(1, tile_size=16))
+    rows = screen.call_args.args[0].where(f"is_row AND node < {len(families)}")
+    assert rows.count() < len(families) / 10
+
+
+def test_families_that_borrow_from_each_other_lose_no_link():
+    shared, a, b = numbered("shared", 80), numbered("a", 20), numbered("b", 20)
+    between = [shared + a + b[:12], shared + a[:12] + b]
+    lists = [*family(shared + a, "a", 60), *family(shared + b, "b", 60), *between]
+    assert_exact(lists, Forest(1, 85, neighbours=0, tile_size=8))
+
+
+def test_batches_of_long_texts_are_cut_by_bytes(rng):
+    original, forest = prose(rng, 1000), Forest(batch_bytes=100_000)
+    with mock.patch.object(near_dedup, "_cut_by_bytes", wraps=near_dedup._cut_by_bytes) as cut:
+        assert_exact([edited(rng, original, rng.randint(1, 25)) for _ in range(120)], forest)
+    batches = near_dedup._cut_by_bytes(*cut.call_args_list[0].args).groupBy("batch").count()
+    assert batches.where(f"count * 8000 > {4 * forest.batch_bytes}").isEmpty()
+
+
 def test_the_threshold_itself_links():
     at, below = ([f"{name}{i}" for i in range(100)] for name in "ab")
     grouped = group_near_duplicates(documents([at, at[:85], below, below[:84]]), Forest(1, 85))
