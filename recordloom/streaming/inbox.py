@@ -21,6 +21,7 @@ from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
 from recordloom.sources.outputs import Draft, Output
 from recordloom.streaming.consumer import AfterCommit, ApplyBatch, consume
+from recordloom.streaming.history import History
 from recordloom.streaming.upserts import touched_by
 
 DEFAULT_DELAY = timedelta(hours=24)
@@ -67,7 +68,7 @@ class Inbox:
         def sort_out(batch: DataFrame, draft: Draft) -> None:
             stored = materialize(batch, self.output.spark)
             claims = stored.where("_claims").drop("_row")
-            firsts = draft.write("seen", self._firsts(claims, draft).sortWithinPartitions(self.keys[0]))
+            firsts = self._seen().add(self._firsts(claims, draft), draft)
             # Repeats are few, so as a rule the planner finds them small enough to leave the rows where they are.
             repeats = claims.select(self.arrival).dropna().join(firsts, self.arrival, "anti").distinct()
             marks = materialize(repeats).withColumn("is_first", F.lit(False))
@@ -80,6 +81,9 @@ class Inbox:
         """``consume`` each key once, as it first arrived, if that row is ``relevant``."""
         self.consume(rows, lambda batch, draft: apply_batch(batch.where("is_first").drop("is_first"), draft), relevant)
 
+    def _seen(self) -> History:
+        return History(self.output, "seen", self.keys[0])
+
     def _tickets(self, claims: DataFrame) -> DataFrame:
         """One row for each key that the state does not hold. A flood of one key is reduced before the shuffle."""
         keys, names = list(self.keys), claims.columns
@@ -112,7 +116,7 @@ class Inbox:
         candidates = per_key.where("may_be_new").drop("may_be_new")
         if not self.output.holding("seen"):
             return candidates
-        candidates, seen = materialize(candidates), self.output.read_all("seen")
+        candidates, seen = materialize(candidates), self._seen().read()
         forgotten = seen if stragglers else seen.where(F.col("held_until") <= horizon)
         known = touched_by(forgotten.select(*self.keys), candidates.select(*self.keys))
         return candidates.join(known, list(self.keys), "anti")

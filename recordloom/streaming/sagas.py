@@ -18,6 +18,7 @@ from recordloom.sources.outputs import Commit, Draft, Output
 from recordloom.streaming import saga_timers
 from recordloom.streaming.consumer import consuming
 from recordloom.streaming.feeds import follow_files
+from recordloom.streaming.history import History
 from recordloom.streaming.inbox import Inbox
 from recordloom.streaming.upserts import KeyedTable, no_rows, touched_by
 
@@ -99,8 +100,7 @@ class SagaTracker:
         latest_arrival = F.greatest(F.max(F.unix_micros("received_at")), F.lit(self.output.latest_note("clock")))
         draft.note(clock=batch.agg(latest_arrival).first()[0])
         counted = batch.where(F.col("is_first") & F.col("event_type").isin(*SAGA_EVENTS))
-        events = counted.select("order_id", "delivery_id", "event_type", "occurred_at")
-        draft.write("saga_events", events.sortWithinPartitions("order_id"))
+        self._events().add(counted.select("order_id", "delivery_id", "event_type", "occurred_at"), draft)
 
     def _hand_on(self, commit: Commit) -> None:
         """The tick is younger than the summaries and appears right after them, so as a rule one batch takes both."""
@@ -129,7 +129,7 @@ class SagaTracker:
         reports, doubtful_count = materialize_counting(lookup(reports, before, "order_id"), is_doubtful)
         if doubtful_count:
             doubtful = reports.where(is_doubtful).drop("started_at", "result", "result_at")
-            events = touched_by(self.output.read_all("saga_events"), doubtful.select("order_id"))
+            events = touched_by(self._events().read(), doubtful.select("order_id"))
             judged_afresh = materialize(doubtful.join(correlate(events, self.timeout), "order_id", "left"))
             reports = reports.where(is_not_true(is_doubtful)).unionByName(judged_afresh)
 
@@ -138,6 +138,9 @@ class SagaTracker:
         follow_ups = sagas.where(_needs_follow_up("saga_state") | _needs_follow_up("state_before"))
         draft.write_all(table.upsert(sagas) | _follow_ups(decisions).upsert(follow_ups))
 
+    def _events(self) -> History:
+        return History(self.output, "saga_events", "order_id")
+
     def _handover(self) -> str:
         return f"{self.output.folder}/handover"
 
