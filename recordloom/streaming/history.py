@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from recordloom.sources.outputs import Commit, Draft, Output
+from recordloom.streaming.upserts import no_rows
 
 COMPACT_EVERY = 16
 
@@ -44,6 +46,10 @@ class History:
         """The rows of all committed batches, of which there must be one."""
         return self._rows_of(self.output.holding(self.name))
 
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """The rows of all committed batches, which is nothing before the first."""
+        return self.read() if self.output.holding(self.name) else no_rows(self.output.spark, schema)
+
     @property
     def _compacted(self) -> str:
         return f"{self.name}_compacted"

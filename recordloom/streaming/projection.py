@@ -9,8 +9,9 @@ from recordloom.functions.money import total_or_zero
 from recordloom.operators.events import ORDER_SUBMITTED, PAYMENT_AUTHORIZED, first_deliveries
 from recordloom.operators.relational import sum_or_zero
 from recordloom.sources.outputs import Draft, Output
+from recordloom.streaming.history import History
 from recordloom.streaming.inbox import Inbox
-from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far, touched_by
+from recordloom.streaming.upserts import KeyedTable, no_rows, touched_by
 
 MISSING_CURRENCY = "<missing>"
 EVENT_COLUMNS = ["event_type", "order_id", "customer_id", "occurred_at", "total"]
@@ -38,7 +39,7 @@ class CustomerProjection:
         """Work off the stream and return the stored read model."""
 
         def project(batch: DataFrame, draft: Draft) -> None:
-            draft.write_all(self._upsert(draft.write(_FACTS, _facts(batch))))
+            draft.write_all(self._upsert(self._history().add(_facts(batch), draft)))
 
         Inbox(self.output).consume_firsts(deliveries, project, relevant=_is_projected())
         return self.read()
@@ -53,13 +54,16 @@ class CustomerProjection:
 
     def _upsert(self, facts: DataFrame) -> dict[str, DataFrame]:
         """An order that an earlier batch has counted as submitted is not counted again."""
-        counted = _submitted_orders(rows_so_far(self.output, _FACTS, facts.schema))
+        counted = _submitted_orders(self._history().read_or_empty(facts.schema))
         submitted = _submitted_orders(facts).distinct()
         repeated = touched_by(counted, submitted).distinct()
         contributions = _contributions(facts, submitted.join(repeated, submitted.columns, "anti"))
         table = self._table()
         return table.upsert(_add_up(table.read(only=facts.select(*_KEYS)).unionByName(contributions)))
 
+    def _history(self) -> History:
+        return History(self.output, _FACTS, "order_id")
+
     def _table(self) -> KeyedTable:
         return KeyedTable(self.output, "read_model", _KEYS, no_rows(self.output.spark, _SCHEMA))
 

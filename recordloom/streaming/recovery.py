@@ -13,6 +13,7 @@ from recordloom.plans.lineage import materialize
 from recordloom.plans.scans import preceding_max
 from recordloom.plans.slices import SortKey
 from recordloom.sources.outputs import Draft, Output
+from recordloom.streaming.history import History
 from recordloom.streaming.inbox import Inbox
 from recordloom.streaming.sagas import COMPENSATE, DEFAULT_TIMEOUT, SAGA_EVENTS
 from recordloom.streaming.upserts import no_rows, rows_so_far, touched_by
@@ -76,8 +77,9 @@ class SagaRecovery:
             F.min(F.when(opens, F.struct("at", deadline.alias("deadline")))).alias("opening"),
             F.min(F.when(~opens, F.struct("at", action.alias("saga_action")))).alias("result"),
         )
-        firsts = draft.write("milestones", firsts.sortWithinPartitions("order_id"))
-        earlier = touched_by(rows_so_far(self.output, "milestones", firsts.schema), firsts.select("order_id"))
+        milestones = History(self.output, "milestones", "order_id")
+        firsts = milestones.add(firsts, draft)
+        earlier = touched_by(milestones.read_or_empty(firsts.schema), firsts.select("order_id"))
 
         known = firsts.select("order_id", F.col("opening.at").alias("opened"), "opening.deadline", "result")
         earlier = earlier.select("order_id", "result", F.col("opening").isNotNull().alias("was_opened"))
