@@ -153,6 +153,15 @@ def test_findings_are_broadcast_only_up_to_their_measured_size(spark, as_if_larg
     assert ("Broadcast" in plan_of(joined), joined.count()) == (is_broadcast, 400)
 
 
+@pytest.mark.parametrize(("heap_share", "is_broadcast"), [(0.001, True), (0.01, False)])
+def test_findings_are_broadcast_only_if_they_are_small_beside_the_heap(spark, heap_share, is_broadcast):
+    count = int(heap_share * spark._jvm.java.lang.Runtime.getRuntime().maxMemory()) // 1000
+    findings = spark.range(count).withColumn("note", F.lit("x" * 1000))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = attach(spark.range(count + 7), findings, "id", "anti")
+        assert ("Broadcast" in plan_of(joined), joined.count()) == (is_broadcast, 7)
+
+
 def test_flagging_keys_neither_multiplies_rows_nor_matches_nulls():
     flagged = flag_existing(frame("k int", [(1,), (2,), (None,)]), frame("k int", [(1,), (1,), (None,)]), "k", "found")
     assert_same_rows(tuples(flagged), [(1, True), (2, False), (None, False)])
