@@ -13,6 +13,7 @@ from recordloom.operators.maintenance import changed_rows
 from recordloom.operators.pages import sections
 from recordloom.plans.joins import lookup
 from recordloom.plans.lineage import materialize
+from recordloom.session import temporary_settings
 from recordloom.sources.outputs import Output
 from recordloom.sources.sites import read_pages
 from recordloom.sources.tables import read_table
@@ -37,7 +38,7 @@ def build_search_index(
     built = output.find(label)
     if built and now - datetime.fromisoformat(built.notes["built_at"]) < INDEX_LIFETIME:
         return output.read_commits("index", [built])
-    with output.commit(label) as draft:
+    with temporary_settings(spark, search.INDEXING_SETTINGS), output.commit(label) as draft:
         draft.note(built_at=now.isoformat())
         postings = search.section_postings(sections(pages), ["file_id", "section_no"])
         return draft.write("index", postings.sortWithinPartitions("term"))

@@ -1,8 +1,10 @@
 """Full-text indexes of pages, and keyword search over them."""
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -15,10 +17,13 @@ from recordloom.functions.text import ascii_lower
 from recordloom.operators.relational import sum_or_zero
 
 TITLE_WEIGHT = 3
+# For writing postings. A Python worker holds a whole batch of term lists, however few of them it counts at a time.
+INDEXING_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 # A term, in the syntax of Python's patterns.
 _WORD = r"[\u4e00-\u9fff]|[^\W_\u4e00-\u9fff]+"
 _POSTINGS_PER_BATCH = 65_536
+_TERMS_PER_PORTION = 65_536
 
 
 def section_postings(sections: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,7 +97,7 @@ def _count_terms(rows: DataFrame, keys: Sequence[str], texts: Mapping[str, str])
         return pa.table({"row": owners, "term": pc.ascii_lower(batch[name].flatten()), name: owners})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_portions(batches, texts):
             found = pa.concat_tables([occurrences(batch, name) for name in texts], promote_options="default")
             counted = found.group_by(["row", "term"], use_threads=False).aggregate([(name, "count") for name in texts])
             for part in counted.to_batches(_POSTINGS_PER_BATCH):
@@ -103,3 +108,14 @@ def _count_terms(rows: DataFrame, keys: Sequence[str], texts: Mapping[str, str])
     schema = StructType([*rows.select(*keys).schema, StructField("term", StringType()), *counts])
     listed = rows.select(*keys, *(terms(F.col(text)).alias(name) for name, text in texts.items()))
     return listed.mapInArrow(count, schema)
+
+
+def _in_portions(batches: Iterable[pa.RecordBatch], lists: Iterable[str]) -> Iterator[pa.RecordBatch]:
+    """Stretches of whole rows whose ``lists`` pass ``_TERMS_PER_PORTION`` by the last row at most.
+
+    Counting takes many times the memory of the terms themselves, so the number of rows is no bound on it.
+    """
+    for batch in batches:
+        sizes = sum(pc.list_value_length(batch[name]).fill_null(0).to_numpy() for name in lists)
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // _TERMS_PER_PORTION, return_index=True)
+        yield from (batch[start:end] for start, end in pairwise([*starts.tolist(), len(batch)]))
