@@ -63,8 +63,10 @@ def refresh_search_index(
 
     old_versions = snapshot(old).select(*_PAGE, "sha256")
     if not output.find(f"snapshot {old}") or table_checksum(stored("pages", old)) != table_checksum(old_versions):
-        output.publish({"pages": old_versions, "index": search.page_postings(snapshot(old), _PAGE)}, f"snapshot {old}")
-    with output.commit(f"snapshot {new}") as draft:
+        postings = search.page_postings(snapshot(old), _PAGE)
+        with temporary_settings(spark, search.INDEXING_SETTINGS):
+            output.publish({"pages": old_versions, "index": postings}, f"snapshot {old}")
+    with temporary_settings(spark, search.INDEXING_SETTINGS), output.commit(f"snapshot {new}") as draft:
         versions = draft.write("pages", snapshot(new).select(*_PAGE, "sha256"))
         changed = materialize(changed_rows(stored("pages", old), versions, _PAGE).select(*_PAGE))
         kept = lookup(stored("index", old), changed, _PAGE, "anti")

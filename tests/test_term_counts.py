@@ -63,3 +63,8 @@ def test_long_empty_and_missing_texts_are_counted_whole():
 def test_an_index_is_built_in_small_batches(spark, wordy_dir, small_workers):
     index = jobs.build_search_index(spark, wordy_dir)
     assert sorted(tuples(index)) == [(no, 0, WORD, 0, REPEATS) for no in range(PAGE_COUNT)]
+
+
+def test_an_index_is_refreshed_in_small_batches(spark, wordy_dir, small_workers):
+    changes = jobs.refresh_search_index(spark, wordy_dir)
+    assert tuples(changes) == [("s", WORD, PAGE_COUNT // 2, REPEATS * PAGE_COUNT // 2, 0)]
