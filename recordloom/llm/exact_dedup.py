@@ -6,19 +6,21 @@ or the shuffle that feeds it, and copies are combined in each task first, so a g
 
 A digest is never trusted. Every document that hits a known key is read again by its locator, and its bytes are
 compared with those of the key's first document. This is done for all batches of a run at once, so that no file is
-read again more than once. Documents that differ are set apart, and grouped by their texts.
+read again more than once. Bitmaps of their rows pick these documents out of the scan, so no other text is shuffled.
+Documents that differ are set apart, and grouped by their texts.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordloom.plans.joins import attach, lookup
+from recordloom.plans.joins import attach, lookup, max_attached_bytes
 from recordloom.plans.lineage import materialize
 from recordloom.plans.picking import last_per_key
 from recordloom.session import shuffle_width
@@ -30,6 +32,9 @@ from recordloom.streaming.upserts import rows_so_far
 # How many documents of a key are compared side by side, with a copy of its first text of their own.
 LANE_DOCUMENTS = 32
 
+# A bitmap covers a stretch of 4,096 rows of a file, as a map that holds the 64-bit words which are not zero.
+_WORD_SHIFT, _STRETCH_SHIFT = 6, 12
+_BITMAP_BYTES, _WORD_BYTES = 128, 16
 _DOCUMENT, _LOCATOR = "doc_id bigint, text string", "struct<file: string, row: bigint>"
 _ARRIVAL = f"doc_id bigint, locator {_LOCATOR}, digest binary"
 _GROUP = f"key binary, keeper struct<doc_id: bigint, locator: {_LOCATOR}>, copies bigint"
@@ -61,7 +66,7 @@ class ExactDeduplicator:
         """
         spark = self.output.spark
         docs = follow_files(spark, location, _DOCUMENT, files_per_batch)
-        arrival = F.struct("doc_id", _locator(docs), F.unhex(F.sha2(_text(), 256)).alias("digest")).alias("arrival")
+        arrival = F.struct("doc_id", _locator(docs), _digest()).alias("arrival")
         # Both branches below read this one narrow shuffle, so the texts are read and hashed once.
         arrivals = docs.select(arrival).repartition(shuffle_width(spark), "arrival").select("arrival.*")
         # In a stream, the current time is that of the batch, so a later batch does not replace a first document.
@@ -117,16 +122,14 @@ class ExactDeduplicator:
         """Compare the hits of these batches with their first documents, and store those that differ."""
         hits = last_per_key(self.output.read_commits("hits", batches).drop("keeper"), ["key"], ["copies"])
         arrivals = self.output.read_commits("arrivals", batches).select(self._key(), "locator")
-        lane = F.pmod(F.xxhash64("locator"), F.ceil(F.col("copies") / LANE_DOCUMENTS))
-        suspects = lookup(arrivals, hits, "key", "inner").where("locator != first.locator").withColumn("lane", lane)
-        sides = F.posexplode(F.array("first.locator", "locator")).alias("side", "locator")
-        wanted = materialize(suspects.select("key", "lane", sides).distinct())
-        files = [_path_of(file) for (file,) in wanted.select("locator.file").distinct().collect()]
+        suspects = lookup(arrivals, hits, "key", "inner").where("locator != first.locator")
+        suspects = materialize(suspects.select("key", "locator", F.col("first.locator").alias("first")))
+        wanted = suspects.select(F.posexplode(F.array("first", "locator")).alias("side", "locator"))
 
         with self.output.commit("checked") as draft:
-            if files:
-                docs = self.output.spark.read.schema(_DOCUMENT).parquet(*files, recursiveFileLookup=True)
-                texts = attach(docs.select(_locator(docs), _text().alias("text")), wanted, "locator", "inner")
+            if not suspects.isEmpty():
+                keyed = _read_again(wanted).select("*", _digest()).select(self._key(), "side", "locator", "text")
+                texts = _in_lanes(keyed, suspects)
                 first_text = F.first("text").over(Window.partitionBy("key", "lane").orderBy("side"))
                 compared = texts.withColumn("differs", F.col("text") != first_text)
                 false_hits = materialize(compared.where("differs").select("key", "locator", "text"))
@@ -134,6 +137,50 @@ class ExactDeduplicator:
                     draft.write("false_hits", false_hits)
 
 
+def _read_again(wanted: DataFrame) -> DataFrame:
+    """The distinct rows of ``wanted`` (``side``, ``locator``), each with its ``text``, without shuffling any text.
+
+    Files are read in as many turns as it takes for the bitmaps of each turn to be small enough to broadcast.
+    """
+    spark, file, row = wanted.sparkSession, F.col("locator.file"), F.col("locator.row")
+    place = {"file": file, "stretch": F.shiftright(row, _STRETCH_SHIFT), "word": F.shiftright(row, _WORD_SHIFT)}
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (row % 2**_WORD_SHIFT).cast("int"))
+    words = wanted.withColumns(place).groupBy("side", *place).agg(F.bit_or(bit).alias("bits"))
+    bitmap = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bitmap")
+    bitmaps = materialize(words.groupBy("side", "file", "stretch").agg(bitmap))
+
+    def read(files: list[str]) -> DataFrame:
+        docs = spark.read.schema(_DOCUMENT).parquet(*map(_path_of, files), recursiveFileLookup=True)
+        rows = docs.select(_locator(docs), _text().alias("text")).withColumns(place)
+        marked = rows.join(F.broadcast(bitmaps.where(F.col("file").isin(files))), ["file", "stretch"])
+        is_wanted = F.try_element_at("bitmap", "word").bitwiseAND(bit) != 0
+        return marked.where(is_wanted).select("side", "locator", "text")
+
+    *earlier, last = _turns(bitmaps)
+    return reduce(DataFrame.union, [*(materialize(read(files)) for files in earlier), read(last)])
+
+
+def _turns(bitmaps: DataFrame) -> list[list[str]]:
+    """The files in groups whose bitmaps together may be broadcast. A group has one file at least."""
+    size = F.octet_length("file") + _BITMAP_BYTES + _WORD_BYTES * F.size("bitmap")
+    limit, turns, room = max_attached_bytes(bitmaps.sparkSession), [], 0
+    for file, needed in sorted(bitmaps.groupBy("file").agg(F.sum(size)).collect()):
+        if needed > room:
+            turns.append([])
+            room = limit
+        turns[-1].append(file)
+        room -= needed
+    return turns
+
+
+def _in_lanes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Deal each key's suspects into lanes, and repeat its first text for every lane. Most keys have only one."""
+    widths = suspects.groupBy("key").agg(F.ceil(F.count("*") / LANE_DOCUMENTS).alias("lanes"))
+    widened = attach(texts, widths.where("lanes > 1"), "key").fillna(1, "lanes")
+    every, own = F.sequence(F.lit(0), F.col("lanes") - 1), F.array(F.pmod(F.xxhash64("locator"), "lanes"))
+    return widened.withColumn("lane", F.explode(F.when(F.col("side") == 0, every).otherwise(own)))
+
+
 def _set_apart(members: DataFrame, groups: DataFrame, false_hits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Extend the keys of false hits by their texts, and count afresh the groups that they had been part of."""
     disputed = false_hits.select("key").distinct()
@@ -151,6 +198,10 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(_text(), 256)).alias("digest")
+
+
 def _locator(docs: DataFrame) -> Column:
     source = docs.metadataColumn("_metadata")
     return F.struct(source["file_path"].alias("file"), source["row_index"].alias("row")).alias("locator")

@@ -6,9 +6,11 @@ from collections import defaultdict
 import pytest
 
 from recordloom.llm.exact_dedup import ExactDeduplicator
+from recordloom.plans.joins import MAX_ATTACHED_BYTES_SETTING
+from recordloom.session import temporary_settings
 from recordloom.sources.outputs import Output
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
-from tests.support.conditions import stop_at_commit
+from tests.support.conditions import shuffled_bytes, stop_at_commit
 from tests.support.logs import state_rows
 from tests.support.tables import assert_same_rows, frame, tuples
 
@@ -48,6 +50,27 @@ def test_odd_texts_ids_and_a_large_group_equal_plain_grouping(spark, corpus, out
     assert state.count() == kept.count() and state.selectExpr("max(length(to_json(value)))").first()[0] < 1000
 
 
+@pytest.mark.parametrize("limit", ["1", "10000"])
+def test_only_the_texts_of_hits_are_shuffled_however_many_they_are(spark, rng, corpus, output_dir, as_if_large, limit):
+    # Made-up random texts, which a shuffle cannot compress.
+    texts = [rng.randbytes(4000).hex() for _ in range(1000)]
+    docs = list(enumerate(texts + texts[:100]))
+    add_files(corpus, docs, 3)
+    deduplicator, before = ExactDeduplicator(Output(spark, output_dir)), shuffled_bytes(spark)
+    with temporary_settings(spark, {MAX_ATTACHED_BYTES_SETTING: limit}):
+        deduplicator.ingest(corpus)
+    assert 0.9 < (shuffled_bytes(spark) - before) / (200 * len(texts[0])) < 1.5
+    assert_same_rows(tuples(deduplicator.decisions().drop("locator")), grouped(docs))
+
+
+def test_false_hits_are_found_in_every_row_of_a_long_file_and_in_every_lane(spark, corpus, output_dir):
+    docs = [(doc_id, f"text {doc_id % 15_000}") for doc_id in range(20_000)]
+    add_files(corpus, docs, 1)
+    deduplicator = ExactDeduplicator(Output(spark, output_dir), key_bytes=1)
+    deduplicator.ingest(corpus)
+    assert_same_rows(tuples(deduplicator.decisions().drop("locator")), grouped(docs))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_colliding_keys_are_told_apart_across_batches_stops_and_runs(spark, rng, corpus, output_dir):
     texts = [" ".join(prose(rng, 5)) for _ in range(500)]

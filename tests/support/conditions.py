@@ -71,6 +71,13 @@ def losing_executors(spark, every):
     assert losses.result(), "the block ended before an executor was lost"
 
 
+def shuffled_bytes(spark):
+    """How many bytes the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary(spark.conf.get("spark.executor.id")).totalShuffleWrite()
+
+
 def plan_of(rows):
     """A DataFrame's physical plan as text; the final one if it has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
