@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.llm.words import WORD_PATTERN
-from recordloom.plans.joins import attach, lookup
+from recordloom.plans.joins import attach, is_small, lookup
 from recordloom.plans.lineage import materialize
 from recordloom.plans.scans import preceding_sum
 from recordloom.session import shuffle_width
@@ -68,13 +68,24 @@ def mixing_schedule(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Co
 
 
 def mix_documents(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None) -> DataFrame:
-    """The rows of ``docs`` with all their columns, as often as ``mixing_schedule`` uses them and in its order."""
+    """The rows of ``docs`` with all their columns, as often as ``mixing_schedule`` uses them and in its order.
+
+    Rows are shuffled once, straight to their part of the mixture, and learn their positions there. That takes a
+    broadcast entry per source and part. If those are too many, rows are joined to their positions first.
+    """
     identity, parts = ["origin", "draw"], shuffle_width(docs.sparkSession)
     rows = docs.select(_origin(), _draw(target), F.struct("*").alias("row"))
-    uses = attach(rows, _plan(docs, target, tokens).select(*identity, "position"), identity, "inner")
     # Tokens are spread evenly over the positions, so equal ranges of them need no sample.
-    part = F.least(F.floor(F.col("position") * parts), F.lit(parts - 1)).cast("int")
-    return uses.repartitionById(parts, part).sortWithinPartitions("position", "origin").select("row.*")
+    part = F.least(F.floor(F.col("position") * parts), F.lit(parts - 1)).cast("int").alias("part")
+    uses = materialize(_plan(docs, target, tokens).select(*identity, "epoch", "blocks", "position", part))
+    routes = materialize(_routes(uses, target))
+    if is_small(routes):
+        routed = _route(rows, routes, target, parts).repartitionById(parts, "part")
+        # Both sides are dealt alike, so the join moves nothing and keeps the parts in their order.
+        placed = routed.join(uses.repartitionById(parts, "part").hint("merge"), ["part", *identity, "epoch"])
+    else:
+        placed = attach(rows, uses.drop("epoch", "blocks"), identity, "inner").repartitionById(parts, "part")
+    return placed.sortWithinPartitions("position", "origin").select("row.*")
 
 
 def choose_exponent(sizes: np.ndarray, counts: np.ndarray, total_tokens: int, target: MixTarget) -> float:
@@ -116,8 +127,7 @@ def _plan(docs: DataFrame, target: MixTarget, tokens: Column | None) -> DataFram
     sized = materialize(sized)
     offers = attach(sized, _budgets(sized, target), "origin", "inner")
     offers = offers.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
-    block_rank = F.xxhash64(F.lit(target.seed), "origin", "epoch", F.pmod("draw", "blocks"))
-    uses = _fill_budgets(offers.withColumn("block_rank", block_rank).drop("tokens", "epochs", "blocks"), target)
+    uses = _fill_budgets(offers.select("*", _block_rank(target)).drop("tokens", "epochs"), target)
 
     totals = materialize(uses.groupBy("origin").agg(F.max("end").alias("taken")))
     shares = totals.withColumn("share", F.col("taken") / totals.agg(F.sum("taken")).scalar())
@@ -163,6 +173,38 @@ def _budgets(sized: DataFrame, target: MixTarget) -> DataFrame:
     return sources.withColumns({"weight": weight, "budget": budget, "epochs": epochs, "blocks": blocks})
 
 
+def _routes(uses: DataFrame, target: MixTarget) -> DataFrame:
+    """For each source and epoch, the places in its order at which parts start, and the last place that is used."""
+    place, epoch = _place(target), ["origin", "epoch", "blocks"]
+    spans = uses.groupBy(*epoch, "part").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    starts = F.sort_array(F.collect_list(F.struct("first", "part")))
+    return spans.groupBy(*epoch).agg(starts.alias("starts"), F.max("last").alias("last"))
+
+
+def _route(rows: DataFrame, routes: DataFrame, target: MixTarget, parts: int) -> DataFrame:
+    """Repeat a row for every ``epoch`` that gets as far as its place, with the ``part`` in which that place lies.
+
+    Positions rise with the places, so the part is found by bisection. Rows that were passed over may be among these.
+    """
+    offers = rows.join(F.broadcast(routes), "origin").withColumn("place", _place(target))
+    halvings = [2**power for power in reversed(range(parts.bit_length()))]
+
+    def probe(found: Column, step: Column) -> Column:
+        return F.when(F.get("starts", found + step)["first"] <= F.col("place"), found + step).otherwise(found)
+
+    start = F.get("starts", F.aggregate(F.lit(halvings), F.lit(0), probe))
+    return offers.where(F.col("place") <= F.col("last")).select(*rows.columns, "epoch", start["part"].alias("part"))
+
+
+def _place(target: MixTarget) -> Column:
+    """What the documents of a source are ordered by within an epoch."""
+    return F.struct(_block_rank(target), "draw")
+
+
+def _block_rank(target: MixTarget) -> Column:
+    return F.xxhash64(F.lit(target.seed), "origin", "epoch", F.pmod("draw", "blocks")).alias("block_rank")
+
+
 def _origin() -> Column:
     """The source in a struct, under which null sources join too."""
     return F.struct("source").alias("origin")

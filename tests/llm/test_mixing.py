@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 
 from recordloom.llm import jobs
 from recordloom.llm.mixing import MixTarget, choose_exponent, mix_documents, mixing_schedule
+from recordloom.plans.joins import MAX_ATTACHED_BYTES_SETTING
+from recordloom.plans.lineage import materialize
+from recordloom.session import temporary_settings
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
+from tests.support.conditions import shuffled_bytes
 from tests.support.tables import assert_same_rows, frame, load, records, tuples
 
 DOCS = "doc_id bigint, source string, text string"
@@ -71,6 +75,28 @@ def test_mixed_rows_follow_the_schedule_also_with_odd_rows(skewed):
     assert_same_rows([row[:2] for row in tuples(mixed)], [row[:2] for row in tuples(mixing_schedule(docs, *arguments))])
 
 
+def test_texts_are_shuffled_once_also_if_the_schedule_is_too_large_to_broadcast(spark, rng):
+    # Made-up random texts, which a shuffle cannot compress.
+    docs = materialize(frame(DOCS, [(i, "ab"[i % 9 == 0], rng.randbytes(2000).hex()) for i in range(2000)]))
+    settings = {MAX_ATTACHED_BYTES_SETTING: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = shuffled_bytes(spark)
+    with temporary_settings(spark, settings):
+        mixed = mix_documents(docs).collect()
+    assert 0.9 < (shuffled_bytes(spark) - before) / sum(len(row.text) for row in mixed) < 1.3
+
+
+@pytest.mark.parametrize(("limit", "parts"), [("0", "8"), ("100000", "16"), ("100000", "37")])
+def test_mixed_rows_keep_the_order_of_the_schedule_past_documents_that_are_too_long(spark, rng, limit, parts):
+    sources = ["big"] * 12 + ["small"] * 2 + [None]
+    rows = [(i, rng.choice(sources), str(rng.randint(1, 40) if i % 7 else 10**6)) for i in range(900)]
+    docs = frame(DOCS, rows + rows[:30])
+    arguments = MixTarget(total_tokens=30_000, block_tokens=10**6, tolerance=0.3), F.col("text").cast("int")
+    settings = {MAX_ATTACHED_BYTES_SETTING: limit, "spark.sql.shuffle.partitions": parts}
+    with temporary_settings(spark, settings):
+        mixed = [row[:2] for row in mix_documents(docs, *arguments).collect()]
+    assert mixed == [row[:2] for row in mixing_schedule(docs, *arguments).orderBy("position", "source").collect()]
+
+
 def test_the_schedule_equals_filling_each_budget_one_document_at_a_time(rng, as_if_large):
     sizes = [(f"s{int(rng.random() ** 2 * 16)}", int(3 * rng.paretovariate(0.7))) for _ in range(400)]
     docs = frame(DOCS, [(i, source, str(size)) for i, (source, size) in enumerate(sizes)])
