@@ -1,6 +1,7 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,15 @@ def materialize_counting(rows: DataFrame, condition: Column | bool = True) -> tu
     return materialize(rows.observe(counted, F.count_if(F.lit(condition)).alias("rows"))), counted.get["rows"]
 
 
+def materialize_measuring(
+    rows: DataFrame, spark: SparkSession | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize rows, and compute named aggregates over all of them in the same pass."""
+    measured = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(measured, *named), spark), measured.get
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize tables that do not depend on each other, side by side."""
     return side_by_side(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])

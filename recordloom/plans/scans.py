@@ -22,12 +22,14 @@ def number_rows(
     return _with_carry(sliced, F.count("*"), F.sum).withColumn(name, position).drop(SLICE, _CARRY)
 
 
-def preceding_max(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+def preceding_max(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str, row_count: int | None = None
+) -> DataFrame:
     """The greatest ``value`` among the key's earlier rows, null for its first row.
 
     With a struct that starts with the order columns as the value, this is the previous row.
     """
-    sliced = slice_rows(rows, keys, order)
+    sliced = slice_rows(rows, keys, order, row_count)
     within_slice = F.max(value).over(sliced.window().rowsBetween(Window.unboundedPreceding, -1))
     carried = _with_carry(sliced, F.max(value), F.max)
     return carried.withColumn(name, F.greatest(within_slice, _CARRY)).drop(SLICE, _CARRY)

@@ -9,7 +9,7 @@ from recordloom.operators.requests import ACCEPTED, NONCE, authenticate, replay_
 from recordloom.plans.joins import attach, lookup
 from recordloom.sources.outputs import Draft, Output
 from recordloom.streaming.consumer import unseen_entries
-from recordloom.streaming.inbox import Inbox
+from recordloom.streaming.inbox import Arrivals, Inbox
 from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far
 
 
@@ -22,8 +22,8 @@ def admit_requests(requests: DataFrame, output: Output, key: bytes, max_age: tim
     checked_stream, is_authentic = authenticate(requests, key, max_age), F.col("verdict").isNull()
     senders = KeyedTable(output, "senders", ["sender"], no_rows(output.spark, "sender string, seq_no bigint"))
 
-    def admit(batch: DataFrame, draft: Draft) -> None:
-        checked = unseen_entries(batch, "request_id", output, draft)
+    def admit(batch: Arrivals, draft: Draft) -> None:
+        checked = unseen_entries(batch.flagged(), "request_id", output, draft)
         envelopes = checked.where(is_authentic).select("request_id", "sender", "seq_no", "is_first")
         known = senders.read(only=envelopes.select("sender"))
         compared = lookup(with_highest_sequence(envelopes), known.withColumnRenamed("seq_no", "_known"), "sender")

@@ -8,7 +8,7 @@ The state only hands out tickets and never carries a row, so the watermark canno
 behind the watermark has bypassed the state, and is looked up in the whole table.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from recordloom.functions.times import micros
 from recordloom.plans.joins import lookup
-from recordloom.plans.lineage import materialize
+from recordloom.plans.lineage import materialize, materialize_measuring
 from recordloom.sources.outputs import Draft, Output
 from recordloom.streaming.consumer import AfterCommit, ApplyBatch, consume
 from recordloom.streaming.history import History
@@ -27,6 +27,35 @@ from recordloom.streaming.upserts import touched_by
 DEFAULT_DELAY = timedelta(hours=24)
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """The relevant ``rows`` of a batch, repeats included. They are stored, so reading them takes no join.
+
+    ``claims`` has the ``arrival`` of each row that claims a key, and ``firsts`` of each that is the first to do so.
+    """
+
+    rows: DataFrame
+    row_count: int
+    arrival: str
+    claims: DataFrame
+    firsts: DataFrame
+
+    def flagged(self) -> DataFrame:
+        """All rows, telling of each if it ``is_first``. A row that claims nothing or has no arrival is no repeat."""
+        # Repeats are few, so as a rule the planner finds them small enough to leave the rows where they are.
+        repeats = self.claims.where(F.col(self.arrival).isNotNull()).join(self.firsts, self.arrival, "anti").distinct()
+        marks = materialize(repeats).withColumn("is_first", F.lit(False))
+        return lookup(self.rows, marks, self.arrival).fillna(True, ["is_first"])
+
+    def firsts_among(self, claiming: DataFrame) -> DataFrame:
+        """Some of the claiming rows without their repeats. This takes a single join, but one that shuffles them.
+
+        They are stored, so that a task that sorts them next does not also hold the sorted sides of the join.
+        """
+        arrival = F.col(self.arrival)
+        return materialize(claiming.where(arrival.isNull() | arrival.isin(self.firsts)))
+
+
 @dataclass(frozen=True)
 class Inbox:
     """The first arrival of each key, for rows that come by rising ``arrival`` and have a ``received_at``.
@@ -50,40 +79,59 @@ class Inbox:
     def consume(
         self,
         rows: DataFrame,
-        apply_batch: ApplyBatch,
+        apply_batch: Callable[[Arrivals, Draft], object],
         relevant: Column | None = None,
         claiming: Column | None = None,
         after: AfterCommit | None = None,
     ) -> None:
-        """``consume`` the ``relevant`` rows, telling of each if it ``is_first`` of the rows ``claiming`` its key.
+        """``consume`` the ``relevant`` rows as ``Arrivals``, which know the first of the rows ``claiming`` each key.
 
-        Both conditions hold for all rows by default. A row that claims nothing is never a repeat.
+        Both conditions hold for all rows by default. Each commit notes the ``clock``, the latest ``received_at`` of
+        any row so far, in microseconds.
         """
         relevant, claiming = (F.lit(True) if given is None else given for given in (relevant, claiming))
         clock = F.coalesce(F.unix_micros("received_at"), F.lit(0)).alias("_clock")
-        wanted = F.when(relevant, F.struct(*rows.columns)).alias("_row")
-        entries = rows.select(*self.keys, self.arrival, clock, claiming.alias("_claims"), wanted)
+        needed = {*self.keys, self.arrival, "received_at"}
+        wanted = (name if name in needed else F.when(relevant, F.col(name)).alias(name) for name in rows.columns)
+        entries = rows.select(*wanted, clock, claiming.alias("_claims"), relevant.alias("_is_relevant"))
         tickets = self._tickets(rows.where(claiming).select(*self.keys, clock))
 
         def sort_out(batch: DataFrame, draft: Draft) -> None:
-            stored = materialize(batch, self.output.spark)
-            claims = stored.where("_claims").drop("_row")
-            firsts = self._seen().add(self._firsts(claims, draft), draft)
-            # Repeats are few, so as a rule the planner finds them small enough to leave the rows where they are.
-            repeats = claims.select(self.arrival).dropna().join(firsts, self.arrival, "anti").distinct()
-            marks = materialize(repeats).withColumn("is_first", F.lit(False))
-            flagged = lookup(stored.dropna(subset="_row").select("_row.*"), marks, self.arrival)
-            apply_batch(flagged.fillna(True, ["is_first"]), draft)
+            stored, figures = materialize_measuring(batch, self.output.spark, **self._figures())
+            draft.note(clock=figures["clock"], horizon=figures["horizon"], delay=micros(self.delay))
+            claims = stored.where("_claims")
+            firsts = self._seen().add(self._firsts(claims, figures["stragglers"]), draft).select(self.arrival)
+            # Tickets lie in files of their own, which this filter lets a scan skip.
+            given = stored.where("_is_relevant").select(*rows.columns)
+            apply_batch(Arrivals(given, figures["row_count"], self.arrival, claims.select(self.arrival), firsts), draft)
 
         consume(entries.unionByName(tickets, allowMissingColumns=True), self.output, sort_out, after)
 
     def consume_firsts(self, rows: DataFrame, apply_batch: ApplyBatch, relevant: Column | None = None) -> None:
         """``consume`` each key once, as it first arrived, if that row is ``relevant``."""
-        self.consume(rows, lambda batch, draft: apply_batch(batch.where("is_first").drop("is_first"), draft), relevant)
+
+        def apply_firsts(batch: Arrivals, draft: Draft) -> None:
+            apply_batch(batch.flagged().where("is_first").drop("is_first"), draft)
+
+        self.consume(rows, apply_firsts, relevant)
 
     def _seen(self) -> History:
         return History(self.output, "seen", self.keys[0])
 
+    def _horizon(self) -> int:
+        """The horizon, kept in each commit, is never behind Spark's watermark, which starts at 0."""
+        return self.output.latest_note("horizon") or 0
+
+    def _figures(self) -> dict[str, Column]:
+        """What is measured of a batch while it is stored. Stragglers are claims that may have bypassed the state."""
+        claimed_at, horizon = F.when(F.col("_claims"), F.col("_clock")), self._horizon()
+        return {
+            "row_count": F.count_if("_is_relevant"),
+            "clock": F.greatest(F.max(F.unix_micros("received_at")), F.lit(self.output.latest_note("clock"))),
+            "horizon": F.greatest(F.max(claimed_at) - micros(self.delay), F.lit(horizon)),
+            "stragglers": F.count_if(claimed_at <= horizon),
+        }
+
     def _tickets(self, claims: DataFrame) -> DataFrame:
         """One row for each key that the state does not hold. A flood of one key is reduced before the shuffle."""
         keys, names = list(self.keys), claims.columns
@@ -97,24 +145,20 @@ class Inbox:
         unheld = timed.withWatermark("_clock", f"{micros(self.delay)} microseconds").dropDuplicatesWithinWatermark(keys)
         return unheld.select(*keys, F.lit(True).alias("_claims"))
 
-    def _firsts(self, claims: DataFrame, draft: Draft) -> DataFrame:
-        """The keys that this batch brings first, with that arrival and the time until which the state surely has them.
-
-        The horizon, kept in each commit, is never behind Spark's watermark, which starts at 0.
-        """
-        horizon, delay = self.output.latest_note("horizon") or 0, micros(self.delay)
-        moved = F.greatest(F.max("_clock") - delay, F.lit(horizon))
-        next_horizon, stragglers = claims.agg(moved, F.count_if(F.col("_clock") <= horizon)).first()
-        draft.note(horizon=next_horizon, delay=delay)
-
+    def _firsts(self, claims: DataFrame, stragglers: int) -> DataFrame:
+        """The keys that this batch brings first, with that arrival and until when the state surely has them."""
+        horizon, delay, is_first_batch = self._horizon(), micros(self.delay), not self.output.holding("seen")
         has_ticket = F.bool_or(F.col("_clock").isNull())
+        if is_first_batch:
+            # An empty state gives a ticket to every key that reaches it, so the tickets need not be read.
+            claims, has_ticket = claims.where(F.col("_clock").isNotNull()), F.max("_clock") > horizon
         per_key = claims.groupBy(*self.keys).agg(
             F.min(self.arrival).alias(self.arrival),
             F.when(has_ticket, F.min("_clock") + delay).otherwise(0).alias("held_until"),
             (has_ticket | (F.max("_clock") <= horizon)).alias("may_be_new"),
         )
         candidates = per_key.where("may_be_new").drop("may_be_new")
-        if not self.output.holding("seen"):
+        if is_first_batch:
             return candidates
         candidates, seen = materialize(candidates), self._seen().read()
         forgotten = seen if stragglers else seen.where(F.col("held_until") <= horizon)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from recordloom.functions.rules import is_not_true
 from recordloom.functions.times import micros
 from recordloom.operators.events import INVENTORY_RESERVED, ORDER_SUBMITTED
-from recordloom.plans.lineage import materialize
+from recordloom.plans.lineage import materialize, materialize_counting
 from recordloom.plans.scans import preceding_max
 from recordloom.plans.slices import SortKey
 from recordloom.sources.outputs import Draft, Output
 from recordloom.streaming.history import History
-from recordloom.streaming.inbox import Inbox
+from recordloom.streaming.inbox import Arrivals, Inbox
 from recordloom.streaming.sagas import COMPENSATE, DEFAULT_TIMEOUT, SAGA_EVENTS
 from recordloom.streaming.upserts import no_rows, rows_so_far, touched_by
 
@@ -48,32 +48,35 @@ class SagaRecovery:
         times = {"deadline": F.timestamp_micros("deadline"), "timed_out_at": F.timestamp_micros("timed_out.clock")}
         return self._unsettled().dropna(subset="timed_out").withColumns(times).select("order_id", *times)
 
-    def _apply(self, batch: DataFrame, draft: Draft) -> None:
-        moments = self._moments(batch)
-        draft.note(clock=moments.agg(F.greatest(F.max("at.clock"), self._clock())).first()[0])
-        sagas = materialize(self._open_sagas(moments, draft))
-        judged = materialize(_with_time_outs(sagas, moments.where("is_tick").select("at")))
+    def _apply(self, batch: Arrivals, draft: Draft) -> None:
+        moments, tick_count = materialize_counting(self._moments(batch), F.col("is_tick"))
+        events = batch.firsts_among(moments.where(F.col("event_type").isNotNull()).drop("is_tick"))
+        at = F.struct("delivery_id", "clock").alias("at")
+        sagas, saga_count = materialize_counting(self._open_sagas(events.select("*", at), draft))
+        judged = materialize(_with_time_outs(sagas, moments.where("is_tick").select(at), saga_count + tick_count))
         unsettled = judged.where(F.col("settled").isNull()).drop("settled", "saga_action")
         draft.write_all({"actions": _actions(judged), "unsettled": unsettled.drop("is_newly_timed_out")})
 
-    def _moments(self, batch: DataFrame) -> DataFrame:
-        """The deliveries that bring a saga event for the first time, and the ticks, which move the clock."""
-        event_type = F.when(F.col("is_first") & F.col("event_type").isin(*SAGA_EVENTS), F.col("event_type"))
-        columns = {"event_type": event_type, "received_at": F.unix_micros("received_at")}
-        arrivals = materialize(batch.withColumns(columns).drop("event_id", "is_first"), self.output.spark)
-        clocked = preceding_max(arrivals, [], ["delivery_id"], F.col("received_at"), "_before")
+    def _moments(self, batch: Arrivals) -> DataFrame:
+        """The deliveries that bring a saga event, be it again, and the ticks, which move the clock."""
+        is_saga_event, details = F.col("event_type").isin(*SAGA_EVENTS), ("order_id", "event_type", "occurred_at")
+        arrivals = batch.rows.select(
+            "delivery_id",
+            F.unix_micros("received_at").alias("received_at"),
+            *(F.when(is_saga_event, F.col(name)).alias(name) for name in details),
+        )
+        clocked = preceding_max(arrivals, [], ["delivery_id"], F.col("received_at"), "_before", batch.row_count)
         before = F.greatest("_before", self._clock())
-        at = F.struct("delivery_id", F.greatest(before, "received_at").alias("clock")).alias("at")
+        clock = F.greatest(before, "received_at").alias("clock")
         is_tick = is_not_true(F.col("received_at") <= before).alias("is_tick")
-        moments = clocked.select("order_id", "event_type", "occurred_at", at, is_tick)
-        return materialize(moments.where(F.col("is_tick") | F.col("event_type").isNotNull()))
+        moments = clocked.select(*details, "delivery_id", clock, is_tick)
+        return moments.where(F.col("is_tick") | F.col("event_type").isNotNull())
 
-    def _open_sagas(self, moments: DataFrame, draft: Draft) -> DataFrame:
+    def _open_sagas(self, events: DataFrame, draft: Draft) -> DataFrame:
         """The sagas that are open at some moment of this batch, and where they settle if they do."""
         opens, deadline = F.col("event_type") == ORDER_SUBMITTED, F.unix_micros("occurred_at") + micros(self.timeout)
         action = F.when(F.col("event_type") == INVENTORY_RESERVED, ADVANCE).otherwise(COMPENSATE)
-        by_order = moments.dropna(subset="event_type").groupBy("order_id")
-        firsts = by_order.agg(
+        firsts = events.groupBy("order_id").agg(
             F.min(F.when(opens, F.struct("at", deadline.alias("deadline")))).alias("opening"),
             F.min(F.when(~opens, F.struct("at", action.alias("saga_action")))).alias("result"),
         )
@@ -102,12 +105,12 @@ class SagaRecovery:
         return self.output.read("unsettled") if is_stored else no_rows(self.output.spark, _UNSETTLED)
 
 
-def _with_time_outs(sagas: DataFrame, ticks: DataFrame) -> DataFrame:
+def _with_time_outs(sagas: DataFrame, ticks: DataFrame, row_count: int) -> DataFrame:
     """Deadlines are sorted in among the ticks, latest first, so that each finds its tick just before it."""
     timeline = sagas.unionByName(ticks.withColumn("deadline", F.col("at.clock")), allowMissingColumns=True)
     earliest_first = F.when(F.col("at").isNotNull(), F.struct((-F.col("at.clock")).alias("rank"), "at"))
     order = [SortKey("deadline", descending=True), SortKey("order_id", nulls_first=True)]
-    matched = preceding_max(timeline, [], order, earliest_first, "_due")
+    matched = preceding_max(timeline, [], order, earliest_first, "_due", row_count)
     due = F.when(F.col("opened.clock") >= F.col("deadline"), F.col("opened")).otherwise(F.col("_due.at"))
     is_new = F.col("timed_out").isNull() & due.isNotNull() & is_not_true(due > F.col("settled"))
     changes = {"is_newly_timed_out": is_new, "timed_out": F.when(is_new, due).otherwise(F.col("timed_out"))}

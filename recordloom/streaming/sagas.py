@@ -19,7 +19,7 @@ from recordloom.streaming import saga_timers
 from recordloom.streaming.consumer import consuming
 from recordloom.streaming.feeds import follow_files
 from recordloom.streaming.history import History
-from recordloom.streaming.inbox import Inbox
+from recordloom.streaming.inbox import Arrivals, Inbox
 from recordloom.streaming.upserts import KeyedTable, no_rows, touched_by
 
 COMPLETED, COMPENSATE, TIMED_OUT, PENDING = "completed", "compensate", "timed_out", "pending"
@@ -96,7 +96,8 @@ class SagaTracker:
         """The output of the second stream. Each commit's ``follow_ups`` are those that it raised or withdrew."""
         return Output(self.output.spark, f"{self.output.folder}/decisions")
 
-    def _store(self, batch: DataFrame, draft: Draft) -> None:
+    def _store(self, arrivals: Arrivals, draft: Draft) -> None:
+        batch = arrivals.flagged()
         latest_arrival = F.greatest(F.max(F.unix_micros("received_at")), F.lit(self.output.latest_note("clock")))
         draft.note(clock=batch.agg(latest_arrival).first()[0])
         counted = batch.where(F.col("is_first") & F.col("event_type").isin(*SAGA_EVENTS))

@@ -78,6 +78,12 @@ def shuffled_bytes(spark):
     return context.statusStore().executorSummary(spark.conf.get("spark.executor.id")).totalShuffleWrite()
 
 
+def rows_read(spark):
+    """How many rows the session's tasks have read from files so far."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter("recordsRead").getCount()
+
+
 def plan_of(rows):
     """A DataFrame's physical plan as text; the final one if it has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
