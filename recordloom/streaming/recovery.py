@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from recordloom.functions.rules import is_not_true
 from recordloom.functions.times import micros
 from recordloom.operators.events import INVENTORY_RESERVED, ORDER_SUBMITTED
-from recordloom.plans.lineage import materialize, materialize_counting
+from recordloom.plans.lineage import materialize, materialize_counting, materialize_measuring
 from recordloom.plans.scans import preceding_max
 from recordloom.plans.slices import SortKey
 from recordloom.sources.outputs import Draft, Output
@@ -49,16 +50,23 @@ class SagaRecovery:
         return self._unsettled().dropna(subset="timed_out").withColumns(times).select("order_id", *times)
 
     def _apply(self, batch: Arrivals, draft: Draft) -> None:
-        moments, tick_count = materialize_counting(self._moments(batch), F.col("is_tick"))
-        events = batch.firsts_among(moments.where(F.col("event_type").isNotNull()).drop("is_tick"))
+        moments, figures = materialize_measuring(
+            self._moments(batch),
+            start=F.coalesce(F.min("clock"), F.lit(0)),
+            end=F.coalesce(F.max("clock"), F.lit(0)),
+            tick_count=F.count_if("is_tick"),
+            untimed_count=F.count_if(F.col("is_tick") & F.col("clock").eqNullSafe(F.col("before"))),
+        )
+        events = batch.firsts_among(moments.where(F.col("event_type").isNotNull()).drop("is_tick", "before"))
         at = F.struct("delivery_id", "clock").alias("at")
         sagas, saga_count = materialize_counting(self._open_sagas(events.select("*", at), draft))
-        judged = materialize(_with_time_outs(sagas, moments.where("is_tick").select(at), saga_count + tick_count))
+        timeline = _timeline(sagas, moments.where("is_tick").select(at, "before"), **figures)
+        judged = materialize(_with_time_outs(timeline, saga_count + figures["tick_count"]))
         unsettled = judged.where(F.col("settled").isNull()).drop("settled", "saga_action")
         draft.write_all({"actions": _actions(judged), "unsettled": unsettled.drop("is_newly_timed_out")})
 
     def _moments(self, batch: Arrivals) -> DataFrame:
-        """The deliveries that bring a saga event, be it again, and the ticks, which move the clock."""
+        """The deliveries that bring a saga event, be it again, and the ticks, which move the clock from ``before``."""
         is_saga_event, details = F.col("event_type").isin(*SAGA_EVENTS), ("order_id", "event_type", "occurred_at")
         arrivals = batch.rows.select(
             "delivery_id",
@@ -69,7 +77,7 @@ class SagaRecovery:
         before = F.greatest("_before", self._clock())
         clock = F.greatest(before, "received_at").alias("clock")
         is_tick = is_not_true(F.col("received_at") <= before).alias("is_tick")
-        moments = clocked.select(*details, "delivery_id", clock, is_tick)
+        moments = clocked.select(*details, "delivery_id", clock, before.alias("before"), is_tick)
         return moments.where(F.col("is_tick") | F.col("event_type").isNotNull())
 
     def _open_sagas(self, events: DataFrame, draft: Draft) -> DataFrame:
@@ -105,16 +113,38 @@ class SagaRecovery:
         return self.output.read("unsettled") if is_stored else no_rows(self.output.spark, _UNSETTLED)
 
 
-def _with_time_outs(sagas: DataFrame, ticks: DataFrame, row_count: int) -> DataFrame:
-    """Deadlines are sorted in among the ticks, latest first, so that each finds its tick just before it."""
-    timeline = sagas.unionByName(ticks.withColumn("deadline", F.col("at.clock")), allowMissingColumns=True)
+def _timeline(
+    sagas: DataFrame, ticks: DataFrame, start: int, end: int, tick_count: int, untimed_count: int
+) -> DataFrame:
+    """Deadlines and ticks, in periods of the clock that can be matched each on its own.
+
+    A tick is listed in every period that it moves the clock through, which adds one row per period. There are about
+    as many periods as ticks in each. A delivery without an arrival time shares the clock of the tick before it but
+    does not know that tick's periods, so a batch that has one is a single period.
+    """
+    period_count = 1 if untimed_count else max(isqrt(tick_count), 1)
+    width = (end - start) // period_count + 1
+
+    def period(time: Column) -> Column:
+        return F.call_function("div", time - start, F.lit(width))
+
+    # Sagas that timed out earlier need no tick, and would only crowd the first period.
+    waits_for = F.greatest("deadline", F.when(F.col("timed_out").isNull(), start))
+    clock = F.col("at.clock")
+    passed = F.sequence(period(F.greatest("before", F.lit(start))), period(clock))
+    listed = ticks.select("at", clock.alias("deadline"), F.explode(passed).alias("period"))
+    return sagas.withColumn("period", period(waits_for)).unionByName(listed, allowMissingColumns=True)
+
+
+def _with_time_outs(timeline: DataFrame, row_count: int) -> DataFrame:
+    """Deadlines are sorted in among their period's ticks, latest first, so that each finds its tick just before it."""
     earliest_first = F.when(F.col("at").isNotNull(), F.struct((-F.col("at.clock")).alias("rank"), "at"))
     order = [SortKey("deadline", descending=True), SortKey("order_id", nulls_first=True)]
-    matched = preceding_max(timeline, [], order, earliest_first, "_due", row_count)
+    matched = preceding_max(timeline, ["period"], order, earliest_first, "_due", row_count)
     due = F.when(F.col("opened.clock") >= F.col("deadline"), F.col("opened")).otherwise(F.col("_due.at"))
     is_new = F.col("timed_out").isNull() & due.isNotNull() & is_not_true(due > F.col("settled"))
     changes = {"is_newly_timed_out": is_new, "timed_out": F.when(is_new, due).otherwise(F.col("timed_out"))}
-    return matched.where(F.col("at").isNull()).withColumns(changes).drop("at", "_due")
+    return matched.where(F.col("at").isNull()).withColumns(changes).drop("at", "period", "_due")
 
 
 def _actions(sagas: DataFrame) -> DataFrame:

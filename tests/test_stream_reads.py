@@ -3,6 +3,7 @@
 import pytest
 
 from recordloom.jobs.events import streams
+from recordloom.plans.slices import MIN_SLICE_ROWS_SETTING
 from recordloom.session import temporary_settings
 from recordloom.streaming.feeds import MAX_BATCH_BYTES_SETTING
 from tests.support.conditions import rows_read
@@ -45,12 +46,19 @@ def odd_dir(tmp_path):
     return append_files(tmp_path / "odd", [*log[:8], log[1]], [*log[8:], log[12]])
 
 
-@pytest.mark.parametrize(("name", "passes"), [("recover_sagas", 11)])
-def test_a_batch_is_read_only_a_few_times(spark, tmp_path, name, passes):
+@pytest.mark.parametrize(
+    ("name", "slice_rows", "passes"),
+    [
+        ("recover_sagas", 20_000, 11),
+        ("recover_sagas", 500, 12),
+    ],
+)
+def test_a_batch_is_read_only_a_few_times(spark, tmp_path, name, slice_rows, passes):
     kinds = [*["LineAdded"] * 8, SUBMITTED, RESERVED]
     log = deliveries(*((kinds[no % 10], no // 10, no / 20, no / 20) for no in range(2000)))
     data_dir, before = write_tables(tmp_path, order_events=log), rows_read(spark)
-    result = TABLE_JOBS[name](spark, data_dir)
+    with temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: str(slice_rows)}):
+        result = TABLE_JOBS[name](spark, data_dir)
     result.collect()
     assert len(log) < rows_read(spark) - before < passes * len(log)
     assert_right_result(name, result, data_dir)
@@ -67,3 +75,20 @@ def test_recovery_of_odd_rows(spark, odd_dir):
         (5, "time_out", 11, at(hours=30), False),
     ]
     assert_same_rows(tuples(streams.recover_sagas(spark, odd_dir)), expected)
+
+
+@pytest.mark.parametrize("last_hour", [90, 10**6])
+def test_deadlines_find_their_tick_across_bursts_and_pauses(spark, tmp_path, as_if_large, last_hour):
+    submissions = [(SUBMITTED, no, no / 2, no / 2) for no in range(40)]
+    burst = [("LineAdded", 0, 0, 29.9 + no / 500) for no in range(100)]
+    later = [(RESERVED, 3, 31, 31), ("LineAdded", 0, 0, 2), (FAILED, 30, 35, 35), (SUBMITTED, 50, 1, 36)]
+    log = deliveries(*submissions, *burst, *later, (RESERVED, 39, 40, last_hour), (SUBMITTED, 51, last_hour, last_hour))
+    data_dir = write_tables(tmp_path, order_events=log)
+    assert_right_result("recover_sagas", streams.recover_sagas(spark, data_dir), data_dir)
+
+
+def test_a_delivery_without_arrival_time_stands_for_the_tick_before_it(spark, tmp_path):
+    log = deliveries((SUBMITTED, 1, 0, 0), *(("LineAdded", 1, 0, hour) for hour in (*range(1, 8), 90, 91)))
+    log[9] |= {"received_at": None}
+    actions = streams.recover_sagas(spark, append_files(tmp_path, log))
+    assert tuples(actions) == [(1, "time_out", 9, at(hours=90), False)]
