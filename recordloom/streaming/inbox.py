track_sagas: stop reading again what a batch has already read

Symptom: Each batch was scanned again for a clock that was already known and twice to find its repeats, and judging a few sagas afresh scanned the stored events twice.
Evidence: On 925,202 deliveries the job read 11,337,377 rows. The clock took 925,202 of them, the repeats 2,775,606, and two lots of 55 and 53 doubtful sagas 1,086,062.
Fix: Clocks and counts come from the pass that stores the rows. Repeats are sought among saga events only, and in a single join when they are too many to broadcast. Doubtful sagas and their events are picked out once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1046 -> 1043 s, shuffle 2.02 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.74 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 4241 -> 3666 s, shuffle 12.78 -> 10.04 GB, spill 0.00 -> 0.00 GB, read 24.87 -> 15.84 GB, longest task 88 -> 82 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1240 -> 980 s, shuffle 2.01 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.72 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from recordloom.functions.times import micros
@@ -26,12 +26,15 @@ from recordloom.streaming.upserts import touched_by
 
 DEFAULT_DELAY = timedelta(hours=24)
 
+_ARRIVAL_BYTES = 8
+
 
 @dataclass(frozen=True)
 class Arrivals:
     """The relevant ``rows`` of a batch, repeats included. They are stored, so reading them takes no join.
 
     ``claims`` has the ``arrival`` of each row that claims a key, and ``firsts`` of each that is the first to do so.
+    If all rows claim a key, they can be flagged ``in_one_join``, which shuffles them.
     """
 
     rows: DataFrame
@@ -39,9 +42,12 @@ class Arrivals:
     arrival: str
     claims: DataFrame
     firsts: DataFrame
+    in_one_join: bool = False
 
     def flagged(self) -> DataFrame:
         """All rows, telling of each if it ``is_first``. A row that claims nothing or has no arrival is no repeat."""
+        if self.in_one_join:
+            return self.rows.withColumn("is_first", F.coalesce(self._is_first(), F.lit(False)))
         # Repeats are few, so as a rule the planner finds them small enough to leave the rows where they are.
         repeats = self.claims.where(F.col(self.arrival).isNotNull()).join(self.firsts, self.arrival, "anti").distinct()
         marks = materialize(repeats).withColumn("is_first", F.lit(False))
@@ -52,8 +58,10 @@ class Arrivals:
 
         They are stored, so that a task that sorts them next does not also hold the sorted sides of the join.
         """
-        arrival = F.col(self.arrival)
-        return materialize(claiming.where(arrival.isNull() | arrival.isin(self.firsts)))
+        return materialize(claiming.where(self._is_first()))
+
+    def _is_first(self) -> Column:
+        return F.col(self.arrival).isNull() | F.col(self.arrival).isin(self.firsts)
 
 
 @dataclass(frozen=True)
@@ -63,12 +71,16 @@ class Inbox:
     ``delay`` trades the size of the state against reads of ``seen``. It never changes the result, and is fixed at
     the first start. If the first of the ``keys`` is an integer that rises with time, such as an order's id, a batch
     reads only the ranges of ``seen`` that it touches.
+
+    Repeats that are too many to broadcast make a batch shuffle its rows. If those are ``narrow``, a few ids and
+    times, a task has room for the first arrivals beside them, and the repeats are not worked out separately.
     """
 
     output: Output
     keys: Sequence[str] = ("event_id",)
     arrival: str = "delivery_id"
     delay: timedelta = DEFAULT_DELAY
+    narrow: bool = False
 
     def __post_init__(self) -> None:
         if self.delay < timedelta(0) or self.delay.microseconds:
@@ -87,8 +99,9 @@ class Inbox:
         """``consume`` the ``relevant`` rows as ``Arrivals``, which know the first of the rows ``claiming`` each key.
 
         Both conditions hold for all rows by default. Each commit notes the ``clock``, the latest ``received_at`` of
-        any row so far, in microseconds.
+        any row so far, in microseconds, and the ``first_count`` of its batch's first arrivals.
         """
+        may_join_once = self.narrow and claiming is None
         relevant, claiming = (F.lit(True) if given is None else given for given in (relevant, claiming))
         clock = F.coalesce(F.unix_micros("received_at"), F.lit(0)).alias("_clock")
         needed = {*self.keys, self.arrival, "received_at"}
@@ -99,11 +112,15 @@ class Inbox:
         def sort_out(batch: DataFrame, draft: Draft) -> None:
             stored, figures = materialize_measuring(batch, self.output.spark, **self._figures())
             draft.note(clock=figures["clock"], horizon=figures["horizon"], delay=micros(self.delay))
-            claims = stored.where("_claims")
-            firsts = self._seen().add(self._firsts(claims, figures["stragglers"]), draft).select(self.arrival)
+            new_keys, counted = self._firsts(stored.where("_claims"), figures["stragglers"]), Observation()
+            new_keys = new_keys.observe(counted, F.count(self.arrival).alias("first_count"))
+            firsts = self._seen().add(new_keys, draft).select(self.arrival)
+            draft.note(**counted.get)
+            in_one_join = may_join_once and not self._can_broadcast(figures["claim_count"] - counted.get["first_count"])
             # Tickets lie in files of their own, which this filter lets a scan skip.
             given = stored.where("_is_relevant").select(*rows.columns)
-            apply_batch(Arrivals(given, figures["row_count"], self.arrival, claims.select(self.arrival), firsts), draft)
+            claims = stored.where("_is_relevant AND _claims").select(self.arrival)
+            apply_batch(Arrivals(given, figures["row_count"], self.arrival, claims, firsts, in_one_join), draft)
 
         consume(entries.unionByName(tickets, allowMissingColumns=True), self.output, sort_out, after)
 
@@ -118,6 +135,10 @@ class Inbox:
     def _seen(self) -> History:
         return History(self.output, "seen", self.keys[0])
 
+    def _can_broadcast(self, arrival_count: int) -> bool:
+        limit = self.output.spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return arrival_count * _ARRIVAL_BYTES <= limit
+
     def _horizon(self) -> int:
         """The horizon, kept in each commit, is never behind Spark's watermark, which starts at 0."""
         return self.output.latest_note("horizon") or 0
@@ -127,6 +148,7 @@ class Inbox:
         claimed_at, horizon = F.when(F.col("_claims"), F.col("_clock")), self._horizon()
         return {
             "row_count": F.count_if("_is_relevant"),
+            "claim_count": F.count(claimed_at),
             "clock": F.greatest(F.max(F.unix_micros("received_at")), F.lit(self.output.latest_note("clock"))),
             "horizon": F.greatest(F.max(claimed_at) - micros(self.delay), F.lit(horizon)),
             "stragglers": F.count_if(claimed_at <= horizon),

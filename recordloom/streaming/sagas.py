@@ -12,7 +12,7 @@ from recordloom.functions.rules import first_that_applies, is_not_true
 from recordloom.functions.times import shifted
 from recordloom.operators.events import INVENTORY_FAILED, INVENTORY_RESERVED, ORDER_SUBMITTED
 from recordloom.plans.joins import lookup
-from recordloom.plans.lineage import materialize, materialize_counting
+from recordloom.plans.lineage import materialize, materialize_counting, materialize_measuring
 from recordloom.sources import folders
 from recordloom.sources.outputs import Commit, Draft, Output
 from recordloom.streaming import saga_timers
@@ -76,7 +76,8 @@ class SagaTracker:
         spark, decisions = self.output.spark, self.decisions()
         handed_on = follow_files(spark, folders.make_folder(spark, self._handover()), saga_timers.SUMMARY_SCHEMA)
         with consuming(saga_timers.follow(handed_on, self.timeout), decisions, partial(self._record, decisions)):
-            Inbox(self.output).consume(deliveries, self._store, after=self._hand_on)
+            is_saga_event = F.col("event_type").isin(*SAGA_EVENTS)
+            Inbox(self.output, narrow=True).consume(deliveries, self._store, is_saga_event, after=self._hand_on)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -97,10 +98,7 @@ class SagaTracker:
         return Output(self.output.spark, f"{self.output.folder}/decisions")
 
     def _store(self, arrivals: Arrivals, draft: Draft) -> None:
-        batch = arrivals.flagged()
-        latest_arrival = F.greatest(F.max(F.unix_micros("received_at")), F.lit(self.output.latest_note("clock")))
-        draft.note(clock=batch.agg(latest_arrival).first()[0])
-        counted = batch.where(F.col("is_first") & F.col("event_type").isin(*SAGA_EVENTS))
+        counted = arrivals.flagged().where("is_first")
         self._events().add(counted.select("order_id", "delivery_id", "event_type", "occurred_at"), draft)
 
     def _hand_on(self, commit: Commit) -> None:
@@ -116,11 +114,11 @@ class SagaTracker:
             folders.rename(spark, f"{drafts}/{name}", f"{self._handover()}/{name}")
 
     def _record(self, decisions: Output, batch: DataFrame, draft: Draft) -> None:
-        reports, table = materialize(batch, self.output.spark), _sagas(decisions)
         latest_tick = F.greatest(F.max("clock"), F.lit(decisions.latest_note("clock")))
-        clock, report_count = reports.agg(latest_tick, F.count("order_id")).first()
+        reports, figures = materialize_measuring(batch, self.output.spark, clock=latest_tick, count=F.count("order_id"))
+        clock, table = figures["clock"], _sagas(decisions)
         draft.note(clock=clock)
-        if not report_count:
+        if not figures["count"]:
             return
 
         reports = reports.dropna(subset="order_id")
@@ -129,8 +127,9 @@ class SagaTracker:
         is_doubtful = F.col("had_left") | F.col("is_ambiguous")
         reports, doubtful_count = materialize_counting(lookup(reports, before, "order_id"), is_doubtful)
         if doubtful_count:
-            doubtful = reports.where(is_doubtful).drop("started_at", "result", "result_at")
-            events = touched_by(self._events().read(), doubtful.select("order_id"))
+            # Both are used several times, and are as a rule a small part of what it takes to find them.
+            doubtful = materialize(reports.where(is_doubtful).drop("started_at", "result", "result_at"))
+            events = materialize(touched_by(self._events().read(), doubtful.select("order_id")))
             judged_afresh = materialize(doubtful.join(correlate(events, self.timeout), "order_id", "left"))
             reports = reports.where(is_not_true(is_doubtful)).unionByName(judged_afresh)
 

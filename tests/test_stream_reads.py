@@ -12,6 +12,7 @@ from tests.support.results import TABLE_JOBS, assert_right_result
 from tests.support.tables import assert_same_rows, at, tuples, write_tables
 
 SUBMITTED, RESERVED, FAILED = "OrderSubmitted", "InventoryReserved", "InventoryReservationFailed"
+SMALL_SLICES, NO_BROADCASTS = {MIN_SLICE_ROWS_SETTING: "500"}, {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(autouse=True)
@@ -47,17 +48,19 @@ def odd_dir(tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("name", "slice_rows", "passes"),
+    ("name", "settings", "passes"),
     [
-        ("recover_sagas", 20_000, 11),
-        ("recover_sagas", 500, 12),
+        ("recover_sagas", {}, 11),
+        ("recover_sagas", SMALL_SLICES, 12),
+        ("track_sagas", {}, 8.5),
+        ("track_sagas", NO_BROADCASTS, 7.5),
     ],
 )
-def test_a_batch_is_read_only_a_few_times(spark, tmp_path, name, slice_rows, passes):
+def test_a_batch_is_read_only_a_few_times(spark, tmp_path, name, settings, passes):
     kinds = [*["LineAdded"] * 8, SUBMITTED, RESERVED]
     log = deliveries(*((kinds[no % 10], no // 10, no / 20, no / 20) for no in range(2000)))
     data_dir, before = write_tables(tmp_path, order_events=log), rows_read(spark)
-    with temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: str(slice_rows)}):
+    with temporary_settings(spark, settings):
         result = TABLE_JOBS[name](spark, data_dir)
     result.collect()
     assert len(log) < rows_read(spark) - before < passes * len(log)
@@ -92,3 +95,26 @@ def test_a_delivery_without_arrival_time_stands_for_the_tick_before_it(spark, tm
     log[9] |= {"received_at": None}
     actions = streams.recover_sagas(spark, append_files(tmp_path, log))
     assert tuples(actions) == [(1, "time_out", 9, at(hours=90), False)]
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_tracking_of_odd_rows(spark, tmp_path, settings):
+    log = deliveries(
+        *((SUBMITTED, order, 0, 0) for order in (1, 2, 3, 4)),
+        (RESERVED, 1, 1, 1),
+        (FAILED, 2, 1, 1),
+        (None, 3, 1, 1),
+        (RESERVED, 3, 2, 2),
+        (FAILED, 4, 3, 3),
+        ("LineAdded", 1, 30, 30),
+    )
+    # Damaged on purpose. The last row, which alone moves the clock past the deadlines, is a repeat and no saga event.
+    log[2] |= {"event_id": None}
+    log[3] |= {"delivery_id": None, "received_at": None}
+    log[5] |= {"event_id": "e0"}
+    log[7] |= {"event_id": "e6"}
+    log[9] |= {"event_id": "e4"}
+    with temporary_settings(spark, settings):
+        sagas = tuples(streams.track_sagas(spark, append_files(tmp_path, [*log, log[4]])))
+    decided = [(1, "completed", 1), (2, "timed_out", 24), (3, "timed_out", 24), (4, "compensate", 3)]
+    assert_same_rows(sagas, [(order, at(), state, at(hours=hour)) for order, state, hour in decided])
