reorder_events: drop the extra passes over events already read

Symptom: Events were scanned again for their clock, their counts, cut-ins and each order's latest time, and reading the result shuffled all of them to merge versions that did not exist.
Evidence: On 925,202 deliveries the job read 17,017,243 rows. The clock and two counts took 2,599,904 of them, and the final merge 52 of 367 MB of shuffle.
Fix: Those figures come from the passes that write the events, and repeats too many to broadcast are dropped in one join. Ordered events are merged only once one was renumbered or may be there twice. A rewrite of that table no longer recomputes the progress of untouched orders, which lost their latest time and could leave a later event's overtaken wrongly false.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 998 -> 602 s, shuffle 3.42 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 4.68 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 3212 -> 2111 s, shuffle 24.84 -> 18.52 GB, spill 0.00 -> 0.00 GB, read 31.89 -> 27.82 GB, longest task 84 -> 50 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 784 -> 539 s, shuffle 3.46 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 4.98 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -3,15 +3,15 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from recordloom.functions.rules import first_that_applies
 from recordloom.functions.times import shifted
 from recordloom.plans.joins import lookup
-from recordloom.plans.lineage import materialize
+from recordloom.plans.lineage import materialize, materialize_counting, materialize_measuring
 from recordloom.plans.scans import number_rows, preceding_max
-from recordloom.sources.outputs import Draft, Output
+from recordloom.sources.outputs import Commit, Draft, Output
 from recordloom.streaming.inbox import Inbox
 from recordloom.streaming.upserts import KeyedTable, no_rows, rows_so_far
 
@@ -29,6 +29,9 @@ class EventReorderer:
     Should the arrival clock ever jump back and deliver one all the same, the released events behind it are
     renumbered, so the result does not depend on that clock or on batch cuts. Otherwise a batch needs no earlier
     events, only the one row of ``progress`` of each order that it touches.
+
+    A commit notes that it ``only_adds`` unless it renumbers events or may hold one twice. While all commits say so,
+    ``ordered`` has one version of each event and its parts need no merging.
     """
 
     output: Output
@@ -36,15 +39,16 @@ class EventReorderer:
 
     def run(self, deliveries: DataFrame) -> None:
         """Work off the stream. Its last events stay held."""
-        Inbox(self.output).consume_firsts(deliveries, self._apply)
+        Inbox(self.output, narrow=True).consume_firsts(deliveries, self._apply)
 
     def flush(self) -> None:
         """Release all held events, because the stream has ended."""
         held = self._held()
-        if not held.isEmpty():
+        if held_count := held.count():
             with self.output.commit("flush") as draft:
                 draft.write("held", held.limit(0))
-                self._release(held, held, self._progress_of(held), draft)
+                draft.note(only_adds=True)
+                self._release(held, held_count, held.limit(0), self._progress_of(held), draft, may_cut_in=True)
 
     def read(self) -> DataFrame:
         """The released events with their ``event_no``, and those that came ``too_late`` without one."""
@@ -53,41 +57,68 @@ class EventReorderer:
         return ordered.unionByName(late, allowMissingColumns=True)
 
     def _apply(self, batch: DataFrame, draft: Draft) -> None:
-        arrivals, held = materialize(batch, self.output.spark), self._held()
+        latest, held = F.max(F.unix_micros("received_at")), self._held()
+        arrivals, figures = materialize_measuring(
+            batch, self.output.spark, clock=latest, row_count=F.count("*"), id_count=F.count("event_id")
+        )
+        # The inbox cannot tell a repeat that lacks an id or shares its delivery id with a first arrival.
+        draft.note(only_adds=figures["row_count"] == figures["id_count"] == draft.commit.notes["first_count"])
         progress = self._progress_of(arrivals.select("order_id").union(held.select("order_id")))
-        clock = arrivals.agg(F.max(F.unix_micros("received_at"))).first()[0]
         last_chance = shifted(F.col("occurred_at"), self.delay)
         route = first_that_applies(
             {
                 "too_late": F.col("received_at") > last_chance,
-                "released": F.unix_micros(last_chance) < F.lit(clock),
+                "released": F.unix_micros(last_chance) < F.lit(figures["clock"]),
                 "held": F.lit(True),
             }
         )
-        waiting = _with_overtaken(arrivals, progress).unionByName(held, allowMissingColumns=True)
+        waiting = _with_overtaken(arrivals, figures["row_count"], progress)
+        waiting = waiting.unionByName(lookup(held, progress, "order_id"), allowMissingColumns=True)
+        is_due, counted = route == "released", Observation()
+        waiting = waiting.select(*held.columns, "received_at", "latest_released").observe(
+            counted, F.count_if(is_due).alias("due"), F.count_if(is_due & _cuts_in()).alias("cutting_in")
+        )
         routed = draft.write_routed(waiting, route, dict.fromkeys(["too_late", "released", "held"], held.columns))
-        self._release(routed["released"], arrivals, progress, draft)
-
-    def _release(self, due: DataFrame, seen: DataFrame, progress: DataFrame, draft: Draft) -> None:
-        """Number due events on from their order's last one. Only an order that they cut into is numbered afresh."""
-        ordered, resumed = self._ordered(), progress
-        cutting_in = lookup(due, progress, "order_id", "inner").where(F.col("occurred_at") < F.col("latest_released"))
-        if not cutting_in.isEmpty():
+        others, counts = routed["too_late"].unionByName(routed["held"]), counted.get
+        self._release(routed["released"], counts["due"], others, progress, draft, may_cut_in=counts["cutting_in"] > 0)
+
+    def _release(
+        self, due: DataFrame, due_count: int, others: DataFrame, progress: DataFrame, draft: Draft, may_cut_in: bool
+    ) -> None:
+        """Number due events on from their order's last one. Only an order that they cut into is numbered afresh.
+
+        The ``others``, which are held or too late, only count as seen.
+        """
+        resumed = progress
+        cutting_in = lookup(due, progress, "order_id", "inner").where(_cuts_in())
+        if may_cut_in and not cutting_in.isEmpty():
+            draft.note(only_adds=False)
             disturbed = materialize(cutting_in.select("order_id").distinct())
-            due = materialize(due.unionByName(ordered.read(only=disturbed).drop("event_no")))
+            earlier = self._ordered().read(only=disturbed).drop("event_no")
+            due, due_count = materialize_counting(due.unionByName(earlier))
             resumed = progress.join(disturbed, "order_id", "anti")
 
-        numbered = number_rows(due, ["order_id"], ["occurred_at", "delivery_id"], "event_no")
+        numbered = number_rows(due, ["order_id"], ["occurred_at", "delivery_id"], "event_no", due_count)
         event_no = F.col("event_no") + F.coalesce("released_count", F.lit(0))
         continued = lookup(numbered, resumed, "order_id").withColumn("event_no", event_no)
-        released = draft.write_all(ordered.upsert(continued))[ordered.name]
+        released = self._store(continued, draft)
 
         marks = released.selectExpr("order_id", "event_no AS released_count", "occurred_at AS latest_released")
-        for rows in (progress, seen.selectExpr("order_id", "occurred_at AS latest_seen")):
+        marks = marks.withColumn("latest_seen", F.col("latest_released"))
+        for rows in (progress, others.selectExpr("order_id", "occurred_at AS latest_seen")):
             marks = marks.unionByName(rows, allowMissingColumns=True)
         furthest = marks.groupBy("order_id").agg(*(F.max(name).alias(name) for name in progress.columns[1:]))
         draft.write_all(self._progress().upsert(furthest))
 
+    def _store(self, events: DataFrame, draft: Draft) -> DataFrame:
+        """Write numbered events and return just those as read back, also if the commit writes the whole table."""
+        ordered = self._ordered(draft.commit)
+        if not ordered.is_rewrite_due():
+            return draft.write_all(ordered.upsert(events))[ordered.name]
+        events = materialize(events.select(*ordered.initial.columns))
+        draft.write_all(ordered.upsert(events))
+        return events
+
     def _progress_of(self, events: DataFrame) -> DataFrame:
         return materialize(self._progress().read(only=events.select("order_id")))
 
@@ -97,12 +128,17 @@ class EventReorderer:
     def _held(self) -> DataFrame:
         return self.output.read("held") if self.output.holding("held") else no_rows(self.output.spark, _EVENT)
 
-    def _ordered(self) -> KeyedTable:
+    def _ordered(self, *pending: Commit) -> KeyedTable:
         empty = no_rows(self.output.spark, f"{_EVENT}, event_no bigint")
-        return KeyedTable(self.output, "ordered", ["order_id", "event_id"], empty)
+        only_adds = all(commit.notes.get("only_adds") for commit in (*self.output.commits, *pending))
+        return KeyedTable(self.output, "ordered", ["order_id", "event_id"], empty, keys_are_unique=only_adds)
+
+
+def _cuts_in() -> Column:
+    return F.col("occurred_at") < F.col("latest_released")
 
 
-def _with_overtaken(arrivals: DataFrame, progress: DataFrame) -> DataFrame:
-    in_batch = preceding_max(arrivals, ["order_id"], ["delivery_id"], F.col("occurred_at"), "_latest_in_batch")
+def _with_overtaken(arrivals: DataFrame, count: int, progress: DataFrame) -> DataFrame:
+    in_batch = preceding_max(arrivals, ["order_id"], ["delivery_id"], F.col("occurred_at"), "_latest_in_batch", count)
     overtaken = F.col("occurred_at") < F.greatest("occurred_at", "_latest_in_batch", "latest_seen")
-    return lookup(in_batch, progress, "order_id").select(*arrivals.columns, overtaken.alias("overtaken"))
+    return lookup(in_batch, progress, "order_id").withColumn("overtaken", overtaken)

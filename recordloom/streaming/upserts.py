@@ -59,13 +59,15 @@ class KeyedTable:
     """A table that starts as ``initial`` and to which each batch writes only the rows that it changes.
 
     Reading takes the latest row of each key. Every ``REWRITE_EVERY``-th batch writes the whole table instead, so a
-    reader never merges more parts than that.
+    reader never merges more parts than that. If the writer knows that its ``keys_are_unique`` over all parts, they
+    are read as they are, without a shuffle.
     """
 
     output: Output
     name: str
     keys: Sequence[str]
     initial: DataFrame
+    keys_are_unique: bool = False
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as of the last commit; with ``only``, just the rows that match it on some of the keys."""
@@ -75,10 +77,13 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> dict[str, DataFrame]:
         """What the next commit must write to insert or replace ``changes``, which have one row per key at most."""
         changes = changes.select(*self.initial.columns)
-        is_rewrite = (len(self.output.holding(self.name)) + 1) % REWRITE_EVERY == 0
-        rows = self._latest([*self._parts(), materialize(changes)]) if is_rewrite else changes
+        rows = self._latest([*self._parts(), materialize(changes)]) if self.is_rewrite_due() else changes
         return {self.name: rows.sortWithinPartitions(self.keys[0])}
 
+    def is_rewrite_due(self) -> bool:
+        """Whether the next commit writes the whole table."""
+        return (len(self.output.holding(self.name)) + 1) % REWRITE_EVERY == 0
+
     def _parts(self) -> list[DataFrame]:
         commits = self.output.holding(self.name)
         rewritten = len(commits) // REWRITE_EVERY * REWRITE_EVERY
@@ -88,8 +93,8 @@ class KeyedTable:
     def _latest(self, parts: Sequence[DataFrame]) -> DataFrame:
         """The first part is as a rule far larger than the rest, so it is only filtered by their keys."""
         base, *updates = parts
-        if not updates:
-            return base
+        if not updates or self.keys_are_unique:
+            return reduce(DataFrame.unionByName, parts)
         aged = reduce(DataFrame.unionByName, (part.withColumn("_part", F.lit(no)) for no, part in enumerate(updates)))
         latest = updates[0] if len(updates) == 1 else last_per_key(aged, self.keys, ["_part"]).drop("_part")
         key = F.struct(*self.keys)

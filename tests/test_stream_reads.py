@@ -1,12 +1,15 @@
 """Streams read each batch only a few times, and treat rows that break the log's promises in a settled way."""
 
+from unittest import mock
+
 import pytest
 
 from recordloom.jobs.events import streams
 from recordloom.plans.slices import MIN_SLICE_ROWS_SETTING
 from recordloom.session import temporary_settings
+from recordloom.streaming import upserts
 from recordloom.streaming.feeds import MAX_BATCH_BYTES_SETTING
-from tests.support.conditions import rows_read
+from tests.support.conditions import plan_of, rows_read
 from tests.support.logs import append_files, deliveries
 from tests.support.results import TABLE_JOBS, assert_right_result
 from tests.support.tables import assert_same_rows, at, tuples, write_tables
@@ -54,6 +57,8 @@ def odd_dir(tmp_path):
         ("recover_sagas", SMALL_SLICES, 12),
         ("track_sagas", {}, 8.5),
         ("track_sagas", NO_BROADCASTS, 7.5),
+        ("reorder_events", {}, 12),
+        ("reorder_events", NO_BROADCASTS, 11),
     ],
 )
 def test_a_batch_is_read_only_a_few_times(spark, tmp_path, name, settings, passes):
@@ -118,3 +123,37 @@ def test_tracking_of_odd_rows(spark, tmp_path, settings):
         sagas = tuples(streams.track_sagas(spark, append_files(tmp_path, [*log, log[4]])))
     decided = [(1, "completed", 1), (2, "timed_out", 24), (3, "timed_out", 24), (4, "compensate", 3)]
     assert_same_rows(sagas, [(order, at(), state, at(hours=hour)) for order, state, hour in decided])
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_reordering_of_odd_rows(spark, odd_dir, settings):
+    expected = [
+        ("e0", 1, False),
+        ("e1", 2, False),
+        ("e2", 1, False),
+        ("e3", 2, False),
+        (None, 1, False),
+        ("e6", 1, False),
+        ("e7", None, True),
+        ("e8", 1, False),
+        ("e10", 2, None),
+        ("e11", 3, False),
+        ("e12", 3, False),
+    ]
+    with temporary_settings(spark, settings):
+        events = streams.reorder_events(spark, odd_dir)
+    assert_same_rows(tuples(events.select("event_id", "event_no", "overtaken")), expected)
+
+
+def test_events_that_were_never_renumbered_are_read_without_a_shuffle(spark, tmp_path):
+    data_dir = write_tables(tmp_path, order_events=deliveries(("A", 1, 0, 0), ("B", 1, 5, 5)))
+    events = streams.reorder_events(spark, data_dir)
+    assert "Exchange" not in plan_of(events)
+    assert_right_result("reorder_events", events, data_dir)
+
+
+def test_rewriting_the_ordered_events_leaves_the_progress_of_other_orders(spark, tmp_path):
+    log = deliveries(("A", 1, 0, 0), ("too late", 1, 3, 5), ("A", 2, 6, 6), ("overtaken", 1, 2, 9))
+    with mock.patch.object(upserts, "REWRITE_EVERY", 2):
+        events = streams.reorder_events(spark, append_files(tmp_path / "log", log[:2], log[2:3], log[3:]))
+    assert_right_result("reorder_events", events, write_tables(tmp_path / "whole", order_events=log))
